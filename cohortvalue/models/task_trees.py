@@ -1,0 +1,135 @@
+"""Tree growing for one Spark task, used by grid searches whose training sets are small enough to fit in one.
+
+The rules are MLlib's (binned features, variance splits, columns drawn per node, its boosting loss), so settings that
+win here carry over to the production models. Held-out rows travel down each tree with a weight of 0, so no tree is
+ever stored.
+"""
+
+import math
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+
+MAX_BINS = 32
+_MIN_GAIN = 1e-12
+
+
+class BinnedRows:
+    """Feature vectors as bin numbers. Every threshold of every feature is one candidate split."""
+
+    def __init__(self, features: np.ndarray, is_train: np.ndarray):
+        thresholds = [_thresholds(column[is_train]) for column in features.T]
+        counts = np.array([len(each) for each in thresholds])
+        ends = counts.cumsum()
+        self.n_splits = int(counts.sum())
+        self.bins = np.column_stack([each.searchsorted(column) for each, column in zip(thresholds, features.T)])
+        self.split_feature = np.repeat(np.arange(len(counts)), counts)
+        self.split_bin = np.arange(self.n_splits) - (ends - counts)[self.split_feature]
+        self.last_split = ends[self.split_feature] - 1
+        # Per row, the highest split that it passes in each feature. Most indicators are 0 and pass none, so packing
+        # the others to the left keeps this narrow; the rest points at a spare slot.
+        passed = np.sort(np.where(self.bins > 0, ends - counts + self.bins - 1, self.n_splits), axis=1)
+        self.passed = np.ascontiguousarray(passed[:, : (self.bins > 0).sum(axis=1).max()])
+
+    def grow(
+        self, target: np.ndarray, weight: np.ndarray, max_depth: float, n_columns: int, random: np.random.Generator
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Grow a regression tree; per level, yield the rows that reach it and their nodes' means and weights."""
+        rows, node, n_nodes, depth = np.arange(len(target)), np.zeros(len(target), int), 1, 0
+        mass = weight * target
+        while len(rows):
+            sizes, sums = np.bincount(node, weight[rows], n_nodes), np.bincount(node, mass[rows], n_nodes)
+            yield rows, (sums / sizes)[node], sizes[node]
+            if depth >= max_depth or not self.n_splits:
+                return
+            drawn = weight[rows] > 0
+            gain = self._gains(rows[drawn], node[drawn], weight, mass, sizes, sums)
+            if n_columns < self.bins.shape[1]:
+                lots = random.random((n_nodes, self.bins.shape[1]))
+                gain *= (lots < np.partition(lots, n_columns, axis=1)[:, [n_columns]])[:, self.split_feature]
+            best = gain.argmax(axis=1)
+            splits = gain[np.arange(n_nodes), best] > _MIN_GAIN
+            rows, node = rows[splits[node]], node[splits[node]]
+            goes_right = self.bins[rows, self.split_feature[best][node]] > self.split_bin[best][node]
+            node, n_nodes, depth = 2 * (splits.cumsum() - 1)[node] + goes_right, 2 * splits.sum(), depth + 1
+
+    def _gains(self, rows, node, weight, mass, sizes, sums) -> np.ndarray:
+        """The squared error that each split would remove in each node."""
+        width = self.n_splits + 1
+        slots = (self.passed[rows] + node[:, None] * width).ravel()
+
+        def to_the_right(values: np.ndarray) -> np.ndarray:
+            histogram = np.bincount(slots, values[rows].repeat(self.passed.shape[1]), len(sizes) * width)
+            running = histogram.reshape(-1, width).cumsum(axis=1)
+            return running[:, self.last_split] - running[:, :-1] + histogram.reshape(-1, width)[:, :-1]
+
+        right_size, sizes = to_the_right(weight), sizes[:, None]
+        excess = to_the_right(mass) - right_size * (sums[:, None] / sizes)
+        balance = right_size * (sizes - right_size)
+        return np.divide(excess * excess * sizes, balance, out=np.zeros_like(balance), where=balance > 0)
+
+
+def boosted_probabilities(
+    rows: BinnedRows, label: np.ndarray, is_train: np.ndarray, settings: Sequence[dict]
+) -> list[np.ndarray]:
+    """Every row's probability under boosting ``settings`` that differ only in their number of trees."""
+    shared = settings[0]
+    random = np.random.default_rng(shared["seed"])
+    n_columns = math.ceil(shared["colsample_bytree"] * rows.bins.shape[1])
+    sign, margin = 2.0 * label - 1, np.zeros(len(label))
+    after = dict.fromkeys(each["n_estimators"] for each in settings)
+    for tree in range(max(after)):
+        weight = is_train & (random.random(len(label)) < shared["subsample"])
+        # The first tree fits the labels themselves at full weight; the others fit the gradient of the log loss.
+        target, rate = (2 * (sign - np.tanh(margin)), shared["learning_rate"]) if tree else (sign, 1.0)
+        leaf = np.empty(len(label))
+        for reached, means, _ in rows.grow(target, _or_all(weight, is_train), shared["max_depth"], n_columns, random):
+            leaf[reached] = means
+        margin += rate * leaf
+        if tree + 1 in after:
+            after[tree + 1] = (1 + np.tanh(margin)) / 2
+    return [after[each["n_estimators"]] for each in settings]
+
+
+def forest_probabilities(
+    rows: BinnedRows, label: np.ndarray, is_train: np.ndarray, settings: Sequence[dict]
+) -> list[np.ndarray]:
+    """Every row's probability under forest ``settings`` that differ only in number, depth and split size of trees.
+
+    A smaller tree is a larger one cut short, so the largest forest is grown once and read off at every size.
+    """
+    shared, width = settings[0], rows.bins.shape[1]
+    random = np.random.default_rng(shared["seed"])
+    n_columns = math.ceil(shared["colsample"] * width if shared["colsample"] else math.sqrt(width))
+    shapes = [(each["max_depth"] or math.inf, each["min_samples_split"]) for each in settings]
+    votes = {shape: np.zeros(len(label)) for shape in shapes}
+    after = dict.fromkeys(each["n_estimators"] for each in settings)
+    for tree in range(max(after)):
+        weight = _or_all(is_train * random.poisson(shared["subsample"], len(label)), is_train)
+        leaves = {shape: np.empty(len(label)) for shape in votes}
+        parent_size = np.full(len(label), np.inf)
+        for depth, (reached, means, sizes) in enumerate(rows.grow(label, weight, max(shapes)[0], n_columns, random)):
+            for (max_depth, min_split), leaf in leaves.items():
+                if depth <= max_depth:
+                    allowed = parent_size[reached] >= min_split
+                    leaf[reached[allowed]] = means[allowed]
+            parent_size[reached] = sizes
+        votes = {shape: votes[shape] + leaves[shape] for shape in votes}
+        if tree + 1 in after:
+            after[tree + 1] = votes
+    return [after[each["n_estimators"]][shape] / each["n_estimators"] for each, shape in zip(settings, shapes)]
+
+
+def _thresholds(values: np.ndarray) -> np.ndarray:
+    """Midpoints between neighbouring values, thinned to equal shares of the rows if there are too many."""
+    distinct, counts = np.unique(values, return_counts=True)
+    midpoints = (distinct[:-1] + distinct[1:]) / 2
+    if len(midpoints) < MAX_BINS:
+        return midpoints
+    places = counts.cumsum().searchsorted(np.arange(1, MAX_BINS) * len(values) / MAX_BINS)
+    return midpoints[np.unique(places.clip(max=len(midpoints) - 1))]
+
+
+def _or_all(weight: np.ndarray, is_train: np.ndarray) -> np.ndarray:
+    """A draw from a tiny training set can come up empty; that tree then takes every training row."""
+    return (weight if weight.any() else is_train).astype(float)
