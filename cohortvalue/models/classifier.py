@@ -5,7 +5,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from cohortvalue.models.learners import Ensemble, Learner
+from cohortvalue.models.ensemble import Ensemble
+from cohortvalue.models.learners import Learner
 from cohortvalue.models.storage import load_settings, save_settings
 from cohortvalue.operators.features import FeatureEncoder, FeatureSpec
 

@@ -18,7 +18,7 @@ from cohortvalue.operators.features import LAG_FEATURES, FeatureSpec
 from cohortvalue.operators.purchase_classes import PurchaseClasses
 from cohortvalue.runtime import map_concurrently
 
-# A forest grows all its trees for all classes in a few passes. Boosting needs a pass per level, tree and class.
+# The forest is the default: it grows all its trees in a few passes, where boosting needs one per level and tree.
 LAG_FOREST = RandomForest(n_estimators=100, max_depth=6, subsample=0.8, colsample=0.8)
 LAG_BOOSTING = BoostedTrees(n_estimators=100, max_depth=6, learning_rate=0.1, subsample=0.8, colsample_bytree=0.8)
 

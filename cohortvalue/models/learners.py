@@ -1,31 +1,15 @@
-"""Tree ensembles, trained and applied by MLlib across the cluster."""
+"""Settings of the two tree families, and the MLlib estimators that they stand for."""
 
 import itertools
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.ml.classification import (
-    GBTClassificationModel,
-    GBTClassifier,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from cohortvalue.models.storage import load_settings, save_settings
-from cohortvalue.runtime import cached, map_concurrently, shared_folder
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.regression import RandomForestRegressor
 
 MLLIB_MAX_DEPTH = 30
 
-# Each tree level is a pass over the training rows, so partitions should be neither tiny nor huge.
-MIN_PARTITION_ROWS = 5_000
-MAX_PARTITION_ROWS = 500_000
-
-_MODEL_TYPES = {kind.__name__: kind for kind in (GBTClassificationModel, RandomForestClassificationModel)}
-
 
 @dataclass(frozen=True)
 class BoostedTrees:
@@ -38,8 +22,8 @@ class BoostedTrees:
     colsample_bytree: float = 1.0
     seed: int = 42
 
-    def estimator(self) -> GBTClassifier:
-        """The MLlib estimator, which handles two classes and draws its columns anew at every node."""
+    def binary_estimator(self) -> GBTClassifier:
+        """The estimator for a 0/1 label. MLlib draws the columns anew at every node."""
         return GBTClassifier(
             maxIter=self.n_estimators,
             maxDepth=self.max_depth,
@@ -47,8 +31,6 @@ class BoostedTrees:
             subsamplingRate=self.subsample,
             featureSubsetStrategy=str(float(self.colsample_bytree)),
             seed=self.seed,
-            featuresCol="_vector",
-            predictionCol="",
         )
 
 
@@ -63,18 +45,28 @@ class RandomForest:
     colsample: float | None = None
     seed: int = 42
 
-    def estimator(self) -> RandomForestClassifier:
-        """The MLlib estimator. It limits leaves rather than splits, so a leaf must hold half a split's minimum."""
-        return RandomForestClassifier(
-            numTrees=self.n_estimators,
-            maxDepth=min(self.max_depth or MLLIB_MAX_DEPTH, MLLIB_MAX_DEPTH),
-            minInstancesPerNode=math.ceil(self.min_samples_split / 2),
-            subsamplingRate=self.subsample,
-            featureSubsetStrategy="sqrt" if self.colsample is None else str(float(self.colsample)),
-            seed=self.seed,
-            featuresCol="_vector",
-            predictionCol="",
-        )
+    def binary_estimator(self) -> RandomForestRegressor:
+        """The estimator for a 0/1 label: a regression forest, whose prediction is then a probability.
+
+        MLlib's classifier merges neighbouring leaves that favour the same class. When one class leads nearly
+        everywhere, that flattens the very differences in probability that a forecast lives on.
+        """
+        return RandomForestRegressor(**self._parameters())
+
+    def multiclass_estimator(self) -> RandomForestClassifier:
+        """The estimator for several classes of comparable size."""
+        return RandomForestClassifier(**self._parameters())
+
+    def _parameters(self) -> dict:
+        """MLlib limits leaves rather than splits, so a leaf must hold half a split's minimum."""
+        return {
+            "numTrees": self.n_estimators,
+            "maxDepth": min(self.max_depth or MLLIB_MAX_DEPTH, MLLIB_MAX_DEPTH),
+            "minInstancesPerNode": math.ceil(self.min_samples_split / 2),
+            "subsamplingRate": self.subsample,
+            "featureSubsetStrategy": "sqrt" if self.colsample is None else str(float(self.colsample)),
+            "seed": self.seed,
+        }
 
 
 Learner = BoostedTrees | RandomForest
@@ -83,72 +75,3 @@ Learner = BoostedTrees | RandomForest
 def grid(base: Learner, choices: Mapping[str, Sequence]) -> list[Learner]:
     """``base`` with every combination of the listed parameter values."""
     return [replace(base, **dict(zip(choices, values))) for values in itertools.product(*choices.values())]
-
-
-@dataclass(frozen=True)
-class Ensemble:
-    """Fitted trees that turn a ``features`` array into class probabilities.
-
-    ``models`` is empty if training held a single class, and has one model per class for boosting over more than two.
-    """
-
-    class_sizes: Sequence[int]
-    models: Sequence[GBTClassificationModel | RandomForestClassificationModel]
-
-    @classmethod
-    def fit(cls, training: DataFrame, class_sizes: Sequence[int], learner: Learner) -> "Ensemble":
-        """Train on ``features`` and a ``label`` counted from 0; ``class_sizes`` has the rows of each label."""
-        if sum(size > 0 for size in class_sizes) < 2:
-            return cls(class_sizes, [])
-        spark, n_rows, n_classes = training.sparkSession, sum(class_sizes), len(class_sizes)
-        shared_folder(spark)
-        busy_cores = min(n_rows // MIN_PARTITION_ROWS, spark.sparkContext.defaultParallelism)
-        partitions = max(busy_cores, math.ceil(n_rows / MAX_PARTITION_ROWS))
-        # MLlib samples rows by their place in a partition, so a recomputed partition must come back in the same order.
-        spread = training.select("features", "label").repartition(partitions).sortWithinPartitions("features", "label")
-
-        with cached(spread.select(array_to_vector("features").alias("_vector"), "label")) as vectors:
-
-            def fit_against(label: Column, n_labels: int):
-                declared = label.cast("double").alias("label", metadata=_nominal(n_labels))
-                return learner.estimator().fit(vectors.select("_vector", declared))
-
-            if isinstance(learner, BoostedTrees) and n_classes > 2:
-                targets = [F.col("label") == label for label in range(n_classes)]
-                return cls(class_sizes, map_concurrently(spark, lambda target: fit_against(target, 2), targets))
-            return cls(class_sizes, [fit_against(F.col("label"), n_classes)])
-
-    def predict(self, rows: DataFrame, features: str = "features", output: str = "probabilities") -> DataFrame:
-        """Add an array with each class's probability, which add up to 1."""
-        if not self.models:
-            return rows.withColumn(output, F.lit([float(size > 0) for size in self.class_sizes]))
-        scored = rows.withColumn("_vector", array_to_vector(features))
-        outputs = [f"_probabilities_{index}" for index in range(len(self.models))]
-        for model, name in zip(self.models, outputs):
-            scored = model.transform(scored).withColumn(name, vector_to_array("probability"))
-            scored = scored.drop("probability", "rawPrediction")
-        if len(outputs) == 1:
-            probabilities = F.col(outputs[0])
-        else:
-            claims = [f"greatest({name}[1], 1e-300D)" for name in outputs]
-            probabilities = F.expr(f"transform(array({', '.join(claims)}), claim -> claim / ({' + '.join(claims)}))")
-        return scored.withColumn(output, probabilities).drop("_vector", *outputs)
-
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the ensemble into a new folder."""
-        for index, model in enumerate(self.models):
-            model.write().session(spark).save(f"{folder}/model_{index}")
-        kinds = [type(model).__name__ for model in self.models]
-        save_settings(spark, folder, {"class_sizes": list(self.class_sizes), "models": kinds})
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "Ensemble":
-        """Read what ``save`` wrote."""
-        saved = load_settings(spark, folder)
-        readers = [_MODEL_TYPES[kind].read().session(spark) for kind in saved["models"]]
-        return cls(saved["class_sizes"], [reader.load(f"{folder}/model_{index}") for index, reader in enumerate(readers)])
-
-
-def _nominal(n_labels: int) -> dict:
-    """Column metadata that tells MLlib the number of classes, which saves it a pass over the rows."""
-    return {"ml_attr": {"type": "nominal", "num_vals": n_labels}}

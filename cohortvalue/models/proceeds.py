@@ -82,7 +82,7 @@ class ProceedsModel:
         """Write the model into a new folder."""
         spark = self.groups.tiers.table.sparkSession
         self.groups.tiers.table.write.parquet(f"{folder}/tiers")
-        map_concurrently(spark, lambda segment: self.segments[segment].save(spark, f"{folder}/{segment}"), self.segments)
+        map_concurrently(spark, lambda each: self.segments[each].save(spark, f"{folder}/{each}"), self.segments)
         save_settings(spark, folder, {"segments": list(self.segments)})
 
     @classmethod

@@ -73,6 +73,8 @@ def boosted_probabilities(
     rows: BinnedRows, label: np.ndarray, is_train: np.ndarray, settings: Sequence[dict]
 ) -> list[np.ndarray]:
     """Every row's probability under boosting ``settings`` that differ only in their number of trees."""
+    if np.ptp(label[is_train]) == 0:
+        return [np.full(len(label), float(label[is_train][0]))] * len(settings)
     shared = settings[0]
     random = np.random.default_rng(shared["seed"])
     n_columns = math.ceil(shared["colsample_bytree"] * rows.bins.shape[1])
@@ -99,12 +101,12 @@ def forest_probabilities(
     A smaller tree is a larger one cut short, so the largest forest is grown once and read off at every size.
     """
     shared, width = settings[0], rows.bins.shape[1]
-    random = np.random.default_rng(shared["seed"])
     n_columns = math.ceil(shared["colsample"] * width if shared["colsample"] else math.sqrt(width))
     shapes = [(each["max_depth"] or math.inf, each["min_samples_split"]) for each in settings]
     votes = {shape: np.zeros(len(label)) for shape in shapes}
     after = dict.fromkeys(each["n_estimators"] for each in settings)
     for tree in range(max(after)):
+        random = np.random.default_rng([shared["seed"], tree])
         weight = _or_all(is_train * random.poisson(shared["subsample"], len(label)), is_train)
         leaves = {shape: np.empty(len(label)) for shape in votes}
         parent_size = np.full(len(label), np.inf)

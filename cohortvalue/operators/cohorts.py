@@ -121,12 +121,8 @@ def window_sizes(signups: DataFrame, days: Sequence[date], window_days: int = TR
     """Per run date and segment: rows to score, rows in each training set, and whether the segment can be scored."""
     daily = with_segment(signups).fillna(NO_SEGMENT, ["user_type"]).groupBy("report_date", "user_type").count()
     windows = role_windows(window_days)
-    sizes = (
-        _covering(windows)
-        .assign(daily, days)
-        .groupBy("inference_date", "user_type")
-        .agg(*named({f"n_{role}": _total_within("count", window, "inference_date") for role, window in windows.items()}))
-    )
+    counts = {f"n_{role}": _total_within("count", window, "inference_date") for role, window in windows.items()}
+    sizes = _covering(windows).assign(daily, days).groupBy("inference_date", "user_type").agg(*named(counts))
     runs = [(day, segment) for day in days for segment in (*SEGMENTS, NO_SEGMENT)]
     calendar = constant_table(signups.sparkSession, runs, "inference_date date, user_type string")
     verdicts = [

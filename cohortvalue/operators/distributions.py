@@ -5,13 +5,15 @@ table instead, which folds repeated values before the first shuffle, and ranks i
 """
 
 import math
+from bisect import bisect_right
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortvalue.functions.frames import constant_table, named, one_row_each
+from cohortvalue.functions.frames import named, one_row_each
 from cohortvalue.functions.numeric import or_zero
 from cohortvalue.operators.joins import null_safe_join
 from cohortvalue.operators.ordering import running_totals, value_bucket
@@ -25,6 +27,8 @@ _EDGE_TOLERANCE = 1e-9
 # Merging values that lie within 1/64 of a bandwidth moves a density curve by well under one percent of its peak.
 _CELLS_PER_BANDWIDTH = 64
 
+_RANGES_PER_PASS = 20_000
+
 
 @dataclass(frozen=True)
 class Distribution:
@@ -50,10 +54,8 @@ class Distribution:
         variants = one_row_each({"measure": name, "value": value.cast("double")} for name, value in measures.items())
         values = rows.select(*by, F.lit(weight).cast("long").alias("n"), variants)
         if not by:
-            placeholders = [(0, name, None) for name in measures]
-            values = values.union(
-                constant_table(rows.sparkSession, placeholders, "n bigint, measure string, value double")
-            )
+            placeholders = one_row_each({"n": 0, "measure": name, "value": None} for name in measures)
+            values = values.union(rows.sparkSession.range(1, numPartitions=1).select(placeholders))
         counts = (F.expr("if(value IS NULL, 0, sum(n)) AS n"), F.expr("if(value IS NULL, sum(n), 0) AS n_missing"))
         return cls(values.groupBy(*by, "measure", "value").agg(*counts), tuple(by))
 
@@ -68,7 +70,8 @@ class Distribution:
 
     def quantiles(self, levels: Mapping[str, float]) -> DataFrame:
         """Exact quantiles per series: level ``p`` lies at position ``p * (n - 1)``, interpolated linearly."""
-        ranked = self._ranked(self.table, ["n"])
+        near = [f"{level!r}D * (n_total - 1) BETWEEN n_before - 1 AND n_before + n" for level in levels.values()]
+        ranked = self._ranked(self.table, ["n"], only_buckets=F.expr(" OR ".join(near)))
         return ranked.groupBy(*self.keys).agg(*named({name: _quantile(level) for name, level in levels.items()}))
 
     def describe(self) -> DataFrame:
@@ -172,8 +175,31 @@ class Distribution:
             .select(*self.keys, "point", "n_rows", "bandwidth", location.alias("value"), "density")
         )
 
-    def _ranked(self, counts: DataFrame, amounts: Sequence[str]) -> DataFrame:
-        return running_totals(counts, self.keys, value_bucket(F.col("value")), ["value"], amounts)
+    def _ranked(self, counts: DataFrame, amounts: Sequence[str], only_buckets: Column | None = None) -> DataFrame:
+        return running_totals(counts, self.keys, value_bucket("value"), ["value"], amounts, only_buckets)
+
+
+def exact_quantile(rows: DataFrame, column: str, level: float) -> float | None:
+    """One quantile of a cached column as a plain number, for loops that need many; None without values.
+
+    Each pass counts the values in a bounded number of ranges and narrows in on the range that holds the wanted
+    position. Two passes usually settle it, and neither shuffles more than those counts.
+    """
+    cell, position = value_bucket(column), None
+    while True:
+        counts = rows.groupBy(cell).agg(*named({"low": F.min(column), "high": F.max(column), "n": F.count(column)}))
+        ranges = sorted((each for each in counts.collect() if each.n), key=lambda each: each.low)
+        if not ranges:
+            return None
+        ends = list(accumulate(each.n for each in ranges))
+        position = level * (ends[-1] - 1) if position is None else position
+        lower, upper = (bisect_right(ends, side(position)) for side in (math.floor, math.ceil))
+        below, above = ranges[lower], ranges[upper]
+        if lower != upper or below.low == below.high:
+            return below.high + (above.low - below.high) * (position % 1)
+        position -= ends[lower] - below.n
+        rows = rows.where(F.col(column).between(below.low, below.high))
+        cell = F.width_bucket(column, F.lit(below.low), F.lit(below.high), _RANGES_PER_PASS)
 
 
 def _quantile(level: float) -> Column:

@@ -49,7 +49,8 @@ class TierRules:
 def revenue_tiers(signups: DataFrame, as_of: DateLike, rules: TierRules = TierRules()) -> DataFrame:
     """One row per ``geo`` with ``n_rows``, ``mean_d8`` and its group; the fixed groups have no statistics."""
     totals = _proceeds_by_geo(signups.where(rules.window.on(as_of)), rules)
-    return stack([_assign_tiers(totals, rules), signups.sparkSession.range(1).select(_fixed_groups())])
+    fixed = signups.sparkSession.range(1, numPartitions=1).select(_fixed_groups())
+    return stack([_assign_tiers(totals, rules), fixed])
 
 
 def tier_history(signups: DataFrame, days: Sequence[date], rules: TierRules = TierRules()) -> DataFrame:

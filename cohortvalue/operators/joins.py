@@ -8,17 +8,17 @@ from pyspark.sql import functions as F
 
 from cohortvalue.functions.frames import constant_table
 from cohortvalue.functions.numeric import hashed_choice
-from cohortvalue.runtime import checkpoint
+from cohortvalue.runtime import checkpoint, task_count
 
 MAX_BROADCAST_BYTES = 64 * 2**20
-PAIRS_PER_TILE = 1_000_000
-MAX_PARTS_PER_SIDE = 1024
+PAIRS_PER_TILE = 10_000
+MAX_PARTS_PER_SIDE = 4096
 MAX_TILED_KEYS = 10_000
 
 
 @dataclass(frozen=True)
 class Lookup:
-    """A flat table with one row per key, computed once and measured.
+    """A flat table to be joined onto many rows, computed once and measured.
 
     It is broadcast only if its measured size allows; otherwise it is shuffled with ``balanced_join``.
     """
@@ -84,15 +84,9 @@ def balanced_join(
         return null_safe_join(left, right, keys, how)
 
     parts = F.broadcast(constant_table(left.sparkSession, heavy, "_key bigint, _left_parts int, _right_parts int"))
-    tiled_left = _tile(hashed_left.join(parts, "_key", "left"), own="_left", other="_right")
-    tiled_right = _tile(hashed_right.join(parts, "_key", "left"), own="_right", other="_left")
-    tile = [*keys, "_left_part", "_right_part"]
-    # A stated number of partitions keeps adaptive execution from merging tiles because their input is small.
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tiled_left, tiled_right = (
-        side.withColumn("_tile", F.struct(*tile)).repartition(partitions, "_tile") for side in (tiled_left, tiled_right)
-    )
-    return tiled_left.join(tiled_right.drop(*tile), "_tile", how).drop("_tile", "_left_part", "_right_part")
+    tiled_left = _tile(hashed_left.join(parts, "_key", "left"), keys, own="_left", other="_right")
+    tiled_right = _tile(hashed_right.join(parts, "_key", "left"), keys, own="_right", other="_left")
+    return tiled_left.join(tiled_right.drop(*keys), "_tile", how).drop("_tile")
 
 
 def _heavy_keys(sizes: DataFrame, pairs_per_tile: int, split_right: bool) -> list[tuple[int, int, int]]:
@@ -108,14 +102,19 @@ def _heavy_keys(sizes: DataFrame, pairs_per_tile: int, split_right: bool) -> lis
     return heaviest.select("_key", parts(n_left, n_right), right_parts).take(MAX_TILED_KEYS)
 
 
-def _tile(rows: DataFrame, own: str, other: str) -> DataFrame:
-    """Put each row into one part of its own side and repeat it for every part of the other.
+def _tile(rows: DataFrame, keys: Sequence[str], own: str, other: str) -> DataFrame:
+    """Put each row into one part of its own side, repeat it for every part of the other, and partition by tile.
 
     The part depends on the row and on its input partition: exact copies spread out, and a retried task repeats it.
     """
     own_parts, other_parts = (F.coalesce(f"{side}_parts", F.lit(1)) for side in (own, other))
-    return (
-        rows.withColumn(f"{own}_part", hashed_choice(own_parts, *rows.columns, F.spark_partition_id()).cast("int"))
+    own_part = hashed_choice(own_parts, *rows.columns, F.spark_partition_id()).cast("int")
+    tiled = (
+        rows.withColumn(f"{own}_part", own_part)
         .withColumn(f"{other}_part", F.explode(F.sequence(F.lit(0), other_parts - 1)))
-        .drop("_key", "_left_parts", "_right_parts")
+        .withColumn("_tile", F.struct(*keys, "_left_part", "_right_part"))
+        .drop("_key", "_left_parts", "_right_parts", "_left_part", "_right_part")
     )
+    # The join keeps this partitioning only if both sides' tiles have the very same type, nullability included.
+    uniform = F.col("_tile").cast(tiled.schema["_tile"].dataType.toNullable())
+    return tiled.withColumn("_tile", uniform).repartition(task_count(rows.sparkSession), "_tile")

@@ -27,19 +27,25 @@ def top_rows(rows: DataFrame, order: Sequence[Column], count: int, by: Sequence[
     return candidates.select(*by, position.alias("position"), *others).where(F.col("position") <= count)
 
 
-def value_bucket(value: Column) -> Column:
+def value_bucket(column: str) -> Column:
     """An order-preserving bucket number for any double: 256 buckets per doubling, about a million in all."""
-    magnitude = F.round((F.least(F.log2(F.abs(value)), F.lit(1024)) + 1075) * 256)
-    return F.when(value != 0, F.signum(value) * magnitude).otherwise(0).cast("int")
+    magnitude = f"rint((least(log2(abs(`{column}`)), 1024) + 1075) * 256)"
+    return F.expr(f"coalesce(int(signum(`{column}`) * {magnitude}), 0)")
 
 
 def running_totals(
-    rows: DataFrame, by: Sequence[str], bucket: Column, order: Sequence[str], amounts: Sequence[str]
+    rows: DataFrame,
+    by: Sequence[str],
+    bucket: Column,
+    order: Sequence[str],
+    amounts: Sequence[str],
+    only_buckets: Column | None = None,
 ) -> DataFrame:
     """Add ``<amount>_before``, summed over the group's earlier rows, and ``<amount>_total``, over all its rows.
 
     Rows are ordered by ``bucket`` and then by ``order``. Each bucket is summed on its own and shifted by the totals
-    of the buckets before it, so a group of any size is spread over as many tasks as it has buckets.
+    of the buckets before it, so a group of any size is spread over as many tasks as it has buckets. ``only_buckets``
+    tests the same columns for a bucket as a whole; the rows of buckets that fail are neither sorted nor returned.
     """
     rows = rows.withColumn("_slice", F.struct(*by, bucket.alias("_bucket")))
     buckets = Window.partitionBy(*(f"_slice.{key}" for key in by)).orderBy("_slice._bucket")
@@ -49,10 +55,12 @@ def running_totals(
         rows.groupBy("_slice")
         .agg(*(F.sum(amount).alias(amount) for amount in amounts))
         .select(
-            "_slice",
+            "*",
             *(or_zero(F.sum(amount).over(earlier_buckets)).alias(f"{amount}_before") for amount in amounts),
             *(F.sum(amount).over(all_buckets).alias(f"{amount}_total") for amount in amounts),
         )
+        .where(F.lit(True) if only_buckets is None else only_buckets)
+        .drop(*amounts)
     )
     earlier_rows = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     shifted = {

@@ -196,7 +196,7 @@ class ForecastSides:
         )
         amounts = ["new", "prod", "new_mass", "prod_mass"]
         ranked = (
-            running_totals(values, keys, value_bucket(F.col("value")), ["value"], amounts)
+            running_totals(values, keys, value_bucket("value"), ["value"], amounts)
             .where("new_total > 0 AND prod_total > 0")
             .selectExpr(
                 "*",

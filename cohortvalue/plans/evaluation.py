@@ -1,4 +1,4 @@
-"""Jobs that judge a challenger forecast against the incumbent, and export what they find."""
+"""Jobs that evaluate a challenger forecast against the incumbent, and export what they find."""
 
 from collections.abc import Mapping
 

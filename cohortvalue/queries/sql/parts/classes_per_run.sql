@@ -14,7 +14,8 @@ WITH training AS (
     SELECT run_date, horizon, count(*) AS n_all, avg(proceeds) FILTER (proceeds > 0) AS overall_mean
     FROM training GROUP BY ALL
 ), prices AS (
-    SELECT sku AS class_name, min(if(isnan(price), NULL, price)) AS price FROM product_dim WHERE is_purchasable GROUP BY ALL
+    SELECT sku AS class_name, min(if(isnan(price), NULL, price)) AS price
+    FROM product_dim WHERE is_purchasable GROUP BY ALL
 )
 SELECT run_date, horizon, class_name,
        (row_number() OVER (PARTITION BY run_date, horizon ORDER BY class_name) - 1)::INT AS class_index,

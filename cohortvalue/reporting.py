@@ -36,5 +36,5 @@ def _render(report: DataFrame) -> str:
     rows = report.take(LOGGED_ROWS + 1)
     if not rows:
         return "(no rows)"
-    text = pd.DataFrame(rows[:LOGGED_ROWS], columns=report.columns).to_string(index=False, max_colwidth=60)
+    text = pd.DataFrame(rows[:LOGGED_ROWS], columns=report.columns).to_string(index=False, max_colwidth=120)
     return text if len(rows) <= LOGGED_ROWS else f"{text}\n(first {LOGGED_ROWS} rows)"

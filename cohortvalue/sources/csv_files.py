@@ -34,7 +34,8 @@ def read_csv_folder(spark: SparkSession, folder: str, columns: Sequence[str], mu
     also split large files between tasks.
     """
     listing = {"pathGlobFilter": "*.csv", "recursiveFileLookup": "true"}
-    path, name = F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_name").alias("file_name")
+    path = F.col("_metadata.file_path").alias("file_path")
+    name = F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name")
 
     lines = spark.read.options(**listing).text(folder).where(F.col("value") != "")
     place = F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id())

@@ -63,7 +63,7 @@ class LatestPredictions:
         arrived = predictions.select("inference_date", "predicted_at")
         newest = Lookup.of(arrived.groupBy("inference_date").agg(F.max("predicted_at").alias("newest_at")))
         days = [row.inference_date for row in newest.table.collect()]
-        stored = self.table.read(arrived.schema).where(F.col("inference_date").isin(days))
+        stored = self.table.read_partitions(days, arrived.schema)
         stored = stored.groupBy("inference_date").agg(F.max("predicted_at").alias("stored_at"))
         winners = Lookup.of(
             newest.table.join(stored, "inference_date", "left")

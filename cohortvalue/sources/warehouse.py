@@ -1,8 +1,8 @@
 """Where jobs write: Parquet tables and CSV exports, named by the job, inside one output folder."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
@@ -34,7 +34,7 @@ def timestamped(name: str, run_at: datetime) -> str:
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any file system that Spark can read."""
     context = spark.sparkContext
-    location = context._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(context._jsc.hadoopConfiguration()).exists(location)
 
 
@@ -59,6 +59,14 @@ class Table:
             return constant_table(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(self.path).select(*schema.names)
 
+    def read_partitions(self, values: Iterable[date], schema: StructType) -> DataFrame:
+        """Read the given values of the first partition column, without listing the rest of the table."""
+        folders = (f"{self.path}/{self.partition_by[0]}={value}" for value in values)
+        present = [folder for folder in folders if path_exists(self.spark, folder)]
+        if not present:
+            return constant_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*present).select(*schema.names)
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table, creating it if absent."""
         self._save(rows, "static")

@@ -31,9 +31,8 @@ def monitor_forecasts(challenger: DataFrame, incumbent: DataFrame, target: Strea
         if not touched:
             return
         arrivals.replace_partitions(batch)
-        in_touched_period = F.col("period").isin({row.period for row in touched})
         on_touched_day = F.col("report_date").isin({row.report_date for row in touched})
-        known = arrivals.read(batch.schema).where(in_touched_period & on_touched_day)
+        known = arrivals.read_partitions({row.period for row in touched}, batch.schema).where(on_touched_day)
         days = compare_by_day(_paired_columns(known.where("is_new"), known.where("NOT is_new")).pairs())
         target.upsert(days, batch_id, "report_date", lambda stored, new: stored.where(~on_touched_day).unionByName(new))
 
@@ -44,4 +43,6 @@ def monitor_forecasts(challenger: DataFrame, incumbent: DataFrame, target: Strea
 
 
 def _paired_columns(new: DataFrame, prod: DataFrame) -> ForecastSides:
-    return ForecastSides(new.select(*ADGROUP_KEYS, *CHALLENGER_MEASURES), prod.select(*ADGROUP_KEYS, *INCUMBENT_MEASURES))
+    return ForecastSides(
+        new.select(*ADGROUP_KEYS, *CHALLENGER_MEASURES), prod.select(*ADGROUP_KEYS, *INCUMBENT_MEASURES)
+    )

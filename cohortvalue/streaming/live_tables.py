@@ -72,7 +72,7 @@ class StreamTarget:
             touched = [row[0] for row in changes.select(period).distinct().collect()]
             if not touched:
                 return
-            stored = self._table().read(schema).where(F.col("period").isin(touched)).drop("period")
+            stored = self._table().read_partitions(touched, schema).drop("period")
             pending.replace(merge(stored, changes).withColumns({"period": period, "batch": F.lit(batch_id)}))
         self._table().replace_partitions(pending.read(schema))
 
