@@ -1,7 +1,10 @@
 """Helpers for building small tables and for comparing results."""
 
+import contextlib
+import io
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from datetime import date, timedelta
 from pathlib import Path
 
 import duckdb
@@ -10,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortvalue.functions.frames import constant_table
 from cohortvalue.sources import schemas
 
+DAY = date(2025, 1, 1)
 TABLES = ("signups", "product_dim", "stored_predictions", "challenger_forecasts", "incumbent_forecasts")
 
 
@@ -19,6 +23,16 @@ def table(spark: SparkSession, schema: schemas.Schema, rows: Iterable[Mapping],
     return schemas.conform(constant_table(spark, records, schemas.ddl(schema)), schema)
 
 
+def signup_table(spark: SparkSession, rows: Iterable[Mapping], **shared) -> DataFrame:
+    """``table`` for signups, which have a user and are dated ``DAY`` unless they say otherwise."""
+    return table(spark, schemas.SIGNUPS, rows, **{"user_id": "u", "report_date": DAY, **shared})
+
+
+def days_ago(days: int) -> date:
+    """The date of a signup that is ``days`` old on ``DAY``."""
+    return DAY - timedelta(days)
+
+
 def run_sql(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """Column names and rows of a DuckDB statement over the tables in a folder."""
     with duckdb.connect() as database:
@@ -59,3 +73,10 @@ def _sort_key(row: tuple) -> tuple:
     """Order by the exact values first, so that floating-point noise cannot swap rows."""
     exact = tuple("" if _is_number(value) else repr(value) for value in row)
     return exact, tuple(float(f"{value + math.pi:.7g}") for value in row if _is_number(value))
+
+
+def physical_plan(result: DataFrame) -> str:
+    """The plan that ``explain`` would print."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
