@@ -1,18 +1,21 @@
 """Tree growing for one Spark task, used by grid searches whose training sets are small enough to fit in one.
 
 The rules are MLlib's (binned features, variance splits, columns drawn per node, its boosting loss), so settings that
-win here carry over to the production models. Held-out rows travel down each tree with a weight of 0, so no tree is
-ever stored.
+win here carry over to the production models. Held-out rows travel down each tree with a weight of 0, so no tree has
+to be kept.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 
 MAX_BINS = 32
 _MIN_GAIN = 1e-12
 
+# The nodes of one tree level: their parents' places in the level above, their weights and their mean targets.
+Level = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 class BinnedRows:
     """Feature vectors as bin numbers. Every threshold of every feature is one candidate split."""
@@ -22,51 +25,68 @@ class BinnedRows:
         counts = np.array([len(each) for each in thresholds])
         ends = counts.cumsum()
         self.n_splits = int(counts.sum())
-        self.bins = np.column_stack([each.searchsorted(column) for each, column in zip(thresholds, features.T)])
+        self.bins = np.array([each.searchsorted(column) for each, column in zip(thresholds, features.T)], np.uint8)
         self.split_feature = np.repeat(np.arange(len(counts)), counts)
-        self.split_bin = np.arange(self.n_splits) - (ends - counts)[self.split_feature]
-        self.last_split = ends[self.split_feature] - 1
-        # Per row, the highest split that it passes in each feature. Most indicators are 0 and pass none, so packing
-        # the others to the left keeps this narrow; the rest points at a spare slot.
-        passed = np.sort(np.where(self.bins > 0, ends - counts + self.bins - 1, self.n_splits), axis=1)
-        self.passed = np.ascontiguousarray(passed[:, : (self.bins > 0).sum(axis=1).max()])
+        self.first_split = (ends - counts)[self.split_feature]
+        self.split_bin = ends[self.split_feature] - 1 - np.arange(self.n_splits)
+        # Per row and feature, the highest threshold that the row exceeds, as a split number counted from 1. Most
+        # indicators exceed none, so only as many columns are kept as the fullest row needs.
+        passed = np.sort(np.where(self.bins.T > 0, ends + 1 - self.bins.T, 0), axis=1)
+        self.passed = np.ascontiguousarray(passed[:, passed.any(axis=0)])
 
     def grow(
         self, target: np.ndarray, weight: np.ndarray, max_depth: float, n_columns: int, random: np.random.Generator
-    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Grow a regression tree; per level, yield the rows that reach it and their nodes' means and weights."""
-        rows, node, n_nodes, depth = np.arange(len(target)), np.zeros(len(target), int), 1, 0
-        mass = weight * target
-        while len(rows):
-            sizes, sums = np.bincount(node, weight[rows], n_nodes), np.bincount(node, mass[rows], n_nodes)
-            yield rows, (sums / sizes)[node], sizes[node]
-            if depth >= max_depth or not self.n_splits:
-                return
-            drawn = weight[rows] > 0
-            gain = self._gains(rows[drawn], node[drawn], weight, mass, sizes, sums)
-            if n_columns < self.bins.shape[1]:
-                lots = random.random((n_nodes, self.bins.shape[1]))
-                gain *= (lots < np.partition(lots, n_columns, axis=1)[:, [n_columns]])[:, self.split_feature]
-            best = gain.argmax(axis=1)
-            splits = gain[np.arange(n_nodes), best] > _MIN_GAIN
-            rows, node = rows[splits[node]], node[splits[node]]
-            goes_right = self.bins[rows, self.split_feature[best][node]] > self.split_bin[best][node]
-            node, n_nodes, depth = 2 * (splits.cumsum() - 1)[node] + goes_right, 2 * splits.sum(), depth + 1
-
-    def _gains(self, rows, node, weight, mass, sizes, sums) -> np.ndarray:
-        """The squared error that each split would remove in each node."""
-        width = self.n_splits + 1
-        slots = (self.passed[rows] + node[:, None] * width).ravel()
-
-        def to_the_right(values: np.ndarray) -> np.ndarray:
-            histogram = np.bincount(slots, values[rows].repeat(self.passed.shape[1]), len(sizes) * width)
-            running = histogram.reshape(-1, width).cumsum(axis=1)
-            return running[:, self.last_split] - running[:, :-1] + histogram.reshape(-1, width)[:, :-1]
-
-        right_size, sizes = to_the_right(weight), sizes[:, None]
-        excess = to_the_right(mass) - right_size * (sums[:, None] / sizes)
-        balance = right_size * (sizes - right_size)
-        return np.divide(excess * excess * sizes, balance, out=np.zeros_like(balance), where=balance > 0)
+    ) -> tuple[list[Level], np.ndarray]:
+        """Grow a regression tree. Returns its levels, and each row's leaf as a place among all their nodes."""
+        amounts, rows = np.stack([weight, weight * target]), np.arange(len(target))
+        node, n_nodes, totals = np.zeros(len(target), int), 1, amounts.sum(axis=1, keepdims=True)
+        right = self._right_totals(amounts, node, 1)
+        levels = [(node[:1], totals[0], totals[1] / totals[0])]
+        while self.n_splits and len(levels) <= max_depth:
+            parents, splits = self._best_splits(totals, right, n_columns, random)
+            if not len(parents):
+                break
+            # Heavier children are numbered first. Only the lighter ones are counted; the rest is a difference.
+            above, to_right = totals[:, parents], right[:, parents, splits]
+            right_is_lighter = 2 * to_right[0] <= above[0]
+            lighter = np.where(right_is_lighter, to_right, above - to_right)
+            split_nodes, heavier_nodes = n_nodes - totals.shape[1] + parents, n_nodes + np.arange(len(parents))
+
+            split, child = np.zeros(n_nodes, int), np.arange(n_nodes).repeat(2)
+            split[split_nodes] = splits
+            child[2 * split_nodes + ~right_is_lighter] = heavier_nodes
+            child[2 * split_nodes + right_is_lighter] = heavier_nodes + len(parents)
+            bins = self.bins.take((self.split_feature[split] * len(rows)).take(node) + rows)
+            node = child.take(2 * node + (bins > self.split_bin[split].take(node)))
+
+            n_nodes, totals = n_nodes + 2 * len(parents), np.hstack([above - lighter, lighter])
+            levels.append((np.tile(parents, 2), totals[0], totals[1] / totals[0]))
+            if len(levels) <= max_depth:
+                counted = self._right_totals(amounts, node - (n_nodes - len(parents)), len(parents))
+                right = np.hstack([right[:, parents] - counted, counted])
+        return levels, node
+
+    def _right_totals(self, amounts: np.ndarray, node: np.ndarray, n_nodes: int) -> np.ndarray:
+        """The weight and the weighted target that each split sends right, per node; negative nodes are left out."""
+        width, rows = self.n_splits + 1, np.flatnonzero((node >= 0) & (amounts[0] > 0))
+        slots = (self.passed.take(rows, axis=0) + (node[rows] * width)[:, None]).ravel()
+        histograms = [np.bincount(slots, each[rows].repeat(self.passed.shape[1]), n_nodes * width) for each in amounts]
+        running = np.reshape(histograms, (2, n_nodes, width)).cumsum(axis=2)
+        return running[:, :, 1:] - running.take(self.first_split, axis=2)
+
+    def _best_splits(
+        self, totals: np.ndarray, right: np.ndarray, n_columns: int, random: np.random.Generator
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The nodes of a level that are worth splitting, and the split that removes most squared error in each."""
+        size, mass = totals[:, :, None]
+        balance = right[0] * (size - right[0])
+        allowed = balance > 0
+        if n_columns < len(self.bins):
+            lots = random.random((len(size), len(self.bins)))
+            allowed &= (lots < np.partition(lots, n_columns, axis=1)[:, [n_columns]]).take(self.split_feature, axis=1)
+        gain = np.square(right[1] - right[0] * (mass / size)) * allowed / np.maximum(balance, 1)
+        parents = np.flatnonzero(gain.max(axis=1) * totals[0] > _MIN_GAIN)
+        return parents, gain.argmax(axis=1)[parents]
 
 
 def boosted_probabilities(
@@ -77,17 +97,15 @@ def boosted_probabilities(
         return [np.full(len(label), float(label[is_train][0]))] * len(settings)
     shared = settings[0]
     random = np.random.default_rng(shared["seed"])
-    n_columns = math.ceil(shared["colsample_bytree"] * rows.bins.shape[1])
+    n_columns = math.ceil(shared["colsample_bytree"] * len(rows.bins))
     sign, margin = 2.0 * label - 1, np.zeros(len(label))
     after = dict.fromkeys(each["n_estimators"] for each in settings)
     for tree in range(max(after)):
-        weight = is_train & (random.random(len(label)) < shared["subsample"])
+        weight = _or_all(is_train & (random.random(len(label)) < shared["subsample"]), is_train)
         # The first tree fits the labels themselves at full weight; the others fit the gradient of the log loss.
         target, rate = (2 * (sign - np.tanh(margin)), shared["learning_rate"]) if tree else (sign, 1.0)
-        leaf = np.empty(len(label))
-        for reached, means, _ in rows.grow(target, _or_all(weight, is_train), shared["max_depth"], n_columns, random):
-            leaf[reached] = means
-        margin += rate * leaf
+        levels, leaf = rows.grow(target, weight, shared["max_depth"], n_columns, random)
+        margin += rate * np.concatenate([means for _, _, means in levels])[leaf]
         if tree + 1 in after:
             after[tree + 1] = (1 + np.tanh(margin)) / 2
     return [after[each["n_estimators"]] for each in settings]
@@ -100,28 +118,28 @@ def forest_probabilities(
 
     A smaller tree is a larger one cut short, so the largest forest is grown once and read off at every size.
     """
-    shared, width = settings[0], rows.bins.shape[1]
+    shared, width = settings[0], len(rows.bins)
     n_columns = math.ceil(shared["colsample"] * width if shared["colsample"] else math.sqrt(width))
     shapes = [(each["max_depth"] or math.inf, each["min_samples_split"]) for each in settings]
-    votes = {shape: np.zeros(len(label)) for shape in shapes}
-    after = dict.fromkeys(each["n_estimators"] for each in settings)
+    votes, after = dict.fromkeys(shapes, 0.0), dict.fromkeys(each["n_estimators"] for each in settings)
     for tree in range(max(after)):
         random = np.random.default_rng([shared["seed"], tree])
         weight = _or_all(is_train * random.poisson(shared["subsample"], len(label)), is_train)
-        leaves = {shape: np.empty(len(label)) for shape in votes}
-        parent_size = np.full(len(label), np.inf)
-        for depth, (reached, means, sizes) in enumerate(rows.grow(label, weight, max(shapes)[0], n_columns, random)):
-            for (max_depth, min_split), leaf in leaves.items():
-                if depth <= max_depth:
-                    allowed = parent_size[reached] >= min_split
-                    leaf[reached[allowed]] = means[allowed]
-            parent_size[reached] = sizes
-        votes = {shape: votes[shape] + leaves[shape] for shape in votes}
+        levels, leaf = rows.grow(label, weight, max(shapes)[0], n_columns, random)
+        votes = {shape: so_far + _cut_short(levels, *shape)[leaf] for shape, so_far in votes.items()}
         if tree + 1 in after:
             after[tree + 1] = votes
     return [after[each["n_estimators"]][shape] / each["n_estimators"] for each, shape in zip(settings, shapes)]
 
 
+def _cut_short(levels: Sequence[Level], max_depth: float, min_split: int) -> np.ndarray:
+    """What each node would predict in a tree grown under these limits: its mean, or its last permitted ancestor's."""
+    values = [levels[0][2]]
+    for depth, ((_, sizes_above, _), (parents, _, means)) in enumerate(zip(levels, levels[1:]), start=1):
+        values.append(np.where((sizes_above[parents] >= min_split) & (depth <= max_depth), means, values[-1][parents]))
+    return np.concatenate(values)
+
+
 def _thresholds(values: np.ndarray) -> np.ndarray:
     """Midpoints between neighbouring values, thinned to equal shares of the rows if there are too many."""
     distinct, counts = np.unique(values, return_counts=True)

@@ -48,6 +48,11 @@ def proceeds_discrepancies(pairs: DataFrame, threshold: float = SIGNIFICANT_PERC
     return measured.where(F.col("proceeds_rel_diff") > threshold)
 
 
+def summary(discrepancies: DataFrame) -> DataFrame:
+    """The spread of the absolute and of the relative differences."""
+    return Distribution.of(discrepancies, DIFFERENCES).describe().drop("n_missing")
+
+
 def breakdown(discrepancies: DataFrame, dimensions: Iterable[str] = DIMENSIONS) -> DataFrame:
     """Count, mean, median and deviation of both differences by channel, by network and by day."""
     cuts = one_row_each(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cohortvalue.functions.frames import named, one_row_each
 from cohortvalue.functions.numeric import or_zero
-from cohortvalue.operators.joins import null_safe_join
+from cohortvalue.operators.joins import Lookup
 from cohortvalue.operators.ordering import running_totals, value_bucket
 from cohortvalue.runtime import checkpoint
 
@@ -99,7 +99,7 @@ class Distribution:
         value, reach = F.col("value"), 1.5 * (F.col("q3") - F.col("q1"))
         inside = value.between(F.col("q1") - reach, F.col("q3") + reach)
         return (
-            null_safe_join(counts.table.drop("n_missing"), summary, self.keys)
+            self._beside(counts.table, summary)
             .groupBy(*summary.columns)
             .agg(
                 F.min(F.when(inside, value)).alias("whisker_low"),
@@ -113,7 +113,7 @@ class Distribution:
         counts = self.checkpointed()
         caps = replace(self, table=counts.table.where(F.col("measure").isin(*measures))).quantiles({"cap": level})
         value = F.when(F.col("value") > F.col("cap"), F.col("cap")).otherwise(F.col("value"))
-        capped = null_safe_join(counts.table, caps, self.keys, "left").groupBy(*self.keys, value.alias("value"))
+        capped = self._beside(counts.table, caps, "left").groupBy(*self.keys, value.alias("value"))
         return replace(self, table=capped.agg(F.sum("n").alias("n"), F.sum("n_missing").alias("n_missing")))
 
     def histogram(self, bins: int = 50, keep_empty_bins: bool = True) -> DataFrame:
@@ -122,22 +122,16 @@ class Distribution:
         bounds = counts.groupBy(*self.keys).agg(F.min("value").alias("low"), F.max("value").alias("high"))
         low, span = F.col("low"), F.col("high") - F.col("low")
         place = F.floor(or_zero(F.try_divide(bins * (F.col("value") - low), span)) + _EDGE_TOLERANCE)
-        binned = null_safe_join(counts, bounds, self.keys).select(
-            *bounds.columns, F.least(place, F.lit(bins - 1)).cast("int").alias("bin"), "n"
-        )
-        if keep_empty_bins:
-            binned = binned.union(bounds.select("*", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))), F.lit(0)))
-        return (
-            binned.groupBy(*bounds.columns, "bin")
+        binned = (
+            self._beside(counts, bounds)
+            .groupBy(*bounds.columns, F.least(place, F.lit(bins - 1)).cast("int").alias("bin"))
             .agg(F.sum("n").alias("n_rows"))
-            .select(
-                *self.keys,
-                "bin",
-                (low + F.col("bin") * span / bins).alias("bin_low"),
-                (low + (F.col("bin") + 1) * span / bins).alias("bin_high"),
-                "n_rows",
-            )
         )
+        if keep_empty_bins:
+            zeros = bounds.select("*", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))), F.lit(0))
+            binned = binned.union(zeros).groupBy(*bounds.columns, "bin").agg(F.sum("n_rows").alias("n_rows"))
+        edges = {"bin_low": low + F.col("bin") * span / bins, "bin_high": low + (F.col("bin") + 1) * span / bins}
+        return binned.select(*self.keys, "bin", *named(edges), "n_rows")
 
     def density(self, points: int = 200, exact: bool = True) -> DataFrame:
         """Gaussian kernel density, with Scott's bandwidth, at evenly spaced points across each series' range.
@@ -155,11 +149,11 @@ class Distribution:
         )
         std = F.sqrt(F.sum(n * (value - F.col("mean")) ** 2) / (F.col("n_rows") - 1))
         curves = (
-            null_safe_join(counts, shape.where("low < high"), self.keys)
+            self._beside(counts, shape.where("low < high"))
             .groupBy(*self.keys, "n_rows", "low", "high")
             .agg((std * F.col("n_rows") ** -0.2).alias("bandwidth"))
         )
-        kernels = null_safe_join(counts, checkpoint(curves), self.keys)
+        kernels = self._beside(counts, curves)
         if not exact:
             cell = F.floor((value - F.col("low")) / bandwidth * _CELLS_PER_BANDWIDTH)
             kernels = kernels.groupBy(*curves.columns, cell.alias("cell")).agg(
@@ -175,6 +169,10 @@ class Distribution:
             .select(*self.keys, "point", "n_rows", "bandwidth", location.alias("value"), "density")
         )
 
+    def _beside(self, counts: DataFrame, per_series: DataFrame, how: str = "inner") -> DataFrame:
+        """Give each value its series' statistics without shuffling by series, of which one may hold most values."""
+        return Lookup.of(per_series).attach(counts, self.keys, how, match_nulls=True)
+
     def _ranked(self, counts: DataFrame, amounts: Sequence[str], only_buckets: Column | None = None) -> DataFrame:
         return running_totals(counts, self.keys, value_bucket("value"), ["value"], amounts, only_buckets)
 

@@ -38,8 +38,8 @@ class Lookup:
         """A filter, projection or aggregate of this lookup's table; being no larger, it needs no measuring."""
         return Lookup(table, self.is_small)
 
-    def attach(self, rows: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-        """Add the lookup's other columns to ``rows``. A null key matches nothing.
+    def attach(self, rows: DataFrame, keys: Sequence[str], how: str = "left", match_nulls: bool = False) -> DataFrame:
+        """Add the lookup's other columns to ``rows``. A null key matches nothing unless ``match_nulls`` is set.
 
         Without keys the lookup must have at most one row, whose values every row gets.
         """
@@ -47,9 +47,11 @@ class Lookup:
         if not keys:
             return rows.withColumns({name: self.table.select(name).scalar() for name in added})
         rows = rows.drop(*added)
-        if self.is_small:
-            return rows.join(F.broadcast(self.table), list(keys), how).select(*rows.columns, *added)
-        return balanced_join(rows, self.table.dropna(subset=list(keys)), keys, how)
+        if not self.is_small:
+            return balanced_join(rows, self.table if match_nulls else self.table.dropna(subset=list(keys)), keys, how)
+        if match_nulls:
+            return null_safe_join(rows, F.broadcast(self.table), keys, how)
+        return rows.join(F.broadcast(self.table), list(keys), how).select(*rows.columns, *added)
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -16,7 +16,7 @@ from cohortvalue.errors import InputError
 from cohortvalue.functions.frames import named, require_columns, stack
 from cohortvalue.functions.numeric import or_zero, total
 from cohortvalue.operators.accuracy import with_errors
-from cohortvalue.operators.joins import Lookup, balanced_join, key_sizes, null_safe_join
+from cohortvalue.operators.joins import Lookup, balanced_join, key_sizes
 from cohortvalue.operators.ordering import running_totals, value_bucket
 
 logger = logging.getLogger(__name__)
@@ -105,7 +105,7 @@ class ForecastSides:
 
     def matched_challenger_rows(self, keys: Sequence[str] = ADGROUP_KEYS) -> DataFrame:
         """Challenger rows that have a match, each once, with the number of its matches as ``n_pairs``."""
-        return null_safe_join(self.new, self.prod.groupBy(*keys).agg(F.count("*").alias("n_pairs")), keys)
+        return balanced_join(self.new, self.prod.groupBy(*keys).agg(F.count("*").alias("n_pairs")), keys)
 
     def key_overlap(self, key_sets: Mapping[str, Sequence[str]] = KEY_SETS) -> DataFrame:
         """Per candidate key set: distinct keys on each side and on both, and the rows that a join would make."""

@@ -11,7 +11,7 @@ from cohortvalue.columns import actual
 from cohortvalue.errors import InputError
 from cohortvalue.functions import labels
 from cohortvalue.functions.dates import AgeWindow
-from cohortvalue.functions.frames import named
+from cohortvalue.functions.frames import named, one_row_each
 
 MAX_CLASSES = 1_000
 
@@ -19,7 +19,7 @@ MAX_CLASSES = 1_000
 def class_totals(training: DataFrame, horizon: int, by: Sequence[str] = ()) -> DataFrame:
     """Additive totals per ``horizon`` and ``class_name`` of matured late payers."""
     classes = labels.purchase_class(horizon).alias("class_name")
-    return training.groupBy(*by, classes).agg(*named(_class_sums(horizon))).withColumn("horizon", F.lit(horizon))
+    return training.groupBy(*by, classes).agg(one_row_each([{"horizon": horizon, **_class_sums(horizon)}]))
 
 
 def rolling_class_totals(late_payers: DataFrame, horizon: int, days: Sequence[date], window: AgeWindow) -> DataFrame:

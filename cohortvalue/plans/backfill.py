@@ -79,7 +79,7 @@ def run_backfill(
         raise RuntimeError(f"Every date of the backfill {span} failed.") from errors[0]
     predictions = history.read(runs.nothing().schema, delivery).where(F.col("inference_date").isin(days))
     failed = constant_table(signups.sparkSession, failures, "inference_date date, error string")
-    folder = warehouse.export_csv(predictions, f"predictions_{span}")
+    folder = warehouse.export_csv(predictions, f"predictions_{span}", replace=True)
     return Outcome(predictions, log_reports({**runs.reports(), "Failed dates": failed}), {"predictions": folder})
 
 

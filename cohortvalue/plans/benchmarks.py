@@ -12,17 +12,19 @@ from pyspark.sql import functions as F
 
 from cohortvalue.columns import DAY0_PAYER, HORIZONS, LAG_PAYER, TRIAL, actual, expected
 from cohortvalue.functions.dates import AgeWindow, DateLike, as_dates, days_before
-from cohortvalue.functions.frames import named, stack
+from cohortvalue.functions.frames import named, one_row_each, stack
 from cohortvalue.functions.numeric import total
 from cohortvalue.models.day0_payer import Day0PayerModel
 from cohortvalue.models.proceeds import ModelSettings
 from cohortvalue.operators import cohorts, multipliers, purchase_classes, trial_values
+from cohortvalue.operators.accuracy import error_metrics
 from cohortvalue.operators.bounds import REPAIR_FLAGS, repair_forecasts
 from cohortvalue.operators.geo import CountryGroups, with_country_group
 from cohortvalue.operators.joins import Lookup
 from cohortvalue.plans.backfill import skipped_runs
+from cohortvalue.plans.scoring import forecast_day
 from cohortvalue.reporting import Outcome, log_reports
-from cohortvalue.runtime import concurrently
+from cohortvalue.runtime import checkpoint, concurrently
 
 
 @dataclass(frozen=True)
@@ -118,6 +120,25 @@ def backtest_base_rates(
     return Outcome(totals, scored.reports)
 
 
+def compare_with_base_rates(
+    signups: DataFrame, products: DataFrame | None, day: DateLike, settings: ModelSettings = ModelSettings()
+) -> DataFrame:
+    """Per segment and horizon of a matured ``day``: the errors of the trained models and of the base rates."""
+    trained, base_rate = concurrently(
+        signups.sparkSession,
+        lambda: forecast_day(signups, products, day, settings).result,
+        lambda: score_with_base_rates(signups, products, [day], settings).result,
+    )
+    horizons = one_row_each(
+        {"horizon": days, "actual": F.col(actual(days)), "forecast": F.col(expected(days))} for days in HORIZONS
+    )
+    forecasts = stack(
+        rows.select("user_type", F.lit(method).alias("method"), horizons)
+        for method, rows in {"trained": trained, "base_rate": base_rate}.items()
+    )
+    return error_metrics(checkpoint(forecasts), ["user_type", "horizon", "method"], "forecast", "actual")
+
+
 @dataclass(frozen=True)
 class RatioBaseline:
     """The latest fully matured day-0 payers, forecast by the multiplier model and by a plain product ratio."""

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from cohortvalue.functions.frames import rounded
 from cohortvalue.operators import discrepancies, winners
 from cohortvalue.operators.accuracy import compare_models
-from cohortvalue.operators.distributions import Distribution
 from cohortvalue.operators.pairing import ADGROUP_KEYS, FALLBACK_KEYS, STRICT_KEYS, ForecastSides
 from cohortvalue.operators.profiling import value_shares
 from cohortvalue.reporting import Outcome, log_reports
@@ -58,7 +57,7 @@ def audit_proceeds(sides: ForecastSides, warehouse: Warehouse) -> Outcome:
     share = discrepancies.reconcile(pairs).where("measure = 'proceeds'")
     reports = {
         "Pairs whose proceeds differ": share.select("n_rows", "n_significant", "significant_pct"),
-        "Spread of the differences": Distribution.of(differing, discrepancies.DIFFERENCES).describe(),
+        "Spread of the differences": discrepancies.summary(differing),
     }
     by_day = rounded(discrepancies.breakdown(differing, ["date"])).orderBy("group_value")
     return _deliver(differing, reports, {"proceeds_differences": differing, "daily_differences": by_day}, warehouse)

@@ -16,7 +16,7 @@ from cohortvalue.operators.profiling import null_audit
 from cohortvalue.reporting import Outcome, log_reports
 from cohortvalue.runtime import checkpoint
 from cohortvalue.sources.csv_files import CsvFiles, to_day
-from cohortvalue.sources.warehouse import Warehouse
+from cohortvalue.sources.warehouse import Warehouse, time_column, utc_now
 
 logger = logging.getLogger(__name__)
 
@@ -48,7 +48,7 @@ def export_by_date(predictions: DataFrame, warehouse: Warehouse) -> Outcome:
     The result has control totals per export, computed from the files read back.
     """
     labelled = predictions.withColumn("export_name", F.concat(F.lit("predictions_"), F.col("inference_date")))
-    folder = warehouse.export_csv(labelled, "predictions_by_date", split_by="export_name")
+    folder = warehouse.export_csv(labelled, "predictions_by_date", split_by="export_name", replace=True)
     controls = {
         "n_rows": F.count("*"),
         "n_users": F.count("user_id"),
@@ -64,7 +64,8 @@ def export_by_date(predictions: DataFrame, warehouse: Warehouse) -> Outcome:
 def ingest_files(files: CsvFiles, warehouse: Warehouse) -> Outcome:
     """Type the records of prediction files. Those without a readable date go, as text, to the quarantine table."""
     records = checkpoint(files.records.withColumn("day", to_day("report_date")))
-    warehouse.table(QUARANTINE_TABLE).replace(records.where("day IS NULL").drop("day"))
+    undated = records.where("day IS NULL").drop("day")
+    warehouse.table(QUARANTINE_TABLE).append(undated.withColumn("set_aside_at", time_column(utc_now())))
     counts = records.agg(F.count("day").alias("records_kept"), F.count_if(F.isnull("day")).alias("records_set_aside"))
     kept = records.where("day IS NOT NULL").withColumn("report_date", F.col("day")).drop("day")
     return Outcome(rollup.coerce_measures(kept), _log_file_counts(files, counts))

@@ -90,7 +90,7 @@ def backtest_matured_day(
     day = as_date(inference_date or days_before(today or date.today(), 100))
     forecast = forecast_day(signups, products, day, settings)
     predictions = forecast.result
-    folder = warehouse.export_csv(predictions, f"predictions_{day}")
+    folder = warehouse.export_csv(predictions, f"predictions_{day}", replace=True)
     if append_to_table and not predictions.isEmpty():
         PredictionHistory.within(warehouse, BACKTEST_TABLE).append(predictions, f"backtest-{uuid.uuid4().hex}")
 

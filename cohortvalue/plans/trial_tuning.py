@@ -19,7 +19,7 @@ from cohortvalue.operators.accuracy import error_metrics, rmse
 from cohortvalue.operators.features import TRIAL_FEATURES, FeatureEncoder
 from cohortvalue.reporting import Outcome, log_reports
 from cohortvalue.runtime import checkpoint, map_concurrently
-from cohortvalue.sources.warehouse import Warehouse
+from cohortvalue.sources.warehouse import Warehouse, time_column, utc_now
 
 PARAMETER_GRID = {
     "n_estimators": (50, 100, 200),
@@ -44,8 +44,14 @@ def validate_trial_model(
 ) -> Outcome:
     """Retrain for each date and measure the day-8 error on its trials, beside that of the plain conversion rate."""
     spark, days = signups.sparkSession, as_dates(dates)
-    sizes = cohorts.window_sizes(signups, days, window_days).where(F.col("user_type") == TRIAL)
-    sizes = checkpoint(sizes.selectExpr("inference_date", "n_train_d8 AS n_train", "is_runnable"))
+    trials = cohorts.in_segment(signups, TRIAL)
+
+    def count(rows: DataFrame, size: str, name: str) -> DataFrame:
+        per_day = cohorts.window_sizes(rows, days, window_days).where(F.col("user_type") == TRIAL)
+        return per_day.select("inference_date", F.col(size).alias(name))
+
+    n_scored = count(trials.dropna(subset=["eur_proceeds_d8"]), "n_inference", "n_scored")
+    sizes = checkpoint(count(trials, "n_train_d8", "n_train").join(n_scored, "inference_date"))
 
     def forecast(day: date) -> DataFrame:
         training, held_out = _trials_around(signups, day, window_days)
@@ -53,15 +59,13 @@ def validate_trial_model(
         more = {"inference_date": day, "baseline": model.conversion_rate * F.col("conversion_value")}
         return checkpoint(model.predict(held_out).select("eur_proceeds_d8", "expected_proceeds_d8", *named(more)))
 
-    runnable = [row.inference_date for row in sizes.where("is_runnable").collect()]
+    runnable = [row.inference_date for row in sizes.where("n_train > 0 AND n_scored > 0").collect()]
     forecasts = stack([constant_table(spark, [], _FORECASTS), *map_concurrently(spark, forecast, runnable)])
-    baselines = forecasts.groupBy("inference_date").agg(
-        F.count("*").alias("n_scored"), rmse(F.col("baseline") - F.col("eur_proceeds_d8")).alias("baseline_rmse")
-    )
+    baseline_error = F.col("baseline") - F.col("eur_proceeds_d8")
+    baselines = forecasts.groupBy("inference_date").agg(rmse(baseline_error).alias("baseline_rmse"))
     metrics = checkpoint(
         sizes.join(error_metrics(forecasts, ["inference_date"]).drop("n_scored"), "inference_date", "left")
         .join(baselines, "inference_date", "left")
-        .fillna(0, ["n_scored"])
         .select("inference_date", "n_train", "n_scored", *METRICS, "baseline_rmse")
     )
     return Outcome(metrics, log_reports({"Means across the dates": metrics.agg(*_means(*METRICS, "baseline_rmse"))}))
@@ -94,12 +98,13 @@ def search_trial_parameters(
         return checkpoint(metrics.select(F.lit(days)[F.col("dataset")].alias("inference_date"), "*").drop("dataset"))
 
     per_date = measure()
-    warehouse.table(SEARCH_TABLE).replace(parameters.join(per_date, "candidate").drop("candidate"))
+    kept = parameters.join(per_date, "candidate").drop("candidate").withColumn("searched_at", time_column(utc_now()))
+    warehouse.table(SEARCH_TABLE).append(kept)
     ranking = checkpoint(rank_combinations(parameters, per_date))
 
     winner = ranking.where("rank_rmse = 1").first().candidate
     refitted = measure(dict.fromkeys(range(len(days)), [winner])).drop("candidate")
-    ranking = ranking.drop("candidate")
+    ranking = ranking.drop("candidate").orderBy("rank_rmse")
     reports = {
         **{f"Best by {metric}": leaderboard(ranking, metric) for metric in ("rmse", "mae", "r2")},
         "Mean rmse per parameter value": parameter_impact(ranking),

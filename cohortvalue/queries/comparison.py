@@ -22,7 +22,7 @@ def forecast_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def strict_key_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same on the full attribution key, with unpaid rows and small forecasts left as they are."""
+    """Which model forecasts better on the full attribution key, keeping unpaid rows and small forecasts."""
     return evaluation.compare_on_strict_keys(_sides(spark, data_dir), Warehouse.scratch(spark)).result
 
 
@@ -80,20 +80,25 @@ def proceeds_discrepancy_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return differing.select(*where, "actual_new", "actual_prod", *discrepancies.DIFFERENCES)
 
 
+def discrepancy_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, deviation, quartiles and range of the differences in actual proceeds, in EUR and in percent."""
+    return discrepancies.summary(_differing(spark, data_dir))
+
+
 def discrepancy_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those differences by channel, by network and by day."""
+    """Where the tables disagree about actual proceeds: by channel, by network and by day."""
     breakdown = checkpoint(discrepancies.breakdown(_differing(spark, data_dir)))
     log_reports({"Differences in actual proceeds": rounded(breakdown).orderBy(F.desc("n_rows"), "group_value")})
     return breakdown
 
 
 def largest_discrepancies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten largest of those differences, in relative terms."""
+    """The ten ad-group days whose two actual proceeds differ most in relative terms."""
     return discrepancies.largest(_differing(spark, data_dir))
 
 
 def discrepancy_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quartiles, whiskers and outlier counts of those relative differences, per channel."""
+    """Quartiles, whiskers and outlier counts of the relative differences in actual proceeds, per channel."""
     return discrepancies.box_stats_by_channel(_differing(spark, data_dir))
 
 
@@ -115,17 +120,17 @@ def winner_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def winner_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Precision, recall, F1 and accuracy of those calls."""
+    """Precision, recall, F1 and accuracy of each model's winner and loser calls, at both grains."""
     return winners.per_grain(_verdicts(spark, data_dir), winners.classification_report)
 
 
 def winner_accuracy_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accuracy of those calls per channel, largest channel first."""
+    """How often each model calls winners and losers rightly per channel, largest channel first."""
     return winners.per_grain(_verdicts(spark, data_dir), winners.accuracy_by_channel)
 
 
 def winner_accuracy_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accuracy of the daily calls, day by day."""
+    """How often each model calls winners and losers rightly, day by day."""
     return winners.accuracy_by_day(winners.daily_verdicts(comparison_pairs(spark, data_dir)))
 
 

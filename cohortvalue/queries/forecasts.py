@@ -5,14 +5,14 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortvalue.columns import COUNTRY_GROUP, FORECASTS, LAG_PAYER, PROCEEDS, TRIAL
-from cohortvalue.functions.dates import DateLike
+from cohortvalue.functions.dates import DateLike, days_before
 from cohortvalue.models.lag_payer import LagPayerModel
 from cohortvalue.models.proceeds import ModelSettings
 from cohortvalue.models.trial import TrialModel, forecast_summary
 from cohortvalue.operators.bounds import count_repairs
 from cohortvalue.operators.cohorts import TRAINING_WINDOW_DAYS, SegmentRun
 from cohortvalue.operators.multipliers import RATIO
-from cohortvalue.plans import backfill, model_selection, scoring, trial_tuning
+from cohortvalue.plans import backfill, benchmarks, model_selection, scoring, trial_tuning
 from cohortvalue.queries.defaults import BACKFILL_DATES, EXTRACT_DAY, HOLDOUT_DATES, MONTHLY_DATES, SCORING_DAY
 from cohortvalue.reporting import log_reports
 from cohortvalue.runtime import checkpoint
@@ -76,6 +76,12 @@ def matured_day_scoring_export(spark: SparkSession, data_dir: str, today: DateLi
     return outcome.result.select(*_PREDICTION)
 
 
+def models_against_base_rates(spark: SparkSession, data_dir: str, today: DateLike = EXTRACT_DAY) -> DataFrame:
+    """Whether training pays: errors of the models and of the base rates on the day 100 days before ``today``."""
+    inputs = Inputs(spark, data_dir)
+    return benchmarks.compare_with_base_rates(inputs.signups(), inputs.products(), days_before(today, 100))
+
+
 def multi_date_backfill(spark: SparkSession, data_dir: str, dates: Iterable[DateLike] = BACKFILL_DATES) -> DataFrame:
     """Predictions for several past days, each from models of its own."""
     inputs = Inputs(spark, data_dir)

@@ -51,7 +51,7 @@ def daily_error_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_error_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same as a smooth curve, within 1% of its peak."""
+    """A smooth curve of the trial forecasts' signed error on each scored day, right to within 1% of its peak."""
     curves = prediction_checks.daily_errors(Inputs(spark, data_dir).predictions(), TRIAL).density(exact=False)
     return curves.withColumnRenamed("value", "error").drop("measure")
 

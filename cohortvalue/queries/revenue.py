@@ -40,12 +40,12 @@ def purchase_delay_summary(spark: SparkSession, data_dir: str, as_of: DateLike =
 
 
 def purchase_delay_histogram(spark: SparkSession, data_dir: str, as_of: DateLike = EXTRACT_DAY) -> DataFrame:
-    """Those delays in thirty equal bins."""
+    """Late payers' days to first purchase in thirty equal bins."""
     return revenue_mix.purchase_delays(_matured(spark, data_dir, as_of)).histogram(bins=30).drop("measure")
 
 
 def purchase_delay_density(spark: SparkSession, data_dir: str, as_of: DateLike = EXTRACT_DAY) -> DataFrame:
-    """Those delays as a smooth curve."""
+    """Late payers' days to first purchase as a smooth curve."""
     curve = revenue_mix.purchase_delays(_matured(spark, data_dir, as_of)).density()
     return curve.selectExpr("point", "value AS days", "bandwidth", "density")
 

@@ -31,7 +31,8 @@ def read_csv_folder(spark: SparkSession, folder: str, columns: Sequence[str], mu
     """Read ``columns`` from every ``*.csv`` file in or below ``folder``.
 
     Files are streamed, never held whole. Pass ``multiline=False`` if no field holds a line break, and Spark will
-    also split large files between tasks.
+    also split large files between tasks. Fields are read by position, so Spark's warnings that a header does not
+    conform to the schema can be ignored.
     """
     listing = {"pathGlobFilter": "*.csv", "recursiveFileLookup": "true"}
     path = F.col("_metadata.file_path").alias("file_path")

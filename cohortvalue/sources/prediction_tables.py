@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortvalue.operators.joins import Lookup
-from cohortvalue.sources.warehouse import Table, Warehouse, utc_now
+from cohortvalue.sources.warehouse import Table, Warehouse, time_column, utc_now
 
 
 def stamp(predictions: DataFrame, inference_date: date | Column, predicted_at: datetime | None = None) -> DataFrame:
     """Mark predictions with the day scored and the time of the run, which together identify the run."""
-    time = F.lit((predicted_at or utc_now()).isoformat()).cast("timestamp_ntz")
+    time = time_column(predicted_at or utc_now())
     return predictions.withColumns({"inference_date": F.lit(inference_date), "predicted_at": time})
 
 

@@ -4,9 +4,12 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from py4j.java_gateway import JavaObject
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cohortvalue.errors import InputError
 from cohortvalue.functions.frames import constant_table
 from cohortvalue.runtime import new_folder
 
@@ -26,16 +29,20 @@ def utc_now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)
 
 
+def time_column(moment: datetime) -> Column:
+    """A time as a constant that no session time zone shifts."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+
+
 def timestamped(name: str, run_at: datetime) -> str:
     """Name an export after the time of its run."""
-    return f"{name}_{run_at:%Y%m%d_%H%M%S}"
+    return f"{name}_{run_at:%Y%m%d_%H%M%S_%f}"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any file system that Spark can read."""
-    context = spark.sparkContext
-    location = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(context._jsc.hadoopConfiguration()).exists(location)
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
 
 
 @dataclass(frozen=True)
@@ -67,9 +74,13 @@ class Table:
             return constant_table(self.spark, [], schema)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*present).select(*schema.names)
 
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows``, creating the table if absent."""
+        self._save(rows, "append")
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table, creating it if absent."""
-        self._save(rows, "static")
+        self._save(rows, "overwrite", partitionOverwriteMode="static")
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Write the partitions that occur in ``rows`` and leave the others, creating the table if absent.
@@ -77,20 +88,21 @@ class Table:
         Spark stages the files out of sight and moves each partition in as a whole, so on a file system with atomic
         renames no reader sees half of one.
         """
-        self._save(rows, "dynamic")
+        self._save(rows, "overwrite", partitionOverwriteMode="dynamic")
 
-    def _save(self, rows: DataFrame, scope: str) -> None:
-        writer = _partitioned_writer(rows, self.partition_by).option("partitionOverwriteMode", scope)
-        writer.parquet(self.path, mode="overwrite")
+    def _save(self, rows: DataFrame, mode: str, **options: str) -> None:
+        _partitioned_writer(rows, self.partition_by).options(**options).parquet(self.path, mode)
         if self.catalog_name:
             self._register(rows.schema)
 
     def _register(self, schema: StructType) -> None:
         layout = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
         columns = schema.toNullable().toDDL()
+        # The catalog would read a relative path from its own folder, not from where the files were written.
+        file_system, location = _locate(self.spark, self.path)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({columns}) USING parquet {layout} LOCATION :path",
-            args={"name": self.catalog_name, "path": self.path},
+            args={"name": self.catalog_name, "path": file_system.makeQualified(location).toString()},
         )
         if self.partition_by:
             self.spark.sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", args={"name": self.catalog_name})
@@ -105,6 +117,10 @@ class Warehouse:
     root: str
     database: str | None = None
 
+    def __post_init__(self) -> None:
+        if self.database and not self.spark.catalog.databaseExists(self.database):
+            raise InputError(f"The catalog has no database called {self.database}.")
+
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
         """A new, empty output folder inside the cluster's shared folder."""
@@ -118,15 +134,15 @@ class Warehouse:
         """The table called ``name``, whether or not it exists yet."""
         return Table(self.spark, self.path(name), tuple(partition_by), self.database and f"{self.database}.{name}")
 
-    def export_csv(self, rows: DataFrame, name: str, split_by: str | None = None) -> str:
+    def export_csv(self, rows: DataFrame, name: str, split_by: str | None = None, replace: bool = False) -> str:
         """Write ``rows`` as CSV files with a header into ``exports/<name>`` and return that folder.
 
-        With ``split_by`` each value of that column gets a sub-folder, and a later export replaces only the values
-        that it holds.
+        An export of that name must not exist yet, unless ``replace`` is set. With ``split_by`` each value of that
+        column gets a sub-folder, and only the values that ``rows`` holds are replaced.
         """
         folder = self.path(f"exports/{name}")
         writer = _partitioned_writer(rows, [split_by] if split_by else []).options(**CSV_DIALECT)
-        writer.option("partitionOverwriteMode", "dynamic").csv(folder, mode="overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").csv(folder, mode="overwrite" if replace else "error")
         return folder
 
     def read_csv(self, folder: str, schema: StructType) -> DataFrame:
@@ -135,6 +151,13 @@ class Warehouse:
         return reader.csv(folder, multiLine=True, mode="FAILFAST").select(*schema.names)
 
 
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path object for a location."""
+    context = spark.sparkContext
+    location = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(context._jsc.hadoopConfiguration()), location
+
+
 def _partitioned_writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
     """Rebalancing gathers a small partition into one file and splits a large one over many tasks."""
     if not partition_by:

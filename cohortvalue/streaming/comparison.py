@@ -11,7 +11,6 @@ from pyspark.sql.types import StructType
 from cohortvalue.functions.frames import stack
 from cohortvalue.operators.accuracy import compare_by_day
 from cohortvalue.operators.pairing import ADGROUP_KEYS, CHALLENGER_MEASURES, INCUMBENT_MEASURES, ForecastSides
-from cohortvalue.runtime import checkpoint
 from cohortvalue.sources.warehouse import Table
 from cohortvalue.streaming.live_tables import LiveTable, StreamTarget
 
@@ -26,15 +25,13 @@ def monitor_forecasts(challenger: DataFrame, incumbent: DataFrame, target: Strea
     arrivals = Table(target.warehouse.spark, target.private_path("arrivals"), partition_by=("period", "batch"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = checkpoint(batch.withColumns({"period": target.period_of("report_date"), "batch": F.lit(batch_id)}))
-        touched = batch.select("period", "report_date").distinct().collect()
-        if not touched:
-            return
+        batch = batch.withColumns({"period": target.period_of("report_date"), "batch": F.lit(batch_id)})
         arrivals.replace_partitions(batch)
-        on_touched_day = F.col("report_date").isin({row.report_date for row in touched})
-        known = arrivals.read_partitions({row.period for row in touched}, batch.schema).where(on_touched_day)
+        touched = batch.select("period", "report_date").distinct().collect()
+        periods, is_touched = {row.period for row in touched}, F.col("report_date").isin({row[1] for row in touched})
+        known = arrivals.read_partitions(periods, batch.schema).where(is_touched)
         days = compare_by_day(_paired_columns(known.where("is_new"), known.where("NOT is_new")).pairs())
-        target.upsert(days, batch_id, "report_date", lambda stored, new: stored.where(~on_touched_day).unionByName(new))
+        target.upsert(days, periods, batch_id, lambda stored, fresh: stored.where(~is_touched).unionByName(fresh))
 
     cleaned = ForecastSides.of(challenger, incumbent).cleaned()
     sides = _paired_columns(cleaned.new, cleaned.prod)

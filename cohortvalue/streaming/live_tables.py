@@ -5,15 +5,15 @@ grow forever. The output table itself is the state instead: each batch is reduce
 partitions that it touches.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from cohortvalue.runtime import checkpoint
 from cohortvalue.sources.warehouse import Table, Warehouse, path_exists
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
@@ -59,21 +59,21 @@ class StreamTarget:
         writer = stream.writeStream.option("checkpointLocation", self.private_path("progress"))
         return writer.trigger(**trigger).foreachBatch(process).start()
 
-    def upsert(self, changes: DataFrame, batch_id: int, date_column: str, merge: Merge) -> None:
-        """Replace the partitions that ``changes`` touches by ``merge(their stored rows, changes)``.
+    def periods_in(self, batch: DataFrame, date_column: str) -> list[date]:
+        """The partitions that a batch touches."""
+        return [row[0] for row in batch.select(self.period_of(date_column)).distinct().collect()]
+
+    def upsert(self, changes: DataFrame, periods: Iterable[date], batch_id: int, merge: Merge) -> None:
+        """Replace ``periods`` by ``merge(their stored rows, changes)``. The first column of ``changes`` is its date.
 
         The merged partitions are first written aside in full. A batch that is repeated after a stop finds them there
         and only publishes them again, so it is never merged twice, however far it had come.
         """
-        period, schema = self.period_of(date_column), _with_period(changes.schema)
+        schema = _with_period(changes.schema)
         pending = Table(self.warehouse.spark, self.private_path("pending"), partition_by=("batch", "period"))
         if not all(path_exists(pending.spark, f"{pending.path}/{part}") for part in ("_SUCCESS", f"batch={batch_id}")):
-            changes = checkpoint(changes)
-            touched = [row[0] for row in changes.select(period).distinct().collect()]
-            if not touched:
-                return
-            stored = self._table().read_partitions(touched, schema).drop("period")
-            pending.replace(merge(stored, changes).withColumns({"period": period, "batch": F.lit(batch_id)}))
+            merged = merge(self._table().read_partitions(periods, schema).drop("period"), changes)
+            pending.replace(merged.withColumns({"period": self.period_of(schema.names[0]), "batch": F.lit(batch_id)}))
         self._table().replace_partitions(pending.read(schema))
 
     def read(self, schema: StructType) -> DataFrame:

@@ -25,7 +25,7 @@ def maintain_rollup(
         return with_returns(add_totals(stored.unionByName(changes), keys))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        target.upsert(roll_up(predict(batch), keys), batch_id, keys[0], merge)
+        target.upsert(roll_up(predict(batch), keys), target.periods_in(batch, keys[0]), batch_id, merge)
 
     schema = roll_up(predict(empty_like(stream)), keys).schema
     return LiveTable(target.start(stream, process), lambda: target.read(schema))
@@ -46,7 +46,7 @@ def maintain_latest_run_totals(predictions: DataFrame, target: StreamTarget) ->
         return with_returns(runs.withColumn("age", age).where("age = 1").drop("age"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        target.upsert(summarize(batch), batch_id, "inference_date", merge)
+        target.upsert(summarize(batch), target.periods_in(batch, "inference_date"), batch_id, merge)
 
     schema = summarize(empty_like(predictions)).schema
     return LiveTable(target.start(predictions, process), lambda: target.read(schema).dropna(subset=["channel_group"]))

@@ -1,5 +1,6 @@
 """Conforming inputs, and writing tables."""
 
+import os
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -75,8 +76,10 @@ def test_only_a_newer_run_replaces_its_date(warehouse, runs):
 @pytest.mark.parametrize("partition_by", [(), ("inference_date",)])
 def test_tables_can_be_written_to_and_read_from_a_catalog(spark, tmp_path, runs, partition_by):
     database = f"marketing_{len(partition_by)}"
+    with pytest.raises(InputError, match=database):
+        Warehouse(spark, str(tmp_path), database)
     spark.sql(f"CREATE DATABASE {database}")
-    stored = Warehouse(spark, str(tmp_path), database).table("stored_predictions", partition_by)
+    stored = Warehouse(spark, os.path.relpath(tmp_path), database).table("stored_predictions", partition_by)
     for day, user in ((days_ago(1), "replaced"), (DAY, "kept")):
         stored.replace(runs((day, 1, user)))
         read = Inputs(spark, database, in_catalog=True).predictions()

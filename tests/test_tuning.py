@@ -14,7 +14,7 @@ from cohortvalue.models.learners import BoostedTrees, RandomForest, grid
 from cohortvalue.operators.cohorts import TimeFolds, in_segment
 from cohortvalue.plans import model_selection, trial_tuning
 from cohortvalue.queries.forecasts import trial_holdout_validation
-from tests.support import DAY, assert_rows, days_ago
+from tests.support import DAY, assert_rows, days_ago, signup_table
 
 _random = np.random.default_rng(11)
 FEATURES = _random.integers(6, size=(900, 4)).astype(float)
@@ -81,9 +81,11 @@ def test_the_trial_model_beats_the_conversion_rate_on_holdout_days(spark, data_r
     assert ((days.rmse >= days.mae) & (days.mae >= days.mean_error.abs()) & (days.r2 <= 1)).all()
 
 
-def test_a_holdout_day_without_trials_keeps_its_row(inputs):
-    outcome = trial_tuning.validate_trial_model(inputs.signups(), [BEFORE_ANY_SIGNUP])
-    assert_rows(outcome.result, [(BEFORE_ANY_SIGNUP, 0, 0, *[None] * 6)])
+def test_holdout_days_that_cannot_be_measured_keep_their_rows(spark):
+    trials = signup_table(spark, [{"eur_proceeds_d8": 5.0}, {"eur_proceeds_d8": None}], is_trial_subscription=1)
+    outcome = trial_tuning.validate_trial_model(trials, [DAY, days_ago(-20)])
+    assert_rows(outcome.result, [(DAY, 0, 1, *[None] * 6), (days_ago(-20), 2, 0, *[None] * 6)])
+    assert model_selection.compare_families(trials).result.isEmpty()
 
 
 def test_the_parameter_search_applies_ranks_and_keeps_everything(inputs, warehouse):
