@@ -40,6 +40,11 @@ def empty_like(rows: DataFrame) -> DataFrame:
     return constant_table(rows.sparkSession, [], rows.schema)
 
 
+def keep_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Those of the named columns that ``rows`` has, each once."""
+    return rows.select(*(name for name in rows.columns if name in names))
+
+
 def require_columns(rows: DataFrame, names: Iterable[str], purpose: str) -> None:
     """Stop with a clear error if ``rows`` lacks any of the named columns."""
     missing = [name for name in names if name not in rows.columns]

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortvalue.models.learners import Learner, RandomForest
@@ -74,6 +74,23 @@ class Ensemble:
             chances[label] = unclaimed
         return scored.select(*rows.columns, F.array(*chances).alias(output))
 
+    def predict_by_size(self, rows: DataFrame, tree_counts: Sequence[int], output: str = "probabilities") -> DataFrame:
+        """For a 0/1 label, add an array of the probability of 1 by the first n trees, for each n in ``tree_counts``."""
+        if not self.stages:
+            return rows.withColumn(output, F.lit([float(self.class_sizes[1] > 0)] * len(tree_counts)))
+        (stage,) = self.stages
+        scored = rows.withColumn("_vector", array_to_vector("features"))
+        for index, tree in enumerate(stage.trees):
+            scored = tree.transform(scored, {tree.featuresCol: "_vector", tree.predictionCol: f"_tree_{index}"})
+        votes = [f"{weight!r}D * _tree_{index}" for index, weight in enumerate(stage.treeWeights)]
+
+        def chance(count: int) -> Column:
+            total = F.expr(f"aggregate(array({', '.join(votes[:count])}), 0D, (so_far, vote) -> so_far + vote)")
+            of_commonest = (1 + F.tanh(total)) / 2 if isinstance(stage, GBTClassificationModel) else total / count
+            return of_commonest if _commonest_first(self.class_sizes)[0] == 1 else 1 - of_commonest
+
+        return scored.select(*rows.columns, F.array(*map(chance, tree_counts)).alias(output))
+
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the ensemble into a new folder."""
         writers = {f"{folder}/stage_{index}": stage.write().session(spark) for index, stage in enumerate(self.stages)}

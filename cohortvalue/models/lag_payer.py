@@ -6,17 +6,17 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortvalue.columns import HORIZONS, expected
+from cohortvalue.columns import HORIZONS, actual, expected
 from cohortvalue.errors import EmptyTrainingSetError, NotFittedError
 from cohortvalue.functions import labels
-from cohortvalue.functions.frames import one_row_each
+from cohortvalue.functions.frames import keep_columns, one_row_each
 from cohortvalue.models.classifier import Classifier
 from cohortvalue.models.learners import BoostedTrees, Learner, RandomForest
 from cohortvalue.models.storage import load_settings, save_settings
 from cohortvalue.operators.bounds import repair_forecasts
 from cohortvalue.operators.features import LAG_FEATURES, FeatureSpec
 from cohortvalue.operators.purchase_classes import PurchaseClasses
-from cohortvalue.runtime import map_concurrently
+from cohortvalue.runtime import cached, map_concurrently
 
 # The forest is the default: it grows all its trees in a few passes, where boosting needs one per level and tree.
 LAG_FOREST = RandomForest(n_estimators=100, max_depth=6, subsample=0.8, colsample=0.8)
@@ -82,10 +82,11 @@ class LagPayerModel:
         return model
 
     def _fit_horizon(self, horizon: int, training: DataFrame) -> _HorizonModel:
-        classes = PurchaseClasses.learn(training, horizon, self.products)
-        if not classes.names:
-            raise EmptyTrainingSetError(f"There are no late payers matured to day {horizon} to train on.")
-        classifier = Classifier.fit(training, classes.index(), classes.sizes, self.features, self.learner)
+        with cached(keep_columns(training, [*self.features.columns, "product_name", actual(horizon)])) as rows:
+            classes = PurchaseClasses.learn(rows, horizon, self.products)
+            if not classes.names:
+                raise EmptyTrainingSetError(f"There are no late payers matured to day {horizon} to train on.")
+            classifier = Classifier.fit(rows, classes.index(), classes.sizes, self.features, self.learner)
         return _HorizonModel(classes, classifier)
 
     def _classify(self, signups: DataFrame) -> DataFrame:

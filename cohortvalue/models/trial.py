@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortvalue.errors import EmptyTrainingSetError, NotFittedError
 from cohortvalue.functions import labels
+from cohortvalue.functions.frames import keep_columns
 from cohortvalue.functions.numeric import total
 from cohortvalue.models.classifier import Classifier
 from cohortvalue.models.learners import BoostedTrees, Learner
@@ -14,6 +15,7 @@ from cohortvalue.models.storage import load_settings, save_settings
 from cohortvalue.operators import trial_values
 from cohortvalue.operators.features import FLAT_TRIAL_FEATURES, TRIAL_FEATURES, FeatureSpec
 from cohortvalue.operators.joins import Lookup
+from cohortvalue.runtime import cached, concurrently
 
 logger = logging.getLogger(__name__)
 
@@ -41,17 +43,19 @@ class TrialModel:
 
     def fit(self, training: DataFrame) -> "TrialModel":
         """Learn from trials whose day 8 has passed."""
-        n_trials, n_converted = training.agg(F.count("*"), total(labels.converted())).first()
-        if not n_trials:
-            raise EmptyTrainingSetError("There are no matured trials to train the trial model on.")
-        logger.info("Training on %d converted and %d unconverted trials", n_converted, n_trials - n_converted)
-
-        if self.flat_value is None:
-            features, self._totals = self.features, trial_values.conversion_totals(training)
-        else:
-            features = self.features.available_in(training)
-        class_sizes = [n_trials - n_converted, n_converted]
-        self._classifier = Classifier.fit(training, labels.converted(), class_sizes, features, self.learner)
+        is_flat = self.flat_value is not None
+        features = self.features.available_in(training) if is_flat else self.features
+        with cached(keep_columns(training, [*features.columns, *trial_values.INPUT_COLUMNS])) as trials:
+            n_trials, n_converted = trials.agg(F.count("*"), total(labels.converted())).first()
+            if not n_trials:
+                raise EmptyTrainingSetError("There are no matured trials to train the trial model on.")
+            class_sizes = [n_trials - n_converted, n_converted]
+            logger.info("Training on %d unconverted and %d converted trials", *class_sizes)
+            self._classifier, self._totals = concurrently(
+                trials.sparkSession,
+                lambda: Classifier.fit(trials, labels.converted(), class_sizes, features, self.learner),
+                lambda: None if is_flat else trial_values.conversion_totals(trials),
+            )
         return self
 
     @property

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortvalue.functions.frames import named, one_row_each
-from cohortvalue.functions.numeric import or_zero
+from cohortvalue.functions.numeric import or_zero, without_nan
 from cohortvalue.operators.joins import Lookup
 from cohortvalue.operators.ordering import running_totals, value_bucket
 from cohortvalue.runtime import checkpoint
@@ -51,7 +51,9 @@ class Distribution:
         """Count the values of several columns or named expressions in one pass; a row counts ``weight`` times."""
         if not isinstance(measures, Mapping):
             measures = {name: F.col(name) for name in measures}
-        variants = one_row_each({"measure": name, "value": value.cast("double")} for name, value in measures.items())
+        variants = one_row_each(
+            {"measure": name, "value": without_nan(value.cast("double"))} for name, value in measures.items()
+        )
         values = rows.select(*by, F.lit(weight).cast("long").alias("n"), variants)
         if not by:
             placeholders = one_row_each({"n": 0, "measure": name, "value": None} for name in measures)

@@ -15,6 +15,7 @@ MIN_CELL_CONVERTERS = 10
 
 # Most specific first.
 LEVELS = {"cell": ("product_name", COUNTRY_GROUP), "product": ("product_name",), "global": ()}
+INPUT_COLUMNS = (*LEVELS["cell"], "eur_proceeds_d8")
 
 
 def conversion_sums() -> dict[str, Column]:
