@@ -62,7 +62,8 @@ def task_count(spark: SparkSession) -> int:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # Renaming gives the columns identities of their own, so that the result can be joined back onto its source.
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 @contextmanager

@@ -38,7 +38,8 @@ def run_sql(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     with duckdb.connect() as database:
         for name in TABLES:
             path = Path(data_dir) / f"{name}.parquet"
-            database.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+            # Loaded rather than viewed: Parquet statistics leave out NaN, and DuckDB would trust them.
+            database.execute(f"CREATE TABLE {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         result = database.execute(statement)
         return [column[0] for column in result.description], result.fetchall()
 

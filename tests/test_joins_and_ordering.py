@@ -7,9 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortvalue.functions.frames import constant_table
+from cohortvalue.models.day0_payer import Day0PayerModel
 from cohortvalue.operators import joins, ordering
+from cohortvalue.operators.cohorts import SegmentRun
 from cohortvalue.operators.joins import Lookup, balanced_join
-from tests.support import assert_rows, physical_plan
+from tests.support import DAY, assert_rows, physical_plan
 
 LEFT = [("hot", n) for n in range(120)] + [(None, n) for n in range(40)] + [("cold", 1)] + [("lonely", 2)] * 150
 RIGHT = [("hot", n) for n in range(90)] + [(None, 7)] * 30 + [("cold", 3), ("unwanted", 4)]
@@ -52,6 +54,15 @@ def test_a_lookup_is_broadcast_only_when_measured_small(spark, sides, no_automat
         assert_rows(lookup.attach(sides[0], ["key"]), wanted)
 
 
+def test_a_lookup_joins_back_onto_its_source_without_adaptive_execution(spark, inputs):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        run = SegmentRun.of(inputs.signups(), "day0_payer", DAY)
+        assert Day0PayerModel().fit(run.training[100]).predict(run.cohort).count() == run.cohort.count()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+
+
 def test_value_buckets_keep_the_order_of_any_double(spark):
     magnitudes = [5e-324, 1e-300, 1e-9, 0.999999, 1.0, 1.000001, 2.0, 1e18, 1.7e308, float("inf")]
     values = sorted([0.0, *magnitudes, *(-each for each in magnitudes)])
