@@ -136,6 +136,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     log_reports({"Result": outcome.result})
     for folder in outcome.exports.values():
         logger.info("Exported %s", folder)
+    if backfill.FAILED_DATES in outcome.reports and not outcome.reports[backfill.FAILED_DATES].isEmpty():
+        raise SystemExit("error: Some dates failed; run the backfill again to retry them.")
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -51,6 +51,12 @@ def draw_dates(candidates: Sequence[date], count: int, seed: int) -> list[date]:
     return sorted(random.Random(seed).sample(sorted(candidates), count))
 
 
+def is_any_of(date_column: str, days: Iterable[date | None]) -> Column:
+    """Predicate for a list of dates. Unlike a join with them, it prunes files and partitions."""
+    listed = ", ".join(f"DATE '{day}'" for day in days if day)
+    return F.expr(f"`{date_column}` IN ({listed})") if listed else F.lit(False)
+
+
 @dataclass(frozen=True)
 class AgeWindow:
     """The signups that are ``youngest`` to ``oldest`` days old on a run date, both ends included."""
@@ -76,4 +82,4 @@ class AgeWindow:
         latest = F.least(F.date_add("report_date", self.oldest), F.lit(last))
         assigned = daily.where(self.spanning(days)).withColumn(run_column, F.explode(F.sequence(earliest, latest)))
         has_gaps = len(set(days)) <= (last - first).days
-        return assigned.where(F.col(run_column).isin(*days)) if has_gaps else assigned
+        return assigned.where(is_any_of(run_column, days)) if has_gaps else assigned

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cohortvalue.columns import DAY0_PAYER, HORIZONS, LAG_PAYER, NO_SEGMENT, SEGMENTS, TRIAL, actual
 from cohortvalue.functions import labels
 from cohortvalue.functions.dates import AgeWindow, DateLike, as_date, date_range, days_before, draw_dates
-from cohortvalue.functions.frames import constant_table, named, stack
+from cohortvalue.functions.frames import constant_table, named, one_row_each, stack
 from cohortvalue.functions.numeric import total
 from cohortvalue.operators.geo import with_country_group
 
@@ -161,11 +161,13 @@ class TimeFolds:
 
     def rows(self, signups: DataFrame, starts: Sequence[date] | None = None) -> DataFrame:
         """One row per signup and fold that uses it, with ``test_start`` and ``role``; by default the drawn folds."""
-        return stack(
-            signups.where(window.on(start)).withColumns({"test_start": F.lit(start), "role": F.lit(role)})
-            for start in starts or self.chosen(latest_date(signups) or date.today())
+        starts = starts or self.chosen(latest_date(signups) or date.today())
+        uses = one_row_each(
+            {"test_start": start, "role": F.when(window.on(start), role)}
+            for start in starts
             for role, window in self.windows.items()
         )
+        return signups.where(_covering(self.windows).spanning(starts)).select("*", uses).dropna(subset=["role"])
 
     def layout(self, signups: DataFrame) -> DataFrame:
         """Size and conversion rate of both sides of every candidate fold, with the drawn ones marked."""

@@ -185,7 +185,7 @@ def exact_quantile(rows: DataFrame, column: str, level: float) -> float | None:
     Each pass counts the values in a bounded number of ranges and narrows in on the range that holds the wanted
     position. Two passes usually settle it, and neither shuffles more than those counts.
     """
-    cell, position = value_bucket(column), None
+    rows, cell, position = rows.withColumn(column, without_nan(column)), value_bucket(column), None
     while True:
         counts = rows.groupBy(cell).agg(*named({"low": F.min(column), "high": F.max(column), "n": F.count(column)}))
         ranges = sorted((each for each in counts.collect() if each.n), key=lambda each: each.low)

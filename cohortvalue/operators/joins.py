@@ -35,8 +35,8 @@ class Lookup:
         return cls(table, size <= max_broadcast_bytes)
 
     def narrowed(self, table: DataFrame) -> "Lookup":
-        """A filter, projection or aggregate of this lookup's table; being no larger, it needs no measuring."""
-        return Lookup(table, self.is_small)
+        """A filter, projection or aggregate of this lookup's table, which needs measuring only if that is large."""
+        return Lookup(table, is_small=True) if self.is_small else Lookup.of(table)
 
     def attach(self, rows: DataFrame, keys: Sequence[str], how: str = "left", match_nulls: bool = False) -> DataFrame:
         """Add the lookup's other columns to ``rows``. A null key matches nothing unless ``match_nulls`` is set.

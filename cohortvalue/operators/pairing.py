@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from cohortvalue.columns import AD_DIMENSIONS
 from cohortvalue.errors import InputError
+from cohortvalue.functions.dates import is_any_of
 from cohortvalue.functions.frames import named, require_columns, stack
 from cohortvalue.functions.numeric import or_zero, total
 from cohortvalue.operators.accuracy import with_errors
-from cohortvalue.operators.joins import Lookup, balanced_join, key_sizes
+from cohortvalue.operators.joins import balanced_join, key_sizes
 from cohortvalue.operators.ordering import running_totals, value_bucket
 
 logger = logging.getLogger(__name__)
@@ -59,8 +60,8 @@ class ForecastSides:
 
     def on_challenger_dates(self) -> "ForecastSides":
         """Read the incumbent only for days that the challenger covers."""
-        days = Lookup.of(self.new.select("report_date").distinct())
-        return ForecastSides(self.new, days.attach(self.prod, ["report_date"], how="inner"))
+        days = [row.report_date for row in self.new.select("report_date").distinct().collect()]
+        return ForecastSides(self.new, self.prod.where(is_any_of("report_date", days)))
 
     def comparable(self) -> "ForecastSides":
         """Keep challenger rows that had spend and incumbent rows that have a forecast."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cohortvalue.columns import HORIZONS, NO_SEGMENT
 from cohortvalue.errors import InputError
-from cohortvalue.functions.dates import AgeWindow, DateLike, as_dates, date_range
+from cohortvalue.functions.dates import AgeWindow, DateLike, as_dates, date_range, is_any_of
 from cohortvalue.functions.frames import constant_table, stack
 from cohortvalue.models.proceeds import ModelSettings, ProceedsModel, no_predictions
 from cohortvalue.operators import cohorts
@@ -24,6 +24,7 @@ logger = logging.getLogger(__name__)
 
 BACKFILL_TABLE = "backfill_predictions"
 MULTI_DATE_TABLE = "multi_date_predictions"
+FAILED_DATES = "Failed dates"
 CONCURRENT_DATES = 4
 
 
@@ -77,10 +78,10 @@ def run_backfill(
     failures = [(day, f"{type(error).__name__}: {error}") for day, error in zip(pending, errors) if error]
     if failures and len(failures) == len(runs.segments):
         raise RuntimeError(f"Every date of the backfill {span} failed.") from errors[0]
-    predictions = history.read(runs.nothing().schema, delivery).where(F.col("inference_date").isin(days))
+    predictions = history.read(runs.nothing().schema, delivery).where(is_any_of("inference_date", days))
     failed = constant_table(signups.sparkSession, failures, "inference_date date, error string")
     folder = warehouse.export_csv(predictions, f"predictions_{span}", replace=True)
-    return Outcome(predictions, log_reports({**runs.reports(), "Failed dates": failed}), {"predictions": folder})
+    return Outcome(predictions, log_reports({**runs.reports(), FAILED_DATES: failed}), {"predictions": folder})
 
 
 def run_backfill_report(

@@ -23,6 +23,8 @@ CSV_DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def utc_now() -> datetime:
     """The current time in UTC, without a zone, as runs are stamped."""
@@ -80,7 +82,11 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table, creating it if absent."""
-        self._save(rows, "overwrite", partitionOverwriteMode="static")
+        self._save(rows, "overwrite", partitionOverwriteMode="static", **_MARK_SUCCESS)
+
+    def was_replaced_with(self, partition: str) -> bool:
+        """Whether the last ``replace`` ran to its end and wrote the given ``column=value`` partition."""
+        return all(path_exists(self.spark, f"{self.path}/{name}") for name in ("_SUCCESS", partition))
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Write the partitions that occur in ``rows`` and leave the others, creating the table if absent.

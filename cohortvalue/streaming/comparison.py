@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cohortvalue.functions.dates import is_any_of
 from cohortvalue.functions.frames import stack
 from cohortvalue.operators.accuracy import compare_by_day
 from cohortvalue.operators.pairing import ADGROUP_KEYS, CHALLENGER_MEASURES, INCUMBENT_MEASURES, ForecastSides
@@ -28,7 +29,8 @@ def monitor_forecasts(challenger: DataFrame, incumbent: DataFrame, target: Strea
         batch = batch.withColumns({"period": target.period_of("report_date"), "batch": F.lit(batch_id)})
         arrivals.replace_partitions(batch)
         touched = batch.select("period", "report_date").distinct().collect()
-        periods, is_touched = {row.period for row in touched}, F.col("report_date").isin({row[1] for row in touched})
+        periods = {row.period for row in touched}
+        is_touched = is_any_of("report_date", (row.report_date for row in touched))
         known = arrivals.read_partitions(periods, batch.schema).where(is_touched)
         days = compare_by_day(_paired_columns(known.where("is_new"), known.where("NOT is_new")).pairs())
         target.upsert(days, periods, batch_id, lambda stored, fresh: stored.where(~is_touched).unionByName(fresh))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from cohortvalue.sources.warehouse import Table, Warehouse, path_exists
+from cohortvalue.sources.warehouse import Table, Warehouse
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -71,7 +71,7 @@ class StreamTarget:
         """
         schema = _with_period(changes.schema)
         pending = Table(self.warehouse.spark, self.private_path("pending"), partition_by=("batch", "period"))
-        if not all(path_exists(pending.spark, f"{pending.path}/{part}") for part in ("_SUCCESS", f"batch={batch_id}")):
+        if not pending.was_replaced_with(f"batch={batch_id}"):
             merged = merge(self._table().read_partitions(periods, schema).drop("period"), changes)
             pending.replace(merged.withColumns({"period": self.period_of(schema.names[0]), "batch": F.lit(batch_id)}))
         self._table().replace_partitions(pending.read(schema))
