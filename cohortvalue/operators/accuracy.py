@@ -1,18 +1,22 @@
 """Error measures: of one forecast, of two forecasts side by side, and of yes-or-no calls."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortvalue.functions.frames import named, stack
 from cohortvalue.functions.numeric import gap_percent, percent, ratio_or_zero
+from cohortvalue.functions.weights import Weights
 from cohortvalue.operators.distributions import Distribution
 from cohortvalue.operators.joins import null_safe_join
 
 # Column suffix and display name of the challenger and the incumbent.
 MODELS = {"new": "new", "prod": "production"}
 
+# What with_errors needs, unless each model has its own actual.
+ERROR_INPUTS = ("actual_new", "forecast_new", "forecast_prod")
+
 
 def rmse(error: Column) -> Column:
     """Aggregate: root mean squared error."""
@@ -80,7 +84,7 @@ def compare_models(rows: DataFrame, own_actuals: bool = False) -> DataFrame:
         **{f"mape_{model}": F.avg(F.when(is_judged, F.col(f"pct_error_{model}"))) for model in MODELS},
         **{f"r2_{model}": r_squared(actuals[model], errors[model]) for model in MODELS},
     }
-    verdicts = _wins()
+    verdicts = _wins(F.count_if)
     aggregates = named(metrics | verdicts)
     overall = rows.agg(*named({"scope": "overall", "channel_group": "all"}), *aggregates)
     channels = rows.dropna(subset=["channel_group"]).groupBy("channel_group").agg(*aggregates)
@@ -97,17 +101,18 @@ def compare_models(rows: DataFrame, own_actuals: bool = False) -> DataFrame:
 
 def compare_by_day(rows: DataFrame) -> DataFrame:
     """Both models' mean absolute error and wins per day, over complete rows ``with_errors``."""
-    errors = {f"mae_{model}": F.avg(f"abs_error_{model}") for model in MODELS}
-    return rows.groupBy("report_date").agg(*named({"n_rows": F.count("*"), **errors, **_wins()}))
+    weights = Weights.of(rows)
+    errors = {f"mae_{model}": weights.mean(F.col(f"abs_error_{model}")) for model in MODELS}
+    return rows.groupBy("report_date").agg(*named({"n_rows": weights.count(), **errors, **_wins(weights.count)}))
 
 
-def call_counts(actual: Column, predicted: Column) -> dict[str, Column]:
+def call_counts(actual: Column, predicted: Column, weights: Weights) -> dict[str, Column]:
     """Aggregates: the four outcomes of a yes-or-no call."""
     return {
-        "true_positives": F.count_if(actual & predicted),
-        "false_positives": F.count_if(~actual & predicted),
-        "false_negatives": F.count_if(actual & ~predicted),
-        "true_negatives": F.count_if(~actual & ~predicted),
+        "true_positives": weights.count(actual & predicted),
+        "false_positives": weights.count(~actual & predicted),
+        "false_negatives": weights.count(actual & ~predicted),
+        "true_negatives": weights.count(~actual & ~predicted),
     }
 
 
@@ -132,7 +137,7 @@ def class_scores(positive: bool = True) -> dict[str, Column]:
 
 def binary_metrics(rows: DataFrame, actual: Column, predicted: Column, by: Sequence[str] = ()) -> DataFrame:
     """Outcome counts, accuracy and the positive class's scores per group."""
-    counts = rows.groupBy(*by).agg(*named(call_counts(actual, predicted)))
+    counts = rows.groupBy(*by).agg(*named(call_counts(actual, predicted, Weights.of(rows))))
     return counts.withColumns({"accuracy": call_accuracy(), **class_scores()})
 
 
@@ -140,9 +145,9 @@ def _actuals(own_actuals: bool) -> dict[str, Column]:
     return {model: F.col(f"actual_{model}" if own_actuals else "actual_new") for model in MODELS}
 
 
-def _wins() -> dict[str, Column]:
+def _wins(count_if: Callable[[Column], Column]) -> dict[str, Column]:
     winners = {"n_new_better": "new", "n_prod_better": "production", "n_equal": "equal"}
-    return {name: F.count_if(F.col("better_model") == winner) for name, winner in winners.items()}
+    return {name: count_if(F.col("better_model") == winner) for name, winner in winners.items()}
 
 
 def _improvement(metric: str) -> Column:

@@ -1,4 +1,7 @@
-"""Where two reporting tables disagree about what actually happened, which no forecast comparison can make up for."""
+"""Where two reporting tables disagree about what actually happened, which no forecast comparison can make up for.
+
+The reports take plain or weighted pairs.
+"""
 
 from collections.abc import Iterable
 
@@ -7,15 +10,19 @@ from pyspark.sql import functions as F
 
 from cohortvalue.functions.frames import named, one_row_each
 from cohortvalue.functions.numeric import clip, gap_percent, percent
+from cohortvalue.functions.weights import Weights
 from cohortvalue.operators.distributions import Distribution
 from cohortvalue.operators.ordering import ascending, top_rows
 
 SIGNIFICANT_PERCENT = 1.0
+ACTUAL_PAIR = ("actual_new", "actual_prod")
+SHOWN_DIMENSIONS = ("report_date", "channel_group", "marketing_network_id", "campaign_name", "adgroup_name")
 DIFFERENCES = ("proceeds_diff", "proceeds_rel_diff")
 DIMENSIONS = {"channel": "channel_group", "network": "marketing_network_id", "date": "report_date"}
 
 # Name of each reconciled measure, and the stem of its two columns.
 RECONCILED = {"proceeds": "actual", "spend": "spend", "signups": "signups"}
+RECONCILED_COLUMNS = tuple(f"{stem}_{side}" for stem in RECONCILED.values() for side in ("new", "prod"))
 
 
 def differences(stem: str) -> tuple[Column, Column]:
@@ -27,18 +34,19 @@ def differences(stem: str) -> tuple[Column, Column]:
 
 def reconcile(pairs: DataFrame, threshold: float = SIGNIFICANT_PERCENT) -> DataFrame:
     """For proceeds, spend and signups: mean and largest difference, and how many pairs differ significantly."""
+    weights = Weights.of(pairs)
 
-    def summary(measure: str, stem: str) -> dict[str, Column | str]:
+    def compare(measure: str, stem: str) -> dict[str, Column | str]:
         gap, relative = differences(stem)
         return {
             "measure": measure,
-            "n_rows": F.count("*"),
-            "mean_diff": F.avg(gap),
+            "n_rows": weights.count(),
+            "mean_diff": weights.mean(gap),
             "max_diff": F.max(gap),
-            "n_significant": F.count_if(relative > threshold),
+            "n_significant": weights.count(relative > threshold),
         }
 
-    summaries = pairs.agg(one_row_each(summary(measure, stem) for measure, stem in RECONCILED.items()))
+    summaries = pairs.agg(one_row_each(compare(measure, stem) for measure, stem in RECONCILED.items()))
     return summaries.withColumn("significant_pct", percent("n_significant", "n_rows"))
 
 
@@ -59,7 +67,8 @@ def breakdown(discrepancies: DataFrame, dimensions: Iterable[str] = DIMENSIONS)
         {"dimension": name, "group_value": F.col(DIMENSIONS[name]).cast("string")} for name in dimensions
     )
     keys = ["dimension", "group_value"]
-    described = Distribution.of(discrepancies.select(cuts, *DIFFERENCES).dropna(), DIFFERENCES, keys).describe()
+    in_groups = discrepancies.select("*", cuts).dropna(subset=keys)
+    described = Distribution.of(in_groups, DIFFERENCES, keys).describe()
     side_by_side = {
         f"{statistic}_{measure.removeprefix('proceeds_')}": F.max(F.when(F.col("measure") == measure, F.col(statistic)))
         for measure in DIFFERENCES
@@ -70,10 +79,11 @@ def breakdown(discrepancies: DataFrame, dimensions: Iterable[str] = DIMENSIONS)
 
 def largest(discrepancies: DataFrame, count: int = 10) -> DataFrame:
     """The pairs with the greatest relative difference."""
-    shown = ["report_date", "channel_group", "marketing_network_id", "campaign_name", "adgroup_name"]
-    shown += ["actual_new", "actual_prod"]
+    shown = [*SHOWN_DIMENSIONS, *ACTUAL_PAIR]
     order = [F.desc("proceeds_rel_diff"), F.desc("proceeds_diff"), *ascending(*shown)]
-    return top_rows(discrepancies.select(*shown, *DIFFERENCES), order, count)
+    places = F.explode(F.sequence(F.lit(1), F.least(Weights.of(discrepancies).column, F.lit(count))))
+    candidates = discrepancies.orderBy(*order).limit(count).withColumn("place", places)
+    return top_rows(candidates.select(*shown, *DIFFERENCES), order, count)
 
 
 def box_stats_by_channel(discrepancies: DataFrame) -> DataFrame:

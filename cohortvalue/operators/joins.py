@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cohortvalue.functions.frames import constant_table
 from cohortvalue.functions.numeric import hashed_choice
+from cohortvalue.functions.weights import WEIGHT
 from cohortvalue.runtime import checkpoint, task_count
 
 MAX_BROADCAST_BYTES = 64 * 2**20
@@ -80,19 +81,41 @@ def balanced_join(
     Only the ``MAX_TILED_KEYS`` heaviest keys are tiled, which bounds the broadcast list of them. Any other key has a
     negligible share of the output and is joined in the ordinary way.
     """
-    hashed_left, hashed_right = (side.withColumn("_key", F.xxhash64(*keys)) for side in (left, right))
-    heavy = _heavy_keys(key_sizes(hashed_left, hashed_right, ["_key"]), pairs_per_tile, split_right=how == "inner")
+    heavy = _heavy_keys(left, right, keys, pairs_per_tile, split_right=how == "inner")
     if not heavy:
         return null_safe_join(left, right, keys, how)
 
     parts = F.broadcast(constant_table(left.sparkSession, heavy, "_key bigint, _left_parts int, _right_parts int"))
-    tiled_left = _tile(hashed_left.join(parts, "_key", "left"), keys, own="_left", other="_right")
-    tiled_right = _tile(hashed_right.join(parts, "_key", "left"), keys, own="_right", other="_left")
+    tiled_left = _tile(_with_key_hash(left, keys).join(parts, "_key", "left"), keys, own="_left", other="_right")
+    tiled_right = _tile(_with_key_hash(right, keys).join(parts, "_key", "left"), keys, own="_right", other="_left")
     return tiled_left.join(tiled_right.drop(*keys), "_tile", how).drop("_tile")
 
 
-def _heavy_keys(sizes: DataFrame, pairs_per_tile: int, split_right: bool) -> list[tuple[int, int, int]]:
+def weighted_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner ``balanced_join`` for aggregates, in which a row stands for ``weight`` equal matches.
+
+    If any key is heavy, each side's equal rows are folded into one before the join, so that repeats multiply a number
+    instead of the rows. Otherwise that shuffle is saved.
+    """
+    if not _heavy_keys(left, right, keys, PAIRS_PER_TILE, split_right=True):
+        return null_safe_join(left, right, keys).withColumn(WEIGHT, F.lit(1).cast("long"))
+    folded = (
+        checkpoint(side.groupBy(*side.columns).agg(F.count("*").alias(copies)))
+        for side, copies in ((left, "_left_copies"), (right, "_right_copies"))
+    )
+    matches = balanced_join(*folded, keys).withColumn(WEIGHT, F.col("_left_copies") * F.col("_right_copies"))
+    return matches.drop("_left_copies", "_right_copies")
+
+
+def _with_key_hash(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.withColumn("_key", F.xxhash64(*keys))
+
+
+def _heavy_keys(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], pairs_per_tile: int, split_right: bool
+) -> list[tuple[int, int, int]]:
     """Key hash and number of parts per side, for keys with more matches than fit one tile."""
+    sizes = key_sizes(_with_key_hash(left, keys), _with_key_hash(right, keys), ["_key"])
     n_left, n_right = (F.greatest(name, F.lit(1)).cast("double") for name in ("n_left", "n_right"))
 
     def parts(own: Column, other: Column) -> Column:

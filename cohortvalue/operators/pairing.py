@@ -1,7 +1,8 @@
 """Line up a challenger forecast (``_new`` columns) with the incumbent one in production (``_prod`` columns).
 
-Neither table is unique on the join keys, and every match counts, so repeated keys multiply. Whatever can be worked out
-from each side's totals per key is, without making the matches; only row-level results run the join.
+Neither table is unique on the join keys, and every match counts, so repeated keys multiply. Each report therefore takes
+the cheapest exact way: from each side's totals per key where that is possible, without making any match; else from
+``weighted_pairs``, which folds repeats first. Only results that list the matches make them all.
 """
 
 import logging
@@ -14,10 +15,11 @@ from pyspark.sql import functions as F
 from cohortvalue.columns import AD_DIMENSIONS
 from cohortvalue.errors import InputError
 from cohortvalue.functions.dates import is_any_of
-from cohortvalue.functions.frames import named, require_columns, stack
+from cohortvalue.functions.frames import keep_columns, named, require_columns, stack
 from cohortvalue.functions.numeric import or_zero, total
+from cohortvalue.functions.weights import WEIGHT
 from cohortvalue.operators.accuracy import with_errors
-from cohortvalue.operators.joins import balanced_join, key_sizes
+from cohortvalue.operators.joins import balanced_join, key_sizes, weighted_join
 from cohortvalue.operators.ordering import running_totals, value_bucket
 
 logger = logging.getLogger(__name__)
@@ -104,9 +106,14 @@ class ForecastSides:
         dimensions = [name for name in self.new.columns if name not in CHALLENGER_MEASURES]
         return with_errors(matched.select(*dimensions, *PAIR_MEASURES))
 
+    def weighted_pairs(self, columns: Sequence[str], keys: Sequence[str] = ADGROUP_KEYS) -> DataFrame:
+        """The matches, with only ``keys`` and ``columns``, each row standing for ``weight`` equal ones."""
+        sides = (self.new, self.prod.select(*keys, *INCUMBENT_MEASURES))
+        return weighted_join(*(keep_columns(side, [*keys, *columns]) for side in sides), keys)
+
     def matched_challenger_rows(self, keys: Sequence[str] = ADGROUP_KEYS) -> DataFrame:
-        """Challenger rows that have a match, each once, with the number of its matches as ``n_pairs``."""
-        return balanced_join(self.new, self.prod.groupBy(*keys).agg(F.count("*").alias("n_pairs")), keys)
+        """Challenger rows that have a match, each once, with the number of its matches as its ``weight``."""
+        return balanced_join(self.new, self.prod.groupBy(*keys).agg(F.count("*").alias(WEIGHT)), keys)
 
     def key_overlap(self, key_sets: Mapping[str, Sequence[str]] = KEY_SETS) -> DataFrame:
         """Per candidate key set: distinct keys on each side and on both, and the rows that a join would make."""

@@ -1,4 +1,7 @@
-"""Winners and losers: whether an ad earns back enough of its spend by day 8, and whether each forecast saw it."""
+"""Winners and losers: whether an ad earns back enough of its spend by day 8, and whether each forecast saw it.
+
+The reports take plain or weighted verdicts.
+"""
 
 from collections.abc import Callable, Mapping
 
@@ -7,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cohortvalue.functions.frames import named, one_row_each, stack
 from cohortvalue.functions.numeric import clip, ratio_or_zero
+from cohortvalue.functions.weights import WEIGHT, Weights
 from cohortvalue.operators.accuracy import MODELS, call_accuracy, call_counts, class_scores
 from cohortvalue.operators.distributions import Distribution
 
@@ -16,6 +20,9 @@ WINNING_RETURN = -0.75
 # Each net return and the verdict drawn from it.
 VERDICTS = {"actual_roi": "actual_winner", "pred_roi_new": "pred_winner_new", "pred_roi_prod": "pred_winner_prod"}
 
+# What daily_verdicts needs of a pair.
+DAILY_INPUTS = ("forecast_new", "actual_prod", "forecast_prod", "spend_prod")
+
 # Truth and call of each outcome.
 _OUTCOMES = {
     "true_positives": (True, True),
@@ -75,13 +82,14 @@ def classification_report(verdicts: DataFrame) -> DataFrame:
 
 def accuracy_by_channel(verdicts: DataFrame) -> DataFrame:
     """Per channel, largest first: percentage of winners, each model's accuracy and the gap in points."""
+    weights = Weights.of(verdicts)
     return (
         verdicts.dropna(subset=["channel_group"])
         .groupBy("channel_group")
         .agg(
-            F.count("*").alias("n_rows"),
-            (100 * F.avg(F.col("actual_winner").cast("int"))).alias("winners_pct"),
-            *named({f"accuracy_{model}_pct": 100 * _fraction_right(model) for model in MODELS}),
+            weights.count().alias("n_rows"),
+            (100 * weights.mean(F.col("actual_winner"))).alias("winners_pct"),
+            *named({f"accuracy_{model}_pct": 100 * weights.mean(_is_right(model)) for model in MODELS}),
         )
         .withColumn("accuracy_gap", F.col("accuracy_new_pct") - F.col("accuracy_prod_pct"))
         .orderBy(F.desc("n_rows"), "channel_group")
@@ -90,13 +98,14 @@ def accuracy_by_channel(verdicts: DataFrame) -> DataFrame:
 
 def accuracy_by_day(verdicts: DataFrame) -> DataFrame:
     """Per day: the number of daily verdicts and the fraction that each model got right."""
-    fractions = {f"{model}_accuracy": _fraction_right(model) for model in MODELS}
-    return verdicts.groupBy("report_date").agg(F.count("*").alias("n_ads"), *named(fractions))
+    weights = Weights.of(verdicts)
+    fractions = {f"{model}_accuracy": weights.mean(_is_right(model)) for model in MODELS}
+    return verdicts.groupBy("report_date").agg(weights.count().alias("n_ads"), *named(fractions))
 
 
 def return_histograms(verdicts: Mapping[str, DataFrame], bound: float = 2.0) -> DataFrame:
     """Histograms of the actual and predicted net returns of each grain, clipped to ``[-bound, bound]``."""
-    returns = per_grain(verdicts, lambda rows: rows.select(*VERDICTS))
+    returns = per_grain(verdicts, lambda rows: rows.select(*VERDICTS, Weights.of(rows).column.alias(WEIGHT)))
     series = Distribution.of(returns, {name: clip(name, -bound, bound) for name in VERDICTS}, by=["grain"])
     return series.histogram().withColumnRenamed("measure", "series")
 
@@ -111,11 +120,11 @@ def _with_verdicts(rows: DataFrame, terms: list[tuple[str, str]], threshold: flo
 def _outcomes_per_model(verdicts: DataFrame) -> DataFrame:
     return verdicts.agg(
         one_row_each(
-            {"model": name, **call_counts(F.col("actual_winner"), F.col(f"pred_winner_{model}"))}
+            {"model": name, **call_counts(F.col("actual_winner"), F.col(f"pred_winner_{model}"), Weights.of(verdicts))}
             for model, name in MODELS.items()
         )
     )
 
 
-def _fraction_right(model: str) -> Column:
-    return F.avg((F.col(f"pred_winner_{model}") == F.col("actual_winner")).cast("int"))
+def _is_right(model: str) -> Column:
+    return F.col(f"pred_winner_{model}") == F.col("actual_winner")

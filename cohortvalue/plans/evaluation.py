@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortvalue.functions.frames import rounded
+from cohortvalue.functions.numeric import percent, total
 from cohortvalue.operators import discrepancies, winners
 from cohortvalue.operators.accuracy import compare_models
 from cohortvalue.operators.pairing import ADGROUP_KEYS, FALLBACK_KEYS, STRICT_KEYS, ForecastSides
@@ -52,11 +53,11 @@ def compare_adgroup_totals(sides: ForecastSides, warehouse: Warehouse) -> Outcom
 
 def audit_proceeds(sides: ForecastSides, warehouse: Warehouse) -> Outcome:
     """Find the ad-group days on which the two tables disagree about actual proceeds."""
-    pairs = sides.cleaned().pairs()
-    differing = checkpoint(discrepancies.proceeds_discrepancies(pairs))
-    share = discrepancies.reconcile(pairs).where("measure = 'proceeds'")
+    differing = checkpoint(discrepancies.proceeds_discrepancies(sides.cleaned().pairs()))
+    n_pairs = sides.date_coverage().agg(total("n_complete")).scalar()
+    counts = differing.agg(F.count("*").alias("n_significant")).select(n_pairs.alias("n_rows"), "n_significant")
     reports = {
-        "Pairs whose proceeds differ": share.select("n_rows", "n_significant", "significant_pct"),
+        "Pairs whose proceeds differ": counts.withColumn("significant_pct", percent("n_significant", "n_rows")),
         "Spread of the differences": discrepancies.summary(differing),
     }
     by_day = rounded(discrepancies.breakdown(differing, ["date"])).orderBy("group_value")

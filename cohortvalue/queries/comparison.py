@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cohortvalue.functions.frames import rounded
 from cohortvalue.operators import discrepancies, winners
+from cohortvalue.operators.accuracy import ERROR_INPUTS, with_errors
 from cohortvalue.operators.distributions import Distribution
 from cohortvalue.operators.pairing import FALLBACK_KEYS, ForecastSides
 from cohortvalue.plans import evaluation
@@ -59,18 +60,19 @@ def adgroup_total_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 def zero_actual_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the challenger forecast for matched ad-group days that earned nothing."""
     barren = _sides(spark, data_dir).cleaned().matched_challenger_rows().where("actual_new = 0")
-    box = Distribution.of(barren, ["forecast_new"], weight=F.col("n_pairs")).box_stats()
+    box = Distribution.of(barren, ["forecast_new"]).box_stats()
     return box.withColumnRenamed("n_values", "n_rows").drop("measure", "n_missing")
 
 
 def error_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distributions of the errors, of the differences in actuals, and of forecasts for days that earned nothing."""
-    return discrepancies.error_histograms(comparison_pairs(spark, data_dir))
+    pairs = _sides(spark, data_dir).cleaned().weighted_pairs([*ERROR_INPUTS, "actual_prod"])
+    return discrepancies.error_histograms(with_errors(pairs))
 
 
 def actuals_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether both tables report the same proceeds, spend and signups."""
-    return discrepancies.reconcile(comparison_pairs(spark, data_dir))
+    return discrepancies.reconcile(_sides(spark, data_dir).cleaned().weighted_pairs(discrepancies.RECONCILED_COLUMNS))
 
 
 def proceeds_discrepancy_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,19 +89,19 @@ def discrepancy_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def discrepancy_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the tables disagree about actual proceeds: by channel, by network and by day."""
-    breakdown = checkpoint(discrepancies.breakdown(_differing(spark, data_dir)))
+    breakdown = checkpoint(discrepancies.breakdown(_differing(spark, data_dir, *discrepancies.DIMENSIONS.values())))
     log_reports({"Differences in actual proceeds": rounded(breakdown).orderBy(F.desc("n_rows"), "group_value")})
     return breakdown
 
 
 def largest_discrepancies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten ad-group days whose two actual proceeds differ most in relative terms."""
-    return discrepancies.largest(_differing(spark, data_dir))
+    return discrepancies.largest(_differing(spark, data_dir, *discrepancies.SHOWN_DIMENSIONS))
 
 
 def discrepancy_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles, whiskers and outlier counts of the relative differences in actual proceeds, per channel."""
-    return discrepancies.box_stats_by_channel(_differing(spark, data_dir))
+    return discrepancies.box_stats_by_channel(_differing(spark, data_dir, "channel_group"))
 
 
 def daily_winner_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,12 +128,13 @@ def winner_classification_report(spark: SparkSession, data_dir: str) -> DataFram
 
 def winner_accuracy_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each model calls winners and losers rightly per channel, largest channel first."""
-    return winners.per_grain(_verdicts(spark, data_dir), winners.accuracy_by_channel)
+    return winners.per_grain(_verdicts(spark, data_dir, "channel_group"), winners.accuracy_by_channel)
 
 
 def winner_accuracy_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each model calls winners and losers rightly, day by day."""
-    return winners.accuracy_by_day(winners.daily_verdicts(comparison_pairs(spark, data_dir)))
+    pairs = _sides(spark, data_dir).cleaned().weighted_pairs(winners.DAILY_INPUTS)
+    return winners.accuracy_by_day(winners.daily_verdicts(pairs))
 
 
 def roi_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,10 +147,14 @@ def _sides(spark: SparkSession, data_dir: str) -> ForecastSides:
     return ForecastSides.of(inputs.challenger(), inputs.incumbent())
 
 
-def _differing(spark: SparkSession, data_dir: str) -> DataFrame:
-    return discrepancies.proceeds_discrepancies(comparison_pairs(spark, data_dir))
+def _differing(spark: SparkSession, data_dir: str, *dimensions: str) -> DataFrame:
+    pairs = _sides(spark, data_dir).cleaned().weighted_pairs([*dimensions, *discrepancies.ACTUAL_PAIR])
+    return discrepancies.proceeds_discrepancies(pairs)
 
 
-def _verdicts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def _verdicts(spark: SparkSession, data_dir: str, *dimensions: str) -> dict[str, DataFrame]:
     sides = _sides(spark, data_dir).cleaned()
-    return {"daily": winners.daily_verdicts(sides.pairs()), "adgroup": winners.adgroup_verdicts(sides.adgroup_totals())}
+    return {
+        "daily": winners.daily_verdicts(sides.weighted_pairs([*dimensions, *winners.DAILY_INPUTS])),
+        "adgroup": winners.adgroup_verdicts(sides.adgroup_totals()),
+    }

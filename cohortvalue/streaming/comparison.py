@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from cohortvalue.functions.dates import is_any_of
 from cohortvalue.functions.frames import stack
-from cohortvalue.operators.accuracy import compare_by_day
+from cohortvalue.operators.accuracy import ERROR_INPUTS, compare_by_day, with_errors
 from cohortvalue.operators.pairing import ADGROUP_KEYS, CHALLENGER_MEASURES, INCUMBENT_MEASURES, ForecastSides
 from cohortvalue.sources.warehouse import Table
 from cohortvalue.streaming.live_tables import LiveTable, StreamTarget
@@ -32,7 +32,8 @@ def monitor_forecasts(challenger: DataFrame, incumbent: DataFrame, target: Strea
         periods = {row.period for row in touched}
         is_touched = is_any_of("report_date", (row.report_date for row in touched))
         known = arrivals.read_partitions(periods, batch.schema).where(is_touched)
-        days = compare_by_day(_paired_columns(known.where("is_new"), known.where("NOT is_new")).pairs())
+        pairs = _paired_columns(known.where("is_new"), known.where("NOT is_new")).weighted_pairs(ERROR_INPUTS)
+        days = compare_by_day(with_errors(pairs))
         target.upsert(days, periods, batch_id, lambda stored, fresh: stored.where(~is_touched).unionByName(fresh))
 
     cleaned = ForecastSides.of(challenger, incumbent).cleaned()

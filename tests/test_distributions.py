@@ -61,8 +61,8 @@ def test_single_quantile_by_narrowing(samples, name, monkeypatch):
 
 
 def test_weights_count_as_repeats(spark):
-    rows = constant_table(spark, [(1.0, 3), (10.0, 1)], "x double, times int")
-    described = Distribution.of(rows, ["x"], weight=F.col("times")).describe()
+    rows = constant_table(spark, [(1.0, 3), (10.0, 1)], "x double, weight int")
+    described = Distribution.of(rows, ["x"]).describe()
     assert_rows(described, [("x", 4, 0, 3.25, 4.5, 1, 1, 1, 3.25, 10)])
 
 

@@ -6,7 +6,9 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from cohortvalue.operators.pairing import ForecastSides
 from cohortvalue.queries import SQL_FOLDER, comparison, features, predictions, revenue, signups, sql_for, valuation
+from cohortvalue.sources.readers import Inputs
 from tests.support import TABLES, assert_matches_sql, physical_plan
 
 MODULES = (comparison, features, predictions, revenue, signups, valuation)
@@ -42,6 +44,21 @@ def rough_dir(data_dir, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def crowded_dir(data_dir, tmp_path_factory):
+    """Forecast tables in which a third of the rows share one day and lack an ad group, many with equal values."""
+    folder = tmp_path_factory.mktemp("crowded")
+    for name in TABLES:
+        rows = pq.read_table(f"{data_dir}/{name}.parquet")
+        if name.endswith("_forecasts"):
+            rows = rows.filter(pc.greater_equal(pc.year(rows["report_date"]), 2024)).sort_by("report_date")[:400]
+            crowd = rows.take(np.arange(200) % 130).to_pydict()
+            crowd |= {"adgroup_id": [None] * 200, "report_date": crowd["report_date"][:1] * 200}
+            rows = pa.concat_tables([rows, pa.table(crowd, rows.schema)])
+        pq.write_table(rows, folder / f"{name}.parquet")
+    return str(folder)
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_matches_its_statement(spark, data_dir, name):
     result = QUERIES[name](spark, data_dir)
@@ -53,3 +70,15 @@ def test_query_matches_its_statement(spark, data_dir, name):
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_matches_its_statement_on_rough_tables(spark, rough_dir, name):
     assert_matches_sql(QUERIES[name](spark, rough_dir), sql_for(name), rough_dir)
+
+
+def test_the_crowded_key_is_heavy_and_gets_folded(spark, crowded_dir):
+    inputs = Inputs(spark, crowded_dir)
+    pairs = ForecastSides.of(inputs.challenger(), inputs.incumbent()).weighted_pairs(["actual_new", "actual_prod"])
+    n_rows, n_matches = pairs.selectExpr("count(*)", "sum(weight)").first()
+    assert n_matches > 200 * 200 > 4 * n_rows
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if hasattr(comparison, name)])
+def test_comparison_matches_its_statement_with_a_heavy_key(spark, crowded_dir, name):
+    assert_matches_sql(QUERIES[name](spark, crowded_dir), sql_for(name), crowded_dir)
