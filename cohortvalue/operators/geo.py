@@ -104,11 +104,11 @@ class CountryGroups:
         A signup's group differs between run dates, so signups are first summed per day and place, and only those
         totals are repeated for each run date and regrouped.
         """
-        add_up = named({name: F.sum(name) for name in sums})
         daily = signups.groupBy("report_date", *keys, *named(_location())).agg(*named(sums))
+        # The totals are few until they are repeated, so they are spread over the cores beforehand.
         daily = daily.repartition(signups.sparkSession.sparkContext.defaultParallelism, *keys, "geo")
-        by_place = window.assign(daily, days).groupBy("inference_date", *keys, "geo", "has_user").agg(*add_up)
-        return self._assign_located(by_place).groupBy("inference_date", *keys, COUNTRY_GROUP).agg(*add_up)
+        grouped = self._assign_located(window.assign(daily, days))
+        return grouped.groupBy("inference_date", *keys, COUNTRY_GROUP).agg(*named({name: F.sum(name) for name in sums}))
 
     def _assign_located(self, located: DataFrame) -> DataFrame:
         keys = [name for name in self.tiers.table.columns if name != COUNTRY_GROUP]

@@ -1,11 +1,11 @@
 """Jobs that evaluate a challenger forecast against the incumbent, and export what they find."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortvalue.functions.frames import rounded
+from cohortvalue.functions.frames import constant_table, rounded
 from cohortvalue.functions.numeric import percent, total
 from cohortvalue.operators import discrepancies, winners
 from cohortvalue.operators.accuracy import compare_models
@@ -28,6 +28,7 @@ def compare_forecasts(sides: ForecastSides, warehouse: Warehouse) -> Outcome:
 
     coverage = sides.date_coverage(keys).drop("report_date")
     reports = {
+        "Keys used": _listed(keys, warehouse.spark),
         "Rows, nulls and pairs before and after cleaning": coverage.agg(*(F.sum(c).alias(c) for c in coverage.columns)),
         "Differences between the sides' actuals": discrepancies.reconcile(pairs),
     }
@@ -37,9 +38,13 @@ def compare_forecasts(sides: ForecastSides, warehouse: Warehouse) -> Outcome:
 def compare_on_strict_keys(sides: ForecastSides, warehouse: Warehouse) -> Outcome:
     """``compare_forecasts`` on the full attribution key, with unpaid rows and small forecasts left as they are."""
     sides = sides.on_challenger_dates()
-    pairs = checkpoint(sides.pairs(sides.choose_keys(STRICT_KEYS, FALLBACK_KEYS)))
+    keys = sides.choose_keys(STRICT_KEYS, FALLBACK_KEYS)
+    pairs = checkpoint(sides.pairs(keys))
     metrics = checkpoint(compare_models(pairs))
-    reports = {"Differences between the sides' actuals": discrepancies.reconcile(pairs)}
+    reports = {
+        "Keys used": _listed(keys, warehouse.spark),
+        "Differences between the sides' actuals": discrepancies.reconcile(pairs),
+    }
     exports = {"strict_model_comparison": pairs, "strict_channel_metrics": _channels(metrics)}
     return _deliver(metrics, reports, exports, warehouse)
 
@@ -82,6 +87,10 @@ def analyze_adgroup_winners(sides: ForecastSides, warehouse: Warehouse) -> Outco
     return _deliver(verdicts, _verdict_reports(verdicts), exports, warehouse)
 
 
+def _listed(keys: Sequence[str], spark: SparkSession) -> DataFrame:
+    return constant_table(spark, [(key,) for key in keys], "key string")
+
+
 def _channels(metrics: DataFrame) -> DataFrame:
     return metrics.where("scope = 'channel'").drop("scope").orderBy(F.desc("n_rows"), "channel_group")
 

@@ -128,7 +128,8 @@ def winner_classification_report(spark: SparkSession, data_dir: str) -> DataFram
 
 def winner_accuracy_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each model calls winners and losers rightly per channel, largest channel first."""
-    return winners.per_grain(_verdicts(spark, data_dir, "channel_group"), winners.accuracy_by_channel)
+    accuracy = winners.per_grain(_verdicts(spark, data_dir, "channel_group"), winners.accuracy_by_channel)
+    return accuracy.orderBy("grain", F.desc("n_rows"), "channel_group")
 
 
 def winner_accuracy_by_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,7 +50,7 @@ def lag_feature_matrix(spark: SparkSession, data_dir: str, day: DateLike = SCORI
 
 
 def trial_outlier_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every trial's robust distance from the bulk, with the furthest 1% flagged."""
+    """Each trial's robust distance from the bulk, with the furthest 1% flagged; ``without_outliers`` drops those."""
     flagged = model_selection.flag_unusual_trials(in_segment(Inputs(spark, data_dir).signups(), TRIAL))
     flags = checkpoint(flagged.select("user_id", "report_date", "converted", "distance", "is_outlier"))
     log_reports({"Trials before and after outlier removal": model_selection.outlier_effect(flags)})

@@ -10,7 +10,6 @@ from cohortvalue.plans import publishing
 from cohortvalue.plans.scoring import PREDICTIONS_TABLE
 from cohortvalue.reporting import log_reports
 from cohortvalue.runtime import checkpoint
-from cohortvalue.sources.csv_files import read_csv_archive
 from cohortvalue.sources.prediction_tables import LatestPredictions, PredictionHistory
 from cohortvalue.sources.readers import Inputs
 from cohortvalue.sources.warehouse import Warehouse
@@ -99,11 +98,11 @@ def predictions_replace_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_folder_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exported prediction files of any header layout as one typed table, less records with unreadable dates."""
-    files = read_csv_archive(Inputs(spark, data_dir).prediction_files(), publishing.INGESTED_COLUMNS)
+    files = Inputs(spark, data_dir).prediction_files(publishing.INGESTED_COLUMNS)
     return publishing.ingest_files(files, Warehouse.scratch(spark)).result
 
 
 def csv_folder_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """``calibration_report`` over exported prediction files."""
-    files = read_csv_archive(Inputs(spark, data_dir).prediction_files(), publishing.CALIBRATED_COLUMNS)
+    files = Inputs(spark, data_dir).prediction_files(publishing.CALIBRATED_COLUMNS)
     return publishing.calibrate_files(files).result

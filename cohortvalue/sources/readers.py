@@ -1,11 +1,14 @@
 """Readers for the input tables, from a folder of Parquet tables or from a catalog database."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortvalue.sources import schemas
+from cohortvalue.sources.csv_files import CsvFiles, read_csv_archive, read_csv_folder
+from cohortvalue.sources.warehouse import path_exists
 
 
 def purchasable_products(price_list: DataFrame) -> DataFrame:
@@ -51,9 +54,12 @@ class Inputs:
         """Daily ad-group figures of the forecast in use."""
         return self.read("incumbent_forecasts", schemas.INCUMBENT)
 
-    def prediction_files(self) -> DataFrame:
-        """An archived folder of CSV exports, one row per file."""
-        return self.read("prediction_files", schemas.FILE_ARCHIVE)
+    def prediction_files(self, columns: Sequence[str]) -> CsvFiles:
+        """Exported predictions: the CSV files in the sub-folder ``prediction_files``, else the archive of that name."""
+        folder = f"{self.location}/prediction_files"
+        if not self.in_catalog and path_exists(self.spark, folder):
+            return read_csv_folder(self.spark, folder, columns)
+        return read_csv_archive(self.read("prediction_files", schemas.FILE_ARCHIVE), columns)
 
 
 def read_stream(

@@ -111,6 +111,7 @@ def test_the_job_falls_back_to_lenient_keys_and_exports(sides, warehouse, caplog
     overall = outcome.result.where("scope = 'overall'").first()
     assert (overall.n_rows, overall.mae_new, overall.mae_prod, overall.mae_improvement) == (7, 2, 5, 60)
     assert "No rows match on report_date, adgroup_id" in caplog.text
+    assert_rows(outcome.reports["Keys used"], [(key,) for key in FALLBACK_KEYS])
     assert len(exported_rows(outcome.exports["model_comparison"])) == 7
     assert [row["channel_group"] for row in exported_rows(outcome.exports["channel_metrics"])] == ["social", "search"]
 

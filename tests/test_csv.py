@@ -41,10 +41,11 @@ ODD_RECORDS = [
 
 @pytest.fixture(scope="module")
 def stored_files(inputs):
-    return dict(inputs.prediction_files().collect())
+    return dict(inputs.read("prediction_files", schemas.FILE_ARCHIVE).collect())
 
 
 def write_folder(folder, files):
+    folder.mkdir(exist_ok=True)
     for name, text in files.items():
         (folder / name).write_bytes(text.encode())
     return str(folder)
@@ -106,15 +107,17 @@ def test_ingest_matches_the_csv_module_and_quarantines_the_rest(spark, data_dir,
     assert_rows(outcome.reports["Files and records"], [(n_files, len(kept), len(set_aside))])
 
 
-def test_calibration_sums_every_record_of_every_file(spark, data_dir, stored_files):
+def test_calibration_sums_every_record_of_every_file(spark, data_dir, stored_files, tmp_path):
     sums = defaultdict(lambda: [0.0, 0.0])
     for record in parse_by_hand(stored_files):
         for horizon in (8, 100) if record.get("channel_group") and record.get("user_type") else ():
             for place, kind in enumerate(("eur", "expected")):
                 amount = number_or_zero(record.get(f"{kind}_proceeds_d{horizon}"))
                 sums[horizon, record["channel_group"], record["user_type"]][place] += amount
-    found = [row[:5] for row in csv_folder_calibration(spark, data_dir).collect()]
-    assert_rows(found, [(*key, *amounts) for key, amounts in sums.items()])
+    write_folder(tmp_path / "prediction_files", stored_files)
+    for archived_or_loose in (data_dir, str(tmp_path)):
+        found = [row[:5] for row in csv_folder_calibration(spark, archived_or_loose).collect()]
+        assert_rows(found, [(*key, *amounts) for key, amounts in sums.items()])
 
 
 def test_an_export_reads_back_exactly(spark, warehouse):
