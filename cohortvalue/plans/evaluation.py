@@ -58,7 +58,8 @@ def compare_adgroup_totals(sides: ForecastSides, warehouse: Warehouse) -> Outcom
 
 def audit_proceeds(sides: ForecastSides, warehouse: Warehouse) -> Outcome:
     """Find the ad-group days on which the two tables disagree about actual proceeds."""
-    differing = checkpoint(discrepancies.proceeds_discrepancies(sides.cleaned().pairs()))
+    pairs = sides.cleaned().pairs().select(*discrepancies.SHOWN_DIMENSIONS, "adgroup_id", *discrepancies.ACTUAL_PAIR)
+    differing = checkpoint(discrepancies.proceeds_discrepancies(pairs))
     n_pairs = sides.date_coverage().agg(total("n_complete")).scalar()
     counts = differing.agg(F.count("*").alias("n_significant")).select(n_pairs.alias("n_rows"), "n_significant")
     reports = {
@@ -71,7 +72,8 @@ def audit_proceeds(sides: ForecastSides, warehouse: Warehouse) -> Outcome:
 
 def analyze_daily_winners(sides: ForecastSides, warehouse: Warehouse) -> Outcome:
     """Call each ad-group day a winner or a loser, in truth and by each forecast."""
-    verdicts = checkpoint(winners.daily_verdicts(sides.cleaned().pairs()))
+    pairs = sides.cleaned().pairs().select("report_date", "channel_group", "adgroup_id", *winners.DAILY_INPUTS)
+    verdicts = checkpoint(winners.daily_verdicts(pairs))
     exports = {
         "daily_winners": verdicts,
         "daily_winner_accuracy_by_channel": winners.accuracy_by_channel(verdicts),

@@ -77,9 +77,7 @@ def actuals_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def proceeds_discrepancy_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ad-group days on which the tables' actual proceeds differ by more than 1%."""
-    differing = evaluation.audit_proceeds(_sides(spark, data_dir), Warehouse.scratch(spark)).result
-    where = ("report_date", "channel_group", "marketing_network_id", "campaign_name", "adgroup_name", "adgroup_id")
-    return differing.select(*where, "actual_new", "actual_prod", *discrepancies.DIFFERENCES)
+    return evaluation.audit_proceeds(_sides(spark, data_dir), Warehouse.scratch(spark)).result
 
 
 def discrepancy_summary(spark: SparkSession, data_dir: str) -> DataFrame:

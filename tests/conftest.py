@@ -15,11 +15,7 @@ pytest.register_assert_rewrite("tests.support")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    settings = {
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-    }
-    session = local_session(settings=settings)
+    session = local_session(settings={"spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog"))})
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -4,6 +4,7 @@ import os
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -86,15 +87,26 @@ def test_tables_can_be_written_to_and_read_from_a_catalog(spark, tmp_path, runs,
         assert_rows(read.select("inference_date", "user_id"), [(day, user)])
 
 
-def test_checkpoints_and_scratch_output_go_to_the_configured_folder(spark):
-    folder = spark.conf.get(runtime.CHECKPOINT_SETTING)
-    before = set(Path(folder).glob("*/rdd-*"))
+def test_checkpoints_and_scratch_output_go_to_the_shared_folder(spark):
+    shared = urlparse(runtime.shared_folder(spark)).path
+    folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    before = set(folder.glob("rdd-*"))
     runtime.checkpoint(spark.range(3))
-    assert set(Path(folder).glob("*/rdd-*")) - before
-    assert Warehouse.scratch(spark).root.startswith(folder)
+    assert folder.is_relative_to(shared) and set(folder.glob("rdd-*")) - before
+    assert Path(urlparse(Warehouse.scratch(spark).root).path).is_relative_to(shared)
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+def new_session(master, settings):
+    """A stand-in for a session that has not checkpointed yet."""
+    context = SimpleNamespace(master=master, folder=None)
+    context.getCheckpointDir = lambda: context.folder
+    context.setCheckpointDir = lambda folder: setattr(context, "folder", folder)
+    return SimpleNamespace(conf=settings, sparkContext=context)
+
+
+def test_only_a_single_machine_may_do_without_a_shared_folder():
+    cluster = new_session("yarn", {runtime.CHECKPOINT_SETTING: "hdfs:///shared"})
+    assert runtime.shared_folder(cluster) == cluster.sparkContext.folder == "hdfs:///shared"
+    assert Path(runtime.shared_folder(new_session("local[2]", {}))).is_dir()
     with pytest.raises(InputError, match=runtime.CHECKPOINT_SETTING):
-        runtime.shared_folder(cluster)
+        runtime.shared_folder(new_session("yarn", {}))
