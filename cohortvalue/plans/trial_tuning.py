@@ -11,7 +11,7 @@ from cohortvalue.errors import InputError
 from cohortvalue.functions import labels
 from cohortvalue.functions.dates import DateLike, as_dates, date_range, days_before, draw_dates
 from cohortvalue.functions.frames import constant_table, named, one_row_each, stack
-from cohortvalue.models.grid_search import score_candidates
+from cohortvalue.models.grid_search import MAX_TASK_CELLS, score_candidates
 from cohortvalue.models.learners import BoostedTrees, Learner, grid
 from cohortvalue.models.trial import TRIAL_LEARNER, TrialModel
 from cohortvalue.operators import cohorts, trial_values
@@ -79,11 +79,13 @@ def search_trial_parameters(
     draw_between: tuple[DateLike, DateLike] | None = None,
     seed: int = 42,
     window_days: int = cohorts.TRAINING_WINDOW_DAYS,
+    max_task_cells: int = MAX_TASK_CELLS,
 ) -> Outcome:
     """Try every combination of ``choices`` on each hold-out date, and rank them by their mean errors.
 
     The dates are either listed, or drawn by ``seed`` from ``draw_between`` (end excluded). Each date's tiers, values
     and encoding are fitted once for all combinations. The metrics of every date and combination are kept in a table.
+    With ``max_task_cells=0`` MLlib makes every fit, however small the training set.
     """
     spark, days = signups.sparkSession, _holdout_dates(dates, draw_between, seed)
     candidates = grid(BoostedTrees(seed=seed), choices)
@@ -92,7 +94,7 @@ def search_trial_parameters(
     datasets = stack(map_concurrently(spark, lambda each: _dataset(signups, *each, window_days), enumerate(days)))
 
     def measure(shortlist: Mapping[int, Sequence[int]] | None = None) -> DataFrame:
-        scored = score_candidates(datasets, candidates, shortlist)
+        scored = score_candidates(datasets, candidates, shortlist, max_task_cells)
         forecasts = trial_values.value_trials(scored.withColumnRenamed("probability", "conversion_probability"))
         metrics = error_metrics(forecasts, ["dataset", "candidate"])
         return checkpoint(metrics.select(F.lit(days)[F.col("dataset")].alias("inference_date"), "*").drop("dataset"))

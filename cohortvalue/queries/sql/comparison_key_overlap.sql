@@ -13,6 +13,6 @@ WITH sides AS (
     FROM keyed GROUP BY ALL
 )
 SELECT key_set, count(*) FILTER (n_new > 0) AS n_keys_new, count(*) FILTER (n_prod > 0) AS n_keys_prod,
-       count(*) FILTER (n_new * n_prod > 0) AS n_common_keys, sum(n_new * n_prod)::BIGINT AS n_pairs
-FROM sizes
+       count(*) FILTER (n_new * n_prod > 0) AS n_common_keys, coalesce(sum(n_new * n_prod), 0)::BIGINT AS n_pairs
+FROM unnest(['adgroup', 'strict', 'fallback']) AS key_sets(key_set) LEFT JOIN sizes USING (key_set)
 GROUP BY ALL

@@ -23,8 +23,10 @@ WITH judged AS (
     SELECT 'overall' AS scope, * REPLACE ('all' AS channel_group) FROM errors
     UNION ALL
     SELECT 'channel', * FROM errors WHERE channel_group IS NOT NULL
+    UNION ALL BY NAME
+    SELECT 'overall' AS scope, 'all' AS channel_group, unnest(['daily', 'adgroup', 'strict']) AS basis
 )
-SELECT basis, scope, channel_group, count(*) AS n_pairs, count(e_new) AS n_rows,
+SELECT basis, scope, channel_group, count(complete) AS n_pairs, count(e_new) AS n_rows,
        avg(e_new) AS mae_new, avg(e_prod) AS mae_prod,
        sqrt(avg(e_new ** 2)) AS rmse_new, sqrt(avg(e_prod ** 2)) AS rmse_prod,
        avg(if(a_new = 0, 100 * sign(e_new), e_new / a_new * 100)) AS mape_new,

@@ -102,6 +102,15 @@ def test_rows_that_cannot_be_told_apart_get_their_common_rate(spark):
     assert 0 <= sampled.conversion_probability <= 1
 
 
+@pytest.mark.parametrize("products", [["p"], ["p", "q"], ["p", "q", None]])
+def test_a_handful_of_late_payers_still_gives_proper_probabilities(spark, products):
+    buyers = [{"product_name": name, "eur_proceeds_d8": 5.0, "eur_proceeds_d100": 5.0} for name in products]
+    signups = grouped_signups(spark, [*buyers, {"clicks": 1.0}])
+    chances = LagPayerModel().fit(signups, signups).class_probabilities(signups.limit(1))
+    assert chances.where("NOT probability BETWEEN 0 AND 1").isEmpty()
+    assert_rows(chances.groupBy("horizon").sum("probability"), [(8, 1), (100, 1)])
+
+
 def test_models_refuse_to_work_without_training(spark):
     empty, some = grouped_signups(spark, []), grouped_signups(spark, [{}])
     for model in (TrialModel(), Day0PayerModel(), LagPayerModel()):

@@ -16,6 +16,7 @@ QUERIES = {
     path.stem: next(getattr(module, path.stem) for module in MODULES if hasattr(module, path.stem))
     for path in sorted(SQL_FOLDER.glob("*.sql"))
 }
+STOP_WHEN_EMPTY = {"forecast_comparison", "strict_key_comparison"}
 NEVER_NULL = {"report_date", "inference_date", "predicted_at", "user_type", "total_spend", "total_users"}
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "percentile(", "collect_list")
 
@@ -59,6 +60,14 @@ def crowded_dir(data_dir, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def empty_dir(data_dir, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    for name in TABLES:
+        pq.write_table(pq.read_table(f"{data_dir}/{name}.parquet")[:0], folder / f"{name}.parquet")
+    return str(folder)
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_matches_its_statement(spark, data_dir, name):
     result = QUERIES[name](spark, data_dir)
@@ -72,6 +81,11 @@ def test_query_matches_its_statement_on_rough_tables(spark, rough_dir, name):
     assert_matches_sql(QUERIES[name](spark, rough_dir), sql_for(name), rough_dir)
 
 
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - STOP_WHEN_EMPTY))
+def test_query_matches_its_statement_on_empty_tables(spark, empty_dir, name):
+    assert_matches_sql(QUERIES[name](spark, empty_dir), sql_for(name), empty_dir)
+
+
 def test_the_crowded_key_is_heavy_and_gets_folded(spark, crowded_dir):
     inputs = Inputs(spark, crowded_dir)
     pairs = ForecastSides.of(inputs.challenger(), inputs.incumbent()).weighted_pairs(["actual_new", "actual_prod"])

@@ -9,7 +9,7 @@ import pytest
 from cohortvalue.errors import InputError
 from cohortvalue.functions.frames import constant_table
 from cohortvalue.models import task_trees
-from cohortvalue.models.grid_search import score_candidates
+from cohortvalue.models.grid_search import MAX_TASK_CELLS, score_candidates
 from cohortvalue.models.learners import BoostedTrees, RandomForest, grid
 from cohortvalue.operators.cohorts import TimeFolds, in_segment
 from cohortvalue.plans import model_selection, trial_tuning
@@ -104,6 +104,14 @@ def test_the_parameter_search_applies_ranks_and_keeps_everything(inputs, warehou
     assert_rows(impact, ranking.groupby("max_depth").rmse.mean().items())
 
 
+def test_on_the_cluster_the_search_measures_the_very_model_that_validation_does(inputs, warehouse):
+    signups, choices = inputs.signups(), {"n_estimators": (3, 6), "subsample": (0.6,)}
+    ranking = trial_tuning.search_trial_parameters(signups, warehouse, choices, [DAY], max_task_cells=0).result
+    validated = trial_tuning.validate_trial_model(signups, [DAY], BoostedTrees(3, subsample=0.6)).result
+    metrics = trial_tuning.METRICS
+    assert_rows(ranking.where("n_estimators = 3").select(*metrics), validated.select(*metrics).collect())
+
+
 def test_the_search_needs_dates_or_a_range_but_not_both(inputs, warehouse):
     with pytest.raises(InputError):
         trial_tuning.search_trial_parameters(inputs.signups(), warehouse)
@@ -114,10 +122,11 @@ def test_the_standard_grids_are_complete():
     assert [len(set(members)) for members in model_selection.FAMILIES.values()] == [27, 27]
 
 
-def test_family_comparison(inputs):
+@pytest.mark.parametrize(("n_folds", "max_task_cells"), [(2, MAX_TASK_CELLS), (1, 0)], ids=["tasks", "cluster"])
+def test_family_comparison(inputs, n_folds, max_task_cells):
     families = {"stumps": [BoostedTrees(1, 1)], "forest": grid(RandomForest(20), {"max_depth": (1, 6)})}
-    folds = TimeFolds(count=2)
-    outcome = model_selection.compare_families(inputs.signups(), families, folds)
+    folds = TimeFolds(count=n_folds)
+    outcome = model_selection.compare_families(inputs.signups(), families, folds, max_task_cells)
     layout = folds.layout(in_segment(inputs.signups(), "trial")).where("is_chosen").collect()
     wanted = [(fold.test_start, family, fold.n_test, fold.n_test_converted) for fold in layout for family in families]
     assert_rows(outcome.result.select("test_start", "family", "n_test", "n_test_converted"), wanted)
