@@ -95,3 +95,16 @@ def test_top_rows_are_limited_before_the_shuffle(sides):
     overall = ordering.top_rows(sides[0], [F.desc("a")], 2)
     assert "TakeOrderedAndProject" in physical_plan(overall)
     assert_rows(overall, [(1, "hot", 119), (2, "hot", 118)])
+
+
+def test_results_survive_the_loss_of_everything_that_executors_hold(spark, sides, no_automatic_broadcast):
+    sizes = Lookup.of(sides[1].groupBy("key").count())
+    tiled = balanced_join(sizes.attach(sides[0], ["key"]), sides[1], ["key"], pairs_per_tile=100)
+    numbered = ordering.number_rows(tiled, ["key"], "number")
+    before = numbered.collect()
+
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for stored in list(spark._jsc.getPersistentRDDs().keySet()):
+        environment.blockManager().master().removeRdd(stored, True)
+    assert_rows(numbered, before)
