@@ -1,8 +1,8 @@
-"""Aggregates over rows that may each stand for several equal rows, as a ``weight`` column says."""
+"""Aggregates over rows that may each stand for several equal rows."""
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cohortvalue.functions.numeric import total
@@ -12,14 +12,14 @@ WEIGHT = "weight"
 
 @dataclass(frozen=True)
 class Weights:
-    """How many rows each row of a table stands for."""
+    """The name of the column that says how many rows each row stands for. Without one, every row counts once."""
 
-    column: Column
+    name: str | None = None
 
-    @classmethod
-    def of(cls, rows: DataFrame) -> "Weights":
-        """The table's ``weight`` column; without one, every row counts once."""
-        return cls(F.col(WEIGHT) if WEIGHT in rows.columns else F.lit(1))
+    @property
+    def column(self) -> Column:
+        """The weight of a row."""
+        return F.col(self.name) if self.name else F.lit(1)
 
     def count(self, condition: Column | None = None) -> Column:
         """Aggregate: the number of rows, or of those that meet a condition."""
@@ -28,3 +28,7 @@ class Weights:
     def mean(self, value: Column) -> Column:
         """Aggregate: the mean of the non-null values; of a boolean, the fraction that is true."""
         return F.try_divide(F.sum(self.column * value.cast("double")), self.count(value.isNotNull()))
+
+
+UNWEIGHTED = Weights()
+WEIGHTED = Weights(WEIGHT)

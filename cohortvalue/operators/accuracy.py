@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortvalue.functions.frames import named, stack
 from cohortvalue.functions.numeric import gap_percent, percent, ratio_or_zero
-from cohortvalue.functions.weights import Weights
+from cohortvalue.functions.weights import UNWEIGHTED, Weights
 from cohortvalue.operators.distributions import Distribution
 from cohortvalue.operators.joins import null_safe_join
 
@@ -99,9 +99,8 @@ def compare_models(rows: DataFrame, own_actuals: bool = False) -> DataFrame:
     )
 
 
-def compare_by_day(rows: DataFrame) -> DataFrame:
+def compare_by_day(rows: DataFrame, weights: Weights = UNWEIGHTED) -> DataFrame:
     """Both models' mean absolute error and wins per day, over complete rows ``with_errors``."""
-    weights = Weights.of(rows)
     errors = {f"mae_{model}": weights.mean(F.col(f"abs_error_{model}")) for model in MODELS}
     return rows.groupBy("report_date").agg(*named({"n_rows": weights.count(), **errors, **_wins(weights.count)}))
 
@@ -137,7 +136,7 @@ def class_scores(positive: bool = True) -> dict[str, Column]:
 
 def binary_metrics(rows: DataFrame, actual: Column, predicted: Column, by: Sequence[str] = ()) -> DataFrame:
     """Outcome counts, accuracy and the positive class's scores per group."""
-    counts = rows.groupBy(*by).agg(*named(call_counts(actual, predicted, Weights.of(rows))))
+    counts = rows.groupBy(*by).agg(*named(call_counts(actual, predicted, UNWEIGHTED)))
     return counts.withColumns({"accuracy": call_accuracy(), **class_scores()})
 
 

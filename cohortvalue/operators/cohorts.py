@@ -58,8 +58,8 @@ def training_set(signups: DataFrame, day: DateLike, horizon: int, window_days: i
 
 
 def recent(signups: DataFrame, as_of: DateLike, days: int = YEAR_DAYS) -> DataFrame:
-    """The signups that are at most ``days`` old."""
-    return signups.where(F.col("report_date") >= days_before(as_of, days))
+    """The signups that exist on ``as_of`` and are at most ``days`` old."""
+    return signups.where(AgeWindow(0, days).on(as_of))
 
 
 def matured(signups: DataFrame, as_of: DateLike, horizon: int, days: int = YEAR_DAYS) -> DataFrame:
@@ -67,9 +67,9 @@ def matured(signups: DataFrame, as_of: DateLike, horizon: int, days: int = YEAR_
     return with_segment(signups.where(AgeWindow(horizon, days).on(as_of))).dropna(subset=["user_type"])
 
 
-def latest_date(signups: DataFrame) -> date | None:
+def latest_date(signups: DataFrame, date_column: str = "report_date") -> date | None:
     """The last signup date, or None for an empty table."""
-    return signups.agg(F.max("report_date")).first()[0]
+    return signups.agg(F.max(date_column)).first()[0]
 
 
 @dataclass(frozen=True)
@@ -106,11 +106,13 @@ def split_by_role(
     return with_segment(needed).withColumn("role", F.explode(roles)).dropna(subset=["role"])
 
 
-def latest_training_sets(signups: DataFrame, day: DateLike | None = None, window_days: int = YEAR_DAYS) -> DataFrame:
+def latest_training_sets(
+    signups: DataFrame, day: DateLike | None = None, window_days: int = YEAR_DAYS, date_column: str = "report_date"
+) -> DataFrame:
     """Both training sets as of ``day`` (default: the last signup date), with each ``horizon`` and its ``proceeds``."""
-    day = as_date(day or latest_date(signups) or date.today())
+    day = as_date(day or latest_date(signups, date_column) or date.today())
     return stack(
-        training_set(signups, day, horizon, window_days).withColumns(
+        signups.where(training_window(horizon, window_days).on(day, date_column)).withColumns(
             {"horizon": F.lit(horizon), "reference_date": F.lit(day), "proceeds": F.col(actual(horizon))}
         )
         for horizon in HORIZONS

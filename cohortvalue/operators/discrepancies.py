@@ -1,6 +1,6 @@
 """Where two reporting tables disagree about what actually happened, which no forecast comparison can make up for.
 
-The reports take plain or weighted pairs.
+The reports take plain pairs, or folded ones together with their ``weights``.
 """
 
 from collections.abc import Iterable
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cohortvalue.functions.frames import named, one_row_each
 from cohortvalue.functions.numeric import clip, gap_percent, percent
-from cohortvalue.functions.weights import Weights
+from cohortvalue.functions.weights import UNWEIGHTED, Weights
 from cohortvalue.operators.distributions import Distribution
 from cohortvalue.operators.ordering import ascending, top_rows
 
@@ -32,9 +32,8 @@ def differences(stem: str) -> tuple[Column, Column]:
     return gap, gap_percent(gap, F.abs(prod))
 
 
-def reconcile(pairs: DataFrame, threshold: float = SIGNIFICANT_PERCENT) -> DataFrame:
+def reconcile(pairs: DataFrame, weights: Weights = UNWEIGHTED, threshold: float = SIGNIFICANT_PERCENT) -> DataFrame:
     """For proceeds, spend and signups: mean and largest difference, and how many pairs differ significantly."""
-    weights = Weights.of(pairs)
 
     def compare(measure: str, stem: str) -> dict[str, Column | str]:
         gap, relative = differences(stem)
@@ -56,19 +55,21 @@ def proceeds_discrepancies(pairs: DataFrame, threshold: float = SIGNIFICANT_PERC
     return measured.where(F.col("proceeds_rel_diff") > threshold)
 
 
-def summary(discrepancies: DataFrame) -> DataFrame:
+def summary(discrepancies: DataFrame, weights: Weights = UNWEIGHTED) -> DataFrame:
     """The spread of the absolute and of the relative differences."""
-    return Distribution.of(discrepancies, DIFFERENCES).describe().drop("n_missing")
+    return Distribution.of(discrepancies, DIFFERENCES, weights=weights).describe().drop("n_missing")
 
 
-def breakdown(discrepancies: DataFrame, dimensions: Iterable[str] = DIMENSIONS) -> DataFrame:
+def breakdown(
+    discrepancies: DataFrame, weights: Weights = UNWEIGHTED, dimensions: Iterable[str] = DIMENSIONS
+) -> DataFrame:
     """Count, mean, median and deviation of both differences by channel, by network and by day."""
     cuts = one_row_each(
         {"dimension": name, "group_value": F.col(DIMENSIONS[name]).cast("string")} for name in dimensions
     )
     keys = ["dimension", "group_value"]
     in_groups = discrepancies.select("*", cuts).dropna(subset=keys)
-    described = Distribution.of(in_groups, DIFFERENCES, keys).describe()
+    described = Distribution.of(in_groups, DIFFERENCES, keys, weights).describe()
     side_by_side = {
         f"{statistic}_{measure.removeprefix('proceeds_')}": F.max(F.when(F.col("measure") == measure, F.col(statistic)))
         for measure in DIFFERENCES
@@ -77,25 +78,27 @@ def breakdown(discrepancies: DataFrame, dimensions: Iterable[str] = DIMENSIONS)
     return described.groupBy(*keys).agg(F.max("n_values").alias("n_rows"), *named(side_by_side))
 
 
-def largest(discrepancies: DataFrame, count: int = 10) -> DataFrame:
+def largest(discrepancies: DataFrame, weights: Weights = UNWEIGHTED, count: int = 10) -> DataFrame:
     """The pairs with the greatest relative difference."""
     shown = [*SHOWN_DIMENSIONS, *ACTUAL_PAIR]
     order = [F.desc("proceeds_rel_diff"), F.desc("proceeds_diff"), *ascending(*shown)]
-    places = F.explode(F.sequence(F.lit(1), F.least(Weights.of(discrepancies).column, F.lit(count))))
+    places = F.explode(F.sequence(F.lit(1), F.least(weights.column, F.lit(count))))
     candidates = discrepancies.orderBy(*order).limit(count).withColumn("place", places)
     return top_rows(candidates.select(*shown, *DIFFERENCES), order, count)
 
 
-def box_stats_by_channel(discrepancies: DataFrame) -> DataFrame:
+def box_stats_by_channel(discrepancies: DataFrame, weights: Weights = UNWEIGHTED) -> DataFrame:
     """Quartiles, whiskers and outlier count of the relative differences in each channel."""
     in_channels = discrepancies.dropna(subset=["channel_group"])
-    boxes = Distribution.of(in_channels, ["proceeds_rel_diff"], ["channel_group"]).box_stats()
+    boxes = Distribution.of(in_channels, ["proceeds_rel_diff"], ["channel_group"], weights).box_stats()
     return boxes.selectExpr(
         "channel_group", "n_values AS n_rows", "q1", "median", "q3", "whisker_low", "whisker_high", "n_outliers"
     )
 
 
-def error_histograms(pairs: DataFrame, threshold: float = SIGNIFICANT_PERCENT) -> DataFrame:
+def error_histograms(
+    pairs: DataFrame, weights: Weights = UNWEIGHTED, threshold: float = SIGNIFICANT_PERCENT
+) -> DataFrame:
     """Histograms of both models' errors, of significant differences, and of forecasts for days that earned nothing.
 
     Long tails are folded in: amounts at their 95th percentile, percentages at 0 and 100.
@@ -112,5 +115,5 @@ def error_histograms(pairs: DataFrame, threshold: float = SIGNIFICANT_PERCENT) -
         "proceeds_rel_diff": F.when(relative > threshold, clip(relative, 0.0, 100.0)),
         "zero_actual_forecast": F.when(F.col("actual_new") == 0, F.col("forecast_new")),
     }
-    series = Distribution.of(pairs, amounts | others).capped_at_quantile(0.95, list(amounts))
+    series = Distribution.of(pairs, amounts | others, weights=weights).capped_at_quantile(0.95, list(amounts))
     return series.histogram().withColumnRenamed("measure", "series")

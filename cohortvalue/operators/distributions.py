@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cohortvalue.functions.frames import named, one_row_each
 from cohortvalue.functions.numeric import or_zero, without_nan
-from cohortvalue.functions.weights import Weights
+from cohortvalue.functions.weights import UNWEIGHTED, Weights
 from cohortvalue.operators.joins import Lookup
 from cohortvalue.operators.ordering import running_totals, value_bucket
 from cohortvalue.runtime import checkpoint
@@ -43,15 +43,19 @@ class Distribution:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, measures: Sequence[str] | Mapping[str, Column], by: Sequence[str] = ()
+        cls,
+        rows: DataFrame,
+        measures: Sequence[str] | Mapping[str, Column],
+        by: Sequence[str] = (),
+        weights: Weights = UNWEIGHTED,
     ) -> "Distribution":
-        """Count the values of several columns or named expressions in one pass, heeding a ``weight`` column."""
+        """Count the values of several columns or named expressions in one pass."""
         if not isinstance(measures, Mapping):
             measures = {name: F.col(name) for name in measures}
         variants = one_row_each(
             {"measure": name, "value": without_nan(value.cast("double"))} for name, value in measures.items()
         )
-        values = rows.select(*by, Weights.of(rows).column.cast("long").alias("n"), variants)
+        values = rows.select(*by, weights.column.cast("long").alias("n"), variants)
         if not by:
             placeholders = one_row_each({"n": 0, "measure": name, "value": None} for name in measures)
             values = values.union(rows.sparkSession.range(1, numPartitions=1).select(placeholders))

@@ -1,6 +1,6 @@
 """Winners and losers: whether an ad earns back enough of its spend by day 8, and whether each forecast saw it.
 
-The reports take plain or weighted verdicts.
+The reports take plain verdicts, or folded ones together with their ``weights``.
 """
 
 from collections.abc import Callable, Mapping
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cohortvalue.functions.frames import named, one_row_each, stack
 from cohortvalue.functions.numeric import clip, ratio_or_zero
-from cohortvalue.functions.weights import WEIGHT, Weights
+from cohortvalue.functions.weights import UNWEIGHTED, Weights
 from cohortvalue.operators.accuracy import MODELS, call_accuracy, call_counts, class_scores
 from cohortvalue.operators.distributions import Distribution
 
@@ -44,21 +44,23 @@ def adgroup_verdicts(totals: DataFrame, threshold: float = WINNING_RETURN) -> Da
     return _with_verdicts(totals, terms, threshold)
 
 
-def per_grain(verdicts: Mapping[str, DataFrame], report: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def per_grain(
+    verdicts: Mapping[str, DataFrame], report: Callable[[DataFrame, Weights], DataFrame], weights: Weights = UNWEIGHTED
+) -> DataFrame:
     """Make one report for each named set of verdicts and stack them under ``grain``."""
-    return stack(report(rows).select(F.lit(grain).alias("grain"), "*") for grain, rows in verdicts.items())
+    return stack(report(rows, weights).select(F.lit(grain).alias("grain"), "*") for grain, rows in verdicts.items())
 
 
-def confusion_matrix(verdicts: DataFrame) -> DataFrame:
+def confusion_matrix(verdicts: DataFrame, weights: Weights = UNWEIGHTED) -> DataFrame:
     """Rows per model, truth and call; all eight combinations, also those that never occur."""
     cells = one_row_each(
         {"actual_winner": truth, "predicted_winner": call, "n_rows": F.col(outcome)}
         for outcome, (truth, call) in _OUTCOMES.items()
     )
-    return _outcomes_per_model(verdicts).select("model", cells)
+    return _outcomes_per_model(verdicts, weights).select("model", cells)
 
 
-def classification_report(verdicts: DataFrame) -> DataFrame:
+def classification_report(verdicts: DataFrame, weights: Weights = UNWEIGHTED) -> DataFrame:
     """Per model: scores of the winner and loser calls, their plain and support-weighted means, and accuracy."""
     winner, loser = class_scores(positive=True), class_scores(positive=False)
     support = winner["support"] + loser["support"]
@@ -77,12 +79,11 @@ def classification_report(verdicts: DataFrame) -> DataFrame:
         "weighted_avg": mean(winner["support"], loser["support"]),
     }
     per_label = one_row_each({"label": label, **scores} for label, scores in lines.items())
-    return _outcomes_per_model(verdicts).select("model", per_label, call_accuracy().alias("accuracy"))
+    return _outcomes_per_model(verdicts, weights).select("model", per_label, call_accuracy().alias("accuracy"))
 
 
-def accuracy_by_channel(verdicts: DataFrame) -> DataFrame:
+def accuracy_by_channel(verdicts: DataFrame, weights: Weights = UNWEIGHTED) -> DataFrame:
     """Per channel, largest first: percentage of winners, each model's accuracy and the gap in points."""
-    weights = Weights.of(verdicts)
     return (
         verdicts.dropna(subset=["channel_group"])
         .groupBy("channel_group")
@@ -96,17 +97,18 @@ def accuracy_by_channel(verdicts: DataFrame) -> DataFrame:
     )
 
 
-def accuracy_by_day(verdicts: DataFrame) -> DataFrame:
+def accuracy_by_day(verdicts: DataFrame, weights: Weights = UNWEIGHTED) -> DataFrame:
     """Per day: the number of daily verdicts and the fraction that each model got right."""
-    weights = Weights.of(verdicts)
     fractions = {f"{model}_accuracy": weights.mean(_is_right(model)) for model in MODELS}
     return verdicts.groupBy("report_date").agg(weights.count().alias("n_ads"), *named(fractions))
 
 
-def return_histograms(verdicts: Mapping[str, DataFrame], bound: float = 2.0) -> DataFrame:
+def return_histograms(
+    verdicts: Mapping[str, DataFrame], weights: Weights = UNWEIGHTED, bound: float = 2.0
+) -> DataFrame:
     """Histograms of the actual and predicted net returns of each grain, clipped to ``[-bound, bound]``."""
-    returns = per_grain(verdicts, lambda rows: rows.select(*VERDICTS, Weights.of(rows).column.alias(WEIGHT)))
-    series = Distribution.of(returns, {name: clip(name, -bound, bound) for name in VERDICTS}, by=["grain"])
+    returns = stack(rows.withColumn("grain", F.lit(grain)) for grain, rows in verdicts.items())
+    series = Distribution.of(returns, {name: clip(name, -bound, bound) for name in VERDICTS}, ["grain"], weights)
     return series.histogram().withColumnRenamed("measure", "series")
 
 
@@ -117,10 +119,10 @@ def _with_verdicts(rows: DataFrame, terms: list[tuple[str, str]], threshold: flo
     return rows.withColumns(returns).withColumns(verdicts)
 
 
-def _outcomes_per_model(verdicts: DataFrame) -> DataFrame:
+def _outcomes_per_model(verdicts: DataFrame, weights: Weights) -> DataFrame:
     return verdicts.agg(
         one_row_each(
-            {"model": name, **call_counts(F.col("actual_winner"), F.col(f"pred_winner_{model}"), Weights.of(verdicts))}
+            {"model": name, **call_counts(F.col("actual_winner"), F.col(f"pred_winner_{model}"), weights)}
             for model, name in MODELS.items()
         )
     )

@@ -66,7 +66,7 @@ def audit_proceeds(sides: ForecastSides, warehouse: Warehouse) -> Outcome:
         "Pairs whose proceeds differ": counts.withColumn("significant_pct", percent("n_significant", "n_rows")),
         "Spread of the differences": discrepancies.summary(differing),
     }
-    by_day = rounded(discrepancies.breakdown(differing, ["date"])).orderBy("group_value")
+    by_day = rounded(discrepancies.breakdown(differing, dimensions=["date"])).orderBy("group_value")
     return _deliver(differing, reports, {"proceeds_differences": differing, "daily_differences": by_day}, warehouse)
 
 

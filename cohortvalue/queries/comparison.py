@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortvalue.functions.frames import rounded
+from cohortvalue.functions.weights import WEIGHT, WEIGHTED
 from cohortvalue.operators import discrepancies, winners
 from cohortvalue.operators.accuracy import ERROR_INPUTS, with_errors
 from cohortvalue.operators.distributions import Distribution
@@ -60,19 +61,20 @@ def adgroup_total_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 def zero_actual_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the challenger forecast for matched ad-group days that earned nothing."""
     barren = _sides(spark, data_dir).cleaned().matched_challenger_rows().where("actual_new = 0")
-    box = Distribution.of(barren, ["forecast_new"]).box_stats()
+    box = Distribution.of(barren, ["forecast_new"], weights=WEIGHTED).box_stats()
     return box.withColumnRenamed("n_values", "n_rows").drop("measure", "n_missing")
 
 
 def error_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distributions of the errors, of the differences in actuals, and of forecasts for days that earned nothing."""
     pairs = _sides(spark, data_dir).cleaned().weighted_pairs([*ERROR_INPUTS, "actual_prod"])
-    return discrepancies.error_histograms(with_errors(pairs))
+    return discrepancies.error_histograms(with_errors(pairs), WEIGHTED)
 
 
 def actuals_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether both tables report the same proceeds, spend and signups."""
-    return discrepancies.reconcile(_sides(spark, data_dir).cleaned().weighted_pairs(discrepancies.RECONCILED_COLUMNS))
+    pairs = _sides(spark, data_dir).cleaned().weighted_pairs(discrepancies.RECONCILED_COLUMNS)
+    return discrepancies.reconcile(pairs, WEIGHTED)
 
 
 def proceeds_discrepancy_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,24 +84,25 @@ def proceeds_discrepancy_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def discrepancy_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation, quartiles and range of the differences in actual proceeds, in EUR and in percent."""
-    return discrepancies.summary(_differing(spark, data_dir))
+    return discrepancies.summary(_differing(spark, data_dir), WEIGHTED)
 
 
 def discrepancy_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the tables disagree about actual proceeds: by channel, by network and by day."""
-    breakdown = checkpoint(discrepancies.breakdown(_differing(spark, data_dir, *discrepancies.DIMENSIONS.values())))
+    differing = _differing(spark, data_dir, *discrepancies.DIMENSIONS.values())
+    breakdown = checkpoint(discrepancies.breakdown(differing, WEIGHTED))
     log_reports({"Differences in actual proceeds": rounded(breakdown).orderBy(F.desc("n_rows"), "group_value")})
     return breakdown
 
 
 def largest_discrepancies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten ad-group days whose two actual proceeds differ most in relative terms."""
-    return discrepancies.largest(_differing(spark, data_dir, *discrepancies.SHOWN_DIMENSIONS))
+    return discrepancies.largest(_differing(spark, data_dir, *discrepancies.SHOWN_DIMENSIONS), WEIGHTED)
 
 
 def discrepancy_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles, whiskers and outlier counts of the relative differences in actual proceeds, per channel."""
-    return discrepancies.box_stats_by_channel(_differing(spark, data_dir, "channel_group"))
+    return discrepancies.box_stats_by_channel(_differing(spark, data_dir, "channel_group"), WEIGHTED)
 
 
 def daily_winner_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,29 +119,29 @@ def adgroup_winner_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def winner_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each model calls winners and losers rightly and wrongly, per ad-group day and per ad group."""
-    return winners.per_grain(_verdicts(spark, data_dir), winners.confusion_matrix)
+    return winners.per_grain(_verdicts(spark, data_dir), winners.confusion_matrix, WEIGHTED)
 
 
 def winner_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall, F1 and accuracy of each model's winner and loser calls, at both grains."""
-    return winners.per_grain(_verdicts(spark, data_dir), winners.classification_report)
+    return winners.per_grain(_verdicts(spark, data_dir), winners.classification_report, WEIGHTED)
 
 
 def winner_accuracy_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each model calls winners and losers rightly per channel, largest channel first."""
-    accuracy = winners.per_grain(_verdicts(spark, data_dir, "channel_group"), winners.accuracy_by_channel)
+    accuracy = winners.per_grain(_verdicts(spark, data_dir, "channel_group"), winners.accuracy_by_channel, WEIGHTED)
     return accuracy.orderBy("grain", F.desc("n_rows"), "channel_group")
 
 
 def winner_accuracy_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each model calls winners and losers rightly, day by day."""
     pairs = _sides(spark, data_dir).cleaned().weighted_pairs(winners.DAILY_INPUTS)
-    return winners.accuracy_by_day(winners.daily_verdicts(pairs))
+    return winners.accuracy_by_day(winners.daily_verdicts(pairs), WEIGHTED)
 
 
 def roi_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distributions of actual and predicted net returns, per ad-group day and per ad group."""
-    return winners.return_histograms(_verdicts(spark, data_dir))
+    return winners.return_histograms(_verdicts(spark, data_dir), WEIGHTED)
 
 
 def _sides(spark: SparkSession, data_dir: str) -> ForecastSides:
@@ -155,5 +158,5 @@ def _verdicts(spark: SparkSession, data_dir: str, *dimensions: str) -> dict[str,
     sides = _sides(spark, data_dir).cleaned()
     return {
         "daily": winners.daily_verdicts(sides.weighted_pairs([*dimensions, *winners.DAILY_INPUTS])),
-        "adgroup": winners.adgroup_verdicts(sides.adgroup_totals()),
+        "adgroup": winners.adgroup_verdicts(sides.adgroup_totals()).withColumn(WEIGHT, F.lit(1)),
     }

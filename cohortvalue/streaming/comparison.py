@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from cohortvalue.functions.dates import is_any_of
 from cohortvalue.functions.frames import stack
+from cohortvalue.functions.weights import WEIGHTED
 from cohortvalue.operators.accuracy import ERROR_INPUTS, compare_by_day, with_errors
 from cohortvalue.operators.pairing import ADGROUP_KEYS, CHALLENGER_MEASURES, INCUMBENT_MEASURES, ForecastSides
 from cohortvalue.sources.warehouse import Table
@@ -33,7 +34,7 @@ def monitor_forecasts(challenger: DataFrame, incumbent: DataFrame, target: Strea
         is_touched = is_any_of("report_date", (row.report_date for row in touched))
         known = arrivals.read_partitions(periods, batch.schema).where(is_touched)
         pairs = _paired_columns(known.where("is_new"), known.where("NOT is_new")).weighted_pairs(ERROR_INPUTS)
-        days = compare_by_day(with_errors(pairs))
+        days = compare_by_day(with_errors(pairs), WEIGHTED)
         target.upsert(days, periods, batch_id, lambda stored, fresh: stored.where(~is_touched).unionByName(fresh))
 
     cleaned = ForecastSides.of(challenger, incumbent).cleaned()

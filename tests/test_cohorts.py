@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cohortvalue.errors import InputError
 from cohortvalue.functions.dates import as_date, date_range, draw_dates
 from cohortvalue.operators import cohorts
+from cohortvalue.plans.benchmarks import backtest_ratio_baseline
 from cohortvalue.queries import expand_sql
 from cohortvalue.queries.signups import rolling_time_folds, time_fold_rows
 from cohortvalue.sources.readers import Inputs
@@ -103,3 +104,15 @@ def test_run_date_helpers():
     for mistake in (lambda: as_date("01.02.2025"), lambda: date_range(DAY, DAY, 0), lambda: draw_dates([DAY], 2, 1)):
         with pytest.raises(InputError):
             mistake()
+
+
+def test_signups_after_the_as_of_date_do_not_reach_the_ratio_backtest(inputs):
+    as_of, signups = date(2024, 10, 1), inputs.signups()
+    result = backtest_ratio_baseline(signups, as_of).result.collect()
+    assert (as_of - result[0].inference_date).days >= 100
+    assert_rows(backtest_ratio_baseline(signups.where(F.col("report_date") <= as_of), as_of).result, result)
+
+
+def test_training_sets_can_follow_another_date_column(one_a_day):
+    renamed = cohorts.latest_training_sets(one_a_day.withColumnRenamed("report_date", "joined"), date_column="joined")
+    assert_rows(renamed, cohorts.latest_training_sets(one_a_day).collect())

@@ -7,8 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortvalue.functions.frames import constant_table
+from cohortvalue.functions.weights import WEIGHTED
 from cohortvalue.operators import distributions
+from cohortvalue.operators.accuracy import binary_metrics, error_metrics
 from cohortvalue.operators.distributions import Distribution, exact_quantile
+from cohortvalue.operators.features import numeric_stats
 from cohortvalue.operators.profiling import null_audit
 from cohortvalue.queries.predictions import approx_error_density, approx_error_quantiles
 from tests.support import assert_rows
@@ -62,10 +65,24 @@ def test_single_quantile_by_narrowing(samples, name, monkeypatch):
 
 def test_weights_count_as_repeats(spark):
     rows = constant_table(spark, [(1.0, 3), (10.0, 1)], "x double, weight int")
-    described = Distribution.of(rows, ["x"]).describe()
+    described = Distribution.of(rows, ["x"], weights=WEIGHTED).describe()
     assert_rows(described, [("x", 4, 0, 3.25, 4.5, 1, 1, 1, 3.25, 10)])
 
 
+@pytest.mark.parametrize(
+    "report",
+    [
+        lambda rows: error_metrics(rows, forecast="x", actual="y"),
+        lambda rows: numeric_stats(rows, ["x"]),
+        lambda rows: binary_metrics(rows, F.col("x") > 1, F.col("x") > 2),
+    ],
+    ids=["errors", "fill values", "calls"],
+)
+def test_a_column_that_is_merely_called_weight_changes_nothing(spark, report):
+    rows = constant_table(spark, [(1.0, 0.0, 1), (2.0, 0.0, 1), (9.0, 0.0, 80)], "x double, y double, weight int")
+    assert_rows(report(rows), report(rows.drop("weight")).collect())
+
+
 def test_series_without_values_are_described_but_not_drawn(samples):
     nothing = samples.limit(0)
     empty = Distribution.of(nothing, ["x"])
