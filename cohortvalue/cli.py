@@ -14,7 +14,8 @@ from cohortvalue.models.proceeds import ModelSettings
 from cohortvalue.operators.cohorts import TRAINING_WINDOW_DAYS
 from cohortvalue.operators.pairing import ForecastSides
 from cohortvalue.plans import backfill, evaluation, exploration, model_selection, publishing, scoring, trial_tuning
-from cohortvalue.reporting import Outcome, log_reports
+from cohortvalue.reporting import Outcome, log_preview, publish_reports
+from cohortvalue.sources import schemas
 from cohortvalue.sources.csv_files import read_csv_folder
 from cohortvalue.sources.readers import Inputs
 from cohortvalue.sources.warehouse import Warehouse
@@ -79,18 +80,29 @@ def _rollup(inputs: Inputs, output: Warehouse, options: Options) -> Outcome:
 
 
 def _evaluate(inputs: Inputs, output: Warehouse, options: Options) -> Outcome:
-    """Compare the challenger forecast with the incumbent, and export the findings."""
-    return EVALUATIONS[options.report](ForecastSides.of(inputs.challenger(), inputs.incumbent()), output)
+    """Compare the challenger forecast, or a rollup of your own, with the incumbent, and export the findings."""
+    if options.from_table:
+        challenger = schemas.conform(output.table(options.from_table).read(), schemas.CHALLENGER, keep_nan=True)
+    else:
+        challenger = inputs.challenger(keep_nan=True)
+    return EVALUATIONS[options.report](ForecastSides.of(challenger, inputs.incumbent(keep_nan=True)), output)
+
+
+def _evaluate_backfill(inputs: Inputs, output: Warehouse, options: Options) -> Outcome:
+    """Backfill past days, roll them up, and compare that rollup with the incumbent."""
+    tables = (inputs.signups(), inputs.products(), inputs.incumbent(keep_nan=True))
+    return evaluation.evaluate_backfill(*tables, output, options.dates, options.first, options.last, _settings(options))
 
 
 def _profile(inputs: Inputs, output: Warehouse, options: Options) -> Outcome:
     """Report where the matured revenue of the year before a day (default: today) came from."""
-    return exploration.profile_cohorts(inputs.signups(), options.date)
+    return exploration.profile_cohorts(inputs.signups(), options.date, output)
 
 
 def _calibrate_files(inputs: Inputs, output: Warehouse, options: Options) -> Outcome:
     """Check forecasts against actuals in an input folder of exported CSV files."""
-    return publishing.calibrate_files(read_csv_folder(inputs.spark, inputs.location, publishing.CALIBRATED_COLUMNS))
+    files = read_csv_folder(inputs.spark, inputs.location, publishing.CALIBRATED_COLUMNS)
+    return publishing.calibrate_files(files, output)
 
 
 def _tune(inputs: Inputs, output: Warehouse, options: Options) -> Outcome:
@@ -112,16 +124,20 @@ JOBS: dict[str, tuple[Job, Sequence[str]]] = {
     "backfill": (_backfill, (*_DATE_OPTIONS, *_MODEL_OPTIONS)),
     "backfill-report": (_backfill_report, (*_DATE_OPTIONS, "--step-days", *_MODEL_OPTIONS)),
     "rollup": (_rollup, ("--from-table",)),
-    "evaluate": (_evaluate, ("--report",)),
+    "evaluate": (_evaluate, ("--report", "--from-table")),
+    "evaluate-backfill": (_evaluate_backfill, (*_DATE_OPTIONS, *_MODEL_OPTIONS)),
     "profile": (_profile, ("--date",)),
     "calibrate-files": (_calibrate_files, ()),
     "tune": (_tune, (*_DATE_OPTIONS, "--window-days")),
     "compare-families": (_compare_families, ()),
 }
 
+# These jobs have written their result to a table or an export. The result of any other is stored as a report.
+_STORE_THEIR_RESULT = ("score", "backtest", "backfill", "rollup", "evaluate-backfill")
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job in the session that the launcher has configured, and log its reports and result."""
+    """Run one job in the session that the launcher has configured, and deliver its reports and result."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("cohortvalue").setLevel(logging.INFO)
@@ -133,7 +149,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         outcome = JOBS[options.job][0](inputs, output, options)
     except (InputError, AnalysisException) as error:
         raise SystemExit(f"error: {error}") from error
-    log_reports({"Result": outcome.result})
+    if options.job in _STORE_THEIR_RESULT:
+        log_preview("Result", outcome.result)
+    else:
+        publish_reports({f"Result of {options.job}": outcome.result}, output)
     for folder in outcome.exports.values():
         logger.info("Exported %s", folder)
     if backfill.FAILED_DATES in outcome.reports and not outcome.reports[backfill.FAILED_DATES].isEmpty():

@@ -9,5 +9,9 @@ class EmptyTrainingSetError(InputError):
     """A model has no matured signups to learn from."""
 
 
+class NothingToCompareError(InputError):
+    """Two forecasts have no rows that could be paired."""
+
+
 class NotFittedError(RuntimeError):
     """A model was asked for predictions before it was trained."""

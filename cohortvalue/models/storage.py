@@ -5,7 +5,7 @@ import json
 from pyspark.sql import SparkSession
 
 from cohortvalue.functions.frames import constant_table
-from cohortvalue.sources.warehouse import path_exists
+from cohortvalue.sources.folders import path_exists
 
 
 def save_settings(spark: SparkSession, folder: str, settings: dict) -> None:

@@ -77,7 +77,7 @@ def compare_models(rows: DataFrame, own_actuals: bool = False) -> DataFrame:
     actuals = _actuals(own_actuals)
     errors = {model: F.when(is_judged, F.col(f"abs_error_{model}")) for model in MODELS}
     metrics = {
-        "n_pairs": F.count("*"),
+        "n_pairs": F.count("is_pair"),
         "n_rows": F.count("better_model"),
         **{f"mae_{model}": F.avg(errors[model]) for model in MODELS},
         **{f"rmse_{model}": rmse(errors[model]) for model in MODELS},
@@ -85,10 +85,12 @@ def compare_models(rows: DataFrame, own_actuals: bool = False) -> DataFrame:
         **{f"r2_{model}": r_squared(actuals[model], errors[model]) for model in MODELS},
     }
     verdicts = _wins(F.count_if)
-    aggregates = named(metrics | verdicts)
-    overall = rows.agg(*named({"scope": "overall", "channel_group": "all"}), *aggregates)
-    channels = rows.dropna(subset=["channel_group"]).groupBy("channel_group").agg(*aggregates)
-    return stack([overall, channels.withColumn("scope", F.lit("channel"))]).select(
+    # Grouping sets give no row for an empty input, so a row that counts for nothing keeps the overall one alive.
+    padded = stack([rows.withColumn("is_pair", F.lit(True)), rows.sparkSession.range(1, numPartitions=1).drop("id")])
+    scope = F.when(F.grouping("channel_group") == 1, "overall").otherwise("channel")
+    levels = padded.rollup("channel_group").agg(*named({"scope": scope} | metrics | verdicts))
+    levels = levels.withColumn("channel_group", F.expr("if(scope = 'overall', 'all', channel_group)"))
+    return levels.dropna(subset=["channel_group"]).select(
         "scope",
         "channel_group",
         *metrics,

@@ -8,15 +8,16 @@ the cheapest exact way: from each side's totals per key where that is possible,
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortvalue.columns import AD_DIMENSIONS
-from cohortvalue.errors import InputError
+from cohortvalue.errors import NothingToCompareError
 from cohortvalue.functions.dates import is_any_of
 from cohortvalue.functions.frames import keep_columns, named, require_columns, stack
-from cohortvalue.functions.numeric import or_zero, total
+from cohortvalue.functions.numeric import or_zero, total, without_nan
 from cohortvalue.functions.weights import WEIGHT
 from cohortvalue.operators.accuracy import with_errors
 from cohortvalue.operators.joins import balanced_join, key_sizes, weighted_join
@@ -50,35 +51,50 @@ PAIR_MEASURES = tuple(name for both in zip(CHALLENGER_MEASURES, INCUMBENT_MEASUR
 
 @dataclass(frozen=True)
 class ForecastSides:
-    """Both forecast tables under common column names, not yet joined."""
+    """Both forecast tables under common column names, not yet joined.
 
-    new: DataFrame
-    prod: DataFrame
+    ``challenger`` and ``incumbent`` may still hold NaN, so that filters on money reach the scan. Everything else reads
+    ``new`` and ``prod``, in which NaN is null.
+    """
+
+    challenger: DataFrame
+    incumbent: DataFrame
 
     @classmethod
     def of(cls, challenger: DataFrame, incumbent: DataFrame) -> "ForecastSides":
         """Take all rows of two conformed tables."""
         return cls(_side(challenger, CHALLENGER_MEASURES), _side(incumbent, INCUMBENT_MEASURES))
 
+    @cached_property
+    def new(self) -> DataFrame:
+        """The challenger's rows."""
+        return _without_nan(self.challenger)
+
+    @cached_property
+    def prod(self) -> DataFrame:
+        """The incumbent's rows."""
+        return _without_nan(self.incumbent)
+
     def on_challenger_dates(self) -> "ForecastSides":
         """Read the incumbent only for days that the challenger covers."""
-        days = [row.report_date for row in self.new.select("report_date").distinct().collect()]
-        return ForecastSides(self.new, self.prod.where(is_any_of("report_date", days)))
+        days = [row.report_date for row in self.challenger.select("report_date").distinct().collect()]
+        return ForecastSides(self.challenger, self.incumbent.where(is_any_of("report_date", days)))
 
     def comparable(self) -> "ForecastSides":
         """Keep challenger rows that had spend and incumbent rows that have a forecast."""
-        return ForecastSides(self.new.where("spend_new > 0"), self.prod.dropna(subset=["forecast_prod"]))
+        paid = self.challenger.where((F.col("spend_new") > 0) & _is_known("spend_new"))
+        return ForecastSides(paid, self.incumbent.where(_is_known("forecast_prod")))
 
     def cleaned(self, smallest_forecast: float = SMALLEST_FORECAST) -> "ForecastSides":
         """``comparable`` rows with both an actual and a forecast, tiny forecasts set to 0."""
 
         def clean(side: DataFrame, actual: str, forecast: str) -> DataFrame:
             zeroed = F.when(F.col(forecast) < smallest_forecast, 0.0).otherwise(F.col(forecast))
-            return side.dropna(subset=[actual, forecast]).withColumn(forecast, zeroed)
+            return side.where(_is_known(actual) & _is_known(forecast)).withColumn(forecast, zeroed)
 
         sides = self.comparable()
         return ForecastSides(
-            clean(sides.new, "actual_new", "forecast_new"), clean(sides.prod, "actual_prod", "forecast_prod")
+            clean(sides.challenger, "actual_new", "forecast_new"), clean(sides.incumbent, "actual_prod", "forecast_prod")
         )
 
     def common_keys(self, keys: Sequence[str]) -> DataFrame:
@@ -97,8 +113,8 @@ class ForecastSides:
             logger.warning("No rows match on %s", ", ".join(keys))
         for name, side in (("challenger", self.new), ("incumbent", self.prod)):
             if side.isEmpty():
-                raise InputError(f"The {name} has no rows to compare.")
-        raise InputError("The two forecasts share no rows, even on the most lenient keys.")
+                raise NothingToCompareError(f"The {name} has no rows to compare.")
+        raise NothingToCompareError("The two forecasts share no rows, even on the most lenient keys.")
 
     def pairs(self, keys: Sequence[str] = ADGROUP_KEYS) -> DataFrame:
         """One row per match, with the challenger's dimensions and both models' errors against its actual."""
@@ -230,6 +246,14 @@ class ForecastSides:
         return ranked.groupBy(*by).agg(*named({name: F.expr(metric) for name, metric in metrics.items()}))
 
 
+def _is_known(amount: str) -> Column:
+    return F.col(amount).isNotNull() & ~F.isnan(amount)
+
+
+def _without_nan(side: DataFrame) -> DataFrame:
+    return side.withColumns({name: without_nan(name) for name, kind in side.dtypes if kind == "double"})
+
+
 def _side(table: DataFrame, measures: Mapping[str, str]) -> DataFrame:
     require_columns(table, ["report_date", *measures.values()], "comparing forecasts")
     return table.select(

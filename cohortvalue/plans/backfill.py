@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from cohortvalue.columns import HORIZONS, NO_SEGMENT
 from cohortvalue.errors import InputError
-from cohortvalue.functions.dates import AgeWindow, DateLike, as_dates, date_range, is_any_of
+from cohortvalue.functions.dates import AgeWindow, DateLike, as_dates, date_range
 from cohortvalue.functions.frames import constant_table, stack
 from cohortvalue.models.proceeds import ModelSettings, ProceedsModel, no_predictions
 from cohortvalue.operators import cohorts
 from cohortvalue.operators.rollup import performance_by_run_date
-from cohortvalue.reporting import Outcome, log_reports
+from cohortvalue.reporting import Outcome, publish_reports
 from cohortvalue.runtime import checkpoint, map_concurrently
 from cohortvalue.sources.prediction_tables import PredictionHistory, stamp
 from cohortvalue.sources.warehouse import Warehouse, timestamped, utc_now
@@ -58,13 +58,13 @@ def run_backfill(
 
     Each date is committed on its own, so calling again after a stop or a failed date does only what is missing. To
     score the same dates afresh, give the backfill another ``name``. The result is the backfill's rows, read back.
-    A failed date is reported and passed over; only a backfill in which every date fails is an error.
+    A failed date is stored in a report and passed over; only a backfill in which every date fails is an error.
     """
     days = run_dates(dates, first, last, step_days=1)
     span = f"{days[0]}_to_{days[-1]}"
     history, delivery = PredictionHistory.within(warehouse, BACKFILL_TABLE), name or f"backfill_{span}"
     runs = _Runs.plan(signups, products, days, settings)
-    pending = sorted(runs.segments.keys() - history.dates(delivery))
+    pending = sorted(runs.segments.keys() - history.dates(delivery, days))
 
     def run(day: date) -> Exception | None:
         try:
@@ -78,10 +78,11 @@ def run_backfill(
     failures = [(day, f"{type(error).__name__}: {error}") for day, error in zip(pending, errors) if error]
     if failures and len(failures) == len(runs.segments):
         raise RuntimeError(f"Every date of the backfill {span} failed.") from errors[0]
-    predictions = history.read(runs.nothing().schema, delivery).where(is_any_of("inference_date", days))
+    predictions = history.read_delivery(delivery, days, runs.nothing().schema)
     failed = constant_table(signups.sparkSession, failures, "inference_date date, error string")
     folder = warehouse.export_csv(predictions, f"predictions_{span}", replace=True)
-    return Outcome(predictions, log_reports({**runs.reports(), FAILED_DATES: failed}), {"predictions": folder})
+    reports = publish_reports({**runs.reports(), FAILED_DATES: failed}, warehouse)
+    return Outcome(predictions, reports, {"predictions": folder})
 
 
 def run_backfill_report(
@@ -109,7 +110,8 @@ def run_backfill_report(
         exports["predictions"] = warehouse.export_csv(predictions, timestamped(MULTI_DATE_TABLE, utc_now()))
     else:
         logger.warning("No date could be scored, so nothing is written")
-    return Outcome(performance_by_run_date(predictions), log_reports(runs.reports()), exports)
+    reports = publish_reports(runs.reports(), warehouse if scored else None)
+    return Outcome(performance_by_run_date(predictions), reports, exports)
 
 
 @dataclass(frozen=True)

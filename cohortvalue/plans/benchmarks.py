@@ -23,8 +23,9 @@ from cohortvalue.operators.geo import CountryGroups, with_country_group
 from cohortvalue.operators.joins import Lookup
 from cohortvalue.plans.backfill import skipped_runs
 from cohortvalue.plans.scoring import forecast_day
-from cohortvalue.reporting import Outcome, log_reports
+from cohortvalue.reporting import Outcome, publish_reports
 from cohortvalue.runtime import checkpoint, concurrently
+from cohortvalue.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
@@ -93,28 +94,40 @@ class WalkForward:
 
 
 def walk_forward_day0_payers(
-    signups: DataFrame, dates: Iterable[DateLike], settings: ModelSettings = ModelSettings()
+    signups: DataFrame,
+    dates: Iterable[DateLike],
+    settings: ModelSettings = ModelSettings(),
+    warehouse: Warehouse | None = None,
 ) -> Outcome:
     """Backfill the day-0 payer forecasts of any number of days."""
     walk = WalkForward.over(signups, dates, settings)
     skipped = skipped_runs(walk.sizes.table.where(F.col("user_type") == DAY0_PAYER))
-    return Outcome(walk.day0_payers(), log_reports({"Skipped dates": skipped}))
+    return Outcome(walk.day0_payers(), publish_reports({"Skipped dates": skipped}, warehouse))
 
 
 def score_with_base_rates(
-    signups: DataFrame, products: DataFrame | None, dates: Iterable[DateLike], settings: ModelSettings = ModelSettings()
+    signups: DataFrame,
+    products: DataFrame | None,
+    dates: Iterable[DateLike],
+    settings: ModelSettings = ModelSettings(),
+    warehouse: Warehouse | None = None,
 ) -> Outcome:
     """Forecast all three segments on each of ``dates``, with historical rates in place of predicted probabilities."""
     walk = WalkForward.over(signups, dates, settings)
     segments = concurrently(signups.sparkSession, walk.trials, walk.day0_payers, lambda: walk.late_payers(products))
-    return Outcome(stack(segments), log_reports({"Skipped dates and segments": skipped_runs(walk.sizes.table)}))
+    reports = {"Skipped dates and segments": skipped_runs(walk.sizes.table)}
+    return Outcome(stack(segments), publish_reports(reports, warehouse))
 
 
 def backtest_base_rates(
-    signups: DataFrame, products: DataFrame | None, dates: Iterable[DateLike], settings: ModelSettings = ModelSettings()
+    signups: DataFrame,
+    products: DataFrame | None,
+    dates: Iterable[DateLike],
+    settings: ModelSettings = ModelSettings(),
+    warehouse: Warehouse | None = None,
 ) -> Outcome:
     """Set the base-rate forecast of each day and segment beside what it really earned."""
-    scored = score_with_base_rates(signups, products, dates, settings)
+    scored = score_with_base_rates(signups, products, dates, settings, warehouse)
     sums = {name: total(name) for name in (*map(actual, HORIZONS), *map(expected, HORIZONS))}
     totals = scored.result.groupBy("inference_date", "user_type").agg(F.count("*").alias("n_rows"), *named(sums))
     return Outcome(totals, scored.reports)
@@ -165,7 +178,9 @@ class RatioBaseline:
         return cls(day, training, growth.table, forecasts.withColumn("inference_date", F.col("report_date")))
 
 
-def backtest_ratio_baseline(signups: DataFrame, as_of: DateLike | None = None) -> Outcome:
+def backtest_ratio_baseline(
+    signups: DataFrame, as_of: DateLike | None = None, warehouse: Warehouse | None = None
+) -> Outcome:
     """One row with the mean squared day-100 errors of both ``RatioBaseline`` forecasts, by default as of today."""
     baseline = RatioBaseline.fit(signups, as_of or date.today())
     model_error, ratio_error = (F.col(name) - F.col(actual(100)) for name in (expected(100), "calculated_d100"))
@@ -177,4 +192,5 @@ def backtest_ratio_baseline(signups: DataFrame, as_of: DateLike | None = None) -
     )
     n_train = baseline.training.agg(F.count("*")).scalar()
     result = errors.select(*named({"inference_date": F.lit(baseline.day).cast("date"), "n_train": n_train}), "*")
-    return Outcome(result, log_reports({"Ratio of each product": baseline.product_ratios.orderBy("product_name")}))
+    reports = {"Ratio of each product": baseline.product_ratios.orderBy("product_name")}
+    return Outcome(result, publish_reports(reports, warehouse))

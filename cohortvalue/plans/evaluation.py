@@ -1,20 +1,28 @@
 """Jobs that evaluate a challenger forecast against the incumbent, and export what they find."""
 
-from collections.abc import Mapping, Sequence
+import logging
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortvalue.errors import NothingToCompareError
+from cohortvalue.functions.dates import DateLike
 from cohortvalue.functions.frames import constant_table, rounded
 from cohortvalue.functions.numeric import percent, total
+from cohortvalue.models.proceeds import ModelSettings
 from cohortvalue.operators import discrepancies, winners
 from cohortvalue.operators.accuracy import compare_models
 from cohortvalue.operators.pairing import ADGROUP_KEYS, FALLBACK_KEYS, STRICT_KEYS, ForecastSides
 from cohortvalue.operators.profiling import value_shares
-from cohortvalue.reporting import Outcome, log_reports
+from cohortvalue.plans.backfill import run_backfill
+from cohortvalue.plans.publishing import refresh_rollup
+from cohortvalue.reporting import Outcome, publish_reports
 from cohortvalue.runtime import checkpoint, concurrently, map_concurrently
 from cohortvalue.sources.warehouse import Warehouse, timestamped, utc_now
 
+logger = logging.getLogger(__name__)
+
 
 def compare_forecasts(sides: ForecastSides, warehouse: Warehouse) -> Outcome:
     """Say which model forecasts paid ad-group days better, overall and per channel.
@@ -23,23 +31,51 @@ def compare_forecasts(sides: ForecastSides, warehouse: Warehouse) -> Outcome:
     """
     sides = sides.on_challenger_dates()
     keys = sides.comparable().choose_keys(ADGROUP_KEYS, FALLBACK_KEYS)
-    pairs = checkpoint(sides.cleaned().pairs(keys))
-    metrics = checkpoint(compare_models(pairs).drop("n_pairs"))
+    return _judge_pairs(sides.cleaned().pairs(keys), sides, keys, warehouse)
+
+
+def evaluate_backfill(
+    signups: DataFrame,
+    products: DataFrame | None,
+    incumbent: DataFrame,
+    warehouse: Warehouse,
+    dates: Iterable[DateLike] | None = None,
+    first: DateLike | None = None,
+    last: DateLike | None = None,
+    settings: ModelSettings = ModelSettings(),
+) -> Outcome:
+    """Backtest the models end to end: backfill a list or range of days, roll them up, and compare with the incumbent.
 
-    coverage = sides.date_coverage(keys).drop("report_date")
-    reports = {
-        "Keys used": _listed(keys, warehouse.spark),
-        "Rows, nulls and pairs before and after cleaning": coverage.agg(*(F.sum(c).alias(c) for c in coverage.columns)),
-        "Differences between the sides' actuals": discrepancies.reconcile(pairs),
-    }
-    return _deliver(metrics, reports, {"model_comparison": pairs, "channel_metrics": _channels(metrics)}, warehouse)
+    Each step works on what the one before has written. The result is the pairs, with the ``key_set`` that made them;
+    the reports and exports of all steps come with it. Having nothing to pair is reported and is no error.
+    """
+    backfill = run_backfill(signups, products, warehouse, dates, first, last, settings)
+    rollup = refresh_rollup(backfill.result, warehouse)
+    sides = ForecastSides.of(rollup.result, incumbent).on_challenger_dates()
+    try:
+        keys = sides.comparable().choose_keys(ADGROUP_KEYS, FALLBACK_KEYS)
+    except NothingToCompareError as error:
+        logger.warning("Nothing could be paired. %s", error)
+        keys, pairs = [], sides.cleaned().pairs()
+        reports, exports = {}, {}
+        verdict = {"Nothing could be paired": constant_table(warehouse.spark, [(str(error),)], "reason string")}
+    else:
+        pairs = sides.cleaned().pairs(keys)
+        judged = _judge_pairs(pairs, sides, keys, warehouse)
+        reports, exports = judged.reports, judged.exports
+        verdict = {"Errors overall and per channel": judged.result}
+    return Outcome(
+        pairs.select(F.lit("adgroup" if "adgroup_id" in keys else "fallback").alias("key_set"), "*"),
+        {**backfill.reports, **rollup.reports, **reports, **publish_reports(verdict, warehouse)},
+        {**backfill.exports, **exports},
+    )
 
 
 def compare_on_strict_keys(sides: ForecastSides, warehouse: Warehouse) -> Outcome:
     """``compare_forecasts`` on the full attribution key, with unpaid rows and small forecasts left as they are."""
     sides = sides.on_challenger_dates()
     keys = sides.choose_keys(STRICT_KEYS, FALLBACK_KEYS)
-    pairs = checkpoint(sides.pairs(keys))
+    pairs = sides.pairs(keys)
     metrics = checkpoint(compare_models(pairs))
     reports = {
         "Keys used": _listed(keys, warehouse.spark),
@@ -51,13 +87,14 @@ def compare_on_strict_keys(sides: ForecastSides, warehouse: Warehouse) -> Outcom
 
 def compare_adgroup_totals(sides: ForecastSides, warehouse: Warehouse) -> Outcome:
     """Compare the models on each ad group's total over the whole period, where daily noise cancels out."""
-    totals = checkpoint(sides.cleaned().adgroup_totals())
+    totals = checkpoint(sides.on_challenger_dates().cleaned().adgroup_totals())
     metrics = checkpoint(compare_models(totals, own_actuals=True).drop("n_pairs"))
     return _deliver(metrics, {}, {"adgroup_totals": totals, "adgroup_channel_metrics": _channels(metrics)}, warehouse)
 
 
 def audit_proceeds(sides: ForecastSides, warehouse: Warehouse) -> Outcome:
     """Find the ad-group days on which the two tables disagree about actual proceeds."""
+    sides = sides.on_challenger_dates()
     pairs = sides.cleaned().pairs().select(*discrepancies.SHOWN_DIMENSIONS, "adgroup_id", *discrepancies.ACTUAL_PAIR)
     differing = checkpoint(discrepancies.proceeds_discrepancies(pairs))
     n_pairs = sides.date_coverage().agg(total("n_complete")).scalar()
@@ -72,6 +109,7 @@ def audit_proceeds(sides: ForecastSides, warehouse: Warehouse) -> Outcome:
 
 def analyze_daily_winners(sides: ForecastSides, warehouse: Warehouse) -> Outcome:
     """Call each ad-group day a winner or a loser, in truth and by each forecast."""
+    sides = sides.on_challenger_dates()
     pairs = sides.cleaned().pairs().select("report_date", "channel_group", "adgroup_id", *winners.DAILY_INPUTS)
     verdicts = checkpoint(winners.daily_verdicts(pairs))
     exports = {
@@ -84,11 +122,23 @@ def analyze_daily_winners(sides: ForecastSides, warehouse: Warehouse) -> Outcome
 
 def analyze_adgroup_winners(sides: ForecastSides, warehouse: Warehouse) -> Outcome:
     """Call each ad group a winner or a loser over the whole period, in truth and by each forecast."""
-    verdicts = checkpoint(winners.adgroup_verdicts(sides.cleaned().adgroup_totals()))
+    verdicts = checkpoint(winners.adgroup_verdicts(sides.on_challenger_dates().cleaned().adgroup_totals()))
     exports = {"adgroup_winners": verdicts, "adgroup_winner_accuracy_by_channel": winners.accuracy_by_channel(verdicts)}
     return _deliver(verdicts, _verdict_reports(verdicts), exports, warehouse)
 
 
+def _judge_pairs(pairs: DataFrame, sides: ForecastSides, keys: Sequence[str], warehouse: Warehouse) -> Outcome:
+    """The export is the only copy of the pairs: each aggregate joins the few columns that it needs and stores none."""
+    metrics = checkpoint(compare_models(pairs).drop("n_pairs"))
+    coverage = sides.date_coverage(keys).drop("report_date")
+    reports = {
+        "Keys used": _listed(keys, warehouse.spark),
+        "Rows, nulls and pairs before and after cleaning": coverage.agg(*(F.sum(c).alias(c) for c in coverage.columns)),
+        "Differences between the sides' actuals": discrepancies.reconcile(pairs),
+    }
+    return _deliver(metrics, reports, {"model_comparison": pairs, "channel_metrics": _channels(metrics)}, warehouse)
+
+
 def _listed(keys: Sequence[str], spark: SparkSession) -> DataFrame:
     return constant_table(spark, [(key,) for key in keys], "key string")
 
@@ -108,11 +158,13 @@ def _verdict_reports(verdicts: DataFrame) -> dict[str, DataFrame]:
 def _deliver(
     result: DataFrame, reports: Mapping[str, DataFrame], exports: Mapping[str, DataFrame], warehouse: Warehouse
 ) -> Outcome:
-    """Log the reports and write the exports, all named after one moment."""
+    """Write the reports, and the exports, which are all named after one moment."""
     spark, run_at = result.sparkSession, utc_now()
 
     def export(name: str) -> tuple[str, str]:
         return name, warehouse.export_csv(exports[name], timestamped(name, run_at))
 
-    _, folders = concurrently(spark, lambda: log_reports(reports), lambda: map_concurrently(spark, export, exports))
-    return Outcome(result, reports, dict(folders))
+    published, folders = concurrently(
+        spark, lambda: publish_reports(reports, warehouse), lambda: map_concurrently(spark, export, exports)
+    )
+    return Outcome(result, published, dict(folders))

@@ -6,30 +6,45 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortvalue.columns import HORIZONS
+from cohortvalue.columns import AD_DIMENSIONS, HORIZONS, actual
 from cohortvalue.errors import InputError
-from cohortvalue.functions.dates import DateLike
-from cohortvalue.functions.frames import stack
+from cohortvalue.functions.dates import DateLike, days_before
+from cohortvalue.functions.frames import keep_columns
 from cohortvalue.operators import cohorts, revenue_mix
 from cohortvalue.operators.profiling import value_shares
-from cohortvalue.reporting import Outcome, log_reports
+from cohortvalue.reporting import Outcome, publish_reports
+from cohortvalue.runtime import cached, checkpoint
+from cohortvalue.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+_PURCHASES = ("product_name", *map(actual, HORIZONS), "first_purchase_date", "days_to_purchase")
+_PROFILED = ("user_id", "report_date", "user_type", *AD_DIMENSIONS, *_PURCHASES)
+
 
 def matured_segment_mix(signups: DataFrame, as_of: DateLike) -> DataFrame:
     """Rows and share of each segment among last year's signups that have reached each horizon."""
-    matured = stack(cohorts.matured(signups, as_of, each).withColumn("horizon", F.lit(each)) for each in HORIZONS)
-    return value_shares(matured, "user_type", by=["horizon"])
+    return _segment_mix(cohorts.matured(signups, as_of, min(HORIZONS)), as_of)
 
 
-def profile_cohorts(signups: DataFrame, as_of: DateLike | None = None) -> Outcome:
+def profile_cohorts(signups: DataFrame, as_of: DateLike | None = None, warehouse: Warehouse | None = None) -> Outcome:
     """Profile the year before ``as_of`` (default: today). The result is each segment's share of channel revenue.
 
-    Reports for which the input lacks columns are left out with a warning.
+    The year is read once for all reports. Those for which the input lacks columns are left out with a warning.
     """
     as_of = as_of or date.today()
-    matured, mix = cohorts.matured(signups, as_of, 100), matured_segment_mix(signups, as_of)
+    with cached(keep_columns(cohorts.matured(signups, as_of, min(HORIZONS)), _PROFILED)) as year:
+        matured = year.where(F.col("report_date") <= days_before(as_of, max(HORIZONS)))
+        reports = publish_reports(_reports(matured, checkpoint(_segment_mix(year, as_of))), warehouse)
+        return Outcome(checkpoint(revenue_mix.segment_shares(matured)), reports)
+
+
+def _segment_mix(year: DataFrame, as_of: DateLike) -> DataFrame:
+    reached = F.array(*(F.when(F.col("report_date") <= days_before(as_of, each), each) for each in HORIZONS))
+    return value_shares(year.withColumn("horizon", F.explode(F.array_compact(reached))), "user_type", by=["horizon"])
+
+
+def _reports(matured: DataFrame, mix: DataFrame) -> dict[str, DataFrame]:
     reports = {
         "Sizes of the matured sets": mix.groupBy("horizon").agg(F.sum("n_rows").alias("n_rows")).orderBy("horizon"),
         "Segments of the matured sets": mix.orderBy("horizon", "user_type"),
@@ -44,4 +59,4 @@ def profile_cohorts(signups: DataFrame, as_of: DateLike | None = None) -> Outcom
             reports[title] = report(matured)
         except InputError as error:
             logger.warning("Leaving out the report '%s'. %s", title, error)
-    return Outcome(revenue_mix.segment_shares(matured), log_reports(reports))
+    return reports

@@ -13,7 +13,7 @@ from cohortvalue.functions.numeric import total
 from cohortvalue.operators import rollup
 from cohortvalue.operators.prediction_checks import calibration
 from cohortvalue.operators.profiling import null_audit
-from cohortvalue.reporting import Outcome, log_reports
+from cohortvalue.reporting import Outcome, publish_reports
 from cohortvalue.runtime import checkpoint
 from cohortvalue.sources.csv_files import CsvFiles, to_day
 from cohortvalue.sources.warehouse import Warehouse, time_column, utc_now
@@ -31,7 +31,7 @@ CALIBRATED_COLUMNS = ("channel_group", "user_type", *map(actual, HORIZONS), *map
 def refresh_rollup(predictions: DataFrame, warehouse: Warehouse) -> Outcome:
     """Roll predictions up to ad group and day, audit the ratios, and replace the reporting table.
 
-    The rollup is computed in full before the old table is touched. The result is the new table, read back.
+    The rollup is written in full before the old table is touched. The result is the new table, read back.
     """
     totals = checkpoint(rollup.roll_up(predictions))
     audit = checkpoint(null_audit(totals, [name for name in rollup.RATIO_COLUMNS if name in totals.columns]))
@@ -39,7 +39,7 @@ def refresh_rollup(predictions: DataFrame, warehouse: Warehouse) -> Outcome:
         logger.warning("%s is missing in %d rows (%.2f%%)", gap.column_name, gap.n_missing, gap.missing_pct)
     table = warehouse.table(ROLLUP_TABLE)
     table.replace(totals)
-    return Outcome(table.read(totals.schema), log_reports({"Missing ratios": audit}))
+    return Outcome(table.read(totals.schema), publish_reports({"Missing ratios": audit}, warehouse))
 
 
 def export_by_date(predictions: DataFrame, warehouse: Warehouse) -> Outcome:
@@ -68,13 +68,14 @@ def ingest_files(files: CsvFiles, warehouse: Warehouse) -> Outcome:
     warehouse.table(QUARANTINE_TABLE).append(undated.withColumn("set_aside_at", time_column(utc_now())))
     counts = records.agg(F.count("day").alias("records_kept"), F.count_if(F.isnull("day")).alias("records_set_aside"))
     kept = records.where("day IS NOT NULL").withColumn("report_date", F.col("day")).drop("day")
-    return Outcome(rollup.coerce_measures(kept), _log_file_counts(files, counts))
+    return Outcome(rollup.coerce_measures(kept), _report_counts(files, counts, warehouse))
 
 
-def calibrate_files(files: CsvFiles) -> Outcome:
+def calibrate_files(files: CsvFiles, warehouse: Warehouse | None = None) -> Outcome:
     """Check the forecasts in prediction files against their actuals, whatever the records' dates."""
     records = checkpoint(rollup.coerce_measures(files.records))
-    return Outcome(calibration(records), _log_file_counts(files, records.agg(F.count("*").alias("records_read"))))
+    counts = records.agg(F.count("*").alias("records_read"))
+    return Outcome(calibration(records), _report_counts(files, counts, warehouse))
 
 
 def quarterly_deliveries(predictions: DataFrame) -> Iterator[tuple[date, DataFrame]]:
@@ -86,6 +87,6 @@ def quarterly_deliveries(predictions: DataFrame) -> Iterator[tuple[date, DataFra
         yield start, predictions.where((F.col("predicted_at") >= begin) & (F.col("predicted_at") < end))
 
 
-def _log_file_counts(files: CsvFiles, record_counts: DataFrame) -> dict[str, DataFrame]:
+def _report_counts(files: CsvFiles, record_counts: DataFrame, warehouse: Warehouse | None) -> dict[str, DataFrame]:
     files_read = files.files.agg(F.count("*")).scalar().alias("files_read")
-    return dict(log_reports({"Files and records": record_counts.select(files_read, "*")}))
+    return publish_reports({"Files and records": record_counts.select(files_read, "*")}, warehouse)

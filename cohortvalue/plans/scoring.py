@@ -14,7 +14,7 @@ from cohortvalue.models.proceeds import ModelSettings, ProceedsModel
 from cohortvalue.operators import cohorts, prediction_checks
 from cohortvalue.operators.profiling import value_shares
 from cohortvalue.operators.rollup import roll_up
-from cohortvalue.reporting import Outcome, log_reports
+from cohortvalue.reporting import Outcome, publish_reports
 from cohortvalue.runtime import checkpoint
 from cohortvalue.sources.prediction_tables import PredictionHistory, stamp
 from cohortvalue.sources.warehouse import Warehouse
@@ -26,16 +26,21 @@ BACKTEST_TABLE = "backtest_predictions"
 
 
 def forecast_day(
-    signups: DataFrame, products: DataFrame | None, day: DateLike, settings: ModelSettings = ModelSettings()
+    signups: DataFrame,
+    products: DataFrame | None,
+    day: DateLike,
+    settings: ModelSettings = ModelSettings(),
+    warehouse: Warehouse | None = None,
 ) -> Outcome:
-    """Train as of ``day`` and forecast its signups, stamped with the day and the time; nothing is stored.
+    """Train as of ``day`` and forecast its signups, stamped with the day and the time; only the reports are stored.
 
-    A day with nobody to score gives no rows. Otherwise an empty training set is an error, since it points to a gap
-    in the input.
+    A day with nobody to score gives no rows and leaves the ``warehouse`` untouched. Otherwise an empty training set is
+    an error, since it points to a gap in the input.
     """
     day = as_date(day)
     sizes = checkpoint(cohorts.window_sizes(signups, [day], settings.window_days))
-    model = ProceedsModel.fit(signups, products, day, settings, _segments_to_score(sizes, day))
+    segments = _segments_to_score(sizes, day)
+    model = ProceedsModel.fit(signups, products, day, settings, segments)
     predictions = checkpoint(stamp(model.predict(cohorts.cohort(signups, day)), day))
 
     used = cohorts.split_by_role(model.groups.assign(signups), day, settings.window_days)
@@ -44,7 +49,7 @@ def forecast_day(
         "Rows per country group": value_shares(used, COUNTRY_GROUP, by=["role"]).orderBy("role", COUNTRY_GROUP),
         "Mean forecasts": predictions.groupBy("user_type").agg(*(F.avg(name).alias(name) for name in FORECASTS)),
     }
-    return Outcome(predictions, log_reports(reports))
+    return Outcome(predictions, publish_reports(reports, warehouse if segments else None))
 
 
 def run_daily_scoring(
@@ -58,12 +63,13 @@ def run_daily_scoring(
 
     The result is what this run appended, read back. Running a day again adds a second run beside the first.
     """
-    forecast = forecast_day(signups, products, inference_date or days_before(date.today(), 1), settings)
+    day = as_date(inference_date or days_before(date.today(), 1))
+    forecast = forecast_day(signups, products, day, settings, warehouse)
     if forecast.result.isEmpty():
         return forecast
     history, delivery = PredictionHistory.within(warehouse, PREDICTIONS_TABLE), f"daily-{uuid.uuid4().hex}"
     history.append(forecast.result, delivery)
-    return Outcome(history.read(forecast.result.schema, delivery), forecast.reports)
+    return Outcome(history.read_delivery(delivery, [day], forecast.result.schema), forecast.reports)
 
 
 def forecast_adgroups(
@@ -88,7 +94,7 @@ def backtest_matured_day(
     The result is the export, read back.
     """
     day = as_date(inference_date or days_before(today or date.today(), 100))
-    forecast = forecast_day(signups, products, day, settings)
+    forecast = forecast_day(signups, products, day, settings, warehouse)
     predictions = forecast.result
     folder = warehouse.export_csv(predictions, f"predictions_{day}", replace=True)
     if append_to_table and not predictions.isEmpty():
@@ -100,7 +106,7 @@ def backtest_matured_day(
         "Statistics of the samples": prediction_checks.profile(samples).orderBy("user_type", "measure"),
     }
     exported = warehouse.read_csv(folder, predictions.schema)
-    return Outcome(exported, {**forecast.reports, **log_reports(reports)}, {"predictions": folder})
+    return Outcome(exported, {**forecast.reports, **publish_reports(reports, warehouse)}, {"predictions": folder})
 
 
 def _segments_to_score(sizes: DataFrame, day: date) -> list[str]:

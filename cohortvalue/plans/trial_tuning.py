@@ -17,7 +17,7 @@ from cohortvalue.models.trial import TRIAL_LEARNER, TrialModel
 from cohortvalue.operators import cohorts, trial_values
 from cohortvalue.operators.accuracy import error_metrics, rmse
 from cohortvalue.operators.features import TRIAL_FEATURES, FeatureEncoder
-from cohortvalue.reporting import Outcome, log_reports
+from cohortvalue.reporting import Outcome, publish_reports
 from cohortvalue.runtime import checkpoint, map_concurrently
 from cohortvalue.sources.warehouse import Warehouse, time_column, utc_now
 
@@ -68,7 +68,7 @@ def validate_trial_model(
         .join(baselines, "inference_date", "left")
         .select("inference_date", "n_train", "n_scored", *METRICS, "baseline_rmse")
     )
-    return Outcome(metrics, log_reports({"Means across the dates": metrics.agg(*_means(*METRICS, "baseline_rmse"))}))
+    return Outcome(metrics, publish_reports({"Means across the dates": metrics.agg(*_means(*METRICS, "baseline_rmse"))}))
 
 
 def search_trial_parameters(
@@ -113,7 +113,7 @@ def search_trial_parameters(
         "The winner, refitted on each date": refitted.orderBy("inference_date"),
         "The winner's means": refitted.agg(*_means(*METRICS)),
     }
-    return Outcome(ranking, log_reports(reports))
+    return Outcome(ranking, publish_reports(reports))
 
 
 def rank_combinations(parameters: DataFrame, per_date: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from cohortvalue.operators.accuracy import ERROR_INPUTS, with_errors
 from cohortvalue.operators.distributions import Distribution
 from cohortvalue.operators.pairing import FALLBACK_KEYS, ForecastSides
 from cohortvalue.plans import evaluation
-from cohortvalue.reporting import log_reports
+from cohortvalue.reporting import publish_reports
 from cohortvalue.runtime import checkpoint
 from cohortvalue.sources.readers import Inputs
 from cohortvalue.sources.warehouse import Warehouse
@@ -20,17 +20,17 @@ _VERDICTS = (*winners.VERDICTS, *winners.VERDICTS.values())
 
 def forecast_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which model forecasts paid ad-group days better, overall and per channel."""
-    return evaluation.compare_forecasts(_sides(spark, data_dir), Warehouse.scratch(spark)).result
+    return evaluation.compare_forecasts(_tables(spark, data_dir), Warehouse.scratch(spark)).result
 
 
 def strict_key_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which model forecasts better on the full attribution key, keeping unpaid rows and small forecasts."""
-    return evaluation.compare_on_strict_keys(_sides(spark, data_dir), Warehouse.scratch(spark)).result
+    return evaluation.compare_on_strict_keys(_tables(spark, data_dir), Warehouse.scratch(spark)).result
 
 
 def adgroup_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which model forecasts ad groups' totals over the whole period better, overall and per channel."""
-    return evaluation.compare_adgroup_totals(_sides(spark, data_dir), Warehouse.scratch(spark)).result
+    return evaluation.compare_adgroup_totals(_tables(spark, data_dir), Warehouse.scratch(spark)).result
 
 
 def comparison_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def comparison_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def comparison_key_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the tables overlap on each candidate key, and how many rows a join on it would make."""
-    return _sides(spark, data_dir).on_challenger_dates().key_overlap()
+    return _sides(spark, data_dir).key_overlap()
 
 
 def comparison_fallback_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +79,7 @@ def actuals_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def proceeds_discrepancy_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ad-group days on which the tables' actual proceeds differ by more than 1%."""
-    return evaluation.audit_proceeds(_sides(spark, data_dir), Warehouse.scratch(spark)).result
+    return evaluation.audit_proceeds(_tables(spark, data_dir), Warehouse.scratch(spark)).result
 
 
 def discrepancy_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +91,7 @@ def discrepancy_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the tables disagree about actual proceeds: by channel, by network and by day."""
     differing = _differing(spark, data_dir, *discrepancies.DIMENSIONS.values())
     breakdown = checkpoint(discrepancies.breakdown(differing, WEIGHTED))
-    log_reports({"Differences in actual proceeds": rounded(breakdown).orderBy(F.desc("n_rows"), "group_value")})
+    publish_reports({"Differences in actual proceeds": rounded(breakdown).orderBy(F.desc("n_rows"), "group_value")})
     return breakdown
 
 
@@ -107,13 +107,13 @@ def discrepancy_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_winner_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ad-group day as a winner or a loser by net return, in truth and by each forecast."""
-    verdicts = evaluation.analyze_daily_winners(_sides(spark, data_dir), Warehouse.scratch(spark)).result
+    verdicts = evaluation.analyze_daily_winners(_tables(spark, data_dir), Warehouse.scratch(spark)).result
     return verdicts.select("report_date", "channel_group", "adgroup_id", *_VERDICTS)
 
 
 def adgroup_winner_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ad group as a winner or a loser over the whole period, in truth and by each forecast."""
-    verdicts = evaluation.analyze_adgroup_winners(_sides(spark, data_dir), Warehouse.scratch(spark)).result
+    verdicts = evaluation.analyze_adgroup_winners(_tables(spark, data_dir), Warehouse.scratch(spark)).result
     return verdicts.select("adgroup_id", "channel_group", *_VERDICTS)
 
 
@@ -144,9 +144,13 @@ def roi_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     return winners.return_histograms(_verdicts(spark, data_dir), WEIGHTED)
 
 
-def _sides(spark: SparkSession, data_dir: str) -> ForecastSides:
+def _tables(spark: SparkSession, data_dir: str) -> ForecastSides:
     inputs = Inputs(spark, data_dir)
-    return ForecastSides.of(inputs.challenger(), inputs.incumbent())
+    return ForecastSides.of(inputs.challenger(keep_nan=True), inputs.incumbent(keep_nan=True))
+
+
+def _sides(spark: SparkSession, data_dir: str) -> ForecastSides:
+    return _tables(spark, data_dir).on_challenger_dates()
 
 
 def _differing(spark: SparkSession, data_dir: str, *dimensions: str) -> DataFrame:

@@ -14,7 +14,7 @@ from cohortvalue.operators.oversampling import Minority, balance_classes
 from cohortvalue.operators.purchase_classes import PurchaseClasses
 from cohortvalue.plans import model_selection
 from cohortvalue.queries.defaults import SCORING_DAY
-from cohortvalue.reporting import log_reports
+from cohortvalue.reporting import publish_reports
 from cohortvalue.runtime import checkpoint, map_concurrently
 from cohortvalue.sources.readers import Inputs
 
@@ -53,7 +53,7 @@ def trial_outlier_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trial's robust distance from the bulk, with the furthest 1% flagged; ``without_outliers`` drops those."""
     flagged = model_selection.flag_unusual_trials(in_segment(Inputs(spark, data_dir).signups(), TRIAL))
     flags = checkpoint(flagged.select("user_id", "report_date", "converted", "distance", "is_outlier"))
-    log_reports({"Trials before and after outlier removal": model_selection.outlier_effect(flags)})
+    publish_reports({"Trials before and after outlier removal": model_selection.outlier_effect(flags)})
     return flags
 
 

@@ -12,9 +12,9 @@ from cohortvalue.models.trial import TrialModel, forecast_summary
 from cohortvalue.operators.bounds import count_repairs
 from cohortvalue.operators.cohorts import TRAINING_WINDOW_DAYS, SegmentRun
 from cohortvalue.operators.multipliers import RATIO
-from cohortvalue.plans import backfill, benchmarks, model_selection, scoring, trial_tuning
+from cohortvalue.plans import backfill, benchmarks, evaluation, model_selection, scoring, trial_tuning
 from cohortvalue.queries.defaults import BACKFILL_DATES, EXTRACT_DAY, HOLDOUT_DATES, MONTHLY_DATES, SCORING_DAY
-from cohortvalue.reporting import log_reports
+from cohortvalue.reporting import publish_reports
 from cohortvalue.runtime import checkpoint
 from cohortvalue.sources.readers import Inputs
 from cohortvalue.sources.warehouse import Warehouse
@@ -48,7 +48,7 @@ def lag_payer_forecast(spark: SparkSession, data_dir: str, day: DateLike = SCORI
     inputs = Inputs(spark, data_dir)
     run = SegmentRun.of(inputs.signups(), LAG_PAYER, day)
     scored = checkpoint(LagPayerModel(inputs.products()).fit(run.training[8], run.training[100]).predict(run.cohort))
-    log_reports({"Forecasts that needed repair": count_repairs(scored)})
+    publish_reports({"Forecasts that needed repair": count_repairs(scored)})
     return scored.select("user_id", COUNTRY_GROUP, "purchase_probability_d8", "purchase_probability_d100", *FORECASTS)
 
 
@@ -96,6 +96,13 @@ def monthly_backfill_report(spark: SparkSession, data_dir: str, dates: Iterable[
     return outcome.result.drop("position")
 
 
+def backfill_evaluation(spark: SparkSession, data_dir: str, dates: Iterable[DateLike] = BACKFILL_DATES) -> DataFrame:
+    """The models against the incumbent on past days: backfilled, rolled up to ad groups and paired, with errors."""
+    inputs = Inputs(spark, data_dir)
+    tables = (inputs.signups(), inputs.products(), inputs.incumbent(keep_nan=True))
+    return evaluation.evaluate_backfill(*tables, Warehouse.scratch(spark), dates).result
+
+
 def trial_holdout_validation(
     spark: SparkSession, data_dir: str, dates: Iterable[DateLike] = HOLDOUT_DATES
 ) -> DataFrame:
@@ -117,5 +124,5 @@ def model_family_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def _forecast_trials(model: TrialModel, signups: DataFrame, day: DateLike) -> DataFrame:
     run = SegmentRun.of(signups, TRIAL, day)
     scored = checkpoint(model.fit(run.training[8]).predict(run.cohort))
-    log_reports({"Conversion probabilities": forecast_summary(scored)})
+    publish_reports({"Conversion probabilities": forecast_summary(scored)})
     return scored

@@ -8,7 +8,7 @@ from cohortvalue.operators.accuracy import error_metrics
 from cohortvalue.operators.rollup import performance_by_run_date
 from cohortvalue.plans import publishing
 from cohortvalue.plans.scoring import PREDICTIONS_TABLE
-from cohortvalue.reporting import log_reports
+from cohortvalue.reporting import publish_reports
 from cohortvalue.runtime import checkpoint
 from cohortvalue.sources.prediction_tables import LatestPredictions, PredictionHistory
 from cohortvalue.sources.readers import Inputs
@@ -33,7 +33,7 @@ def calibration_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_bounds_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored forecast, repaired if it was negative or a late payer's shrank over time."""
     repaired = bounds.repair_stored_forecasts(Inputs(spark, data_dir).predictions())
-    log_reports({"Forecasts that needed repair": bounds.count_repairs(repaired)})
+    publish_reports({"Forecasts that needed repair": bounds.count_repairs(repaired)})
     identity = ("user_id", "inference_date", "user_type")
     return repaired.select(*identity, "eur_proceeds_d0", *FORECASTS, *bounds.REPAIR_FLAGS)
 
@@ -68,7 +68,7 @@ def prediction_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thirty predictions of each segment, to inspect by eye."""
     samples = checkpoint(prediction_checks.segment_samples(Inputs(spark, data_dir).predictions()))
-    log_reports({"Statistics of the samples": prediction_checks.profile(samples).orderBy("user_type", "measure")})
+    publish_reports({"Statistics of the samples": prediction_checks.profile(samples).orderBy("user_type", "measure")})
     return samples
 
 

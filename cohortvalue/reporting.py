@@ -1,6 +1,7 @@
-"""What a job hands back, and how its reports reach the log."""
+"""What a job hands back, and how its reports are delivered."""
 
 import logging
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -8,10 +9,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from cohortvalue.runtime import map_concurrently
+from cohortvalue.sources.warehouse import Warehouse, timestamped, utc_now
 
 logger = logging.getLogger(__name__)
 
-LOGGED_ROWS = 100
+REPORTS_FOLDER = "reports"
+PREVIEW_ROWS = 100
 
 
 @dataclass(frozen=True)
@@ -23,18 +26,31 @@ class Outcome:
     exports: Mapping[str, str] = field(default_factory=dict)
 
 
-def log_reports(reports: Mapping[str, DataFrame]) -> Mapping[str, DataFrame]:
-    """Write each report to the log as a table and return the reports, which stay whole however little is shown."""
-    if reports:
-        spark = next(iter(reports.values())).sparkSession
-        for title, text in zip(reports, map_concurrently(spark, _render, reports.values())):
-            logger.info("%s\n%s", title, text)
-    return reports
+def publish_reports(reports: Mapping[str, DataFrame], warehouse: Warehouse | None = None) -> dict[str, DataFrame]:
+    """Write each report whole, as Parquet, to ``reports/<title>_<time>``, and return them as read back.
 
+    Without a ``warehouse`` they go to a new folder inside the shared one. The log gets each path and a preview.
+    """
+    if not reports:
+        return {}
+    spark, run_at = next(iter(reports.values())).sparkSession, utc_now()
+    folder = (warehouse or Warehouse.scratch(spark)).path(REPORTS_FOLDER)
 
-def _render(report: DataFrame) -> str:
-    rows = report.take(LOGGED_ROWS + 1)
-    if not rows:
-        return "(no rows)"
-    text = pd.DataFrame(rows[:LOGGED_ROWS], columns=report.columns).to_string(index=False, max_colwidth=120)
-    return text if len(rows) <= LOGGED_ROWS else f"{text}\n(first {LOGGED_ROWS} rows)"
+    def publish(title: str) -> tuple[str, DataFrame]:
+        name = "_".join(re.findall("[a-z0-9]+", title.lower().replace("'", "")))
+        path = f"{folder}/{timestamped(name, run_at)}"
+        reports[title].write.parquet(path)
+        written = spark.read.schema(reports[title].schema).parquet(path)
+        log_preview(f"{title}, in {path}", written)
+        return title, written
+
+    return dict(map_concurrently(spark, publish, reports))
+
+
+def log_preview(heading: str, table: DataFrame) -> None:
+    """Show the start of a table that is stored elsewhere. Nothing is computed unless the log listens."""
+    if logger.isEnabledFor(logging.INFO):
+        rows = table.take(PREVIEW_ROWS + 1)
+        text = pd.DataFrame(rows[:PREVIEW_ROWS], columns=table.columns).to_string(index=False, max_colwidth=120)
+        note = f"\n(a preview of {PREVIEW_ROWS} rows)" if len(rows) > PREVIEW_ROWS else ""
+        logger.info("%s\n%s%s", heading, text if rows else "(no rows)", note)

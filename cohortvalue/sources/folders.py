@@ -1,5 +1,7 @@
 """Listing and renaming on any file system that Spark can read."""
 
+from collections.abc import Iterable
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -24,15 +26,33 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def existing_names(spark: SparkSession, folder: str, names: Iterable[str]) -> list[str]:
+    """Those of ``names`` that are in a folder, found without listing it."""
+    file_system, location = _locate(spark, folder)
+    return [name for name in names if file_system.exists(location.suffix(f"/{name}"))]
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
-    """Give a file or folder a name that is not yet taken."""
-    file_system, origin = _locate(spark, source)
-    _, destination = _locate(spark, target)
-    if file_system.exists(destination):
-        raise FileExistsError(target)
+    """Give a file or folder a path that is not yet taken."""
+    (file_system, origin), (_, destination) = _locate(spark, source), _locate(spark, target)
     file_system.mkdirs(destination.getParent())
+    _rename(file_system, origin, destination)
+
+
+def move_names(spark: SparkSession, source: str, target: str, names: Iterable[str]) -> None:
+    """Move entries of one folder, each by a rename, into another that does not have them yet."""
+    (file_system, origin), (_, destination) = _locate(spark, source), _locate(spark, target)
+    for number, name in enumerate(names):
+        if number == 0:
+            file_system.mkdirs(destination)
+        _rename(file_system, origin.suffix(f"/{name}"), destination.suffix(f"/{name}"))
+
+
+def _rename(file_system: JavaObject, origin: JavaObject, destination: JavaObject) -> None:
+    if file_system.exists(destination):
+        raise FileExistsError(destination.toString())
     if not file_system.rename(origin, destination):
-        raise OSError(f"Could not rename {source} to {target}.")
+        raise OSError(f"Could not rename {origin} to {destination}.")
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

@@ -1,5 +1,6 @@
 """The two ways to store scoring runs: keep every run, or keep only the newest run of each date."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -36,14 +37,18 @@ class PredictionHistory:
         """Add stamped predictions with all their columns, creating the table if absent."""
         self.table.replace_partitions(predictions.withColumn("delivery", F.lit(delivery)))
 
-    def read(self, schema: StructType | None = None, delivery: str | None = None) -> DataFrame:
-        """All stored predictions, or those of one delivery."""
-        stored = self.table.read(schema and StructType(list(schema)).add("delivery", "string"))
-        return (stored if delivery is None else stored.where(F.col("delivery") == delivery)).drop("delivery")
+    def read(self, schema: StructType | None = None) -> DataFrame:
+        """All stored predictions."""
+        return self.table.read(schema and _with_delivery(schema)).drop("delivery")
+
+    def read_delivery(self, delivery: str, days: Iterable[date], schema: StructType) -> DataFrame:
+        """What one delivery stored for the given dates. No other date's files are listed."""
+        stored = self.table.read_partitions(days, _with_delivery(schema))
+        return stored.where(F.col("delivery") == delivery).drop("delivery")
 
-    def dates(self, delivery: str) -> set[date]:
-        """The dates that a delivery has completed."""
-        stored = self.read(StructType.fromDDL("inference_date date"), delivery)
+    def dates(self, delivery: str, days: Iterable[date]) -> set[date]:
+        """Those of the given dates that a delivery has completed."""
+        stored = self.read_delivery(delivery, days, StructType.fromDDL("inference_date date"))
         return {row.inference_date for row in stored.distinct().collect()}
 
 
@@ -76,3 +81,7 @@ class LatestPredictions:
     def read(self, schema: StructType | None = None) -> DataFrame:
         """The newest run of every date."""
         return self.table.read(schema)
+
+
+def _with_delivery(schema: StructType) -> StructType:
+    return StructType(list(schema)).add("delivery", "string")

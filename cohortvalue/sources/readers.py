@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cohortvalue.sources import schemas
 from cohortvalue.sources.csv_files import CsvFiles, read_csv_archive, read_csv_folder
-from cohortvalue.sources.warehouse import path_exists
+from cohortvalue.sources.folders import path_exists
 
 
 def purchasable_products(price_list: DataFrame) -> DataFrame:
@@ -28,11 +28,11 @@ class Inputs:
     location: str
     in_catalog: bool = False
 
-    def read(self, name: str, schema: schemas.Schema) -> DataFrame:
+    def read(self, name: str, schema: schemas.Schema, keep_nan: bool = False) -> DataFrame:
         """Read any table by name."""
         if self.in_catalog:
-            return schemas.conform(self.spark.read.table(f"{self.location}.{name}"), schema)
-        return schemas.conform(self.spark.read.parquet(f"{self.location}/{name}.parquet"), schema)
+            return schemas.conform(self.spark.read.table(f"{self.location}.{name}"), schema, keep_nan)
+        return schemas.conform(self.spark.read.parquet(f"{self.location}/{name}.parquet"), schema, keep_nan)
 
     def signups(self) -> DataFrame:
         """One row per signup, with attribution, early use, spend and cumulative proceeds."""
@@ -46,13 +46,13 @@ class Inputs:
         """User-level forecasts that earlier scoring runs stored."""
         return self.read("stored_predictions", schemas.PREDICTIONS)
 
-    def challenger(self) -> DataFrame:
+    def challenger(self, keep_nan: bool = False) -> DataFrame:
         """Daily ad-group figures of the candidate model."""
-        return self.read("challenger_forecasts", schemas.CHALLENGER)
+        return self.read("challenger_forecasts", schemas.CHALLENGER, keep_nan)
 
-    def incumbent(self) -> DataFrame:
+    def incumbent(self, keep_nan: bool = False) -> DataFrame:
         """Daily ad-group figures of the forecast in use."""
-        return self.read("incumbent_forecasts", schemas.INCUMBENT)
+        return self.read("incumbent_forecasts", schemas.INCUMBENT, keep_nan)
 
     def prediction_files(self, columns: Sequence[str]) -> CsvFiles:
         """Exported predictions: the CSV files in the sub-folder ``prediction_files``, else the archive of that name."""

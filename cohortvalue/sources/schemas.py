@@ -76,25 +76,22 @@ def ddl(schema: Schema) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in schema.items())
 
 
-def conform(rows: DataFrame, schema: Schema) -> DataFrame:
+def conform(rows: DataFrame, schema: Schema, keep_nan: bool = False) -> DataFrame:
     """Lower-case the column names, bring declared columns to their types and turn NaN into null.
 
     Unreadable numbers become null, but an unreadable date stops the job, since its row would silently fall out of
     every window. Undeclared columns pass through, and columns that already conform are left alone, so filters on
-    them still reach the scan.
+    them still reach the scan. For doubles that takes ``keep_nan``, with which the caller filters first and cleans later.
     """
     rows = rows.toDF(*(name.lower() for name in rows.columns))
     found = {name: kind for name, kind in rows.dtypes if name in schema}
-    return rows.withColumns(
-        {name: _as_type(name, schema[name]) for name, kind in found.items() if kind != schema[name] or kind == "double"}
-    )
+    rows = rows.withColumns({name: _as_type(name, schema[name]) for name, kind in found.items() if kind != schema[name]})
+    return rows if keep_nan else rows.withColumns({name: without_nan(name) for name in found if schema[name] == "double"})
 
 
 def _as_type(name: str, kind: str) -> Column:
     raw = F.col(name)
     value = raw.try_cast(kind)
-    if kind == "double":
-        return without_nan(value)
     if kind in ("date", "timestamp_ntz"):
         complaint = F.concat(F.lit(f"Cannot read {name} as a {kind}: "), raw.cast("string"))
         return F.when(value.isNull() & raw.isNotNull(), F.raise_error(complaint)).otherwise(value)

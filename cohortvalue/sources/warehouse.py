@@ -4,14 +4,14 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
 
-from py4j.java_gateway import JavaObject
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortvalue.errors import InputError
 from cohortvalue.functions.frames import constant_table
 from cohortvalue.runtime import new_folder
+from cohortvalue.sources import folders
 
 # Standard CSV: inner quotes are doubled, backslashes and outer spaces are ordinary text, times keep microseconds.
 CSV_DIALECT = {
@@ -23,8 +23,6 @@ CSV_DIALECT = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
-_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-
 
 def utc_now() -> datetime:
     """The current time in UTC, without a zone, as runs are stamped."""
@@ -41,12 +39,6 @@ def timestamped(name: str, run_at: datetime) -> str:
     return f"{name}_{run_at:%Y%m%d_%H%M%S_%f}"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on any file system that Spark can read."""
-    file_system, location = _locate(spark, path)
-    return file_system.exists(location)
-
-
 @dataclass(frozen=True)
 class Table:
     """A Parquet table in a folder, also registered in the catalog when it has a ``catalog_name``."""
@@ -58,7 +50,7 @@ class Table:
 
     def exists(self) -> bool:
         """Whether anything was ever written to the table."""
-        return path_exists(self.spark, self.path)
+        return folders.path_exists(self.spark, self.path)
 
     def read(self, schema: StructType | None = None) -> DataFrame:
         """Read the table. Given a ``schema``, a table that is absent or has no files yet reads as empty."""
@@ -70,23 +62,34 @@ class Table:
 
     def read_partitions(self, values: Iterable[date], schema: StructType) -> DataFrame:
         """Read the given values of the first partition column, without listing the rest of the table."""
-        folders = (f"{self.path}/{self.partition_by[0]}={value}" for value in values)
-        present = [folder for folder in folders if path_exists(self.spark, folder)]
+        names = (f"{self.partition_by[0]}={value}" for value in values)
+        present = [f"{self.path}/{name}" for name in folders.existing_names(self.spark, self.path, names)]
         if not present:
             return constant_table(self.spark, [], schema)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*present).select(*schema.names)
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``, creating the table if absent."""
-        self._save(rows, "append")
+        partitioned_writer(rows, self.partition_by).parquet(self.path, "append")
+        self._register(rows)
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table, creating it if absent."""
-        self._save(rows, "overwrite", partitionOverwriteMode="static", **_MARK_SUCCESS)
+        """Make ``rows`` the whole table, creating it if absent. If that fails, the old table stays.
 
-    def was_replaced_with(self, partition: str) -> bool:
-        """Whether the last ``replace`` ran to its end and wrote the given ``column=value`` partition."""
-        return all(path_exists(self.spark, f"{self.path}/{name}") for name in ("_SUCCESS", partition))
+        The new version is written beside the table and then renamed into its place. The old one is kept in
+        ``<table>.versions``, which nothing reads; expire it as you see fit.
+        """
+        now = utc_now()
+        incoming, replaced = (f"{self.path}.versions/{timestamped(name, now)}" for name in ("incoming", "replaced"))
+        partitioned_writer(rows, self.partition_by).parquet(incoming)
+        if existed := self.exists():
+            folders.rename(self.spark, self.path, replaced)
+        try:
+            folders.rename(self.spark, incoming, self.path)
+        finally:
+            if existed and not self.exists():
+                folders.rename(self.spark, replaced, self.path)
+        self._register(rows, is_whole=True)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Write the partitions that occur in ``rows`` and leave the others, creating the table if absent.
@@ -94,24 +97,44 @@ class Table:
         Spark stages the files out of sight and moves each partition in as a whole, so on a file system with atomic
         renames no reader sees half of one.
         """
-        self._save(rows, "overwrite", partitionOverwriteMode="dynamic")
+        writer = partitioned_writer(rows, self.partition_by).option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, "overwrite")
+        self._register(rows)
 
-    def _save(self, rows: DataFrame, mode: str, **options: str) -> None:
-        _partitioned_writer(rows, self.partition_by).options(**options).parquet(self.path, mode)
-        if self.catalog_name:
-            self._register(rows.schema)
+    def adopt_partitions(self, staged: str, replaced: str, schema: StructType) -> None:
+        """Rename the partitions of the folder ``staged`` into the table, and those they displace into ``replaced``.
 
-    def _register(self, schema: StructType) -> None:
-        layout = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
-        columns = schema.toNullable().toDDL()
+        After a stop, the same call finishes the work.
+        """
+        prefix = f"{self.partition_by[0]}="
+        names = [name for name in folders.list_names(self.spark, staged) if name.startswith(prefix)]
+        # Once the partitions have moved, a repeated call would no longer know which to register.
+        if self.catalog_name:
+            self._register(Table(self.spark, staged).read(schema))
+        folders.move_names(self.spark, self.path, replaced, folders.existing_names(self.spark, self.path, names))
+        folders.move_names(self.spark, staged, self.path, names)
+        if self.catalog_name:
+            self.spark.catalog.refreshTable(self.catalog_name)
+
+    def _register(self, written: DataFrame, is_whole: bool = False) -> None:
+        """Tell the catalog of the table and of the partitions just written."""
+        if not self.catalog_name:
+            return
+        keys, name = self.partition_by, {"name": self.catalog_name}
+        is_new = not self.spark.catalog.tableExists(self.catalog_name)
+        layout = f"PARTITIONED BY ({', '.join(keys)})" if keys else ""
+        columns = written.schema.toNullable().toDDL()
         # The catalog would read a relative path from its own folder, not from where the files were written.
-        file_system, location = _locate(self.spark, self.path)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({columns}) USING parquet {layout} LOCATION :path",
-            args={"name": self.catalog_name, "path": file_system.makeQualified(location).toString()},
+            args={**name, "path": folders.qualified(self.spark, self.path)},
         )
-        if self.partition_by:
-            self.spark.sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", args={"name": self.catalog_name})
+        if keys and (is_whole or is_new) and self.exists():
+            self.spark.sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", args=name)
+        if keys and not is_whole:
+            partitions = written.select(*(F.col(key).cast("string") for key in keys)).distinct().collect()
+            if added := " ".join(map(_partition_spec, partitions)):
+                self.spark.sql(f"ALTER TABLE IDENTIFIER(:name) ADD IF NOT EXISTS {added}", args=name)
         self.spark.catalog.refreshTable(self.catalog_name)
 
 
@@ -147,7 +170,7 @@ class Warehouse:
         column gets a sub-folder, and only the values that ``rows`` holds are replaced.
         """
         folder = self.path(f"exports/{name}")
-        writer = _partitioned_writer(rows, [split_by] if split_by else []).options(**CSV_DIALECT)
+        writer = partitioned_writer(rows, [split_by] if split_by else []).options(**CSV_DIALECT)
         writer.option("partitionOverwriteMode", "dynamic").csv(folder, mode="overwrite" if replace else "error")
         return folder
 
@@ -157,15 +180,15 @@ class Warehouse:
         return reader.csv(folder, multiLine=True, mode="FAILFAST").select(*schema.names)
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    """Hadoop's file system and path object for a location."""
-    context = spark.sparkContext
-    location = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(context._jsc.hadoopConfiguration()), location
-
-
-def _partitioned_writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
+def partitioned_writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
     """Rebalancing gathers a small partition into one file and splits a large one over many tasks."""
     if not partition_by:
         return rows.write
     return rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+
+
+def _partition_spec(partition: Row) -> str:
+    def literal(value: str | None) -> str:
+        return "NULL" if value is None else "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+    return f"PARTITION ({', '.join(f'{key} = {literal(value)}' for key, value in partition.asDict().items())})"

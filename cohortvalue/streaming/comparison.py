@@ -1,7 +1,8 @@
 """Monitor the challenger against the incumbent, day by day, as both tables receive rows.
 
 A row's partner may come at any later time, so a stream-to-stream join would have to keep both tables in its state
-store for good. Arrivals are kept in a date-partitioned table instead, and each batch re-pairs the days it touches.
+store for good. Arrivals are kept in a date-partitioned table instead. Each batch compacts the days that it touches,
+so that they do not gain a file per batch, and pairs them again.
 """
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,6 @@ from cohortvalue.functions.frames import stack
 from cohortvalue.functions.weights import WEIGHTED
 from cohortvalue.operators.accuracy import ERROR_INPUTS, compare_by_day, with_errors
 from cohortvalue.operators.pairing import ADGROUP_KEYS, CHALLENGER_MEASURES, INCUMBENT_MEASURES, ForecastSides
-from cohortvalue.sources.warehouse import Table
 from cohortvalue.streaming.live_tables import LiveTable, StreamTarget
 
 _DAILY_COMPARISON = (
@@ -24,15 +24,14 @@ _DAILY_COMPARISON = (
 
 def monitor_forecasts(challenger: DataFrame, incumbent: DataFrame, target: StreamTarget) -> LiveTable:
     """Keep each day's mean errors and wins current, whichever side's rows arrive first and however late."""
-    arrivals = Table(target.warehouse.spark, target.private_path("arrivals"), partition_by=("period", "batch"))
+    arrivals = target.private_target("arrivals")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumns({"period": target.period_of("report_date"), "batch": F.lit(batch_id)})
-        arrivals.replace_partitions(batch)
-        touched = batch.select("period", "report_date").distinct().collect()
+        touched = batch.select(target.period_of("report_date").alias("period"), "report_date").distinct().collect()
         periods = {row.period for row in touched}
         is_touched = is_any_of("report_date", (row.report_date for row in touched))
-        known = arrivals.read_partitions(periods, batch.schema).where(is_touched)
+        arrivals.upsert(batch, periods, batch_id, lambda stored, fresh: stored.unionByName(fresh))
+        known = arrivals.read(batch.schema, periods).where(is_touched)
         pairs = _paired_columns(known.where("is_new"), known.where("NOT is_new")).weighted_pairs(ERROR_INPUTS)
         days = compare_by_day(with_errors(pairs), WEIGHTED)
         target.upsert(days, periods, batch_id, lambda stored, fresh: stored.where(~is_touched).unionByName(fresh))

@@ -6,7 +6,7 @@ partitions that it touches.
 """
 
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from cohortvalue.sources.warehouse import Table, Warehouse
+from cohortvalue.sources import folders
+from cohortvalue.sources.warehouse import Table, Warehouse, partitioned_writer, timestamped, utc_now
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -37,18 +40,23 @@ class StreamTarget:
     """Where a stream writes. Starting a stream again with the same target resumes it.
 
     With an ``interval`` such as ``"5 minutes"`` the stream runs until stopped; without one it works off what has
-    arrived and ends. ``period`` (day, week, month, ...) is the span of dates per partition of a merged table.
+    arrived and ends. ``period`` (day, week, month, ...) is the span of dates per partition of a merged table, and so
+    the least that a late row rewrites. Longer periods suit small tables whose batches touch many days.
     """
 
     warehouse: Warehouse
     name: str
     interval: str | None = None
-    period: str = "month"
+    period: str = "day"
 
     def private_path(self, part: str) -> str:
         """A folder for the stream's own bookkeeping."""
         return self.warehouse.path(f"streams/{self.name}/{part}")
 
+    def private_target(self, name: str) -> "StreamTarget":
+        """A further table that the stream keeps for itself."""
+        return replace(self, warehouse=Warehouse(self.warehouse.spark, self.private_path("tables")), name=name)
+
     def period_of(self, date_column: str) -> Column:
         """The first day of the partition that a date belongs to."""
         return F.date_trunc(self.period, date_column).cast("date")
@@ -66,19 +74,22 @@ class StreamTarget:
     def upsert(self, changes: DataFrame, periods: Iterable[date], batch_id: int, merge: Merge) -> None:
         """Replace ``periods`` by ``merge(their stored rows, changes)``. The first column of ``changes`` is its date.
 
-        The merged partitions are first written aside in full. A batch that is repeated after a stop finds them there
-        and only publishes them again, so it is never merged twice, however far it had come.
+        The merged partitions are written once, aside and in full, and then renamed into the table. A batch that is
+        repeated after a stop finds them there and only finishes the renames, so it is never merged twice. The old
+        partitions are kept in the stream's ``replaced`` folder, which nothing reads; expire it as you see fit.
         """
-        schema = _with_period(changes.schema)
-        pending = Table(self.warehouse.spark, self.private_path("pending"), partition_by=("batch", "period"))
-        if not pending.was_replaced_with(f"batch={batch_id}"):
-            merged = merge(self._table().read_partitions(periods, schema).drop("period"), changes)
-            pending.replace(merged.withColumns({"period": self.period_of(schema.names[0]), "batch": F.lit(batch_id)}))
-        self._table().replace_partitions(pending.read(schema))
-
-    def read(self, schema: StructType) -> DataFrame:
-        """The rows that ``upsert`` has published."""
-        return self._table().read(_with_period(schema)).drop("period")
+        pending = self.private_path(f"pending/batch-{batch_id}")
+        replaced = self.private_path(timestamped(f"replaced/batch-{batch_id}", utc_now()))
+        if not folders.path_exists(self.warehouse.spark, f"{pending}/_SUCCESS"):
+            merged = merge(self.read(changes.schema, periods), changes)
+            writer = partitioned_writer(merged.withColumn("period", self.period_of(changes.columns[0])), ["period"])
+            writer.options(partitionOverwriteMode="static", **_MARK_SUCCESS).parquet(pending, "overwrite")
+        self._table().adopt_partitions(pending, replaced, _with_period(changes.schema))
+
+    def read(self, schema: StructType, periods: Iterable[date] | None = None) -> DataFrame:
+        """The rows that ``upsert`` has published, or only those of some periods."""
+        table, schema = self._table(), _with_period(schema)
+        return (table.read(schema) if periods is None else table.read_partitions(periods, schema)).drop("period")
 
     def _table(self) -> Table:
         return self.warehouse.table(self.name, partition_by=["period"])

@@ -1,8 +1,11 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
 from cohortvalue import cli
+from cohortvalue.operators.pairing import ForecastSides
 from cohortvalue.plans import publishing
 from tests.support import assert_rows
 
@@ -28,3 +31,11 @@ def test_a_rollup_can_read_the_input_or_an_output_table(inputs, warehouse):
 def test_unusable_arguments_end_with_a_plain_message(inputs, warehouse):
     with pytest.raises(SystemExit, match="error: Give either a list of dates"):
         cli.main(["backfill", inputs.location, warehouse.root, "--first", "2025-01-01"])
+
+
+def test_a_rollup_of_ones_own_can_be_evaluated_and_the_result_is_stored(spark, inputs, warehouse):
+    cli.main(["rollup", inputs.location, warehouse.root])
+    cli.main(["evaluate", inputs.location, warehouse.root, "--from-table", publishing.ROLLUP_TABLE])
+    (folder,) = Path(warehouse.path("reports")).glob("result_of_evaluate_*")
+    pairs = ForecastSides.of(warehouse.table(publishing.ROLLUP_TABLE).read(), inputs.incumbent()).cleaned().pairs()
+    assert spark.read.parquet(str(folder)).where("scope = 'overall'").first().n_rows == pairs.count() > 0

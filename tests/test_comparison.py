@@ -5,6 +5,7 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from cohortvalue.errors import InputError
 from cohortvalue.functions.frames import constant_table
@@ -12,8 +13,9 @@ from cohortvalue.operators import discrepancies, winners
 from cohortvalue.operators.accuracy import compare_models, error_metrics
 from cohortvalue.operators.pairing import ADGROUP_KEYS, FALLBACK_KEYS, STRICT_KEYS, ForecastSides
 from cohortvalue.plans import evaluation
+from cohortvalue.queries.comparison import comparison_pairs
 from cohortvalue.sources import schemas
-from tests.support import DAY, assert_rows, days_ago, table
+from tests.support import DAY, assert_rows, days_ago, physical_plan, table
 
 
 def new(adgroup, actual=10.0, forecast=12.0, spend=100.0, **more):
@@ -146,3 +148,23 @@ def test_the_audit_exports_daily_statistics_to_two_places(sides, warehouse):
     outcome = evaluation.audit_proceeds(sides([new("a", 10.125), new("b")], [prod("a"), prod("b")]), warehouse)
     assert_rows(outcome.reports["Pairs whose proceeds differ"], [(2, 1, 50)])
     assert [row["mean_diff"] for row in exported_rows(outcome.exports["daily_differences"])] == ["0.12"]
+
+
+def test_money_and_date_filters_reach_the_scans(spark, data_dir):
+    pushed = " ".join(line for line in physical_plan(comparison_pairs(spark, data_dir)).splitlines() if "Pushed" in line)
+    assert "GreaterThan(total_spend,0.0)" in pushed
+    assert "IsNotNull(eur_exp_proceeds_d8)" in pushed and "In(report_date" in pushed
+
+
+def test_whole_tables_without_a_common_ad_group_are_compared_on_the_lenient_keys(spark, inputs, warehouse):
+    renumbered = inputs.challenger().withColumn("adgroup_id", F.concat_ws("-", F.lit("new"), "adgroup_id"))
+    both = ForecastSides.of(renumbered, inputs.incumbent())
+    outcome = evaluation.compare_forecasts(both, warehouse)
+    assert_rows(outcome.reports["Keys used"], [(key,) for key in FALLBACK_KEYS])
+
+    cleaned = both.cleaned()
+    pairs = cleaned.new.toPandas().merge(cleaned.prod.toPandas(), on=FALLBACK_KEYS)
+    errors = [(pairs[f"forecast_{model}"] - pairs.actual_new).abs() for model in ("new", "prod")]
+    overall = outcome.result.where("scope = 'overall'").select("n_rows", "mae_new", "mae_prod", "n_new_better")
+    assert_rows(overall, [(len(pairs), errors[0].mean(), errors[1].mean(), int((errors[0] < errors[1]).sum()))])
+    assert len(exported_rows(outcome.exports["model_comparison"])) == len(pairs)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cohortvalue import runtime
 from cohortvalue.errors import InputError
 from cohortvalue.functions.frames import constant_table
-from cohortvalue.sources import schemas
+from cohortvalue.sources import folders, schemas
 from cohortvalue.sources.prediction_tables import LatestPredictions, PredictionHistory
 from cohortvalue.sources.readers import Inputs
 from cohortvalue.sources.warehouse import Warehouse
@@ -52,7 +52,7 @@ def test_history_keeps_reruns_but_not_a_repeated_delivery(warehouse, runs):
     for _ in range(2):
         history.append(runs((DAY, 2, "a"), (DAY, 2, "a")), "second")
     assert_rows(history.read().select("user_id", F.hour("predicted_at")), [("a", 1), ("b", 1), ("a", 2), ("a", 2)])
-    assert history.dates("second") == {DAY}
+    assert history.dates("second", [days_ago(1), DAY]) == {DAY}
 
 
 def test_a_write_that_fails_halfway_leaves_nothing_visible(spark, warehouse):
@@ -62,7 +62,45 @@ def test_a_write_that_fails_halfway_leaves_nothing_visible(spark, warehouse):
     failing = rows.withColumn("id", F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("disk full")))
     with pytest.raises(PySparkException, match="disk full"):
         history.append(failing, "bad")
-    assert history.read().count() == 3 and history.dates("bad") == set()
+    assert history.read().count() == 3 and history.dates("bad", [DAY]) == set()
+
+
+def test_reading_a_delivery_back_lists_only_its_dates(warehouse, runs):
+    history, rows = PredictionHistory.within(warehouse, "history"), runs((DAY, 1, "a"), (days_ago(1), 1, "b"))
+    history.append(rows, "first")
+    read = history.read_delivery("first", [DAY], rows.schema)
+    assert_rows(read.select("user_id"), [("a",)])
+    assert all(f"inference_date={DAY}" in path for path in read.inputFiles())
+
+
+def test_a_failed_replacement_keeps_the_old_table(spark, warehouse, monkeypatch):
+    stored, rename = warehouse.table("report"), folders.rename
+    stored.replace(spark.range(3))
+    with pytest.raises(PySparkException, match="disk full"):
+        stored.replace(spark.range(100).selectExpr("if(id < 99, id, raise_error('disk full')) AS id"))
+    assert stored.read().count() == 3
+
+    def refuse_new_versions(spark, source, target):
+        if "incoming" in source:
+            raise OSError("not allowed")
+        rename(spark, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="not allowed"):
+        patch.setattr(folders, "rename", refuse_new_versions)
+        stored.replace(spark.range(5))
+    assert stored.read().count() == 3
+    stored.replace(stored.read().limit(2))
+    assert stored.read().count() == 2
+
+
+def test_the_catalog_learns_of_each_new_partition(spark, tmp_path, runs):
+    spark.sql("CREATE DATABASE deliveries")
+    history = PredictionHistory.within(Warehouse(spark, str(tmp_path), "deliveries"), "history")
+    deliveries = [(days_ago(1), "first"), (DAY, "the team's rerun"), (DAY, "the team's rerun")]
+    for day, name in deliveries:
+        history.append(runs((day, 1, "a")), name)
+    history.append(runs(), "empty")
+    assert_rows(spark.table("deliveries.history").select("inference_date", "delivery"), set(deliveries))
 
 
 def test_only_a_newer_run_replaces_its_date(warehouse, runs):

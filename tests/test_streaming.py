@@ -2,6 +2,7 @@
 
 import logging
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,9 +12,9 @@ from cohortvalue.columns import AD_DIMENSIONS, DAY0_PAYER, FORECASTS
 from cohortvalue.functions.frames import stack
 from cohortvalue.models.proceeds import ProceedsModel
 from cohortvalue.operators.rollup import roll_up
-from cohortvalue.sources import schemas
+from cohortvalue.sources import folders, schemas
 from cohortvalue.sources.readers import read_stream
-from cohortvalue.sources.warehouse import Table
+from cohortvalue.sources.warehouse import Table, Warehouse
 from cohortvalue.streaming import comparison, scoring, totals
 from cohortvalue.streaming.live_tables import StreamTarget
 from tests.support import DAY, assert_rows, days_ago, signup_table, table
@@ -42,26 +43,32 @@ def target(warehouse):
 
 @pytest.fixture
 def crash(monkeypatch):
-    """Run a stream whose first write to a table called ``live`` fails, before or after it takes effect."""
-    publish = Table.replace_partitions
-
-    def run(start, after_writing=True):
-        def fail(self, rows):
-            is_output = self.path.endswith("/live")
-            if after_writing or not is_output:
-                publish(self, rows)
-            if is_output:
+    """Run a stream that stops while it publishes to a table called ``live``: before, between or after its renames."""
+    move, append = folders.move_names, Table.replace_partitions
+
+    def append_and_fail(table, rows):
+        append(table, rows)
+        raise OSError("stopped")
+
+    def run(start, moment="after"):
+        def fail(spark, source, target, names):
+            leaves, enters = source.endswith("/live"), target.endswith("/live")
+            if (moment == "before" and leaves) or (moment == "between" and enters):
+                raise OSError("stopped")
+            move(spark, source, target, names[:1] if moment == "halfway" and enters else names)
+            if enters:
                 raise OSError("stopped")
 
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-            patch.setattr(Table, "replace_partitions", fail)
+            patch.setattr(folders, "move_names", fail)
+            patch.setattr(Table, "replace_partitions", append_and_fail)
             start().when_finished()
 
     return run
 
 
-@pytest.mark.parametrize("after_writing", [False, True])
-def test_the_rollup_survives_a_stop_without_losing_or_doubling(spark, tmp_path, target, crash, after_writing):
+@pytest.mark.parametrize("moment", ["before", "between", "halfway", "after"])
+def test_the_rollup_survives_a_stop_without_losing_or_doubling(spark, tmp_path, target, crash, moment):
     shared = {**dict.fromkeys(AD_DIMENSIONS, "x"), "user_id": "u", "eur_marketing_spend": 2.0}
     landing = Landing(spark, tmp_path / "in", schemas.PREDICTIONS, report_date=DAY, expected_proceeds_d8=3.0, **shared)
 
@@ -71,11 +78,27 @@ def test_the_rollup_survives_a_stop_without_losing_or_doubling(spark, tmp_path,
     delivered = [landing.deliver({}, {"adgroup_id": "untouched"}, {"report_date": days_ago(40)})]
     start().when_finished()
     delivered.append(landing.deliver({"expected_proceeds_d8": 9.0}, {"report_date": days_ago(400)}))
-    crash(start, after_writing)
+    crash(start, moment)
     delivered.append(landing.deliver({"adgroup_id": None}))
     assert_rows(start().when_finished(), roll_up(stack(delivered)).collect())
 
 
+def test_a_late_row_rewrites_only_its_own_day(spark, tmp_path):
+    spark.sql("CREATE DATABASE streamed")
+    target = StreamTarget(Warehouse(spark, str(tmp_path / "output"), "streamed"), "live")
+    landing = Landing(spark, tmp_path / "in", schemas.PREDICTIONS, user_id="u", **dict.fromkeys(AD_DIMENSIONS, "x"))
+
+    def files_after(*ages):
+        landing.deliver(*({"report_date": days_ago(age)} for age in ages))
+        totals.maintain_rollup(landing.stream(), target).when_finished()
+        return {(path, path.stat().st_mtime_ns) for path in Path(target.warehouse.path("live")).rglob("*.parquet")}
+
+    changed = files_after(1, 2, 3) ^ files_after(2)
+    assert {path.parent.name for path, _ in changed} == {f"period={days_ago(2)}"}
+    users = spark.table("streamed.live").select("report_date", "total_users")
+    assert_rows(users, [(days_ago(1), 1), (days_ago(2), 2), (days_ago(3), 1)])
+
+
 def test_the_newest_run_wins_in_any_order(spark, tmp_path, target):
     def row(day, hour, channel):
         return {"inference_date": day, "predicted_at": datetime(2025, 2, 1, hour), "channel_group": channel}
@@ -103,6 +126,8 @@ def test_forecasts_pair_up_whichever_side_comes_first(spark, tmp_path, target, c
     prod.deliver(*[{"adgroup_id": "a", "eur_exp_proceeds_d8": 14.0}] * 2)
     crash(start)
     assert_rows(start().when_finished(), [(days_ago(-1), 1, 2, 2, 0, 0, 1), (DAY, 3, 2, 3, 2, 1, 0)])
+    kept = Path(target.private_path("tables/arrivals"))
+    assert [len(list(day.glob("*.parquet"))) for day in kept.iterdir()] == [1, 1]
 
 
 @pytest.fixture
