@@ -1,23 +1,24 @@
 """Exact quantiles, box statistics, histograms and density curves for groups of any size.
 
 Spark's exact ``percentile`` holds all values of a group in one task's memory. Everything here starts from a frequency
-table instead, which folds repeated values before the first shuffle, and ranks its rows with bucketed running totals.
+table instead, which folds repeated values before the first shuffle. Quantiles count that table in cells of
+neighbouring values, and sort only the few small cells that hold a wanted position.
 """
 
 import math
 from bisect import bisect_right
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortvalue.functions.frames import named, one_row_each
+from cohortvalue.functions.frames import named, one_row_each, stack
 from cohortvalue.functions.numeric import or_zero, without_nan
 from cohortvalue.functions.weights import UNWEIGHTED, Weights
 from cohortvalue.operators.joins import Lookup
-from cohortvalue.operators.ordering import running_totals, value_bucket
+from cohortvalue.operators.ordering import value_bucket
 from cohortvalue.runtime import checkpoint
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -29,6 +30,7 @@ _EDGE_TOLERANCE = 1e-9
 _CELLS_PER_BANDWIDTH = 64
 
 _RANGES_PER_PASS = 20_000
+MAX_SORTED_VALUES = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -40,6 +42,7 @@ class Distribution:
 
     table: DataFrame
     by: tuple[str, ...] = ()
+    is_checkpointed: bool = False
 
     @classmethod
     def of(
@@ -69,31 +72,54 @@ class Distribution:
 
     def checkpointed(self) -> "Distribution":
         """Compute the counts once, for statistics that pass over them several times."""
-        return replace(self, table=checkpoint(self.table))
+        return self if self.is_checkpointed else Distribution(checkpoint(self.table), self.by, is_checkpointed=True)
 
     def quantiles(self, levels: Mapping[str, float]) -> DataFrame:
         """Exact quantiles per series: level ``p`` lies at position ``p * (n - 1)``, interpolated linearly."""
-        near = [f"{level!r}D * (n_total - 1) BETWEEN n_before - 1 AND n_before + n" for level in levels.values()]
-        ranked = self._ranked(self.table, ["n"], only_buckets=F.expr(" OR ".join(near)))
+        ranked = self.checkpointed().ranked_near(levels.values())
         return ranked.groupBy(*self.keys).agg(*named({name: _quantile(level) for name, level in levels.items()}))
 
     def describe(self) -> DataFrame:
         """``n_values``, ``n_missing``, ``mean``, sample ``std``, ``min``, exact quartiles and ``max`` per series."""
+        counts = self.checkpointed()
         value, n = F.col("value"), F.col("n")
-        ranked = self._ranked(self.table.withColumn("mass", n * value), ["n", "mass"])
-        mean = F.try_divide("mass_total", "n_total")
+        mean = F.try_divide(F.sum(n * value), F.sum(n))
+        # This is the sum of n * (value - mean) ** 2. Covariances keep their precision where plain squares would not.
+        squares = F.count(n * value) * (F.covar_pop(n * value, value) - mean * F.covar_pop(n, value))
         is_constant = F.min(value) == F.max(value)
-        variance = F.when(is_constant, 0.0).otherwise(F.sum(n * (value - mean) ** 2) / (F.sum(n) - 1))
+        variance = F.when(is_constant, 0.0).otherwise(F.greatest(squares, F.lit(0.0)) / (F.sum(n) - 1))
         statistics = {
             "n_values": F.sum(n),
             "n_missing": F.sum("n_missing"),
-            "mean": F.when(is_constant, F.min(value)).otherwise(F.max(mean)),
+            "mean": F.when(is_constant, F.min(value)).otherwise(mean),
             "std": F.when(F.sum(n) > 1, F.sqrt(variance)),
             "min": F.min(value),
             **{name: _quantile(level) for name, level in QUARTILES.items()},
             "max": F.max(value),
         }
-        return ranked.groupBy(*self.keys).agg(*named(statistics))
+        ranked = counts.ranked_near(QUARTILES.values())
+        return stack([counts.table, ranked]).groupBy(*self.keys).agg(*named(statistics))
+
+    def ranked_near(self, levels: Iterable[float]) -> DataFrame:
+        """The values around some quantiles, with their ``cell``, and ``n_before`` and ``n_total`` in their series.
+
+        A cell with more than ``MAX_SORTED_VALUES`` distinct values is cut into finer ones, as often as it takes.
+        """
+        near = " OR ".join(f"{level!r}D * (n_total - 1) BETWEEN n_before - 1 AND n_before + n" for level in levels)
+        cell_keys = [*self.keys, "offset", "cell"]
+        values = self.table.withColumns(
+            {"offset": F.lit(0), "cell": value_bucket("value"), "n_total": F.lit(None).cast("long")}
+        )
+        while True:
+            cells = Lookup.of(self._cells(values).where(near).drop("n"))
+            values = cells.attach(values, cell_keys, "inner", match_nulls=True)
+            if cells.table.where(F.col("n_distinct") > MAX_SORTED_VALUES).isEmpty():
+                break
+            finer = or_zero(F.width_bucket("value", "low", "high", _RANGES_PER_PASS))
+            values = checkpoint(values.withColumns({"offset": F.col("n_before"), "cell": finer}))
+        smaller = Window.partitionBy(*cell_keys).orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
+        n_before = F.col("n_before") + or_zero(F.sum("n").over(smaller))
+        return values.select(*cell_keys, "value", n_before.alias("n_before"), "n_total")
 
     def box_stats(self) -> DataFrame:
         """``describe`` plus whiskers at the furthest values within 1.5 interquartile ranges, and the count beyond."""
@@ -114,10 +140,10 @@ class Distribution:
     def capped_at_quantile(self, level: float, measures: Sequence[str]) -> "Distribution":
         """Move the values of ``measures`` that exceed their series' quantile onto it."""
         counts = self.checkpointed()
-        caps = replace(self, table=counts.table.where(F.col("measure").isin(*measures))).quantiles({"cap": level})
+        caps = replace(counts, table=counts.table.where(F.col("measure").isin(*measures))).quantiles({"cap": level})
         value = F.when(F.col("value") > F.col("cap"), F.col("cap")).otherwise(F.col("value"))
         capped = self._beside(counts.table, caps, "left").groupBy(*self.keys, value.alias("value"))
-        return replace(self, table=capped.agg(F.sum("n").alias("n"), F.sum("n_missing").alias("n_missing")))
+        return Distribution(capped.agg(F.sum("n").alias("n"), F.sum("n_missing").alias("n_missing")), self.by)
 
     def histogram(self, bins: int = 50, keep_empty_bins: bool = True) -> DataFrame:
         """Counts in equal bins between each series' smallest and largest value; all in bin 0 if those are equal."""
@@ -176,8 +202,18 @@ class Distribution:
         """Give each value its series' statistics without shuffling by series, of which one may hold most values."""
         return Lookup.of(per_series).attach(counts, self.keys, how, match_nulls=True)
 
-    def _ranked(self, counts: DataFrame, amounts: Sequence[str], only_buckets: Column | None = None) -> DataFrame:
-        return running_totals(counts, self.keys, value_bucket("value"), ["value"], amounts, only_buckets)
+    def _cells(self, values: DataFrame) -> DataFrame:
+        """The size, range and rank of each cell. Cells of one ``offset`` were cut from the cell that began there."""
+        sizes = {"n": F.sum("n"), "n_distinct": F.count("value"), "low": F.min("value"), "high": F.max("value")}
+        cells = values.groupBy(*self.keys, "offset", "cell", "n_total").agg(*named(sizes))
+        siblings = Window.partitionBy(*self.keys, "offset").orderBy("cell")
+        earlier, everything = (
+            F.sum("n").over(siblings.rowsBetween(Window.unboundedPreceding, end))
+            for end in (-1, Window.unboundedFollowing)
+        )
+        return cells.withColumns(
+            {"n_before": F.col("offset") + or_zero(earlier), "n_total": F.coalesce("n_total", everything)}
+        )
 
 
 def exact_quantile(rows: DataFrame, column: str, level: float) -> float | None:

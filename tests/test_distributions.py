@@ -63,6 +63,18 @@ def test_single_quantile_by_narrowing(samples, name, monkeypatch):
         assert exact_quantile(rows, "x", level) == pytest.approx(np.quantile(SAMPLES[name], level), rel=1e-12)
 
 
+def test_a_crowded_cell_is_split_until_no_task_sorts_many_values(spark, monkeypatch):
+    monkeypatch.setattr(distributions, "MAX_SORTED_VALUES", 50)
+    monkeypatch.setattr(distributions, "_RANGES_PER_PASS", 16)
+    values = np.repeat(1e6 + np.random.default_rng(1).random(5000) * 100, [1, 4] * 2500)
+    counts = Distribution.of(constant_table(spark, zip([*values.tolist(), None]), "x double"), ["x"]).checkpointed()
+    quartiles = np.quantile(values, [0.25, 0.5, 0.75])
+    wanted = ("x", len(values), 1, values.mean(), values.std(ddof=1), values.min(), *quartiles, values.max())
+    assert_rows(counts.describe(), [wanted])
+    sorted_together = [row["count"] for row in counts.ranked_near([0.5]).groupBy("offset", "cell").count().collect()]
+    assert max(sorted_together) <= 50 and len(sorted_together) <= 3
+
+
 def test_weights_count_as_repeats(spark):
     rows = constant_table(spark, [(1.0, 3), (10.0, 1)], "x double, weight int")
     described = Distribution.of(rows, ["x"], weights=WEIGHTED).describe()
