@@ -3,6 +3,7 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
@@ -11,6 +12,7 @@ from cohortvalue.errors import InputError
 from cohortvalue.functions.dates import as_date
 from cohortvalue.models.lag_payer import LAG_BOOSTING, LAG_FOREST
 from cohortvalue.models.proceeds import ModelSettings
+from cohortvalue.models.trial import TRIAL_LEARNER
 from cohortvalue.operators.cohorts import TRAINING_WINDOW_DAYS
 from cohortvalue.operators.pairing import ForecastSides
 from cohortvalue.plans import backfill, evaluation, exploration, model_selection, publishing, scoring, trial_tuning
@@ -42,10 +44,13 @@ _OPTIONS = {
     "--step-days": {"type": int, "default": 30, "help": "days between the dates of a range"},
     "--window-days": {"type": int, "default": TRAINING_WINDOW_DAYS, "help": "days of matured signups to train on"},
     "--boost-late-payers": {"action": "store_true", "help": "use boosted trees for late payers, at far greater cost"},
+    "--quick": {"action": "store_true", "help": "try a few settings instead of the whole grid, which takes hours"},
+    "--max-training-rows": {"type": int, "help": "fit each candidate on a sample of about this many rows"},
     "--from-table": {"help": "read this table of the output folder, such as predictions, instead of the input"},
     "--report": {"choices": EVALUATIONS, "default": "daily", "help": "which comparison to make"},
 }
 _MODEL_OPTIONS = ("--window-days", "--boost-late-payers")
+_SEARCH_OPTIONS = ("--quick", "--max-training-rows")
 _DATE_OPTIONS = ("--dates", "--first", "--last")
 
 
@@ -109,13 +114,23 @@ def _tune(inputs: Inputs, output: Warehouse, options: Options) -> Outcome:
     """Search the trial model's parameters on hold-out days, listed or drawn from a range."""
     span = (options.first, options.last) if options.first or options.last else None
     return trial_tuning.search_trial_parameters(
-        inputs.signups(), output, dates=options.dates, draw_between=span, window_days=options.window_days
+        inputs.signups(),
+        output,
+        dates=options.dates,
+        draw_between=span,
+        window_days=options.window_days,
+        base=replace(TRIAL_LEARNER, max_training_rows=options.max_training_rows),
+        one_at_a_time=options.quick,
     )
 
 
 def _compare_families(inputs: Inputs, output: Warehouse, options: Options) -> Outcome:
     """Compare tuned forests and boosted trees for trial conversion."""
-    return model_selection.compare_families(inputs.signups())
+    families = {
+        family: [replace(learner, max_training_rows=options.max_training_rows) for learner in learners]
+        for family, learners in (model_selection.SCREENING_FAMILIES if options.quick else model_selection.FAMILIES).items()
+    }
+    return model_selection.compare_families(inputs.signups(), families, warehouse=output)
 
 
 JOBS: dict[str, tuple[Job, Sequence[str]]] = {
@@ -128,8 +143,8 @@ JOBS: dict[str, tuple[Job, Sequence[str]]] = {
     "evaluate-backfill": (_evaluate_backfill, (*_DATE_OPTIONS, *_MODEL_OPTIONS)),
     "profile": (_profile, ("--date",)),
     "calibrate-files": (_calibrate_files, ()),
-    "tune": (_tune, (*_DATE_OPTIONS, "--window-days")),
-    "compare-families": (_compare_families, ()),
+    "tune": (_tune, (*_DATE_OPTIONS, "--window-days", *_SEARCH_OPTIONS)),
+    "compare-families": (_compare_families, _SEARCH_OPTIONS),
 }
 
 # These jobs have written their result to a table or an export. The result of any other is stored as a report.

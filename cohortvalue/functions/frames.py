@@ -1,5 +1,6 @@
 """Small helpers for shaping DataFrames."""
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from typing import Any
@@ -18,6 +19,16 @@ def named(columns: Mapping[str, Any]) -> list[Column]:
     return [F.lit(value).alias(name) for name, value in columns.items()]
 
 
+def nominal(value: Column, name: str, n_values: int) -> Column:
+    """A column of numbers below ``n_values``. Declaring that saves MLlib a pass over the rows."""
+    return value.cast("double").alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": n_values}})
+
+
+def constant_array(values: Iterable, element_type: str) -> Column:
+    """An array constant that reaches the JVM in one piece, however long it is."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
 def one_row_each(variants: Iterable[Mapping[str, Any]]) -> Column:
     """Generator that turns a row into one row per variant, so that several cuts of a table share one scan."""
     return F.inline(F.array(*(F.struct(*named(variant)) for variant in variants)))

@@ -1,7 +1,7 @@
 """A classifier of raw signups: an encoder and the trees that were trained on its vectors."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -24,19 +24,25 @@ class Classifier:
     ) -> "Classifier":
         """Learn to predict ``label``, a class number from 0; ``class_sizes`` has the training rows of each class."""
         encoder = FeatureEncoder.fit(training, features)
-        return cls(encoder, Ensemble.fit(encoder.matrix(training, label.alias("label")), class_sizes, learner))
+        compact = encoder.compact(training, label.alias("label"))
+        return cls(encoder, Ensemble.fit(compact, class_sizes, learner, encoder.assemble))
 
     def predict(self, rows: DataFrame, output: str) -> DataFrame:
         """Add the array of class probabilities as ``output``."""
-        encoded = self.encoder.with_vector(rows, "_features")
-        return self.ensemble.predict(encoded, "_features", output).drop("_features")
+        return self.ensemble.predict(rows, output, self.encoder.with_vector)
+
+    def first_trees(self, count: int) -> "Classifier":
+        """The classifier cut to its first trees."""
+        return replace(self, ensemble=self.ensemble.first_trees(count))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the classifier into a new folder."""
         self.ensemble.save(spark, f"{folder}/ensemble")
-        save_settings(spark, folder, self.encoder.to_dict())
+        self.encoder.vocabulary.table.write.parquet(f"{folder}/vocabulary")
+        save_settings(spark, folder, self.encoder.rules())
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Classifier":
         """Read what ``save`` wrote."""
-        return cls(FeatureEncoder.from_dict(load_settings(spark, folder)), Ensemble.load(spark, f"{folder}/ensemble"))
+        encoder = FeatureEncoder.restore(load_settings(spark, folder), spark.read.parquet(f"{folder}/vocabulary"))
+        return cls(encoder, Ensemble.load(spark, f"{folder}/ensemble"))

@@ -1,15 +1,19 @@
 """Class probabilities from tree ensembles that MLlib trains across the cluster and applies inside the JVM."""
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from itertools import islice
 
+from py4j.java_collections import JavaArray
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortvalue.functions.frames import nominal
 from cohortvalue.models.learners import Learner, RandomForest
 from cohortvalue.models.storage import load_settings, save_settings
 from cohortvalue.runtime import cached, map_concurrently, shared_folder
@@ -20,76 +24,74 @@ MAX_PARTITION_ROWS = 500_000
 
 Stage = GBTClassificationModel | RandomForestRegressionModel | RandomForestClassificationModel
 
+# Adds the MLlib vector of each row as a column of the given name.
+Vectorizer = Callable[[DataFrame, str], DataFrame]
+
 _STAGE_TYPES = {kind.__name__: kind for kind in Stage.__args__}
 
 
+def from_feature_array(rows: DataFrame, name: str) -> DataFrame:
+    """The ``Vectorizer`` for rows that hold their vector as an array called ``features``."""
+    return rows.withColumn(name, array_to_vector("features"))
+
+
 @dataclass(frozen=True)
 class Ensemble:
-    """Fitted trees that turn a ``features`` array into class probabilities, in stages.
+    """Fitted trees that turn feature vectors into class probabilities.
 
-    The first stage tells the commonest class from all others, the second the next commonest from the remaining ones,
-    and so on, so every later stage trains on only a fraction of the rows. A forest shares out all that remains after
-    the first stage at once. With a single class there is no stage.
+    A forest is one model over all classes and rows. MLlib boosts only two classes, so boosting goes in stages: the
+    first tells the commonest class from all others, the second the next commonest from the remaining ones, and so on.
+    With a single class there is no model at all.
     """
 
     class_sizes: Sequence[int]
     stages: Sequence[Stage]
 
     @classmethod
-    def fit(cls, training: DataFrame, class_sizes: Sequence[int], learner: Learner) -> "Ensemble":
-        """Train on ``features`` and a ``label`` counted from 0; ``class_sizes`` has the rows of each label."""
+    def fit(
+        cls, training: DataFrame, class_sizes: Sequence[int], learner: Learner, vectorize: Vectorizer = from_feature_array
+    ) -> "Ensemble":
+        """Train on a ``label`` counted from 0; ``class_sizes`` has the rows of each label.
+
+        The rows are shuffled as they are and only then turned into vectors, so they should be compact.
+        """
         labels = _commonest_first(class_sizes)
-        n_stages = min(len(labels) - 1, 2) if isinstance(learner, RandomForest) else len(labels) - 1
+        is_one_forest = isinstance(learner, RandomForest) and len(labels) > 2
 
         def fit_stage(stage: int) -> Stage:
-            remaining = labels[stage:]
-            if stage == n_stages - 1 and len(remaining) > 2:
+            if is_one_forest:
                 estimator, target, width = learner.multiclass_estimator(), F.col("label"), len(class_sizes)
             else:
-                estimator, target, width = learner.binary_estimator(), F.col("label") == remaining[0], 2
-            rows = _spread(training.where(F.col("label").isin(remaining)), sum(class_sizes[each] for each in remaining))
-            # Declaring the number of classes saves MLlib a pass over the rows.
-            label = target.cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": width}})
-            with cached(rows.select(array_to_vector("features").alias("_vector"), label)) as vectors:
+                estimator, target, width = learner.binary_estimator(), F.col("label") == labels[stage], 2
+            rows = training.where(~F.col("label").isin(labels[:stage])) if stage else training
+            rows = _spread(rows, sum(class_sizes[each] for each in labels[stage:]), learner)
+            with cached(vectorize(rows, "_vector").select("_vector", nominal(target, "label", width))) as vectors:
                 return estimator.setFeaturesCol("_vector").fit(vectors)
 
         # Boosting cuts its ever longer lineage with checkpoints of its own, given a folder for them.
         shared_folder(training.sparkSession)
-        return cls(class_sizes, map_concurrently(training.sparkSession, fit_stage, range(n_stages)))
+        stages = range(1 if is_one_forest else len(labels) - 1)
+        return cls(class_sizes, map_concurrently(training.sparkSession, fit_stage, stages))
 
-    def predict(self, rows: DataFrame, features: str = "features", output: str = "probabilities") -> DataFrame:
+    def predict(
+        self, rows: DataFrame, output: str = "probabilities", vectorize: Vectorizer = from_feature_array
+    ) -> DataFrame:
         """Add an array with each class's probability, which add up to 1."""
-        scored = rows.withColumn("_vector", array_to_vector(features))
-        undecided, unclaimed = _commonest_first(self.class_sizes), F.lit(1.0)
-        chances = [F.lit(0.0)] * len(self.class_sizes)
+        scored = vectorize(rows, "_vector")
         for index, stage in enumerate(self.stages):
-            scored, verdict = _apply(stage, scored, f"_stage_{index}"), F.col(f"_stage_{index}")
-            if isinstance(stage, RandomForestClassificationModel):
-                while undecided:
-                    label = undecided.pop()
-                    chances[label] = unclaimed * verdict[label]
-            else:
-                chances[undecided.pop(0)], unclaimed = unclaimed * verdict, unclaimed * (1 - verdict)
-        for label in undecided:
-            chances[label] = unclaimed
+            scored = _apply(stage, scored, f"_stage_{index}")
+        if any(isinstance(stage, RandomForestClassificationModel) for stage in self.stages):
+            return scored.select(*rows.columns, F.col("_stage_0").alias(output))
+
+        chances, unclaimed = [F.lit(0.0)] * len(self.class_sizes), F.lit(1.0)
+        for index, label in enumerate(_commonest_first(self.class_sizes)):
+            verdict = F.col(f"_stage_{index}") if index < len(self.stages) else F.lit(1.0)
+            chances[label], unclaimed = unclaimed * verdict, unclaimed * (1 - verdict)
         return scored.select(*rows.columns, F.array(*chances).alias(output))
 
-    def predict_by_size(self, rows: DataFrame, tree_counts: Sequence[int], output: str = "probabilities") -> DataFrame:
-        """For a 0/1 label, add an array of the probability of 1 by the first n trees, for each n in ``tree_counts``."""
-        if not self.stages:
-            return rows.withColumn(output, F.lit([float(self.class_sizes[1] > 0)] * len(tree_counts)))
-        (stage,) = self.stages
-        scored = rows.withColumn("_vector", array_to_vector("features"))
-        for index, tree in enumerate(stage.trees):
-            scored = tree.transform(scored, {tree.featuresCol: "_vector", tree.predictionCol: f"_tree_{index}"})
-        votes = [f"{weight!r}D * _tree_{index}" for index, weight in enumerate(stage.treeWeights)]
-
-        def chance(count: int) -> Column:
-            total = F.expr(f"aggregate(array({', '.join(votes[:count])}), 0D, (so_far, vote) -> so_far + vote)")
-            of_commonest = (1 + F.tanh(total)) / 2 if isinstance(stage, GBTClassificationModel) else total / count
-            return of_commonest if _commonest_first(self.class_sizes)[0] == 1 else 1 - of_commonest
-
-        return scored.select(*rows.columns, F.array(*map(chance, tree_counts)).alias(output))
+    def first_trees(self, count: int) -> "Ensemble":
+        """The ensemble cut to its first trees. For boosting that is the very model which a shorter fit gives."""
+        return replace(self, stages=[_first_trees(stage, count) for stage in self.stages])
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the ensemble into a new folder."""
@@ -110,11 +112,14 @@ def _commonest_first(class_sizes: Sequence[int]) -> list[int]:
     return sorted((label for label, size in enumerate(class_sizes) if size), key=lambda label: -class_sizes[label])
 
 
-def _spread(training: DataFrame, n_rows: int) -> DataFrame:
+def _spread(training: DataFrame, n_rows: int, learner: Learner) -> DataFrame:
     """Even partitions in a fixed order: MLlib samples rows by position, and a recomputed partition must draw alike."""
     busy_cores = min(n_rows // MIN_PARTITION_ROWS, training.sparkSession.sparkContext.defaultParallelism)
-    spread = training.select("features", "label").repartition(max(busy_cores, math.ceil(n_rows / MAX_PARTITION_ROWS)))
-    return spread.sortWithinPartitions(F.xxhash64("features", "label"))
+    spread = training.repartition(max(busy_cores, math.ceil(n_rows / MAX_PARTITION_ROWS)))
+    spread = spread.sortWithinPartitions(F.xxhash64(*training.columns))
+    if (bound := learner.max_training_rows) and n_rows > bound:
+        return _spread(spread.sample(bound / n_rows, learner.seed), bound, learner)
+    return spread
 
 
 def _apply(stage: Stage, rows: DataFrame, output: str) -> DataFrame:
@@ -124,3 +129,24 @@ def _apply(stage: Stage, rows: DataFrame, output: str) -> DataFrame:
     scored = stage.transform(rows, {stage.probabilityCol: output, stage.predictionCol: "", stage.rawPredictionCol: ""})
     chances = vector_to_array(output)
     return scored.withColumn(output, chances[1] if isinstance(stage, GBTClassificationModel) else chances)
+
+
+def _first_trees(stage: Stage, count: int) -> Stage:
+    """PySpark cannot build a model from trees, so the JVM's constructors are called."""
+    gateway, model = SparkSession.active().sparkContext._gateway, stage._java_obj
+
+    def class_of(value: JavaObject) -> JavaClass:
+        return getattr(gateway.jvm, value.getClass().getName())
+
+    def shortened(values: JavaArray, element_type: JavaClass) -> JavaArray:
+        array = gateway.new_array(element_type, count)
+        array[:] = list(islice(values, count))
+        return array
+
+    parts = [stage.uid, shortened(model.trees(), class_of(model.trees()[0]))]
+    if isinstance(stage, GBTClassificationModel):
+        parts.append(shortened(model.treeWeights(), gateway.jvm.double))
+    parts.append(stage.numFeatures)
+    if not isinstance(stage, RandomForestRegressionModel):
+        parts.append(stage.numClasses)
+    return type(stage)(class_of(model)(*parts)).setFeaturesCol("_vector")

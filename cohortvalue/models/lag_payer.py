@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from cohortvalue.columns import HORIZONS, actual, expected
 from cohortvalue.errors import EmptyTrainingSetError, NotFittedError
 from cohortvalue.functions import labels
-from cohortvalue.functions.frames import keep_columns, one_row_each
+from cohortvalue.functions.frames import constant_array, keep_columns, named
 from cohortvalue.models.classifier import Classifier
+from cohortvalue.models.ensemble import Ensemble
 from cohortvalue.models.learners import BoostedTrees, Learner, RandomForest
 from cohortvalue.models.storage import load_settings, save_settings
 from cohortvalue.operators.bounds import repair_forecasts
 from cohortvalue.operators.features import LAG_FEATURES, FeatureSpec
-from cohortvalue.operators.purchase_classes import PurchaseClasses
+from cohortvalue.operators.purchase_classes import PurchaseClasses, learn_classes, with_class_index
 from cohortvalue.runtime import cached, map_concurrently
 
 # The forest is the default: it grows all its trees in a few passes, where boosting needs one per level and tree.
@@ -47,14 +48,14 @@ class LagPayerModel:
         self._horizons = dict(zip(HORIZONS, fitted))
         return self
 
-    def class_probabilities(self, signups: DataFrame) -> DataFrame:
+    def ensemble(self, horizon: int) -> Ensemble:
+        """The fitted trees of one horizon."""
+        return self._fitted()[horizon].classifier.ensemble
+
+    def class_probabilities(self, signups: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
         """One row per signup, ``horizon`` and ``class_name``, with its ``probability``."""
-        classes = one_row_each(
-            {"horizon": horizon, "class_name": name, "probability": F.col(_chances(horizon))[index]}
-            for horizon, model in self._fitted().items()
-            for index, name in enumerate(model.classes.names)
-        )
-        return self._classify(signups).select(*signups.columns, classes)
+        classes = (_named_chances(self._fitted()[horizon].classes) for horizon in horizons)
+        return self._classify(signups, horizons).select(*signups.columns, F.inline(F.concat(*classes)))
 
     def predict(self, signups: DataFrame) -> DataFrame:
         """Add each horizon's purchase probability and forecast, and the flags of ``repair_forecasts``."""
@@ -83,15 +84,17 @@ class LagPayerModel:
 
     def _fit_horizon(self, horizon: int, training: DataFrame) -> _HorizonModel:
         with cached(keep_columns(training, [*self.features.columns, "product_name", actual(horizon)])) as rows:
-            classes = PurchaseClasses.learn(rows, horizon, self.products)
+            table = learn_classes(rows, horizon, self.products)
+            classes = PurchaseClasses.of(horizon, table)
             if not classes.names:
                 raise EmptyTrainingSetError(f"There are no late payers matured to day {horizon} to train on.")
-            classifier = Classifier.fit(rows, classes.index(), classes.sizes, self.features, self.learner)
+            labelled = with_class_index(rows, horizon, table)
+            classifier = Classifier.fit(labelled, F.col("class_index"), classes.sizes, self.features, self.learner)
         return _HorizonModel(classes, classifier)
 
-    def _classify(self, signups: DataFrame) -> DataFrame:
-        for horizon, model in self._fitted().items():
-            signups = model.classifier.predict(signups, _chances(horizon))
+    def _classify(self, signups: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
+        for horizon in horizons:
+            signups = self._fitted()[horizon].classifier.predict(signups, _chances(horizon))
         return signups
 
     def _fitted(self) -> Mapping[int, _HorizonModel]:
@@ -104,6 +107,13 @@ def _chances(horizon: int) -> str:
     return f"_chances_d{horizon}"
 
 
+def _named_chances(classes: PurchaseClasses) -> Column:
+    def entry(name: Column, chance: Column) -> Column:
+        return F.struct(*named({"horizon": classes.horizon, "class_name": name, "probability": chance}))
+
+    return F.zip_with(constant_array(classes.names, "string"), _chances(classes.horizon), entry)
+
+
 def _weighted_sum(horizon: int, weights: Sequence[float]) -> Column:
-    terms = [f"{_chances(horizon)}[{index}] * double('{float(weight)}')" for index, weight in enumerate(weights)]
-    return F.expr(" + ".join(terms))
+    terms = F.zip_with(_chances(horizon), constant_array(map(float, weights), "double"), lambda left, right: left * right)
+    return F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term)

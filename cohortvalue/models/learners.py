@@ -1,4 +1,7 @@
-"""Settings of the two tree families, and the MLlib estimators that they stand for."""
+"""Settings of the two tree families, and the MLlib estimators that they stand for.
+
+Either family trains on all rows, unless ``max_training_rows`` bounds each fit to a seeded sample of about that many.
+"""
 
 import itertools
 import math
@@ -8,6 +11,8 @@ from dataclasses import dataclass, replace
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.regression import RandomForestRegressor
 
+from cohortvalue.errors import InputError
+
 MLLIB_MAX_DEPTH = 30
 
 
@@ -21,6 +26,10 @@ class BoostedTrees:
     subsample: float = 1.0
     colsample_bytree: float = 1.0
     seed: int = 42
+    max_training_rows: int | None = None
+
+    def __post_init__(self) -> None:
+        _check_depth(self.max_depth)
 
     def binary_estimator(self) -> GBTClassifier:
         """The estimator for a 0/1 label. MLlib draws the columns anew at every node."""
@@ -36,7 +45,7 @@ class BoostedTrees:
 
 @dataclass(frozen=True)
 class RandomForest:
-    """A random forest. Without ``max_depth`` trees grow out; without ``colsample`` a node tries √n of n columns."""
+    """A random forest. By default trees grow as deep as MLlib can, and a node tries √n of the n columns."""
 
     n_estimators: int = 100
     max_depth: int | None = None
@@ -44,6 +53,10 @@ class RandomForest:
     subsample: float = 1.0
     colsample: float | None = None
     seed: int = 42
+    max_training_rows: int | None = None
+
+    def __post_init__(self) -> None:
+        _check_depth(self.max_depth)
 
     def binary_estimator(self) -> RandomForestRegressor:
         """The estimator for a 0/1 label: a regression forest, whose prediction is then a probability.
@@ -54,14 +67,14 @@ class RandomForest:
         return RandomForestRegressor(**self._parameters())
 
     def multiclass_estimator(self) -> RandomForestClassifier:
-        """The estimator for several classes of comparable size."""
+        """The estimator for more than two classes."""
         return RandomForestClassifier(**self._parameters())
 
     def _parameters(self) -> dict:
         """MLlib limits leaves rather than splits, so a leaf must hold half a split's minimum."""
         return {
             "numTrees": self.n_estimators,
-            "maxDepth": min(self.max_depth or MLLIB_MAX_DEPTH, MLLIB_MAX_DEPTH),
+            "maxDepth": MLLIB_MAX_DEPTH if self.max_depth is None else self.max_depth,
             "minInstancesPerNode": math.ceil(self.min_samples_split / 2),
             "subsamplingRate": self.subsample,
             "featureSubsetStrategy": "sqrt" if self.colsample is None else str(float(self.colsample)),
@@ -75,3 +88,14 @@ Learner = BoostedTrees | RandomForest
 def grid(base: Learner, choices: Mapping[str, Sequence]) -> list[Learner]:
     """``base`` with every combination of the listed parameter values."""
     return [replace(base, **dict(zip(choices, values))) for values in itertools.product(*choices.values())]
+
+
+def variations(base: Learner, choices: Mapping[str, Sequence]) -> list[Learner]:
+    """``base`` itself, and ``base`` with each of the listed parameter values alone."""
+    changed = (replace(base, **{name: value}) for name, values in choices.items() for value in values)
+    return list(dict.fromkeys([base, *changed]))
+
+
+def _check_depth(max_depth: int | None) -> None:
+    if max_depth is not None and max_depth > MLLIB_MAX_DEPTH:
+        raise InputError(f"MLlib cannot grow trees deeper than {MLLIB_MAX_DEPTH} levels.")

@@ -1,5 +1,6 @@
 """The trial model: the chance of converting times the value of a conversion."""
 
+import copy
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,6 +73,12 @@ class TrialModel:
             return trial_values.value_trials(scored.withColumn("conversion_value", F.lit(float(self.flat_value))))
         return trial_values.value_trials(trial_values.with_conversion_value(scored, self._totals))
 
+    def first_trees(self, count: int) -> "TrialModel":
+        """A copy of the fitted model that uses only its first trees."""
+        shorter = copy.copy(self)
+        shorter._classifier = self._fitted().first_trees(count)
+        return shorter
+
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the fitted model into a new folder."""
         self._fitted().save(spark, f"{folder}/classifier")

@@ -1,26 +1,28 @@
 """Turn signups into feature vectors: fill, scale and one-hot encode by rules fitted on training rows.
 
-The statistics are exact and computed by Spark. The fitted rules are a few numbers per feature, replayed as plain
-column expressions, so encoding needs neither a join nor a shuffle.
+The statistics are exact and computed by Spark. A few numbers per feature are replayed as column expressions; the
+categories stay in a table of any size, which is joined on. Rows are kept compact, with one position per category, until
+a model needs their sparse vector.
 """
 
 import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortvalue.columns import COUNTRY_GROUP, SPEND
-from cohortvalue.errors import InputError
-from cohortvalue.functions.frames import named, one_row_each, require_columns
+from cohortvalue.functions.frames import constant_table, named, nominal, one_row_each, require_columns
 from cohortvalue.functions.numeric import without_nan
 from cohortvalue.operators.distributions import Distribution
+from cohortvalue.operators.joins import Lookup
 from cohortvalue.runtime import concurrently
 
 logger = logging.getLogger(__name__)
 
-MAX_INDICATORS = 5_000
+_VOCABULARY = "feature string, category string, position int, is_fill boolean"
 
 
 @dataclass(frozen=True)
@@ -120,16 +122,11 @@ class NumericRule:
 
 @dataclass(frozen=True)
 class CategoryRule:
-    """Fill a categorical feature, then find it among the training categories."""
+    """What fills a categorical feature, and how many categories training saw of it."""
 
     name: str
     fill: str | None
-    categories: Sequence[str]
-
-    def position(self) -> Column:
-        """Which of the feature's indicators is 1, counted from 0; null for a category that training never saw."""
-        known = F.lit(list(self.categories)).cast("array<string>")
-        return (F.nullif(F.array_position(known, _category(self.name, self.fill)), F.lit(0)) - 1).cast("int")
+    n_categories: int
 
 
 @dataclass(frozen=True)
@@ -138,23 +135,26 @@ class FeatureEncoder:
 
     numeric: Sequence[NumericRule]
     categorical: Sequence[CategoryRule]
+    vocabulary: Lookup
 
     @classmethod
     def fit(cls, training: DataFrame, spec: FeatureSpec) -> "FeatureEncoder":
         """Learn the rules for ``spec`` from training rows."""
         require_columns(training, spec.columns, "the model's features")
-        steps = (lambda: _numeric_rules(training, spec), lambda: _category_rules(training, spec))
-        return cls(*concurrently(training.sparkSession, *steps))
+        numeric, (categorical, vocabulary) = concurrently(
+            training.sparkSession, lambda: _numeric_rules(training, spec), lambda: _category_rules(training, spec)
+        )
+        return cls(numeric, categorical, vocabulary)
 
     @classmethod
-    def from_dict(cls, saved: dict) -> "FeatureEncoder":
-        """Restore the result of ``to_dict``."""
-        numeric = [NumericRule(**rule) for rule in saved["numeric"]]
-        return cls(numeric, [CategoryRule(**rule) for rule in saved["categorical"]])
+    def restore(cls, rules: dict, vocabulary: DataFrame) -> "FeatureEncoder":
+        """An encoder from the ``rules`` and the vocabulary table of another."""
+        numeric = [NumericRule(**rule) for rule in rules["numeric"]]
+        return cls(numeric, [CategoryRule(**rule) for rule in rules["categorical"]], Lookup.of(vocabulary))
 
-    def to_dict(self) -> dict:
-        """The rules as plain data."""
-        return asdict(self)
+    def rules(self) -> dict:
+        """Everything but the vocabulary, as plain data."""
+        return {"numeric": list(map(asdict, self.numeric)), "categorical": list(map(asdict, self.categorical))}
 
     @property
     def numeric_columns(self) -> list[str]:
@@ -166,27 +166,52 @@ class FeatureEncoder:
         """Names of the encoded category columns."""
         return [f"{rule.name}_pos" for rule in self.categorical]
 
-    def columns(self) -> list[Column]:
-        """The compact encoding of raw rows: one value per numeric feature, one position per category."""
-        values = [*(rule.value() for rule in self.numeric), *(rule.position() for rule in self.categorical)]
-        return named(dict(zip([*self.numeric_columns, *self.position_columns], values)))
+    def compact(self, rows: DataFrame, *keep: Column | str) -> DataFrame:
+        """The ``keep`` columns, a value per numeric feature, and per category its position; null if it is unseen."""
+        return self._with_encoding(rows).select(*keep, "_encoded.*")
+
+    def assemble(self, compact: DataFrame, name: str = "features", within: str | None = None) -> DataFrame:
+        """Add the sparse MLlib vector of a compact encoding, which may lie ``within`` a struct column."""
+        numbers = {f"_number_{column}": _field(column, within) for column in self.numeric_columns}
+        # An unseen value takes one more position, whose indicator the one-hot encoder drops.
+        codes = {
+            f"_code_{column}": (F.coalesce(_field(column, within), F.lit(rule.n_categories)), rule.n_categories + 1)
+            for column, rule in self._indicated()
+        }
+        indicators = [f"{code}_indicators" for code in codes]
+        parts = compact.select("*", *named(numbers), *(nominal(code, alias, n) for alias, (code, n) in codes.items()))
+        if codes:
+            parts = OneHotEncoder(inputCols=list(codes), outputCols=indicators).fit(parts).transform(parts)
+        vectors = VectorAssembler(inputCols=[*numbers, *indicators], outputCol=name).transform(parts)
+        return vectors.drop(*numbers, *codes, *indicators).withMetadata(name, {})
+
+    def with_vector(self, rows: DataFrame, name: str = "features") -> DataFrame:
+        """Add the sparse vector and leave the raw columns as they are."""
+        return self.assemble(self._with_encoding(rows), name, within="_encoded").drop("_encoded")
 
-    def vector(self, within: str | None = None) -> Column:
-        """The full vector as an array, from the compact encoding, which may lie ``within`` a struct column."""
-        prefix = f"`{within}`." if within else ""
-        terms = [f"{prefix}`{name}`" for name in self.numeric_columns]
-        for name, rule in zip(self.position_columns, self.categorical):
-            terms += [f"double({prefix}`{name}` <=> {position})" for position in range(len(rule.categories))]
-        return F.expr(f"array({', '.join(terms)})")
+    def array(self, within: str | None = None) -> Column:
+        """The vector of a compact encoding as a full array, for arithmetic between rows."""
+        indicators = (_indicators(_field(column, within), rule.n_categories) for column, rule in self._indicated())
+        return F.concat(F.array(*(_field(column, within) for column in self.numeric_columns)), *indicators)
 
     def matrix(self, rows: DataFrame, *keep: Column | str) -> DataFrame:
-        """The ``keep`` columns, the compact encoding and the full vector as ``features``."""
-        return rows.select(*keep, *self.columns()).withColumn("features", self.vector())
+        """The ``compact`` encoding with its full ``array`` as ``features``."""
+        return self.compact(rows, *keep).withColumn("features", self.array())
 
-    def with_vector(self, rows: DataFrame, name: str = "features") -> DataFrame:
-        """Add the full vector and leave the raw columns as they are."""
-        encoded = rows.withColumn("_encoded", F.struct(*self.columns()))
-        return encoded.withColumn(name, self.vector(within="_encoded")).drop("_encoded")
+    def _indicated(self) -> list[tuple[str, CategoryRule]]:
+        return [(column, rule) for column, rule in zip(self.position_columns, self.categorical) if rule.n_categories]
+
+    def _with_encoding(self, rows: DataFrame) -> DataFrame:
+        """Add the compact encoding as the struct ``_encoded``. All features join on one key and share its broadcast."""
+        entry = F.concat("feature", F.lit("="), "category").alias("_entry")
+        positions = [f"_{column}" for column in self.position_columns]
+        for rule, position in zip(self.categorical, positions):
+            known = self.vocabulary.narrowed(self.vocabulary.table.select(entry, F.col("position").alias(position)))
+            own_entry = F.concat(F.lit(f"{rule.name}="), _category(rule.name, rule.fill))
+            rows = known.attach(rows.withColumn("_entry", own_entry), ["_entry"])
+        values = [*(rule.value() for rule in self.numeric), *map(F.col, positions)]
+        encoded = F.struct(*named(dict(zip([*self.numeric_columns, *self.position_columns], values))))
+        return rows.withColumn("_encoded", encoded).drop("_entry", *positions)
 
 
 def _numeric_rules(training: DataFrame, spec: FeatureSpec) -> list[NumericRule]:
@@ -199,18 +224,21 @@ def _numeric_rules(training: DataFrame, spec: FeatureSpec) -> list[NumericRule]:
     return [rules[name] for name in spec.numeric]
 
 
-def _category_rules(training: DataFrame, spec: FeatureSpec) -> list[CategoryRule]:
+def _category_rules(training: DataFrame, spec: FeatureSpec) -> tuple[list[CategoryRule], Lookup]:
     if not spec.categorical:
-        return []
-    vocabulary = category_vocabulary(training, spec.categorical, spec.missing_category).take(MAX_INDICATORS + 1)
-    if len(vocabulary) > MAX_INDICATORS:
-        raise InputError(f"The categorical features have over {MAX_INDICATORS} values; group rare ones first.")
-    rules = []
-    for name in spec.categorical:
-        rows = sorted((row for row in vocabulary if row.feature == name), key=lambda row: row.position)
-        most_frequent = next((row.category for row in rows if row.is_fill), None)
-        rules.append(CategoryRule(name, spec.missing_category or most_frequent, [row.category for row in rows]))
-    return rules
+        return [], Lookup(constant_table(training.sparkSession, [], _VOCABULARY), is_small=True)
+    vocabulary = Lookup.of(category_vocabulary(training, spec.categorical, spec.missing_category))
+    summary = vocabulary.table.groupBy("feature").agg(F.max_by("category", "is_fill"), F.count("*"))
+    seen = dict.fromkeys(spec.categorical, (None, 0)) | {name: rest for name, *rest in summary.collect()}
+    return [CategoryRule(name, spec.missing_category or mode, size) for name, (mode, size) in seen.items()], vocabulary
+
+
+def _field(name: str, within: str | None) -> Column:
+    return F.col(within)[name] if within else F.col(name)
+
+
+def _indicators(position: Column, size: int) -> Column:
+    return F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda each: position.eqNullSafe(each).cast("double"))
 
 
 def _number(name: str) -> Column:

@@ -8,12 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortvalue.columns import actual
-from cohortvalue.errors import InputError
 from cohortvalue.functions import labels
 from cohortvalue.functions.dates import AgeWindow
 from cohortvalue.functions.frames import named, one_row_each
-
-MAX_CLASSES = 1_000
+from cohortvalue.operators.joins import Lookup
 
 
 def class_totals(training: DataFrame, horizon: int, by: Sequence[str] = ()) -> DataFrame:
@@ -56,9 +54,20 @@ def class_values(totals: DataFrame, products: DataFrame | None = None, by: Seque
     )
 
 
+def learn_classes(training: DataFrame, horizon: int, products: DataFrame | None = None) -> Lookup:
+    """The ``class_values`` of one horizon's matured late payers, ready to be joined on."""
+    return Lookup.of(class_values(class_totals(training, horizon), products))
+
+
+def with_class_index(training: DataFrame, horizon: int, classes: Lookup) -> DataFrame:
+    """Add the number of each row's class."""
+    numbers = classes.narrowed(classes.table.select("class_name", "class_index"))
+    return numbers.attach(training.withColumn("class_name", labels.purchase_class(horizon)), ["class_name"])
+
+
 @dataclass(frozen=True)
 class PurchaseClasses:
-    """The classes of one horizon as a classifier needs them: name, training rows and value, in class order."""
+    """The classes of one horizon as part of a fitted model: name, training rows and value, in class order."""
 
     horizon: int
     names: Sequence[str]
@@ -66,18 +75,11 @@ class PurchaseClasses:
     values: Sequence[float]
 
     @classmethod
-    def learn(cls, training: DataFrame, horizon: int, products: DataFrame | None = None) -> "PurchaseClasses":
-        """Find and value the classes among matured late payers."""
-        rows = class_values(class_totals(training, horizon), products).orderBy("class_index").take(MAX_CLASSES + 1)
-        if len(rows) > MAX_CLASSES:
-            raise InputError(f"Late payers bought over {MAX_CLASSES} different products; group rare ones first.")
+    def of(cls, horizon: int, classes: Lookup) -> "PurchaseClasses":
+        """Take them from the result of ``learn_classes``. Every leaf of the model holds as many numbers anyway."""
+        rows = sorted(classes.table.collect(), key=lambda row: row.class_index)
         return cls(horizon, *([row[name] for row in rows] for name in ("class_name", "n_rows", "class_value")))
 
-    def index(self) -> Column:
-        """The class number of a training row."""
-        names = F.lit(list(self.names)).cast("array<string>")
-        return (F.array_position(names, labels.purchase_class(self.horizon)) - 1).cast("int")
-
 
 def _class_sums(horizon: int) -> dict[str, Column]:
     proceeds = F.col(actual(horizon))

@@ -8,15 +8,13 @@ from pyspark.sql import functions as F
 
 from cohortvalue.columns import TRIAL
 from cohortvalue.errors import InputError
-from cohortvalue.functions import labels
 from cohortvalue.functions.dates import DateLike, as_dates, date_range, days_before, draw_dates
 from cohortvalue.functions.frames import constant_table, named, one_row_each, stack
-from cohortvalue.models.grid_search import MAX_TASK_CELLS, score_candidates
-from cohortvalue.models.learners import BoostedTrees, Learner, grid
+from cohortvalue.models.grid_search import Scorer, score_candidates
+from cohortvalue.models.learners import BoostedTrees, Learner, grid, variations
 from cohortvalue.models.trial import TRIAL_LEARNER, TrialModel
-from cohortvalue.operators import cohorts, trial_values
+from cohortvalue.operators import cohorts
 from cohortvalue.operators.accuracy import error_metrics, rmse
-from cohortvalue.operators.features import TRIAL_FEATURES, FeatureEncoder
 from cohortvalue.reporting import Outcome, publish_reports
 from cohortvalue.runtime import checkpoint, map_concurrently
 from cohortvalue.sources.warehouse import Warehouse, time_column, utc_now
@@ -33,7 +31,8 @@ HOLDOUT_DAYS = 5
 SEARCH_TABLE = "trial_search_metrics"
 
 _PARAMETERS = "n_estimators int, max_depth int, learning_rate double, subsample double, colsample_bytree double"
-_FORECASTS = "inference_date date, eur_proceeds_d8 double, expected_proceeds_d8 double, baseline double"
+_SCORED = "eur_proceeds_d8 double, expected_proceeds_d8 double"
+_FORECASTS = f"inference_date date, {_SCORED}, baseline double"
 
 
 def validate_trial_model(
@@ -41,17 +40,10 @@ def validate_trial_model(
     dates: Iterable[DateLike],
     learner: Learner = TRIAL_LEARNER,
     window_days: int = cohorts.TRAINING_WINDOW_DAYS,
+    warehouse: Warehouse | None = None,
 ) -> Outcome:
     """Retrain for each date and measure the day-8 error on its trials, beside that of the plain conversion rate."""
-    spark, days = signups.sparkSession, as_dates(dates)
-    trials = cohorts.in_segment(signups, TRIAL)
-
-    def count(rows: DataFrame, size: str, name: str) -> DataFrame:
-        per_day = cohorts.window_sizes(rows, days, window_days).where(F.col("user_type") == TRIAL)
-        return per_day.select("inference_date", F.col(size).alias(name))
-
-    n_scored = count(trials.dropna(subset=["eur_proceeds_d8"]), "n_inference", "n_scored")
-    sizes = checkpoint(count(trials, "n_train_d8", "n_train").join(n_scored, "inference_date"))
+    spark, sizes = signups.sparkSession, _holdout_sizes(signups, as_dates(dates), window_days)
 
     def forecast(day: date) -> DataFrame:
         training, held_out = _trials_around(signups, day, window_days)
@@ -59,8 +51,7 @@ def validate_trial_model(
         more = {"inference_date": day, "baseline": model.conversion_rate * F.col("conversion_value")}
         return checkpoint(model.predict(held_out).select("eur_proceeds_d8", "expected_proceeds_d8", *named(more)))
 
-    runnable = [row.inference_date for row in sizes.where("n_train > 0 AND n_scored > 0").collect()]
-    forecasts = stack([constant_table(spark, [], _FORECASTS), *map_concurrently(spark, forecast, runnable)])
+    forecasts = stack([constant_table(spark, [], _FORECASTS), *map_concurrently(spark, forecast, _runnable(sizes))])
     baseline_error = F.col("baseline") - F.col("eur_proceeds_d8")
     baselines = forecasts.groupBy("inference_date").agg(rmse(baseline_error).alias("baseline_rmse"))
     metrics = checkpoint(
@@ -68,7 +59,8 @@ def validate_trial_model(
         .join(baselines, "inference_date", "left")
         .select("inference_date", "n_train", "n_scored", *METRICS, "baseline_rmse")
     )
-    return Outcome(metrics, publish_reports({"Means across the dates": metrics.agg(*_means(*METRICS, "baseline_rmse"))}))
+    means = metrics.agg(*_means(*METRICS, "baseline_rmse"))
+    return Outcome(metrics, publish_reports({"Means across the dates": means}, warehouse))
 
 
 def search_trial_parameters(
@@ -79,41 +71,38 @@ def search_trial_parameters(
     draw_between: tuple[DateLike, DateLike] | None = None,
     seed: int = 42,
     window_days: int = cohorts.TRAINING_WINDOW_DAYS,
-    max_task_cells: int = MAX_TASK_CELLS,
+    base: BoostedTrees = TRIAL_LEARNER,
+    one_at_a_time: bool = False,
 ) -> Outcome:
-    """Try every combination of ``choices`` on each hold-out date, and rank them by their mean errors.
+    """Try ``base`` with every combination of ``choices`` on each hold-out date, and rank them by their mean errors.
+
+    The dates are either listed, or drawn by ``seed`` from ``draw_between`` (end excluded). Every candidate is the very
+    model that validation and the daily job would train. The metrics of every date and combination are kept in a table.
 
-    The dates are either listed, or drawn by ``seed`` from ``draw_between`` (end excluded). Each date's tiers, values
-    and encoding are fitted once for all combinations. The metrics of every date and combination are kept in a table.
-    With ``max_task_cells=0`` MLlib makes every fit, however small the training set.
+    MLlib runs a Spark job per tree level, so the standard grid takes about half a million jobs for five dates. With
+    ``one_at_a_time`` each parameter is varied alone, which takes a fortieth of that.
     """
     spark, days = signups.sparkSession, _holdout_dates(dates, draw_between, seed)
-    candidates = grid(BoostedTrees(seed=seed), choices)
+    candidates = (variations if one_at_a_time else grid)(base, choices)
     settings = [(index, *(getattr(each, name) for name in PARAMETER_GRID)) for index, each in enumerate(candidates)]
     parameters = constant_table(spark, settings, f"candidate int, {_PARAMETERS}")
-    datasets = stack(map_concurrently(spark, lambda each: _dataset(signups, *each, window_days), enumerate(days)))
-
-    def measure(shortlist: Mapping[int, Sequence[int]] | None = None) -> DataFrame:
-        scored = score_candidates(datasets, candidates, shortlist, max_task_cells)
-        forecasts = trial_values.value_trials(scored.withColumnRenamed("probability", "conversion_probability"))
-        metrics = error_metrics(forecasts, ["dataset", "candidate"])
-        return checkpoint(metrics.select(F.lit(days)[F.col("dataset")].alias("inference_date"), "*").drop("dataset"))
 
-    per_date = measure()
+    per_date = _measure_candidates(signups, candidates, days, window_days)
     kept = parameters.join(per_date, "candidate").drop("candidate").withColumn("searched_at", time_column(utc_now()))
     warehouse.table(SEARCH_TABLE).append(kept)
     ranking = checkpoint(rank_combinations(parameters, per_date))
 
-    winner = ranking.where("rank_rmse = 1").first().candidate
-    refitted = measure(dict.fromkeys(range(len(days)), [winner])).drop("candidate")
+    winner = candidates[ranking.where("rank_rmse = 1").first().candidate]
+    refitted = validate_trial_model(signups, days, winner, window_days).result
     ranking = ranking.drop("candidate").orderBy("rank_rmse")
     reports = {
+        "All combinations, best first": ranking,
         **{f"Best by {metric}": leaderboard(ranking, metric) for metric in ("rmse", "mae", "r2")},
         "Mean rmse per parameter value": parameter_impact(ranking),
         "The winner, refitted on each date": refitted.orderBy("inference_date"),
         "The winner's means": refitted.agg(*_means(*METRICS)),
     }
-    return Outcome(ranking, publish_reports(reports))
+    return Outcome(ranking, publish_reports(reports, warehouse))
 
 
 def rank_combinations(parameters: DataFrame, per_date: DataFrame) -> DataFrame:
@@ -156,16 +145,38 @@ def _trials_around(signups: DataFrame, day: date, window_days: int) -> tuple[Dat
     return run.training[8], run.cohort.dropna(subset=["eur_proceeds_d8"])
 
 
-def _dataset(signups: DataFrame, number: int, day: date, window_days: int) -> DataFrame:
-    """One date's encoded rows, in the form that ``score_candidates`` takes."""
-    training, held_out = _trials_around(signups, day, window_days)
-    encoder = FeatureEncoder.fit(training, TRIAL_FEATURES)
-    held_out = trial_values.with_conversion_value(held_out, trial_values.conversion_totals(training))
-    sides = {True: training, False: held_out.dropna(subset=["conversion_value"])}
-    rows = stack(side.withColumn("is_train", F.lit(is_train)) for is_train, side in sides.items())
-    identity = named({"dataset": number, "label": labels.converted()})
-    encoded = encoder.with_vector(rows).select(*identity, "is_train", "features", "conversion_value", "eur_proceeds_d8")
-    return checkpoint(encoded)
+def _holdout_sizes(signups: DataFrame, days: Sequence[date], window_days: int) -> DataFrame:
+    """Per date, its ``n_train`` training trials and the ``n_scored`` of its own whose day-8 proceeds are known."""
+    trials = cohorts.in_segment(signups, TRIAL)
+
+    def count(rows: DataFrame, size: str, name: str) -> DataFrame:
+        per_day = cohorts.window_sizes(rows, days, window_days).where(F.col("user_type") == TRIAL)
+        return per_day.select("inference_date", F.col(size).alias(name))
+
+    n_scored = count(trials.dropna(subset=["eur_proceeds_d8"]), "n_inference", "n_scored")
+    return checkpoint(count(trials, "n_train_d8", "n_train").join(n_scored, "inference_date"))
+
+
+def _runnable(sizes: DataFrame) -> list[date]:
+    return sorted(row.inference_date for row in sizes.where("n_train > 0 AND n_scored > 0").collect())
+
+
+def _measure_candidates(
+    signups: DataFrame, candidates: Sequence[Learner], days: Sequence[date], window_days: int
+) -> DataFrame:
+    """The errors of each ``candidate`` on each ``inference_date`` that has trials to train on and to score."""
+    spark, runnable = signups.sparkSession, _runnable(_holdout_sizes(signups, days, window_days))
+    sides = map_concurrently(spark, lambda day: _trials_around(signups, day, window_days), runnable)
+
+    def fit(dataset: int, learner: Learner) -> Scorer:
+        training, held_out = sides[dataset]
+        model = TrialModel(learner).fit(training)
+        return lambda n_trees: model.first_trees(n_trees).predict(held_out)
+
+    wanted = dict.fromkeys(range(len(runnable)), range(len(candidates)))
+    metrics = error_metrics(score_candidates(spark, candidates, wanted, fit, _SCORED), ["dataset", "candidate"])
+    calendar = constant_table(spark, enumerate(runnable), "dataset int, inference_date date")
+    return checkpoint(calendar.join(metrics, "dataset").drop("dataset"))
 
 
 def _means(*metrics: str) -> list[Column]:

@@ -11,7 +11,7 @@ from cohortvalue.operators import features
 from cohortvalue.operators.cohorts import SegmentRun, in_segment
 from cohortvalue.operators.features import EXPERIMENT_FEATURES, LAG_FEATURES, TRIAL_FEATURES, FeatureEncoder
 from cohortvalue.operators.oversampling import Minority, balance_classes
-from cohortvalue.operators.purchase_classes import PurchaseClasses
+from cohortvalue.operators.purchase_classes import learn_classes, with_class_index
 from cohortvalue.plans import model_selection
 from cohortvalue.queries.defaults import SCORING_DAY
 from cohortvalue.reporting import publish_reports
@@ -42,8 +42,8 @@ def lag_feature_matrix(spark: SparkSession, data_dir: str, day: DateLike = SCORI
     run = SegmentRun.of(Inputs(spark, data_dir).signups(), LAG_PAYER, day)
 
     def encode(horizon: int) -> DataFrame:
-        label = PurchaseClasses.learn(run.training[horizon], horizon).index().alias("class_index")
-        matrix = _encode_both_sides(run.training[horizon], run.cohort, LAG_FEATURES, label)
+        training = with_class_index(run.training[horizon], horizon, learn_classes(run.training[horizon], horizon))
+        matrix = _encode_both_sides(training, run.cohort, LAG_FEATURES, F.col("class_index"))
         return matrix.select(F.lit(horizon).alias("horizon"), "*")
 
     return stack(map_concurrently(spark, encode, run.training))
@@ -79,9 +79,9 @@ def trial_class_balancing(spark: SparkSession, data_dir: str, day: DateLike = SC
 
 def _encode_both_sides(training: DataFrame, cohort: DataFrame, spec: features.FeatureSpec, label: Column) -> DataFrame:
     encoder = FeatureEncoder.fit(training, spec)
-    train = encoder.matrix(training, F.lit("train").alias("role"), "user_id", "report_date", label)
-    inference = encoder.matrix(cohort, F.lit("inference").alias("role"), "user_id", "report_date")
-    return stack([train, inference]).drop("features")
+    train = encoder.compact(training, F.lit("train").alias("role"), "user_id", "report_date", label)
+    inference = encoder.compact(cohort, F.lit("inference").alias("role"), "user_id", "report_date")
+    return stack([train, inference])
 
 
 def _encoded_trials(spark: SparkSession, data_dir: str, day: DateLike) -> tuple[DataFrame, FeatureEncoder]:

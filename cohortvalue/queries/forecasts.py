@@ -10,9 +10,9 @@ from cohortvalue.models.lag_payer import LagPayerModel
 from cohortvalue.models.proceeds import ModelSettings
 from cohortvalue.models.trial import TrialModel, forecast_summary
 from cohortvalue.operators.bounds import count_repairs
-from cohortvalue.operators.cohorts import TRAINING_WINDOW_DAYS, SegmentRun
+from cohortvalue.operators.cohorts import TRAINING_WINDOW_DAYS, SegmentRun, TimeFolds
 from cohortvalue.operators.multipliers import RATIO
-from cohortvalue.plans import backfill, benchmarks, evaluation, model_selection, scoring, trial_tuning
+from cohortvalue.plans import backfill, benchmarks, evaluation, lag_validation, model_selection, scoring, trial_tuning
 from cohortvalue.queries.defaults import BACKFILL_DATES, EXTRACT_DAY, HOLDOUT_DATES, MONTHLY_DATES, SCORING_DAY
 from cohortvalue.reporting import publish_reports
 from cohortvalue.runtime import checkpoint
@@ -52,6 +52,11 @@ def lag_payer_forecast(spark: SparkSession, data_dir: str, day: DateLike = SCORI
     return scored.select("user_id", COUNTRY_GROUP, "purchase_probability_d8", "purchase_probability_d100", *FORECASTS)
 
 
+def boosted_lag_validation(spark: SparkSession, data_dir: str, day: DateLike = SCORING_DAY) -> DataFrame:
+    """Expected against actual buyers of each product, and the log loss, of the boosted model on all later signups."""
+    return lag_validation.validate_lag_model(Inputs(spark, data_dir).signups(), day)
+
+
 def daily_proceeds_scoring(spark: SparkSession, data_dir: str, day: DateLike | None = SCORING_DAY) -> DataFrame:
     """The daily job: train the three segment models, forecast a day (None: yesterday) and store the predictions."""
     inputs = Inputs(spark, data_dir)
@@ -111,16 +116,34 @@ def trial_holdout_validation(
 
 
 def trial_parameter_search(spark: SparkSession, data_dir: str, dates: Iterable[DateLike] = HOLDOUT_DATES) -> DataFrame:
-    """All 243 parameter combinations of the trial model, ranked by their revenue error on the hold-out days."""
+    """All 243 parameter combinations of the trial model, ranked by their revenue error on the hold-out days.
+
+    This takes hours at any size of input; ``trial_parameter_sweep`` is the quick look.
+    """
     signups = Inputs(spark, data_dir).signups()
     return trial_tuning.search_trial_parameters(signups, Warehouse.scratch(spark), dates=dates).result
 
 
+def trial_parameter_sweep(spark: SparkSession, data_dir: str, day: DateLike = SCORING_DAY) -> DataFrame:
+    """Which parameters matter: the standard trial model and ten changes of one parameter each, ranked on one day."""
+    signups, output = Inputs(spark, data_dir).signups(), Warehouse.scratch(spark)
+    return trial_tuning.search_trial_parameters(signups, output, dates=[day], one_at_a_time=True).result
+
+
 def model_family_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tuned random forests against tuned boosted trees for trial conversion, on five gapped time folds."""
+    """Tuned random forests against tuned boosted trees for trial conversion, on five gapped time folds.
+
+    This takes hours at any size of input; ``model_family_screening`` is the quick look.
+    """
     return model_selection.compare_families(Inputs(spark, data_dir).signups()).result
 
 
+def model_family_screening(spark: SparkSession, data_dir: str, n_folds: int = 1) -> DataFrame:
+    """Small forests against small boosted ensembles on a drawn time fold, with only their number of trees tuned."""
+    signups = Inputs(spark, data_dir).signups()
+    return model_selection.compare_families(signups, model_selection.SCREENING_FAMILIES, TimeFolds(n_folds)).result
+
+
 def _forecast_trials(model: TrialModel, signups: DataFrame, day: DateLike) -> DataFrame:
     run = SegmentRun.of(signups, TRIAL, day)
     scored = checkpoint(model.fit(run.training[8]).predict(run.cohort))

@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.linalg import SparseVector
 from pyspark.sql import functions as F
 
 from cohortvalue.errors import InputError
@@ -19,7 +20,7 @@ from cohortvalue.operators.features import (
 from cohortvalue.operators.outliers import flag_outliers
 from cohortvalue.operators.oversampling import balance_classes
 from cohortvalue.queries import features as queries
-from tests.support import DAY, assert_rows
+from tests.support import DAY, assert_rows, days_ago, signup_table
 
 COLUMNS = "x double, constant double, absent double, kind string"
 SPEC = FeatureSpec(numeric=("x", "constant", "absent"), categorical=("kind",))
@@ -57,10 +58,12 @@ def robust_distances(points: np.ndarray) -> np.ndarray:
 def test_filling_scaling_and_unseen_categories(spark):
     values = [(1.0, "b"), (2.0, "b"), (3.0, "a"), (4.0, "a"), (float("nan"), None)]
     encoder = FeatureEncoder.fit(constant_table(spark, [(x, 0.1, None, kind) for x, kind in values], COLUMNS), SPEC)
-    assert encoder == FeatureEncoder.from_dict(encoder.to_dict())
+    restored = FeatureEncoder.restore(encoder.rules(), encoder.vocabulary.table)
+    assert (restored.numeric, restored.categorical) == (encoder.numeric, encoder.categorical)
     rows = constant_table(spark, [(None, 0.1, None, None), (4.5, 1.1, 3.0, "b"), (2.5, None, None, "A")], COLUMNS)
-    encoded = encoder.with_vector(rows)
-    assert_rows([row.features for row in encoded.collect()], [(0, 0, 0, 1, 0), (2, 1, 3, 0, 1), (0, 0, 0, 0, 0)])
+    encoded, wanted = restored.with_vector(rows), [(0, 0, 0, 1, 0), (2, 1, 3, 0, 1), (0, 0, 0, 0, 0)]
+    assert_rows([row.features.toArray() for row in encoded.collect()], wanted)
+    assert_rows([row.features for row in encoder.matrix(rows).collect()], wanted)
     assert_rows(encoded.drop("features"), rows.collect())
 
 
@@ -69,13 +72,29 @@ def test_an_empty_training_set_gives_neutral_statistics(spark):
     assert_rows(stats, [(name, 0, 0, 0, 1) for name in SPEC.numeric])
 
 
-def test_unusable_features_are_refused(spark, monkeypatch):
+def test_absent_features_are_refused(spark):
     rows = constant_table(spark, [(0.0, 0.0, 0.0, kind) for kind in "abc"], COLUMNS)
     with pytest.raises(InputError, match="kind"):
         FeatureEncoder.fit(rows.drop("kind"), SPEC)
-    monkeypatch.setattr(features, "MAX_INDICATORS", 2)
-    with pytest.raises(InputError, match="over 2 values"):
-        FeatureEncoder.fit(rows, SPEC)
+
+
+def test_thousands_of_categories_and_products_are_encoded(spark, tmp_path):
+    many = [
+        {"user_id": f"{n}", "target_market": f"{n:04}", "product_name": f"{n % 1500:04}", "is_trial_subscription": flag}
+        for n in range(6000)
+        for flag in (0, 1)
+    ]
+    paid = {"eur_proceeds_d0": 0.0, "eur_proceeds_d8": 1.0, "eur_proceeds_d100": 1.0}
+    signups = signup_table(spark, many, report_date=days_ago(150), **paid)
+    signups.write.parquet(str(tmp_path / "signups.parquet"))
+
+    trials = queries.trial_feature_matrix(spark, str(tmp_path))
+    assert_rows(trials.select("user_id", "target_market_pos"), [(f"{n}", n) for n in range(6000)])
+    late_payers = queries.lag_feature_matrix(spark, str(tmp_path)).select("user_id", "target_market_pos", "class_index")
+    assert_rows(late_payers, [(f"{n}", n, n % 1500) for n in range(6000)] * 2)
+    encoder = FeatureEncoder.fit(signups, FeatureSpec((), ("target_market",)))
+    vector = encoder.with_vector(signups.where("user_id = '5999'")).first().features
+    assert isinstance(vector, SparseVector) and vector == SparseVector(6000, {5999: 1.0})
 
 
 def test_trial_feature_matrix(spark, data_dir, inputs):

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortvalue.columns import FORECASTS
-from cohortvalue.errors import EmptyTrainingSetError, NotFittedError
+from cohortvalue.errors import EmptyTrainingSetError, InputError, NotFittedError
 from cohortvalue.functions.frames import constant_table
 from cohortvalue.models.day0_payer import Day0PayerModel
 from cohortvalue.models.ensemble import Ensemble
@@ -14,9 +14,10 @@ from cohortvalue.models.learners import BoostedTrees, RandomForest
 from cohortvalue.models.proceeds import ProceedsModel
 from cohortvalue.models.trial import TrialModel
 from cohortvalue.operators.cohorts import SegmentRun, cohort
-from cohortvalue.operators.purchase_classes import PurchaseClasses
+from cohortvalue.operators.purchase_classes import PurchaseClasses, learn_classes
+from cohortvalue.plans.lag_validation import validate_lag_model
 from cohortvalue.sources.readers import Inputs
-from tests.support import DAY, assert_rows, physical_plan, signup_table
+from tests.support import DAY, assert_rows, days_ago, physical_plan, signup_table
 
 
 @pytest.fixture(scope="module")
@@ -51,7 +52,9 @@ def test_the_late_payer_model_beats_the_purchase_rate(large_inputs):
     assert len(scored) >= 500 and chances.probability.between(0, 1).all()
     assert ((0 <= scored.expected_proceeds_d8) & (scored.expected_proceeds_d8 <= scored.expected_proceeds_d100)).all()
     for horizon, training in run.training.items():
-        classes = PurchaseClasses.learn(training, horizon, products)
+        classes = PurchaseClasses.of(horizon, learn_classes(training, horizon, products))
+        (forest,) = model.ensemble(horizon).stages
+        assert (forest.getNumTrees, forest.getMaxDepth(), forest.numClasses) == (100, 6, len(classes.names))
         rate = 1 - classes.sizes[classes.names.index("no_purchase")] / sum(classes.sizes)
         proceeds = scored[f"eur_proceeds_d{horizon}"]
         bought = (proceeds > 0) | (proceeds.isna() & scored.product_name.notna())
@@ -73,15 +76,46 @@ def test_both_families_handle_several_classes(spark, learner):
         assert row.probabilities[1] == 0
 
 
-def test_a_forest_keeps_rates_apart_when_one_class_leads_everywhere(spark):
-    keen, idle = [0] * 70 + [1, 2, 3] * 10, [0] * 97 + [1, 2, 3]
+def test_a_forest_for_two_classes_keeps_rates_apart_when_one_class_leads_everywhere(spark):
+    keen, idle = [0] * 70 + [1] * 30, [0] * 97 + [1] * 3
     labelled = ([([1.0], label) for label in keen] + [([0.0], label) for label in idle]) * 10
     rows = constant_table(spark, labelled, "features array<double>, label int")
-    forest = Ensemble.fit(rows, [1670, 110, 110, 110], RandomForest(30, 2))
+    forest = Ensemble.fit(rows, [1670, 330], RandomForest(30, 2))
     chances = forest.predict(rows).selectExpr("features[0]", "probabilities[0]").distinct()
     assert_rows(chances, [(1, 0.70), (0, 0.97)], tolerance=0.02)
 
 
+def test_a_depth_that_mllib_cannot_grow_is_refused():
+    for family in (RandomForest, BoostedTrees):
+        with pytest.raises(InputError, match="30 levels"):
+            family(max_depth=31)
+
+
+def test_a_fit_can_be_bounded_to_a_sample_of_the_rows(spark):
+    rows = spark.range(3000).selectExpr("transform(sequence(1, 4), n -> double(hash(id, n))) features", "id % 3 label")
+    whole, bounded = (
+        Ensemble.fit(rows, [1000] * 3, RandomForest(1, max_depth=12, max_training_rows=bound)) for bound in (None, 40)
+    )
+    assert bounded.stages[0].totalNumNodes < 2 * 60 < whole.first_trees(1).stages[0].totalNumNodes
+
+
+def test_late_payer_validation_counts_later_matured_signups_and_unseen_products(spark):
+    def late_payer(age, product=None):
+        paid = 5.0 if product else 0.0
+        return {"report_date": days_ago(age), "product_name": product, "eur_proceeds_d8": paid, "eur_proceeds_d100": paid}
+
+    training = [late_payer(150, product) for product in ("old", None)] * 10
+    later = [late_payer(8, "new"), late_payer(0, "old"), late_payer(-2), late_payer(-3), late_payer(-10)]
+    signups = signup_table(spark, training + later, is_trial_subscription=0, eur_proceeds_d0=0.0)
+    half, unseen = np.log(2), -np.log(1e-15) / 3
+    assert_rows(
+        validate_lag_model(signups, DAY, BoostedTrees(2, 1)),
+        [(8, "new", 3, 1, 0, unseen, unseen)]
+        + [(8, name, 3, 1, 1.5, half, half) for name in ("old", "no_purchase")]
+        + [(100, name, 0, 0, 0, None, None) for name in ("old", "no_purchase")],
+    )
+
+
 def test_a_single_label_is_predicted_with_certainty(spark, caplog):
     payers = grouped_signups(spark, [{"eur_proceeds_d8": 30.0, "eur_proceeds_d100": 20.0, "product_name": "p"}] * 2)
     nobody = grouped_signups(spark, [{"eur_proceeds_d8": 0.0}])

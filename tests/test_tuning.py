@@ -1,6 +1,5 @@
-"""The grid search on both of its paths, and the jobs built on it."""
+"""The grid search and the jobs built on it."""
 
-from dataclasses import asdict
 from datetime import date
 
 import numpy as np
@@ -8,70 +7,61 @@ import pytest
 
 from cohortvalue.errors import InputError
 from cohortvalue.functions.frames import constant_table
-from cohortvalue.models import task_trees
-from cohortvalue.models.grid_search import MAX_TASK_CELLS, score_candidates
-from cohortvalue.models.learners import BoostedTrees, RandomForest, grid
+from cohortvalue.models.ensemble import Ensemble
+from cohortvalue.models.grid_search import score_candidates
+from cohortvalue.models.learners import BoostedTrees, RandomForest, grid, variations
+from cohortvalue.models.trial import TRIAL_LEARNER
 from cohortvalue.operators.cohorts import TimeFolds, in_segment
 from cohortvalue.plans import model_selection, trial_tuning
 from cohortvalue.queries.forecasts import trial_holdout_validation
 from tests.support import DAY, assert_rows, days_ago, signup_table
 
-_random = np.random.default_rng(11)
-FEATURES = _random.integers(6, size=(900, 4)).astype(float)
-LABELS = (_random.random(900) < (FEATURES[:, 0] + FEATURES[:, 1] * (FEATURES[:, 2] > 2)) / 11).astype(int)
-IS_TRAIN = np.arange(900) < 800
 BEFORE_ANY_SIGNUP = date(2020, 1, 1)
 
 
 @pytest.fixture(scope="module")
-def datasets(spark):
-    rows = [(0, *row) for row in zip(range(900), IS_TRAIN.tolist(), LABELS.tolist(), FEATURES.tolist())]
-    one_label = [(1, row, row > 0, 1, [float(row)]) for row in range(3)]
-    nothing_held_out, nothing_to_learn = [(2, 0, True, 1, [0.0])], [(3, 0, False, 1, [0.0])]
-    columns = "dataset int, row int, is_train boolean, label int, features array<double>"
-    return constant_table(spark, rows + one_label + nothing_held_out + nothing_to_learn, columns)
+def labelled(spark):
+    random = np.random.default_rng(11)
+    features = random.integers(6, size=(900, 4)).astype(float)
+    labels = (random.random(900) < (features[:, 0] + features[:, 1] * (features[:, 2] > 2)) / 11).astype(int)
+    rows = constant_table(spark, zip(labels.tolist(), features.tolist()), "label int, features array<double>")
+    return rows, np.bincount(labels).tolist()
 
 
-def test_without_sampling_both_paths_grow_the_same_boosted_trees(datasets):
-    candidates = grid(BoostedTrees(learning_rate=0.3), {"n_estimators": (2, 5), "max_depth": (1, 3)})
-    in_tasks = score_candidates(datasets, candidates).collect()
-    assert len(in_tasks) == 101 * len(candidates)
-    assert_rows(score_candidates(datasets, candidates, max_task_cells=0), in_tasks)
+def chances(ensemble, rows):
+    return ensemble.predict(rows).selectExpr("string(features)", "probabilities[1]").collect()
 
 
-def test_both_paths_grow_similar_forests(datasets):
-    forest, shortlist = [BoostedTrees(), RandomForest(200, max_depth=3)], {0: [1]}
-    in_tasks, on_cluster = (
-        score_candidates(datasets, forest, shortlist, cells).orderBy("row").toPandas() for cells in (10**6, 0)
-    )
-    assert len(in_tasks) == len(on_cluster) == 100 and set(in_tasks.candidate) == {1}
-    assert np.abs(in_tasks.probability - on_cluster.probability).mean() < 0.02
+@pytest.mark.parametrize("learner", [BoostedTrees(5, subsample=0.5, colsample_bytree=0.5), RandomForest(5)])
+def test_scores_do_not_depend_on_the_order_of_the_rows(labelled, learner):
+    rows, sizes = labelled
+    shuffled = Ensemble.fit(rows.repartition(5).sortWithinPartitions("label"), sizes, learner)
+    assert_rows(chances(shuffled, rows), chances(Ensemble.fit(rows, sizes, learner), rows))
 
 
-def test_scores_do_not_depend_on_the_order_of_the_rows(datasets):
-    candidates = [BoostedTrees(5, subsample=0.5, colsample_bytree=0.5), RandomForest(5)]
-    shuffled = datasets.repartition(5).sortWithinPartitions("label")
-    assert_rows(score_candidates(shuffled, candidates), score_candidates(datasets, candidates).collect())
+def test_boosted_candidates_cut_from_one_ensemble_equal_separate_fits(labelled):
+    rows, sizes = labelled
+    short, long = (Ensemble.fit(rows, sizes, BoostedTrees(n, subsample=0.5, colsample_bytree=0.5)) for n in (3, 7))
+    assert_rows(chances(long.first_trees(3), rows), chances(short, rows))
 
 
-@pytest.mark.parametrize(
-    ("fit", "candidates"),
-    [
-        (task_trees.boosted_probabilities, grid(BoostedTrees(subsample=0.5), {"n_estimators": (2, 7)})),
-        (task_trees.forest_probabilities, grid(RandomForest(), {"n_estimators": (2, 7), "max_depth": (2, None)})),
-    ],
-)
-def test_candidates_cut_from_one_ensemble_equal_separate_fits(fit, candidates):
-    rows, settings = task_trees.BinnedRows(FEATURES, IS_TRAIN), [asdict(each) for each in candidates]
-    for together, setting in zip(fit(rows, LABELS, IS_TRAIN, settings), settings):
-        assert together == pytest.approx(fit(rows, LABELS, IS_TRAIN, [setting])[0])
+def test_a_cut_forest_keeps_its_first_trees(labelled):
+    forest = Ensemble.fit(*labelled, RandomForest(7, max_depth=3))
+    (whole,), (cut,) = forest.stages, forest.first_trees(2).stages
+    assert [tree.toDebugString for tree in cut.trees] == [tree.toDebugString for tree in whole.trees[:2]]
 
 
-def test_a_node_below_the_minimum_split_size_stays_a_leaf():
-    settings = [asdict(RandomForest(1, min_samples_split=size)) for size in (2, 400, 10_000)]
-    fitted = task_trees.forest_probabilities(task_trees.BinnedRows(FEATURES, IS_TRAIN), LABELS, IS_TRAIN, settings)
-    grown_out, stunted, stump = (np.abs(each - LABELS)[IS_TRAIN].mean() for each in fitted)
-    assert grown_out < stunted < stump and len(set(fitted[2])) == 1
+def test_candidates_that_differ_only_in_size_share_a_fit(spark):
+    candidates, fitted = grid(BoostedTrees(), {"max_depth": (1, 3), "n_estimators": (2, 5)}), []
+
+    def fit(dataset, learner):
+        fitted.append((dataset, learner.max_depth, learner.n_estimators))
+        return lambda n_trees: constant_table(spark, [(n_trees,)], "n_trees int")
+
+    scored = score_candidates(spark, candidates, {0: range(4), 7: [2]}, fit, "n_trees int")
+    assert_rows(scored, [(0, 0, 2), (0, 1, 5), (0, 2, 2), (0, 3, 5), (7, 2, 2)])
+    assert_rows(fitted, [(0, 1, 5), (0, 3, 5), (7, 3, 2)])
+    assert score_candidates(spark, candidates, {}, fit, "n_trees int").isEmpty()
 
 
 def test_the_trial_model_beats_the_conversion_rate_on_holdout_days(spark, data_root):
@@ -104,12 +94,13 @@ def test_the_parameter_search_applies_ranks_and_keeps_everything(inputs, warehou
     assert_rows(impact, ranking.groupby("max_depth").rmse.mean().items())
 
 
-def test_on_the_cluster_the_search_measures_the_very_model_that_validation_does(inputs, warehouse):
-    signups, choices = inputs.signups(), {"n_estimators": (3, 6), "subsample": (0.6,)}
-    ranking = trial_tuning.search_trial_parameters(signups, warehouse, choices, [DAY], max_task_cells=0).result
-    validated = trial_tuning.validate_trial_model(signups, [DAY], BoostedTrees(3, subsample=0.6)).result
+def test_the_search_measures_the_very_model_that_validation_does(inputs, warehouse):
+    signups, dates = inputs.signups(), [date(2025, 2, 1), date(2025, 2, 4)]
+    assert TRIAL_LEARNER == BoostedTrees(50, 3, 0.1, 0.6, 0.6)
+    ranking = trial_tuning.search_trial_parameters(signups, warehouse, {"n_estimators": (50, 52)}, dates).result
+    validated = trial_tuning.validate_trial_model(signups, dates).reports["Means across the dates"]
     metrics = trial_tuning.METRICS
-    assert_rows(ranking.where("n_estimators = 3").select(*metrics), validated.select(*metrics).collect())
+    assert_rows(ranking.where("n_estimators = 50").select(*metrics), validated.select(*metrics).collect())
 
 
 def test_the_search_needs_dates_or_a_range_but_not_both(inputs, warehouse):
@@ -120,13 +111,13 @@ def test_the_search_needs_dates_or_a_range_but_not_both(inputs, warehouse):
 def test_the_standard_grids_are_complete():
     assert len(set(grid(BoostedTrees(), trial_tuning.PARAMETER_GRID))) == 243
     assert [len(set(members)) for members in model_selection.FAMILIES.values()] == [27, 27]
+    assert len(variations(TRIAL_LEARNER, trial_tuning.PARAMETER_GRID)) == 11
 
 
-@pytest.mark.parametrize(("n_folds", "max_task_cells"), [(2, MAX_TASK_CELLS), (1, 0)], ids=["tasks", "cluster"])
-def test_family_comparison(inputs, n_folds, max_task_cells):
+def test_family_comparison(inputs):
     families = {"stumps": [BoostedTrees(1, 1)], "forest": grid(RandomForest(20), {"max_depth": (1, 6)})}
-    folds = TimeFolds(count=n_folds)
-    outcome = model_selection.compare_families(inputs.signups(), families, folds, max_task_cells)
+    folds = TimeFolds(count=2)
+    outcome = model_selection.compare_families(inputs.signups(), families, folds)
     layout = folds.layout(in_segment(inputs.signups(), "trial")).where("is_chosen").collect()
     wanted = [(fold.test_start, family, fold.n_test, fold.n_test_converted) for fold in layout for family in families]
     assert_rows(outcome.result.select("test_start", "family", "n_test", "n_test_converted"), wanted)
