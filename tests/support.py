@@ -3,18 +3,26 @@
 import contextlib
 import io
 import math
-from collections.abc import Iterable, Mapping, Sequence
+import tomllib
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from datetime import date, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.types import StructType
 
 from cohortvalue.functions.frames import constant_table
 from cohortvalue.sources import schemas
 
 DAY = date(2025, 1, 1)
 TABLES = ("signups", "product_dim", "stored_predictions", "challenger_forecasts", "incumbent_forecasts")
+SHAPES = tomllib.loads(Path(__file__).with_name("result_shapes.toml").read_text())
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "percentile(", "collect_list")
+
+# The neighbour search lists the points of each cell, whose size it bounds.
+GATHER_BOUNDED_CELLS = ("minority_neighbours", "trial_class_balancing", "model_family_screening")
 
 
 def table(spark: SparkSession, schema: schemas.Schema, rows: Iterable[Mapping], **shared) -> DataFrame:
@@ -60,6 +68,20 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
     assert_rows(result, rows)
 
 
+def checked_rows(spark: SparkSession, query: Callable[..., DataFrame], data_dir: str, shapes: Mapping = SHAPES) -> list[Row]:
+    """Run a query and return its rows, after checking its columns, their types, its key and all of its plans."""
+    with recorded_plans(spark) as plans:
+        result = query(spark, data_dir)
+        rows = result.collect()
+    found = [step for step in UNSCALABLE_STEPS if any(step in plan for plan in plans)]
+    assert found == (["collect_list"] if query.__name__ in GATHER_BOUNDED_CELLS else [])
+    shape = shapes[query.__name__]
+    assert result.schema.simpleString() == StructType.fromDDL(shape["columns"]).simpleString()
+    if key := shape.get("key", "").replace(",", " ").split():
+        assert len({tuple(row[name] for name in key) for row in rows}) == len(rows)
+    return rows
+
+
 def _is_number(value: object) -> bool:
     return isinstance(value, (int, float))
 
@@ -81,3 +103,20 @@ def physical_plan(result: DataFrame) -> str:
     with contextlib.redirect_stdout(io.StringIO()) as printed:
         result.explain("formatted")
     return printed.getvalue()
+
+
+@contextlib.contextmanager
+def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """The plans of all that is checkpointed, collected or written in a block, which a result's own plan cannot show."""
+    plans, frame = [], type(spark.range(0))
+
+    def recording(method):
+        def record(rows, *arguments, **options):
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+            return method(rows, *arguments, **options)
+
+        return record
+
+    replacements = {name: recording(getattr(frame, name)) for name in ("checkpoint", "collect")}
+    with mock.patch.multiple(frame, write=property(recording(frame.write.fget)), **replacements):
+        yield plans

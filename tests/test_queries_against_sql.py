@@ -8,8 +8,9 @@ import pytest
 
 from cohortvalue.operators.pairing import ForecastSides
 from cohortvalue.queries import SQL_FOLDER, comparison, features, predictions, revenue, signups, sql_for, valuation
+from cohortvalue.runtime import checkpoint
 from cohortvalue.sources.readers import Inputs
-from tests.support import TABLES, assert_matches_sql, physical_plan
+from tests.support import SHAPES, TABLES, assert_matches_sql, assert_rows, checked_rows, recorded_plans, run_sql
 
 MODULES = (comparison, features, predictions, revenue, signups, valuation)
 QUERIES = {
@@ -18,7 +19,9 @@ QUERIES = {
 }
 STOP_WHEN_EMPTY = {"forecast_comparison", "strict_key_comparison"}
 NEVER_NULL = {"report_date", "inference_date", "predicted_at", "user_type", "total_spend", "total_users"}
-UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "percentile(", "collect_list")
+WITHOUT_SQL = [
+    getattr(module, name) for module in MODULES for name in sorted(SHAPES.keys() - QUERIES) if hasattr(module, name)
+]
 
 
 def roughen(rows: pa.Table, random: np.random.Generator, with_copies: bool) -> pa.Table:
@@ -70,10 +73,21 @@ def empty_dir(data_dir, tmp_path_factory):
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_matches_its_statement(spark, data_dir, name):
-    result = QUERIES[name](spark, data_dir)
-    plan = physical_plan(result)
-    assert [step for step in UNSCALABLE_STEPS if step in plan] == []
-    assert_matches_sql(result, sql_for(name), data_dir)
+    columns, wanted = run_sql(sql_for(name), data_dir)
+    rows = checked_rows(spark, QUERIES[name], data_dir)
+    assert list(rows[0].asDict()) == columns
+    assert_rows(rows, wanted)
+
+
+@pytest.mark.parametrize("query", WITHOUT_SQL)
+def test_query_without_a_statement_keeps_its_shape(spark, data_root, query):
+    assert checked_rows(spark, query, f"{data_root}/sf0.001")
+
+
+def test_plans_are_seen_through_checkpoints(spark):
+    with recorded_plans(spark) as plans:
+        checkpoint(spark.range(2).selectExpr("id AS other").crossJoin(spark.range(2))).collect()
+    assert ["NestedLoop" in plan for plan in plans] == [True, False]
 
 
 @pytest.mark.parametrize("name", QUERIES)
