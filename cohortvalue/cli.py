@@ -126,9 +126,10 @@ def _tune(inputs: Inputs, output: Warehouse, options: Options) -> Outcome:
 
 def _compare_families(inputs: Inputs, output: Warehouse, options: Options) -> Outcome:
     """Compare tuned forests and boosted trees for trial conversion."""
+    grids = model_selection.SCREENING_FAMILIES if options.quick else model_selection.FAMILIES
     families = {
         family: [replace(learner, max_training_rows=options.max_training_rows) for learner in learners]
-        for family, learners in (model_selection.SCREENING_FAMILIES if options.quick else model_selection.FAMILIES).items()
+        for family, learners in grids.items()
     }
     return model_selection.compare_families(inputs.signups(), families, warehouse=output)
 

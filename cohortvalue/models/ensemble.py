@@ -49,7 +49,11 @@ class Ensemble:
 
     @classmethod
     def fit(
-        cls, training: DataFrame, class_sizes: Sequence[int], learner: Learner, vectorize: Vectorizer = from_feature_array
+        cls,
+        training: DataFrame,
+        class_sizes: Sequence[int],
+        learner: Learner,
+        vectorize: Vectorizer = from_feature_array,
     ) -> "Ensemble":
         """Train on a ``label`` counted from 0; ``class_sizes`` has the rows of each label.
 

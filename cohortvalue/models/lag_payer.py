@@ -115,5 +115,6 @@ def _named_chances(classes: PurchaseClasses) -> Column:
 
 
 def _weighted_sum(horizon: int, weights: Sequence[float]) -> Column:
-    terms = F.zip_with(_chances(horizon), constant_array(map(float, weights), "double"), lambda left, right: left * right)
+    factors = constant_array(map(float, weights), "double")
+    terms = F.zip_with(_chances(horizon), factors, lambda chance, factor: chance * factor)
     return F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + term)

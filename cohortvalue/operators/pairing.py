@@ -94,7 +94,8 @@ class ForecastSides:
 
         sides = self.comparable()
         return ForecastSides(
-            clean(sides.challenger, "actual_new", "forecast_new"), clean(sides.incumbent, "actual_prod", "forecast_prod")
+            clean(sides.challenger, "actual_new", "forecast_new"),
+            clean(sides.incumbent, "actual_prod", "forecast_prod"),
         )
 
     def common_keys(self, keys: Sequence[str]) -> DataFrame:

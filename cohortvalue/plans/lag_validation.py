@@ -35,13 +35,13 @@ def validate_lag_model(
 
     def validate(horizon: int) -> DataFrame:
         test = late_payers.where(F.col("report_date").between(days_before(day, horizon), days_before(latest, horizon)))
-        return _class_losses(model, horizon, training[horizon], test.withColumn("bought", labels.purchase_class(horizon)))
+        return _class_losses(model, horizon, training[horizon], test)
 
     return stack(map(validate, HORIZONS))
 
 
 def _class_losses(model: LagPayerModel, horizon: int, training: DataFrame, test: DataFrame) -> DataFrame:
-    chance = F.col("probability")
+    test, chance = test.withColumn("bought", labels.purchase_class(horizon)), F.col("probability")
     of_outcome = F.when(F.col("class_name") == F.col("bought"), chance).otherwise(1 - chance)
     predicted = (
         model.class_probabilities(test, [horizon])

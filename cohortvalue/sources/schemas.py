@@ -81,12 +81,13 @@ def conform(rows: DataFrame, schema: Schema, keep_nan: bool = False) -> DataFram
 
     Unreadable numbers become null, but an unreadable date stops the job, since its row would silently fall out of
     every window. Undeclared columns pass through, and columns that already conform are left alone, so filters on
-    them still reach the scan. For doubles that takes ``keep_nan``, with which the caller filters first and cleans later.
+    them still reach the scan. For doubles that takes ``keep_nan``: the caller then filters first and cleans later.
     """
     rows = rows.toDF(*(name.lower() for name in rows.columns))
-    found = {name: kind for name, kind in rows.dtypes if name in schema}
-    rows = rows.withColumns({name: _as_type(name, schema[name]) for name, kind in found.items() if kind != schema[name]})
-    return rows if keep_nan else rows.withColumns({name: without_nan(name) for name in found if schema[name] == "double"})
+    mistyped = [name for name, kind in rows.dtypes if kind != schema.get(name, kind)]
+    rows = rows.withColumns({name: _as_type(name, schema[name]) for name in mistyped})
+    doubles = [name for name in rows.columns if schema.get(name) == "double"]
+    return rows if keep_nan else rows.withColumns({name: without_nan(name) for name in doubles})
 
 
 def _as_type(name: str, kind: str) -> Column:

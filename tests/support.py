@@ -68,7 +68,7 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
     assert_rows(result, rows)
 
 
-def checked_rows(spark: SparkSession, query: Callable[..., DataFrame], data_dir: str, shapes: Mapping = SHAPES) -> list[Row]:
+def checked_rows(spark: SparkSession, query: Callable, data_dir: str, shapes: Mapping = SHAPES) -> list[Row]:
     """Run a query and return its rows, after checking its columns, their types, its key and all of its plans."""
     with recorded_plans(spark) as plans:
         result = query(spark, data_dir)

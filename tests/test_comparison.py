@@ -151,7 +151,8 @@ def test_the_audit_exports_daily_statistics_to_two_places(sides, warehouse):
 
 
 def test_money_and_date_filters_reach_the_scans(spark, data_dir):
-    pushed = " ".join(line for line in physical_plan(comparison_pairs(spark, data_dir)).splitlines() if "Pushed" in line)
+    plan = physical_plan(comparison_pairs(spark, data_dir))
+    pushed = " ".join(line for line in plan.splitlines() if "Pushed" in line)
     assert "GreaterThan(total_spend,0.0)" in pushed
     assert "IsNotNull(eur_exp_proceeds_d8)" in pushed and "In(report_date" in pushed
 

@@ -110,7 +110,8 @@ def test_models_and_base_rates_are_compared_on_the_matured_day(run, scored_on):
 
 def test_the_backfill_is_paired_with_the_incumbent(run, scored_on, inputs):
     pairs = run(forecasts.backfill_evaluation)
-    sides = ForecastSides.of(roll_up(scored_on(*BACKFILL_DAYS).selectExpr("*", "0D expected_proceeds_d8")), inputs.incumbent())
+    rollup = roll_up(scored_on(*BACKFILL_DAYS).selectExpr("*", "0D AS expected_proceeds_d8"))
+    sides = ForecastSides.of(rollup, inputs.incumbent())
     wanted = sides.cleaned().pairs().select("report_date", "adgroup_id", "signups_new", "actual_new", "forecast_prod")
     assert set(pairs.key_set) == {"adgroup"}
     assert_rows(wanted, values(pairs, *wanted.columns))

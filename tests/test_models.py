@@ -101,8 +101,8 @@ def test_a_fit_can_be_bounded_to_a_sample_of_the_rows(spark):
 
 def test_late_payer_validation_counts_later_matured_signups_and_unseen_products(spark):
     def late_payer(age, product=None):
-        paid = 5.0 if product else 0.0
-        return {"report_date": days_ago(age), "product_name": product, "eur_proceeds_d8": paid, "eur_proceeds_d100": paid}
+        proceeds = dict.fromkeys(("eur_proceeds_d8", "eur_proceeds_d100"), 5.0 if product else 0.0)
+        return {"report_date": days_ago(age), "product_name": product, **proceeds}
 
     training = [late_payer(150, product) for product in ("old", None)] * 10
     later = [late_payer(8, "new"), late_payer(0, "old"), late_payer(-2), late_payer(-3), late_payer(-10)]
