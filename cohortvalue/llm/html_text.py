@@ -67,7 +67,8 @@ def builtin_labelled_blocks(spark: SparkSession) -> DataFrame:
 
 def label_blocks(pages: DataFrame, html: str = "html", main_text: str = "main_text") -> DataFrame:
     """A labelled table from pages whose main text is known: a block is content if it is a line of that text."""
-    split = pages.select(text_blocks(html).alias("blocks"), F.split(F.coalesce(main_text, F.lit("")), "\n").alias("lines"))
+    lines = F.split(F.coalesce(main_text, F.lit("")), "\n")
+    split = pages.select(text_blocks(html).alias("blocks"), lines.alias("lines"))
 
     def labelled(block: Column) -> Column:
         return block.withField("is_content", F.array_contains("lines", block["text"])).dropFields("text")
@@ -116,8 +117,7 @@ def _features(number: Column) -> list[Column]:
 
 def _blocks(content: bytes) -> list[tuple]:
     page = split_blocks(content.decode("utf-8-sig", "replace"))
-    elsewhere = -1 if page.has_article else 0
     return [
-        (text, words, link_density, furniture, 1 if in_article else elsewhere, int(is_heading))
-        for text, words, link_density, furniture, in_article, is_heading in page.blocks
+        (block.text, block.words, block.link_density, block.furniture, page.placement(block), int(block.is_heading))
+        for block in page.blocks
     ]

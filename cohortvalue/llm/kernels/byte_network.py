@@ -19,7 +19,12 @@ class ByteNetwork:
     """
 
     def __init__(
-        self, n_classes: int, widths: Sequence[int], filters_per_width: int, dimensions: int, random: np.random.Generator
+        self,
+        n_classes: int,
+        widths: Sequence[int],
+        filters_per_width: int,
+        dimensions: int,
+        random: np.random.Generator,
     ) -> None:
         def initial(rows: int, columns: int, scale: float) -> np.ndarray:
             return random.normal(0, scale, (rows, columns)).astype(np.float32)
@@ -45,7 +50,7 @@ class ByteNetwork:
         return self._classify(responses.max(axis=0))[1]
 
     def gradients(self, windows: np.ndarray, classes: np.ndarray) -> list[np.ndarray]:
-        """The gradients of the mean cross-entropy. Only the position that wins a filter's pooling has a part in them."""
+        """The gradients of the mean cross-entropy. Only the position that wins a filter's pooling counts."""
         grams, inputs, responses = self._convolve(windows)
         features, errors = self._classify(responses.max(axis=0))
         errors[np.arange(len(classes)), classes] -= 1

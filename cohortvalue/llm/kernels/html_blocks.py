@@ -42,25 +42,35 @@ FURNITURE_WORDS = frozenset(
 ARTICLE_WORDS = frozenset("article entry main post story".split())
 DESCRIPTIVE_PREFIXES = ("category-", "has-", "no-", "tag-", "with-")
 
-LINK, HEADING, ARTICLE, FURNITURE, FORM, HIDDEN = (1 << bit for bit in range(6))
+# The context of a text. ARTICLE is an element of that name, and MAIN any other area that is marked as the content.
+LINK, HEADING, MAIN, ARTICLE, FURNITURE, FORM, HIDDEN = (1 << bit for bit in range(7))
+MARKED = MAIN | ARTICLE
 
 
 class Block(NamedTuple):
-    """Text between two block-level tags, with the shares of its characters that lie in links and in furniture."""
+    """Text between two block-level tags: the shares of it in links and in furniture, and the context of most of it."""
 
     text: str
     words: int
     link_density: float
     furniture: float
-    in_article: bool
-    is_heading: bool
+    context: int
+
+    @property
+    def is_heading(self) -> bool:
+        """Whether the block is a heading of any level."""
+        return bool(self.context & HEADING)
 
 
 class Page(NamedTuple):
-    """A page's blocks in order, and whether it marks an article, which may be empty."""
+    """A page's blocks in order, and the context that marks its article, which may be empty; 0 if nothing does."""
 
     blocks: list[Block]
-    has_article: bool
+    marker: int
+
+    def placement(self, block: Block) -> int:
+        """1 for a block inside the marked article, -1 outside it, and 0 if none is marked."""
+        return 1 if block.context & self.marker else -1 if self.marker else 0
 
 
 class OpenElements:
@@ -69,6 +79,7 @@ class OpenElements:
     def __init__(self) -> None:
         self.stack = [("", 0)]
         self.counts: Counter[str] = Counter()
+        self.has_headline = False
 
     @property
     def context(self) -> int:
@@ -81,6 +92,8 @@ class OpenElements:
             self.close("p")
         if name == "a" or (name in ("li", "dd", "dt", "td", "th") and self.stack[-1][0] == name):
             self.close(name)
+        if name == "h1" and self.context & ARTICLE and not self.has_headline and not self.counts["aside"]:
+            self._trust_article()
         if name not in VOID and not (name in NOT_PROSE and attributes.endswith("/")):
             self.stack.append((name, _context_inside(name, attributes, self.context)))
             self.counts[name] += 1
@@ -93,13 +106,18 @@ class OpenElements:
             if closed == name:
                 return
 
+    def _trust_article(self) -> None:
+        """The article with the first headline is no furniture, even in a wrapper with a class like "sidebar-left"."""
+        self.has_headline = True
+        self.stack = [(name, context & ~FURNITURE if context & ARTICLE else context) for name, context in self.stack]
+
 
 def split_blocks(markup: str) -> Page:
     """Cut a page at its block-level tags. References are decoded, white space is collapsed and empty blocks go."""
-    elements, runs, blocks, has_article = OpenElements(), [], [], False
+    elements, runs, blocks, markers = OpenElements(), [], [], 0
     for text, is_end, name, attributes in _tokens(markup):
         context = elements.context
-        has_article |= context & (ARTICLE | FURNITURE | HIDDEN) == ARTICLE
+        markers |= 0 if context & (FURNITURE | HIDDEN) else context
         if text and not context & HIDDEN:
             runs.append((_decode(text), context))
         if name == "br":
@@ -111,7 +129,11 @@ def split_blocks(markup: str) -> Page:
             elements.close(name)
         elif name:
             elements.open(name, attributes)
-    return Page([block for block in blocks if block.words], has_article)
+    blocks = [block for block in blocks if block.words]
+
+    # An article element is the more precise mark, unless the headline lies outside it: then it holds a teaser or reply.
+    headings = (each.context for each in blocks if each.is_heading and each.context & MARKED and not each.furniture)
+    return Page(blocks, next(headings, markers) & ARTICLE or markers & MAIN)
 
 
 def _tokens(markup: str) -> Iterator[tuple[str, bool, str, str]]:
@@ -138,13 +160,15 @@ def _context_inside(name: str, attributes: str, around: int) -> int:
         return around | HIDDEN
     inside = around | (LINK if name == "a" and "href" in attributes.lower() else HEADING if name in HEADINGS else 0)
     if name == "main":
-        return inside & ~(FURNITURE | FORM) | ARTICLE
-    is_article_header = name == "header" and around & ARTICLE
+        return inside & ~(FURNITURE | FORM) | MAIN
+    is_article_header = name == "header" and around & MARKED
     if (name in FURNITURE_ELEMENTS and not is_article_header) or not FURNITURE_WORDS.isdisjoint(hints):
         return inside | FURNITURE
-    if name == "article" or (name in BLOCKS and not ARTICLE_WORDS.isdisjoint(hints)):
+    if name == "article":
         return inside & ~FORM | ARTICLE
-    if "header" in hints and not around & ARTICLE:
+    if name in BLOCKS and not ARTICLE_WORDS.isdisjoint(hints):
+        return inside & ~FORM | MAIN
+    if "header" in hints and not around & MARKED:
         return inside | FURNITURE
     return inside | FORM if name == "form" else inside
 
@@ -164,13 +188,10 @@ def _read_attributes(attributes: str) -> tuple[list[str], bool]:
 
 def _block(runs: list[tuple[str, int]]) -> Block:
     words = "".join([text for text, _ in runs]).split()
-    total = links = furniture = article = heading = 0
-    for text, context in runs:
-        size = len(text.strip())
-        total += size
-        links += size if context & LINK else 0
-        furniture += size if context & (FURNITURE | FORM) else 0
-        article += size if context & ARTICLE else 0
-        heading += size if context & HEADING else 0
-    total = max(total, 1)
-    return Block(" ".join(words), len(words), links / total, furniture / total, 2 * article > total, 2 * heading > total)
+    sizes = [(len(text.strip()), context) for text, context in runs]
+    total = sum(size for size, _ in sizes) or 1
+
+    def share(flags: int) -> float:
+        return sum(size for size, context in sizes if context & flags) / total
+
+    return Block(" ".join(words), len(words), share(LINK), share(FURNITURE | FORM), max(sizes)[1])

@@ -62,7 +62,9 @@ def skippable_frame(magic: int, content: bytes = b"") -> bytes:
     return struct.pack("<II", magic, len(content)) + content
 
 
-def start_archive(samples: Sequence[bytes], dictionary_bytes: int, level: int) -> tuple[bytes, zstandard.ZstdCompressor]:
+def start_archive(
+    samples: Sequence[bytes], dictionary_bytes: int, level: int
+) -> tuple[bytes, zstandard.ZstdCompressor]:
     """The leading frame of an archive and the compressor for its records. Too few samples give no dictionary."""
     try:
         dictionary = zstandard.train_dictionary(dictionary_bytes, list(samples), k=256, d=8, f=16, level=level)

@@ -5,6 +5,7 @@ Long licences are represented by their standard headers. To match them in full,
 """
 
 from collections.abc import Iterator
+from itertools import product
 
 # The wording of common short licences and standard headers, as their stewards publish it.
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
@@ -138,9 +139,8 @@ def wordings() -> Iterator[tuple[str, str]]:
             if identifier in FULL_TEXTS:
                 yield identifier, f"{name}\n{FULL_TEXTS[identifier]}"
                 yield identifier, f"The {name}\n{FULL_TEXTS[identifier]}"
-            for subject in NOTICE_SUBJECTS:
-                for verb in NOTICE_VERBS:
-                    yield from ((identifier, f"{subject}{verb} under {the}{name}.") for the in ("", "the ", "a "))
+            for subject, verb, article in product(NOTICE_SUBJECTS, NOTICE_VERBS, ("", "the ", "a ")):
+                yield identifier, f"{subject}{verb} under {article}{name}."
 
 
 def _names() -> Iterator[tuple[str, tuple[str, ...]]]:
@@ -148,8 +148,7 @@ def _names() -> Iterator[tuple[str, tuple[str, ...]]]:
     for pattern, titles, versions in FAMILIES:
         for version in versions:
             numbers = sorted({version, version.removesuffix(".0")})
-            names = (f"{title} {mark}{number}" for title in titles for mark in ("", "v", "version ") for number in numbers)
-            yield pattern.format(version), tuple(names)
+            yield pattern.format(version), tuple(map(" ".join, product(titles, ("", "v", "version"), numbers)))
     for code in COMMONS_LICENSES:
         title = "Creative Commons " + "-".join(COMMONS_ELEMENTS[element] for element in code.split("-"))
         for version, edition in COMMONS_EDITIONS.items():

@@ -99,9 +99,9 @@ def scan_licenses(
     paragraphs = F.split("lines", "\n\n+")
     parts = F.concat(F.when(F.size(paragraphs) > 1, paragraphs).otherwise(F.array()), F.split("lines", "\n"))
     units = units.select("id", F.posexplode(F.concat(F.array("lines"), parts)).alias("number", "unit"))
-    units = units.select("id", (F.col("number") == 0).alias("is_entire"), canonical_digest(F.col("unit")).alias("digest"))
+    units = units.select("id", "number", canonical_digest(F.col("unit")).alias("digest"))
 
-    entire, license_id = F.col("is_entire"), F.col("license_id")
+    entire, license_id = F.col("number") == 0, F.col("license_id")
     matches = known.attach(units, ["digest"]).where(entire | license_id.isNotNull())
     found = matches.groupBy("id").agg(
         F.min(F.when(entire, F.col("digest"))).alias("text_digest"),

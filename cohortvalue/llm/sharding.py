@@ -1,6 +1,5 @@
 """Balanced shards from a consistent-hash ring with bounded loads (Mirrokni, Thorup and Zadimoghaddam 2018)."""
 
-import json
 import math
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
@@ -11,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortvalue.errors import InputError
-from cohortvalue.functions.frames import constant_table
+from cohortvalue.functions.frames import constant_array, constant_table
 from cohortvalue.functions.numeric import hashed_choice
 from cohortvalue.llm.frames import boxed, hot_keys, unboxed
 from cohortvalue.operators.ordering import running_totals
@@ -45,7 +44,7 @@ class Ring:
 
     def arc(self, position: Column) -> Column:
         """The number of the first node at or after a position, by binary search."""
-        positions = F.from_json(F.lit(json.dumps([position for position, _ in self.nodes])), "array<long>")
+        positions = constant_array((node for node, _ in self.nodes), "long")
         steps = F.lit([2**power for power in reversed(range(len(self.nodes).bit_length()))])
 
         def advance(passed: Column, step: Column) -> Column:

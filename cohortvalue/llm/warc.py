@@ -124,7 +124,7 @@ def page_index(records: DataFrame, id_type: str = "long") -> DataFrame:
 
 def _archives(pages: Iterator[tuple], date: str, settings: ArchiveSettings) -> Iterator[tuple[bytes]]:
     """A partition's archives. They share a dictionary that is trained on its first records."""
-    records = (_page_record(*page, date) for page in pages)
+    records = (_page_record(page, date) for page in pages)
     samples = next(gather(records, len, SAMPLE_BYTES_PER_DICTIONARY_BYTE * settings.dictionary_bytes), [])
     if samples:
         leading_frame, compressor = warc_format.start_archive(samples, settings.dictionary_bytes, settings.level)
@@ -132,9 +132,8 @@ def _archives(pages: Iterator[tuple], date: str, settings: ArchiveSettings) -> I
             yield (b"".join([leading_frame, *frames]),)
 
 
-def _page_record(
-    page_id: object, url: str, payload: bytes, content_key: str, original_id: object, original_url: str | None, date: str
-) -> bytes:
+def _page_record(page: tuple, date: str) -> bytes:
+    page_id, url, payload, content_key, original_id, original_url = page
     headers = {
         "WARC-Type": "response",
         "WARC-Record-ID": _record_id(page_id, url, content_key),
@@ -170,7 +169,8 @@ def _records(files: Iterator[tuple], strict: bool, with_payloads: bool, max_reco
                 headers, payload = record
                 named = map(headers.get, ("warc-type", "warc-record-id", "warc-target-uri", "warc-refers-to"))
                 digest = warc_format.sha1_label(payload).removeprefix("sha1:")
-                yield path, offset, size, None, *named, headers, len(payload), digest, payload if with_payloads else None
+                content = len(payload), digest, payload if with_payloads else None
+                yield path, offset, size, None, *named, headers, *content
             elif strict:
                 raise warc_format.WarcError(f"{path}, byte {offset}: {error}")
             else:

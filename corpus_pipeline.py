@@ -34,7 +34,7 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     """
     benchmark = read_table(spark, sf_dir, "benchmark")
     found = decontaminate(_beside(docs, "text"), benchmark).where("NOT contaminated OR n_hit < n_words")
-    cut = found.select("row", F.col("clean_text").alias("text"), F.expr("if(contaminated, clean_text, NULL) AS changed"))
+    cut = found.selectExpr("row", "clean_text AS text", "if(contaminated, clean_text, NULL) AS changed")
     return _with_new_text(decontaminate(cut, benchmark, text="changed").where("NOT contaminated"))
 
 

@@ -28,7 +28,8 @@ def corpus(spark: SparkSession, texts: Iterable[str | None], sources: Iterable[s
     """Documents numbered from 0."""
     texts = list(texts)
     numbered = enumerate(zip(texts, sources or ["web"] * len(texts)))
-    return constant_table(spark, [(n, text, None, source, text and len(text) or 0) for n, (text, source) in numbered], DOCUMENTS)
+    rows = [(number, text, None, source, len(text or "")) for number, (text, source) in numbered]
+    return constant_table(spark, rows, DOCUMENTS)
 
 
 def benchmark(spark: SparkSession, items: Iterable[tuple[int | None, str | None]]) -> DataFrame:

@@ -27,6 +27,9 @@ LAYOUTS = {
     "inner furniture": f"<article><div class=ad>{CHATTER}</div>{STORY}<form>Your name<input></form>{LINKS}</article>",
     "article header": f"<article><header><h1>A quiet day</h1></header>{STORY.partition('</h1>')[2]}</article>",
     "inside a form": f"<body class=sidebar><form><div class=has-sidebar><article>{STORY}</article></div></form>",
+    "article in main": f"<main><p>{CHATTER}<article>{STORY}</article><div>{CHATTER}</div></main>",
+    "reply as article": f"<main>{STORY}</main><article><h3>A reader</h3>{CHATTER}</article>",
+    "layout wrapper": f"<div class=sidebar-left><article>{STORY}</article><div>{CHATTER}</div></div>",
     "hidden": f"<article>{STORY}<p hidden>{CHATTER}<div style='display: none'>{CHATTER}</div></article>",
 }
 
@@ -75,7 +78,8 @@ def test_malformed_markup(markup, texts):
 
 def test_odd_pages(spark, tree):
     long = f"<article>{f'<p>{FIRST}' * 8000}"
-    rows = [(None, None), ("empty", ""), ("menu", LINKS), ("menu", LINKS), ("no story", f"<article></article>{CHATTER}")]
+    rows = [(None, None), ("empty", ""), ("menu", LINKS), ("menu", LINKS)]
+    rows += [("no story", f"<article></article>{CHATTER}")]
     result = html_text.extract_main_text(cluttered(pages(spark, [*rows, ("long", long)]), "text"), tree)
     assert_rows(result.select("name", "text"), [*((name, "") for name, _ in rows), ("long", "\n".join([FIRST] * 8000))])
     assert_clutter_survives(result)
@@ -88,7 +92,7 @@ def test_a_tree_learns_from_the_neighbours_in_labelled_pages(spark):
         return f"<p><a href=/>Quote of the day</a><p>{wanted}<p>{other}<p>{other}", wanted
 
     labelled = html_text.label_blocks(constant_table(spark, map(page, range(3)), "html string, main_text string"))
-    markup, wanted = page(9)
-    assert html_text.extract_main_text(pages(spark, [("", markup)]), html_text.fit_block_tree(labelled)).first().text == wanted
+    own_tree, (markup, wanted) = html_text.fit_block_tree(labelled), page(9)
+    assert html_text.extract_main_text(pages(spark, [("", markup)]), own_tree).first().text == wanted
     with pytest.raises(InputError):
         html_text.fit_block_tree(labelled.limit(0))

@@ -17,7 +17,8 @@ from tests.llm.brute_force import windows
 
 generated = settings(deadline=None, database=None, derandomize=True)
 sequences = st.lists(st.integers(1, 3), max_size=150)
-repetitive = st.lists(st.sampled_from([b"a", b"ab" * 9, b"\0", b"cabbage", b"a" * 25, b"bac"]), min_size=1).map(b"".join)
+pieces = st.sampled_from([b"a", b"ab" * 9, b"\0", b"cabbage", b"a" * 25, b"bac"])
+repetitive = st.lists(pieces, min_size=1).map(b"".join)
 
 
 @generated

@@ -4,7 +4,6 @@ import zlib
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from cohortvalue.functions.frames import constant_table
 from cohortvalue.llm.language import LanguageSettings, fit_language_model
@@ -19,7 +18,8 @@ QUICK = LanguageSettings(steps=60, max_training_rows=20)
 def labelled(spark):
     # Two made-up languages, one of them with a single text, among rows that must be ignored.
     rows = [("ka", f"kala maka taka {number} " * 9) for number in range(300)] + [("ру", "жили были щуки " * 9)]
-    return constant_table(spark, [*rows, (None, "no label"), ("none", "123"), ("none", None)], "lang string, text string")
+    rows += [(None, "no label"), ("none", "123"), ("none", None)]
+    return constant_table(spark, rows, "lang string, text string")
 
 
 @pytest.fixture(scope="module")

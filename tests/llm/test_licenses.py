@@ -33,18 +33,19 @@ def test_the_notices_in_the_sample_corpus_are_found(spark, data_dir):
 
 
 def test_a_licence_is_recognised_in_any_form_but_not_with_other_words(spark):
-    bsd = FULL_TEXTS["BSD-3-Clause"]
+    bsd, one_line = FULL_TEXTS["BSD-3-Clause"], " ".join(MIT.split())
     forms = [
         ("MIT", f"MIT Licence\r\n\r\nCopyright © 2031 Ada Example\r\n\r\n{MIT.upper()}"),
         ("MIT", textwrap.indent(f"(C) 1999-2004 Example Ltd.\n{textwrap.fill(MIT, 33)}", " * ")),
-        ("MIT", "Copyright 2020 Bo Sample. " + " ".join(MIT.split()).replace('"', "”").replace("sublicense", "sub-licence")),
+        ("MIT", "Copyright 2020 Bo Sample. " + one_line.replace('"', "”").replace("sublicense", "sub-licence")),
         ("BSD-3-Clause", f"Copyright (c) <year> <owner>\nAll rights reserved.\n{bsd.replace('HOLDER', 'OWNER')}"),
         ("BSD-3-Clause", bsd.replace("1. ", "* ").replace("2. ", "(b) ").replace(" AND ", " & ")),
         ("Apache-2.0", textwrap.indent(APACHE_HEADER.replace("http", "https"), "# ")),
     ]
-    altered = [MIT.replace("free of charge", "for a fee"), MIT + " Not for resale.", "Not released under the MIT License."]
+    altered = [MIT.replace("free of charge", "for a fee"), MIT + " Not for resale.", "Not released under MIT."]
     found = scan(spark, [text for _, text in forms] + altered)
-    assert [(row.is_license_text, row.licenses) for row in found] == [(True, [name]) for name, _ in forms] + [(False, [])] * 3
+    wanted = [(True, [name]) for name, _ in forms] + [(False, [])] * len(altered)
+    assert [(row.is_license_text, row.licenses) for row in found] == wanted
 
 
 def test_notices_inside_documents_and_odd_rows(spark):

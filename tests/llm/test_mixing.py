@@ -67,7 +67,7 @@ def test_source_counts_per_shard_vary_as_multinomial_draws_do(spark):
 
 def test_every_size_has_a_permutation_for_each_key(spark):
     rows = spark.range(1, 70).selectExpr("id AS size", "explode(sequence(0, id - 1)) AS index")
-    places = rows.select("size", "index", *(permuted(F.col("index"), F.col("size"), F.lit(key)) for key in "ab")).collect()
+    places = rows.select("*", *(permuted(F.col("index"), F.col("size"), F.lit(key)) for key in "ab")).collect()
     for column in (2, 3):
         assert sorted((row.size, row[column]) for row in places) == sorted(row[:2] for row in places)
     assert np.mean([len({*row[1:]}) == 3 for row in places]) > 0.85

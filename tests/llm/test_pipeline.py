@@ -42,7 +42,8 @@ def folder(spark, documents, tmp_path_factory):
 @pytest.fixture(scope="module")
 def after(spark, documents, folder):
     """Each stage's result, from documents with a repeated row and with columns named like the operators' results."""
-    docs = cluttered(documents.union(documents.limit(1)), "kept", "fingerprint", "contaminated", "size", "epoch", "hops")
+    clashing = ("kept", "fingerprint", "contaminated", "size", "epoch", "hops")
+    docs = cluttered(documents.union(documents.limit(1)), *clashing)
     results = {"input": docs}
     for name, stage in corpus_pipeline.STAGES:
         results[name] = docs = stored(stage(spark, docs, folder))

@@ -31,7 +31,8 @@ def test_the_sample_corpus(spark, data_dir):
 def test_borders_overlaps_and_odd_texts(spark):
     enough, too_short, halves = prose(99, 1)[:400], prose(99, 2)[:399], prose(120, 3)[:600]
     texts = [None, "", "short", "short", enough, f"<{enough}>", f"[{too_short}]", f"({too_short})"]
-    texts += [halves[:300], halves[300:], halves, "x" * 400, "y" * 401, "\0z" * 3000, f"ä{prose(90, 4)}é", f"Ĥ{prose(90, 4)}è"]
+    texts += [halves[:300], halves[300:], halves, "x" * 400, "y" * 401, "\0z" * 3000]
+    texts += [f"ä{prose(90, 4)}é", f"Ĥ{prose(90, 4)}è"]
     texts += [f"{prose(100, 5)} {prose(60_000, 6)} {prose(100, 5)}", prose(60_000, 6)[131_000:131_500]]
     result = remove_repeats(cluttered(corpus(spark, texts), "spans", "n_bytes")).cache()
     assert_exact(result.select("doc_id", "spans", "kept_bytes"), texts, 400)
@@ -50,7 +51,8 @@ def test_crowded_anchors_are_split_down_to_whole_windows(spark, monkeypatch):
 
     monkeypatch.setattr(repeats, "_sort_buckets", measure)
     texts = [noise() + prose(draw.choice([2, 9]), 1) + noise() for _ in range(150)]
-    result = remove_repeats(corpus(spark, texts), RepeatSettings(20, trigger_bytes=3, trigger_modulus=4, max_excerpts=3))
+    settings = RepeatSettings(20, trigger_bytes=3, trigger_modulus=4, max_excerpts=3)
+    result = remove_repeats(corpus(spark, texts), settings)
     assert_exact(result.select("doc_id", "spans", "kept_bytes"), texts, 20)
     assert len(largest) == 3 and max(largest) <= 3
 

@@ -53,7 +53,8 @@ def test_a_crowd_and_a_chain_are_grouped_without_listing_their_pairs(spark):
         values.append(flipped(values[-1], draw, 4))
     rows = constant_table(spark, enumerate(map(signed, values)), "doc_id long, fingerprint long")
     grouped = group_near_duplicates(rows, cell_size=64)
-    assert_rows(grouped.select("doc_id", "component_id"), brute_force.simhash_groups(dict(enumerate(values)), 4).items())
+    wanted = brute_force.simhash_groups(dict(enumerate(values)), 4)
+    assert_rows(grouped.select("doc_id", "component_id"), wanted.items())
     n_pairs = sum((left ^ right).bit_count() <= 4 for left, right in combinations(set(values), 2))
     assert spanning_links(rows.select("fingerprint").distinct(), 4).count() < n_pairs / 5
 

@@ -112,7 +112,7 @@ def test_a_broken_record_is_reported_and_its_neighbours_are_read(damaged, compla
     assert before == after == b"hello" and complaint in error
 
 
-@pytest.mark.parametrize("damaged", [FRAME[:-1] + b"?", FRAME[:40], FRAME[:5], b"junk"], ids=["sum", "cut", "head", "junk"])
+@pytest.mark.parametrize("damaged", [FRAME[:-1] + b"?", FRAME[:40], FRAME[:5], b"junk"], ids=len)
 def test_reading_finds_the_next_frame_after_a_broken_one(damaged):
     assert [type(each) for each in outcomes(FRAME + damaged + FRAME + damaged)] == [bytes, str, bytes, str]
 
