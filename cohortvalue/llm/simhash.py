@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cohortvalue.errors import InputError
 from cohortvalue.functions.numeric import hashed_choice
 from cohortvalue.llm.components import connected_components
-from cohortvalue.llm.frames import boxed, join_summary, stored, unboxed, utf8
+from cohortvalue.llm.frames import boxed, hot_keys, join_summary, stored, unboxed, utf8
 from cohortvalue.llm.kernels.arrays import bounded_slices, expand_ranges
 from cohortvalue.llm.tasks import row_function, small_batches
 from cohortvalue.runtime import checkpoint, task_count
@@ -27,7 +27,11 @@ BITS = 64
 WILDCARD_BITS = 6
 SHINGLES_AT_ONCE = 2**15
 PAIRS_AT_ONCE = 2**18
-CELL_FINGERPRINTS = 512
+MAX_JOINED_FINGERPRINTS = 16
+CELL_FINGERPRINTS = 1024
+TILES_AT_ONCE = 256
+TILE_SPACING = 0x5851F42D4C957F2D
+LINKS = "fingerprint long, linked long"
 
 
 def with_fingerprints(documents: DataFrame, shingle_words: int = 4, seed: int = 42, text: str = "text") -> DataFrame:
@@ -72,26 +76,38 @@ def group_near_duplicates(
 def spanning_links(distinct: DataFrame, max_distance: int, cell_size: int = CELL_FINGERPRINTS) -> DataFrame:
     """Pairs of the given distinct fingerprints that connect the same groups as all their close pairs would.
 
-    The fingerprints of a signature are cut into cells of about ``cell_size``, and the join pairs cells. A crowded
-    signature thus becomes many tiles on many tasks, and each task returns a forest instead of all its pairs.
+    Most signatures have a handful of fingerprints, which the join pairs and verifies. Those of a crowded signature
+    are cut into cells of about ``cell_size``, and the join pairs cells instead. It thus becomes many tiles on many
+    tasks, each of which returns a forest and not all its pairs.
     """
     segments = _segments(max_distance)
-    tasks = task_count(distinct.sparkSession)
-    spread = distinct.select("fingerprint").repartition(tasks, "fingerprint")
+    spread = distinct.select("fingerprint").repartition(task_count(distinct.sparkSession), "fingerprint")
     signed = spread.withColumn("signature", F.explode(_signatures(segments)))
-    shared = checkpoint(signed.groupBy("signature").agg(F.count("*").alias("n_rows")).where("n_rows > 1"))
+    sizes = signed.groupBy("signature").agg(F.count("*").alias("n_rows"))
+    crowded = checkpoint(sizes.where(F.col("n_rows") > MAX_JOINED_FINGERPRINTS))
+
+    sparse = signed.join(hot_keys(crowded, "signature"), "signature", "left_anti")
+    sparse = sparse.join(crowded, "signature", "left_anti")
+    matches = sparse.join(sparse.withColumnRenamed("fingerprint", "linked"), "signature").where("fingerprint < linked")
+    differing = F.expr("fingerprint ^ linked")
+    is_reporter = F.pmod("signature", F.lit(BITS)) == _reporting_wildcard(differing, segments)
+    pairs = matches.where((F.bit_count(differing) <= max_distance) & is_reporter).drop("signature")
+
+    verify = partial(_verify, segments=segments, max_distance=max_distance)
+    return pairs.union(_tiles(join_summary(signed, crowded, "signature"), cell_size).mapInArrow(verify, LINKS))
+
+
+def _tiles(signed: DataFrame, cell_size: int) -> DataFrame:
+    """Every two cells of each signature, as the lists ``ours`` and ``theirs``."""
     cells = checkpoint(
-        join_summary(signed, shared, "signature")
-        .withColumn("n_cells", F.ceil(F.col("n_rows") / cell_size))
-        .groupBy("signature", "n_cells", hashed_choice(F.col("n_cells"), "fingerprint").alias("cell"))
+        signed.withColumn("last", F.ceil(F.col("n_rows") / cell_size) - 1)
+        .groupBy("signature", "last", hashed_choice(F.col("last") + 1, "fingerprint").alias("cell"))
         .agg(F.collect_list("fingerprint").alias("members"))
     )
-    left = cells.selectExpr("signature", "cell AS low", "explode(sequence(cell, n_cells - 1)) AS high", "members AS ours")
+    left = cells.selectExpr("signature", "cell AS low", "explode(sequence(cell, last)) AS high", "members AS ours")
     right = cells.selectExpr("signature", "explode(sequence(0L, cell)) AS low", "cell AS high", "members AS theirs")
-    tile = ["signature", "low", "high"]
-    tiles = left.repartition(tasks, *tile).join(right.repartition(tasks, *tile), tile)
-    verify = partial(_verify, segments=segments, max_distance=max_distance)
-    return tiles.select("signature", "ours", "theirs").mapInArrow(verify, "fingerprint long, linked long")
+    tasks, tile = task_count(signed.sparkSession), ["signature", "low", "high"]
+    return left.repartition(tasks, *tile).join(right.repartition(tasks, *tile), tile).drop("low", "high")
 
 
 def _fingerprint(content: bytes, shingle_words: int, seed: int) -> int:
@@ -126,28 +142,51 @@ def _signatures(segments: list[range]) -> Column:
 
 def _verify(batches: Iterator[pa.RecordBatch], segments: list[range], max_distance: int) -> Iterator[pa.RecordBatch]:
     """Count the differing bits within each tile, and link every fingerprint to the smallest that it reaches."""
-    for tiles in small_batches(batches):
+    for tiles in small_batches(batches, TILES_AT_ONCE):
         ours, theirs = (tiles[side].flatten().to_numpy() for side in ("ours", "theirs"))
-        our_sizes, their_sizes = (tiles[side].value_lengths().to_numpy() for side in ("ours", "theirs"))
-        partners = np.repeat(their_sizes, our_sizes)
-        first_partner = np.repeat(np.cumsum(their_sizes) - their_sizes, our_sizes)
-        wildcards = np.repeat(tiles["signature"].to_numpy() % BITS, our_sizes)
-
+        our_tiles, their_tiles = (tiles[side].value_parent_indices().to_numpy() for side in ("ours", "theirs"))
+        wildcards = tiles["signature"].to_numpy()[our_tiles] % BITS
         nodes, numbers = np.unique(np.concatenate([ours, theirs]), return_inverse=True)
         roots = np.arange(len(nodes))
-        for part in bounded_slices(partners, PAIRS_AT_ONCE):
-            left = np.repeat(np.arange(part.start, part.stop), partners[part])
-            right = expand_ranges(first_partner[part], partners[part])
+        for left, right in _candidates(ours, our_tiles, theirs, their_tiles, max_distance):
             differing = (ours[left] ^ theirs[right]).view(np.uint64)
             close = np.flatnonzero(np.bitwise_count(differing) <= max_distance)
-            close = close[_first_shared_wildcard(differing[close], segments) == wildcards[left[close]]]
+            close = close[_reporting_wildcards(differing[close], segments) == wildcards[left[close]]]
             roots = _unite(roots, numbers[left[close]], numbers[len(ours) + right[close]])
         linked = np.flatnonzero(roots != np.arange(len(nodes)))
         yield pa.record_batch({"fingerprint": nodes[linked], "linked": nodes[roots[linked]]})
 
 
-def _first_shared_wildcard(differing: np.ndarray, segments: list[range]) -> np.ndarray:
+def _candidates(
+    ours: np.ndarray, our_tiles: np.ndarray, theirs: np.ndarray, their_tiles: np.ndarray, max_distance: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Index pairs within tiles that agree on one of ``max_distance + 1`` combs of bits, as every close pair must.
+
+    In a very large corpus all signatures are crowded by chance, and this spares most of those pairs a comparison.
+    """
+    for first_bit in range(max_distance + 1):
+        comb = np.bitwise_or.reduce(1 << np.arange(first_bit, BITS, max_distance + 1))
+        our_keys, their_keys = (ours & comb) + our_tiles * TILE_SPACING, (theirs & comb) + their_tiles * TILE_SPACING
+        order = np.argsort(their_keys)
+        firsts, stops = (np.searchsorted(their_keys[order], our_keys, side) for side in ("left", "right"))
+        counts = stops - firsts
+        for part in bounded_slices(counts, PAIRS_AT_ONCE):
+            partners = order[expand_ranges(firsts[part], counts[part])]
+            yield np.arange(part.start, part.stop).repeat(counts[part]), partners
+
+
+def _reporting_wildcard(differing: Column, segments: list[range]) -> Column:
     """A close pair can share many signatures; only the one with the lowest wildcard reports it."""
+    choices = []
+    for segment in segments:
+        inside = F.shiftrightunsigned(F.shiftleft(differing, BITS - segment.stop), BITS - len(segment))
+        position = F.when(inside == 0, 0).when(inside < 0, BITS - 1).otherwise(F.bit_count(inside - 1))
+        choices.append(F.when(F.bit_count(inside) <= 1, segment.start + position))
+    return F.coalesce(*choices)
+
+
+def _reporting_wildcards(differing: np.ndarray, segments: list[range]) -> np.ndarray:
+    """``_reporting_wildcard`` inside a task."""
     wildcards = np.zeros(len(differing), np.int64)
     for segment in reversed(segments):
         inside = differing >> segment.start & (1 << len(segment)) - 1

@@ -67,10 +67,10 @@ def gather(items: Iterable, size: Callable[..., int], limit: int) -> Iterator[li
         yield held
 
 
-def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most ``BATCH_ROWS``."""
+def small_batches(batches: Iterable[pa.RecordBatch], n_rows: int = BATCH_ROWS) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``n_rows``."""
     for batch in batches:
-        yield from (batch.slice(first, BATCH_ROWS) for first in range(0, len(batch), BATCH_ROWS))
+        yield from (batch.slice(first, n_rows) for first in range(0, len(batch), n_rows))
 
 
 def _records(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
