@@ -17,6 +17,7 @@ from cohortvalue.operators.cohorts import TRAINING_WINDOW_DAYS
 from cohortvalue.operators.pairing import ForecastSides
 from cohortvalue.plans import backfill, evaluation, exploration, model_selection, publishing, scoring, trial_tuning
 from cohortvalue.reporting import Outcome, log_preview, publish_reports
+from cohortvalue.runtime import JOB_SETTINGS
 from cohortvalue.sources import schemas
 from cohortvalue.sources.csv_files import read_csv_folder
 from cohortvalue.sources.readers import Inputs
@@ -157,7 +158,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("cohortvalue").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"cohortvalue {options.job}").config("spark.ui.enabled", "false").getOrCreate()
+    spark = SparkSession.builder.appName(f"cohortvalue {options.job}").config(map=JOB_SETTINGS).getOrCreate()
 
     inputs = Inputs(spark, options.input, options.in_catalog)
     try:

@@ -15,6 +15,9 @@ from cohortvalue.errors import InputError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Recording the Python line behind every column costs several calls into the JVM, which adds up over long plans.
+JOB_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false", "spark.ui.enabled": "false"}
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -27,11 +30,10 @@ def local_session(cores: int | str = "*", settings: dict[str, str] | None = None
         "spark.driver.memory": "8g",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.shuffle.partitions": "8",
-        "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("cohortvalue")
-    return builder.config(map=defaults | (settings or {})).getOrCreate()
+    return builder.config(map=JOB_SETTINGS | defaults | (settings or {})).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
