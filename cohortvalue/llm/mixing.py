@@ -22,7 +22,7 @@ from cohortvalue.functions.numeric import hashed_choice, or_zero
 from cohortvalue.llm.frames import WORD, boxed, once, stored, unboxed
 from cohortvalue.operators.joins import Lookup, null_safe_join
 from cohortvalue.operators.ordering import repeat_rows, running_totals
-from cohortvalue.runtime import checkpoint
+from cohortvalue.runtime import checkpoint, task_count
 
 SHUFFLE_STEPS = 48
 PACKING_BUCKETS = 2**12
@@ -198,7 +198,8 @@ def _draw_sources(sources: DataFrame, settings: MixSettings) -> DataFrame:
 def _choose_blocks(counts: DataFrame, sources: Lookup, settings: MixSettings) -> DataFrame:
     """One row per slot, with the index of its ``block`` and the ``length`` that it takes of it."""
     numbered = running_totals(checkpoint(counts), ["source"], _div("shard", SHARDS_PER_BUCKET), ["shard"], ["count"])
-    slots = numbered.select("shard", "source", "count_before", F.posexplode("slots").alias("turn", "slot"))
+    spread = numbered.repartition(task_count(counts.sparkSession), "shard", "source")
+    slots = spread.select("shard", "source", "count_before", F.posexplode("slots").alias("turn", "slot"))
     draw, size = F.col("count_before") + F.col("turn"), F.col("source_size")
     slots = sources.attach(slots, ["source"], match_nulls=True).withColumns(
         {"epoch": _div(draw, F.col("n_blocks")), "index": draw % F.col("n_blocks")}
