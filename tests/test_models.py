@@ -66,6 +66,14 @@ def test_the_late_payer_model_beats_the_purchase_rate(large_inputs):
         assert scored[f"expected_proceeds_d{horizon}"].to_numpy() == pytest.approx(forecast)
 
 
+def test_the_boosted_late_payer_model_beats_the_purchase_rate_on_later_signups(large_inputs):
+    # Whether anything is bought is the first boosted stage alone, so one product saves the others.
+    bought = F.expr("if(product_name IS NOT NULL OR greatest(eur_proceeds_d8, eur_proceeds_d100) > 0, 'any', NULL)")
+    classes = validate_lag_model(large_inputs.signups().withColumn("product_name", bought), DAY)
+    nothing = classes.where("class_name = 'no_purchase'").toPandas()
+    assert nothing.n_test.min() >= 10_000 and nothing.log_loss.sum() < nothing.baseline_log_loss.sum()
+
+
 @pytest.mark.parametrize("learner", [BoostedTrees(3, 2), RandomForest(5, 2, colsample=1.0)], ids=["boosted", "forest"])
 def test_both_families_handle_several_classes(spark, learner):
     sizes = [10, 0, 40, 20, 30]
