@@ -64,7 +64,7 @@ def remove_repeats(
 
     - ``n_bytes``, ``n_removed``: the size of the text and of its removed part.
     - ``spans``: the maximal removed runs, as byte positions from 0 and without the stop.
-    - ``kept_bytes``: the rest. It is binary, because a run can begin or end inside a character.
+    - ``kept_bytes``: the rest, in place of the text. It is binary, because a run can begin or end inside a character.
 
     Null counts as the empty text, and a text shorter than a window stays whole. Repeated rows are copies of each other
     and lose their text. Ids only spread the work and may be null or repeat. An empty table stays empty.
@@ -74,10 +74,10 @@ def remove_repeats(
     rows = boxed(documents, key=key, content=content)
     texts = rows.select("key", "content", F.lit(1).cast("long").alias("n_rows"))
     covered = _covered_spans(texts, settings, anchor_bytes=max(1, settings.min_bytes // 4))
-    joined = rows.select("row", "key", _packed("content")).join(covered, "key", "left")
+    packed = rows.select(F.col("row").dropFields(text).alias("row"), "key", _packed("content"))
     cut = row_function(_cut, f"n_bytes long, n_removed long, spans {SPANS}, kept_bytes binary")
-    results = joined.select("row", cut("packed", "spans").alias("cut")).select("row", "cut.*")
-    return unboxed(results, "n_bytes", "n_removed", "spans", "kept_bytes")
+    results = packed.join(covered, "key", "left").select("row", cut("packed", "spans").alias("cut"))
+    return unboxed(results.select("row", "cut.*"), "n_bytes", "n_removed", "spans", "kept_bytes")
 
 
 def _digest(content: Column | str) -> Column:
