@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cohortvalue.columns import COUNTRY_GROUP
 from cohortvalue.functions.frames import named
 from cohortvalue.functions.numeric import at_least, total
+from cohortvalue.functions.weights import Weights
 from cohortvalue.operators.bounds import clip_negative
 from cohortvalue.operators.joins import Lookup
 
@@ -68,12 +69,16 @@ def apply_multipliers(
     return clip_negative(scored.drop("_cell", "_product", "_overall"))
 
 
-def product_growth(signups: DataFrame) -> DataFrame:
-    """Users, proceeds and the plain, unfloored day-100 to day-8 ratio of each named product."""
+def product_growth(signups: DataFrame, users: Weights | None = None) -> DataFrame:
+    """Users, proceeds and the plain, unfloored day-100 to day-8 ratio of each named product.
+
+    The rows may also be totals of signups, each of which stands for as many ``users`` as that says.
+    """
+    n_users = users.count() if users else F.count("user_id")
     return (
         signups.dropna(subset=["product_name"])
         .groupBy("product_name")
-        .agg(F.count("user_id").alias("n_users"), *named(growth_sums()))
+        .agg(n_users.alias("n_users"), *named(growth_sums()))
         .select("product_name", "n_users", "sum_d8", "sum_d100", F.try_divide("sum_d100", "sum_d8").alias(RATIO))
     )
 

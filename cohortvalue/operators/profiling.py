@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortvalue.functions.frames import one_row_each
 from cohortvalue.functions.numeric import percent, without_nan
+from cohortvalue.functions.weights import UNWEIGHTED, Weights
 
 
 def null_audit(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -33,7 +34,7 @@ def share_of_all(totals: DataFrame, amount: str) -> Column:
     return percent(amount, totals.select(F.sum(amount)).scalar())
 
 
-def value_shares(rows: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
+def value_shares(rows: DataFrame, column: str, by: Sequence[str] = (), weights: Weights = UNWEIGHTED) -> DataFrame:
     """``n_rows`` and ``share_pct`` of each non-null value of a label column, overall or per group."""
-    counts = rows.dropna(subset=[column]).groupBy(*by, column).agg(F.count("*").alias("n_rows"))
+    counts = rows.dropna(subset=[column]).groupBy(*by, column).agg(weights.count().alias("n_rows"))
     return counts.withColumn("share_pct", share_within("n_rows", by) if by else share_of_all(counts, "n_rows"))

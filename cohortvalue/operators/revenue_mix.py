@@ -1,6 +1,6 @@
 """Where matured day-100 revenue came from: which segments, ads and products, and how long after signup.
 
-Every function takes signups as ``cohorts.matured`` returns them.
+Every function takes signups as ``cohorts.matured`` returns them; those that only add up also take totals of them.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -10,6 +10,7 @@ from cohortvalue.columns import AD_DIMENSIONS, DAY0_PAYER, LAG_PAYER
 from cohortvalue.errors import InputError
 from cohortvalue.functions.frames import require_columns, stack
 from cohortvalue.functions.numeric import total
+from cohortvalue.functions.weights import Weights
 from cohortvalue.operators.distributions import Distribution
 from cohortvalue.operators.multipliers import RATIO, product_growth
 from cohortvalue.operators.ordering import ascending, top_rows
@@ -37,11 +38,11 @@ def top_marketing_groups(matured: DataFrame, count: int = 10) -> DataFrame:
     return top_rows(marketing_group_shares(matured), [F.desc(REVENUE), *ascending(*AD_DIMENSIONS)], count)
 
 
-def product_ratios(matured: DataFrame, min_users: int = 10, top: int = 15) -> DataFrame:
+def product_ratios(matured: DataFrame, min_users: int = 10, top: int = 15, users: Weights | None = None) -> DataFrame:
     """Growth from day 8 to day 100 per product, among all users and among day-0 payers, with the fastest ranked."""
     populations = {"all": matured, DAY0_PAYER: matured.where(F.col("user_type") == DAY0_PAYER)}
     growth = stack(
-        product_growth(rows).select(F.lit(name).alias("population"), "*") for name, rows in populations.items()
+        product_growth(rows, users).select(F.lit(name).alias("population"), "*") for name, rows in populations.items()
     )
     position = F.row_number().over(Window.partitionBy("population").orderBy(F.desc_nulls_last(RATIO), "product_name"))
     return growth.where(F.col("n_users") >= min_users).withColumn("top_position", F.when(position <= top, position))

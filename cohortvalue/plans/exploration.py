@@ -3,60 +3,67 @@
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortvalue.columns import AD_DIMENSIONS, HORIZONS, actual
 from cohortvalue.errors import InputError
 from cohortvalue.functions.dates import DateLike, days_before
-from cohortvalue.functions.frames import keep_columns
+from cohortvalue.functions.frames import named
+from cohortvalue.functions.weights import UNWEIGHTED, Weights
 from cohortvalue.operators import cohorts, revenue_mix
 from cohortvalue.operators.profiling import value_shares
 from cohortvalue.reporting import Outcome, publish_reports
-from cohortvalue.runtime import cached, checkpoint
+from cohortvalue.runtime import checkpoint
 from cohortvalue.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-_PURCHASES = ("product_name", *map(actual, HORIZONS), "first_purchase_date", "days_to_purchase")
-_PROFILED = ("user_id", "report_date", "user_type", *AD_DIMENSIONS, *_PURCHASES)
-
 
 def matured_segment_mix(signups: DataFrame, as_of: DateLike) -> DataFrame:
     """Rows and share of each segment among last year's signups that have reached each horizon."""
-    return _segment_mix(cohorts.matured(signups, as_of, min(HORIZONS)), as_of)
+    return _segment_mix(cohorts.matured(signups, as_of, min(HORIZONS)).select("user_type", _horizons_reached(as_of)))
 
 
 def profile_cohorts(signups: DataFrame, as_of: DateLike | None = None, warehouse: Warehouse | None = None) -> Outcome:
     """Profile the year before ``as_of`` (default: today). The result is each segment's share of channel revenue.
 
-    The year is read once for all reports. Those for which the input lacks columns are left out with a warning.
+    All reports but that on purchase delays come from one aggregate of the year. Those for which the input lacks columns
+    are left out with a warning.
     """
     as_of = as_of or date.today()
-    with cached(keep_columns(cohorts.matured(signups, as_of, min(HORIZONS)), _PROFILED)) as year:
-        matured = year.where(F.col("report_date") <= days_before(as_of, max(HORIZONS)))
-        reports = publish_reports(_reports(matured, checkpoint(_segment_mix(year, as_of))), warehouse)
-        return Outcome(checkpoint(revenue_mix.segment_shares(matured)), reports)
-
-
-def _segment_mix(year: DataFrame, as_of: DateLike) -> DataFrame:
-    reached = F.array(*(F.when(F.col("report_date") <= days_before(as_of, each), each) for each in HORIZONS))
-    return value_shares(year.withColumn("horizon", F.explode(F.array_compact(reached))), "user_type", by=["horizon"])
-
-
-def _reports(matured: DataFrame, mix: DataFrame) -> dict[str, DataFrame]:
+    totals = checkpoint(_yearly_totals(signups, as_of))
+    matured, mix = totals.where(F.array_contains("horizons", 100)), _segment_mix(totals, Weights("n_signups"))
+    ratios = revenue_mix.product_ratios(matured, users=Weights("n_users"))
     reports = {
         "Sizes of the matured sets": mix.groupBy("horizon").agg(F.sum("n_rows").alias("n_rows")).orderBy("horizon"),
         "Segments of the matured sets": mix.orderBy("horizon", "user_type"),
-        "Product ratios": revenue_mix.product_ratios(matured).orderBy("population", F.desc("sum_d100"), "product_name"),
+        "Product ratios": ratios.orderBy("population", F.desc("sum_d100"), "product_name"),
     }
     optional = {
-        "Top marketing groups": revenue_mix.top_marketing_groups,
-        "Purchase delays of late payers": revenue_mix.purchase_delay_summary,
+        "Top marketing groups": (revenue_mix.top_marketing_groups, matured),
+        "Purchase delays of late payers": (revenue_mix.purchase_delay_summary, cohorts.matured(signups, as_of, 100)),
     }
-    for title, report in optional.items():
+    for title, (report, rows) in optional.items():
         try:
-            reports[title] = report(matured)
+            reports[title] = report(rows)
         except InputError as error:
             logger.warning("Leaving out the report '%s'. %s", title, error)
-    return reports
+    return Outcome(revenue_mix.segment_shares(matured), publish_reports(reports, warehouse))
+
+
+def _yearly_totals(signups: DataFrame, as_of: DateLike) -> DataFrame:
+    keys = ["user_type", "product_name", *(name for name in AD_DIMENSIONS if name in signups.columns)]
+    sums = {"n_signups": F.count("*"), "n_users": F.count("user_id")}
+    sums |= {actual(horizon): F.sum(actual(horizon)) for horizon in HORIZONS}
+    return cohorts.matured(signups, as_of, min(HORIZONS)).groupBy(_horizons_reached(as_of), *keys).agg(*named(sums))
+
+
+def _horizons_reached(as_of: DateLike) -> Column:
+    reached = (F.when(F.col("report_date") <= days_before(as_of, horizon), horizon) for horizon in HORIZONS)
+    return F.array(*reached).alias("horizons")
+
+
+def _segment_mix(rows: DataFrame, weights: Weights = UNWEIGHTED) -> DataFrame:
+    per_horizon = rows.withColumn("horizon", F.explode("horizons")).dropna(subset=["horizon"])
+    return value_shares(per_horizon, "user_type", ["horizon"], weights)

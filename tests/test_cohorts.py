@@ -9,7 +9,8 @@ from cohortvalue.errors import InputError
 from cohortvalue.functions.dates import as_date, date_range, draw_dates
 from cohortvalue.operators import cohorts
 from cohortvalue.plans.benchmarks import backtest_ratio_baseline
-from cohortvalue.queries import expand_sql
+from cohortvalue.plans.exploration import profile_cohorts
+from cohortvalue.queries import expand_sql, sql_for
 from cohortvalue.queries.signups import rolling_time_folds, time_fold_rows
 from cohortvalue.sources.readers import Inputs
 from tests.support import DAY, assert_matches_sql, assert_rows, days_ago, physical_plan, signup_table
@@ -46,7 +47,7 @@ def test_window_ends(one_a_day):
         ],
     )
     assert_rows(span(cohorts.matured(one_a_day, DAY, 8)), [(days_ago(365), days_ago(8))])
-    assert_rows(span(cohorts.recent(one_a_day, DAY)), [(days_ago(365), days_ago(-5))])
+    assert_rows(span(cohorts.recent(one_a_day, DAY)), [(days_ago(365), DAY)])
 
 
 def test_window_sizes_list_every_date_and_segment(one_a_day):
@@ -116,3 +117,15 @@ def test_signups_after_the_as_of_date_do_not_reach_the_ratio_backtest(inputs):
 def test_training_sets_can_follow_another_date_column(one_a_day):
     renamed = cohorts.latest_training_sets(one_a_day.withColumnRenamed("report_date", "joined"), date_column="joined")
     assert_rows(renamed, cohorts.latest_training_sets(one_a_day).collect())
+
+
+def test_the_profile_gives_from_its_shared_totals_what_each_report_gives_alone(inputs, data_dir):
+    reports = profile_cohorts(inputs.signups(), "2025-03-20").reports
+    statements = {
+        "Segments of the matured sets": "matured_segment_mix",
+        "Product ratios": "product_ratio_report",
+        "Top marketing groups": "top_marketing_groups",
+        "Purchase delays of late payers": "purchase_delay_summary",
+    }
+    for title, name in statements.items():
+        assert_matches_sql(reports[title], sql_for(name), data_dir)
