@@ -98,6 +98,14 @@ def _sort_key(row: tuple) -> tuple:
     return exact, tuple(float(f"{value + math.pi:.7g}") for value in row if _is_number(value))
 
 
+def lose_executor_state(spark: SparkSession) -> None:
+    """Forget all shuffle output and cached blocks, as the loss of every executor would."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for stored in list(spark._jsc.getPersistentRDDs().keySet()):
+        environment.blockManager().master().removeRdd(stored, True)
+
+
 def physical_plan(result: DataFrame) -> str:
     """The plan that ``explain`` would print."""
     with contextlib.redirect_stdout(io.StringIO()) as printed:

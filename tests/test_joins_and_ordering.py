@@ -11,7 +11,7 @@ from cohortvalue.models.day0_payer import Day0PayerModel
 from cohortvalue.operators import joins, ordering
 from cohortvalue.operators.cohorts import SegmentRun
 from cohortvalue.operators.joins import Lookup, balanced_join
-from tests.support import DAY, assert_rows, physical_plan
+from tests.support import DAY, assert_rows, lose_executor_state, physical_plan
 
 LEFT = [("hot", n) for n in range(120)] + [(None, n) for n in range(40)] + [("cold", 1)] + [("lonely", 2)] * 150
 RIGHT = [("hot", n) for n in range(90)] + [(None, 7)] * 30 + [("cold", 3), ("unwanted", 4)]
@@ -102,9 +102,5 @@ def test_results_survive_the_loss_of_everything_that_executors_hold(spark, sides
     tiled = balanced_join(sizes.attach(sides[0], ["key"]), sides[1], ["key"], pairs_per_tile=100)
     numbered = ordering.number_rows(tiled, ["key"], "number")
     before = numbered.collect()
-
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for stored in list(spark._jsc.getPersistentRDDs().keySet()):
-        environment.blockManager().master().removeRdd(stored, True)
+    lose_executor_state(spark)
     assert_rows(numbered, before)
