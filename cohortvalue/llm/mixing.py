@@ -109,6 +109,9 @@ def mix_sources(
     Null is a source like any other. A null or negative size or weight counts as 0, and gives nothing. A long document
     spans many blocks. Repeated rows are separate documents. Ids order the documents and may be null or tie, in which
     case the smaller size comes first. An empty table gives an empty mix.
+
+    One task sees the totals of all sources. The documents of a source, however large, are packed in thousands of
+    buckets.
     """
     size = F.greatest(size.cast("long"), F.lit(0))
     rows = stored(
