@@ -1,6 +1,6 @@
 """A starter catalogue of licence texts and notices, under their SPDX identifiers.
 
-Long licences are represented by their standard headers. To match them in full, load their texts with
+Long licences are represented by their digests and their standard headers. To match others, load their texts with
 ``licenses.read_license_folder`` and add them to the catalogue.
 """
 
@@ -86,6 +86,31 @@ HEADERS = {
     "LicenseRef-All-Rights-Reserved": "All rights reserved.",
 }
 
+# Canonical digests of whole licences as they are published; the BSD text is the one that names a university. A second
+# digest is that of the terms without the appendix on how to apply them, which many copies leave out.
+DIGESTS = (
+    ("Apache-2.0", "c6028392114c04bb798da69308f04a7b90dd2147b5ae3236c318c1afbb2faa47"),
+    ("Apache-2.0", "605ed2421088b644af5935a5b9b1d0ce1c127b84fe5f69a8936afff144365404"),
+    ("Artistic-1.0-Perl", "e1fa9a11cce5cc6214496f02833af373a6b77897fa3287b804c2488f505d058c"),
+    ("BSD-3-Clause", "6f3cace02a6df9041aef9c2a334279febd77e3401e7cdb9fb15084d084079567"),
+    ("CC0-1.0", "e90fb380c36c631702e334563b1873b1dba9a847c9bbd95fbb50a6f0bb1ce212"),
+    ("GFDL-1.2-only", "3746144906559c97cf1a493198c7cd09566e4387180b7e1c43ad47099b358921"),
+    ("GFDL-1.3-only", "02cff2d43e45d6f298a1a58c99ad5463f1ee2da970c64b28d8cf93143ec6a552"),
+    ("GPL-1.0-only", "ab8df6b9511e5f0675f10c9479cc1f5c28dfcce52cd740136f353c87381fc31b"),
+    ("GPL-1.0-only", "73bc58215908267d4718ec1f1533e406e9820ead81a3f91bcb79d7197cff22fb"),
+    ("GPL-2.0-only", "830c999b136854fd41207e056633dafb512b40ed988e161e570c09115b0f6bc9"),
+    ("GPL-2.0-only", "dbce59ad057a284d5face8b50395d04f877d5d23e31560ed12baa66060145a59"),
+    ("GPL-3.0-only", "894e8564582e0a7f4af52c4d53f41b480ad88d73871df8041dab7962b5d160b8"),
+    ("GPL-3.0-only", "3dbd1fb3cbdab580a0e25f50ea1bbd6ee5b1de0b33602cb26462bd7342b7c14a"),
+    ("LGPL-2.0-only", "d63d709793ece72ae57d9b6268cff0fcf6c998e18a2a77757fdb89dd590fc78f"),
+    ("LGPL-2.0-only", "69a9d327460545dfb852f2b7f8008a458ffed44800e8b81b5d899ab0e53a7b62"),
+    ("LGPL-2.1-only", "1d29205b4497c423f42d26b763670f3a7ebea3a429ab7958b12880bb957efb28"),
+    ("LGPL-2.1-only", "1870f0596e3df80c077dd3fd06b2a03126d5fc1c66c105a06087e82489aed453"),
+    ("LGPL-3.0-only", "3fd8c609ab9d50abd8cf8a51de58489cc08be69be96b0cae8e720ee4670ed12a"),
+    ("MPL-1.1", "78701f96637e86045bde01c3d3d87cc91096fd2e0e217f59d048329e34ede459"),
+    ("MPL-2.0", "18575bb0ae1e77aecbc8010eb98381b3f616d765b92d4bc5f796d25c19bcf733"),
+)
+
 # What licences are called in notices: outright, by family and version, or by their Creative Commons elements.
 PLAIN_NAMES = {
     "MIT": ("MIT License", "MIT License (MIT)"),
@@ -121,7 +146,7 @@ CATEGORIES = {
     "no_derivatives": ("CC-BY-ND",),
     "copyleft": ("GPL", "LGPL", "AGPL", "GFDL", "MPL", "EPL", "CC-BY-SA"),
     "public_domain": ("CC0", "Unlicense"),
-    "permissive": ("MIT", "BSD", "0BSD", "ISC", "Zlib", "Apache", "BSL", "CC-BY"),
+    "permissive": ("MIT", "BSD", "0BSD", "ISC", "Zlib", "Apache", "Artistic", "BSL", "CC-BY"),
 }
 
 

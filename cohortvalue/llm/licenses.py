@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortvalue.functions.frames import constant_table
+from cohortvalue.functions.frames import constant_table, stack
 from cohortvalue.llm import known_licenses
 from cohortvalue.llm.frames import once
 from cohortvalue.operators.joins import Lookup
@@ -39,15 +39,22 @@ COPYRIGHT = (
     r"(?=all rights reserved|permission is hereby|permission to use|redistribution and use|spdx-license"
     r"|this \w+ is |(?:licensed|released|distributed|available) under|$)"
 )
-LIST_MARKER = r"(?:\d{1,2}|[a-h]|i{1,3}|iv)[.)] (?=[\p{L}\"])"
-LINE_PREFIXES = rf"(?md)^[^\p{{L}}\p{{N}}\n]{{0,12}}?(?:{COPYRIGHT}|{LIST_MARKER})"
+# In the GNU licences the statement runs on over the publisher's address, which differs between printings.
+GNU_COPYRIGHT = r"copyright (?:©|\(c\))[\d, ]{5,40}free\W+software[\s\S]{0,160}?(?=everyone\W+is\W+permitted)"
+COPYRIGHT_LINE = rf"(?md)^[^\p{{L}}\p{{N}}\n]{{0,40}}?(?:{GNU_COPYRIGHT}|{COPYRIGHT})"
+
+# List numbers are recognised anywhere, since the wrapping decides what starts a line. They are set between two capital
+# letters, which a text in lower case cannot hold.
+LIST_MARKER = r"(?=[\da-i]\w{0,2}[.)]\s)(?<![\p{L}\p{N}.])(?<!version[\s*#/]{1,40})(\d{1,2}|[a-h]|i{1,3}|iv)[.)]"
+MARKER_START, MARKER_END = "A", "Z"
 PUNCTUATION_AND_SPACE = r"[^a-z\n\p{L}\p{N}]+"
 RIGHTS_RESERVED = "allrightsreserved"
 
 
 def builtin_catalogue(spark: SparkSession) -> DataFrame:
-    """Common short licences, standard headers and one-line notices, as ``license_id`` and ``text``."""
-    return constant_table(spark, known_licenses.wordings(), "license_id string, text string")
+    """Per ``license_id``, the ``text`` of short licences, headers and notices, and the ``digest`` of long licences."""
+    texts = constant_table(spark, known_licenses.wordings(), "license_id string, text string")
+    return stack([texts, constant_table(spark, known_licenses.DIGESTS, "license_id string, digest string")])
 
 
 def read_license_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,21 +66,25 @@ def read_license_folder(spark: SparkSession, folder: str) -> DataFrame:
 def canonical_lines(text: Column) -> Column:
     """A text in lower case and one spelling, with only letters, digits and line feeds.
 
-    Copyright statements and list numbers at the start of a line are left out, also behind comment marks.
+    Copyright statements at the start of a line are left out, also behind comment marks. List numbers are marked for
+    ``canonical_digest``.
     """
     text = F.lower(F.coalesce(text, F.lit("")))
     for variant, spelling in EQUIVALENT_SPELLINGS.items():
         text = F.replace(text, F.lit(variant), F.lit(spelling))
-    return F.regexp_replace(F.regexp_replace(text, LINE_PREFIXES, ""), PUNCTUATION_AND_SPACE, "")
+    text = F.regexp_replace(F.regexp_replace(text, COPYRIGHT_LINE, ""), LIST_MARKER, f"{MARKER_START}$1{MARKER_END}")
+    return F.regexp_replace(text, PUNCTUATION_AND_SPACE, "")
 
 
 def canonical_digest(lines: Column) -> Column:
     """The SHA-256 of ``canonical_lines``, however they are wrapped.
 
-    "All rights reserved" at the start belongs to a copyright line, and counts only if nothing else is said.
+    List numbers do not count, unless nothing follows them: "GPL 2." is not "GPL 3.". "All rights reserved" at the start
+    belongs to a copyright line, and counts only if nothing else is said.
     """
     unwrapped = F.concat_ws("", F.split(lines, "\n"))
-    return F.sha2(F.regexp_replace(unwrapped, rf"\A{RIGHTS_RESERVED}(?=.)", ""), 256)
+    unnumbered = F.regexp_replace(unwrapped, rf"{MARKER_START}(?:([\da-z]+){MARKER_END}\z|[\da-z]+{MARKER_END})", "$1")
+    return F.sha2(F.regexp_replace(unnumbered, rf"\A{RIGHTS_RESERVED}(?=.)", ""), 256)
 
 
 def scan_licenses(
@@ -81,6 +92,8 @@ def scan_licenses(
 ) -> DataFrame:
     """Look up the canonical digest of each entire text among those of a ``catalogue`` (``license_id``, ``text``).
 
+    A catalogue may also have a ``digest`` column, for licences of which it holds only the ``text_digest``.
+
     Most documents carry a notice and are not themselves a licence, so each entire paragraph and each entire line is
     looked up too. Nothing is matched in part: one changed word is another text. The result has one row per id:
 
@@ -121,8 +134,11 @@ def scan_licenses(
 
 def _known_digests(catalogue: DataFrame) -> DataFrame:
     entries = catalogue.select("license_id", canonical_lines(F.col("text")).alias("lines"))
-    usable = entries.where(F.isnotnull("license_id") & F.col("lines").rlike(r"[^\n]"))
-    return usable.select(canonical_digest(F.col("lines")).alias("digest"), "license_id").distinct()
+    worded = entries.where(F.col("lines").rlike(r"[^\n]"))
+    digests = worded.select(canonical_digest(F.col("lines")).alias("digest"), "license_id")
+    if "digest" in catalogue.columns:
+        digests = digests.union(catalogue.select("digest", "license_id"))
+    return digests.dropna().distinct()
 
 
 def _strictest_category(licenses: Column) -> Column:

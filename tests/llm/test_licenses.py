@@ -1,7 +1,11 @@
 """Licence digests under changes of form, and of wording. The copyright holders are made up."""
 
 import hashlib
+import re
 import textwrap
+from pathlib import Path
+
+import pytest
 
 from cohortvalue.functions.frames import constant_table
 from cohortvalue.llm.known_licenses import APACHE_HEADER, FULL_TEXTS, MIT
@@ -18,6 +22,33 @@ NOTICES = {
     "All rights reserved.": "LicenseRef-All-Rights-Reserved",
 }
 
+# Where Debian and its relatives keep the published texts, and the identifier of each file there.
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
+PUBLISHED = {
+    "Apache-2.0": "Apache-2.0",
+    "Artistic": "Artistic-1.0-Perl",
+    "BSD": "BSD-3-Clause",
+    "CC0-1.0": "CC0-1.0",
+    "GFDL-1.2": "GFDL-1.2-only",
+    "GFDL-1.3": "GFDL-1.3-only",
+    "GPL-1": "GPL-1.0-only",
+    "GPL-2": "GPL-2.0-only",
+    "GPL-3": "GPL-3.0-only",
+    "LGPL-2": "LGPL-2.0-only",
+    "LGPL-2.1": "LGPL-2.1-only",
+    "LGPL-3": "LGPL-3.0-only",
+    "MPL-1.1": "MPL-1.1",
+    "MPL-2.0": "MPL-2.0",
+}
+
+
+def rewrapped(text, width):
+    """The same paragraphs in lines of another width; those with a copyright line stay as they are."""
+    return "\n\n".join(
+        part if re.search(r"Copyright [(\[]", part) else textwrap.fill(" ".join(part.split()), width)
+        for part in text.split("\n\n")
+    )
+
 
 def scan(spark, texts, catalogue=None):
     return sorted(scan_licenses(corpus(spark, texts), catalogue).collect())
@@ -48,6 +79,36 @@ def test_a_licence_is_recognised_in_any_form_but_not_with_other_words(spark):
     assert [(row.is_license_text, row.licenses) for row in found] == wanted
 
 
+@pytest.mark.skipif(not all((SYSTEM_LICENSES / name).exists() for name in PUBLISHED), reason="no published texts here")
+def test_long_licences_are_recognised_however_they_are_wrapped(spark):
+    forms = []
+    for name, identifier in PUBLISHED.items():
+        text = (SYSTEM_LICENSES / name).read_text()
+        terms = "".join(text.partition("END OF TERMS AND CONDITIONS")[:2])
+        same = [text, terms, textwrap.indent(text, " * "), text.replace("\n", "\r\n")]
+        forms += [([identifier], form) for form in (*same, *(rewrapped(text, width) for width in (61, 100, 10_000)))]
+        forms.append(([], text.replace(" and ", " or ", 1)))
+    found = scan(spark, [text for _, text in forms])
+    assert [row.licenses if row.is_license_text else [] for row in found] == [wanted for wanted, _ in forms]
+
+
+def test_list_numbers_and_addresses_do_not_count_but_versions_do(spark):
+    terms = "Everyone is permitted to copy this under section 7. You must: a) ask, and (b) wait. See version 2. Thanks."
+    publisher = "Copyright (C) 1989, 1991 Free Software Foundation, Inc.,\n {} Example Street, Sampletown\n"
+    same = [terms, terms.replace("a) ", "1. "), *(textwrap.fill(terms, width) for width in range(10, 70))]
+    same += [publisher.format(number) + terms for number in (5, 71)]
+    notices = ["Licensed under GPL 2.\nMore.", "Licensed under GPL 3.\n", "Licensed under GPL 4.\n"]
+    found = scan(spark, [*notices, terms.replace("version 2", "version 3"), *same])
+    assert [row.licenses for row in found[:3]] == [["GPL-2.0-only"], ["GPL-3.0-only"], []]
+    assert {row.text_digest for row in found[4:]} == {found[4].text_digest} != {found[3].text_digest}
+
+
+def test_a_catalogue_of_digests(spark):
+    entry = ("House-2.0", None, scan(spark, ["Do as you please."])[0].text_digest)
+    catalogue = constant_table(spark, [entry, ("Blank", None, None)], "license_id string, text string, digest string")
+    assert [row.licenses for row in scan(spark, ["DO AS\nYOU PLEASE", None], catalogue)] == [["House-2.0"], []]
+
+
 def test_notices_inside_documents_and_odd_rows(spark):
     wrapped = "This work is licensed under a Creative Commons\nAttribution-ShareAlike 4.0 International Licence"
     texts = [
