@@ -40,7 +40,9 @@ FURNITURE_WORDS = frozenset(
     "trending widget".split()
 )
 ARTICLE_WORDS = frozenset("article entry main post story".split())
-DESCRIPTIVE_PREFIXES = ("category-", "has-", "no-", "tag-", "with-")
+MAIN_ROLE = re.compile(r"""(?<![\w-])role\s*=\s*["']?main\b""", re.IGNORECASE)
+# "comments-open", or the end of "page-with-sidebar", says what an element allows or has, and not what it is.
+DESCRIPTION = re.compile(r"^(?:category|tag)-.*|(?:^|[-_])(?:has|no|with)[-_].*|^[a-z]+-(?:closed|enabled|free|open)$")
 
 # The context of a text. ARTICLE is an element of that name, and MAIN any other area that is marked as the content.
 LINK, HEADING, MAIN, ARTICLE, FURNITURE, FORM, HIDDEN = (1 << bit for bit in range(7))
@@ -159,7 +161,7 @@ def _context_inside(name: str, attributes: str, around: int) -> int:
     if is_hidden or name in NOT_PROSE:
         return around | HIDDEN
     inside = around | (LINK if name == "a" and "href" in attributes.lower() else HEADING if name in HEADINGS else 0)
-    if name == "main":
+    if name == "main" or ("main" in hints and MAIN_ROLE.search(attributes)):
         return inside & ~(FURNITURE | FORM) | MAIN
     is_article_header = name == "header" and around & MARKED
     if (name in FURNITURE_ELEMENTS and not is_article_header) or not FURNITURE_WORDS.isdisjoint(hints):
@@ -179,7 +181,7 @@ def _read_attributes(attributes: str) -> tuple[list[str], bool]:
     for key, value in ATTRIBUTE.findall(attributes):
         key = key.lower()
         if key in ("class", "id", "role"):
-            labels = (label for label in value.strip("\"'").split() if not label.startswith(DESCRIPTIVE_PREFIXES))
+            labels = (DESCRIPTION.sub("", label) for label in value.strip("\"'").split())
             hints += [part.lower() for part in NAME_PART.findall(" ".join(labels))]
         elif key == "hidden" or (key == "style" and INVISIBLE_STYLE.search(value.lower())):
             is_hidden = True

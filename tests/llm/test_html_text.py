@@ -30,6 +30,9 @@ LAYOUTS = {
     "article in main": f"<main><p>{CHATTER}<article>{STORY}</article><div>{CHATTER}</div></main>",
     "reply as article": f"<main>{STORY}</main><article><h3>A reader</h3>{CHATTER}</article>",
     "layout wrapper": f"<div class=sidebar-left><article>{STORY}</article><div>{CHATTER}</div></div>",
+    "main role": f"<div class=sidebar-right><div role='main'>{STORY}</div><div>{CHATTER}</div></div>",
+    "state labels": f"<article class='post comments-open ad-free'>{STORY}<div class=comments>{CHATTER}</div></article>",
+    "compound labels": f"<div class=page-with-sidebar>{STORY}<div class=sidebar-with-tabs>{CHATTER}</div></div>",
     "hidden": f"<article>{STORY}<p hidden>{CHATTER}<div style='display: none'>{CHATTER}</div></article>",
 }
 
