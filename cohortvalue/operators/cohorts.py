@@ -121,12 +121,18 @@ def latest_training_sets(
 
 def window_sizes(signups: DataFrame, days: Sequence[date], window_days: int = TRAINING_WINDOW_DAYS) -> DataFrame:
     """Per run date and segment: rows to score, rows in each training set, and whether the segment can be scored."""
-    daily = with_segment(signups).fillna(NO_SEGMENT, ["user_type"]).groupBy("report_date", "user_type").count()
+    return sizes_from_counts(with_segment(signups).withColumn("count", F.lit(1)), days, window_days)
+
+
+def sizes_from_counts(counted: DataFrame, days: Sequence[date], window_days: int = TRAINING_WINDOW_DAYS) -> DataFrame:
+    """``window_sizes`` from rows that each stand for ``count`` signups of one ``report_date`` and ``user_type``."""
+    segments = counted.fillna(NO_SEGMENT, ["user_type"]).groupBy("report_date", "user_type")
+    daily = segments.agg(F.sum("count").alias("count"))
     windows = role_windows(window_days)
     counts = {f"n_{role}": _total_within("count", window, "inference_date") for role, window in windows.items()}
     sizes = _covering(windows).assign(daily, days).groupBy("inference_date", "user_type").agg(*named(counts))
     runs = [(day, segment) for day in days for segment in (*SEGMENTS, NO_SEGMENT)]
-    calendar = constant_table(signups.sparkSession, runs, "inference_date date, user_type string")
+    calendar = constant_table(counted.sparkSession, runs, "inference_date date, user_type string")
     verdicts = [
         F.when(F.col("user_type") == segment, F.least("n_inference", *(f"n_train_d{h}" for h in horizons)) > 0)
         for segment, horizons in NEEDED_HORIZONS.items()

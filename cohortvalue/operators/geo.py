@@ -4,7 +4,7 @@ Models see the tier instead of the place, which pools small places and needs no
 always learned as of a date, so that a run for a past day never sees later signups.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -55,14 +55,18 @@ def revenue_tiers(signups: DataFrame, as_of: DateLike, rules: TierRules = TierRu
 
 def tier_history(signups: DataFrame, days: Sequence[date], rules: TierRules = TierRules()) -> DataFrame:
     """``revenue_tiers`` for every ``as_of`` date in ``days``, from one pass over the signups."""
-    daily = _proceeds_by_geo(signups, rules, by=["report_date"])
-    totals = (
-        rules.window.assign(daily, days, "as_of")
-        .groupBy("as_of", "geo")
-        .agg(F.sum("n_rows").alias("n_rows"), F.sum("sum_d8").alias("sum_d8"))
-    )
-    calendar = constant_table(signups.sparkSession, [(day,) for day in days], "as_of date")
-    return stack([_assign_tiers(totals, rules), calendar.select("as_of", _fixed_groups())])
+    return _tiers_on(days, _proceeds_by_geo(signups, rules, by=["report_date"]), rules)
+
+
+def tier_sums(rules: TierRules = TierRules()) -> dict[str, Column]:
+    """The additive aggregates that tiers are made from. Signups that set no tier add nothing."""
+    proceeds = F.when(_sets_tier(rules), F.col("eur_proceeds_d8"))
+    return {"n_rows": F.count(proceeds), "sum_d8": F.sum(proceeds)}
+
+
+def location() -> dict[str, Column]:
+    """All that a signup's group depends on."""
+    return {"geo": labels.geo(), "has_user": F.col("user_id").isNotNull()}
 
 
 @dataclass(frozen=True)
@@ -82,31 +86,28 @@ class CountryGroups:
         return cls.of(revenue_tiers(signups, as_of, rules))
 
     @classmethod
-    def learn_daily(cls, signups: DataFrame, days: Sequence[date], rules: TierRules = TierRules()) -> "CountryGroups":
-        """Learn the tiers of every run date; rows are then grouped by the tiers of their ``inference_date``."""
-        history = tier_history(signups, days, rules)
+    def learn_daily(cls, totals: DataFrame, days: Sequence[date], rules: TierRules = TierRules()) -> "CountryGroups":
+        """Learn the tiers of every run date from ``tier_sums`` per ``report_date``, ``geo`` and any further columns.
+
+        Rows are then grouped by the tiers of their ``inference_date``.
+        """
+        history = _tiers_on(days, _added_up(totals.where("n_rows > 0"), "report_date"), rules)
         return cls(Lookup.of(history.select(F.col("as_of").alias("inference_date"), "geo", COUNTRY_GROUP)))
 
     def assign(self, signups: DataFrame) -> DataFrame:
         """Add ``signup_country_group``. Where a place has no tier, users are ``other`` and bare spend has no group."""
-        return self._assign_located(signups.withColumns(_location()))
+        return self._assign_located(signups.withColumns(location()))
 
     def rolling_totals(
-        self,
-        signups: DataFrame,
-        days: Sequence[date],
-        window: AgeWindow,
-        keys: Sequence[str],
-        sums: Mapping[str, Column],
+        self, daily: DataFrame, days: Sequence[date], window: AgeWindow, keys: Sequence[str], sums: Iterable[str]
     ) -> DataFrame:
-        """Additive aggregates per ``inference_date``, ``keys`` and group, over each run date's window and tiers.
+        """Add up ``sums`` per ``inference_date``, ``keys`` and group, over each run date's window and tiers.
 
-        A signup's group differs between run dates, so signups are first summed per day and place, and only those
-        totals are repeated for each run date and regrouped.
+        A signup's group differs between run dates, so ``daily`` holds totals per day, ``keys`` and ``location``. Only
+        those are repeated for each run date and regrouped.
         """
-        daily = signups.groupBy("report_date", *keys, *named(_location())).agg(*named(sums))
         # The totals are few until they are repeated, so they are spread over the cores beforehand.
-        daily = daily.repartition(signups.sparkSession.sparkContext.defaultParallelism, *keys, "geo")
+        daily = daily.repartition(daily.sparkSession.sparkContext.defaultParallelism, *keys, "geo")
         grouped = self._assign_located(window.assign(daily, days))
         return grouped.groupBy("inference_date", *keys, COUNTRY_GROUP).agg(*named({name: F.sum(name) for name in sums}))
 
@@ -132,18 +133,23 @@ def with_country_group(
     return CountryGroups.of(tiers).assign(signups)
 
 
-def _location() -> dict[str, Column]:
-    """All that a signup's group depends on."""
-    return {"geo": labels.geo(), "has_user": F.col("user_id").isNotNull()}
+def _sets_tier(rules: TierRules) -> Column:
+    is_tiered = ~F.col("signup_country").isin(*FIXED_GROUPS, *PLACEHOLDER_COUNTRIES) & labels.geo().isNotNull()
+    return is_tiered & (F.col("eur_proceeds_d8") < rules.max_proceeds)
 
 
 def _proceeds_by_geo(signups: DataFrame, rules: TierRules, by: Sequence[str] = ()) -> DataFrame:
-    return (
-        signups.where(~F.col("signup_country").isin(*FIXED_GROUPS, *PLACEHOLDER_COUNTRIES))
-        .where((F.col("eur_proceeds_d8") < rules.max_proceeds) & labels.geo().isNotNull())
-        .groupBy(*by, labels.geo().alias("geo"))
-        .agg(F.count("*").alias("n_rows"), F.sum("eur_proceeds_d8").alias("sum_d8"))
-    )
+    return signups.where(_sets_tier(rules)).groupBy(*by, labels.geo().alias("geo")).agg(*named(tier_sums(rules)))
+
+
+def _added_up(totals: DataFrame, date_column: str) -> DataFrame:
+    return totals.groupBy(date_column, "geo").agg(F.sum("n_rows").alias("n_rows"), F.sum("sum_d8").alias("sum_d8"))
+
+
+def _tiers_on(days: Sequence[date], daily: DataFrame, rules: TierRules) -> DataFrame:
+    totals = _added_up(rules.window.assign(daily, days, "as_of"), "as_of")
+    calendar = constant_table(daily.sparkSession, [(day,) for day in days], "as_of date")
+    return stack([_assign_tiers(totals, rules), calendar.select("as_of", _fixed_groups())])
 
 
 def _assign_tiers(totals: DataFrame, rules: TierRules) -> DataFrame:

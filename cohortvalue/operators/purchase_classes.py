@@ -14,16 +14,33 @@ from cohortvalue.functions.frames import named, one_row_each
 from cohortvalue.operators.joins import Lookup
 
 
+def class_sums(horizon: int) -> dict[str, Column]:
+    """The additive aggregates that the shares and values of classes are made from."""
+    proceeds = F.col(actual(horizon))
+    paid = F.when(proceeds > 0, proceeds)
+    paid_for_named_product = F.when(F.col("product_name").isNotNull(), paid)
+    return {
+        "n_rows": F.count("*"),
+        "n_paid": F.count(paid),
+        "paid_proceeds": F.sum(paid),
+        "n_named": F.count(paid_for_named_product),
+        "named_proceeds": F.sum(paid_for_named_product),
+    }
+
+
 def class_totals(training: DataFrame, horizon: int, by: Sequence[str] = ()) -> DataFrame:
     """Additive totals per ``horizon`` and ``class_name`` of matured late payers."""
     classes = labels.purchase_class(horizon).alias("class_name")
-    return training.groupBy(*by, classes).agg(one_row_each([{"horizon": horizon, **_class_sums(horizon)}]))
+    return training.groupBy(*by, classes).agg(one_row_each([{"horizon": horizon, **class_sums(horizon)}]))
+
 
+def rolling_class_totals(totals: DataFrame, horizon: int, days: Sequence[date], window: AgeWindow) -> DataFrame:
+    """``class_totals`` over the training window of every ``inference_date`` in ``days``.
 
-def rolling_class_totals(late_payers: DataFrame, horizon: int, days: Sequence[date], window: AgeWindow) -> DataFrame:
-    """``class_totals`` over the training window of every ``inference_date`` in ``days``."""
-    daily = class_totals(late_payers, horizon, by=["report_date"])
-    sums = {name: F.sum(name) for name in _class_sums(horizon)}
+    ``totals`` holds ``class_sums`` per ``report_date``, ``class_name`` and any further columns.
+    """
+    sums = {name: F.sum(name) for name in class_sums(horizon)}
+    daily = totals.groupBy("report_date", "class_name").agg(*named(sums)).withColumn("horizon", F.lit(horizon))
     return window.assign(daily, days).groupBy("inference_date", "horizon", "class_name").agg(*named(sums))
 
 
@@ -79,16 +96,3 @@ class PurchaseClasses:
         """Take them from the result of ``learn_classes``. Every leaf of the model holds as many numbers anyway."""
         rows = sorted(classes.table.collect(), key=lambda row: row.class_index)
         return cls(horizon, *([row[name] for row in rows] for name in ("class_name", "n_rows", "class_value")))
-
-
-def _class_sums(horizon: int) -> dict[str, Column]:
-    proceeds = F.col(actual(horizon))
-    paid = F.when(proceeds > 0, proceeds)
-    paid_for_named_product = F.when(F.col("product_name").isNotNull(), paid)
-    return {
-        "n_rows": F.count("*"),
-        "n_paid": F.count(paid),
-        "paid_proceeds": F.sum(paid),
-        "n_named": F.count(paid_for_named_product),
-        "named_proceeds": F.sum(paid_for_named_product),
-    }

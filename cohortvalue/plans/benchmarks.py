@@ -7,19 +7,20 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortvalue.columns import DAY0_PAYER, HORIZONS, LAG_PAYER, TRIAL, actual, expected
 from cohortvalue.functions.dates import AgeWindow, DateLike, as_dates, days_before
 from cohortvalue.functions.frames import named, one_row_each, stack
+from cohortvalue.functions.labels import purchase_class
 from cohortvalue.functions.numeric import total
 from cohortvalue.models.day0_payer import Day0PayerModel
 from cohortvalue.models.proceeds import ModelSettings
 from cohortvalue.operators import cohorts, multipliers, purchase_classes, trial_values
 from cohortvalue.operators.accuracy import error_metrics
 from cohortvalue.operators.bounds import REPAIR_FLAGS, repair_forecasts
-from cohortvalue.operators.geo import CountryGroups, with_country_group
+from cohortvalue.operators.geo import CountryGroups, location, tier_sums, with_country_group
 from cohortvalue.operators.joins import Lookup
 from cohortvalue.plans.backfill import skipped_runs
 from cohortvalue.plans.scoring import forecast_day
@@ -30,9 +31,13 @@ from cohortvalue.sources.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class WalkForward:
-    """Scores the signups of many days, each day with the tiers and history that were knowable on it."""
+    """Scores the signups of many days, each day with the tiers and history that were knowable on it.
+
+    All that is learned comes from ``daily``, one aggregate of the history. Signups are read again only to be scored.
+    """
 
     signups: DataFrame
+    daily: DataFrame
     days: Sequence[date]
     settings: ModelSettings
     groups: CountryGroups
@@ -44,12 +49,13 @@ class WalkForward:
     ) -> "WalkForward":
         """Learn every day's tiers, and which of its segments have training rows."""
         days = as_dates(dates)
+        daily = checkpoint(_daily_totals(signups, days, settings))
         groups, sizes = concurrently(
             signups.sparkSession,
-            lambda: CountryGroups.learn_daily(signups, days, settings.tier_rules),
-            lambda: Lookup.of(cohorts.window_sizes(signups, days, settings.window_days)),
+            lambda: CountryGroups.learn_daily(daily.select("*", "tiers.*"), days, settings.tier_rules),
+            lambda: Lookup.of(cohorts.sizes_from_counts(daily, days, settings.window_days)),
         )
-        return cls(signups, days, settings, groups, sizes)
+        return cls(signups, daily, days, settings, groups, sizes)
 
     def day0_payers(self) -> DataFrame:
         """Day-0 payers with their day's multipliers applied, exactly as the day-0 payer model would."""
@@ -66,11 +72,7 @@ class WalkForward:
 
     def late_payers(self, products: DataFrame | None) -> DataFrame:
         """Late payers valued at their day's overall purchase rate of each product."""
-        history = cohorts.in_segment(self.signups, LAG_PAYER)
-        totals = stack(
-            purchase_classes.rolling_class_totals(history, horizon, self.days, self._window(horizon))
-            for horizon in HORIZONS
-        )
+        totals = stack(map(self._class_totals, HORIZONS))
         worth = F.col("share") * F.col("class_value")
         forecasts = {expected(horizon): F.sum(F.when(F.col("horizon") == horizon, worth)) for horizon in HORIZONS}
         classes = purchase_classes.class_values(totals, products, by=["inference_date"])
@@ -80,10 +82,15 @@ class WalkForward:
     def _window(self, horizon: int) -> AgeWindow:
         return cohorts.training_window(horizon, self.settings.window_days)
 
-    def _cell_totals(self, segment: str, horizon: int, sums: dict[str, Column]) -> DataFrame:
-        history = cohorts.in_segment(self.signups, segment)
+    def _cell_totals(self, segment: str, horizon: int, sums: Iterable[str]) -> DataFrame:
+        history = self.daily.where(F.col("user_type") == segment).select("*", f"{segment}.*")
         return self.groups.rolling_totals(history, self.days, self._window(horizon), ["product_name"], sums)
 
+    def _class_totals(self, horizon: int) -> DataFrame:
+        history = self.daily.where(F.col("user_type") == LAG_PAYER)
+        totals = history.selectExpr("report_date", f"class_d{horizon} AS class_name", f"purchases_d{horizon}.*")
+        return purchase_classes.rolling_class_totals(totals, horizon, self.days, self._window(horizon))
+
     def _to_score(self, segment: str) -> DataFrame:
         """A segment's signups on the days when it has training rows, with ``inference_date`` and their group."""
         runs = self.sizes.table.where(F.col("is_runnable") & (F.col("user_type") == segment))
@@ -194,3 +201,21 @@ def backtest_ratio_baseline(
     result = errors.select(*named({"inference_date": F.lit(baseline.day).cast("date"), "n_train": n_train}), "*")
     reports = {"Ratio of each product": baseline.product_ratios.orderBy("product_name")}
     return Outcome(result, publish_reports(reports, warehouse))
+
+
+def _daily_totals(signups: DataFrame, days: Sequence[date], settings: ModelSettings) -> DataFrame:
+    """Per day, segment, product, place and purchase class: the ``count``, and a struct of sums for each learner."""
+    is_late = F.col("user_type") == LAG_PAYER
+    classes = {f"class_d{horizon}": F.when(is_late, purchase_class(horizon)) for horizon in HORIZONS}
+    sums = {
+        "tiers": tier_sums(settings.tier_rules),
+        TRIAL: trial_values.conversion_sums(),
+        DAY0_PAYER: multipliers.growth_sums(),
+        **{f"purchases_d{horizon}": purchase_classes.class_sums(horizon) for horizon in HORIZONS},
+    }
+    oldest = max(settings.tier_rules.window.oldest, cohorts.training_window(max(HORIZONS), settings.window_days).oldest)
+    return (
+        cohorts.with_segment(signups.where(AgeWindow(0, oldest).spanning(days)))
+        .groupBy("report_date", "user_type", "product_name", *named(location() | classes))
+        .agg(F.count("*").alias("count"), *(F.struct(*named(own)).alias(learner) for learner, own in sums.items()))
+    )

@@ -8,6 +8,7 @@ from cohortvalue.functions.frames import stack
 from cohortvalue.models.day0_payer import Day0PayerModel
 from cohortvalue.operators import multipliers, purchase_classes, trial_values
 from cohortvalue.operators.cohorts import SegmentRun
+from cohortvalue.operators.geo import with_country_group
 from cohortvalue.plans import benchmarks
 from cohortvalue.queries.defaults import BACKFILL_FIRST, BACKFILL_LAST, EXTRACT_DAY, SCORING_DAY
 from cohortvalue.sources.readers import Inputs
@@ -18,13 +19,13 @@ _DAY0_FORECAST = (*_WHO, "ratio_source", "eur_proceeds_d8", multipliers.RATIO, *
 
 def day0_multipliers(spark: SparkSession, data_dir: str, day: DateLike = SCORING_DAY) -> DataFrame:
     """How day-0 payers' proceeds grow from day 8 to day 100, per product and country group."""
-    run = SegmentRun.of(Inputs(spark, data_dir).signups(), DAY0_PAYER, day)
+    run = _day0_run(Inputs(spark, data_dir), day)
     return multipliers.learn_multipliers(run.training[100])
 
 
 def day0_payer_forecast(spark: SparkSession, data_dir: str, day: DateLike = SCORING_DAY) -> DataFrame:
     """One day's day-0 payers, forecast from their day-8 proceeds and the learned multipliers."""
-    run = SegmentRun.of(Inputs(spark, data_dir).signups(), DAY0_PAYER, day)
+    run = _day0_run(Inputs(spark, data_dir), day)
     return Day0PayerModel().fit(run.training[100]).predict(run.cohort).select(*_DAY0_FORECAST)
 
 
@@ -44,7 +45,7 @@ def trial_value_lookup(spark: SparkSession, data_dir: str, day: DateLike = SCORI
 def lag_class_values(spark: SparkSession, data_dir: str, day: DateLike = SCORING_DAY) -> DataFrame:
     """What late payers bought by each horizon, how often, and what each kind of purchase is worth."""
     inputs = Inputs(spark, data_dir)
-    run = SegmentRun.cut(inputs.signups(), LAG_PAYER, day)
+    run = SegmentRun.cut(inputs.signups(LAG_PAYER), LAG_PAYER, day)
     totals = stack(purchase_classes.class_totals(training, horizon) for horizon, training in run.training.items())
     return purchase_classes.class_values(totals, inputs.products())
 
@@ -74,11 +75,17 @@ def base_rate_backfill(
 
 def product_ratio_baseline(spark: SparkSession, data_dir: str, as_of: DateLike = EXTRACT_DAY) -> DataFrame:
     """The latest fully matured day-0 payers, forecast by a plain product ratio and by the multiplier model."""
-    forecasts = benchmarks.RatioBaseline.fit(Inputs(spark, data_dir).signups(), as_of).forecasts
+    forecasts = benchmarks.RatioBaseline.fit(Inputs(spark, data_dir).signups(DAY0_PAYER), as_of).forecasts
     known = ("inference_date", "user_id", "product_name", "eur_proceeds_d0", "eur_proceeds_d100")
     return forecasts.select(*known, "product_ratio", "calculated_d100", "expected_proceeds_d100")
 
 
 def day0_baseline_backtest(spark: SparkSession, data_dir: str, as_of: DateLike = EXTRACT_DAY) -> DataFrame:
     """The mean squared errors of the two forecasts of ``product_ratio_baseline``."""
-    return benchmarks.backtest_ratio_baseline(Inputs(spark, data_dir).signups(), as_of).result
+    return benchmarks.backtest_ratio_baseline(Inputs(spark, data_dir).signups(DAY0_PAYER), as_of).result
+
+
+def _day0_run(inputs: Inputs, day: DateLike) -> SegmentRun:
+    """The day-0 payers of a run, grouped by the tiers of all signups."""
+    payers = with_country_group(inputs.signups(DAY0_PAYER), day, learn_from=inputs.signups())
+    return SegmentRun.cut(payers, DAY0_PAYER, day)

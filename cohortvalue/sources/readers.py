@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortvalue.operators.cohorts import in_segment
 from cohortvalue.sources import schemas
 from cohortvalue.sources.csv_files import CsvFiles, read_csv_archive, read_csv_folder
 from cohortvalue.sources.folders import path_exists
@@ -34,9 +35,17 @@ class Inputs:
             return schemas.conform(self.spark.read.table(f"{self.location}.{name}"), schema, keep_nan)
         return schemas.conform(self.spark.read.parquet(f"{self.location}/{name}.parquet"), schema, keep_nan)
 
-    def signups(self) -> DataFrame:
-        """One row per signup, with attribution, early use, spend and cumulative proceeds."""
-        return self.read("signups", {**schemas.SIGNUPS, **schemas.SIGNUP_ALTERNATIVES})
+    def signups(self, segment: str | None = None) -> DataFrame:
+        """One row per signup, with attribution, early use, spend and cumulative proceeds.
+
+        Asking for one ``segment`` here, and not later, lets its test of day-0 proceeds reach the scan.
+        """
+        schema = {**schemas.SIGNUPS, **schemas.SIGNUP_ALTERNATIVES}
+        if segment is None:
+            return self.read("signups", schema)
+        # A stored NaN passes "> 0", so the test is made again once NaN has become null.
+        candidates = in_segment(self.read("signups", schema, keep_nan=True), segment)
+        return in_segment(schemas.conform(candidates, schema), segment)
 
     def products(self) -> DataFrame:
         """List prices of the products on sale."""

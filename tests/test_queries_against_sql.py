@@ -7,10 +7,20 @@ import pyarrow.parquet as pq
 import pytest
 
 from cohortvalue.operators.pairing import ForecastSides
+from cohortvalue.plans.benchmarks import WalkForward
 from cohortvalue.queries import SQL_FOLDER, comparison, features, predictions, revenue, signups, sql_for, valuation
 from cohortvalue.runtime import checkpoint
 from cohortvalue.sources.readers import Inputs
-from tests.support import SHAPES, TABLES, assert_matches_sql, assert_rows, checked_rows, recorded_plans, run_sql
+from tests.support import (
+    SHAPES,
+    TABLES,
+    assert_matches_sql,
+    assert_rows,
+    checked_rows,
+    physical_plan,
+    recorded_plans,
+    run_sql,
+)
 
 MODULES = (comparison, features, predictions, revenue, signups, valuation)
 QUERIES = {
@@ -110,3 +120,20 @@ def test_the_crowded_key_is_heavy_and_gets_folded(spark, crowded_dir):
 @pytest.mark.parametrize("name", [name for name in QUERIES if hasattr(comparison, name)])
 def test_comparison_matches_its_statement_with_a_heavy_key(spark, crowded_dir, name):
     assert_matches_sql(QUERIES[name](spark, crowded_dir), sql_for(name), crowded_dir)
+
+
+@pytest.mark.parametrize(
+    ("name", "pushed"),
+    [("day0_multipliers", "GreaterThan(eur_proceeds_d0,0.0)"), ("lag_class_values", "EqualTo(eur_proceeds_d0,0.0)")],
+)
+def test_a_segments_proceeds_filter_reaches_the_scan(spark, data_dir, name, pushed):
+    assert pushed in physical_plan(QUERIES[name](spark, data_dir))
+
+
+def test_a_walk_forward_learns_everything_from_one_scan(spark, inputs):
+    with recorded_plans(spark) as plans:
+        walk = WalkForward.over(inputs.signups(), ["2024-12-01", "2025-01-01"])
+        walk.trials()
+        walk.day0_payers()
+        walk.late_payers(None)
+    assert sum(plan.count("FileScan") for plan in plans) == 1
