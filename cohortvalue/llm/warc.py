@@ -15,7 +15,7 @@ from cohortvalue.llm.frames import join_summary, utf8
 from cohortvalue.llm.kernels import warc_format
 from cohortvalue.llm.tasks import gather, map_records
 from cohortvalue.operators.joins import Lookup
-from cohortvalue.runtime import checkpoint
+from cohortvalue.runtime import checkpoint, map_concurrently
 from cohortvalue.sources.folders import list_names, rename
 from cohortvalue.sources.warehouse import utc_now
 
@@ -26,6 +26,7 @@ URL_PUNCTUATION = "!#$%&'()*+,/:;=?@[]~"
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HTTP_HEADER = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
 SAMPLE_BYTES_PER_DICTIONARY_BYTE = 32
+RENAMES_AT_ONCE = 32
 RECORDS = (
     "path string, offset long, frame_bytes long, error string, record_type string, record_id string, "
     "target_uri string, refers_to string, headers map<string, string>, payload_bytes long, payload_digest string, "
@@ -75,9 +76,7 @@ def write_archives(
     closing_frame = warc_format.skippable_frame(warc_format.SKIPPABLE_FRAMES[0]).decode()
     writer = archives.select(F.col("archive").cast("string")).write.option("maxRecordsPerFile", 1)
     writer.text(folder, compression="none", lineSep=closing_frame)
-    for name in list_names(pages.sparkSession, folder):
-        if name.endswith(".txt"):
-            rename(pages.sparkSession, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}{EXTENSION}")
+    _name_archives(pages.sparkSession, folder)
 
 
 def read_archives(
@@ -122,6 +121,17 @@ def page_index(records: DataFrame, id_type: str = "long") -> DataFrame:
     return resolved.select("page_id", "url", "response.content.*", "record_type", refers_to.alias("refers_to"))
 
 
+def _name_archives(spark: SparkSession, folder: str) -> None:
+    """Give the sink's files their extension, many at a time, since each rename waits for the file system."""
+    paths = [f"{folder}/{name}" for name in list_names(spark, folder) if name.endswith(".txt")]
+
+    def rename_share(first: int) -> None:
+        for path in paths[first::RENAMES_AT_ONCE]:
+            rename(spark, path, path.removesuffix(".txt") + EXTENSION)
+
+    map_concurrently(spark, rename_share, range(min(len(paths), RENAMES_AT_ONCE)), RENAMES_AT_ONCE)
+
+
 def _archives(pages: Iterator[tuple], date: str, settings: ArchiveSettings) -> Iterator[tuple[bytes]]:
     """A partition's archives. They share a dictionary that is trained on its first records."""
     records = (_page_record(page, date) for page in pages)
