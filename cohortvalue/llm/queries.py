@@ -1,4 +1,9 @@
-"""Ready-made queries: each corpus operator with its production settings, on the whole of its table in a folder."""
+"""Ready-made queries: each corpus operator with its production settings, on the whole of its table in a folder.
+
+Where plain SQL can state a query's result, ``sql/<query>.sql`` does, and the tests hold the query to it.
+"""
+
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +25,12 @@ SOURCE_WEIGHTS = cycling_weights((3, 1, 2))
 TRAINING_MIX = MixSettings(budget=1.5, max_epochs=2)
 LANGUAGE_FOLDS = 4
 HELD_OUT_FOLD = 2
+SQL_FOLDER = Path(__file__).parent / "sql"
+
+
+def sql_for(name: str) -> str:
+    """The DuckDB statement that defines a query over views of the corpus tables. It is meant for small tables."""
+    return (SQL_FOLDER / f"{name}.sql").read_text()
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
