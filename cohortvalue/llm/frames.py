@@ -3,11 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortvalue.runtime import new_folder
+from cohortvalue.operators.joins import Lookup
+from cohortvalue.runtime import checkpoint, new_folder
+from cohortvalue.sources.folders import list_names, qualified
 
 WORD = r"[^\x20\x09-\x0D]+"
 HOT_KEY_ROWS = 256
 MAX_HOT_KEYS = 10_000
+SHIPPED_GROUP_BYTES = 8 * 2**20
+GROUPS_PER_FILE = 16
 
 
 def utf8(text: Column | str) -> Column:
@@ -49,6 +53,34 @@ def stored(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def ship(rows: DataFrame, rows_per_group: int) -> list[str]:
+    """Put a set of queries on the disk of every executor, and return its file names for ``tasks.shipped_batches``.
+
+    Executors fetch the files from the shared folder, and so does one that replaces a lost executor. Unlike a
+    broadcast, the rows are never held whole in any memory: a task reads them one row group at a time.
+    """
+    spark, folder = rows.sparkSession, new_folder(rows.sparkSession, "queries")
+    limits = {"parquet.block.size": SHIPPED_GROUP_BYTES, "parquet.block.row.count.limit": rows_per_group}
+    rows = checkpoint(rows)
+    rows.repartition(1 + rows.count() // (rows_per_group * GROUPS_PER_FILE)).write.options(**limits).parquet(folder)
+    names = [name for name in list_names(spark, folder) if name.endswith(".parquet")]
+    for name in names:
+        spark.sparkContext.addFile(qualified(spark, f"{folder}/{name}"))
+    return names
+
+
+def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Thin out ``rows`` before a join with ``keys``, a table of one column, without moving them.
+
+    Every row that has one of the keys stays. The others go only if the keys are measured to fit a broadcast.
+    """
+    (key,) = keys.columns
+    hashes = Lookup.of(keys.select(F.xxhash64(key).alias("_wanted")).distinct())
+    if not hashes.is_small:
+        return rows
+    return rows.join(F.broadcast(hashes.table), F.xxhash64(key) == F.col("_wanted"), "left_semi")
+
+
 def hot_keys(summary: DataFrame, key: str) -> DataFrame:
     """The at most ``MAX_HOT_KEYS`` rows of a summary with the highest ``n_rows``, marked for broadcast."""
     crowded = summary.where(F.col("n_rows") > HOT_KEY_ROWS)

@@ -1,10 +1,11 @@
-"""Splits a batch of texts into words and numbers them, without a Python object per word."""
+"""Splits texts into words: a batch into numbered ones, without a Python object per word, or one text into hashes."""
 
 from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 from cohortvalue.llm.kernels.arrays import offsets_of
 
@@ -39,3 +40,8 @@ def split_words(texts: Sequence[bytes], separators: bytes) -> Words:
     text_index = np.repeat(np.arange(len(texts)), np.diff(offsets))
     first_bytes = firsts - text_firsts[text_index]
     return Words(encoded.indices.to_numpy(), encoded.dictionary, offsets, text_index, first_bytes, lengths)
+
+
+def word_hashes(content: bytes) -> np.ndarray:
+    """A 64-bit hash of each word between ASCII white space. Unlike an id, it is the same in every task."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, content.split()), np.uint64)

@@ -12,7 +12,9 @@ from cohortvalue.llm import warc
 from cohortvalue.llm.decontamination import decontaminate
 from cohortvalue.llm.frames import utf8, word_count
 from cohortvalue.llm.html_text import extract_main_text
+from cohortvalue.llm.jaccard import JaccardJoin, JoinSettings
 from cohortvalue.llm.language import fit_language_model
+from cohortvalue.llm.lexical_search import LexicalIndex
 from cohortvalue.llm.licenses import scan_licenses
 from cohortvalue.llm.mixing import MixSettings, cycling_weights, mix_sources
 from cohortvalue.llm.quality import assess_quality
@@ -23,6 +25,7 @@ from cohortvalue.runtime import checkpoint, new_folder
 
 SOURCE_WEIGHTS = cycling_weights((3, 1, 2))
 TRAINING_MIX = MixSettings(budget=1.5, max_epochs=2)
+NEAR_COPIES = JoinSettings(shingle_words=3, min_similarity=0.9)
 LANGUAGE_FOLDS = 4
 HELD_OUT_FOLD = 2
 SQL_FOLDER = Path(__file__).parent / "sql"
@@ -34,7 +37,7 @@ def sql_for(name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One of the corpus tables in a folder: ``documents``, ``pages`` or ``benchmark``."""
+    """One of the corpus tables in a folder: ``documents``, ``pages``, ``benchmark`` or ``conversations``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
@@ -126,5 +129,15 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return grouped.select("doc_id", hexadecimal.alias("fingerprint"), "component_id")
 
 
+def jaccard_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of distinct 3-word shingles, and the smallest id that it reaches through sets 90% alike."""
+    return JaccardJoin.of(_texts(spark, folder), NEAR_COPIES).groups().select("doc_id", "n_shingles", "component_id")
+
+
+def ranked_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by BM25 in whole numbers with k1 = 0.8 and b = 0.75."""
+    return LexicalIndex.build(_texts(spark, folder)).search(read_table(spark, folder, "benchmark"))
+
+
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents").select("doc_id", "text")

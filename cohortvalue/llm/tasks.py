@@ -4,6 +4,8 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -73,6 +75,13 @@ def small_batches(batches: Iterable[pa.RecordBatch], n_rows: int = BATCH_ROWS) -
         yield from (batch.slice(first, n_rows) for first in range(0, len(batch), n_rows))
 
 
+def shipped_batches(files: Iterable[str], n_rows: int) -> Iterator[pa.RecordBatch]:
+    """Inside a task, the rows that ``frames.ship`` has sent, ``n_rows`` at a time and always in the same order."""
+    for name in files:
+        with pq.ParquetFile(SparkFiles.get(name)) as file:
+            yield from file.iter_batches(n_rows, use_threads=False)
+
+
 def _records(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in small_batches(batches):
         yield from zip(*(column.to_pylist() for column in batch.columns))
