@@ -6,7 +6,7 @@ from functools import reduce
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -29,6 +29,11 @@ def constant_array(values: Iterable, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
+def sql_text(value: str | None) -> str:
+    """Text as a SQL constant, for the statements that take no parameters."""
+    return "NULL" if value is None else "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def one_row_each(variants: Iterable[Mapping[str, Any]]) -> Column:
     """Generator that turns a row into one row per variant, so that several cuts of a table share one scan."""
     return F.inline(F.array(*(F.struct(*named(variant)) for variant in variants)))
@@ -63,6 +68,13 @@ def require_columns(rows: DataFrame, names: Iterable[str], purpose: str) -> None
         raise InputError(f"Columns needed for {purpose} are missing: {', '.join(missing)}.")
 
 
+def partitioned_writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
+    """Rebalancing gathers a small partition into one file and splits a large one over many tasks."""
+    if not partition_by:
+        return rows.write
+    return rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+
+
 def rounded(report: DataFrame, places: int = 2) -> DataFrame:
     """Shorten every double column for display, half to even."""
     return report.withColumns({name: F.bround(name, places) for name, kind in report.dtypes if kind == "double"})

@@ -33,6 +33,12 @@ def total(value: Column | str) -> Column:
     return or_zero(F.sum(value))
 
 
+def weighted_squares(value: Column, n: Column) -> Column:
+    """Aggregate: the sum of ``n * (value - mean) ** 2``. Covariances keep their precision where squares would not."""
+    mean = F.try_divide(F.sum(n * value), F.sum(n))
+    return F.greatest(F.count(n * value) * (F.covar_pop(n * value, value) - mean * F.covar_pop(n, value)), F.lit(0.0))
+
+
 def ratio_or_zero(numerator: Column | str, denominator: Column | str) -> Column:
     """Quotient that is 0 where it is undefined."""
     return or_zero(F.try_divide(numerator, denominator))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortvalue.functions.frames import named, one_row_each, stack
-from cohortvalue.functions.numeric import or_zero, without_nan
+from cohortvalue.functions.numeric import or_zero, weighted_squares, without_nan
 from cohortvalue.functions.weights import UNWEIGHTED, Weights
 from cohortvalue.operators.joins import Lookup
 from cohortvalue.operators.ordering import value_bucket
@@ -84,10 +84,8 @@ class Distribution:
         counts = self.checkpointed()
         value, n = F.col("value"), F.col("n")
         mean = F.try_divide(F.sum(n * value), F.sum(n))
-        # This is the sum of n * (value - mean) ** 2. Covariances keep their precision where plain squares would not.
-        squares = F.count(n * value) * (F.covar_pop(n * value, value) - mean * F.covar_pop(n, value))
         is_constant = F.min(value) == F.max(value)
-        variance = F.when(is_constant, 0.0).otherwise(F.greatest(squares, F.lit(0.0)) / (F.sum(n) - 1))
+        variance = F.when(is_constant, 0.0).otherwise(weighted_squares(value, n) / (F.sum(n) - 1))
         statistics = {
             "n_values": F.sum(n),
             "n_missing": F.sum("n_missing"),

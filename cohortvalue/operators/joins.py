@@ -1,15 +1,17 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from cohortvalue.functions.frames import constant_table
 from cohortvalue.functions.numeric import hashed_choice
 from cohortvalue.functions.weights import WEIGHT
-from cohortvalue.runtime import checkpoint, task_count
+from cohortvalue.runtime import checkpoint, map_concurrently, new_folder, observed_checkpoint, task_count
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 PAIRS_PER_TILE = 10_000
@@ -19,7 +21,7 @@ MAX_TILED_KEYS = 10_000
 
 @dataclass(frozen=True)
 class Lookup:
-    """A flat table to be joined onto many rows, computed once and measured.
+    """A table to be joined onto many rows, computed once and measured.
 
     It is broadcast only if its measured size allows; otherwise it is shuffled with ``balanced_join``.
     """
@@ -29,11 +31,9 @@ class Lookup:
 
     @classmethod
     def of(cls, table: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> "Lookup":
-        """Checkpoint ``table`` and measure it: 16 bytes per field, plus the length of its text."""
-        table = checkpoint(table)
-        text = "".join(f" + coalesce(octet_length(`{name}`), 0)" for name, kind in table.dtypes if kind == "string")
-        size = table.selectExpr(f"sum({16 * len(table.columns)}L{text})").first()[0] or 0
-        return cls(table, size <= max_broadcast_bytes)
+        """Checkpoint ``table`` and measure it: the sum of its ``row_bytes``, taken while it is written."""
+        table, measured = observed_checkpoint(table, {"size": F.sum(row_bytes(table))})
+        return cls(table, (measured["size"] or 0) <= max_broadcast_bytes)
 
     def narrowed(self, table: DataFrame) -> "Lookup":
         """A filter, projection or aggregate of this lookup's table, which needs measuring only if that is large."""
@@ -55,6 +55,19 @@ class Lookup:
         return rows.join(F.broadcast(self.table), list(keys), how).select(*rows.columns, *added)
 
 
+def row_bytes(rows: DataFrame) -> Column:
+    """About the memory that a row takes: 16 bytes per value, at any depth, plus the length of text and bytes."""
+
+    def size(value: str, kind: DataType) -> str:
+        if isinstance(kind, StructType):
+            return " + ".join(["16L", *(size(f"{value}.`{field.name}`", field.dataType) for field in kind)])
+        if isinstance(kind, ArrayType):
+            return f"coalesce(aggregate({value}, 16L, (sum, item) -> sum + {size('item', kind.elementType)}), 16L)"
+        return f"16L + coalesce(octet_length({value}), 0)" if isinstance(kind, StringType | BinaryType) else "16L"
+
+    return F.expr(" + ".join(size(f"`{field.name}`", field.dataType) for field in rows.schema))
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Inner or left equi-join in which null matches null. The keys appear once in the result."""
     aliases = {key: f"_right_{key}" for key in keys}
@@ -84,13 +97,41 @@ def balanced_join(
     heavy = _heavy_keys(left, right, keys, pairs_per_tile, split_right=how == "inner")
     if not heavy:
         return null_safe_join(left, right, keys, how)
-
-    parts = F.broadcast(constant_table(left.sparkSession, heavy, "_key bigint, _left_parts int, _right_parts int"))
-    tiled_left = _tile(_with_key_hash(left, keys).join(parts, "_key", "left"), keys, own="_left", other="_right")
-    tiled_right = _tile(_with_key_hash(right, keys).join(parts, "_key", "left"), keys, own="_right", other="_left")
+    tasks = task_count(left.sparkSession)
+    tiled_left, tiled_right = (side.repartition(tasks, "_tile") for side in _tile_both(left, right, keys, heavy))
     return tiled_left.join(tiled_right.drop(*keys), "_tile", how).drop("_tile")
 
 
+def colocated_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], database: str | None = None, buckets: int | None = None
+) -> DataFrame:
+    """An inner ``balanced_join`` for several readers, each of which merges files and shuffles nothing.
+
+    Both sides are written once into the shared folder, bucketed and sorted alike. The matches, which can far outnumber
+    the rows, are never stored. The bucket column is a digest of the keys, because a join in which null matches null
+    would not use the layout. It includes the tile of a heavy key, which thus spreads over many buckets. Spark keeps
+    a layout only through its catalog, so each side is entered in ``database`` for a moment.
+    """
+    spark = left.sparkSession
+    if heavy := _heavy_keys(left, right, keys, PAIRS_PER_TILE, split_right=True):
+        left, right = _tile_both(left, right, keys, heavy)
+    else:
+        left, right = (side.withColumn("_tile", F.struct(*keys)) for side in (left, right))
+    digest, buckets = F.substring(F.unhex(F.sha2(F.to_json("_tile"), 256)), 1, 16), buckets or task_count(spark)
+
+    def bucketed(side: DataFrame) -> DataFrame:
+        name = ".".join(filter(None, (database, f"colocated_{uuid.uuid4().hex}")))
+        writer = side.withColumn("_tile", digest).repartition(buckets, "_tile").write.format("parquet")
+        writer.bucketBy(buckets, "_tile").sortBy("_tile").saveAsTable(name, path=new_folder(spark, "colocated"))
+        try:
+            return spark.table(name)
+        finally:
+            spark.sql("DROP TABLE IDENTIFIER(:name)", args={"name": name})
+
+    left, right = map_concurrently(spark, bucketed, (left, right.drop(*keys)))
+    return left.join(right.hint("merge"), "_tile").drop("_tile")
+
+
 def weighted_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner ``balanced_join`` for aggregates, in which a row stands for ``weight`` equal matches.
 
@@ -127,8 +168,16 @@ def _heavy_keys(
     return heaviest.select("_key", parts(n_left, n_right), right_parts).take(MAX_TILED_KEYS)
 
 
+def _tile_both(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], heavy: Sequence[tuple[int, int, int]]
+) -> tuple[DataFrame, DataFrame]:
+    parts = F.broadcast(constant_table(left.sparkSession, heavy, "_key bigint, _left_parts int, _right_parts int"))
+    left, right = (_with_key_hash(side, keys).join(parts, "_key", "left") for side in (left, right))
+    return _tile(left, keys, own="_left", other="_right"), _tile(right, keys, own="_right", other="_left")
+
+
 def _tile(rows: DataFrame, keys: Sequence[str], own: str, other: str) -> DataFrame:
-    """Put each row into one part of its own side, repeat it for every part of the other, and partition by tile.
+    """Put each row into one part of its own side, and repeat it for every part of the other, as a ``_tile``.
 
     The part depends on the row and on its input partition: exact copies spread out, and a retried task repeats it.
     """
@@ -142,4 +191,4 @@ def _tile(rows: DataFrame, keys: Sequence[str], own: str, other: str) -> DataFra
     )
     # The join keeps this partitioning only if both sides' tiles have the very same type, nullability included.
     uniform = F.col("_tile").cast(tiled.schema["_tile"].dataType.toNullable())
-    return tiled.withColumn("_tile", uniform).repartition(task_count(rows.sparkSession), "_tile")
+    return tiled.withColumn("_tile", uniform)

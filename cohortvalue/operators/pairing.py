@@ -20,7 +20,7 @@ from cohortvalue.functions.frames import keep_columns, named, require_columns, s
 from cohortvalue.functions.numeric import or_zero, total, without_nan
 from cohortvalue.functions.weights import WEIGHT
 from cohortvalue.operators.accuracy import with_errors
-from cohortvalue.operators.joins import balanced_join, key_sizes, weighted_join
+from cohortvalue.operators.joins import balanced_join, colocated_join, key_sizes, weighted_join
 from cohortvalue.operators.ordering import running_totals, value_bucket
 
 logger = logging.getLogger(__name__)
@@ -119,9 +119,12 @@ class ForecastSides:
 
     def pairs(self, keys: Sequence[str] = ADGROUP_KEYS) -> DataFrame:
         """One row per match, with the challenger's dimensions and both models' errors against its actual."""
-        matched = balanced_join(self.new, self.prod.select(*keys, *INCUMBENT_MEASURES), keys)
-        dimensions = [name for name in self.new.columns if name not in CHALLENGER_MEASURES]
-        return with_errors(matched.select(*dimensions, *PAIR_MEASURES))
+        return self._with_errors(balanced_join(self.new, self.prod.select(*keys, *INCUMBENT_MEASURES), keys))
+
+    def colocated_pairs(self, keys: Sequence[str] = ADGROUP_KEYS, database: str | None = None) -> DataFrame:
+        """``pairs`` for several readers: the sides are shuffled once, into bucketed tables that all of them merge."""
+        incumbent = self.prod.select(*keys, *INCUMBENT_MEASURES)
+        return self._with_errors(colocated_join(self.new, incumbent, keys, database))
 
     def weighted_pairs(self, columns: Sequence[str], keys: Sequence[str] = ADGROUP_KEYS) -> DataFrame:
         """The matches, with only ``keys`` and ``columns``, each row standing for ``weight`` equal ones."""
@@ -246,6 +249,10 @@ class ForecastSides:
         }
         return ranked.groupBy(*by).agg(*named({name: F.expr(metric) for name, metric in metrics.items()}))
 
+    def _with_errors(self, matched: DataFrame) -> DataFrame:
+        dimensions = [name for name in self.new.columns if name not in CHALLENGER_MEASURES]
+        return with_errors(matched.select(*dimensions, *PAIR_MEASURES))
+
 
 def _is_known(amount: str) -> Column:
     return F.col(amount).isNotNull() & ~F.isnan(amount)

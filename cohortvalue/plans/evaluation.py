@@ -17,7 +17,7 @@ from cohortvalue.operators.pairing import ADGROUP_KEYS, FALLBACK_KEYS, STRICT_KE
 from cohortvalue.operators.profiling import value_shares
 from cohortvalue.plans.backfill import run_backfill
 from cohortvalue.plans.publishing import refresh_rollup
-from cohortvalue.reporting import Outcome, publish_reports
+from cohortvalue.reporting import Outcome, in_order, publish_reports
 from cohortvalue.runtime import checkpoint, concurrently, map_concurrently
 from cohortvalue.sources.warehouse import Warehouse, timestamped, utc_now
 
@@ -31,7 +31,7 @@ def compare_forecasts(sides: ForecastSides, warehouse: Warehouse) -> Outcome:
     """
     sides = sides.on_challenger_dates()
     keys = sides.comparable().choose_keys(ADGROUP_KEYS, FALLBACK_KEYS)
-    return _judge_pairs(sides.cleaned().pairs(keys), sides, keys, warehouse)
+    return _judge_pairs(sides.cleaned().colocated_pairs(keys, warehouse.database), sides, keys, warehouse)
 
 
 def evaluate_backfill(
@@ -60,7 +60,7 @@ def evaluate_backfill(
         reports, exports = {}, {}
         verdict = {"Nothing could be paired": constant_table(warehouse.spark, [(str(error),)], "reason string")}
     else:
-        pairs = sides.cleaned().pairs(keys)
+        pairs = sides.cleaned().colocated_pairs(keys, warehouse.database)
         judged = _judge_pairs(pairs, sides, keys, warehouse)
         reports, exports = judged.reports, judged.exports
         verdict = {"Errors overall and per channel": judged.result}
@@ -75,7 +75,7 @@ def compare_on_strict_keys(sides: ForecastSides, warehouse: Warehouse) -> Outcom
     """``compare_forecasts`` on the full attribution key, with unpaid rows and small forecasts left as they are."""
     sides = sides.on_challenger_dates()
     keys = sides.choose_keys(STRICT_KEYS, FALLBACK_KEYS)
-    pairs = sides.pairs(keys)
+    pairs = sides.colocated_pairs(keys, warehouse.database)
     metrics = checkpoint(compare_models(pairs))
     reports = {
         "Keys used": _listed(keys, warehouse.spark),
@@ -115,7 +115,7 @@ def analyze_daily_winners(sides: ForecastSides, warehouse: Warehouse) -> Outcome
     exports = {
         "daily_winners": verdicts,
         "daily_winner_accuracy_by_channel": winners.accuracy_by_channel(verdicts),
-        "daily_winner_accuracy_by_day": winners.accuracy_by_day(verdicts).orderBy("report_date"),
+        "daily_winner_accuracy_by_day": in_order(winners.accuracy_by_day(verdicts), "report_date"),
     }
     return _deliver(verdicts, _verdict_reports(verdicts), exports, warehouse)
 
@@ -128,7 +128,7 @@ def analyze_adgroup_winners(sides: ForecastSides, warehouse: Warehouse) -> Outco
 
 
 def _judge_pairs(pairs: DataFrame, sides: ForecastSides, keys: Sequence[str], warehouse: Warehouse) -> Outcome:
-    """The export is the only copy of the pairs: each aggregate joins the few columns that it needs and stores none."""
+    """The export is the only copy of the pairs: each aggregate merges the few columns that it needs from both sides."""
     metrics = checkpoint(compare_models(pairs).drop("n_pairs"))
     coverage = sides.date_coverage(keys).drop("report_date")
     reports = {
@@ -144,7 +144,7 @@ def _listed(keys: Sequence[str], spark: SparkSession) -> DataFrame:
 
 
 def _channels(metrics: DataFrame) -> DataFrame:
-    return metrics.where("scope = 'channel'").drop("scope").orderBy(F.desc("n_rows"), "channel_group")
+    return in_order(metrics.where("scope = 'channel'").drop("scope"), F.desc("n_rows"), "channel_group")
 
 
 def _verdict_reports(verdicts: DataFrame) -> dict[str, DataFrame]:

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from cohortvalue.runtime import map_concurrently
 from cohortvalue.sources.warehouse import Warehouse, timestamped, utc_now
@@ -26,6 +26,11 @@ class Outcome:
     exports: Mapping[str, str] = field(default_factory=dict)
 
 
+def in_order(report: DataFrame, *order: Column | str) -> DataFrame:
+    """Sort a report whose length does not grow with the signups. One task does it, which saves two jobs of sampling."""
+    return report.coalesce(1).sortWithinPartitions(*order)
+
+
 def publish_reports(reports: Mapping[str, DataFrame], warehouse: Warehouse | None = None) -> dict[str, DataFrame]:
     """Write each report whole, as Parquet, to ``reports/<title>_<time>``, and return them as read back.
 

@@ -1,15 +1,18 @@
 """Session plumbing: the shared checkpoint folder, scoped caching and concurrent job submission."""
 
+import pickle
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from cohortvalue.errors import InputError
 
@@ -68,6 +71,20 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.toDF(*rows.columns).checkpoint()
 
 
+def observed_checkpoint(rows: DataFrame, metrics: Mapping[str, Column]) -> tuple[DataFrame, dict[str, Any]]:
+    """``checkpoint``, with aggregates over all the rows that are observed in passing and cost no job of their own.
+
+    They are read from the executed plan. An ``Observation`` would wait for an event that a busy session may drop, and
+    in Spark 4.1 it leaves the session unable to apply any MLlib model that carries a training summary.
+    """
+    shared_folder(rows.sparkSession)
+    name = f"observed_{uuid.uuid4().hex}"
+    watched = rows.observe(name, *(metric.alias(title) for title, metric in metrics.items())).toDF(*rows.columns)
+    stored = watched.checkpoint()
+    observed = watched._jdf.queryExecution().observedMetrics().apply(name)
+    return stored, pickle.loads(rows.sparkSession._jvm.PythonSQLUtils.toPyRow(observed)).asDict()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for the length of a block. Lost partitions are recomputed from lineage."""
@@ -93,3 +110,16 @@ def map_concurrently(
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps side by side and return their results in order."""
     return map_concurrently(spark, lambda step: step(), steps)
+
+
+def once_each(work: Callable[[Item], Result]) -> Callable[[Item], Result]:
+    """Do the work for an item when it is first asked for, and let concurrent callers wait for that one result."""
+    remembered, locks, guard = cache(work), defaultdict(threading.Lock), threading.Lock()
+
+    def shared(item: Item) -> Result:
+        with guard:
+            lock = locks[item]
+        with lock:
+            return remembered(item)
+
+    return shared

@@ -21,8 +21,14 @@ TABLES = ("signups", "product_dim", "stored_predictions", "challenger_forecasts"
 SHAPES = tomllib.loads(Path(__file__).with_name("result_shapes.toml").read_text())
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "percentile(", "collect_list")
 
-# The neighbour search lists the points of each cell, whose size it bounds.
-GATHER_BOUNDED_CELLS = ("minority_neighbours", "trial_class_balancing", "model_family_screening")
+# The neighbour search lists the few nearest points of each.
+GATHER_BOUNDED_CELLS = (
+    "minority_neighbours",
+    "neighbour_search_recall",
+    "trial_class_balancing",
+    "model_family_screening",
+    "model_family_halving",
+)
 
 
 def table(spark: SparkSession, schema: schemas.Schema, rows: Iterable[Mapping], **shared) -> DataFrame:
@@ -106,6 +112,11 @@ def lose_executor_state(spark: SparkSession) -> None:
         environment.blockManager().master().removeRdd(stored, True)
 
 
+def jobs_so_far(spark: SparkSession) -> int:
+    """How many Spark jobs the session has started."""
+    return spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs()
+
+
 def physical_plan(result: DataFrame) -> str:
     """The plan that ``explain`` would print."""
     with contextlib.redirect_stdout(io.StringIO()) as printed:

@@ -15,7 +15,7 @@ from cohortvalue.operators.pairing import ADGROUP_KEYS, FALLBACK_KEYS, STRICT_KE
 from cohortvalue.plans import evaluation
 from cohortvalue.queries.comparison import comparison_pairs
 from cohortvalue.sources import schemas
-from tests.support import DAY, assert_rows, days_ago, physical_plan, table
+from tests.support import DAY, assert_rows, days_ago, physical_plan, recorded_plans, table
 
 
 def new(adgroup, actual=10.0, forecast=12.0, spend=100.0, **more):
@@ -169,3 +169,11 @@ def test_whole_tables_without_a_common_ad_group_are_compared_on_the_lenient_keys
     overall = outcome.result.where("scope = 'overall'").select("n_rows", "mae_new", "mae_prod", "n_new_better")
     assert_rows(overall, [(len(pairs), errors[0].mean(), errors[1].mean(), int((errors[0] < errors[1]).sum()))])
     assert len(exported_rows(outcome.exports["model_comparison"])) == len(pairs)
+
+
+def test_metrics_reconciliation_and_export_merge_the_same_bucketed_sides(spark, inputs, warehouse):
+    with recorded_plans(spark) as plans:
+        evaluation.compare_forecasts(ForecastSides.of(inputs.challenger(), inputs.incumbent()), warehouse)
+    below_joins = [plan.partition("SortMergeJoin")[2] for plan in plans if "Join" in plan]
+    assert len(below_joins) == 3
+    assert all(plan.count("Bucketed: true") == 2 and "Exchange" not in plan for plan in below_joins)

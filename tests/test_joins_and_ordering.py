@@ -11,7 +11,7 @@ from cohortvalue.models.day0_payer import Day0PayerModel
 from cohortvalue.operators import joins, ordering
 from cohortvalue.operators.cohorts import SegmentRun
 from cohortvalue.operators.joins import Lookup, balanced_join
-from tests.support import DAY, assert_rows, lose_executor_state, physical_plan
+from tests.support import DAY, assert_rows, jobs_so_far, lose_executor_state, physical_plan
 
 LEFT = [("hot", n) for n in range(120)] + [(None, n) for n in range(40)] + [("cold", 1)] + [("lonely", 2)] * 150
 RIGHT = [("hot", n) for n in range(90)] + [(None, 7)] * 30 + [("cold", 3), ("unwanted", 4)]
@@ -38,6 +38,25 @@ def test_tiling_makes_every_match_once(sides, how, tiled_keys, monkeypatch):
     assert_rows(balanced_join(*sides, ["key"], how, pairs_per_tile=100), wanted)
 
 
+@pytest.mark.parametrize("pairs_per_tile", [100, 100_000], ids=["heavy keys", "no heavy keys"])
+def test_colocated_sides_join_without_any_exchange(spark, sides, monkeypatch, pairs_per_tile):
+    monkeypatch.setattr(joins, "PAIRS_PER_TILE", pairs_per_tile)
+    tables, joined = spark.catalog.listTables(), joins.colocated_join(*sides, ["key"])
+    lose_executor_state(spark)
+    assert_rows(joined, [(key, a, b) for key, a in LEFT for other, b in RIGHT if key == other])
+    assert "Exchange" not in physical_plan(joined) and spark.catalog.listTables() == tables
+    per_task = Counter(row[0] for row in joined.select(F.spark_partition_id()).collect())
+    assert (max(per_task.values()) < 0.25 * per_task.total()) == (pairs_per_tile == 100)
+    assert joins.colocated_join(sides[0], sides[1].limit(0), ["key"]).isEmpty()
+
+
+def test_a_lookup_is_measured_at_any_depth_by_the_job_that_writes_it(spark):
+    nested = spark.range(2).selectExpr("id", "array(named_struct('text', repeat('x', 100)), NULL) AS items")
+    size, before = 2 * (16 + 16 + (32 + 100) + 32), jobs_so_far(spark)
+    assert [Lookup.of(nested, limit).is_small for limit in (size, size - 1)] == [True, False]
+    assert jobs_so_far(spark) - before == 2
+
+
 def test_a_heavy_key_is_spread_over_the_tasks(sides, no_automatic_broadcast):
     joined = balanced_join(*sides, ["key"], pairs_per_tile=100)
     per_task = Counter(row[0] for row in joined.select(F.spark_partition_id()).collect())
