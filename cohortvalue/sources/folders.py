@@ -1,6 +1,7 @@
-"""Listing and renaming on any file system that Spark can read."""
+"""Listing, renaming and small files on any file system that Spark can read."""
 
 from collections.abc import Iterable
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -32,23 +33,31 @@ def existing_names(spark: SparkSession, folder: str, names: Iterable[str]) -> li
     return [name for name in names if file_system.exists(location.suffix(f"/{name}"))]
 
 
-def rename(spark: SparkSession, source: str, target: str) -> None:
-    """Give a file or folder a path that is not yet taken."""
-    (file_system, origin), (_, destination) = _locate(spark, source), _locate(spark, target)
-    file_system.mkdirs(destination.getParent())
-    _rename(file_system, origin, destination)
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder, with those above it, unless it exists."""
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
 
 
-def move_names(spark: SparkSession, source: str, target: str, names: Iterable[str]) -> None:
-    """Move entries of one folder, each by a rename, into another that does not have them yet."""
-    (file_system, origin), (_, destination) = _locate(spark, source), _locate(spark, target)
-    for number, name in enumerate(names):
-        if number == 0:
-            file_system.mkdirs(destination)
-        _rename(file_system, origin.suffix(f"/{name}"), destination.suffix(f"/{name}"))
+def write_text(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a small file that does not exist yet, without a Spark job."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(text.encode())
 
 
-def _rename(file_system: JavaObject, origin: JavaObject, destination: JavaObject) -> None:
+def first_line(spark: SparkSession, path: str) -> str | None:
+    """The first line of a UTF-8 file that is not empty, if any. The rest of the file is not read."""
+    file_system, location = _locate(spark, path)
+    java = spark.sparkContext._jvm.java.io
+    with closing(java.BufferedReader(java.InputStreamReader(file_system.open(location), "UTF-8"))) as reader:
+        return next(filter(None, iter(reader.readLine, None)), None)
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that is not yet taken."""
+    (file_system, origin), (_, destination) = _locate(spark, source), _locate(spark, target)
+    file_system.mkdirs(destination.getParent())
     if file_system.exists(destination):
         raise FileExistsError(destination.toString())
     if not file_system.rename(origin, destination):

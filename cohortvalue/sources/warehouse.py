@@ -1,17 +1,19 @@
 """Where jobs write: Parquet tables and CSV exports, named by the job, inside one output folder."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortvalue.errors import InputError
-from cohortvalue.functions.frames import constant_table
+from cohortvalue.functions.frames import constant_table, partitioned_writer
 from cohortvalue.runtime import new_folder
 from cohortvalue.sources import folders
+from cohortvalue.sources.snapshots import Snapshot, partition_spec
+from cohortvalue.sources.versions import VersionedFolder
 
 # Standard CSV: inner quotes are doubled, backslashes and outer spaces are ordinary text, times keep microseconds.
 CSV_DIALECT = {
@@ -41,83 +43,91 @@ def timestamped(name: str, run_at: datetime) -> str:
 
 @dataclass(frozen=True)
 class Table:
-    """A Parquet table in a folder, also registered in the catalog when it has a ``catalog_name``."""
+    """A Parquet table in a folder, also registered in the catalog when it has a ``catalog_name``.
+
+    A table either grows in place, by ``append`` and ``replace_partitions``, and is then a plain Parquet folder. Or it
+    is published in versions, by ``replace`` and ``update``, and must be read through this class or the catalog.
+    """
 
     spark: SparkSession
     path: str
     partition_by: tuple[str, ...] = ()
     catalog_name: str | None = None
 
-    def exists(self) -> bool:
-        """Whether anything was ever written to the table."""
-        return folders.path_exists(self.spark, self.path)
-
     def read(self, schema: StructType | None = None) -> DataFrame:
         """Read the table. Given a ``schema``, a table that is absent or has no files yet reads as empty."""
+        if snapshot := self.snapshot():
+            return snapshot.read(self._versions, schema)
         if schema is None:
+            self._require_plain("Nothing has been published yet as")
             return self.spark.read.parquet(self.path)
-        if not self.exists():
+        if self._versions.is_started() or not folders.path_exists(self.spark, self.path):
             return constant_table(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(self.path).select(*schema.names)
 
     def read_partitions(self, values: Iterable[date], schema: StructType) -> DataFrame:
         """Read the given values of the first partition column, without listing the rest of the table."""
+        if snapshot := self.snapshot():
+            return snapshot.read(self._versions, schema, values)
         names = (f"{self.partition_by[0]}={value}" for value in values)
         present = [f"{self.path}/{name}" for name in folders.existing_names(self.spark, self.path, names)]
         if not present:
             return constant_table(self.spark, [], schema)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*present).select(*schema.names)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows``, creating the table if absent."""
-        partitioned_writer(rows, self.partition_by).parquet(self.path, "append")
-        self._register(rows)
+    def snapshot(self) -> Snapshot | None:
+        """The state that was last published, if any was."""
+        return Snapshot.current(self._versions)
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table, creating it if absent. If that fails, the old table stays.
+        """Make ``rows`` the whole table, creating it if absent.
 
-        The new version is written beside the table and then renamed into its place. The old one is kept in
-        ``<table>.versions``, which nothing reads; expire it as you see fit.
+        Wherever this stops, readers see the whole old table or the whole new one. No file is moved or removed.
         """
-        now = utc_now()
-        incoming, replaced = (f"{self.path}.versions/{timestamped(name, now)}" for name in ("incoming", "replaced"))
-        partitioned_writer(rows, self.partition_by).parquet(incoming)
-        if existed := self.exists():
-            folders.rename(self.spark, self.path, replaced)
-        try:
-            folders.rename(self.spark, incoming, self.path)
-        finally:
-            if existed and not self.exists():
-                folders.rename(self.spark, replaced, self.path)
-        self._register(rows, is_whole=True)
+        self._show(Snapshot.publish(self._versions, rows, self.partition_by, kept={}))
+
+    def update(self, partitions: Callable[[], DataFrame], label: str) -> None:
+        """Replace the partitions that occur in the rows from ``partitions``, all at one stroke, and keep the others.
+
+        If the last change had the same ``label``, it is not made again, so a stopped update can simply be repeated.
+        """
+        snapshot = self.snapshot()
+        if not snapshot or snapshot.label != label:
+            kept = snapshot.partitions if snapshot else {}
+            snapshot = Snapshot.publish(self._versions, partitions(), self.partition_by, kept, label)
+        self._show(snapshot)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows``, creating the table if absent."""
+        self._require_plain("Rows cannot be added in place to the published table")
+        partitioned_writer(rows, self.partition_by).parquet(self.path, "append")
+        self._register(rows)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Write the partitions that occur in ``rows`` and leave the others, creating the table if absent.
 
-        Spark stages the files out of sight and moves each partition in as a whole, so on a file system with atomic
-        renames no reader sees half of one.
+        Several writers may do so at once. Spark stages the files out of sight and moves each partition in as a whole,
+        so on a file system with atomic renames no reader sees half of one.
         """
+        self._require_plain("Partitions cannot be replaced in place in the published table")
         writer = partitioned_writer(rows, self.partition_by).option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, "overwrite")
         self._register(rows)
 
-    def adopt_partitions(self, staged: str, replaced: str, schema: StructType) -> None:
-        """Rename the partitions of the folder ``staged`` into the table, and those they displace into ``replaced``.
+    @property
+    def _versions(self) -> VersionedFolder:
+        return VersionedFolder(self.spark, self.path)
 
-        After a stop, the same call finishes the work.
-        """
-        prefix = f"{self.partition_by[0]}="
-        names = [name for name in folders.list_names(self.spark, staged) if name.startswith(prefix)]
-        # Once the partitions have moved, a repeated call would no longer know which to register.
-        if self.catalog_name:
-            self._register(Table(self.spark, staged).read(schema))
-        folders.move_names(self.spark, self.path, replaced, folders.existing_names(self.spark, self.path, names))
-        folders.move_names(self.spark, staged, self.path, names)
+    def _require_plain(self, complaint: str) -> None:
+        if self._versions.is_started():
+            raise InputError(f"{complaint} {self.path}.")
+
+    def _show(self, snapshot: Snapshot) -> None:
         if self.catalog_name:
-            self.spark.catalog.refreshTable(self.catalog_name)
+            snapshot.register(self._versions, self.catalog_name, self.partition_by)
 
-    def _register(self, written: DataFrame, is_whole: bool = False) -> None:
-        """Tell the catalog of the table and of the partitions just written."""
+    def _register(self, written: DataFrame) -> None:
+        """Tell the catalog of a plain table and of the partitions just written."""
         if not self.catalog_name:
             return
         keys, name = self.partition_by, {"name": self.catalog_name}
@@ -129,11 +139,11 @@ class Table:
             f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({columns}) USING parquet {layout} LOCATION :path",
             args={**name, "path": folders.qualified(self.spark, self.path)},
         )
-        if keys and (is_whole or is_new) and self.exists():
+        if keys and is_new and folders.path_exists(self.spark, self.path):
             self.spark.sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", args=name)
-        if keys and not is_whole:
+        if keys:
             partitions = written.select(*(F.col(key).cast("string") for key in keys)).distinct().collect()
-            if added := " ".join(map(_partition_spec, partitions)):
+            if added := " ".join(partition_spec(partition.asDict()) for partition in partitions):
                 self.spark.sql(f"ALTER TABLE IDENTIFIER(:name) ADD IF NOT EXISTS {added}", args=name)
         self.spark.catalog.refreshTable(self.catalog_name)
 
@@ -178,17 +188,3 @@ class Warehouse:
         """Read an export back with the types it was written with. Empty text comes back as null."""
         reader = self.spark.read.schema(schema).options(**CSV_DIALECT)
         return reader.csv(folder, multiLine=True, mode="FAILFAST").select(*schema.names)
-
-
-def partitioned_writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
-    """Rebalancing gathers a small partition into one file and splits a large one over many tasks."""
-    if not partition_by:
-        return rows.write
-    return rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
-
-
-def _partition_spec(partition: Row) -> str:
-    def literal(value: str | None) -> str:
-        return "NULL" if value is None else "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-    return f"PARTITION ({', '.join(f'{key} = {literal(value)}' for key, value in partition.asDict().items())})"

@@ -14,13 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from cohortvalue.sources import folders
-from cohortvalue.sources.warehouse import Table, Warehouse, partitioned_writer, timestamped, utc_now
+from cohortvalue.sources.warehouse import Table, Warehouse
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
-_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -74,17 +71,15 @@ class StreamTarget:
     def upsert(self, changes: DataFrame, periods: Iterable[date], batch_id: int, merge: Merge) -> None:
         """Replace ``periods`` by ``merge(their stored rows, changes)``. The first column of ``changes`` is its date.
 
-        The merged partitions are written once, aside and in full, and then renamed into the table. A batch that is
-        repeated after a stop finds them there and only finishes the renames, so it is never merged twice. The old
-        partitions are kept in the stream's ``replaced`` folder, which nothing reads; expire it as you see fit.
+        The merged partitions are published together, under the number of the batch. A reader never sees a part of a
+        batch, and a batch that is repeated after a stop is not merged twice.
         """
-        pending = self.private_path(f"pending/batch-{batch_id}")
-        replaced = self.private_path(timestamped(f"replaced/batch-{batch_id}", utc_now()))
-        if not folders.path_exists(self.warehouse.spark, f"{pending}/_SUCCESS"):
-            merged = merge(self.read(changes.schema, periods), changes)
-            writer = partitioned_writer(merged.withColumn("period", self.period_of(changes.columns[0])), ["period"])
-            writer.options(partitionOverwriteMode="static", **_MARK_SUCCESS).parquet(pending, "overwrite")
-        self._table().adopt_partitions(pending, replaced, _with_period(changes.schema))
+
+        def merged() -> DataFrame:
+            rows = merge(self.read(changes.schema, periods), changes)
+            return rows.withColumn("period", self.period_of(changes.columns[0]))
+
+        self._table().update(merged, f"batch-{batch_id}")
 
     def read(self, schema: StructType, periods: Iterable[date] | None = None) -> DataFrame:
         """The rows that ``upsert`` has published, or only those of some periods."""

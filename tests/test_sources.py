@@ -74,19 +74,17 @@ def test_reading_a_delivery_back_lists_only_its_dates(warehouse, runs):
 
 
 def test_a_failed_replacement_keeps_the_old_table(spark, warehouse, monkeypatch):
-    stored, rename = warehouse.table("report"), folders.rename
+    stored = warehouse.table("report")
     stored.replace(spark.range(3))
     with pytest.raises(PySparkException, match="disk full"):
         stored.replace(spark.range(100).selectExpr("if(id < 99, id, raise_error('disk full')) AS id"))
     assert stored.read().count() == 3
 
-    def refuse_new_versions(spark, source, target):
-        if "incoming" in source:
-            raise OSError("not allowed")
-        rename(spark, source, target)
+    def refuse_new_versions(*file):
+        raise OSError("not allowed")
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="not allowed"):
-        patch.setattr(folders, "rename", refuse_new_versions)
+        patch.setattr(folders, "write_text", refuse_new_versions)
         stored.replace(spark.range(5))
     assert stored.read().count() == 3
     stored.replace(stored.read().limit(2))

@@ -43,24 +43,25 @@ def target(warehouse):
 
 @pytest.fixture
 def crash(monkeypatch):
-    """Run a stream that stops while it publishes to a table called ``live``: before, between or after its renames."""
-    move, append = folders.move_names, Table.replace_partitions
+    """Run a stream that stops as it publishes to a table called ``live``: at some step of the commit."""
+    write, append = folders.write_text, Table.replace_partitions
 
     def append_and_fail(table, rows):
         append(table, rows)
         raise OSError("stopped")
 
     def run(start, moment="after"):
-        def fail(spark, source, target, names):
-            leaves, enters = source.endswith("/live"), target.endswith("/live")
-            if (moment == "before" and leaves) or (moment == "between" and enters):
+        def fail(spark, path, text=""):
+            is_snapshot, is_marker = "output/live/table_version=" in path, "output/live/_commits" in path
+            if (moment == "before" and is_snapshot) or (moment == "between" and is_marker):
                 raise OSError("stopped")
-            move(spark, source, target, names[:1] if moment == "halfway" and enters else names)
-            if enters:
+            is_torn = moment == "halfway" and is_snapshot
+            write(spark, path, text[:20] if is_torn else text)
+            if is_marker or is_torn:
                 raise OSError("stopped")
 
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-            patch.setattr(folders, "move_names", fail)
+            patch.setattr(folders, "write_text", fail)
             patch.setattr(Table, "replace_partitions", append_and_fail)
             start().when_finished()
 
@@ -79,6 +80,8 @@ def test_the_rollup_survives_a_stop_without_losing_or_doubling(spark, tmp_path,
     start().when_finished()
     delivered.append(landing.deliver({"expected_proceeds_d8": 9.0}, {"report_date": days_ago(400)}))
     crash(start, moment)
+    seen = roll_up(stack(delivered if moment == "after" else delivered[:1]))
+    assert_rows(target.read(seen.schema), seen.collect())
     delivered.append(landing.deliver({"adgroup_id": None}))
     assert_rows(start().when_finished(), roll_up(stack(delivered)).collect())
 
@@ -126,8 +129,8 @@ def test_forecasts_pair_up_whichever_side_comes_first(spark, tmp_path, target, c
     prod.deliver(*[{"adgroup_id": "a", "eur_exp_proceeds_d8": 14.0}] * 2)
     crash(start)
     assert_rows(start().when_finished(), [(days_ago(-1), 1, 2, 2, 0, 0, 1), (DAY, 3, 2, 3, 2, 1, 0)])
-    kept = Path(target.private_path("tables/arrivals"))
-    assert [len(list(day.glob("*.parquet"))) for day in kept.iterdir()] == [1, 1]
+    kept = Table(spark, target.private_path("tables/arrivals")).read().inputFiles()
+    assert sorted(Path(path).parent.name for path in kept) == [f"period={DAY}", f"period={days_ago(-1)}"]
 
 
 @pytest.fixture
