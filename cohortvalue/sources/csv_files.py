@@ -7,11 +7,20 @@ so any number of layouts is read in one plan. The files may lie in a folder or b
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from cohortvalue.functions.frames import constant_table
 from cohortvalue.operators.joins import Lookup
+from cohortvalue.runtime import map_concurrently
+from cohortvalue.sources.folders import first_line
+from cohortvalue.sources.quoted_lines import join_records
 
+LARGE_FILE_BYTES = 64 * 2**20
+HEADERS_AT_ONCE = 32
+
+_LISTING = {"pathGlobFilter": "*.csv", "recursiveFileLookup": "true"}
+_PATH = "_metadata.file_path"
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
@@ -27,33 +36,34 @@ class CsvFiles:
     records: DataFrame
 
 
-def read_csv_folder(spark: SparkSession, folder: str, columns: Sequence[str], multiline: bool = True) -> CsvFiles:
+def read_csv_folder(
+    spark: SparkSession,
+    folder: str,
+    columns: Sequence[str],
+    multiline: bool = True,
+    large_file_bytes: int = LARGE_FILE_BYTES,
+) -> CsvFiles:
     """Read ``columns`` from every ``*.csv`` file in or below ``folder``.
 
-    Files are streamed, never held whole. Pass ``multiline=False`` if no field holds a line break, and Spark will
-    also split large files between tasks. Fields are read by position, so Spark's warnings that a header does not
+    Files are streamed, never held whole. A file of over ``large_file_bytes`` has only its first line read for the
+    header, and is then scanned once, in byte ranges on many tasks. Pass ``multiline=False`` if no field holds a line
+    break, which saves a shuffle of those files. Fields are read by position, so Spark's warnings that a header does not
     conform to the schema can be ignored.
     """
-    listing = {"pathGlobFilter": "*.csv", "recursiveFileLookup": "true"}
-    path = F.col("_metadata.file_path").alias("file_path")
-    name = F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name")
-
-    lines = spark.read.options(**listing).text(folder).where(F.col("value") != "")
-    place = F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
-    headers = (
-        lines.select(path, name, "value", place.alias("place"))
-        .groupBy("file_path", "file_name")
-        .agg(_header_names(F.min_by("value", "place")).alias("header"))
-    )
-    layouts = Lookup.of(
-        headers.select("file_path", "file_name", F.size("header").alias("width"), *_positions("header", columns))
-    )
-
-    width = layouts.table.agg(F.max("width")).first()[0] or 1
-    by_position = [f"field_{position}" for position in range(width)]
-    reader = spark.read.schema(", ".join(f"{field} string" for field in by_position)).options(**listing)
-    records = reader.csv(folder, header=True, escape='"', multiLine=multiline)
-    records = layouts.attach(records.select(path, F.array(*by_position).alias("fields")), ["file_path"], how="inner")
+    layouts = Lookup.of(_layouts(spark, folder, columns, large_file_bytes))
+    width, any_large = layouts.table.agg(F.max("width"), F.bool_or("is_large")).first()
+    by_position = [f"field_{position}" for position in range(width or 1)]
+    schema = ", ".join(f"{field} string" for field in by_position)
+
+    scan = spark.read.schema(schema).options(**_LISTING).csv(folder, header=True, escape='"', multiLine=multiline)
+    if multiline and any_large:
+        is_large = F.col("_metadata.file_size") > large_file_bytes
+        joined = join_records(spark.read.options(**_LISTING).text(folder, lineSep="\n").where(is_large))
+        parsed = joined.withColumn("record", F.from_csv("record", schema, {"escape": '"'}))
+        records = scan.where(~is_large).select(_PATH, *by_position).union(parsed.select("file_path", "record.*"))
+    else:
+        records = scan.select(_PATH, *by_position)
+    records = layouts.attach(records.select("file_path", F.array(*by_position).alias("fields")), ["file_path"], "inner")
     values = [F.nullif(_field(column), F.lit("")).alias(column) for column in columns]
     return CsvFiles(layouts.table.select("file_name"), records.select("file_name", *values))
 
@@ -80,6 +90,26 @@ def to_day(text: Column | str) -> Column:
     return F.regexp_extract(text, _DATE_AND_OPTIONAL_TIME, 1).try_cast("date")
 
 
+def _layouts(spark: SparkSession, folder: str, columns: Sequence[str], large_file_bytes: int) -> DataFrame:
+    """Each file's ``width`` and the positions of ``columns``. Small files, which may be millions, are read by tasks."""
+    name = F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name")
+    is_large = F.col("_metadata.file_size") > large_file_bytes
+    place = F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("place")
+    lines = spark.read.options(**_LISTING).text(folder).where(~is_large & (F.col("value") != ""))
+    small = lines.select(_PATH, name, "value", place).groupBy("file_path", "file_name")
+
+    def read_header(file: Row) -> tuple:
+        return file.file_path, file.file_name, first_line(spark, file.path), True
+
+    listed = spark.read.format("binaryFile").options(**_LISTING).load(folder).where(is_large)
+    large = map_concurrently(spark, read_header, listed.select("path", _PATH, name).collect(), HEADERS_AT_ONCE)
+    headers = constant_table(spark, large, "file_path string, file_name string, line string, is_large boolean").dropna()
+    headers = headers.union(small.agg(F.min_by("value", "place"), F.lit(False)))
+    return headers.withColumn("header", _header_names(F.col("line"))).select(
+        "file_path", "file_name", "is_large", F.size("header").alias("width"), *_positions("header", columns)
+    )
+
+
 def _split_fields(line: Column) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
 

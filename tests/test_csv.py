@@ -3,10 +3,12 @@
 import csv
 import io
 import math
+import random
 from collections import defaultdict
 from datetime import datetime
 
 import pytest
+from pyspark.errors import PySparkException
 
 from cohortvalue.columns import MEASURES
 from cohortvalue.functions.frames import constant_table
@@ -15,7 +17,8 @@ from cohortvalue.plans import publishing
 from cohortvalue.queries.predictions import csv_folder_calibration, csv_folder_ingest
 from cohortvalue.sources import schemas
 from cohortvalue.sources.csv_files import read_csv_archive, read_csv_folder, to_day
-from tests.support import DAY, assert_rows, days_ago, table
+from cohortvalue.sources.quoted_lines import join_records
+from tests.support import DAY, assert_rows, days_ago, recorded_plans, table
 
 # Made up for the test, with deliberately awkward and broken records.
 ODD_FILES = {
@@ -73,6 +76,43 @@ def test_archives_and_folders_read_odd_files_alike(spark, tmp_path):
         assert files.files.count() == 4
 
 
+@pytest.fixture
+def range_bytes(spark):
+    yield lambda size: spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+@pytest.mark.parametrize("size", [3, 16])
+def test_odd_files_read_alike_in_tiny_ranges(spark, tmp_path, range_bytes, size):
+    range_bytes(size)
+    folder = write_folder(tmp_path, ODD_FILES | {"late header.csv": "\r\n" * 9 + "b\n0", "blank.csv": "\n" * 9})
+    files = read_csv_folder(spark, folder, ["a", "b"], large_file_bytes=4)
+    assert_rows(files.records, [*ODD_RECORDS, ("late header.csv", None, "0")])
+
+
+def test_one_large_file_with_line_breaks_in_fields_is_scanned_once_by_many_tasks(spark, tmp_path, range_bytes):
+    draw, text = random.Random(6), io.StringIO(newline="")
+    pieces = ["x", "é", ",", '"', "\n", "\r\n", '",', "\n\n"]
+    fields = ["".join(draw.choices(pieces, k=draw.randint(1, 9))) for _ in range(4000)]
+    records = [*zip(fields[::2], fields[1::2]), ("across ranges", "no quote here\n" * 900), ("last", "one")]
+    csv.writer(text).writerows([("b", "A"), *records])
+    folder = write_folder(tmp_path, {"large.csv": text.getvalue() + '5" wide,6" high\n7" deep,"and\nmore"'})
+    records += [('5" wide', '6" high'), ('7" deep', "and\nmore")]
+
+    range_bytes(2000)
+    with recorded_plans(spark) as plans:
+        found = read_csv_folder(spark, folder, ["b", "a"], large_file_bytes=10_000).records.drop("file_name").collect()
+    assert_rows(found, records)
+    assert spark.read.text(folder).rdd.getNumPartitions() > 20
+    assert sum("FileScan text" in plan and "> 10000" in plan for plan in plans) == 1
+
+
+def test_a_quote_that_never_ends_stops_the_job(spark, tmp_path):
+    lines = spark.read.text(write_folder(tmp_path, {"broken.csv": 'a\n"' + "x\n" * 50}))
+    with pytest.raises(PySparkException, match="broken.csv does not end"):
+        join_records(lines, max_record_lines=20).collect()
+
+
 def test_an_empty_file_has_no_records(spark):
     archive = constant_table(spark, [("empty.csv", ""), ("blank.csv", "\n\n")], schemas.ddl(schemas.FILE_ARCHIVE))
     assert read_csv_archive(archive, ["a"]).records.isEmpty()
