@@ -3,11 +3,11 @@
 Proceeds keep growing until their horizon has passed, so a model for a horizon may learn only from older signups.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cohortvalue.columns import DAY0_PAYER, HORIZONS, LAG_PAYER, NO_SEGMENT, SEGMENTS, TRIAL, actual
@@ -96,14 +96,21 @@ class SegmentRun:
         return cls.cut(with_country_group(signups, day), segment, day, window_days)
 
 
+def with_role(
+    rows: DataFrame, day: DateLike, window_days: int = TRAINING_WINDOW_DAYS, date_column: str = "report_date"
+) -> DataFrame:
+    """Each dated row once per ``role`` that it has in the run on ``day``."""
+    windows = role_windows(window_days)
+    roles = F.array(*(F.when(window.on(day, date_column), role) for role, window in windows.items()))
+    needed = rows.where(_covering(windows).on(day, date_column))
+    return needed.withColumn("role", F.explode(roles)).dropna(subset=["role"])
+
+
 def split_by_role(
     signups: DataFrame, day: DateLike, window_days: int = TRAINING_WINDOW_DAYS, date_column: str = "report_date"
 ) -> DataFrame:
     """One row per signup and ``role`` that it has in the run on ``day``, with its ``user_type``."""
-    windows = role_windows(window_days)
-    roles = F.array(*(F.when(window.on(day, date_column), role) for role, window in windows.items()))
-    needed = signups.where(_covering(windows).on(day, date_column))
-    return with_segment(needed).withColumn("role", F.explode(roles)).dropna(subset=["role"])
+    return with_role(with_segment(signups), day, window_days, date_column)
 
 
 def latest_training_sets(
@@ -141,6 +148,13 @@ def sizes_from_counts(counted: DataFrame, days: Sequence[date], window_days: int
     return complete.withColumn("is_runnable", F.coalesce(*verdicts, F.lit(False)))
 
 
+def empty_training_sets(sizes: Iterable[Row]) -> list[tuple[str, int]]:
+    """The segments and horizons that need training rows and have none, given one date's rows of ``window_sizes``."""
+    by_segment = {row.user_type: row for row in sizes}
+    needed = ((segment, horizon) for segment, horizons in NEEDED_HORIZONS.items() for horizon in horizons)
+    return [(segment, horizon) for segment, horizon in needed if not by_segment[segment][f"n_train_d{horizon}"]]
+
+
 @dataclass(frozen=True)
 class TimeFolds:
     """Train and test folds over recent signups, with a gap that lets training labels mature before each test."""

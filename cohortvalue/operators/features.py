@@ -6,22 +6,28 @@ a model needs their sparse vector.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from cohortvalue.columns import COUNTRY_GROUP, SPEND
 from cohortvalue.functions.frames import constant_table, named, nominal, one_row_each, require_columns
 from cohortvalue.functions.numeric import without_nan
 from cohortvalue.operators.distributions import Distribution
-from cohortvalue.operators.joins import Lookup
-from cohortvalue.runtime import concurrently
+from cohortvalue.operators.joins import Lookup, row_bytes
+from cohortvalue.operators.ordering import running_totals
+from cohortvalue.runtime import checkpoint, concurrently, task_count
 
 logger = logging.getLogger(__name__)
 
+MAX_SORTED_BYTES = 16 * 2**20
+
+# The digits beyond these depend on the order of summation, and would change which rows a tree samples.
+SCALING_DIGITS = 11
+
 _VOCABULARY = "feature string, category string, position int, is_fill boolean"
 
 
@@ -72,19 +78,28 @@ EXPERIMENT_FEATURES = FeatureSpec(
 )
 
 
+def numeric_value(name: str) -> Column:
+    """A numeric feature as a double, with null for NaN."""
+    return without_nan(F.col(name).cast("double"))
+
+
 def numeric_stats(training: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Per ``feature``: missing values, the median that fills them, and mean and population deviation after filling.
+    """Per ``feature``: missing values, the median that fills them, and mean and population deviation after filling."""
+    described = Distribution.of(training, {name: numeric_value(name) for name in features}).describe()
+    return filled_stats(described.withColumnRenamed("measure", "feature"))
+
 
-    The moments of the filled column follow from those of its known values, so one pass is enough. A feature without
-    values is filled with 0, and a constant one gets a ``scale`` of 1.
+def filled_stats(described: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``numeric_stats`` from the count, moments, range and median of each feature's known values.
+
+    A feature without values is filled with 0, and a constant one gets a ``scale`` of 1.
     """
-    values = {name: _number(name) for name in features}
-    known = Distribution.of(training, values).describe().fillna(0.0)
     n, missing, mean, median = F.col("n_values"), F.col("n_missing"), F.col("mean"), F.col("median")
     varies = F.col("min") < F.col("max")
     squares = (n - 1) * F.col("std") ** 2 + n / (n + missing) * missing * (mean - median) ** 2
-    return known.select(
-        F.col("measure").alias("feature"),
+    return described.fillna(0.0).select(
+        *by,
+        "feature",
         missing,
         median.alias("fill_value"),
         F.when(varies, (n * mean + missing * median) / (n + missing)).otherwise(median).alias("mean"),
@@ -96,14 +111,33 @@ def category_vocabulary(training: DataFrame, features: Sequence[str], missing_ca
     """Each ``feature``'s categories in sorted order, with their counts; ``is_fill`` marks the most frequent."""
     values = one_row_each({"feature": name, "category": _category(name, missing_category)} for name in features)
     counts = training.select(values).dropna().groupBy("feature", "category").agg(F.count("*").alias("n_rows"))
-    feature = Window.partitionBy("feature")
-    return counts.select(
-        "feature",
-        "category",
-        (F.row_number().over(feature.orderBy("category")) - 1).alias("position"),
-        "n_rows",
-        (F.row_number().over(feature.orderBy(F.desc("n_rows"), "category")) == 1).alias("is_fill"),
-    )
+    return number_categories(counts)
+
+
+def number_categories(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``category_vocabulary`` from the ``n_rows`` of each ``feature`` and ``category``.
+
+    A vocabulary that is measured to be large is cut into ranges of categories, which are numbered on separate tasks.
+    """
+    keys, measured = [*by, "feature"], Lookup.of(counts, MAX_SORTED_BYTES)
+    mode = F.min(F.struct(-F.col("n_rows"), "category"))
+    if measured.is_small:
+        feature = Window.partitionBy(*keys)
+        position = F.row_number().over(feature.orderBy("category")) - 1
+        numbered = measured.table.withColumns({"places_before": position, "mode": mode.over(feature)})
+    else:
+        ranges = measured.table.repartitionByRange(task_count(counts.sparkSession), *keys, "category")
+        ranges = checkpoint(ranges.withColumns({"range": F.spark_partition_id(), "places": F.lit(1)}))
+        modes = Lookup.of(ranges.groupBy(*keys).agg(mode.alias("mode")))
+        numbered = modes.attach(running_totals(ranges, keys, F.col("range"), ["category"], ["places"]), keys)
+    position, is_fill = F.col("places_before").cast("int"), F.col("category") == F.col("mode.category")
+    return numbered.select(*keys, "category", position.alias("position"), "n_rows", is_fill.alias("is_fill"))
+
+
+def category_summary(vocabulary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per ``feature`` of a vocabulary: its ``mode``, and its ``n_categories`` with their size in ``n_bytes``."""
+    summary = {"mode": F.max_by("category", "is_fill"), "n_categories": F.count("*")}
+    return vocabulary.groupBy(*by, "feature").agg(*named(summary), F.sum(row_bytes(vocabulary)).alias("n_bytes"))
 
 
 @dataclass(frozen=True)
@@ -117,7 +151,7 @@ class NumericRule:
 
     def value(self) -> Column:
         """The encoded value."""
-        return (F.coalesce(_number(self.name), F.lit(self.fill)) - self.mean) / self.scale
+        return (F.coalesce(numeric_value(self.name), F.lit(self.fill)) - self.mean) / self.scale
 
 
 @dataclass(frozen=True)
@@ -141,9 +175,23 @@ class FeatureEncoder:
     def fit(cls, training: DataFrame, spec: FeatureSpec) -> "FeatureEncoder":
         """Learn the rules for ``spec`` from training rows."""
         require_columns(training, spec.columns, "the model's features")
-        numeric, (categorical, vocabulary) = concurrently(
-            training.sparkSession, lambda: _numeric_rules(training, spec), lambda: _category_rules(training, spec)
+        numbers, (categories, vocabulary) = concurrently(
+            training.sparkSession,
+            lambda: numeric_stats(training, spec.numeric).collect() if spec.numeric else [],
+            lambda: _fit_categories(training, spec),
         )
+        return cls.of(spec, [*numbers, *categories], vocabulary)
+
+    @classmethod
+    def of(cls, spec: FeatureSpec, summaries: Iterable[Row], vocabulary: Lookup) -> "FeatureEncoder":
+        """An encoder from the rows of ``numeric_stats`` and ``category_summary``, however those were worked out."""
+        fitted, numeric, categorical = {row.feature: row for row in summaries}, [], []
+        for row in map(fitted.get, spec.numeric):
+            scaling = (float(f"{value:.{SCALING_DIGITS}g}") for value in (row.mean, row.scale) if spec.scaled)
+            numeric.append(NumericRule(row.feature, row.fill_value, *scaling))
+        for name in spec.categorical:
+            mode, size = (fitted[name].mode, fitted[name].n_categories) if name in fitted else (None, 0)
+            categorical.append(CategoryRule(name, spec.missing_category or mode, size))
         return cls(numeric, categorical, vocabulary)
 
     @classmethod
@@ -214,23 +262,11 @@ class FeatureEncoder:
         return rows.withColumn("_encoded", encoded).drop("_entry", *positions)
 
 
-def _numeric_rules(training: DataFrame, spec: FeatureSpec) -> list[NumericRule]:
-    if not spec.numeric:
-        return []
-    rules = {
-        row.feature: NumericRule(row.feature, row.fill_value, *((row.mean, row.scale) if spec.scaled else ()))
-        for row in numeric_stats(training, spec.numeric).collect()
-    }
-    return [rules[name] for name in spec.numeric]
-
-
-def _category_rules(training: DataFrame, spec: FeatureSpec) -> tuple[list[CategoryRule], Lookup]:
+def _fit_categories(training: DataFrame, spec: FeatureSpec) -> tuple[list[Row], Lookup]:
     if not spec.categorical:
         return [], Lookup(constant_table(training.sparkSession, [], _VOCABULARY), is_small=True)
     vocabulary = Lookup.of(category_vocabulary(training, spec.categorical, spec.missing_category))
-    summary = vocabulary.table.groupBy("feature").agg(F.max_by("category", "is_fill"), F.count("*"))
-    seen = dict.fromkeys(spec.categorical, (None, 0)) | {name: rest for name, *rest in summary.collect()}
-    return [CategoryRule(name, spec.missing_category or mode, size) for name, (mode, size) in seen.items()], vocabulary
+    return category_summary(vocabulary.table).collect(), vocabulary
 
 
 def _field(name: str, within: str | None) -> Column:
@@ -241,9 +277,5 @@ def _indicators(position: Column, size: int) -> Column:
     return F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda each: position.eqNullSafe(each).cast("double"))
 
 
-def _number(name: str) -> Column:
-    return without_nan(F.col(name).cast("double"))
-
-
 def _category(name: str, fill: str | None) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(fill))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortvalue.columns import COUNTRY_GROUP
 from cohortvalue.functions import labels
-from cohortvalue.functions.dates import AgeWindow, DateLike
+from cohortvalue.functions.dates import AgeWindow, DateLike, as_date
 from cohortvalue.functions.frames import constant_table, named, one_row_each, stack
 from cohortvalue.operators.joins import Lookup
 
@@ -58,10 +58,14 @@ def tier_history(signups: DataFrame, days: Sequence[date], rules: TierRules = Ti
     return _tiers_on(days, _proceeds_by_geo(signups, rules, by=["report_date"]), rules)
 
 
+def tier_proceeds(rules: TierRules = TierRules()) -> Column:
+    """What a signup adds to the tier of its place; null if it sets no tier."""
+    return F.when(_sets_tier(rules), F.col("eur_proceeds_d8"))
+
+
 def tier_sums(rules: TierRules = TierRules()) -> dict[str, Column]:
-    """The additive aggregates that tiers are made from. Signups that set no tier add nothing."""
-    proceeds = F.when(_sets_tier(rules), F.col("eur_proceeds_d8"))
-    return {"n_rows": F.count(proceeds), "sum_d8": F.sum(proceeds)}
+    """The additive aggregates that tiers are made from."""
+    return {"n_rows": F.count(tier_proceeds(rules)), "sum_d8": F.sum(tier_proceeds(rules))}
 
 
 def location() -> dict[str, Column]:
@@ -94,9 +98,14 @@ class CountryGroups:
         history = _tiers_on(days, _added_up(totals.where("n_rows > 0"), "report_date"), rules)
         return cls(Lookup.of(history.select(F.col("as_of").alias("inference_date"), "geo", COUNTRY_GROUP)))
 
+    def on(self, day: DateLike) -> "CountryGroups":
+        """One run date's tiers out of those from ``learn_daily``."""
+        own = self.tiers.table.where(F.col("inference_date") == as_date(day))
+        return CountryGroups(self.tiers.narrowed(own.drop("inference_date")))
+
     def assign(self, signups: DataFrame) -> DataFrame:
         """Add ``signup_country_group``. Where a place has no tier, users are ``other`` and bare spend has no group."""
-        return self._assign_located(signups.withColumns(location()))
+        return self.assign_located(signups.withColumns(location()))
 
     def rolling_totals(
         self, daily: DataFrame, days: Sequence[date], window: AgeWindow, keys: Sequence[str], sums: Iterable[str]
@@ -108,10 +117,11 @@ class CountryGroups:
         """
         # The totals are few until they are repeated, so they are spread over the cores beforehand.
         daily = daily.repartition(daily.sparkSession.sparkContext.defaultParallelism, *keys, "geo")
-        grouped = self._assign_located(window.assign(daily, days))
+        grouped = self.assign_located(window.assign(daily, days))
         return grouped.groupBy("inference_date", *keys, COUNTRY_GROUP).agg(*named({name: F.sum(name) for name in sums}))
 
-    def _assign_located(self, located: DataFrame) -> DataFrame:
+    def assign_located(self, located: DataFrame) -> DataFrame:
+        """``assign`` for totals that have the columns of ``location``, which the group replaces."""
         keys = [name for name in self.tiers.table.columns if name != COUNTRY_GROUP]
         group = F.coalesce(COUNTRY_GROUP, F.when(F.col("has_user"), OTHER))
         return self.tiers.attach(located, keys).withColumn(COUNTRY_GROUP, group).drop("geo", "has_user")
