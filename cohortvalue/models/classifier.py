@@ -1,14 +1,16 @@
-"""A classifier of raw signups: an encoder and the trees that were trained on its vectors."""
+"""A classifier of raw signups: an encoder, the trees that were trained on its vectors, and perhaps a calibrator."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from cohortvalue.models.calibration import Calibrator, CrossFit
 from cohortvalue.models.ensemble import Ensemble
 from cohortvalue.models.learners import Learner
-from cohortvalue.models.storage import load_settings, save_settings
-from cohortvalue.operators.features import FeatureEncoder, FeatureSpec
+from cohortvalue.models.storage import has_settings, load_encoder, save_encoder
+from cohortvalue.operators.features import FeatureEncoder
+from cohortvalue.runtime import checkpoint, concurrently
 
 
 @dataclass(frozen=True)
@@ -17,32 +19,45 @@ class Classifier:
 
     encoder: FeatureEncoder
     ensemble: Ensemble
+    calibrator: Calibrator | None = None
 
     @classmethod
     def fit(
-        cls, training: DataFrame, label: Column, class_sizes: Sequence[int], features: FeatureSpec, learner: Learner
+        cls,
+        training: DataFrame,
+        label: Column,
+        class_sizes: Sequence[int],
+        encoder: FeatureEncoder,
+        learner: Learner,
+        calibration: CrossFit | None = None,
     ) -> "Classifier":
         """Learn to predict ``label``, a class number from 0; ``class_sizes`` has the training rows of each class."""
-        encoder = FeatureEncoder.fit(training, features)
-        compact = encoder.compact(training, label.alias("label"))
-        return cls(encoder, Ensemble.fit(compact, class_sizes, learner, encoder.assemble))
+        if calibration is None:
+            compact = encoder.compact(training, label.alias("label"))
+            return cls(encoder, Ensemble.fit(compact, class_sizes, learner, encoder.assemble))
+        compact = checkpoint(encoder.compact(training, label.alias("label"), calibration.fold))
+        ensemble, calibrator = concurrently(
+            training.sparkSession,
+            lambda: Ensemble.fit(compact.drop("fold"), class_sizes, learner, encoder.assemble),
+            lambda: Calibrator.cross_fit(compact, class_sizes, learner, calibration.base_class, encoder.assemble),
+        )
+        return cls(encoder, ensemble, calibrator)
 
     def predict(self, rows: DataFrame, output: str) -> DataFrame:
         """Add the array of class probabilities as ``output``."""
-        return self.ensemble.predict(rows, output, self.encoder.with_vector)
-
-    def first_trees(self, count: int) -> "Classifier":
-        """The classifier cut to its first trees."""
-        return replace(self, ensemble=self.ensemble.first_trees(count))
+        scored = self.ensemble.predict(rows, output, self.encoder.with_vector)
+        return self.calibrator.apply(scored, output) if self.calibrator else scored
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the classifier into a new folder."""
         self.ensemble.save(spark, f"{folder}/ensemble")
-        self.encoder.vocabulary.table.write.parquet(f"{folder}/vocabulary")
-        save_settings(spark, folder, self.encoder.rules())
+        if self.calibrator:
+            self.calibrator.save(spark, f"{folder}/calibrator")
+        save_encoder(spark, folder, self.encoder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Classifier":
         """Read what ``save`` wrote."""
-        encoder = FeatureEncoder.restore(load_settings(spark, folder), spark.read.parquet(f"{folder}/vocabulary"))
-        return cls(encoder, Ensemble.load(spark, f"{folder}/ensemble"))
+        is_calibrated = has_settings(spark, f"{folder}/calibrator")
+        calibrator = Calibrator.load(spark, f"{folder}/calibrator") if is_calibrated else None
+        return cls(load_encoder(spark, folder), Ensemble.load(spark, f"{folder}/ensemble"), calibrator)

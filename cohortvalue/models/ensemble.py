@@ -9,20 +9,20 @@ from py4j.java_collections import JavaArray
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import RandomForestRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortvalue.functions.frames import nominal
 from cohortvalue.models.learners import Learner, RandomForest
 from cohortvalue.models.storage import load_settings, save_settings
+from cohortvalue.models.weighted_forest import fit_weighted_forest
 from cohortvalue.runtime import cached, map_concurrently, shared_folder
 
 # Each tree level is a pass over the training rows, so partitions should be neither tiny nor huge.
 MIN_PARTITION_ROWS = 5_000
 MAX_PARTITION_ROWS = 500_000
 
-Stage = GBTClassificationModel | RandomForestRegressionModel | RandomForestClassificationModel
+Stage = GBTClassificationModel | RandomForestClassificationModel
 
 # Adds the MLlib vector of each row as a column of the given name.
 Vectorizer = Callable[[DataFrame, str], DataFrame]
@@ -60,22 +60,23 @@ class Ensemble:
         The rows are shuffled as they are and only then turned into vectors, so they should be compact.
         """
         labels = _commonest_first(class_sizes)
-        is_one_forest = isinstance(learner, RandomForest) and len(labels) > 2
-
-        def fit_stage(stage: int) -> Stage:
-            if is_one_forest:
-                estimator, target, width = learner.multiclass_estimator(), F.col("label"), len(class_sizes)
-            else:
-                estimator, target, width = learner.binary_estimator(), F.col("label") == labels[stage], 2
-            rows = training.where(~F.col("label").isin(labels[:stage])) if stage else training
-            rows = _spread(rows, sum(class_sizes[each] for each in labels[stage:]), learner)
-            with cached(vectorize(rows, "_vector").select("_vector", nominal(target, "label", width))) as vectors:
-                return estimator.setFeaturesCol("_vector").fit(vectors)
 
+        def vectors(first: int, target: Column, width: int) -> DataFrame:
+            rows = training.where(~F.col("label").isin(labels[:first])) if first else training
+            rows = _spread(rows, sum(class_sizes[each] for each in labels[first:]), learner)
+            return vectorize(rows, "_vector").select("_vector", nominal(target, "label", width))
+
+        def boost(stage: int) -> Stage:
+            with cached(vectors(stage, F.col("label") == labels[stage], 2)) as rows:
+                return learner.binary_estimator().setFeaturesCol("_vector").fit(rows)
+
+        if isinstance(learner, RandomForest) and len(labels) > 1:
+            with cached(vectors(0, F.col("label"), len(class_sizes))) as rows:
+                forest = fit_weighted_forest(learner.estimator().setFeaturesCol("_vector"), rows, class_sizes)
+            return cls(class_sizes, [forest])
         # Boosting cuts its ever longer lineage with checkpoints of its own, given a folder for them.
         shared_folder(training.sparkSession)
-        stages = range(1 if is_one_forest else len(labels) - 1)
-        return cls(class_sizes, map_concurrently(training.sparkSession, fit_stage, stages))
+        return cls(class_sizes, map_concurrently(training.sparkSession, boost, range(len(labels) - 1)))
 
     def predict(
         self, rows: DataFrame, output: str = "probabilities", vectorize: Vectorizer = from_feature_array
@@ -127,9 +128,7 @@ def _spread(training: DataFrame, n_rows: int, learner: Learner) -> DataFrame:
 
 
 def _apply(stage: Stage, rows: DataFrame, output: str) -> DataFrame:
-    """Add a binary stage's probability, or a multiclass stage's array of them."""
-    if isinstance(stage, RandomForestRegressionModel):
-        return stage.transform(rows, {stage.predictionCol: output})
+    """Add a boosted stage's probability, or a forest's array of them."""
     scored = stage.transform(rows, {stage.probabilityCol: output, stage.predictionCol: "", stage.rawPredictionCol: ""})
     chances = vector_to_array(output)
     return scored.withColumn(output, chances[1] if isinstance(stage, GBTClassificationModel) else chances)
@@ -150,7 +149,4 @@ def _first_trees(stage: Stage, count: int) -> Stage:
     parts = [stage.uid, shortened(model.trees(), class_of(model.trees()[0]))]
     if isinstance(stage, GBTClassificationModel):
         parts.append(shortened(model.treeWeights(), gateway.jvm.double))
-    parts.append(stage.numFeatures)
-    if not isinstance(stage, RandomForestRegressionModel):
-        parts.append(stage.numClasses)
-    return type(stage)(class_of(model)(*parts)).setFeaturesCol("_vector")
+    return type(stage)(class_of(model)(*parts, stage.numFeatures, stage.numClasses)).setFeaturesCol("_vector")

@@ -10,18 +10,20 @@ from cohortvalue.columns import HORIZONS, actual, expected
 from cohortvalue.errors import EmptyTrainingSetError, NotFittedError
 from cohortvalue.functions import labels
 from cohortvalue.functions.frames import constant_array, keep_columns, named
+from cohortvalue.models.calibration import CrossFit
 from cohortvalue.models.classifier import Classifier
 from cohortvalue.models.ensemble import Ensemble
 from cohortvalue.models.learners import BoostedTrees, Learner, RandomForest
 from cohortvalue.models.storage import load_settings, save_settings
 from cohortvalue.operators.bounds import repair_forecasts
-from cohortvalue.operators.features import LAG_FEATURES, FeatureSpec
+from cohortvalue.operators.features import LAG_FEATURES, FeatureEncoder, FeatureSpec
 from cohortvalue.operators.purchase_classes import PurchaseClasses, learn_classes, with_class_index
 from cohortvalue.runtime import cached, map_concurrently
 
 # The forest is the default: it grows all its trees in a few passes, where boosting needs one per level and tree.
 LAG_FOREST = RandomForest(n_estimators=100, max_depth=6, subsample=0.8, colsample=0.8)
 LAG_BOOSTING = BoostedTrees(n_estimators=100, max_depth=6, learning_rate=0.1, subsample=0.8, colsample_bytree=0.8)
+CALIBRATION_FOLDS = 3
 
 
 @dataclass(frozen=True)
@@ -31,21 +33,34 @@ class _HorizonModel:
 
 
 class LagPayerModel:
-    """Forecasts signups who neither began a trial nor paid on day 0. ``products`` supplies fallback list prices."""
+    """Forecasts signups who neither began a trial nor paid on day 0. ``products`` supplies fallback list prices.
+
+    With two or more ``calibration_folds`` the chance of buying is calibrated, at the cost of as many more fits.
+    """
 
     def __init__(
-        self, products: DataFrame | None = None, learner: Learner = LAG_FOREST, features: FeatureSpec = LAG_FEATURES
+        self,
+        products: DataFrame | None = None,
+        learner: Learner = LAG_FOREST,
+        features: FeatureSpec = LAG_FEATURES,
+        calibration_folds: int | None = None,
     ):
         self.products = products
         self.learner = learner
         self.features = features
+        self.calibration_folds = calibration_folds
         self._horizons: Mapping[int, _HorizonModel] = {}
 
-    def fit(self, training_d8: DataFrame, training_d100: DataFrame) -> "LagPayerModel":
-        """Learn each horizon from the late payers for whom it has passed."""
-        training = zip(HORIZONS, (training_d8, training_d100))
-        fitted = map_concurrently(training_d8.sparkSession, lambda each: self._fit_horizon(*each), training)
-        self._horizons = dict(zip(HORIZONS, fitted))
+    def fit(
+        self, training_d8: DataFrame, training_d100: DataFrame, encoders: Mapping[int, FeatureEncoder] | None = None
+    ) -> "LagPayerModel":
+        """Learn each horizon from the late payers for whom it has passed, with any ``encoders`` fitted on them."""
+        training = dict(zip(HORIZONS, (training_d8, training_d100)))
+
+        def fit_horizon(horizon: int) -> _HorizonModel:
+            return self._fit_horizon(horizon, training[horizon], (encoders or {}).get(horizon))
+
+        self._horizons = dict(zip(HORIZONS, map_concurrently(training_d8.sparkSession, fit_horizon, HORIZONS)))
         return self
 
     def ensemble(self, horizon: int) -> Ensemble:
@@ -57,12 +72,16 @@ class LagPayerModel:
         classes = (_named_chances(self._fitted()[horizon].classes) for horizon in horizons)
         return self._classify(signups, horizons).select(*signups.columns, F.inline(F.concat(*classes)))
 
+    def purchase_probability(self, signups: DataFrame, horizon: int) -> DataFrame:
+        """Add the ``probability`` of buying anything by one horizon."""
+        chance = _purchase_chance(self._fitted()[horizon].classes)
+        return self._classify(signups, [horizon]).withColumn("probability", chance).drop(_chances(horizon))
+
     def predict(self, signups: DataFrame) -> DataFrame:
         """Add each horizon's purchase probability and forecast, and the flags of ``repair_forecasts``."""
         results = {}
         for horizon, model in self._fitted().items():
-            is_purchase = [name != labels.NO_PURCHASE for name in model.classes.names]
-            results[f"purchase_probability_d{horizon}"] = F.least(_weighted_sum(horizon, is_purchase), F.lit(1.0))
+            results[f"purchase_probability_d{horizon}"] = _purchase_chance(model.classes)
             results[expected(horizon)] = _weighted_sum(horizon, model.classes.values)
         return repair_forecasts(self._classify(signups).withColumns(results).drop(*map(_chances, HORIZONS)))
 
@@ -82,14 +101,21 @@ class LagPayerModel:
         }
         return model
 
-    def _fit_horizon(self, horizon: int, training: DataFrame) -> _HorizonModel:
-        with cached(keep_columns(training, [*self.features.columns, "product_name", actual(horizon)])) as rows:
+    def _fit_horizon(self, horizon: int, training: DataFrame, encoder: FeatureEncoder | None) -> _HorizonModel:
+        identity = [*self.features.columns]
+        if self.calibration_folds:
+            identity += [name for name in ("user_id", "report_date") if name in training.columns]
+        with cached(keep_columns(training, [*identity, "product_name", actual(horizon)])) as rows:
             table = learn_classes(rows, horizon, self.products)
             classes = PurchaseClasses.of(horizon, table)
             if not classes.names:
                 raise EmptyTrainingSetError(f"There are no late payers matured to day {horizon} to train on.")
+            calibration = None
+            if self.calibration_folds and labels.NO_PURCHASE in classes.names:
+                calibration = CrossFit(classes.names.index(labels.NO_PURCHASE), identity, self.calibration_folds)
+            encoder, label = encoder or FeatureEncoder.fit(rows, self.features), F.col("class_index")
             labelled = with_class_index(rows, horizon, table)
-            classifier = Classifier.fit(labelled, F.col("class_index"), classes.sizes, self.features, self.learner)
+            classifier = Classifier.fit(labelled, label, classes.sizes, encoder, self.learner, calibration)
         return _HorizonModel(classes, classifier)
 
     def _classify(self, signups: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
@@ -114,6 +140,11 @@ def _named_chances(classes: PurchaseClasses) -> Column:
     return F.zip_with(constant_array(classes.names, "string"), _chances(classes.horizon), entry)
 
 
+def _purchase_chance(classes: PurchaseClasses) -> Column:
+    is_purchase = [name != labels.NO_PURCHASE for name in classes.names]
+    return F.least(_weighted_sum(classes.horizon, is_purchase), F.lit(1.0))
+
+
 def _weighted_sum(horizon: int, weights: Sequence[float]) -> Column:
     factors = constant_array(map(float, weights), "double")
     terms = F.zip_with(_chances(horizon), factors, lambda chance, factor: chance * factor)

@@ -9,7 +9,6 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
-from pyspark.ml.regression import RandomForestRegressor
 
 from cohortvalue.errors import InputError
 
@@ -58,16 +57,8 @@ class RandomForest:
     def __post_init__(self) -> None:
         _check_depth(self.max_depth)
 
-    def binary_estimator(self) -> RandomForestRegressor:
-        """The estimator for a 0/1 label: a regression forest, whose prediction is then a probability.
-
-        MLlib's classifier merges neighbouring leaves that favour the same class. When one class leads nearly
-        everywhere, that flattens the very differences in probability that a forecast lives on.
-        """
-        return RandomForestRegressor(**self._parameters())
-
-    def multiclass_estimator(self) -> RandomForestClassifier:
-        """The estimator for more than two classes."""
+    def estimator(self) -> RandomForestClassifier:
+        """The estimator for any number of classes."""
         return RandomForestClassifier(**self._parameters())
 
     def _parameters(self) -> dict:

@@ -15,13 +15,19 @@ from cohortvalue.models.learners import Learner
 from cohortvalue.models.storage import load_settings, save_settings
 from cohortvalue.models.trial import TRIAL_LEARNER, TrialModel
 from cohortvalue.operators import cohorts
+from cohortvalue.operators.bounds import REPAIR_FLAGS
+from cohortvalue.operators.features import FeatureEncoder
 from cohortvalue.operators.geo import CountryGroups, TierRules
 from cohortvalue.operators.multipliers import RATIO
+from cohortvalue.operators.training_history import RunStatistics
 from cohortvalue.runtime import map_concurrently
 
 SegmentModel = TrialModel | Day0PayerModel | LagPayerModel
 
-_MODEL_TYPES = {TRIAL: TrialModel, DAY0_PAYER: Day0PayerModel, LAG_PAYER: LagPayerModel}
+MODEL_TYPES = {TRIAL: TrialModel, DAY0_PAYER: Day0PayerModel, LAG_PAYER: LagPayerModel}
+
+# What the trial and late payer models say about a forecast, beyond the forecast itself.
+DETAILS = {"conversion_probability": "double", **dict.fromkeys(REPAIR_FLAGS, "boolean")}
 
 
 def no_predictions(signups: DataFrame) -> DataFrame:
@@ -39,6 +45,25 @@ class ModelSettings:
     trial_learner: Learner = TRIAL_LEARNER
     lag_learner: Learner = LAG_FOREST
     day0_base: str = "eur_proceeds_d8"
+    calibration_folds: int | None = None
+
+
+def fit_segment(
+    grouped: DataFrame,
+    products: DataFrame | None,
+    segment: str,
+    as_of: DateLike,
+    settings: ModelSettings = ModelSettings(),
+    encoders: Mapping[int, FeatureEncoder] | None = None,
+) -> SegmentModel:
+    """Train one segment's model on those of the signups, with their country groups, that had matured by ``as_of``."""
+    training = cohorts.SegmentRun.cut(grouped, segment, as_of, settings.window_days).training.values()
+    if segment == DAY0_PAYER:
+        return Day0PayerModel(base=settings.day0_base).fit(*training)
+    if segment == TRIAL:
+        return TrialModel(settings.trial_learner).fit(*training, encoders)
+    model = LagPayerModel(products, settings.lag_learner, calibration_folds=settings.calibration_folds)
+    return model.fit(*training, encoders)
 
 
 @dataclass(frozen=True)
@@ -56,25 +81,28 @@ class ProceedsModel:
         as_of: DateLike,
         settings: ModelSettings = ModelSettings(),
         segments: Iterable[str] = SEGMENTS,
+        statistics: RunStatistics | None = None,
     ) -> "ProceedsModel":
-        """Train the models of ``segments`` side by side on what had matured by ``as_of``. Later rows are never read."""
-        groups = CountryGroups.learn(signups, as_of, settings.tier_rules)
-        grouped = groups.assign(signups)
-        unfitted = {
-            TRIAL: TrialModel(settings.trial_learner),
-            DAY0_PAYER: Day0PayerModel(base=settings.day0_base),
-            LAG_PAYER: LagPayerModel(products, settings.lag_learner),
-        }
-
-        def fit_segment(segment: str) -> tuple[str, SegmentModel]:
-            run = cohorts.SegmentRun.cut(grouped, segment, as_of, settings.window_days)
-            return segment, unfitted[segment].fit(*run.training.values())
-
-        return cls(groups, dict(map_concurrently(signups.sparkSession, fit_segment, segments)))
-
-    def predict(self, signups: DataFrame) -> DataFrame:
-        """The signups of the fitted segments with their group, ``user_type``, forecasts and day-0 payer multiplier."""
+        """Train the models of ``segments`` side by side on what had matured by ``as_of``. Later rows are never read.
+
+        ``statistics`` are that day's tiers and encoders, if they have been worked out already.
+        """
+        statistics = statistics or RunStatistics(CountryGroups.learn(signups, as_of, settings.tier_rules), {})
+        grouped = statistics.groups.assign(signups)
+
+        def fit(segment: str) -> tuple[str, SegmentModel]:
+            return segment, fit_segment(grouped, products, segment, as_of, settings, statistics.encoders.get(segment))
+
+        return cls(statistics.groups, dict(map_concurrently(signups.sparkSession, fit, segments)))
+
+    def predict(self, signups: DataFrame, with_details: bool = False) -> DataFrame:
+        """The signups of the fitted segments with their group, ``user_type``, forecasts and day-0 payer multiplier.
+
+        ``with_details`` adds the columns of ``DETAILS``, each null outside its own segment.
+        """
         labelled, nothing = cohorts.with_segment(self.groups.assign(signups)), no_predictions(signups)
+        if with_details:
+            nothing = nothing.withColumns({name: F.lit(None).cast(kind) for name, kind in DETAILS.items()})
         scored = (model.predict(cohorts.in_segment(labelled, segment)) for segment, model in self.segments.items())
         return stack([nothing, *scored]).select(*nothing.columns)
 
@@ -89,5 +117,5 @@ class ProceedsModel:
     def load(cls, spark: SparkSession, folder: str) -> "ProceedsModel":
         """Read what ``save`` wrote."""
         segments = load_settings(spark, folder)["segments"]
-        models = map_concurrently(spark, lambda each: _MODEL_TYPES[each].load(spark, f"{folder}/{each}"), segments)
+        models = map_concurrently(spark, lambda each: MODEL_TYPES[each].load(spark, f"{folder}/{each}"), segments)
         return cls(CountryGroups.of(spark.read.parquet(f"{folder}/tiers")), dict(zip(segments, models)))

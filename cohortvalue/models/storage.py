@@ -4,22 +4,40 @@ import json
 
 from pyspark.sql import SparkSession
 
-from cohortvalue.functions.frames import constant_table
-from cohortvalue.sources.folders import path_exists
+from cohortvalue.errors import InputError
+from cohortvalue.operators.features import FeatureEncoder
+from cohortvalue.sources import folders
+from cohortvalue.sources.versions import VersionedFolder
 
 
 def save_settings(spark: SparkSession, folder: str, settings: dict) -> None:
     """Write the settings of ``folder``. Do this last: their presence marks the folder as complete."""
-    line = constant_table(spark, [(json.dumps(settings),)], "value string")
-    line.write.mode("append").text(f"{folder}/settings")
+    with _versions(spark, folder).publishing() as version:
+        folders.write_text(spark, f"{version}/settings.json", json.dumps(settings))
 
 
 def has_settings(spark: SparkSession, folder: str) -> bool:
     """Whether ``save_settings`` has finished for ``folder``."""
-    path = f"{folder}/settings"
-    return path_exists(spark, path) and not spark.read.text(path).isEmpty()
+    return _versions(spark, folder).current_folder() is not None
 
 
 def load_settings(spark: SparkSession, folder: str) -> dict:
     """Read what ``save_settings`` wrote."""
-    return json.loads(spark.read.text(f"{folder}/settings").first().value)
+    if not (version := _versions(spark, folder).current_folder()):
+        raise InputError(f"There is no completely saved model in {folder}.")
+    return json.loads(folders.first_line(spark, f"{version}/settings.json"))
+
+
+def save_encoder(spark: SparkSession, folder: str, encoder: FeatureEncoder) -> None:
+    """Write an encoder's vocabulary, and its rules as the settings of ``folder``."""
+    encoder.vocabulary.table.write.parquet(f"{folder}/vocabulary")
+    save_settings(spark, folder, encoder.rules())
+
+
+def load_encoder(spark: SparkSession, folder: str) -> FeatureEncoder:
+    """Read what ``save_encoder`` wrote."""
+    return FeatureEncoder.restore(load_settings(spark, folder), spark.read.parquet(f"{folder}/vocabulary"))
+
+
+def _versions(spark: SparkSession, folder: str) -> VersionedFolder:
+    return VersionedFolder(spark, f"{folder}/settings")

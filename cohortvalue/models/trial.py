@@ -1,7 +1,7 @@
 """The trial model: the chance of converting times the value of a conversion."""
 
-import copy
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from cohortvalue.models.classifier import Classifier
 from cohortvalue.models.learners import BoostedTrees, Learner
 from cohortvalue.models.storage import load_settings, save_settings
 from cohortvalue.operators import trial_values
-from cohortvalue.operators.features import FLAT_TRIAL_FEATURES, TRIAL_FEATURES, FeatureSpec
+from cohortvalue.operators.features import FLAT_TRIAL_FEATURES, TRIAL_FEATURES, FeatureEncoder, FeatureSpec
 from cohortvalue.operators.joins import Lookup
 from cohortvalue.runtime import cached, concurrently
 
@@ -42,8 +42,8 @@ class TrialModel:
         """The simpler model: eight features, of which it uses those that the input has, and one value for all."""
         return cls(FLAT_LEARNER, FLAT_TRIAL_FEATURES, value)
 
-    def fit(self, training: DataFrame) -> "TrialModel":
-        """Learn from trials whose day 8 has passed."""
+    def fit(self, training: DataFrame, encoders: Mapping[int, FeatureEncoder] | None = None) -> "TrialModel":
+        """Learn from trials whose day 8 has passed. ``encoders`` may hold, under 8, one that was fitted on them."""
         is_flat = self.flat_value is not None
         features = self.features.available_in(training) if is_flat else self.features
         with cached(keep_columns(training, [*features.columns, *trial_values.INPUT_COLUMNS])) as trials:
@@ -52,9 +52,10 @@ class TrialModel:
                 raise EmptyTrainingSetError("There are no matured trials to train the trial model on.")
             class_sizes = [n_trials - n_converted, n_converted]
             logger.info("Training on %d unconverted and %d converted trials", *class_sizes)
+            encoder = encoders[8] if encoders else FeatureEncoder.fit(trials, features)
             self._classifier, self._totals = concurrently(
                 trials.sparkSession,
-                lambda: Classifier.fit(trials, labels.converted(), class_sizes, features, self.learner),
+                lambda: Classifier.fit(trials, labels.converted(), class_sizes, encoder, self.learner),
                 lambda: None if is_flat else trial_values.conversion_totals(trials),
             )
         return self
@@ -73,12 +74,6 @@ class TrialModel:
             return trial_values.value_trials(scored.withColumn("conversion_value", F.lit(float(self.flat_value))))
         return trial_values.value_trials(trial_values.with_conversion_value(scored, self._totals))
 
-    def first_trees(self, count: int) -> "TrialModel":
-        """A copy of the fitted model that uses only its first trees."""
-        shorter = copy.copy(self)
-        shorter._classifier = self._fitted().first_trees(count)
-        return shorter
-
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the fitted model into a new folder."""
         self._fitted().save(spark, f"{folder}/classifier")

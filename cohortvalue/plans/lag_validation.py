@@ -1,19 +1,27 @@
 """Validate the late payer model on all signups that have matured since its training windows ended."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortvalue.columns import HORIZONS, LAG_PAYER
 from cohortvalue.functions import labels
 from cohortvalue.functions.dates import DateLike, days_before
-from cohortvalue.functions.frames import named, stack
+from cohortvalue.functions.frames import constant_table, named, stack
 from cohortvalue.functions.numeric import or_zero
-from cohortvalue.models.lag_payer import LAG_BOOSTING, LagPayerModel
+from cohortvalue.models.lag_payer import CALIBRATION_FOLDS, LAG_BOOSTING, LagPayerModel
 from cohortvalue.models.learners import Learner
+from cohortvalue.models.proceeds import ModelSettings
 from cohortvalue.operators import cohorts, purchase_classes
-from cohortvalue.operators.geo import with_country_group
+from cohortvalue.operators.geo import TierRules, with_country_group
+from cohortvalue.operators.reliability import calibration_error, decile_rates
+from cohortvalue.reporting import Outcome, in_order, publish_reports
+from cohortvalue.runtime import checkpoint
+from cohortvalue.sources.warehouse import Warehouse
 
 SMALLEST_CHANCE = 1e-15
+CALIBRATED = ModelSettings(calibration_folds=CALIBRATION_FOLDS)
 
 
 def validate_lag_model(
@@ -28,16 +36,43 @@ def validate_lag_model(
     the same for its share of the training rows. A class that training never saw has the probability 0. Without test
     rows both losses are null.
     """
-    late_payers = cohorts.in_segment(with_country_group(signups, day), LAG_PAYER)
-    training = cohorts.SegmentRun.cut(late_payers, LAG_PAYER, day, window_days).training
+    training, test = _late_payers(signups, day, window_days)
     model = LagPayerModel(learner=learner).fit(*training.values())
-    latest = cohorts.latest_date(signups)
+    return stack(_class_losses(model, horizon, training[horizon], test[horizon]) for horizon in HORIZONS)
+
+
+def check_calibration(
+    signups: DataFrame, day: DateLike, settings: ModelSettings = CALIBRATED, warehouse: Warehouse | None = None
+) -> Outcome:
+    """Train as of ``day``, and set the predicted against the actual purchase rate of each ``horizon`` and ``decile``.
+
+    The model is the very one that the daily job trains under the same ``settings``. Each horizon's weighted calibration
+    error is reported. A horizon without test rows has ten empty deciles.
+    """
+    training, test = _late_payers(signups, day, settings.window_days, settings.tier_rules)
+    model = LagPayerModel(learner=settings.lag_learner, calibration_folds=settings.calibration_folds)
+    model.fit(*training.values())
+
+    def score(horizon: int) -> DataFrame:
+        outcome = {"horizon": horizon, "bought": labels.purchase_class(horizon) != labels.NO_PURCHASE}
+        return model.purchase_probability(test[horizon], horizon).select("probability", *named(outcome))
+
+    horizons = constant_table(signups.sparkSession, zip(HORIZONS), "horizon int")
+    deciles = checkpoint(decile_rates(stack(map(score, HORIZONS)), F.col("probability"), F.col("bought"), horizons))
+    reports = {"Calibration error per horizon": in_order(calibration_error(deciles, ["horizon"]), "horizon")}
+    names = {"n_rows_in_group": "n_test", "n_positive_in_group": "n_test_buyers", "n_positive": "n_buyers"}
+    return Outcome(deciles.withColumnsRenamed(names), publish_reports(reports, warehouse))
 
-    def validate(horizon: int) -> DataFrame:
-        test = late_payers.where(F.col("report_date").between(days_before(day, horizon), days_before(latest, horizon)))
-        return _class_losses(model, horizon, training[horizon], test)
 
-    return stack(map(validate, HORIZONS))
+def _late_payers(
+    signups: DataFrame, day: DateLike, window_days: int, rules: TierRules = TierRules()
+) -> tuple[Mapping[int, DataFrame], Mapping[int, DataFrame]]:
+    """Per horizon, the training rows of ``day``, and all later rows that have matured."""
+    late_payers = cohorts.in_segment(with_country_group(signups, day, rules=rules), LAG_PAYER)
+    latest = cohorts.latest_date(signups) or day
+    spans = {horizon: (days_before(day, horizon), days_before(latest, horizon)) for horizon in HORIZONS}
+    test = {horizon: late_payers.where(F.col("report_date").between(*span)) for horizon, span in spans.items()}
+    return cohorts.SegmentRun.cut(late_payers, LAG_PAYER, day, window_days).training, test
 
 
 def _class_losses(model: LagPayerModel, horizon: int, training: DataFrame, test: DataFrame) -> DataFrame:
