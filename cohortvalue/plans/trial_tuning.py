@@ -1,6 +1,7 @@
 """Validate and tune the trial model by its revenue error on hold-out days."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,15 +9,18 @@ from pyspark.sql import functions as F
 
 from cohortvalue.columns import TRIAL
 from cohortvalue.errors import InputError
+from cohortvalue.functions import labels
 from cohortvalue.functions.dates import DateLike, as_dates, date_range, days_before, draw_dates
-from cohortvalue.functions.frames import constant_table, named, one_row_each, stack
-from cohortvalue.models.grid_search import Scorer, score_candidates
+from cohortvalue.functions.frames import constant_table, keep_columns, named, one_row_each, stack
+from cohortvalue.models.ensemble import Ensemble
+from cohortvalue.models.grid_search import LEDGER_FOLDER, FitLedger, Scorer, content_digest, score_candidates
 from cohortvalue.models.learners import BoostedTrees, Learner, grid, variations
 from cohortvalue.models.trial import TRIAL_LEARNER, TrialModel
-from cohortvalue.operators import cohorts
+from cohortvalue.operators import cohorts, trial_values
 from cohortvalue.operators.accuracy import error_metrics, rmse
+from cohortvalue.operators.features import TRIAL_FEATURES, FeatureEncoder
 from cohortvalue.reporting import Outcome, publish_reports
-from cohortvalue.runtime import checkpoint, map_concurrently
+from cohortvalue.runtime import checkpoint, map_concurrently, observed_checkpoint, once_each
 from cohortvalue.sources.warehouse import Warehouse, time_column, utc_now
 
 PARAMETER_GRID = {
@@ -81,13 +85,16 @@ def search_trial_parameters(
 
     MLlib runs a Spark job per tree level, so the standard grid takes about half a million jobs for five dates. With
     ``one_at_a_time`` each parameter is varied alone, which takes a fortieth of that.
+
+    Each date is encoded once. Finished fits are kept in the warehouse's ledger, by date, rows and parameters. Calling
+    again after a stop, or with more dates or choices, trains only what is missing or whose rows have changed.
     """
     spark, days = signups.sparkSession, _holdout_dates(dates, draw_between, seed)
     candidates = (variations if one_at_a_time else grid)(base, choices)
     settings = [(index, *(getattr(each, name) for name in PARAMETER_GRID)) for index, each in enumerate(candidates)]
     parameters = constant_table(spark, settings, f"candidate int, {_PARAMETERS}")
 
-    per_date = _measure_candidates(signups, candidates, days, window_days)
+    per_date = _measure_candidates(signups, candidates, days, window_days, warehouse)
     kept = parameters.join(per_date, "candidate").drop("candidate").withColumn("searched_at", time_column(utc_now()))
     warehouse.table(SEARCH_TABLE).append(kept)
     ranking = checkpoint(rank_combinations(parameters, per_date))
@@ -162,21 +169,56 @@ def _runnable(sizes: DataFrame) -> list[date]:
 
 
 def _measure_candidates(
-    signups: DataFrame, candidates: Sequence[Learner], days: Sequence[date], window_days: int
+    signups: DataFrame, candidates: Sequence[Learner], days: Sequence[date], window_days: int, warehouse: Warehouse
 ) -> DataFrame:
     """The errors of each ``candidate`` on each ``inference_date`` that has trials to train on and to score."""
     spark, runnable = signups.sparkSession, _runnable(_holdout_sizes(signups, days, window_days))
-    sides = map_concurrently(spark, lambda day: _trials_around(signups, day, window_days), runnable)
-
-    def fit(dataset: int, learner: Learner) -> Scorer:
-        training, held_out = sides[dataset]
-        model = TrialModel(learner).fit(training)
-        return lambda n_trees: model.first_trees(n_trees).predict(held_out)
 
-    wanted = dict.fromkeys(range(len(runnable)), range(len(candidates)))
-    metrics = error_metrics(score_candidates(spark, candidates, wanted, fit, _SCORED), ["dataset", "candidate"])
+    def take_rows(day: date) -> tuple[DataFrame, str]:
+        training, held_out = _trials_around(signups, day, window_days)
+        both = stack([training.withColumn("is_train", F.lit(True)), held_out.withColumn("is_train", F.lit(False))])
+        rows = checkpoint(keep_columns(both, ["is_train", *TRIAL_FEATURES.columns, *trial_values.INPUT_COLUMNS]))
+        return rows, f"trials_{day}_{content_digest(rows)}"
+
+    taken = map_concurrently(spark, take_rows, runnable)
+    encoded = once_each(lambda dataset: _EncodedDay.of(taken[dataset][0]))
+    ledger = FitLedger(spark, warehouse.path(LEDGER_FOLDER), dict(enumerate(name for _, name in taken)))
+    wanted = dict.fromkeys(ledger.names, range(len(candidates)))
+    scored = score_candidates(spark, candidates, wanted, lambda day, each: encoded(day).fit(each), _SCORED, ledger)
     calendar = constant_table(spark, enumerate(runnable), "dataset int, inference_date date")
-    return checkpoint(calendar.join(metrics, "dataset").drop("dataset"))
+    return checkpoint(calendar.join(error_metrics(scored, ["dataset", "candidate"]), "dataset").drop("dataset"))
+
+
+@dataclass(frozen=True)
+class _EncodedDay:
+    """All of one date's trial model that no parameter changes: both sides encoded, and the held-out trials valued."""
+
+    encoder: FeatureEncoder
+    training: DataFrame
+    class_sizes: Sequence[int]
+    held_out: DataFrame
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "_EncodedDay":
+        training, label = rows.where("is_train"), F.col("label")
+        encoder = FeatureEncoder.fit(training, TRIAL_FEATURES)
+        compact, sizes = observed_checkpoint(
+            encoder.compact(training, labels.converted().alias("label")),
+            {"unconverted": F.count_if(label == 0), "converted": F.count_if(label == 1)},
+        )
+        totals = trial_values.conversion_totals(training)
+        valued = trial_values.with_conversion_value(rows.where("NOT is_train"), totals)
+        held_out = checkpoint(encoder.compact(valued, "eur_proceeds_d8", "conversion_value"))
+        return cls(encoder, compact, [sizes["unconverted"], sizes["converted"]], held_out)
+
+    def fit(self, learner: Learner) -> Scorer:
+        trees = Ensemble.fit(self.training, self.class_sizes, learner, self.encoder.assemble)
+
+        def score(n_trees: int) -> DataFrame:
+            scored = trees.first_trees(n_trees).predict(self.held_out, vectorize=self.encoder.assemble)
+            return trial_values.value_trials(scored.withColumn("conversion_probability", F.col("probabilities")[1]))
+
+        return score
 
 
 def _means(*metrics: str) -> list[Column]:

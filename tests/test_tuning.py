@@ -4,16 +4,20 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cohortvalue.errors import InputError
 from cohortvalue.functions.frames import constant_table
+from cohortvalue.models import grid_search
 from cohortvalue.models.ensemble import Ensemble
 from cohortvalue.models.grid_search import score_candidates
+from cohortvalue.models.halving import Rung, plan_rungs
 from cohortvalue.models.learners import BoostedTrees, RandomForest, grid, variations
 from cohortvalue.models.trial import TRIAL_LEARNER
 from cohortvalue.operators.cohorts import TimeFolds, in_segment
 from cohortvalue.plans import model_selection, trial_tuning
 from cohortvalue.queries.forecasts import trial_holdout_validation
+from cohortvalue.sources.warehouse import Warehouse
 from tests.support import DAY, assert_rows, days_ago, signup_table
 
 BEFORE_ANY_SIGNUP = date(2020, 1, 1)
@@ -75,7 +79,8 @@ def test_holdout_days_that_cannot_be_measured_keep_their_rows(spark):
     trials = signup_table(spark, [{"eur_proceeds_d8": 5.0}, {"eur_proceeds_d8": None}], is_trial_subscription=1)
     outcome = trial_tuning.validate_trial_model(trials, [DAY, days_ago(-20)])
     assert_rows(outcome.result, [(DAY, 0, 1, *[None] * 6), (days_ago(-20), 2, 0, *[None] * 6)])
-    assert model_selection.compare_families(trials).result.isEmpty()
+    comparison = model_selection.compare_families(trials)
+    assert comparison.result.isEmpty() and model_selection.rung_results(comparison).isEmpty()
 
 
 def test_the_parameter_search_applies_ranks_and_keeps_everything(inputs, warehouse):
@@ -103,6 +108,61 @@ def test_the_search_measures_the_very_model_that_validation_does(inputs, warehou
     assert_rows(ranking.where("n_estimators = 50").select(*metrics), validated.select(*metrics).collect())
 
 
+def test_a_stopped_search_repeats_no_finished_fit_and_measures_alike(spark, inputs, warehouse, tmp_path, monkeypatch):
+    fitted, encoded, fit, encode = [], [], trial_tuning._EncodedDay.fit, trial_tuning._EncodedDay.of
+    signups, dates = inputs.signups(), [days_ago(3), DAY]
+
+    def stop_once(day, learner):
+        fitted.append(learner.max_depth)
+        if fitted == [1, 2, 3, 1, 2]:
+            raise OSError("stopped")
+        return fit(day, learner)
+
+    def search(rows, output=warehouse, depths=(1, 2, 3)):
+        fitted.clear()
+        encoded.clear()
+        candidates = grid(TRIAL_LEARNER, {"n_estimators": (1, 2), "max_depth": depths})
+        return trial_tuning._measure_candidates(rows, candidates, dates, 180, output).collect()
+
+    monkeypatch.setattr(grid_search, "map_concurrently", lambda spark, work, items, _: list(map(work, items)))
+    monkeypatch.setattr(trial_tuning._EncodedDay, "fit", stop_once)
+    monkeypatch.setattr(trial_tuning._EncodedDay, "of", lambda rows: encoded.append(rows) or encode(rows))
+    with pytest.raises(OSError, match="stopped"):
+        search(signups)
+    assert len(encoded) == len(dates)
+
+    resumed = search(signups.repartition(3))
+    assert (fitted, len(encoded)) == ([2, 3], 1)
+    assert_rows(resumed, search(signups, Warehouse(spark, str(tmp_path / "afresh"))))
+    search(signups.withColumn("clicks", F.when(F.col("report_date") != DAY, F.col("clicks"))), depths=(1, 4))
+    assert fitted == [4, 1, 4]
+
+
+def test_halving_keeps_a_third_and_triples_the_trees():
+    rungs = [(rung.shortened(BoostedTrees(200)).n_estimators, rung.n_kept) for rung in plan_rungs(27, 3)]
+    assert rungs == [(7, 9), (22, 3), (67, 1)]
+    assert [rung.n_kept for rung in plan_rungs(10, 2)] == [5, 3, 2, 1]
+    assert plan_rungs(27) == [Rung(1.0, 1)]
+    with pytest.raises(InputError):
+        plan_rungs(27, 1)
+
+
+def test_halving_drops_the_worst_and_a_second_call_trains_nothing(inputs, warehouse, monkeypatch):
+    families = {"forest": grid(RandomForest(16, colsample=1.0), {"max_depth": (0, 1, 3, 4)})}
+
+    def compare():
+        comparison = model_selection.compare_families(inputs.signups(), families, TimeFolds(1), warehouse, 2)
+        return model_selection.rung_results(comparison).toPandas().sort_values(["rung", "position"], ignore_index=True)
+
+    rungs = compare()
+    assert rungs.n_trees.tolist() == [4] * 4 + [8] * 2 and "max_depth=0" in rungs.setting[3]
+    assert rungs.is_dropped.tolist() == [False, False, True, True, False, True]
+    assert set(rungs.setting[:2]) == set(rungs.setting[4:]) and rungs.mean_f1[:4].is_monotonic_decreasing
+    assert rungs.is_best.tolist() == rungs.test_f1.notna().tolist() == [False] * 4 + [True, False]
+    monkeypatch.delattr(Ensemble, "fit")
+    assert compare().equals(rungs)
+
+
 def test_the_search_needs_dates_or_a_range_but_not_both(inputs, warehouse):
     with pytest.raises(InputError):
         trial_tuning.search_trial_parameters(inputs.signups(), warehouse)
