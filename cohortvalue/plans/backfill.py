@@ -1,21 +1,22 @@
 """Backfills: score past days, each with models trained only on what had matured by that day."""
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortvalue.columns import HORIZONS, NO_SEGMENT
+from cohortvalue.columns import NO_SEGMENT
 from cohortvalue.errors import InputError
-from cohortvalue.functions.dates import AgeWindow, DateLike, as_dates, date_range
+from cohortvalue.functions.dates import DateLike, as_dates, date_range
 from cohortvalue.functions.frames import constant_table, stack
 from cohortvalue.models.proceeds import ModelSettings, ProceedsModel, no_predictions
 from cohortvalue.operators import cohorts
 from cohortvalue.operators.rollup import performance_by_run_date
-from cohortvalue.reporting import Outcome, publish_reports
+from cohortvalue.operators.training_history import DailyCounts, EncoderHistory, RunStatistics
+from cohortvalue.reporting import Outcome, in_order, publish_reports
 from cohortvalue.runtime import checkpoint, map_concurrently
 from cohortvalue.sources.prediction_tables import PredictionHistory, stamp
 from cohortvalue.sources.warehouse import Warehouse, timestamped, utc_now
@@ -27,6 +28,8 @@ MULTI_DATE_TABLE = "multi_date_predictions"
 FAILED_DATES = "Failed dates"
 CONCURRENT_DATES = 4
 
+_RUN_KEYS = ("inference_date", "user_type")
+
 
 def run_dates(
     dates: Iterable[DateLike] | None, first: DateLike | None, last: DateLike | None, step_days: int
@@ -41,7 +44,19 @@ def skipped_runs(sizes: DataFrame) -> DataFrame:
     """The dates and segments in ``cohorts.window_sizes`` that cannot be scored, and why."""
     reason = F.when(F.col("n_inference") == 0, "nobody to score").otherwise("no training rows")
     skipped = sizes.where(~F.col("is_runnable") & (F.col("user_type") != NO_SEGMENT))
-    return skipped.select("inference_date", "user_type", reason.alias("reason")).orderBy("inference_date", "user_type")
+    return in_order(skipped.select(*_RUN_KEYS, reason.alias("reason")), *_RUN_KEYS)
+
+
+def fit_encoders(
+    signups: DataFrame,
+    dates: Iterable[DateLike] | None = None,
+    first: DateLike | None = None,
+    last: DateLike | None = None,
+    settings: ModelSettings = ModelSettings(),
+) -> EncoderHistory:
+    """The fill values, scales and indicator positions of all classifiers, for a list or daily range of dates."""
+    days = run_dates(dates, first, last, step_days=1)
+    return EncoderHistory.fit(DailyCounts.scan(signups, days, settings.window_days, settings.tier_rules))
 
 
 def run_backfill(
@@ -116,13 +131,17 @@ def run_backfill_report(
 
 @dataclass(frozen=True)
 class _Runs:
-    """The work of a backfill: the size of every window, and the segments to score on each date that has any."""
+    """The work of a backfill: the size of every window, and the segments to score on each date that has any.
+
+    The ``statistics`` of all dates, which are their tiers and encoders, come from one scan.
+    """
 
     signups: DataFrame
     products: DataFrame | None
     settings: ModelSettings
     sizes: DataFrame
     segments: dict[date, list[str]]
+    statistics: Callable[[date], RunStatistics]
 
     @classmethod
     def plan(
@@ -133,19 +152,19 @@ class _Runs:
         settings: ModelSettings,
         need_both_windows: bool = False,
     ) -> "_Runs":
-        oldest = max(max(HORIZONS) + settings.window_days, settings.tier_rules.window.oldest)
-        signups = signups.where(AgeWindow(0, oldest).spanning(days))
-        sizes = cohorts.window_sizes(signups, days, settings.window_days)
+        counts = DailyCounts.scan(signups, days, settings.window_days, settings.tier_rules)
+        sizes = counts.sizes
         if need_both_windows:
             sizes = sizes.withColumn("is_runnable", F.expr("is_runnable AND n_train_d8 > 0 AND n_train_d100 > 0"))
-        sizes = checkpoint(sizes)
         segments = {}
         for run in sorted(sizes.where("is_runnable").collect()):
             segments.setdefault(run.inference_date, []).append(run.user_type)
-        return cls(signups, products, settings, sizes, segments)
+        statistics = counts.statistics({segment for own in segments.values() for segment in own})
+        return cls(signups, products, settings, sizes, segments, statistics)
 
     def score(self, day: date) -> DataFrame:
-        model = ProceedsModel.fit(self.signups, self.products, day, self.settings, self.segments[day])
+        known = (self.settings, self.segments[day], self.statistics(day))
+        model = ProceedsModel.fit(self.signups, self.products, day, *known)
         return stamp(model.predict(cohorts.cohort(self.signups, day)), day)
 
     def nothing(self) -> DataFrame:
@@ -153,6 +172,6 @@ class _Runs:
 
     def reports(self) -> dict[str, DataFrame]:
         return {
-            "Rows per date, split and segment": self.sizes.orderBy("inference_date", "user_type"),
+            "Rows per date, split and segment": in_order(self.sizes, *_RUN_KEYS),
             "Skipped dates and segments": skipped_runs(self.sizes),
         }

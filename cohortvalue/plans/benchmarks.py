@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortvalue.columns import DAY0_PAYER, HORIZONS, LAG_PAYER, TRIAL, actual, expected
+from cohortvalue.columns import DAY0_PAYER, HORIZONS, LAG_PAYER, SEGMENTS, TRIAL, actual, expected
 from cohortvalue.functions.dates import AgeWindow, DateLike, as_dates, days_before
 from cohortvalue.functions.frames import named, one_row_each, stack
 from cohortvalue.functions.labels import purchase_class
@@ -45,11 +45,15 @@ class WalkForward:
 
     @classmethod
     def over(
-        cls, signups: DataFrame, dates: Iterable[DateLike], settings: ModelSettings = ModelSettings()
+        cls,
+        signups: DataFrame,
+        dates: Iterable[DateLike],
+        settings: ModelSettings = ModelSettings(),
+        segments: Sequence[str] = SEGMENTS,
     ) -> "WalkForward":
-        """Learn every day's tiers, and which of its segments have training rows."""
+        """Learn every day's tiers, and which of its segments have training rows. Only ``segments`` can be scored."""
         days = as_dates(dates)
-        daily = checkpoint(_daily_totals(signups, days, settings))
+        daily = checkpoint(_daily_totals(signups, days, settings, segments))
         groups, sizes = concurrently(
             signups.sparkSession,
             lambda: CountryGroups.learn_daily(daily.select("*", "tiers.*"), days, settings.tier_rules),
@@ -107,9 +111,9 @@ def walk_forward_day0_payers(
     warehouse: Warehouse | None = None,
 ) -> Outcome:
     """Backfill the day-0 payer forecasts of any number of days."""
-    walk = WalkForward.over(signups, dates, settings)
-    skipped = skipped_runs(walk.sizes.table.where(F.col("user_type") == DAY0_PAYER))
-    return Outcome(walk.day0_payers(), publish_reports({"Skipped dates": skipped}, warehouse))
+    walk = WalkForward.over(signups, dates, settings, [DAY0_PAYER])
+    reports = {"Skipped dates": skipped_runs(walk.sizes.table.where(F.col("user_type") == DAY0_PAYER))}
+    return Outcome(*concurrently(signups.sparkSession, walk.day0_payers, lambda: publish_reports(reports, warehouse)))
 
 
 def score_with_base_rates(
@@ -203,19 +207,24 @@ def backtest_ratio_baseline(
     return Outcome(result, publish_reports(reports, warehouse))
 
 
-def _daily_totals(signups: DataFrame, days: Sequence[date], settings: ModelSettings) -> DataFrame:
-    """Per day, segment, product, place and purchase class: the ``count``, and a struct of sums for each learner."""
-    is_late = F.col("user_type") == LAG_PAYER
-    classes = {f"class_d{horizon}": F.when(is_late, purchase_class(horizon)) for horizon in HORIZONS}
-    sums = {
-        "tiers": tier_sums(settings.tier_rules),
-        TRIAL: trial_values.conversion_sums(),
-        DAY0_PAYER: multipliers.growth_sums(),
-        **{f"purchases_d{horizon}": purchase_classes.class_sums(horizon) for horizon in HORIZONS},
-    }
+def _daily_totals(
+    signups: DataFrame, days: Sequence[date], settings: ModelSettings, segments: Sequence[str]
+) -> DataFrame:
+    """Per day, segment, product, place and purchase class: the ``count``, and a struct of sums for each learner.
+
+    The signups of other ``segments`` only set tiers, so their products and classes are not told apart.
+    """
+    segment = F.col("user_type")
+    by_product = {TRIAL: trial_values.conversion_sums(), DAY0_PAYER: multipliers.growth_sums()}
+    sums = {name: own for name, own in by_product.items() if name in segments}
+    keys = {"product_name": F.when(segment.isin(*sums), F.col("product_name")), **location()}
+    sums["tiers"] = tier_sums(settings.tier_rules)
+    for horizon in HORIZONS if LAG_PAYER in segments else ():
+        keys[f"class_d{horizon}"] = F.when(segment == LAG_PAYER, purchase_class(horizon))
+        sums[f"purchases_d{horizon}"] = purchase_classes.class_sums(horizon)
     oldest = max(settings.tier_rules.window.oldest, cohorts.training_window(max(HORIZONS), settings.window_days).oldest)
     return (
         cohorts.with_segment(signups.where(AgeWindow(0, oldest).spanning(days)))
-        .groupBy("report_date", "user_type", "product_name", *named(location() | classes))
+        .groupBy("report_date", "user_type", *named(keys))
         .agg(F.count("*").alias("count"), *(F.struct(*named(own)).alias(learner) for learner, own in sums.items()))
     )

@@ -13,7 +13,7 @@ from cohortvalue.functions.frames import named
 from cohortvalue.functions.weights import UNWEIGHTED, Weights
 from cohortvalue.operators import cohorts, revenue_mix
 from cohortvalue.operators.profiling import value_shares
-from cohortvalue.reporting import Outcome, publish_reports
+from cohortvalue.reporting import Outcome, in_order, publish_reports
 from cohortvalue.runtime import checkpoint
 from cohortvalue.sources.warehouse import Warehouse
 
@@ -33,15 +33,17 @@ def profile_cohorts(signups: DataFrame, as_of: DateLike | None = None, warehouse
     """
     as_of = as_of or date.today()
     totals = checkpoint(_yearly_totals(signups, as_of))
-    matured, mix = totals.where(F.array_contains("horizons", 100)), _segment_mix(totals, Weights("n_signups"))
-    ratios = revenue_mix.product_ratios(matured, users=Weights("n_users"))
+    matured = totals.where(F.array_contains("horizons", 100))
+    by_ad, by_product = matured.where("is_by_ad"), matured.where("NOT is_by_ad")
+    mix = _segment_mix(totals.where("NOT is_by_ad"), Weights("n_signups"))
+    ratios = revenue_mix.product_ratios(by_product, users=Weights("n_users"))
     reports = {
-        "Sizes of the matured sets": mix.groupBy("horizon").agg(F.sum("n_rows").alias("n_rows")).orderBy("horizon"),
-        "Segments of the matured sets": mix.orderBy("horizon", "user_type"),
-        "Product ratios": ratios.orderBy("population", F.desc("sum_d100"), "product_name"),
+        "Sizes of the matured sets": in_order(mix.groupBy("horizon").agg(F.sum("n_rows").alias("n_rows")), "horizon"),
+        "Segments of the matured sets": in_order(mix, "horizon", "user_type"),
+        "Product ratios": in_order(ratios, "population", F.desc("sum_d100"), "product_name"),
     }
     optional = {
-        "Top marketing groups": (revenue_mix.top_marketing_groups, matured),
+        "Top marketing groups": (revenue_mix.top_marketing_groups, by_ad),
         "Purchase delays of late payers": (revenue_mix.purchase_delay_summary, cohorts.matured(signups, as_of, 100)),
     }
     for title, (report, rows) in optional.items():
@@ -49,14 +51,17 @@ def profile_cohorts(signups: DataFrame, as_of: DateLike | None = None, warehouse
             reports[title] = report(rows)
         except InputError as error:
             logger.warning("Leaving out the report '%s'. %s", title, error)
-    return Outcome(revenue_mix.segment_shares(matured), publish_reports(reports, warehouse))
+    return Outcome(revenue_mix.segment_shares(by_ad), publish_reports(reports, warehouse))
 
 
 def _yearly_totals(signups: DataFrame, as_of: DateLike) -> DataFrame:
-    keys = ["user_type", "product_name", *(name for name in AD_DIMENSIONS if name in signups.columns)]
+    """Totals per product, and apart from them per ad, since each ad with each product would be far more rows."""
+    shared, ads = ["horizons", "user_type"], [name for name in AD_DIMENSIONS if name in signups.columns]
     sums = {"n_signups": F.count("*"), "n_users": F.count("user_id")}
     sums |= {actual(horizon): F.sum(actual(horizon)) for horizon in HORIZONS}
-    return cohorts.matured(signups, as_of, min(HORIZONS)).groupBy(_horizons_reached(as_of), *keys).agg(*named(sums))
+    year = cohorts.matured(signups, as_of, min(HORIZONS)).withColumn("horizons", _horizons_reached(as_of))
+    both = year.groupingSets([[*shared, "product_name"], [*shared, *ads]], *shared, "product_name", *ads)
+    return both.agg(*named(sums), (F.grouping("product_name") == 1).alias("is_by_ad"))
 
 
 def _horizons_reached(as_of: DateLike) -> Column:

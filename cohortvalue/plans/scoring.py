@@ -2,20 +2,23 @@
 
 import logging
 import uuid
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from cohortvalue.columns import COUNTRY_GROUP, FORECASTS
+from cohortvalue.columns import COUNTRY_GROUP, FORECASTS, SEGMENTS
 from cohortvalue.errors import EmptyTrainingSetError
 from cohortvalue.functions.dates import DateLike, as_date, days_before
-from cohortvalue.models.proceeds import ModelSettings, ProceedsModel
+from cohortvalue.functions.frames import constant_table, named
+from cohortvalue.models.proceeds import DETAILS, ModelSettings, ProceedsModel
 from cohortvalue.operators import cohorts, prediction_checks
-from cohortvalue.operators.profiling import value_shares
+from cohortvalue.operators.bounds import REPAIR_FLAGS
 from cohortvalue.operators.rollup import roll_up
-from cohortvalue.reporting import Outcome, publish_reports
-from cohortvalue.runtime import checkpoint
+from cohortvalue.operators.training_history import DailyCounts
+from cohortvalue.reporting import Outcome, in_order, publish_reports
+from cohortvalue.runtime import checkpoint, concurrently, observed_checkpoint
 from cohortvalue.sources.prediction_tables import PredictionHistory, stamp
 from cohortvalue.sources.warehouse import Warehouse
 
@@ -38,18 +41,24 @@ def forecast_day(
     an error, since it points to a gap in the input.
     """
     day = as_date(day)
-    sizes = checkpoint(cohorts.window_sizes(signups, [day], settings.window_days))
-    segments = _segments_to_score(sizes, day)
-    model = ProceedsModel.fit(signups, products, day, settings, segments)
-    predictions = checkpoint(stamp(model.predict(cohorts.cohort(signups, day)), day))
+    counts = DailyCounts.scan(signups, [day], settings.window_days, settings.tier_rules)
+    segments = _segments_to_score(counts.sizes.collect(), day)
+    output = warehouse if segments else None
 
-    used = cohorts.split_by_role(model.groups.assign(signups), day, settings.window_days)
-    reports = {
-        "Rows per split and segment": sizes.orderBy("user_type"),
-        "Rows per country group": value_shares(used, COUNTRY_GROUP, by=["role"]).orderBy("role", COUNTRY_GROUP),
-        "Mean forecasts": predictions.groupBy("user_type").agg(*(F.avg(name).alias(name) for name in FORECASTS)),
-    }
-    return Outcome(predictions, publish_reports(reports, warehouse if segments else None))
+    def score() -> Outcome:
+        model = ProceedsModel.fit(signups, products, day, settings, segments, counts.statistics(segments)(day))
+        scored = _observe_forecasts(stamp(model.predict(cohorts.cohort(signups, day), with_details=True), day))
+        return Outcome(scored.result, publish_reports(scored.reports, output))
+
+    def describe_input() -> dict[str, DataFrame]:
+        reports = {
+            "Rows per split and segment": in_order(counts.sizes, "user_type"),
+            "Rows per country group": in_order(counts.group_shares(day), "role", COUNTRY_GROUP),
+        }
+        return publish_reports(reports, output)
+
+    forecast, reports = concurrently(signups.sparkSession, score, describe_input)
+    return Outcome(forecast.result, {**reports, **forecast.reports})
 
 
 def run_daily_scoring(
@@ -65,11 +74,16 @@ def run_daily_scoring(
     """
     day = as_date(inference_date or days_before(date.today(), 1))
     forecast = forecast_day(signups, products, day, settings, warehouse)
-    if forecast.result.isEmpty():
-        return forecast
+    return Outcome(append_run(forecast.result, day, warehouse), forecast.reports)
+
+
+def append_run(predictions: DataFrame, day: date, warehouse: Warehouse) -> DataFrame:
+    """Add one day's stamped and checkpointed predictions, if there are any, to their table, and read them back."""
+    if predictions.isEmpty():
+        return predictions
     history, delivery = PredictionHistory.within(warehouse, PREDICTIONS_TABLE), f"daily-{uuid.uuid4().hex}"
-    history.append(forecast.result, delivery)
-    return Outcome(history.read_delivery(delivery, [day], forecast.result.schema), forecast.reports)
+    history.append(predictions, delivery)
+    return history.read_delivery(delivery, [day], predictions.schema)
 
 
 def forecast_adgroups(
@@ -109,18 +123,35 @@ def backtest_matured_day(
     return Outcome(exported, {**forecast.reports, **publish_reports(reports, warehouse)}, {"predictions": folder})
 
 
-def _segments_to_score(sizes: DataFrame, day: date) -> list[str]:
-    by_segment = {row.user_type: row for row in sizes.collect()}
-    present = [segment for segment in cohorts.NEEDED_HORIZONS if by_segment[segment].n_inference]
+def _segments_to_score(sizes: Sequence[Row], day: date) -> list[str]:
+    n_signups = {row.user_type: row.n_inference for row in sizes}
+    present = [segment for segment in SEGMENTS if n_signups[segment]]
     if not present:
         logger.warning("There are no signups to score on %s", day)
-        return []
-    empty = [
-        f"{segment} at day {horizon}"
-        for segment, horizons in cohorts.NEEDED_HORIZONS.items()
-        for horizon in horizons
-        if not by_segment[segment][f"n_train_d{horizon}"]
-    ]
-    if empty:
-        raise EmptyTrainingSetError(f"Cannot score {day}: there are no matured training rows for {', '.join(empty)}.")
+    elif gaps := cohorts.empty_training_sets(sizes):
+        empty = ", ".join(f"{segment} at day {horizon}" for segment, horizon in gaps)
+        raise EmptyTrainingSetError(f"Cannot score {day}: there are no matured training rows for {empty}.")
     return present
+
+
+def _observe_forecasts(detailed: DataFrame) -> Outcome:
+    """Run the scoring pass. Its reports are observed on the way, so no forecast is computed or read a second time."""
+
+    def means(segment: str) -> Column:
+        is_own = F.col("user_type") == segment
+        forecasts = {name: F.avg(F.when(is_own, F.col(name))) for name in FORECASTS}
+        return F.when(F.count_if(is_own) > 0, F.struct(*named({"user_type": segment, **forecasts})))
+
+    chance = F.col("conversion_probability")
+    repairs = {"n_rows": F.count(REPAIR_FLAGS[0]), **{flag: F.count_if(flag) for flag in REPAIR_FLAGS}}
+    chances = {"n_rows": F.count(chance), "min_probability": F.min(chance), "max_probability": F.max(chance)}
+    tables = {
+        "Mean forecasts": F.array(*map(means, SEGMENTS)),
+        "Late payer forecasts that needed repair": F.array(F.struct(*named(repairs))),
+        "Conversion probabilities": F.array(F.struct(*named(chances))),
+    }
+    predictions, observed = observed_checkpoint(detailed, tables)
+    layouts = {field.name: field.dataType.elementType for field in detailed.agg(*named(tables)).schema}
+    spark = detailed.sparkSession
+    reports = {title: constant_table(spark, filter(None, rows), layouts[title]) for title, rows in observed.items()}
+    return Outcome(predictions.drop(*DETAILS), reports)
