@@ -4,18 +4,29 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from datetime import date
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from cohortvalue.errors import InputError
-from cohortvalue.functions.dates import as_date
-from cohortvalue.models.lag_payer import LAG_BOOSTING, LAG_FOREST
+from cohortvalue.functions.dates import as_date, days_before
+from cohortvalue.models.lag_payer import CALIBRATION_FOLDS, LAG_BOOSTING, LAG_FOREST
 from cohortvalue.models.proceeds import ModelSettings
 from cohortvalue.models.trial import TRIAL_LEARNER
 from cohortvalue.operators.cohorts import TRAINING_WINDOW_DAYS
 from cohortvalue.operators.pairing import ForecastSides
-from cohortvalue.plans import backfill, evaluation, exploration, model_selection, publishing, scoring, trial_tuning
+from cohortvalue.plans import (
+    backfill,
+    evaluation,
+    exploration,
+    lag_validation,
+    model_selection,
+    publishing,
+    saved_models,
+    scoring,
+    trial_tuning,
+)
 from cohortvalue.reporting import Outcome, log_preview, publish_reports
 from cohortvalue.runtime import JOB_SETTINGS
 from cohortvalue.sources import schemas
@@ -45,12 +56,15 @@ _OPTIONS = {
     "--step-days": {"type": int, "default": 30, "help": "days between the dates of a range"},
     "--window-days": {"type": int, "default": TRAINING_WINDOW_DAYS, "help": "days of matured signups to train on"},
     "--boost-late-payers": {"action": "store_true", "help": "use boosted trees for late payers, at far greater cost"},
+    "--calibrate": {"action": "store_true", "help": "calibrate the late payers' purchase probabilities"},
+    "--model": {"default": saved_models.MODEL_NAME, "help": "the name of a saved model"},
+    "--halving": {"action": "store_true", "help": "narrow the settings down by successive halving"},
     "--quick": {"action": "store_true", "help": "try a few settings instead of the whole grid, which takes hours"},
     "--max-training-rows": {"type": int, "help": "fit each candidate on a sample of about this many rows"},
     "--from-table": {"help": "read this table of the output folder, such as predictions, instead of the input"},
     "--report": {"choices": EVALUATIONS, "default": "daily", "help": "which comparison to make"},
 }
-_MODEL_OPTIONS = ("--window-days", "--boost-late-payers")
+_MODEL_OPTIONS = ("--window-days", "--boost-late-payers", "--calibrate")
 _SEARCH_OPTIONS = ("--quick", "--max-training-rows")
 _DATE_OPTIONS = ("--dates", "--first", "--last")
 
@@ -60,6 +74,28 @@ def _score(inputs: Inputs, output: Warehouse, options: Options) -> Outcome:
     return scoring.run_daily_scoring(inputs.signups(), inputs.products(), output, options.date, _settings(options))
 
 
+def _train(inputs: Inputs, output: Warehouse, options: Options) -> Outcome:
+    """Train the segment models as of a day (default: yesterday) and save them."""
+    day, settings = options.date or days_before(date.today(), 1), _settings(options)
+    return saved_models.train_and_save(inputs.signups(), inputs.products(), output, day, settings, options.model)
+
+
+def _score_saved(inputs: Inputs, output: Warehouse, options: Options) -> Outcome:
+    """Forecast one day's signups (default: yesterday's) with saved models, and append them to the predictions table."""
+    return saved_models.score_with_saved(inputs.signups(), output, options.date, options.model)
+
+
+def _ageing(inputs: Inputs, output: Warehouse, options: Options) -> Outcome:
+    """Report the weekly errors of saved models on all signups that have matured since they were trained."""
+    return saved_models.track_ageing(inputs.signups(), output, options.model)
+
+
+def _deciles(inputs: Inputs, output: Warehouse, options: Options) -> Outcome:
+    """Train the late payer model as of a day (default: 100 days ago) and check its probabilities on later signups."""
+    day = options.date or days_before(date.today(), 100)
+    return lag_validation.check_calibration(inputs.signups(), day, _settings(options), output)
+
+
 def _backtest(inputs: Inputs, output: Warehouse, options: Options) -> Outcome:
     """Forecast a matured day (default: 100 days ago) beside its actuals, and export it."""
     return scoring.backtest_matured_day(
@@ -112,7 +148,7 @@ def _calibrate_files(inputs: Inputs, output: Warehouse, options: Options) -> Out
 
 
 def _tune(inputs: Inputs, output: Warehouse, options: Options) -> Outcome:
-    """Search the trial model's parameters on hold-out days, listed or drawn from a range."""
+    """Search the trial model's parameters on hold-out days, listed or drawn from a range. Run it again to resume."""
     span = (options.first, options.last) if options.first or options.last else None
     return trial_tuning.search_trial_parameters(
         inputs.signups(),
@@ -126,17 +162,22 @@ def _tune(inputs: Inputs, output: Warehouse, options: Options) -> Outcome:
 
 
 def _compare_families(inputs: Inputs, output: Warehouse, options: Options) -> Outcome:
-    """Compare tuned forests and boosted trees for trial conversion."""
+    """Compare tuned forests and boosted trees for trial conversion. Run it again to resume."""
     grids = model_selection.SCREENING_FAMILIES if options.quick else model_selection.FAMILIES
     families = {
         family: [replace(learner, max_training_rows=options.max_training_rows) for learner in learners]
         for family, learners in grids.items()
     }
-    return model_selection.compare_families(inputs.signups(), families, warehouse=output)
+    factor = model_selection.HALVING_FACTOR if options.halving else None
+    return model_selection.compare_families(inputs.signups(), families, warehouse=output, halving_factor=factor)
 
 
 JOBS: dict[str, tuple[Job, Sequence[str]]] = {
     "score": (_score, ("--date", *_MODEL_OPTIONS)),
+    "train": (_train, ("--date", "--model", *_MODEL_OPTIONS)),
+    "score-saved": (_score_saved, ("--date", "--model")),
+    "ageing": (_ageing, ("--model",)),
+    "deciles": (_deciles, ("--date", *_MODEL_OPTIONS)),
     "backtest": (_backtest, ("--date", *_MODEL_OPTIONS)),
     "backfill": (_backfill, (*_DATE_OPTIONS, *_MODEL_OPTIONS)),
     "backfill-report": (_backfill_report, (*_DATE_OPTIONS, "--step-days", *_MODEL_OPTIONS)),
@@ -146,11 +187,11 @@ JOBS: dict[str, tuple[Job, Sequence[str]]] = {
     "profile": (_profile, ("--date",)),
     "calibrate-files": (_calibrate_files, ()),
     "tune": (_tune, (*_DATE_OPTIONS, "--window-days", *_SEARCH_OPTIONS)),
-    "compare-families": (_compare_families, _SEARCH_OPTIONS),
+    "compare-families": (_compare_families, (*_SEARCH_OPTIONS, "--halving")),
 }
 
 # These jobs have written their result to a table or an export. The result of any other is stored as a report.
-_STORE_THEIR_RESULT = ("score", "backtest", "backfill", "rollup", "evaluate-backfill")
+_STORE_THEIR_RESULT = ("score", "score-saved", "backtest", "backfill", "rollup", "evaluate-backfill")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -191,4 +232,8 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _settings(options: Options) -> ModelSettings:
-    return ModelSettings(options.window_days, lag_learner=LAG_BOOSTING if options.boost_late_payers else LAG_FOREST)
+    return ModelSettings(
+        options.window_days,
+        lag_learner=LAG_BOOSTING if options.boost_late_payers else LAG_FOREST,
+        calibration_folds=CALIBRATION_FOLDS if options.calibrate else None,
+    )
