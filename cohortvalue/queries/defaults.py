@@ -6,6 +6,9 @@ from datetime import date
 EXTRACT_DAY = date(2025, 3, 20)
 SCORING_DAY = date(2025, 1, 1)
 
+# Early enough for a model to be watched for months, even at day 100.
+EARLY_TRAINING_DAY = date(2024, 8, 1)
+
 BACKFILL_FIRST = date(2024, 1, 1)
 BACKFILL_LAST = date(2025, 1, 31)
 BACKFILL_DATES = (date(2024, 12, 1), date(2024, 12, 2), date(2025, 1, 1))

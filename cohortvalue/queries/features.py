@@ -10,10 +10,11 @@ from cohortvalue.functions.frames import stack
 from cohortvalue.operators import features
 from cohortvalue.operators.cohorts import SegmentRun, in_segment
 from cohortvalue.operators.features import EXPERIMENT_FEATURES, LAG_FEATURES, TRIAL_FEATURES, FeatureEncoder
+from cohortvalue.operators.hashed_neighbours import Hashing
 from cohortvalue.operators.oversampling import Minority, balance_classes
 from cohortvalue.operators.purchase_classes import learn_classes, with_class_index
-from cohortvalue.plans import model_selection
-from cohortvalue.queries.defaults import SCORING_DAY
+from cohortvalue.plans import backfill, model_selection
+from cohortvalue.queries.defaults import BACKFILL_FIRST, BACKFILL_LAST, SCORING_DAY
 from cohortvalue.reporting import publish_reports
 from cohortvalue.runtime import checkpoint, map_concurrently
 from cohortvalue.sources.readers import Inputs
@@ -49,6 +50,13 @@ def lag_feature_matrix(spark: SparkSession, data_dir: str, day: DateLike = SCORI
     return stack(map_concurrently(spark, encode, run.training))
 
 
+def backfill_encoder_history(
+    spark: SparkSession, data_dir: str, first: DateLike = BACKFILL_FIRST, last: DateLike = BACKFILL_LAST
+) -> DataFrame:
+    """The fill values, scales and indicator positions that each classifier would be fitted with on every date."""
+    return backfill.fit_encoders(Inputs(spark, data_dir).signups(), first=first, last=last).table()
+
+
 def trial_outlier_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trial's robust distance from the bulk, with the furthest 1% flagged; ``without_outliers`` drops those."""
     flagged = model_selection.flag_unusual_trials(in_segment(Inputs(spark, data_dir).signups(), TRIAL))
@@ -57,10 +65,12 @@ def trial_outlier_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return flags
 
 
-def minority_neighbours(spark: SparkSession, data_dir: str, day: DateLike = SCORING_DAY) -> DataFrame:
-    """For each training trial of the rarer outcome, the five most similar trials of that outcome."""
+def minority_neighbours(
+    spark: SparkSession, data_dir: str, day: DateLike = SCORING_DAY, hashing: Hashing | None = Hashing()
+) -> DataFrame:
+    """For each training trial of the rarer outcome, the five most similar such trials; exact without ``hashing``."""
     minority = Minority.of(*_encoded_trials(spark, data_dir, day), label="converted")
-    return minority.resolve(minority.neighbours()).selectExpr(
+    return minority.resolve(minority.neighbours(hashing=hashing)).selectExpr(
         "source.user_id",
         "source.report_date",
         "neighbour_rank",
@@ -70,6 +80,11 @@ def minority_neighbours(spark: SparkSession, data_dir: str, day: DateLike = SCOR
     )
 
 
+def neighbour_search_recall(spark: SparkSession, data_dir: str, day: DateLike = SCORING_DAY) -> DataFrame:
+    """What each further hash table adds to the cost and to the recall of ``minority_neighbours``."""
+    return Minority.of(*_encoded_trials(spark, data_dir, day), label="converted").recall()
+
+
 def trial_class_balancing(spark: SparkSession, data_dir: str, day: DateLike = SCORING_DAY) -> DataFrame:
     """The training trials plus the synthetic ones that make converting and not converting equally common."""
     encoded, encoder = _encoded_trials(spark, data_dir, day)

@@ -12,8 +12,24 @@ from cohortvalue.models.trial import TrialModel, forecast_summary
 from cohortvalue.operators.bounds import count_repairs
 from cohortvalue.operators.cohorts import TRAINING_WINDOW_DAYS, SegmentRun, TimeFolds
 from cohortvalue.operators.multipliers import RATIO
-from cohortvalue.plans import backfill, benchmarks, evaluation, lag_validation, model_selection, scoring, trial_tuning
-from cohortvalue.queries.defaults import BACKFILL_DATES, EXTRACT_DAY, HOLDOUT_DATES, MONTHLY_DATES, SCORING_DAY
+from cohortvalue.plans import (
+    backfill,
+    benchmarks,
+    evaluation,
+    lag_validation,
+    model_selection,
+    saved_models,
+    scoring,
+    trial_tuning,
+)
+from cohortvalue.queries.defaults import (
+    BACKFILL_DATES,
+    EARLY_TRAINING_DAY,
+    EXTRACT_DAY,
+    HOLDOUT_DATES,
+    MONTHLY_DATES,
+    SCORING_DAY,
+)
 from cohortvalue.reporting import publish_reports
 from cohortvalue.runtime import checkpoint
 from cohortvalue.sources.readers import Inputs
@@ -57,6 +73,18 @@ def boosted_lag_validation(spark: SparkSession, data_dir: str, day: DateLike = S
     return lag_validation.validate_lag_model(Inputs(spark, data_dir).signups(), day)
 
 
+def lag_probability_calibration(spark: SparkSession, data_dir: str, day: DateLike = SCORING_DAY) -> DataFrame:
+    """Predicted against actual purchase rates of the calibrated late payer model, by decile of all later signups."""
+    return lag_validation.check_calibration(Inputs(spark, data_dir).signups(), day).result
+
+
+def saved_model_ageing(spark: SparkSession, data_dir: str, day: DateLike = EARLY_TRAINING_DAY) -> DataFrame:
+    """The weekly errors of models that were trained once, saved and loaded again, on all later matured signups."""
+    inputs, output = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    saved_models.train_and_save(inputs.signups(), inputs.products(), output, day)
+    return saved_models.track_ageing(inputs.signups(), output).result
+
+
 def daily_proceeds_scoring(spark: SparkSession, data_dir: str, day: DateLike | None = SCORING_DAY) -> DataFrame:
     """The daily job: train the three segment models, forecast a day (None: yesterday) and store the predictions."""
     inputs = Inputs(spark, data_dir)
@@ -144,6 +172,13 @@ def model_family_screening(spark: SparkSession, data_dir: str, n_folds: int = 1)
     return model_selection.compare_families(signups, model_selection.SCREENING_FAMILIES, TimeFolds(n_folds)).result
 
 
+def model_family_halving(spark: SparkSession, data_dir: str, n_folds: int = 1) -> DataFrame:
+    """All 27 settings of both tree families, narrowed down by successive halving, with what each rung dropped."""
+    signups, factor = Inputs(spark, data_dir).signups(), model_selection.HALVING_FACTOR
+    comparison = model_selection.compare_families(signups, folds=TimeFolds(n_folds), halving_factor=factor)
+    return model_selection.rung_results(comparison)
+
+
 def _forecast_trials(model: TrialModel, signups: DataFrame, day: DateLike) -> DataFrame:
     run = SegmentRun.of(signups, TRIAL, day)
     scored = checkpoint(model.fit(run.training[8]).predict(run.cohort))

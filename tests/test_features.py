@@ -166,8 +166,12 @@ def test_minority_neighbours(spark, data_dir, inputs):
         for row, distances in zip(converted.itertuples(), nearest)
         for rank, distance in enumerate(distances)
     ]
-    found = queries.minority_neighbours(spark, data_dir)
-    assert_rows(found.select("user_id", "report_date", "neighbour_rank", "distance"), wanted)
+    exact = queries.minority_neighbours(spark, data_dir, hashing=None)
+    assert_rows(exact.select("user_id", "report_date", "neighbour_rank", "distance"), wanted)
+
+    hashed, fifth = queries.minority_neighbours(spark, data_dir).collect(), {row[:2]: row[3] for row in wanted}
+    assert_rows([row[:3] for row in hashed], [row[:3] for row in wanted])
+    assert np.mean([row.distance <= fifth[row[:2]] + 1e-9 for row in hashed]) >= 0.9
 
 
 def test_synthetic_rows_lie_between_neighbours_and_repeat_with_the_seed(spark):

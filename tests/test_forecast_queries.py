@@ -129,6 +129,32 @@ def test_boosted_validation_expects_as_many_signups_as_there_are(run, inputs):
         assert set(own.n_test) == {own.n_actual.sum()} and own.expected_count.sum() == pytest.approx(own.n_actual.sum())
 
 
+def test_deciles_hold_all_later_late_payers_and_do_not_overlap(run, inputs):
+    deciles, late_payers = run(forecasts.lag_probability_calibration), cohorts.in_segment(inputs.signups(), "lag_payer")
+    for horizon, first, last in ((8, "2024-12-24", "2025-03-11"), (100, "2024-09-23", "2024-12-09")):
+        own, test = deciles[deciles.horizon == horizon], late_payers.where(late_payers.report_date.between(first, last))
+        n_buyers = test.where(labels.purchase_class(horizon) != "no_purchase").count()
+        assert sorted(own.decile) == list(range(1, 11)) and {own.n_rows.sum(), *own.n_test} == {test.count()}
+        assert {own.n_buyers.sum(), *own.n_test_buyers} == {n_buyers}
+        filled = own.dropna().sort_values("decile")
+        assert (filled.max_probability.to_numpy()[:-1] < filled.min_probability.to_numpy()[1:]).all()
+
+
+def test_saved_models_are_followed_from_their_first_week_to_the_last_matured_one(run):
+    weeks = run(forecasts.saved_model_ageing)
+    spans = weeks.groupby(["horizon", "user_type"]).age_weeks.agg(["min", "max"])
+    assert spans.to_numpy().tolist() == [[0, 31]] * 3 + [[0, 18]] * 3
+    assert (weeks.rmse >= weeks.mae).all() and (weeks.expected_proceeds >= 0).all()
+
+
+def test_halving_starts_from_every_setting_of_both_families(run):
+    rungs = run(forecasts.model_family_halving)
+    assert rungs.groupby(["family", "rung"]).is_dropped.agg(["size", "sum"]).to_numpy().tolist() == [
+        [size, size - size // 3] for size in (27, 9, 3) * 2
+    ]
+    assert rungs[rungs.is_best].test_f1.tolist() == [rungs.test_f1.max()]
+
+
 def test_the_sweep_changes_one_parameter_at_a_time(run):
     ranking = run(forecasts.trial_parameter_sweep)
     changes = (ranking[list(trial_tuning.PARAMETER_GRID)] != [50, 3, 0.1, 0.6, 0.6]).sum(axis=1)
