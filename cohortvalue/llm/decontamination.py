@@ -1,25 +1,26 @@
 """Finds benchmark passages in training documents with an FM-index per shard, and cuts them out."""
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortvalue.functions.numeric import hashed_choice
-from cohortvalue.llm.frames import boxed, stored, unboxed, utf8
+from cohortvalue.llm.frames import boxed, ship, unboxed, utf8
 from cohortvalue.llm.kernels.arrays import expand_ranges, merge_spans, offsets_of, without_spans
 from cohortvalue.llm.kernels.fm_index import NO_SYMBOL, FMIndex
 from cohortvalue.llm.kernels.words import NOT_ALPHANUMERIC, Words, split_words
-from cohortvalue.llm.tasks import batch_function
-from cohortvalue.operators.ordering import NUMBERING_BUCKETS, running_totals
+from cohortvalue.llm.tasks import batch_function, gather, map_records, shipped_batches
 
 DOCUMENT_END = 1
 FIRST_WORD_SYMBOL = 2
+PHRASES = "vocabulary array<binary>, windows binary, offsets binary, owners binary, item_ids array<string>"
 FINDINGS = (
     "struct<n_words: long, n_hit: long, item_ids: array<string>, remainder: binary, "
     "spans: array<struct<first_word: long, stop_word: long, first_byte: long, stop_byte: long>>>"
@@ -31,7 +32,7 @@ class SearchSettings:
     """What is searched for, and how much a task holds at a time. Only ``window_words`` affects the result.
 
     A shard is ``shard_bytes`` of consecutive documents, or one longer document. Its index keeps the position of every
-    ``sample_rate``-th word. The benchmark is broadcast in blocks of ``block_bytes`` plus at most one item.
+    ``sample_rate``-th word. The benchmark is read in blocks of ``block_bytes`` plus at most one item.
     """
 
     window_words: int = 10
@@ -47,7 +48,7 @@ class Phrases(NamedTuple):
     windows: np.ndarray
     offsets: np.ndarray
     owners: np.ndarray
-    item_ids: list[str]
+    item_ids: pa.Array
 
 
 def decontaminate(
@@ -56,8 +57,8 @@ def decontaminate(
     """Find every window of consecutive words of a ``benchmark`` (``item_id``, ``text``) in every whole document.
 
     Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case. An item that is shorter
-    than a window is one window. Documents are indexed where they lie and are not shuffled; a benchmark of several
-    blocks takes one pass over them for each block.
+    than a window is one window. Documents are indexed where they lie and are not shuffled. They are read once and
+    indexed once, however large the benchmark.
 
     - ``n_words``, ``n_hit``, ``contaminated``: the words, those inside an occurrence, and whether there are any.
     - ``item_ids``: the distinct ids of the items that occur, as sorted strings.
@@ -68,46 +69,41 @@ def decontaminate(
     counts as the empty string. Repeated documents get the same result and repeated items count once. An empty
     benchmark leaves every document clean, and an empty corpus stays empty.
     """
-    rows = boxed(documents, text=F.col(text), found=F.lit(None).cast(FINDINGS))
-    for number, items in enumerate(_benchmark_blocks(benchmark, settings.block_bytes)):
-        rows = stored(rows) if number else rows
-        rows = rows.withColumn("found", _findings(rows, _phrases(items, settings.window_words), settings))
+    search = partial(_search_shard, files=_ship_benchmark(benchmark, settings), settings=settings)
+    rows = boxed(documents, text=F.col(text), found=batch_function(search, FINDINGS, settings.shard_bytes)(utf8(text)))
     results = rows.select("row", "text", "found.*").withColumns(
         {"contaminated": F.col("n_hit") > 0, "clean_text": F.coalesce(F.col("remainder").cast("string"), "text")}
     )
     return unboxed(results, "n_words", "n_hit", "contaminated", "item_ids", "spans", "clean_text")
 
 
-def _benchmark_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[Row]]:
-    """Measure the benchmark and hand out its items in one or more blocks of bounded size."""
-    items = benchmark.select(
-        F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), utf8("text").alias("content")
-    ).withColumn("size", F.octet_length("item_id") + F.octet_length("content") + 16)
-    total = items.agg(F.sum("size")).first()[0] or 0
-    if total <= block_bytes:
-        yield items.collect()
-        return
-    order = ["item_id", "content"]
-    placed = stored(running_totals(items, [], hashed_choice(NUMBERING_BUCKETS, *order), order, ["size"]))
-    for first in range(0, total, block_bytes):
-        yield placed.where(F.col("size_before").between(first, first + block_bytes - 1)).collect()
+def _ship_benchmark(benchmark: DataFrame, settings: SearchSettings) -> list[str]:
+    """Tasks turn the benchmark into one row of ``Phrases`` per block, and executors get those as files."""
+    items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")), utf8("text"))
+    items = items.toDF("item_id", "content").hint("rebalance")
+    return ship(map_records(items, partial(_phrase_blocks, settings=settings), PHRASES), rows_per_group=1)
 
 
-def _findings(rows: DataFrame, phrases: Phrases, settings: SearchSettings) -> Column:
-    shared = rows.sparkSession.sparkContext.broadcast(tuple(phrases))
+def _phrase_blocks(items: Iterator[tuple], settings: SearchSettings) -> Iterator[tuple]:
+    for block in gather(items, lambda item: len(item[0]) + len(item[1]) + 16, settings.block_bytes):
+        phrases = _phrases(*zip(*block), settings.window_words)
+        numbers = (values.astype(np.int32).tobytes() for values in phrases[1:4])
+        yield phrases.vocabulary.to_pylist(), *numbers, phrases.item_ids.to_pylist()
 
-    def search(texts: list[bytes], earlier: list[dict | None]) -> list[tuple]:
-        return _search_shard(texts, earlier, Phrases(*shared.value), settings.sample_rate)
 
-    return batch_function(search, FINDINGS, settings.shard_bytes)(utf8("text"), "found")
+def _shipped_phrases(files: Sequence[str], window_words: int) -> Iterator[Phrases]:
+    for block in shipped_batches(files, 1):
+        vocabulary, *numbers, item_ids = (column[0] for column in block.columns)
+        windows, offsets, owners = (np.frombuffer(values.as_buffer(), np.int32) for values in numbers)
+        yield Phrases(vocabulary.values, windows.reshape(-1, window_words), offsets, owners, item_ids.values)
 
 
 def _words(texts: Sequence[bytes]) -> Words:
     return split_words([text.lower() for text in texts], NOT_ALPHANUMERIC)
 
 
-def _phrases(items: Sequence[Row], window_words: int) -> Phrases:
-    words = _words([bytes(item.content) for item in items])
+def _phrases(item_ids: Sequence[str], contents: Sequence[bytes], window_words: int) -> Phrases:
+    words = _words(contents)
     sizes = np.diff(words.offsets)
     firsts = expand_ranges(words.offsets[:-1], np.maximum(sizes - window_words + 1, sizes > 0))
     owners = words.text_index[firsts]
@@ -116,15 +112,11 @@ def _phrases(items: Sequence[Row], window_words: int) -> Phrases:
         np.where(step < room, words.ids.take(firsts + step, mode="clip"), NO_SYMBOL) for step in range(window_words)
     ]
     windows, numbers, counts = np.unique(np.stack(columns, axis=1), axis=0, return_inverse=True, return_counts=True)
-    item_ids = [item.item_id for item in items]
-    return Phrases(words.vocabulary, windows, offsets_of(counts), owners[np.argsort(numbers)], item_ids)
+    return Phrases(words.vocabulary, windows, offsets_of(counts), owners[np.argsort(numbers)], pa.array(item_ids))
 
 
-def _occurrences(words: Words, phrases: Phrases, sample_rate: int) -> tuple[np.ndarray, np.ndarray]:
+def _occurrences(index: FMIndex, words: Words, phrases: Phrases) -> tuple[np.ndarray, np.ndarray]:
     """The first word and the window of every occurrence in a shard, in text order."""
-    symbols = np.insert(words.ids + FIRST_WORD_SYMBOL, words.offsets[1:], DOCUMENT_END)
-    index = FMIndex(symbols, sample_rate)
-
     # Words that the shard lacks become 0. The appended entry is the one that padding, which is -1, picks.
     in_shard = pc.index_in(phrases.vocabulary, words.vocabulary).fill_null(-FIRST_WORD_SYMBOL).to_numpy()
     patterns = np.append(in_shard + FIRST_WORD_SYMBOL, np.int32(NO_SYMBOL))[phrases.windows]
@@ -132,39 +124,33 @@ def _occurrences(words: Words, phrases: Phrases, sample_rate: int) -> tuple[np.n
     first_rows, counts = index.search(patterns[possible])
 
     positions = index.locate(expand_ranges(first_rows, counts))
-    positions -= np.searchsorted(np.flatnonzero(symbols == DOCUMENT_END), positions)
+    positions -= np.searchsorted(words.offsets[1:] + np.arange(len(words.offsets) - 1), positions)
     order = np.argsort(positions)
     return positions[order], np.repeat(possible, counts)[order]
 
 
-def _search_shard(
-    texts: Sequence[bytes], earlier: Sequence[dict | None], phrases: Phrases, sample_rate: int
-) -> list[tuple]:
-    """Each text's findings, merged with those of earlier benchmark blocks."""
+def _search_shard(texts: Sequence[bytes], files: Sequence[str], settings: SearchSettings) -> list[tuple]:
+    """Index the texts once, and stream every block of the benchmark through that index."""
     words = _words(texts)
-    positions, windows = _occurrences(words, phrases, sample_rate)
-    bounds = np.searchsorted(positions, words.offsets)
-    results = []
-    for number, (content, before) in enumerate(zip(texts, earlier)):
-        own_words, own = slice(*words.offsets[number : number + 2]), slice(*bounds[number : number + 2])
-        found = before or {"n_words": own_words.stop - own_words.start, "n_hit": 0, "item_ids": [], "spans": []}
-        if own.start < own.stop:
-            firsts = positions[own] - own_words.start
-            stops = firsts + (phrases.windows[windows[own]] != NO_SYMBOL).sum(axis=1)
-            known = np.array([(span["first_word"], span["stop_word"]) for span in found["spans"]], int).reshape(-1, 2)
-            firsts, stops = merge_spans(np.append(firsts, known[:, 0]), np.append(stops, known[:, 1]))
-            word_firsts, word_lengths = words.first_bytes[own_words], words.byte_lengths[own_words]
-            first_bytes, stop_bytes = word_firsts[firsts], word_firsts[stops - 1] + word_lengths[stops - 1]
-            found |= {
-                "n_hit": (stops - firsts).sum(),
-                "item_ids": sorted({*found["item_ids"], *_items_with(windows[own], phrases)}),
-                "remainder": without_spans(content, first_bytes, stop_bytes),
-                "spans": [
-                    {"first_word": first, "stop_word": stop, "first_byte": first_byte, "stop_byte": stop_byte}
-                    for first, stop, first_byte, stop_byte in zip(firsts, stops, first_bytes, stop_bytes)
-                ],
-            }
-        results.append(found)
+    index = FMIndex(np.insert(words.ids + FIRST_WORD_SYMBOL, words.offsets[1:], DOCUMENT_END), settings.sample_rate)
+    longest, item_ids = np.zeros(len(words.ids), np.int64), defaultdict(set)
+    for phrases in _shipped_phrases(files, settings.window_words):
+        positions, windows = _occurrences(index, words, phrases)
+        np.maximum.at(longest, positions, (phrases.windows[windows] != NO_SYMBOL).sum(axis=1))
+        bounds = np.searchsorted(positions, words.offsets)
+        for number in np.flatnonzero(np.diff(bounds)):
+            item_ids[number].update(_items_with(windows[bounds[number] : bounds[number + 1]], phrases))
+
+    results = [(n_words, 0, [], None, []) for n_words in np.diff(words.offsets).tolist()]
+    for number, ids in item_ids.items():
+        own = slice(*words.offsets[number : number + 2])
+        firsts = np.flatnonzero(longest[own])
+        firsts, stops = merge_spans(firsts, firsts + longest[own][firsts])
+        first_bytes = words.first_bytes[own][firsts]
+        stop_bytes = words.first_bytes[own][stops - 1] + words.byte_lengths[own][stops - 1]
+        remainder = without_spans(texts[number], first_bytes, stop_bytes)
+        spans = list(zip(firsts, stops, first_bytes, stop_bytes))
+        results[number] = own.stop - own.start, (stops - firsts).sum(), sorted(ids), remainder, spans
     return results
 
 
@@ -172,4 +158,4 @@ def _items_with(windows: np.ndarray, phrases: Phrases) -> list[str]:
     windows = np.unique(windows)
     firsts = phrases.offsets[windows]
     owners = phrases.owners[expand_ranges(firsts, phrases.offsets[windows + 1] - firsts)]
-    return [phrases.item_ids[owner] for owner in np.unique(owners)]
+    return phrases.item_ids.take(np.unique(owners)).to_pylist()

@@ -4,11 +4,14 @@ import hashlib
 
 import pytest
 
+from cohortvalue.llm import decontamination
 from cohortvalue.llm.decontamination import SearchSettings, decontaminate
-from cohortvalue.llm.queries import benchmark_contamination
+from cohortvalue.llm.kernels.fm_index import FMIndex
+from cohortvalue.llm.queries import benchmark_contamination, read_table
+from cohortvalue.llm.tasks import shipped_batches
 from tests.llm import brute_force
 from tests.llm.support import assert_clutter_survives, benchmark, cluttered, corpus, prose, read_rows
-from tests.support import assert_rows, physical_plan
+from tests.support import assert_rows, physical_plan, recorded_plans
 
 
 def test_the_sample_corpus_is_searched_exactly_and_without_a_shuffle(spark, data_dir):
@@ -39,6 +42,20 @@ def test_odd_texts_and_items(spark, settings):
     assert all(len(brute_force.search_words(row.clean_text)) == row.n_words - row.n_hit for row in found)
 
 
+def test_a_benchmark_of_many_blocks_takes_one_scan_and_one_index_per_shard(spark, data_dir, monkeypatch):
+    documents, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    settings, indexed = SearchSettings(block_bytes=500), []
+    with recorded_plans(spark) as plans:
+        found = decontaminate(documents, items, settings).collect()
+    assert sum(plan.count("FileScan parquet [doc_id") for plan in plans) == 1
+    assert_rows(found, decontaminate(documents, items).collect())
+
+    files = decontamination._ship_benchmark(items, settings)
+    monkeypatch.setattr(decontamination, "FMIndex", lambda *given: indexed.append(given) or FMIndex(*given))
+    decontamination._search_shard([b"one shard"], files, settings)
+    assert len(indexed) == 1 and len(list(shipped_batches(files, 1))) > 10
+
+
 def test_spans_are_merged_and_cut_out(spark):
     documents = cluttered(corpus(spark, ["é: Red fox, blue sky! Then red fox.", "no fox", None]), "spans", "n_hit")
     result = decontaminate(documents, benchmark(spark, [(1, "red fox"), (2, "blue sky")]))
