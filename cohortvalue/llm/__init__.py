@@ -1,7 +1,8 @@
 """Operators that prepare a text corpus for training language models.
 
-Each takes a DataFrame and returns its rows with more columns. Other columns pass through, and one that has the name of
-a result column is replaced. The rest of the library does not depend on this package.
+Most take a DataFrame and return its rows with more columns. Other columns pass through, and one that has the name of a
+result column is replaced. The licence scan, the archives, the conversation trie and the search return tables of their
+own and ignore other columns. The rest of the library does not depend on this package.
 """
 
 import sys

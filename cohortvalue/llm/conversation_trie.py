@@ -43,9 +43,9 @@ def number_turns(turns: DataFrame) -> DataFrame:
     conversation is numbered in stretches of turns, on as many tasks.
     """
     filled = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    rows = turns.select(F.col("conv_id").cast("long"), "turn", *filled, F.lit(1).alias("turns")).dropna(subset="conv_id")
+    rows = turns.select(F.col("conv_id").cast("long"), "turn", *filled, F.lit(1).alias("turns"))
     stretch = F.floor(F.col("turn") / TURNS_PER_STRETCH)
-    numbered = running_totals(rows, ["conv_id"], stretch, ["turn", "role", "text"], ["turns"])
+    numbered = running_totals(rows.dropna(subset="conv_id"), ["conv_id"], stretch, ["turn", "role", "text"], ["turns"])
     return numbered.select("conv_id", (F.col("turns_before") + 1).alias("depth"), "role", "text")
 
 
@@ -125,17 +125,17 @@ class ConversationTrie:
         """Ids are sorted and joined in bounded ranges, on many tasks, and only then streamed through the digest."""
         ids = F.array_join(F.sort_array(F.collect_list("conv_id")).cast("array<string>"), ",")
         ranges = self.paths.where("is_end").groupBy("node", F.shiftright("conv_id", ID_RANGE_BITS).alias("id_range"))
-        listed = ranges.agg(ids.cast("binary").alias("ids")).repartition("node").sortWithinPartitions("node", "id_range")
-        return map_records(listed.select("node", "ids"), _digest_lists, "node binary, ends_sha256 string")
+        listed = ranges.agg(ids.cast("binary").alias("ids")).repartition("node")
+        ordered = listed.sortWithinPartitions("node", "id_range").select("node", "ids")
+        return map_records(ordered, _digest_lists, "node binary, ends_sha256 string")
 
 
 def _steps(numbered: DataFrame, n_tokens: Column) -> DataFrame:
     """Each turn as the step from the ``parent`` prefix to the ``node`` that it completes."""
     digest = F.sha2(F.concat_ws(":", "depth", F.length("role"), "role", "text"), 256)
     digested = numbered.select("conv_id", "depth", n_tokens.alias("n_tokens"), digest.alias("digest"))
-    pieces = {
-        name: F.conv(F.substring("digest", 1 + 8 * number, 8), 16, 10).cast("long") for number, name in enumerate(_PIECES)
-    }
+    digits = (F.substring("digest", 1 + 8 * number, 8) for number in range(len(_PIECES)))
+    pieces = {name: F.conv(part, 16, 10).cast("long") for name, part in zip(_PIECES, digits)}
     digested = checkpoint(digested.withColumns({**pieces, "turns": F.lit(1)}).drop("digest"))
     stretch = F.floor(F.col("depth") / TURNS_PER_STRETCH)
     summed = running_totals(digested, ["conv_id"], stretch, ["depth"], [*_PIECES, "turns"])

@@ -86,7 +86,8 @@ def assign_shards(rows: DataFrame, ring: Ring = Ring(), key: str = "text", doc_i
     Rows with equal keys, null included, share a position and stay together unless a shard fills up among them. Each
     shard does so once, so at most as many groups are split as there are shards, and a group of any size is placed.
     Within a group the id decides; rows that tie on it too, or repeat, get consecutive ranks. The result does not depend
-    on the layout of the input, which is read three times. An empty table stays empty.
+    on the layout of the input, which is read three times. A very long text counts as one row like any other. An empty
+    table stays empty.
 
     Only one count per virtual node is collected. Rows are ranked in a million cells of the ring, and the rows of a
     hot key in further parts, so neither a shard nor a group has to fit one task.

@@ -39,7 +39,8 @@ def with_fingerprints(documents: DataFrame, shingle_words: int = 4, seed: int =
 
     Words lie between ASCII white space, with A-Z in lower case. A bit is set if it is set in the XXH64 hashes of more
     than half of the shingles, repeats included, so a tie gives 0. A text with fewer words than a shingle is one
-    shingle, and a null or wordless text has the fingerprint 0.
+    shingle, and a null or wordless text has the fingerprint 0. A very long text is hashed in stretches, by a task that
+    holds all its words.
     """
     fingerprint = row_function(partial(_fingerprint, shingle_words=shingle_words, seed=seed), "long")
     return documents.withColumn("fingerprint", fingerprint(utf8(text)))

@@ -18,7 +18,8 @@ WITH terms AS (
     SELECT count(DISTINCT doc_id) AS n_documents, sum(tf) AS n_terms FROM postings
 ), impacts AS (
     SELECT doc_id, term, 25 + 75 * n_own * n_documents // n_terms AS m,
-        floor(1000 * ln((2 * n_documents + 2) / (2 * df + 1)))::BIGINT * (1000000000 * tf // (1000 * tf + 8 * m)) AS impact
+        floor(1000 * ln((2 * n_documents + 2) / (2 * df + 1)))::BIGINT AS weight,
+        weight * (1000000000 * tf // (1000 * tf + 8 * m)) AS impact
     FROM postings, corpus
 ), scores AS (
     SELECT item, item_id, impacts.doc_id, sum(impact)::BIGINT AS score

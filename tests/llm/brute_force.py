@@ -1,5 +1,7 @@
 """The operators' definitions, written for clarity and without regard to speed."""
 
+import hashlib
+import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
@@ -44,6 +46,16 @@ def repeat_removal(texts: Iterable[str | None], length: int) -> list[tuple[list[
     return results
 
 
+def passage_words(texts: Iterable[str | None], length: int) -> list[int]:
+    """Per text, how many of its words lie in windows that occur twice among all the texts."""
+    found = [list(map(hash, windows(tuple(words(text)), length))) for text in texts]
+    counts = Counter(window for own in found for window in own)
+    return [
+        len({first + step for first, window in enumerate(own) if counts[window] > 1 for step in range(length)})
+        for own in found
+    ]
+
+
 def contamination(texts: Iterable[str | None], items: Iterable[tuple], length: int) -> list[tuple[int, int, list[str]]]:
     """Per text, its words, the words that are hit, and the ids of the items that hit them."""
     owners = defaultdict(set)
@@ -97,3 +109,57 @@ def capped_targets(sizes: dict, weights: dict, budget: float, max_epochs: int) -
             return capped | {source: level * weights[source] for source in free}
         capped |= {source: max_epochs * sizes[source] for source in above}
     return capped
+
+
+def shingles(text: str | None, length: int) -> set[tuple[str, ...]]:
+    lowered = tuple(words((text or "").translate(ASCII_LOWER)))
+    return set(windows(lowered, min(length, len(lowered)))) if lowered else set()
+
+
+def jaccard_links(sets: Sequence[set], percent: int) -> dict[tuple[int, int], float]:
+    """The similarity of every pair of numbered sets that reaches ``percent``."""
+    sizes = {(a, b): (len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(range(len(sets)), 2)}
+    return {pair: shared / united for pair, (shared, united) in sizes.items() if 100 * shared >= percent * united > 0}
+
+
+def conversations(rows: Iterable[Iterable]) -> dict[int, tuple]:
+    """The roles and texts of each conversation, in order."""
+    turns = defaultdict(list)
+    for conv_id, turn, role, text in rows:
+        turns[conv_id].append((turn is not None, turn or 0, role or "", text or ""))
+    return {conv_id: tuple(turn[2:] for turn in sorted(own)) for conv_id, own in turns.items() if conv_id is not None}
+
+
+def trie(said: dict[int, tuple]) -> list[tuple]:
+    """Per prefix: first member, depth, parent's first member, members, children, leaves, savings, digest of ends."""
+    members, rows = defaultdict(list), []
+    for conv_id in sorted(said):
+        for depth in range(len(said[conv_id]) + 1):
+            members[said[conv_id][:depth]].append(conv_id)
+    n_children = Counter(prefix[:-1] for prefix in members if prefix)
+    for prefix, ids in members.items():
+        subtree = [other for other in members if other[: len(prefix)] == prefix]
+        n_leaves = sum(not n_children[other] for other in subtree)
+        saved = sum((len(members[other]) - 1) * len(other[-1][1]) for other in subtree if other)
+        ends = hashlib.sha256(",".join(str(each) for each in ids if said[each] == prefix).encode()).hexdigest()
+        parent = members[prefix[:-1]][0] if prefix else None
+        rows.append((ids[0], len(prefix), parent, len(ids), n_children[prefix], n_leaves, saved, ends))
+    return rows
+
+
+def ranking(documents: Sequence[tuple], items: Iterable[tuple], count: int, k1: int = 8, b: int = 75) -> list[tuple]:
+    """Each item's id with the rank, id and score of its best documents."""
+    terms = {doc_id: Counter(search_words(text)) for doc_id, text in documents if search_words(text)}
+    n_terms = sum(own.total() for own in terms.values())
+    holders = Counter(term for own in terms.values() for term in own)
+
+    def score(own: Counter, query: list[str]) -> int:
+        damping = k1 * (100 - b + b * own.total() * len(terms) // n_terms)
+        weights = (math.floor(1000 * math.log((2 * len(terms) + 2) / (2 * holders[term] + 1))) for term in query)
+        return sum(weight * (10**9 * own[term] // (1000 * own[term] + damping)) for term, weight in zip(query, weights))
+
+    rows = []
+    for item_id, query in ((item_id, search_words(text)) for item_id, text in items):
+        best = sorted((-score(own, query), doc_id) for doc_id, own in terms.items())[:count]
+        rows += [(item_id, rank, doc_id, -negated) for rank, (negated, doc_id) in enumerate(best, 1) if negated]
+    return rows

@@ -1,5 +1,6 @@
 """Language identification by its accuracy on held-out documents."""
 
+import copy
 import zlib
 
 import numpy as np
@@ -51,6 +52,27 @@ def test_the_whole_text_decides_and_letterless_texts_are_undetermined(spark, mod
     assert model.predict(corpus(spark, [])).isEmpty()
 
 
+def test_a_prediction_is_that_of_plain_loops_over_windows_and_positions(spark, model):
+    text, network, votes = "Kala ŽILI были " * 14, model.network, 0
+    content = text.encode().lower()
+    for first in range(0, len(content), model.window_bytes):
+        window, responses = content[first : first + model.window_bytes], []
+        for place in range(model.window_bytes):
+            seen = np.ravel([network.embeddings[byte] for byte in window[place : place + network.reach]])
+            responses.append(seen @ network.filters[: len(seen)])
+        features = np.maximum(np.max(responses, axis=0) + network.filter_bias, 0)
+        odds = np.exp(features @ network.output + network.output_bias)
+        votes += odds / odds.sum() * len(window) / len(content)
+    found = model.predict(corpus(spark, [text])).select("lang_pred", "score")
+    assert_rows(found, [(model.languages[votes.argmax()], float(votes.max()))], tolerance=1e-5)
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(spark, model):
+    undecided = copy.deepcopy(model)
+    undecided.network.output[:] = undecided.network.output_bias[:] = 0
+    assert_rows(undecided.predict(corpus(spark, ["жили"])).select("lang_pred", "score"), [("ka", 0.5)])
+
+
 def test_a_model_without_labels_determines_nothing(spark):
     documents = corpus(spark, ["some text"])
     assert_rows(fit_language_model(documents, QUICK).predict(documents).select("lang_pred", "score"), [("und", 0)])

@@ -2,6 +2,7 @@
 
 import pytest
 
+import corpus_pipeline
 from cohortvalue.llm import queries
 from tests.support import assert_rows, lose_executor_state
 
@@ -11,6 +12,9 @@ SHUFFLING = (
     queries.archive_round_trip,
     queries.source_mix,
     queries.near_duplicate_groups,
+    queries.jaccard_groups,
+    queries.ranked_search,
+    corpus_pipeline.run,
 )
 
 

@@ -78,3 +78,8 @@ def test_repeated_rows_null_ids_and_a_budget_beyond_all_caps(spark):
     usage = mix_sources(documents, word_count("text"), SOURCE_WEIGHTS, MixSettings(budget=5)).usage()
     assert_rows(usage.select("size", "target", "taken"), [(3, 18, 6)] * 3)
     assert mix_sources(corpus(spark, []), word_count("text"), SOURCE_WEIGHTS).usage().isEmpty()
+
+
+def test_a_very_long_text_fills_its_share_of_blocks(spark):
+    documents = corpus(spark, ["word " * 400_000, "a short one"], ["books", "web"])
+    assert_meets_targets(mix_sources(documents, word_count("text"), SOURCE_WEIGHTS).usage().collect())

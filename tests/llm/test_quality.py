@@ -32,6 +32,12 @@ def test_the_sample_corpus_is_measured_exactly_and_without_a_shuffle(spark, data
     assert all(row.kept != row.base_failed for row in result.collect() if row.base_failed or row.doc_id in good)
 
 
+def test_a_very_long_text_is_judged_whole(spark):
+    text = f"{prose(300, 1)} {prose(300_000, 2)} {prose(300, 1)}"
+    result = assess_quality(corpus(spark, [text]))
+    assert_rows(result.select(*BASE, "longest_repeat", "kept"), [(*base_measures(text), 300, False)])
+
+
 def test_odd_texts(spark):
     texts = [None, "", " \n\n \n", "a", "a " * 9, "é é 漢\x1c\0 <#>\r\nx\nx\nx \n\n\nx", "A a " * 7]
     texts += [prose(120, seed, vocabulary=size) for seed, size in enumerate((2, 3, 4, 30))] * 2

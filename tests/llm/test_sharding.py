@@ -32,6 +32,20 @@ def test_the_sample_corpus_is_balanced_and_keeps_copies_together(spark, data_dir
     assert len({(contents[row.doc_id], row.shard) for row in rows}) <= len(set(contents.values())) + 16
 
 
+def test_every_row_lands_where_walking_the_ring_row_by_row_puts_it(spark):
+    documents, ring = corpus(spark, [f"text {number % 70}" for number in range(100)] + ["hot"] * 40), Ring(6, 3)
+    positions = documents.select(F.shiftrightunsigned(F.xxhash64("text"), 1), "doc_id").collect()
+    waiting = sorted((bisect_left(ring.nodes, (at, 0)) % len(ring.nodes), at, doc_id) for at, doc_id in positions)
+    shards, room, wanted = [[] for _ in range(6)], [24, 24, 23, 23, 23, 23], {}
+    for hops in range(len(ring.nodes)):
+        for arc, _, doc_id in waiting:
+            _, shard = ring.nodes[(arc + hops) % len(ring.nodes)]
+            if doc_id not in wanted and len(shards[shard]) < room[shard]:
+                wanted[doc_id] = (doc_id, shard, len(shards[shard]), hops)
+                shards[shard].append(doc_id)
+    assert_rows(assign_shards(documents, ring).select("doc_id", "shard", "slot", "hops"), wanted.values())
+
+
 @pytest.mark.parametrize("slack", [0.0, 0.25])
 def test_a_hot_key_overflows_clockwise_past_full_shards_only(spark, slack):
     ring = Ring(shards=5, virtual_nodes=8, slack=slack)
