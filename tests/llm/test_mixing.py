@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortvalue.llm.frames import word_count
 from cohortvalue.llm.mixing import MixSettings, cycling_weights, mix_sources, permuted
-from cohortvalue.llm.queries import SOURCE_WEIGHTS, source_mix
+from cohortvalue.llm.queries import SOURCE_WEIGHTS, TRAINING_MIX, source_mix
 from tests.llm import brute_force
 from tests.llm.support import assert_clutter_survives, cluttered, corpus, read_rows
 from tests.support import assert_rows, recorded_plans
@@ -82,4 +82,4 @@ def test_repeated_rows_null_ids_and_a_budget_beyond_all_caps(spark):
 
 def test_a_very_long_text_fills_its_share_of_blocks(spark):
     documents = corpus(spark, ["word " * 400_000, "a short one"], ["books", "web"])
-    assert_meets_targets(mix_sources(documents, word_count("text"), SOURCE_WEIGHTS).usage().collect())
+    assert_meets_targets(mix_sources(documents, word_count("text"), SOURCE_WEIGHTS, TRAINING_MIX).usage().collect())
