@@ -1,20 +1,15 @@
 """Main-text extraction by a decision tree over shallow features of text blocks (Kohlschütter and others 2010).
 
-A page is flattened into blocks. The tree sees the words and the link density of a block and of both its neighbours,
-and three hints from the markup around it, without which a short paragraph looks just like a short advert:
-
-- ``furniture``: the share of it inside elements that are marked as menus, footers, adverts, forms, comments and so on.
-- ``placement``: 1 inside the element that is marked as the article, -1 outside it, and 0 if the page marks none.
-- ``heading``: 1 for a heading.
+A page is flattened into blocks. The tree sees the words and the link density of a block and of both its neighbours. It
+also sees the ``Setting`` of the block in the page's markup, without which a short paragraph looks just like a short
+advert. It is trained on pages whose markup is in turn helpful, absent and misleading, to learn how far to trust it.
 """
 
-import csv
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from importlib import resources
 
-from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,19 +18,26 @@ from cohortvalue.errors import InputError
 from cohortvalue.functions.frames import constant_table
 from cohortvalue.llm.frames import boxed, unboxed, utf8
 from cohortvalue.llm.kernels.html_blocks import split_blocks
+from cohortvalue.llm.kernels.page_outline import Setting, block_settings
+from cohortvalue.llm.labelled_pages import labelled_pages
 from cohortvalue.llm.tasks import row_function
+from cohortvalue.runtime import checkpoint
 
-OWN_FEATURES = ("words", "link_density", "furniture", "placement", "heading")
 NEIGHBOUR_FEATURES = ("words", "link_density")
+OWN_FEATURES = (*NEIGHBOUR_FEATURES, *Setting._fields)
 BLOCK_FIELDS = ", ".join(f"{name}: double" for name in OWN_FEATURES)
 SPLIT = re.compile(r"If \(feature (\d+) <= (\S+)\)")
 
+# Losing a paragraph is worse than keeping a stray line, and no rule may rest on a handful of odd blocks.
+CONTENT_WEIGHT = 3.0
+MIN_LEAF_SHARE = 0.002
+
 
 @dataclass(frozen=True)
 class BlockTree:
-    """A fitted tree, in MLlib's text form. It is applied as a SQL expression, so blocks never leave their page."""
+    """A fitted tree. It is applied as a SQL expression, so blocks never leave their page."""
 
-    description: str
+    model: DecisionTreeClassificationModel
 
     def is_content(self, features: Sequence[Column]) -> Column:
         """The tree's verdict on the features of one block."""
@@ -48,7 +50,7 @@ class BlockTree:
             next(lines)
             return F.when(features[int(split[1])] <= float(split[2]), below).otherwise(subtree(lines))
 
-        return subtree(iter(self.description.splitlines()))
+        return subtree(iter(self.model.toDebugString.splitlines()[1:]))
 
 
 def text_blocks(html: Column | str) -> Column:
@@ -57,12 +59,8 @@ def text_blocks(html: Column | str) -> Column:
 
 
 def builtin_labelled_blocks(spark: SparkSession) -> DataFrame:
-    """Hand-labelled outlines of invented pages in common layouts: per page, ``blocks`` with ``is_content``."""
-    pages: dict[str, list[tuple]] = {}
-    for row in csv.DictReader(resources.files(__package__).joinpath("labelled_blocks.csv").read_text().splitlines()):
-        block = (*(float(row[name]) for name in OWN_FEATURES), row["is_content"] == "1")
-        pages.setdefault(row["page"], []).append(block)
-    return constant_table(spark, zip(pages.values()), f"blocks array<struct<{BLOCK_FIELDS}, is_content: boolean>>")
+    """The blocks of the invented ``labelled_pages``: per page, ``blocks`` with ``is_content``."""
+    return label_blocks(constant_table(spark, labelled_pages(), "html string, main_text string"))
 
 
 def label_blocks(pages: DataFrame, html: str = "html", main_text: str = "main_text") -> DataFrame:
@@ -76,18 +74,23 @@ def label_blocks(pages: DataFrame, html: str = "html", main_text: str = "main_te
     return split.select(F.transform("blocks", labelled).alias("blocks"))
 
 
-def fit_block_tree(labelled: DataFrame, max_depth: int = 8) -> BlockTree:
-    """Train the tree on a table like ``builtin_labelled_blocks``."""
+def block_examples(labelled: DataFrame) -> DataFrame:
+    """The ``values``, their vector ``features``, and the ``label`` of each block of a labelled table."""
 
     def example(block: Column, number: Column) -> Column:
         return F.struct(F.array(*_features(number)).alias("values"), block["is_content"].cast("double").alias("label"))
 
-    examples = labelled.select(F.inline(F.transform("blocks", example)))
+    return labelled.select(F.inline(F.transform("blocks", example))).withColumn("features", array_to_vector("values"))
+
+
+def fit_block_tree(labelled: DataFrame, max_depth: int = 10) -> BlockTree:
+    """Train the tree on a table like ``builtin_labelled_blocks``."""
+    examples = checkpoint(block_examples(labelled))
     if examples.isEmpty():
         raise InputError("The block classifier needs at least one labelled block.")
-    training = examples.withColumn("features", array_to_vector("values"))
-    model = DecisionTreeClassifier(maxDepth=max_depth, maxBins=128, impurity="entropy", seed=0).fit(training)
-    return BlockTree(model.toDebugString.partition("\n")[2])
+    learner = DecisionTreeClassifier(maxDepth=max_depth, maxBins=256, impurity="entropy", seed=0)
+    learner.setParams(weightCol="weight", minWeightFractionPerNode=MIN_LEAF_SHARE)
+    return BlockTree(learner.fit(examples.withColumn("weight", F.pow(CONTENT_WEIGHT, "label"))))
 
 
 def extract_main_text(pages: DataFrame, tree: BlockTree | None = None, html: str = "html") -> DataFrame:
@@ -117,7 +120,4 @@ def _features(number: Column) -> list[Column]:
 
 def _blocks(content: bytes) -> list[tuple]:
     page = split_blocks(content.decode("utf-8-sig", "replace"))
-    return [
-        (block.text, block.words, block.link_density, block.furniture, page.placement(block), int(block.is_heading))
-        for block in page.blocks
-    ]
+    return [(*block[:3], *setting) for block, setting in zip(page.blocks, block_settings(page))]

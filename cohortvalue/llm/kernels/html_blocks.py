@@ -31,7 +31,7 @@ RAW_TEXT_ENDS = {
 }
 
 # How pages commonly mark their article and the furniture around it: by element, or in a class, id or role.
-FURNITURE_ELEMENTS = frozenset("aside dialog footer header menu nav".split())
+FURNITURE_ELEMENTS = frozenset("aside dialog footer menu nav".split())
 FURNITURE_WORDS = frozenset(
     "ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies copyright dialog disclaimer disqus foot footer gdpr login "
@@ -44,98 +44,96 @@ MAIN_ROLE = re.compile(r"""(?<![\w-])role\s*=\s*["']?main\b""", re.IGNORECASE)
 # "comments-open", or the end of "page-with-sidebar", says what an element allows or has, and not what it is.
 DESCRIPTION = re.compile(r"^(?:category|tag)-.*|(?:^|[-_])(?:has|no|with)[-_].*|^[a-z]+-(?:closed|enabled|free|open)$")
 
+# How surely an element is furniture: plainly, as "aside" or "cookie-banner"; in part, as "share-box" or a form; or
+# faintly, as the section "social-history", whose id is only the slug of its heading.
+PLAINLY, IN_PART, FAINTLY = 1.0, 0.5, 0.25
+STEMS = tuple(sorted(word for word in FURNITURE_WORDS if len(word) > 5))
+
 # The context of a text. ARTICLE is an element of that name, and MAIN any other area that is marked as the content.
-LINK, HEADING, MAIN, ARTICLE, FURNITURE, FORM, HIDDEN = (1 << bit for bit in range(7))
+LINK, MAIN, ARTICLE, ASIDE, HIDDEN = (1 << bit for bit in range(5))
 MARKED = MAIN | ARTICLE
 
 
+class Element(NamedTuple):
+    """An element with the number of its ``parent``, and of the nearest block-level element around its text.
+
+    ``marks`` are the flags that it sets itself, and ``context`` has those of its ancestors too.
+    """
+
+    name: str
+    parent: int
+    holder: int
+    marks: int
+    context: int
+    furniture: float
+
+
 class Block(NamedTuple):
-    """Text between two block-level tags: the shares of it in links and in furniture, and the context of most of it."""
+    """Text between two block-level tags: the share of it in links, and the element that holds most of it."""
 
     text: str
     words: int
     link_density: float
-    furniture: float
-    context: int
-
-    @property
-    def is_heading(self) -> bool:
-        """Whether the block is a heading of any level."""
-        return bool(self.context & HEADING)
+    element: int
 
 
 class Page(NamedTuple):
-    """A page's blocks in order, and the context that marks its article, which may be empty; 0 if nothing does."""
+    """A page's blocks and its elements, both in order. Element 0 stands for the page itself."""
 
     blocks: list[Block]
-    marker: int
-
-    def placement(self, block: Block) -> int:
-        """1 for a block inside the marked article, -1 outside it, and 0 if none is marked."""
-        return 1 if block.context & self.marker else -1 if self.marker else 0
+    elements: list[Element]
 
 
 class OpenElements:
-    """The elements around the current place, each with the context that it gives to its text."""
+    """All ``elements`` so far, and the ``stack`` of the numbers of those around the current place."""
 
     def __init__(self) -> None:
-        self.stack = [("", 0)]
+        self.elements, self.stack = [Element("", 0, 0, 0, 0, 0.0)], [0]
         self.counts: Counter[str] = Counter()
-        self.has_headline = False
 
     @property
-    def context(self) -> int:
-        """The flags that hold for text at the current place."""
-        return self.stack[-1][1]
+    def current(self) -> Element:
+        """The innermost element at the current place."""
+        return self.elements[self.stack[-1]]
 
     def open(self, name: str, attributes: str) -> None:
         """Enter an element. As in a browser, a block ends an open paragraph, and a link or an item its like."""
         if name in BLOCKS:
             self.close("p")
-        if name == "a" or (name in ("li", "dd", "dt", "td", "th") and self.stack[-1][0] == name):
+        if name == "a" or (name in ("li", "dd", "dt", "td", "th") and self.current.name == name):
             self.close(name)
-        if name == "h1" and self.context & ARTICLE and not self.has_headline and not self.counts["aside"]:
-            self._trust_article()
         if name not in VOID and not (name in NOT_PROSE and attributes.endswith("/")):
-            self.stack.append((name, _context_inside(name, attributes, self.context)))
+            number, parent, (marks, furniture) = len(self.elements), self.current, _describe(name, attributes)
+            holder = number if name in BLOCKS else parent.holder
+            self.elements.append(Element(name, self.stack[-1], holder, marks, parent.context | marks, furniture))
+            self.stack.append(number)
             self.counts[name] += 1
 
     def close(self, name: str) -> None:
         """Leave the innermost element of this name and all that are unclosed within it; without one, do nothing."""
         while self.counts.get(name):
-            closed, _ = self.stack.pop()
+            closed = self.elements[self.stack.pop()].name
             self.counts[closed] -= 1
             if closed == name:
                 return
 
-    def _trust_article(self) -> None:
-        """The article with the first headline is no furniture, even in a wrapper with a class like "sidebar-left"."""
-        self.has_headline = True
-        self.stack = [(name, context & ~FURNITURE if context & ARTICLE else context) for name, context in self.stack]
-
 
 def split_blocks(markup: str) -> Page:
     """Cut a page at its block-level tags. References are decoded, white space is collapsed and empty blocks go."""
-    elements, runs, blocks, markers = OpenElements(), [], [], 0
+    around, runs, blocks = OpenElements(), [], []
     for text, is_end, name, attributes in _tokens(markup):
-        context = elements.context
-        markers |= 0 if context & (FURNITURE | HIDDEN) else context
-        if text and not context & HIDDEN:
-            runs.append((_decode(text), context))
+        if text and not around.current.context & HIDDEN:
+            runs.append((_decode(text), around.stack[-1]))
         if name == "br":
-            runs.append((" ", context))
+            runs.append((" ", around.stack[-1]))
         elif name in BLOCKS and runs:
-            blocks.append(_block(runs))
+            blocks.append(_block(runs, around.elements))
             runs = []
         if is_end:
-            elements.close(name)
+            around.close(name)
         elif name:
-            elements.open(name, attributes)
-    blocks = [block for block in blocks if block.words]
-
-    # An article element is the more precise mark, unless the headline lies outside it: then it holds a teaser or reply.
-    headings = (each.context for each in blocks if each.is_heading and each.context & MARKED and not each.furniture)
-    return Page(blocks, next(headings, markers) & ARTICLE or markers & MAIN)
+            around.open(name, attributes)
+    return Page([block for block in blocks if block.words], around.elements)
 
 
 def _tokens(markup: str) -> Iterator[tuple[str, bool, str, str]]:
@@ -156,44 +154,40 @@ def _decode(text: str) -> str:
     return html.unescape(LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
 
 
-def _context_inside(name: str, attributes: str, around: int) -> int:
-    hints, is_hidden = _read_attributes(attributes) if attributes and name not in ("html", "body") else ((), False)
+def _describe(name: str, attributes: str) -> tuple[int, float]:
+    """The flags that an element sets, and how surely it is furniture."""
+    labels, is_hidden = _read_attributes(attributes) if attributes and name not in ("html", "body") else ((), False)
     if is_hidden or name in NOT_PROSE:
-        return around | HIDDEN
-    inside = around | (LINK if name == "a" and "href" in attributes.lower() else HEADING if name in HEADINGS else 0)
-    if name == "main" or ("main" in hints and MAIN_ROLE.search(attributes)):
-        return inside & ~(FURNITURE | FORM) | MAIN
-    is_article_header = name == "header" and around & MARKED
-    if (name in FURNITURE_ELEMENTS and not is_article_header) or not FURNITURE_WORDS.isdisjoint(hints):
-        return inside | FURNITURE
-    if name == "article":
-        return inside & ~FORM | ARTICLE
-    if name in BLOCKS and not ARTICLE_WORDS.isdisjoint(hints):
-        return inside & ~FORM | MAIN
-    if "header" in hints and not around & MARKED:
-        return inside | FURNITURE
-    return inside | FORM if name == "form" else inside
-
-
-def _read_attributes(attributes: str) -> tuple[list[str], bool]:
-    """The words in an element's class, id and role, and whether it is hidden."""
-    hints, is_hidden = [], False
+        return HIDDEN, 0.0
+    if name == "main" or (labels and MAIN_ROLE.search(attributes)):
+        return MAIN, 0.0
+    furniture = PLAINLY if name in FURNITURE_ELEMENTS else IN_PART if name in ("form", "header") else 0.0
+    for key, words in labels:
+        if FURNITURE_WORDS.issuperset(words):
+            furniture = PLAINLY
+        elif any(word in FURNITURE_WORDS or word == "header" or word.startswith(STEMS) for word in words):
+            furniture = max(furniture, FAINTLY if key == "id" and (name == "section" or name in HEADINGS) else IN_PART)
+    if name == "a":
+        return LINK * ("href" in attributes.lower()), furniture
+    is_content = name in BLOCKS and not furniture and any(ARTICLE_WORDS.intersection(words) for _, words in labels)
+    return {"article": ARTICLE, "aside": ASIDE}.get(name, MAIN * is_content), furniture
+
+
+def _read_attributes(attributes: str) -> tuple[list[tuple[str, list[str]]], bool]:
+    """The attribute and the words of each label in an element's class, id and role, and whether it is hidden."""
+    labels, is_hidden = [], False
     for key, value in ATTRIBUTE.findall(attributes):
         key = key.lower()
         if key in ("class", "id", "role"):
-            labels = (DESCRIPTION.sub("", label) for label in value.strip("\"'").split())
-            hints += [part.lower() for part in NAME_PART.findall(" ".join(labels))]
+            parted = (NAME_PART.findall(DESCRIPTION.sub("", label)) for label in value.strip("\"'").split())
+            labels += [(key, [part.lower() for part in parts]) for parts in parted if parts]
         elif key == "hidden" or (key == "style" and INVISIBLE_STYLE.search(value.lower())):
             is_hidden = True
-    return hints, is_hidden
+    return labels, is_hidden
 
 
-def _block(runs: list[tuple[str, int]]) -> Block:
+def _block(runs: list[tuple[str, int]], elements: list[Element]) -> Block:
     words = "".join([text for text, _ in runs]).split()
-    sizes = [(len(text.strip()), context) for text, context in runs]
-    total = sum(size for size, _ in sizes) or 1
-
-    def share(flags: int) -> float:
-        return sum(size for size, context in sizes if context & flags) / total
-
-    return Block(" ".join(words), len(words), share(LINK), share(FURNITURE | FORM), max(sizes)[1])
+    sizes = [(len(text.strip()), number) for text, number in runs]
+    linked = sum(size for size, number in sizes if elements[number].context & LINK)
+    return Block(" ".join(words), len(words), linked / (sum(size for size, _ in sizes) or 1), max(sizes)[1])

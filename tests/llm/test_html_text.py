@@ -4,11 +4,14 @@ import html
 import re
 
 import pytest
+from pyspark.ml.functions import array_to_vector
 
 from cohortvalue.errors import InputError
 from cohortvalue.functions.frames import constant_table
 from cohortvalue.llm import html_text
 from cohortvalue.llm.kernels.html_blocks import split_blocks
+from cohortvalue.llm.kernels.page_outline import block_settings
+from cohortvalue.llm.labelled_pages import labelled_pages
 from cohortvalue.llm.queries import main_text_extraction
 from tests.llm.support import assert_clutter_survives, cluttered, prose, read_rows
 from tests.support import assert_rows, physical_plan
@@ -18,6 +21,9 @@ STORY = f"<h1>A quiet day</h1><p>{FIRST}<p>Then rain.<p>{SECOND}</p>"
 TEXT = f"A quiet day\n{FIRST}\nThen rain.\n{SECOND}"
 LINKS = "<ul><li><a href=/>Home</a><li><a href=/news>All news</a></ul>"
 
+OPENING = f"<h1>A quiet day</h1><p>{FIRST}"
+REPLY = f"<div><div>Ada, 3 May 2031</div><p>{CHATTER}</p></div>"
+
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main>{STORY}</main><aside>{CHATTER}</aside>",
     "comments": f"<article>{STORY}</article><section id=comments><article><p>{CHATTER}</article></section>",
@@ -34,8 +40,38 @@ LAYOUTS = {
     "state labels": f"<article class='post comments-open ad-free'>{STORY}<div class=comments>{CHATTER}</div></article>",
     "compound labels": f"<div class=page-with-sidebar>{STORY}<div class=sidebar-with-tabs>{CHATTER}</div></div>",
     "hidden": f"<article>{STORY}<p hidden>{CHATTER}<div style='display: none'>{CHATTER}</div></article>",
+    "slug around": f"<main><section id='binary-search'>{STORY}</section></main>",
+    "sidebar wrapper": f"<div class='content-sidebar-wrap'><div class='post'>{STORY}</div><div>{LINKS}</div></div>",
+    "form around": f"<form><div id='content'>{STORY}</div></form>",
+    "slug inside": f"<article>{OPENING}<section id='social-history'><p>Then rain.<p>{SECOND}</section></article>",
+    "slug on a heading": f"<article>{OPENING}<h2 id='related-work'>Then rain.</h2><p>{SECOND}</article>",
+    "linked headline": f"<article>{STORY.replace('A quiet day', '<a href=/day>A quiet day</a>')}</article>",
+    "comment list": f"<main>{STORY}<ol class='commentlist'><li><p>{CHATTER}<li><p>{CHATTER}</ol></main>",
+    "nested replies": f"<article>{STORY}<section><h2>Comments</h2><article><p>{CHATTER}</article></section></article>",
+    "unmarked replies": f"<div>{STORY}<div>{REPLY}{REPLY}</div></div>",
+    "replies under a heading": f"<div>{STORY}<h3>2 Comments</h3><div><p>{CHATTER}</div><div>{CHATTER}</div></div>",
+    "no paragraph tags": f"<div><h2>A quiet day</h2><div>{FIRST}</div><p>Then rain.<div>{SECOND}</div>{LINKS}</div>",
+    "replies beside": f"<div>{STORY}</div><div><div><p>{CHATTER}</div><div><p>{CHATTER}</div></div>",
 }
 
+# Whole sites, written apart from the training pages. {n} stands for n words, and {-n} for n words of main text.
+SITES = [
+    """<header class=top><a href=/>{2}</a><nav><a href=/a>{1}</a> <a href=/b>{1}</a> <a href=/c>{2}</a></nav></header>
+    <div class=cookie-bar><p>{25} <a href=/p>{2}</a></div><main><article><header><h1>{-7}</h1></header><p>{-40}
+    <figure><img src=x><figcaption>{-9}</figcaption></figure><p>{-65}<aside><a href=/ad>{8}</a></aside><h2>{-3}</h2>
+    <p>{-30}<blockquote>{-18}</blockquote><p>{-6}</article><section class=related><h2>{2}</h2><ul><li><a href=/1>{6}</a>
+    <li><a href=/2>{8}</a></ul></section></main><footer><p>{14}</p><a href=/i>{1}</a></footer>""",
+    """<div id=page><div id=header><h1><a href=/>{2}</a></h1></div><ul class=menu><li><a href=/>{1}</a>
+    <li><a href=/x>{1}</a></ul><div id=primary><div class="post hentry"><h2>{-5}</h2><div class=entry><p>{-55}<p>{-22}
+    <pre>{-8}</pre><p>{-47}</div></div><div id=comments><ol><li><div><a href=/u>{1}</a> {3}</div><p>{28}
+    <li><div><a href=/v>{2}</a> {3}</div><p>{9}</ol></div></div><div id=sidebar><h3>{1}</h3><p>{33}<h3>{1}</h3>
+    <ul><li><a href=/m>{2}</a></ul></div></div>""",
+    """<nav class=toc><ul><li><a href=#a>{2}</a><li><a href=#b>{3}</a><li><a href=#c>{1}</a></ul></nav><div role=main>
+    <section id=search-options><h1>{-2}</h1><p>{-26}<ul><li>{-5}<li>{-11}</ul><section id=sharing-files><h2>{-2}</h2>
+    <p>{-38}<table><tr><td>{-1}<td>{-4}</table><p>{-19}</section></section></div>
+    <footer><a href=/n>{1}</a><p>{6}</footer>""",
+]
+
 
 @pytest.fixture(scope="module")
 def tree(spark):
@@ -62,6 +98,45 @@ def test_other_layouts_give_the_same_article(spark, tree):
     assert {row.name: row.text for row in found} == dict.fromkeys(LAYOUTS, TEXT)
 
 
+def without_hints(markup):
+    plain = re.sub(r"<(/?)(?:header|footer|nav|main|article|section|aside)\b", r"<\1div", markup)
+    return re.sub(r' (?:class|id|role)=(?:"[^"]*"|[^\s>]+)', "", plain)
+
+
+@pytest.mark.parametrize("rewrite", [str, without_hints], ids=["as written", "without hints"])
+def test_blocks_of_unseen_sites_are_found(spark, tree, rewrite):
+    def fill(place):
+        return prose(int(place[2]), place.start()).replace("w", "W" if place[1] else "w")
+
+    sites = [("", rewrite(re.sub(r"{(-?)(\d+)}", fill, site))) for site in SITES]
+    wanted = {block.text for _, site in sites for block in split_blocks(site).blocks if block.text.isupper()}
+    extracted = html_text.extract_main_text(pages(spark, sites), tree)
+    found = {line for row in extracted.collect() for line in row.text.split("\n")}
+    precision, recall = len(found & wanted) / len(found), len(found & wanted) / len(wanted)
+    assert precision >= 0.95 and recall >= 0.95, (precision, recall)
+
+
+def test_the_tree_reads_words_links_and_neighbours_and_is_applied_as_mllib_would(spark, tree):
+    n_own = len(html_text.OWN_FEATURES)
+    assert all(tree.model.featureImportances[number] > 0 for number in (0, 1))
+    assert tree.model.featureImportances.toArray()[n_own:].sum() > 0
+
+    unseen, rows = labelled_pages(40, seed=1), []
+    for name, (markup, _) in enumerate(unseen):
+        page = split_blocks(markup)
+        shallow = [(0, 0), *((block.words, block.link_density) for block in page.blocks), (0, 0)]
+        for number, (block, setting) in enumerate(zip(page.blocks, block_settings(page))):
+            values = [*shallow[number + 1], *setting, *shallow[number], *shallow[number + 2]]
+            rows.append((str(name), number, block.text, list(map(float, values))))
+    blocks = constant_table(spark, rows, "name string, number int, text string, values array<double>")
+    judged = tree.model.transform(blocks.withColumn("features", array_to_vector("values")))
+    kept = sorted(judged.where("prediction = 1").collect())
+    wanted = {str(name): "\n".join(row.text for row in kept if row.name == str(name)) for name in range(len(unseen))}
+    found = html_text.extract_main_text(pages(spark, zip(wanted, (markup for markup, _ in unseen))), tree)
+    assert_rows(found.select("name", "text"), wanted.items())
+    assert sum(text == main_text for text, (_, main_text) in zip(wanted.values(), unseen)) >= 0.8 * len(unseen)
+
+
 @pytest.mark.parametrize(
     ("markup", "texts"),
     [
