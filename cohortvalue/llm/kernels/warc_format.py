@@ -5,10 +5,13 @@ import hashlib
 import re
 import struct
 from collections.abc import Iterator, Mapping, Sequence
+from contextlib import suppress
 from typing import NamedTuple
 
 import zstandard
 
+from cohortvalue.llm.kernels.file_bytes import FileBytes
+
 # The magic numbers of Zstandard frames, and the header fields and record types that WARC defines.
 RECORD_FRAME = 0xFD2FB528
 SKIPPABLE_FRAMES = range(0x184D2A50, 0x184D2A60)
@@ -24,6 +27,8 @@ DATE = re.compile(r"\d{4}(-\d\d(-\d\d(T\d\d:\d\d(:\d\d(\.\d{1,9})?)?Z)?)?)?")
 LENGTH = re.compile(r"[0-9]{1,18}")
 RUN_LENGTH_BLOCK = 1
 
+Archive = bytes | FileBytes
+
 
 class WarcError(ValueError):
     """Part of an archive breaks the format."""
@@ -45,6 +50,14 @@ class Frame(NamedTuple):
     error: str | None
 
 
+class ByteRange(NamedTuple):
+    """Whole frames of an archive, and the place of the earlier dictionary frame that they need, if any."""
+
+    first: int
+    stop: int
+    dictionary_at: int | None
+
+
 def sha1_label(content: bytes) -> str:
     """A digest as WARC headers state it."""
     return "sha1:" + base64.b32encode(hashlib.sha1(content).digest()).decode()
@@ -94,10 +107,34 @@ def parse_record(content: bytes) -> Record:
     return Record(headers, payload)
 
 
-def read_archive(archive: bytes, max_record_bytes: int) -> Iterator[Frame]:
-    """Decode an archive frame by frame. After a damaged frame, reading goes on at the next one."""
-    decompressor, offset = zstandard.ZstdDecompressor(), 0
+def frame_ranges(archive: Archive, range_bytes: int) -> Iterator[ByteRange]:
+    """Cut an archive before records into ranges of about ``range_bytes``. Only the frames' headers are looked at."""
+    first = offset = 0
+    dictionary_at = in_force = None
     while offset < len(archive):
+        magic = _number(archive, offset, 4)
+        if magic == RECORD_FRAME and offset - first >= range_bytes:
+            yield ByteRange(first, offset, in_force)
+            first, in_force = offset, dictionary_at
+        try:
+            stop = _frame_stop(archive, offset)
+            dictionary_at = offset if magic == DICTIONARY_FRAME else dictionary_at
+        except (WarcError, zstandard.ZstdError):
+            stop = _next_frame(archive, offset, magic)
+        offset = stop
+    yield ByteRange(first, offset, in_force)
+
+
+def read_archive(archive: Archive, max_record_bytes: int | None, part: ByteRange | None = None) -> Iterator[Frame]:
+    """Decode an archive, or a ``part`` of it, frame by frame. After a damaged one, reading goes on at the next."""
+    offset, end, dictionary_at = part or (0, len(archive), None)
+    decompressor = zstandard.ZstdDecompressor()
+    if dictionary_at is not None:
+        # A damaged dictionary is reported by the part that holds it.
+        with suppress(WarcError, zstandard.ZstdError):
+            content = archive[dictionary_at + 8 : _frame_stop(archive, dictionary_at)]
+            decompressor = _with_dictionary(content, max_record_bytes)
+    while offset < end:
         magic, stop = _number(archive, offset, 4), None
         try:
             stop = _frame_stop(archive, offset)
@@ -113,11 +150,11 @@ def read_archive(archive: bytes, max_record_bytes: int) -> Iterator[Frame]:
         offset = stop
 
 
-def _number(archive: bytes, offset: int, size: int) -> int:
+def _number(archive: Archive, offset: int, size: int) -> int:
     return int.from_bytes(archive[offset : offset + size], "little")
 
 
-def _frame_stop(archive: bytes, offset: int) -> int:
+def _frame_stop(archive: Archive, offset: int) -> int:
     """Where a frame ends, from the sizes in its own header and in those of its blocks."""
     magic = _number(archive, offset, 4)
     if magic in SKIPPABLE_FRAMES:
@@ -137,19 +174,21 @@ def _frame_stop(archive: bytes, offset: int) -> int:
     return stop
 
 
-def _next_frame(archive: bytes, offset: int, magic: int) -> int:
+def _next_frame(archive: Archive, offset: int, magic: int) -> int:
     """The next place that looks like a record's frame; a compressed dictionary starts with the same number."""
     found = archive.find(zstandard.FRAME_HEADER, offset + (9 if magic == DICTIONARY_FRAME else 1))
     return len(archive) if found < 0 else found
 
 
-def _decompress(decompressor: zstandard.ZstdDecompressor, frame: bytes, limit: int) -> bytes:
+def _decompress(decompressor: zstandard.ZstdDecompressor, frame: bytes, limit: int | None) -> bytes:
+    if limit is None:
+        return decompressor.decompressobj().decompress(frame)
     if zstandard.frame_content_size(frame) > limit:
         raise WarcError(f"the frame holds more than {limit} bytes")
     return decompressor.decompress(frame, max_output_size=limit)
 
 
-def _with_dictionary(content: bytes, limit: int) -> zstandard.ZstdDecompressor:
+def _with_dictionary(content: bytes, limit: int | None) -> zstandard.ZstdDecompressor:
     if content.startswith(zstandard.FRAME_HEADER):
         content = _decompress(zstandard.ZstdDecompressor(), content, limit)
     return zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(content))

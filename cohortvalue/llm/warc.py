@@ -1,7 +1,7 @@
 """Reads and writes web archives in the ``.warc.zst`` format, through Spark and so on any file system that it knows."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from cohortvalue.llm.frames import join_summary, utf8
 from cohortvalue.llm.kernels import warc_format
+from cohortvalue.llm.kernels.file_bytes import SEEKABLE_URI, open_bytes
 from cohortvalue.llm.tasks import gather, map_records
 from cohortvalue.operators.joins import Lookup
-from cohortvalue.runtime import checkpoint, map_concurrently
+from cohortvalue.runtime import checkpoint, map_concurrently, task_count
 from cohortvalue.sources.folders import list_names, rename
 from cohortvalue.sources.warehouse import utc_now
 
@@ -27,6 +28,8 @@ IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-d
 HTTP_HEADER = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
 SAMPLE_BYTES_PER_DICTIONARY_BYTE = 32
 RENAMES_AT_ONCE = 32
+RANGE_BYTES = 64 * 2**20
+RANGES = "path string, uri string, first long, stop long, dictionary_at long"
 RECORDS = (
     "path string, offset long, frame_bytes long, error string, record_type string, record_id string, "
     "target_uri string, refers_to string, headers map<string, string>, payload_bytes long, payload_digest string, "
@@ -39,7 +42,7 @@ class ArchiveSettings:
     """How archives are written.
 
     Equal payloads of at least ``min_revisit_bytes`` are stored once. An archive is closed by the record that brings
-    it to ``archive_bytes``, which bounds the memory of both writer and reader.
+    it to ``archive_bytes``, which bounds the memory of the writer.
     """
 
     min_revisit_bytes: int = 0
@@ -80,7 +83,12 @@ def write_archives(
 
 
 def read_archives(
-    spark: SparkSession, path: str, strict: bool = True, with_payloads: bool = True, max_record_bytes: int = 2**28
+    spark: SparkSession,
+    path: str,
+    strict: bool = True,
+    with_payloads: bool = True,
+    max_record_bytes: int | None = None,
+    range_bytes: int = RANGE_BYTES,
 ) -> DataFrame:
     """One row per record of the ``.warc.zst`` files at ``path``, with the columns of ``RECORDS``.
 
@@ -88,13 +96,24 @@ def read_archives(
     hold exactly one record with a known version, the mandatory fields, the right length, and digests that match.
     ``payload_bytes`` and ``payload_digest`` are worked out from the record's own payload, which is empty in a revisit.
 
-    A frame that is damaged, or larger than ``max_record_bytes``, stops the job. Unless ``strict``, it becomes a row
-    with only its place and the ``error``, and reading goes on. An empty file has no rows. A task holds one whole
-    compressed archive at a time, and Spark reads none above 2 GB.
+    A damaged frame stops the job. Unless ``strict``, it becomes a row with only its place and the ``error``, and
+    reading goes on. Records may be of any size, unless ``max_record_bytes`` is set to guard against untrusted archives.
+    An empty file has no rows.
+
+    An archive of over ``range_bytes`` has its frame offsets indexed, and is then read in ranges of that size by many
+    tasks, each of which holds one record at a time. That takes a local disk, HDFS, S3, Google Cloud Storage or Azure,
+    which tasks open through Arrow. On any other store Spark hands each archive whole to a task, and none over 2 GB.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{EXTENSION}").load(path)
     read = partial(_records, strict=strict, with_payloads=with_payloads, max_record_bytes=max_record_bytes)
-    return map_records(files.select("path", "content"), read, RECORDS)
+    is_split = (F.col("_metadata.file_size") > range_bytes) & F.col("_metadata.file_path").rlike(SEEKABLE_URI)
+    records = map_records(files.where(~is_split).select("path", "content"), partial(_read_whole, read=read), RECORDS)
+    large, tasks = files.where(is_split).select("path", "_metadata.file_path"), task_count(spark)
+    if large.isEmpty():
+        return records
+    index = partial(_index_archives, range_bytes=range_bytes)
+    ranges = map_records(large.repartition(tasks), index, RANGES)
+    return records.union(map_records(checkpoint(ranges).repartition(tasks), partial(_read_ranges, read=read), RECORDS))
 
 
 def page_index(records: DataFrame, id_type: str = "long") -> DataFrame:
@@ -172,16 +191,38 @@ def _record_id(page_id: object, url: str, content_key: str) -> str:
     return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{content_key} {page_id!r} {url}')}>"
 
 
-def _records(files: Iterator[tuple], strict: bool, with_payloads: bool, max_record_bytes: int) -> Iterator[tuple]:
+def _read_whole(files: Iterator[tuple], read: Callable) -> Iterator[tuple]:
     for path, archive in files:
-        for offset, size, record, error in warc_format.read_archive(archive, max_record_bytes):
-            if record:
-                headers, payload = record
-                named = map(headers.get, ("warc-type", "warc-record-id", "warc-target-uri", "warc-refers-to"))
-                digest = warc_format.sha1_label(payload).removeprefix("sha1:")
-                content = len(payload), digest, payload if with_payloads else None
-                yield path, offset, size, None, *named, headers, *content
-            elif strict:
-                raise warc_format.WarcError(f"{path}, byte {offset}: {error}")
-            else:
-                yield path, offset, size, error, *[None] * 8
+        yield from read(path, archive, None)
+
+
+def _index_archives(files: Iterator[tuple], range_bytes: int) -> Iterator[tuple]:
+    for path, uri in files:
+        with open_bytes(uri) as archive:
+            yield from ((path, uri, *part) for part in warc_format.frame_ranges(archive, range_bytes))
+
+
+def _read_ranges(ranges: Iterator[tuple], read: Callable) -> Iterator[tuple]:
+    for path, uri, *part in ranges:
+        with open_bytes(uri) as archive:
+            yield from read(path, archive, warc_format.ByteRange(*part))
+
+
+def _records(
+    path: str,
+    archive: warc_format.Archive,
+    part: warc_format.ByteRange | None,
+    strict: bool,
+    with_payloads: bool,
+    max_record_bytes: int | None,
+) -> Iterator[tuple]:
+    for offset, size, record, error in warc_format.read_archive(archive, max_record_bytes, part):
+        if record:
+            headers, payload = record
+            named = map(headers.get, ("warc-type", "warc-record-id", "warc-target-uri", "warc-refers-to"))
+            digest = warc_format.sha1_label(payload).removeprefix("sha1:")
+            yield path, offset, size, None, *named, headers, len(payload), digest, payload if with_payloads else None
+        elif strict:
+            raise warc_format.WarcError(f"{path}, byte {offset}: {error}")
+        else:
+            yield path, offset, size, error, *[None] * 8

@@ -5,13 +5,16 @@ import hashlib
 import io
 import struct
 
+import pyarrow as pa
 import pytest
 import zstandard
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from cohortvalue.functions.frames import constant_table
 from cohortvalue.llm import warc
 from cohortvalue.llm.kernels import warc_format
+from cohortvalue.llm.kernels.file_bytes import FileBytes
 from cohortvalue.llm.queries import archive_round_trip, read_table
 from tests.llm.support import cluttered, prose, read_rows
 from tests.support import assert_rows
@@ -69,11 +72,39 @@ def test_copies_become_revisits_among_odd_rows(spark, tmp_path, min_revisit_byte
     pages, folder = cluttered(constant_table(spark, rows, PAGES), "payload"), str(tmp_path / "out")
     warc.write_archives(pages, folder, warc.ArchiveSettings(min_revisit_bytes))
     wanted = [(1, *content(""), *(("response", None) if min_revisit_bytes else ("revisit", 2)))]
-    wanted += [(page_id, *content(html), "response", None) for page_id, html in ((2, ""), (3, long), (3, long), (399, tricky))]
+    responses = ((2, ""), (3, long), (3, long), (399, tricky))
+    wanted += [(page_id, *content(html), "response", None) for page_id, html in responses]
     wanted += [(page_id, *content(tricky), "revisit", 399) for page_id in (None, *range(10, 399))]
     assert_rows(warc.page_index(warc.read_archives(spark, folder)).drop("url"), wanted)
 
 
+def test_one_large_archive_is_read_in_ranges_by_many_tasks(spark, data_dir, tmp_path):
+    folder = str(tmp_path / "a crawl")
+    warc.write_archives(read_table(spark, data_dir, "pages").coalesce(1), folder)
+    split = warc.read_archives(spark, folder, range_bytes=10_000).withColumn("task", F.spark_partition_id()).collect()
+    assert len({row.path for row in split}) == 1 and len({row.task for row in split}) > 4
+    assert sorted(row[:-1] for row in split) == sorted(map(tuple, warc.read_archives(spark, folder).collect()))
+
+
+def test_an_archive_beyond_two_gigabytes_is_read(spark, tmp_path):
+    padding = 2**31 + 5
+    with open(tmp_path / "sparse.warc.zst", "wb") as archive:
+        archive.write(FRAME + struct.pack("<II", warc_format.SKIPPABLE_FRAMES[0], padding))
+        archive.seek(padding, io.SEEK_CUR)
+        archive.write(FRAME)
+    records = warc.read_archives(spark, str(tmp_path)).selectExpr("offset", "string(payload)")
+    assert_rows(records, [(0, "hello"), (len(FRAME) + 8 + padding, "hello")], tolerance=0)
+
+
+def test_ranges_through_a_small_window_find_what_a_whole_reading_does():
+    archive = (FRAME + b"junk" * 30 + FRAME * 3 + FRAME[:40]) * 3
+    view = FileBytes(pa.BufferReader(archive), window_bytes=16)
+    parts = list(warc_format.frame_ranges(view, 300))
+    ranged = [frame for part in parts for frame in warc_format.read_archive(view, None, part)]
+    assert len(parts) > 3 and ranged == list(warc_format.read_archive(archive, None))
+    assert sum(frame.record is not None for frame in ranged) == 12
+
+
 def test_an_empty_table_gives_no_records(spark, tmp_path):
     warc.write_archives(constant_table(spark, [], PAGES), str(tmp_path / "out"))
     assert warc.page_index(warc.read_archives(spark, str(tmp_path / "out"))).isEmpty()
