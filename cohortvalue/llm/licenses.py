@@ -43,6 +43,14 @@ COPYRIGHT = (
 GNU_COPYRIGHT = r"copyright (?:©|\(c\))[\d, ]{5,40}free\W+software[\s\S]{0,160}?(?=everyone\W+is\W+permitted)"
 COPYRIGHT_LINE = rf"(?md)^[^\p{{L}}\p{{N}}\n]{{0,40}}?(?:{GNU_COPYRIGHT}|{COPYRIGHT})"
 
+# Ahead of a licence's first words, and after at most a title, a whole paragraph that claims copyright is a statement,
+# with or without a year and however many lines its holders take.
+FIRST_WORDS = "permission is hereby|permission to use|redistribution and use|licensed under|released under"
+LEADING_STATEMENT = (
+    r"\A((?:[^\n]{0,60}\n){0,4}?)[^\p{L}\p{N}\n]{0,40}?(?:©|\(c\)|copyright\b)(?:(?!\n[^\w\n]*\n)[\s\S]){0,400}?"
+    r"(?=\W*(?:all\W+rights\W+reserved\W*)?(?:" + FIRST_WORDS.replace(" ", r"\W+") + "))"
+)
+
 # List numbers are recognised anywhere, since the wrapping decides what starts a line. They are set between two capital
 # letters, which a text in lower case cannot hold.
 LIST_MARKER = r"(?=[\da-i]\w{0,2}[.)]\s)(?<![\p{L}\p{N}.])(?<!version[\s*#/]{1,40})(\d{1,2}|[a-h]|i{1,3}|iv)[.)]"
@@ -72,6 +80,7 @@ def canonical_lines(text: Column) -> Column:
     text = F.lower(F.coalesce(text, F.lit("")))
     for variant, spelling in EQUIVALENT_SPELLINGS.items():
         text = F.replace(text, F.lit(variant), F.lit(spelling))
+    text = F.regexp_replace(text, LEADING_STATEMENT, "$1")
     text = F.regexp_replace(F.regexp_replace(text, COPYRIGHT_LINE, ""), LIST_MARKER, f"{MARKER_START}$1{MARKER_END}")
     return F.regexp_replace(text, PUNCTUATION_AND_SPACE, "")
 
@@ -104,8 +113,9 @@ def scan_licenses(
 
     A null or empty text has the digest of the empty string and no licence. A text that the catalogue has under several
     identifiers gets them all. Rows that share an id, null included, count as one document with the smallest of their
-    digests. Other columns are ignored, and an empty table stays empty. Only ids and matches are shuffled, unless the
-    catalogue is measured to be too large to broadcast.
+    digests. Other columns are left out, and an empty table stays empty. A very long text is handled whole, in a task
+    that holds a few copies of it. Only ids and matches are shuffled, unless the catalogue is measured to be too large
+    to broadcast.
     """
     known = Lookup.of(_known_digests(builtin_catalogue(documents.sparkSession) if catalogue is None else catalogue))
     units = documents.select(F.col(doc_id).alias("id"), once(canonical_lines(F.col(text))).alias("lines"))

@@ -103,6 +103,20 @@ def test_list_numbers_and_addresses_do_not_count_but_versions_do(spark):
     assert {row.text_digest for row in found[4:]} == {found[4].text_digest} != {found[3].text_digest}
 
 
+def test_any_leading_copyright_paragraph_is_dropped_as_a_plain_normaliser_would(spark):
+    statements = [
+        "Copyright Example Corp. 2020\n\n",
+        "The MIT License\n\nCopyright Example Corp.\n",
+        "Copyright (c) 2020 Example Corp., Ada Sample and\nall the other contributors\n\n",
+        " * Copyright Example Corp.\n * All rights reserved.\n *\n",
+    ]
+    plain = hashlib.sha256("".join(filter(str.isalnum, MIT.lower())).encode()).hexdigest()
+    added_term = "Copyright Example Corp.\n\nNot for resale.\n\n"
+    *found, altered = scan(spark, [statement + MIT for statement in (*statements, added_term)])
+    assert [(row.is_license_text, row.licenses) for row in found] == [(True, ["MIT"])] * len(statements)
+    assert [row.text_digest == plain for row in found] == [True, False, True, True] and not altered.is_license_text
+
+
 def test_a_catalogue_of_digests(spark):
     entry = ("House-2.0", None, scan(spark, ["Do as you please."])[0].text_digest)
     catalogue = constant_table(spark, [entry, ("Blank", None, None)], "license_id string, text string, digest string")
