@@ -19,7 +19,7 @@ from cohortvalue.models.weighted_forest import fit_weighted_forest
 from cohortvalue.runtime import cached, map_concurrently, shared_folder
 
 # Each tree level is a pass over the training rows, so partitions should be neither tiny nor huge.
-MIN_PARTITION_ROWS = 5_000
+MIN_PARTITION_ROWS = 10_000
 MAX_PARTITION_ROWS = 500_000
 
 Stage = GBTClassificationModel | RandomForestClassificationModel

@@ -18,7 +18,7 @@ from cohortvalue.models.storage import load_settings, save_settings
 from cohortvalue.operators.bounds import repair_forecasts
 from cohortvalue.operators.features import LAG_FEATURES, FeatureEncoder, FeatureSpec
 from cohortvalue.operators.purchase_classes import PurchaseClasses, learn_classes, with_class_index
-from cohortvalue.runtime import cached, map_concurrently
+from cohortvalue.runtime import cached, concurrently, map_concurrently
 
 # The forest is the default: it grows all its trees in a few passes, where boosting needs one per level and tree.
 LAG_FOREST = RandomForest(n_estimators=100, max_depth=6, subsample=0.8, colsample=0.8)
@@ -106,16 +106,19 @@ class LagPayerModel:
         if self.calibration_folds:
             identity += [name for name in ("user_id", "report_date") if name in training.columns]
         with cached(keep_columns(training, [*identity, "product_name", actual(horizon)])) as rows:
-            table = learn_classes(rows, horizon, self.products)
+            table, fitted = concurrently(
+                rows.sparkSession,
+                lambda: learn_classes(rows, horizon, self.products),
+                lambda: encoder or FeatureEncoder.fit(rows, self.features),
+            )
             classes = PurchaseClasses.of(horizon, table)
             if not classes.names:
                 raise EmptyTrainingSetError(f"There are no late payers matured to day {horizon} to train on.")
             calibration = None
             if self.calibration_folds and labels.NO_PURCHASE in classes.names:
                 calibration = CrossFit(classes.names.index(labels.NO_PURCHASE), identity, self.calibration_folds)
-            encoder, label = encoder or FeatureEncoder.fit(rows, self.features), F.col("class_index")
-            labelled = with_class_index(rows, horizon, table)
-            classifier = Classifier.fit(labelled, label, classes.sizes, encoder, self.learner, calibration)
+            labelled, label = with_class_index(rows, horizon, table), F.col("class_index")
+            classifier = Classifier.fit(labelled, label, classes.sizes, fitted, self.learner, calibration)
         return _HorizonModel(classes, classifier)
 
     def _classify(self, signups: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:

@@ -47,17 +47,18 @@ class TrialModel:
         is_flat = self.flat_value is not None
         features = self.features.available_in(training) if is_flat else self.features
         with cached(keep_columns(training, [*features.columns, *trial_values.INPUT_COLUMNS])) as trials:
-            n_trials, n_converted = trials.agg(F.count("*"), total(labels.converted())).first()
+            (n_trials, n_converted), encoder, totals = concurrently(
+                trials.sparkSession,
+                trials.agg(F.count("*"), total(labels.converted())).first,
+                lambda: encoders[8] if encoders else FeatureEncoder.fit(trials, features),
+                lambda: None if is_flat else trial_values.conversion_totals(trials),
+            )
             if not n_trials:
                 raise EmptyTrainingSetError("There are no matured trials to train the trial model on.")
             class_sizes = [n_trials - n_converted, n_converted]
             logger.info("Training on %d unconverted and %d converted trials", *class_sizes)
-            encoder = encoders[8] if encoders else FeatureEncoder.fit(trials, features)
-            self._classifier, self._totals = concurrently(
-                trials.sparkSession,
-                lambda: Classifier.fit(trials, labels.converted(), class_sizes, encoder, self.learner),
-                lambda: None if is_flat else trial_values.conversion_totals(trials),
-            )
+            self._classifier = Classifier.fit(trials, labels.converted(), class_sizes, encoder, self.learner)
+            self._totals = totals
         return self
 
     @property

@@ -1,20 +1,21 @@
 """Turn signups into feature vectors: fill, scale and one-hot encode by rules fitted on training rows.
 
-The statistics are exact and computed by Spark. A few numbers per feature are replayed as column expressions; the
-categories stay in a table of any size, which is joined on. Rows are kept compact, with one position per category, until
-a model needs their sparse vector.
+The statistics are exact and computed by Spark. A few numbers or categories per feature are replayed as column
+expressions; more categories stay in a table of any size, which is joined on. Rows are kept compact, with one position
+per category, until a model needs their sparse vector.
 """
 
 import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import cached_property
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from cohortvalue.columns import COUNTRY_GROUP, SPEND
-from cohortvalue.functions.frames import constant_table, named, nominal, one_row_each, require_columns
+from cohortvalue.functions.frames import constant_array, constant_table, named, nominal, one_row_each, require_columns
 from cohortvalue.functions.numeric import without_nan
 from cohortvalue.operators.distributions import Distribution
 from cohortvalue.operators.joins import Lookup, row_bytes
@@ -23,6 +24,7 @@ from cohortvalue.runtime import checkpoint, concurrently, task_count
 
 logger = logging.getLogger(__name__)
 
+MAX_LISTED_CATEGORIES = 32
 MAX_SORTED_BYTES = 16 * 2**20
 
 # The digits beyond these depend on the order of summation, and would change which rows a tree samples.
@@ -249,17 +251,30 @@ class FeatureEncoder:
     def _indicated(self) -> list[tuple[str, CategoryRule]]:
         return [(column, rule) for column, rule in zip(self.position_columns, self.categorical) if rule.n_categories]
 
+    @cached_property
+    def _short_lists(self) -> dict[str, Column]:
+        """The categories of the features that have only a few, in order. Searching those is cheaper than any join."""
+        lists = {rule.name: [] for rule in self.categorical if rule.n_categories <= MAX_LISTED_CATEGORIES}
+        if lists:
+            entries = self.vocabulary.table.where(F.col("feature").isin(*lists))
+            for _, feature, category in sorted(entries.select("position", "feature", "category").collect()):
+                lists[feature].append(category)
+        return {name: constant_array(categories, "string") for name, categories in lists.items()}
+
     def _with_encoding(self, rows: DataFrame) -> DataFrame:
-        """Add the compact encoding as the struct ``_encoded``. All features join on one key and share its broadcast."""
-        entry = F.concat("feature", F.lit("="), "category").alias("_entry")
-        positions = [f"_{column}" for column in self.position_columns]
-        for rule, position in zip(self.categorical, positions):
-            known = self.vocabulary.narrowed(self.vocabulary.table.select(entry, F.col("position").alias(position)))
-            own_entry = F.concat(F.lit(f"{rule.name}="), _category(rule.name, rule.fill))
-            rows = known.attach(rows.withColumn("_entry", own_entry), ["_entry"])
-        values = [*(rule.value() for rule in self.numeric), *map(F.col, positions)]
-        encoded = F.struct(*named(dict(zip([*self.numeric_columns, *self.position_columns], values))))
-        return rows.withColumn("_encoded", encoded).drop("_entry", *positions)
+        """Add the compact encoding as the struct ``_encoded``. Joined features share one key, and so one broadcast."""
+        entry, joined = F.concat("feature", F.lit("="), "category").alias("_entry"), []
+        values = {rule.name: rule.value() for rule in self.numeric}
+        for rule, column in zip(self.categorical, self.position_columns):
+            category = _category(rule.name, rule.fill)
+            if rule.name in self._short_lists:
+                values[column] = F.nullifzero(F.array_position(self._short_lists[rule.name], category)).cast("int") - 1
+            else:
+                joined.append(f"_{column}")
+                known = self.vocabulary.table.select(entry, F.col("position").alias(joined[-1]))
+                rows = rows.withColumn("_entry", F.concat(F.lit(f"{rule.name}="), category))
+                rows, values[column] = self.vocabulary.narrowed(known).attach(rows, ["_entry"]), F.col(joined[-1])
+        return rows.withColumn("_encoded", F.struct(*named(values))).drop("_entry", *joined)
 
 
 def _fit_categories(training: DataFrame, spec: FeatureSpec) -> tuple[list[Row], Lookup]:

@@ -55,12 +55,16 @@ class RunStatistics:
 
 @dataclass(frozen=True)
 class DailyCounts:
-    """The result of the scan: ``table`` has the counts, and ``groups`` and ``sizes`` are those of every run date."""
+    """The result of the scan: ``table`` has the counts, and ``groups`` and ``sizes`` are those of every run date.
+
+    Places are always counted, and feature values only for the classifiers in ``models``.
+    """
 
     signups: DataFrame
     table: DataFrame
     days: Sequence[date]
     window_days: int
+    models: Sequence[str]
     groups: CountryGroups
     sizes: DataFrame
 
@@ -71,22 +75,23 @@ class DailyCounts:
         dates: Iterable[DateLike],
         window_days: int = cohorts.TRAINING_WINDOW_DAYS,
         rules: TierRules = TierRules(),
+        models: Sequence[str] = tuple(CLASSIFIERS),
     ) -> "DailyCounts":
         """Read the days that any window of ``dates`` holds, once."""
         days = as_dates(dates)
         oldest = max(rules.window.oldest, cohorts.training_window(max(HORIZONS), window_days).oldest)
         signups = signups.where(AgeWindow(0, oldest).spanning(days))
-        table = checkpoint(_count_values(signups, rules))
+        table = checkpoint(_count_values(signups, rules, [CLASSIFIERS[name] for name in models]))
         groups, sizes = concurrently(
             signups.sparkSession,
             lambda: CountryGroups.learn_daily(_places(table), days, rules),
             lambda: checkpoint(cohorts.sizes_from_counts(_places(table), days, window_days)),
         )
-        return cls(signups, table, days, window_days, groups, sizes)
+        return cls(signups, table, days, window_days, models, groups, sizes)
 
     def statistics(self, segments: Collection[str] = SEGMENTS) -> Callable[[date], RunStatistics]:
         """Fit what the models of ``segments`` need on all dates, and return the way to each date's part of it."""
-        if models := [name for name, model in CLASSIFIERS.items() if model.segment in segments]:
+        if models := [name for name in self.models if CLASSIFIERS[name].segment in segments]:
             return EncoderHistory.fit(self, models).on
         return lambda day: RunStatistics(self.groups.on(day), {})
 
@@ -149,15 +154,16 @@ def _raw_columns(spec: FeatureSpec) -> list[str]:
     return [name for name in spec.columns if name != COUNTRY_GROUP]
 
 
-def _count_values(signups: DataFrame, rules: TierRules) -> DataFrame:
+def _count_values(signups: DataFrame, rules: TierRules, models: Sequence[ModelInput]) -> DataFrame:
     """A country group depends on the run date, so the place that decides it is counted instead, for every segment."""
     place = geo.location()
-    blank = {"feature": None, "is_numeric": False, "value": None, "category": None, "has_user": None}
+    blank = {"feature": None, "is_numeric": False, "value": F.lit(None).cast("double")}
+    blank |= {"category": None, "has_user": None}
     located = {"feature": COUNTRY_GROUP, "category": place["geo"], "has_user": place["has_user"]}
     entries = {COUNTRY_GROUP: blank | located}
-    for model in CLASSIFIERS.values():
+    for model in models:
         for name in set(_raw_columns(model.features)) & set(signups.columns):
-            users = [each.segment for each in CLASSIFIERS.values() if name in each.features.columns]
+            users = [each.segment for each in models if name in each.features.columns]
             entries[name] = blank | {"feature": F.when(F.col("user_type").isin(users), name)}
             if name in model.features.numeric:
                 entries[name] |= {"is_numeric": True, "value": features.numeric_value(name)}

@@ -40,7 +40,7 @@ def train_and_save(
     save has finished, readers keep getting the version before.
     """
     spark, day = signups.sparkSession, as_date(day)
-    counts = DailyCounts.scan(signups, [day], settings.window_days, settings.tier_rules)
+    counts = DailyCounts.scan(signups, [day], settings.window_days, settings.tier_rules, models=())
     gaps = cohorts.empty_training_sets(counts.sizes.collect())
     segments = [segment for segment in cohorts.NEEDED_HORIZONS if segment not in dict(gaps)]
     model = ProceedsModel.fit(signups, products, day, settings, segments, counts.statistics(segments)(day))

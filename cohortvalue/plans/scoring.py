@@ -41,7 +41,8 @@ def forecast_day(
     an error, since it points to a gap in the input.
     """
     day = as_date(day)
-    counts = DailyCounts.scan(signups, [day], settings.window_days, settings.tier_rules)
+    # For one date there is no window to slide, and each model fits its encoder on the rows that it caches anyway.
+    counts = DailyCounts.scan(signups, [day], settings.window_days, settings.tier_rules, models=())
     segments = _segments_to_score(counts.sizes.collect(), day)
     output = warehouse if segments else None
 

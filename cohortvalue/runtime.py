@@ -18,8 +18,13 @@ from cohortvalue.errors import InputError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# Recording the Python line behind every column costs several calls into the JVM, which adds up over long plans.
-JOB_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false", "spark.ui.enabled": "false"}
+# Recording the Python line behind every column costs several calls into the JVM, which adds up over long plans. And one
+# run generates several hundred classes, which the next date or fit can reuse only if they are all kept.
+JOB_SETTINGS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.ui.enabled": "false",
+}
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")

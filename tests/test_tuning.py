@@ -1,6 +1,7 @@
 """The grid search and the jobs built on it."""
 
 from datetime import date
+from itertools import count
 
 import numpy as np
 import pytest
@@ -110,11 +111,11 @@ def test_the_search_measures_the_very_model_that_validation_does(inputs, warehou
 
 def test_a_stopped_search_repeats_no_finished_fit_and_measures_alike(spark, inputs, warehouse, tmp_path, monkeypatch):
     fitted, encoded, fit, encode = [], [], trial_tuning._EncodedDay.fit, trial_tuning._EncodedDay.of
-    signups, dates = inputs.signups(), [days_ago(3), DAY]
+    signups, dates, calls = inputs.signups(), [days_ago(3), DAY], count(1)
 
     def stop_once(day, learner):
         fitted.append(learner.max_depth)
-        if fitted == [1, 2, 3, 1, 2]:
+        if next(calls) == 5:
             raise OSError("stopped")
         return fit(day, learner)
 
