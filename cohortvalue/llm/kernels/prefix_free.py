@@ -10,13 +10,17 @@ from cohortvalue.llm.kernels.suffixes import common_prefixes, sort_suffixes
 HASH_BASE = 0x9E3779B97F4A7C15
 INVERSE_BASE = pow(HASH_BASE, -1, 2**64)
 
+# Bytes, or wider unsigned symbols such as one per word.
+Text = bytes | np.ndarray
+
 
 class Parse(NamedTuple):
-    """A text as phrases: the one that begins at ``begins[k]`` is ``dictionary[phrases[k]]``."""
+    """A text as phrases: the one that begins at ``begins[k]`` has the bytes ``dictionary[phrases[k]]``."""
 
     dictionary: list[bytes]
     phrases: np.ndarray
     begins: np.ndarray
+    symbol_type: np.dtype
 
 
 class CorpusOrder(NamedTuple):
@@ -27,27 +31,28 @@ class CorpusOrder(NamedTuple):
     head_lengths: np.ndarray
 
 
-def rolling_hashes(content: bytes, length: int) -> np.ndarray:
-    """The Karp-Rabin hash, modulo 2**64, of every substring of ``length`` bytes."""
+def rolling_hashes(content: Text, length: int) -> np.ndarray:
+    """The Karp-Rabin hash, modulo 2**64, of every substring of ``length`` symbols."""
     sums = np.zeros(len(content) + 1, np.uint64)
     powers = np.full(len(content), HASH_BASE, np.uint64).cumprod()
-    np.cumsum(powers * np.frombuffer(content, np.uint8), out=sums[1:])
+    np.cumsum(powers * _symbols(content), out=sums[1:])
     hashes = sums[length:] - sums[:-length]
     hashes[1:] *= np.full_like(hashes[1:], INVERSE_BASE).cumprod()
     return hashes
 
 
-def parse(content: bytes, trigger_bytes: int, modulus: int) -> Parse:
-    """Cut a text at its triggers: the substrings of ``trigger_bytes`` whose hash ``modulus`` divides.
+def parse(content: Text, trigger_length: int, modulus: int) -> Parse:
+    """Cut a text at its triggers: the substrings of ``trigger_length`` whose hash ``modulus`` divides.
 
     A phrase runs from the start of one trigger to the end of the next. As triggers lie only at the ends of phrases, no
     phrase suffix that is longer than a trigger can be a proper prefix of another.
     """
-    begins = np.union1d([0], np.flatnonzero((rolling_hashes(content, trigger_bytes) >> 32) % modulus == 0))
-    ends = [*(begins[1:] + trigger_bytes).tolist(), len(content)]
+    begins = np.union1d([0], np.flatnonzero((rolling_hashes(content, trigger_length) >> 32) % modulus == 0))
+    ends = [*(begins[1:] + trigger_length).tolist(), len(content)]
     numbers: dict[bytes, int] = {}
-    phrases = [numbers.setdefault(content[begin:end], len(numbers)) for begin, end in zip(begins.tolist(), ends)]
-    return Parse(list(numbers), np.array(phrases), begins)
+    view = memoryview(content)
+    phrases = [numbers.setdefault(bytes(view[begin:end]), len(numbers)) for begin, end in zip(begins.tolist(), ends)]
+    return Parse(list(numbers), np.array(phrases), begins, _symbols(content).dtype)
 
 
 def corpus_order(parsed: Parse, suffixes: np.ndarray) -> CorpusOrder:
@@ -56,10 +61,10 @@ def corpus_order(parsed: Parse, suffixes: np.ndarray) -> CorpusOrder:
     Heads are prefix-free, so different heads settle the order by their rank in the dictionary. Suffixes with the same
     head go on at phrase boundaries, where the order is that of the parse's suffixes.
     """
-    sizes = np.array([len(phrase) for phrase in parsed.dictionary])
+    sizes = np.array([len(phrase) for phrase in parsed.dictionary]) // parsed.symbol_type.itemsize
     offsets = offsets_of(sizes)
     to_phrase_end = np.repeat(offsets[1:], sizes) - np.arange(offsets[-1])
-    _, dictionary_rank = sort_suffixes(np.frombuffer(b"".join(parsed.dictionary), np.uint8), to_phrase_end)
+    _, dictionary_rank = sort_suffixes(np.frombuffer(b"".join(parsed.dictionary), parsed.symbol_type), to_phrase_end)
     entries = offsets[parsed.phrases]
     _, parse_rank = sort_suffixes(dictionary_rank[entries])
 
@@ -70,12 +75,16 @@ def corpus_order(parsed: Parse, suffixes: np.ndarray) -> CorpusOrder:
     return CorpusOrder(suffixes[order], dictionary_rank[heads[order]], to_phrase_end[heads[order]])
 
 
-def repeated_suffixes(content: bytes, order: CorpusOrder, length: int) -> np.ndarray:
-    """Those of the sorted suffixes that share their first ``length`` bytes with another, in text order."""
+def repeated_suffixes(content: Text, order: CorpusOrder, length: int) -> np.ndarray:
+    """Those of the sorted suffixes that share their first ``length`` symbols with another, in text order."""
     long_head = order.head_lengths >= length
     pairs = np.flatnonzero((np.diff(order.head_ranks) == 0) | (long_head[1:] & long_head[:-1]))
     left, right = order.suffixes[pairs], order.suffixes[pairs + 1]
-    matching = common_prefixes(np.frombuffer(content, np.uint8), left, right) >= length
+    matching = common_prefixes(_symbols(content), left, right) >= length
     repeated = np.zeros(len(content), bool)
     repeated[left[matching]] = repeated[right[matching]] = True
     return np.flatnonzero(repeated)
+
+
+def _symbols(content: Text) -> np.ndarray:
+    return np.asarray(memoryview(content))

@@ -18,7 +18,7 @@ from cohortvalue.llm.lexical_search import LexicalIndex
 from cohortvalue.llm.licenses import scan_licenses
 from cohortvalue.llm.mixing import MixSettings, cycling_weights, mix_sources
 from cohortvalue.llm.quality import assess_quality
-from cohortvalue.llm.repeats import remove_repeats
+from cohortvalue.llm.repeats import RepeatSettings, remove_repeats
 from cohortvalue.llm.sharding import assign_shards
 from cohortvalue.llm.simhash import group_near_duplicates, with_fingerprints
 from cohortvalue.runtime import checkpoint, new_folder
@@ -73,10 +73,22 @@ def ring_sharding(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeat_removal(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of each document lies in 400-byte strings that occur twice in the corpus, and a digest of the rest."""
-    cut = remove_repeats(_texts(spark, folder))
-    n_spans, digest = F.size("spans").cast("long"), F.sha2("kept_bytes", 256)
-    return cut.select("doc_id", "n_bytes", "n_removed", n_spans.alias("n_spans"), digest.alias("kept_sha256"))
+    """Each document without the 400-byte strings that occur twice in the corpus: what went, and the ``text`` left.
+
+    Passages of over 50 words that occur twice are counted too, since they can be shorter than that and then stay.
+    ``has_repeats`` says whether a document has either. In ``text``, a character that a cut has split becomes U+FFFD.
+    """
+    cut = remove_repeats(_texts(spark, folder), RepeatSettings(min_words=51))
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        "n_passage_words",
+        F.expr("n_removed + n_passage_words > 0 AS has_repeats"),
+        F.make_valid_utf8(F.col("kept_bytes").cast("string")).alias("text"),
+    )
 
 
 def language_identification(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,7 +142,7 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def jaccard_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's number of distinct 3-word shingles, and the smallest id that it reaches through sets 90% alike."""
+    """Each document's number of distinct 3-word shingles, and the smallest id that it reaches by sets 90% alike."""
     return JaccardJoin.of(_texts(spark, folder), NEAR_COPIES).groups().select("doc_id", "n_shingles", "component_id")
 
 

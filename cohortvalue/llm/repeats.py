@@ -15,8 +15,9 @@ Sorting all suffixes of a corpus would shuffle many times its size, and only nei
 Anchors only route windows, so a collision of their hashes costs time and cannot change the result.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+import math
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import chain, groupby
 from operator import itemgetter
@@ -26,32 +27,62 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortvalue.llm.frames import boxed, join_summary, stored, unboxed, utf8
+from cohortvalue.functions.numeric import or_zero
+from cohortvalue.llm.frames import boxed, having_keys, join_summary, stored, unboxed, utf8
 from cohortvalue.llm.kernels import prefix_free
 from cohortvalue.llm.kernels.arrays import expand_ranges, merge_spans, offsets_of, run_heads, without_spans
+from cohortvalue.llm.kernels.words import word_hashes
 from cohortvalue.llm.tasks import gather, map_records, row_function
-from cohortvalue.operators.joins import Lookup
-from cohortvalue.runtime import checkpoint
+from cohortvalue.operators.joins import Lookup, balanced_join
+from cohortvalue.runtime import checkpoint, map_concurrently
 
 HASHED_WINDOWS = 2**17
 MAX_EXCERPT_WINDOWS = 1024
 BUCKET_BYTES = 2**18
+BYTES_PER_WORD = 6
 SPANS = "array<struct<first: long, stop: long>>"
 EXCERPTS = "array<struct<first: int, size: int, anchor: long, recurs: boolean>>"
 
 
 @dataclass(frozen=True)
 class RepeatSettings:
-    """Strings of ``min_bytes`` count as repeats. The other values steer the work and do not affect the result.
+    """Strings of ``min_bytes`` count as repeats, and passages of ``min_words``, if that is given, are reported too.
 
-    One in ``trigger_modulus`` substrings of ``trigger_bytes`` ends a phrase. An anchor with more than ``max_excerpts``
-    different excerpts is split further.
+    The other values steer the work and do not affect the result. One in ``trigger_modulus`` substrings of
+    ``trigger_bytes`` ends a phrase. An anchor with more than ``max_excerpts`` different excerpts is split further.
     """
 
     min_bytes: int = 400
     trigger_bytes: int = 10
     trigger_modulus: int = 48
-    max_excerpts: int = 1024
+    max_excerpts: int = 256
+    min_words: int | None = None
+
+
+@dataclass(frozen=True)
+class _Search:
+    """A search for repeated runs of ``window`` symbols, which ``transcribe`` makes of a row's content."""
+
+    window: int
+    transcribe: Callable[[bytes], np.ndarray]
+    symbol_type: type
+    trigger_length: int
+    trigger_modulus: int
+    max_excerpts: int
+
+    @classmethod
+    def for_bytes(cls, settings: RepeatSettings) -> "_Search":
+        triggers = settings.trigger_bytes, settings.trigger_modulus
+        return cls(settings.min_bytes, _byte_symbols, np.uint8, *triggers, settings.max_excerpts)
+
+    @classmethod
+    def for_words(cls, settings: RepeatSettings) -> "_Search":
+        triggers = (math.ceil(size / BYTES_PER_WORD) for size in (settings.trigger_bytes, settings.trigger_modulus))
+        return cls(settings.min_words, _word_symbols, np.uint32, *triggers, settings.max_excerpts)
+
+    def in_excerpts(self) -> "_Search":
+        """The same search among excerpts, whose content is symbols already."""
+        return replace(self, transcribe=partial(np.frombuffer, dtype=self.symbol_type))
 
 
 def remove_repeats(
@@ -65,19 +96,33 @@ def remove_repeats(
     - ``n_bytes``, ``n_removed``: the size of the text and of its removed part.
     - ``spans``: the maximal removed runs, as byte positions from 0 and without the stop.
     - ``kept_bytes``: the rest, in place of the text. It is binary, because a run can begin or end inside a character.
+    - ``n_passage_words``, only with ``min_words``: the words in runs of that many which occur twice. Fifty short words
+      do not fill 400 bytes, so this shows shared passages that the removal leaves. The same search finds them, with a
+      32-bit hash of each word between white space in place of a byte.
 
-    Null counts as the empty text, and a text shorter than a window stays whole. Repeated rows are copies of each other
-    and lose their text. Ids only spread the work and may be null or repeat. An empty table stays empty.
+    Null counts as the empty text, and a text shorter than a window stays whole. A very long text is searched in
+    excerpts, but one task holds it whole to cut it. Repeated rows are copies of each other and lose their text. Ids
+    only spread the work and may be null or repeat. An empty table stays empty.
     """
     content = utf8(text)
     key = _digest(F.concat(utf8(F.xxhash64(doc_id).cast("string")), F.lit(b":"), content))
     rows = boxed(documents, key=key, content=content)
     texts = rows.select("key", "content", F.lit(1).cast("long").alias("n_rows"))
-    covered = _covered_spans(texts, settings, anchor_bytes=max(1, settings.min_bytes // 4))
+    searches = [_Search.for_bytes(settings), *([_Search.for_words(settings)] if settings.min_words else [])]
+
+    def cover(search: _Search) -> DataFrame:
+        return _covered_spans(texts.where(F.length("content") >= search.window), search, max(1, search.window // 4))
+
+    covered, *passages = map_concurrently(documents.sparkSession, cover, searches)
     packed = rows.select(F.col("row").dropFields(text).alias("row"), "key", _packed("content"))
+    joined, counted = packed.join(covered, "key", "left"), []
+    if passages:
+        n_words = F.expr("aggregate(spans, 0L, (so_far, span) -> so_far + span.stop - span.first) AS n_words")
+        joined = joined.join(passages[0].select("key", n_words), "key", "left")
+        counted = [or_zero("n_words").alias("n_passage_words")]
     cut = row_function(_cut, f"n_bytes long, n_removed long, spans {SPANS}, kept_bytes binary")
-    results = packed.join(covered, "key", "left").select("row", cut("packed", "spans").alias("cut"))
-    return unboxed(results.select("row", "cut.*"), "n_bytes", "n_removed", "spans", "kept_bytes")
+    results = joined.withColumn("cut", cut("packed", "spans")).select("row", "cut.*", *counted)
+    return unboxed(results, *results.columns[1:])
 
 
 def _digest(content: Column | str) -> Column:
@@ -89,69 +134,85 @@ def _packed(content: str) -> Column:
     return row_function(partial(zstandard.compress, level=1), "binary")(content).alias("packed")
 
 
-def _covered_spans(texts: DataFrame, settings: RepeatSettings, anchor_bytes: int) -> DataFrame:
-    """Unmerged ``spans`` for those of the texts (``key``, ``content``, ``n_rows`` copies) that have any."""
-    excerpts = stored(_shared_excerpts(texts, settings.min_bytes, anchor_bytes))
+def _covered_spans(texts: DataFrame, search: _Search, anchor_length: int) -> DataFrame:
+    """The repeated ``spans`` of those of the texts (``key``, ``content``, ``n_rows`` copies) that have any."""
+    excerpts = stored(_shared_excerpts(texts, search, anchor_length))
     variety = excerpts.groupBy("anchor").agg(F.count_distinct("digest").alias("variety"))
-    crowded = Lookup.of(variety.where(F.col("variety") > settings.max_excerpts))
+    crowded = Lookup.of(variety.where(F.col("variety") > search.max_excerpts))
     marked = crowded.attach(excerpts, ["anchor"])
 
     def distinct(condition: Column) -> DataFrame:
         return marked.where(condition).groupBy("anchor", "digest", "content").agg(F.sum("copies").alias("n_rows"))
 
-    if anchor_bytes == settings.min_bytes or crowded.table.isEmpty():
-        found = _sort_buckets(distinct(F.lit(True)), settings)
+    if anchor_length == search.window or crowded.table.isEmpty():
+        found = _sort_buckets(distinct(F.lit(True)), search)
     else:
-        longer = settings.min_bytes - (settings.min_bytes - anchor_bytes) // 8
+        longer = search.window - (search.window - anchor_length) // 8
         again = stored(distinct(F.isnotnull("variety")).select(F.col("digest").alias("key"), "content", "n_rows"))
-        found = _sort_buckets(distinct(F.isnull("variety")), settings).unionByName(
-            _covered_spans(again, settings, longer).withColumnRenamed("key", "digest")
+        found = _sort_buckets(distinct(F.isnull("variety")), search).unionByName(
+            _covered_spans(again, search.in_excerpts(), longer).withColumnRenamed("key", "digest")
         )
-    placed = join_summary(excerpts.select("key", "copies", "offset", "digest"), checkpoint(found), "digest")
+    placed = balanced_join(excerpts.select("key", "offset", "digest"), checkpoint(found), ["digest"])
     shifted = F.struct(*((F.col(end) + F.col("offset")).alias(end) for end in ("first", "stop")))
-    spans = placed.select("key", "copies", "offset", F.inline("spans"))
-    return spans.groupBy("key").agg(F.max("copies").alias("n_rows"), F.collect_set(shifted).alias("spans"))
+    spans = placed.select("key", "offset", F.inline("spans"))
+    return _merged(spans.groupBy("key").agg(F.collect_set(shifted).alias("spans")))
+
 
+def _merged(covered: DataFrame) -> DataFrame:
+    """Unite each key's ``spans``. With both ends sorted apart, a gap lies where a first exceeds the stop before it."""
+    ends = covered.select("key", F.sort_array("spans.first").alias("firsts"), F.sort_array("spans.stop").alias("stops"))
+    firsts = F.filter("firsts", lambda first, number: ~(first <= F.get("stops", number - 1)).eqNullSafe(True))
+    stops = F.filter("stops", lambda stop, number: ~(stop >= F.get("firsts", number + 1)).eqNullSafe(True))
+    return ends.select("key", F.arrays_zip(firsts, stops).cast(SPANS).alias("spans"))
 
-def _shared_excerpts(texts: DataFrame, min_bytes: int, anchor_bytes: int) -> DataFrame:
+
+def _shared_excerpts(texts: DataFrame, search: _Search, anchor_length: int) -> DataFrame:
     """The excerpts whose anchor occurs more than once. Anchors are counted before any text is moved."""
-    locate = row_function(partial(_locate_excerpts, min_bytes=min_bytes, anchor_bytes=anchor_bytes), EXCERPTS)
+    locate = row_function(partial(_locate_excerpts, search=search, anchor_length=anchor_length), EXCERPTS)
     located = stored(texts.select("key", F.col("n_rows").alias("copies"), locate("content").alias("excerpts")))
     places = located.select("key", "copies", F.inline("excerpts"))
     anchors = places.groupBy("anchor").agg(F.sum(F.col("copies") + F.col("recurs").cast("long")).alias("n_rows"))
     shared = join_summary(places, checkpoint(anchors.where("n_rows > 1")), "anchor")
-    wanted = shared.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("first", "size", "anchor"))).alias("wanted"))
+    listed = F.sort_array(F.collect_set(F.struct("first", "size", "anchor")))
+    wanted = checkpoint(shared.groupBy("key").agg(listed.alias("wanted")))
     excerpts = map_records(
-        texts.select("key", "n_rows", _packed("content")).join(wanted, "key"),
-        _copy_excerpts,
+        having_keys(texts, wanted.select("key")).select("key", "n_rows", _packed("content")).join(wanted, "key"),
+        partial(_copy_excerpts, search=search),
         "key binary, copies long, offset int, anchor long, content binary",
     )
     return excerpts.withColumn("digest", _digest("content"))
 
 
-def _sort_buckets(excerpts: DataFrame, settings: RepeatSettings) -> DataFrame:
+def _sort_buckets(excerpts: DataFrame, search: _Search) -> DataFrame:
     by_anchor = excerpts.repartition("anchor").sortWithinPartitions("anchor")
     return map_records(
         by_anchor.select("anchor", "digest", "content", "n_rows"),
-        partial(_find_repeats, settings=settings),
-        f"digest binary, n_rows long, spans {SPANS}",
+        partial(_find_repeats, search=search),
+        f"digest binary, spans {SPANS}",
     )
 
 
-def _locate_excerpts(content: bytes, min_bytes: int, anchor_bytes: int) -> list[tuple]:
+def _byte_symbols(content: bytes) -> np.ndarray:
+    return np.frombuffer(content, np.uint8)
+
+
+def _word_symbols(content: bytes) -> np.ndarray:
+    return word_hashes(content).astype(np.uint32)
+
+
+def _locate_excerpts(content: bytes, search: _Search, anchor_length: int) -> list[tuple]:
     """Position, size and anchor of a text's excerpts, and whether the anchor ``recurs`` within the excerpt itself."""
-    choices = min_bytes - anchor_bytes + 1
-    found = []
-    for base in range(0, len(content) - min_bytes + 1, HASHED_WINDOWS):
-        piece = content[base : base + HASHED_WINDOWS + min_bytes - 1]
-        hashes = prefix_free.rolling_hashes(piece, anchor_bytes).view(np.int64)
+    symbols, choices, found = search.transcribe(content), search.window - anchor_length + 1, []
+    for base in range(0, len(symbols) - search.window + 1, HASHED_WINDOWS):
+        piece = symbols[base : base + HASHED_WINDOWS + search.window - 1]
+        hashes = prefix_free.rolling_hashes(piece, anchor_length).view(np.int64)
         anchors = _sliding_minimum(hashes, choices)
         heads = np.flatnonzero(run_heads(anchors)).tolist()
         for head, end in zip(heads, [*heads[1:], len(anchors)]):
             anchor = anchors[head]
             recurs = np.count_nonzero(hashes[head : end + choices - 1] == anchor) > 1
             for first in range(head, end, MAX_EXCERPT_WINDOWS):
-                size = min(end - first, MAX_EXCERPT_WINDOWS) + min_bytes - 1
+                size = min(end - first, MAX_EXCERPT_WINDOWS) + search.window - 1
                 found.append((base + first, size, int(anchor), bool(recurs)))
     return found
 
@@ -164,35 +225,36 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _copy_excerpts(texts: Iterator[tuple]) -> Iterator[tuple]:
+def _copy_excerpts(texts: Iterator[tuple], search: _Search) -> Iterator[tuple]:
     for key, copies, packed, wanted in texts:
-        content = zstandard.decompress(packed)
+        symbols = search.transcribe(zstandard.decompress(packed))
         for first, size, anchor in map(dict.values, wanted):
-            yield key, copies, first, anchor, content[first : first + size]
+            yield key, copies, first, anchor, symbols[first : first + size].tobytes()
 
 
-def _find_repeats(excerpts: Iterator[tuple], settings: RepeatSettings) -> Iterator[tuple]:
+def _find_repeats(excerpts: Iterator[tuple], search: _Search) -> Iterator[tuple]:
     """Fill buckets with whole anchors and give the covered spans of each excerpt that has any."""
     anchors = (list(group) for _, group in groupby(excerpts, itemgetter(0)))
     for bucket in gather(anchors, lambda group: sum(len(content) for _, _, content, _ in group), BUCKET_BYTES):
         _, digests, contents, copies = zip(*chain.from_iterable(bucket))
-        for number, spans in groupby(_bucket_spans(contents, np.array(copies), settings), itemgetter(0)):
-            yield digests[number], copies[number], [span[1:] for span in spans]
+        for number, spans in groupby(_bucket_spans(contents, np.array(copies), search), itemgetter(0)):
+            yield digests[number], [span[1:] for span in spans]
 
 
-def _bucket_spans(contents: tuple[bytes, ...], copies: np.ndarray, settings: RepeatSettings) -> Iterator[tuple]:
-    """The number of the excerpt, the first byte and the stop of each covered span in a bucket."""
-    # A byte between the excerpts, which no window includes, keeps their spans from touching.
-    joined = b"\0".join(contents)
-    offsets = offsets_of([len(content) + 1 for content in contents])
-    counts = np.diff(offsets) - settings.min_bytes
+def _bucket_spans(contents: tuple[bytes, ...], copies: np.ndarray, search: _Search) -> Iterator[tuple]:
+    """The number of the excerpt, the first symbol and the stop of each covered span in a bucket."""
+    # A symbol between the excerpts, which no window includes, keeps their spans from touching.
+    gap = search.symbol_type(0).tobytes()
+    joined = np.frombuffer(gap.join(contents), search.symbol_type)
+    offsets = offsets_of([len(content) // len(gap) + 1 for content in contents])
+    counts = np.diff(offsets) - search.window
     windows = expand_ranges(offsets[:-1], counts)
 
-    parsed = prefix_free.parse(joined, settings.trigger_bytes, settings.trigger_modulus)
-    matched = prefix_free.repeated_suffixes(joined, prefix_free.corpus_order(parsed, windows), settings.min_bytes)
+    parsed = prefix_free.parse(joined, search.trigger_length, search.trigger_modulus)
+    matched = prefix_free.repeated_suffixes(joined, prefix_free.corpus_order(parsed, windows), search.window)
     repeated = np.concatenate([matched, windows[np.repeat(copies > 1, counts)]])
 
-    firsts, stops = merge_spans(repeated, repeated + settings.min_bytes)
+    firsts, stops = merge_spans(repeated, repeated + search.window)
     owners = np.searchsorted(offsets, firsts, side="right") - 1
     return zip(owners.tolist(), (firsts - offsets[owners]).tolist(), (stops - offsets[owners]).tolist())
 

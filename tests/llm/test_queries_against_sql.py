@@ -11,6 +11,9 @@ from tests.support import assert_rows
 
 NAMES = sorted(path.stem for path in queries.SQL_FOLDER.glob("*.sql"))
 
+# Further columns, which the operator's own tests hold to brute force.
+BEYOND_SQL = {"repeat_removal": ["n_passage_words", "has_repeats", "text"]}
+
 
 @pytest.fixture(scope="module")
 def odd_dir(tmp_path_factory):
@@ -43,5 +46,5 @@ def test_query_matches_its_statement(spark, request, tables, name):
         for table in ("documents", "benchmark"):
             database.register(table, pq.read_table(f"{folder}/{table}.parquet"))
         wanted = database.sql(queries.sql_for(name))
-        assert result.columns == wanted.columns
-        assert_rows(result, wanted.fetchall())
+        assert result.columns == wanted.columns + BEYOND_SQL.get(name, [])
+        assert_rows(result.select(*wanted.columns), wanted.fetchall())

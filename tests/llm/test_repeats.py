@@ -21,10 +21,12 @@ def assert_exact(result, texts, length):
 
 def test_the_sample_corpus(spark, data_dir):
     documents = read_rows(data_dir, "documents")
-    wanted = []
-    for row, (spans, kept) in zip(documents, brute_force.repeat_removal([row["text"] for row in documents], 400)):
+    texts, wanted = [row["text"] for row in documents], []
+    found = zip(documents, brute_force.repeat_removal(texts, 400), brute_force.passage_words(texts, 51))
+    for row, (spans, kept), n_words in found:
         size = len(row["text"].encode())
-        wanted.append((row["doc_id"], size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()))
+        removal = (row["doc_id"], size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        wanted.append((*removal, n_words, bool(spans or n_words), kept.decode(errors="replace")))
     assert_rows(repeat_removal(spark, data_dir), wanted)
 
 
@@ -39,6 +41,16 @@ def test_borders_overlaps_and_odd_texts(spark):
     assert_clutter_survives(result)
 
 
+def test_passages_of_short_words_are_reported_although_they_stay(spark):
+    passage, shorter = prose(51, 1, vocabulary=90), prose(50, 2, vocabulary=90)
+    texts = [None, "", f"a {shorter} b", f"c {shorter} d", passage.replace(" ", "\n"), "e " * 52, "f " * 51]
+    texts += [f"{prose(30, seed)} {passage} {prose(30, -seed)}x" for seed in range(3, 40)]
+    result = remove_repeats(corpus(spark, texts), RepeatSettings(min_words=51, max_excerpts=8))
+    wanted = brute_force.passage_words(texts, 51)
+    assert wanted[:8] == [0, 0, 0, 0, 51, 52, 0, 51]
+    assert_rows(result.select("doc_id", "n_removed", "n_passage_words"), [(at, 0, n) for at, n in enumerate(wanted)])
+
+
 def test_crowded_anchors_are_split_down_to_whole_windows(spark, monkeypatch):
     draw, largest, sort_buckets = random.Random(0), [], repeats._sort_buckets
 
