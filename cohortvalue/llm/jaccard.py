@@ -130,8 +130,8 @@ class JaccardJoin:
         its size. Only sets that share a tree with a crowd and stay outside it must meet all of it.
         """
         rooted = checkpoint(_with_root(self.classes, self._roots()))
-        leaders = checkpoint(rooted.groupBy("root").agg(F.min("id").alias("component_id"), F.count("*").alias("n_rows")))
-        led = join_summary(rooted.withColumnRenamed("n_rows", "n_copies"), leaders, "root")
+        leaders = rooted.groupBy("root").agg(F.min("id").alias("component_id"), F.count("*").alias("n_rows"))
+        led = join_summary(rooted.withColumnRenamed("n_rows", "n_copies"), checkpoint(leaders), "root")
         summary = checkpoint(led.select("digest", "component_id", F.col("n_copies").alias("n_rows")))
         return unboxed(join_summary(self.rows, summary, "digest"), "n_shingles", "component_id")
 
