@@ -35,6 +35,11 @@ def from_feature_array(rows: DataFrame, name: str) -> DataFrame:
     return rows.withColumn(name, array_to_vector("features"))
 
 
+def from_feature_vector(rows: DataFrame, name: str) -> DataFrame:
+    """The ``Vectorizer`` for rows that have their vector already, as ``features``."""
+    return rows.withColumn(name, F.col("features"))
+
+
 @dataclass(frozen=True)
 class Ensemble:
     """Fitted trees that turn feature vectors into class probabilities.

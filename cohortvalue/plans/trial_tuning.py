@@ -12,7 +12,7 @@ from cohortvalue.errors import InputError
 from cohortvalue.functions import labels
 from cohortvalue.functions.dates import DateLike, as_dates, date_range, days_before, draw_dates
 from cohortvalue.functions.frames import constant_table, keep_columns, named, one_row_each, stack
-from cohortvalue.models.ensemble import Ensemble
+from cohortvalue.models.ensemble import Ensemble, from_feature_vector
 from cohortvalue.models.grid_search import LEDGER_FOLDER, FitLedger, Scorer, content_digest, score_candidates
 from cohortvalue.models.learners import BoostedTrees, Learner, grid, variations
 from cohortvalue.models.trial import TRIAL_LEARNER, TrialModel
@@ -208,14 +208,14 @@ class _EncodedDay:
         )
         totals = trial_values.conversion_totals(training)
         valued = trial_values.with_conversion_value(rows.where("NOT is_train"), totals)
-        held_out = checkpoint(encoder.compact(valued, "eur_proceeds_d8", "conversion_value"))
+        held_out = checkpoint(encoder.with_vector(valued).select("eur_proceeds_d8", "conversion_value", "features"))
         return cls(encoder, compact, [sizes["unconverted"], sizes["converted"]], held_out)
 
     def fit(self, learner: Learner) -> Scorer:
         trees = Ensemble.fit(self.training, self.class_sizes, learner, self.encoder.assemble)
 
         def score(n_trees: int) -> DataFrame:
-            scored = trees.first_trees(n_trees).predict(self.held_out, vectorize=self.encoder.assemble)
+            scored = trees.first_trees(n_trees).predict(self.held_out, vectorize=from_feature_vector)
             return trial_values.value_trials(scored.withColumn("conversion_probability", F.col("probabilities")[1]))
 
         return score
