@@ -172,10 +172,13 @@ def model_family_screening(spark: SparkSession, data_dir: str, n_folds: int = 1)
     return model_selection.compare_families(signups, model_selection.SCREENING_FAMILIES, TimeFolds(n_folds)).result
 
 
-def model_family_halving(spark: SparkSession, data_dir: str, n_folds: int = 1) -> DataFrame:
-    """All 27 settings of both tree families, narrowed down by successive halving, with what each rung dropped."""
-    signups, factor = Inputs(spark, data_dir).signups(), model_selection.HALVING_FACTOR
-    comparison = model_selection.compare_families(signups, folds=TimeFolds(n_folds), halving_factor=factor)
+def model_family_halving(spark: SparkSession, data_dir: str, n_folds: int = 1, n_splits: int = 1) -> DataFrame:
+    """All 27 settings of both tree families, narrowed down by successive halving, with what each rung dropped.
+
+    By default they are judged on one held-out third of one drawn time fold.
+    """
+    signups, folds, factor = Inputs(spark, data_dir).signups(), TimeFolds(n_folds), model_selection.HALVING_FACTOR
+    comparison = model_selection.compare_families(signups, folds=folds, halving_factor=factor, n_splits=n_splits)
     return model_selection.rung_results(comparison)
 
 
