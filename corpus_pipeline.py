@@ -1,7 +1,7 @@
 """Turns raw documents into balanced training shards: filter, deduplicate, decontaminate, mix and shard.
 
 A stage takes the session, the documents that the stage before it kept, and the folder of input tables. All but the last
-return the columns that they were given.
+return the columns that they were given, whatever their names; the last replaces any called ``shard`` or ``slot``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,23 +14,33 @@ from cohortvalue.llm.quality import assess_quality
 from cohortvalue.llm.queries import SOURCE_WEIGHTS, TRAINING_MIX, read_table
 from cohortvalue.llm.sharding import assign_shards
 from cohortvalue.llm.simhash import group_near_duplicates, with_fingerprints
+from cohortvalue.operators.joins import balanced_join
+from cohortvalue.operators.ordering import repeat_rows
+from cohortvalue.runtime import checkpoint
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, as null and empty ones are, or that repeat themselves."""
+    """Drop documents that are too short, as null and empty ones are, or that repeat themselves.
+
+    A very long text is judged whole. Repeated rows all stay or all go, and an empty table stays empty.
+    """
     return unboxed(assess_quality(_beside(docs, "text")).where("kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, which has the smallest id, of each group of copies, repeated rows and near copies."""
+    """Keep one row, which has the smallest id, of each group of copies, repeated rows and near copies.
+
+    Null and empty texts form one group. A very long text is fingerprinted whole, and an empty table stays empty.
+    """
     fingerprinted = with_fingerprints(_beside(docs, "doc_id", "text")).drop("text")
     return unboxed(group_near_duplicates(fingerprinted).where("is_representative"))
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut benchmark passages out of the documents that have any, and leave all others, null included, as they are.
+    """Cut benchmark passages out of the documents that have any, and leave all others, null or empty too, as they are.
 
-    A cut document goes altogether if no word is left, or if the cut has brought another passage's words together.
+    A cut document goes altogether if no word is left, or if the cut has brought another passage's words together. A
+    very long text is searched whole. Repeated rows are cut alike, and an empty table stays empty.
     """
     benchmark = read_table(spark, sf_dir, "benchmark")
     found = decontaminate(_beside(docs, "text"), benchmark).where("NOT contaminated OR n_hit < n_words")
@@ -39,14 +49,30 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document once per epoch that takes it, cut to the words taken. One without words is never taken."""
+    """Give each document once per epoch that takes it, cut to the words taken. A null or empty text is never taken.
+
+    A null source is a source of its own. A very long text spans many blocks and may be taken in part. Repeated rows are
+    separate documents, and an empty table stays empty.
+    """
     mixture = mix_sources(docs, word_count("text"), SOURCE_WEIGHTS, TRAINING_MIX)
     return _with_new_text(mixture.excerpts())
 
 
 def assign_training_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add the ``shard`` and ``slot`` of every row, repeats included; the 16 shards differ by at most one row."""
-    return unboxed(assign_shards(boxed(docs), key="row.text", doc_id="row.doc_id"), "shard", "slot")
+    """Add the ``shard`` and ``slot`` of every row; the 16 shards differ by at most one row.
+
+    Repeated rows, such as a document's two epochs, are numbered and take their own places on the ring, so that a
+    trainer meets them side by side only by chance. A null, empty or very long text is a row like any other, and an
+    empty table stays empty.
+    """
+    row, place = F.col("row"), F.xxhash64("doc_id", "text")
+    digest = F.sha2(F.to_json(row.withField("text", F.xxhash64(row["text"]))), 256)
+    rows = boxed(docs, place=place).withColumn("digest", digest)
+    copies = repeat_rows(checkpoint(rows.groupBy("digest", "place").count()), "count", "copy")
+    keyed = checkpoint(copies.select("digest", F.xxhash64("place", "copy").alias("key")))
+    sharded = assign_shards(keyed, key="key", doc_id="digest")
+    distinct = rows.select("digest", "row").dropDuplicates(["digest"])
+    return unboxed(balanced_join(checkpoint(sharded), distinct, ["digest"]), "shard", "slot")
 
 
 STAGES = [
