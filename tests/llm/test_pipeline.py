@@ -1,6 +1,7 @@
 """The corpus pipeline, stage by stage and as a whole."""
 
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 
@@ -85,6 +86,25 @@ def test_every_row_of_the_mix_gets_a_shard_and_a_whole_run_agrees(spark, after,
     assert len(loads) == 16 and max(loads.values()) - min(loads.values()) <= 1
 
 
+def test_copies_of_a_row_are_neighbours_only_by_chance(spark, folder):
+    once = corpus(spark, [prose(5, seed) for seed in range(400)])
+    rows = corpus_pipeline.assign_training_shards(spark, once.union(once), folder).collect()
+    order = sorted((row.shard, row.slot, row.doc_id) for row in rows)
+    assert [place[:2] for place in order] == [(shard, slot) for shard in range(16) for slot in range(50)]
+    assert sum(first[2] == second[2] for first, second in pairwise(order)) < 8
+
+
+@pytest.mark.parametrize(("stage", "n_left"), list(zip(dict(corpus_pipeline.STAGES).values(), (2, 2, 4, None, 4))))
+def test_stages_take_empty_and_very_long_texts_in_repeated_rows(spark, folder, stage, n_left):
+    long = prose(250_000, 106)
+    once = corpus(spark, ["", long])
+    left = [row.text for row in stage(spark, once.union(once), folder).collect()]
+    if n_left is None:
+        assert sum(len(text.split()) for text in left) == 750_000
+    else:
+        assert len(left) == n_left and long in left and set(left) <= {"", long}
+
+
 @pytest.mark.parametrize("name", [name for name, _ in corpus_pipeline.STAGES[:-1]])
 def test_stages_return_the_columns_that_they_get(after, name):
     assert after[name].dtypes == after["input"].dtypes
