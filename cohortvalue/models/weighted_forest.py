@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortvalue.functions.frames import constant_array
-from cohortvalue.runtime import concurrently, new_folder
+from cohortvalue.runtime import new_folder
+from cohortvalue.sources.folders import rename
 
 
 def class_weights(class_sizes: Sequence[int]) -> list[float]:
@@ -42,17 +43,10 @@ def _with_true_priors(
     """A fitted forest cannot be changed, but a saved one is a Parquet table with a row per node."""
     weighted, plain = new_folder(spark, "weighted-forest"), new_folder(spark, "forest")
     forest.write().session(spark).save(weighted)
-
-    def correct_nodes() -> None:
-        counts = F.zip_with("nodeData.impurityStats", constant_array(weights, "double"), F.try_divide)
-        node = F.col("nodeData").withField("impurityStats", counts)
-        node = node.withField("prediction", F.array_position(counts, F.array_max(counts)) - 1.0)
-        spark.read.parquet(f"{weighted}/data").withColumn("nodeData", node).write.parquet(f"{plain}/data")
-
-    concurrently(
-        spark,
-        correct_nodes,
-        lambda: spark.read.parquet(f"{weighted}/treesMetadata").write.parquet(f"{plain}/treesMetadata"),
-        lambda: spark.read.text(f"{weighted}/metadata").write.text(f"{plain}/metadata"),
-    )
+    counts = F.zip_with("nodeData.impurityStats", constant_array(weights, "double"), F.try_divide)
+    node = F.col("nodeData").withField("impurityStats", counts)
+    node = node.withField("prediction", F.array_position(counts, F.array_max(counts)) - 1.0)
+    spark.read.parquet(f"{weighted}/data").withColumn("nodeData", node).write.parquet(f"{plain}/data")
+    for unchanged in ("metadata", "treesMetadata"):
+        rename(spark, f"{weighted}/{unchanged}", f"{plain}/{unchanged}")
     return RandomForestClassificationModel.read().session(spark).load(plain)

@@ -126,7 +126,7 @@ def number_categories(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     if measured.is_small:
         feature = Window.partitionBy(*keys)
         position = F.row_number().over(feature.orderBy("category")) - 1
-        numbered = measured.table.withColumns({"places_before": position, "mode": mode.over(feature)})
+        numbered = measured.table.coalesce(1).withColumns({"places_before": position, "mode": mode.over(feature)})
     else:
         ranges = measured.table.repartitionByRange(task_count(counts.sparkSession), *keys, "category")
         ranges = checkpoint(ranges.withColumns({"range": F.spark_partition_id(), "places": F.lit(1)}))
@@ -281,7 +281,8 @@ def _fit_categories(training: DataFrame, spec: FeatureSpec) -> tuple[list[Row],
     if not spec.categorical:
         return [], Lookup(constant_table(training.sparkSession, [], _VOCABULARY), is_small=True)
     vocabulary = Lookup.of(category_vocabulary(training, spec.categorical, spec.missing_category))
-    return category_summary(vocabulary.table).collect(), vocabulary
+    entries = vocabulary.table.coalesce(1) if vocabulary.is_small else vocabulary.table
+    return category_summary(entries).collect(), vocabulary
 
 
 def _field(name: str, within: str | None) -> Column:
