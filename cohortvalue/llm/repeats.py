@@ -28,13 +28,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortvalue.functions.numeric import or_zero
-from cohortvalue.llm.frames import boxed, having_keys, join_summary, stored, unboxed, utf8
+from cohortvalue.llm.frames import HOT_KEY_ROWS, boxed, having_keys, join_summary, stored, unboxed, utf8
 from cohortvalue.llm.kernels import prefix_free
 from cohortvalue.llm.kernels.arrays import expand_ranges, merge_spans, offsets_of, run_heads, without_spans
 from cohortvalue.llm.kernels.words import word_hashes
 from cohortvalue.llm.tasks import gather, map_records, row_function
 from cohortvalue.operators.joins import Lookup, balanced_join
-from cohortvalue.runtime import checkpoint, map_concurrently
+from cohortvalue.runtime import checkpoint
 
 HASHED_WINDOWS = 2**17
 MAX_EXCERPT_WINDOWS = 1024
@@ -108,17 +108,16 @@ def remove_repeats(
     key = _digest(F.concat(utf8(F.xxhash64(doc_id).cast("string")), F.lit(b":"), content))
     rows = boxed(documents, key=key, content=content)
     texts = rows.select("key", "content", F.lit(1).cast("long").alias("n_rows"))
-    searches = [_Search.for_bytes(settings), *([_Search.for_words(settings)] if settings.min_words else [])]
 
     def cover(search: _Search) -> DataFrame:
-        return _covered_spans(texts.where(F.length("content") >= search.window), search, max(1, search.window // 4))
+        long_enough = texts.where(F.length("content") >= search.window)
+        return checkpoint(_covered_spans(long_enough, search, max(1, search.window // 4)))
 
-    covered, *passages = map_concurrently(documents.sparkSession, cover, searches)
     packed = rows.select(F.col("row").dropFields(text).alias("row"), "key", _packed("content"))
-    joined, counted = packed.join(covered, "key", "left"), []
-    if passages:
+    joined, counted = packed.join(cover(_Search.for_bytes(settings)), "key", "left"), []
+    if settings.min_words:
         n_words = F.expr("aggregate(spans, 0L, (so_far, span) -> so_far + span.stop - span.first) AS n_words")
-        joined = joined.join(passages[0].select("key", n_words), "key", "left")
+        joined = joined.join(cover(_Search.for_words(settings)).select("key", n_words), "key", "left")
         counted = [or_zero("n_words").alias("n_passage_words")]
     cut = row_function(_cut, f"n_bytes long, n_removed long, spans {SPANS}, kept_bytes binary")
     results = joined.withColumn("cut", cut("packed", "spans")).select("row", "cut.*", *counted)
@@ -137,27 +136,27 @@ def _packed(content: str) -> Column:
 def _covered_spans(texts: DataFrame, search: _Search, anchor_length: int) -> DataFrame:
     """The repeated ``spans`` of those of the texts (``key``, ``content``, ``n_rows`` copies) that have any."""
     excerpts = stored(_shared_excerpts(texts, search, anchor_length))
-    variety = excerpts.groupBy("anchor").agg(F.count_distinct("digest").alias("variety"))
-    crowded = Lookup.of(variety.where(F.col("variety") > search.max_excerpts))
-    marked = crowded.attach(excerpts, ["anchor"])
-
-    def distinct(condition: Column) -> DataFrame:
-        return marked.where(condition).groupBy("anchor", "digest", "content").agg(F.sum("copies").alias("n_rows"))
-
-    if anchor_length == search.window or crowded.table.isEmpty():
-        found = _sort_buckets(distinct(F.lit(True)), search)
+    if anchor_length == search.window or not (crowded := _crowded_anchors(excerpts, search.max_excerpts)):
+        found = _sort_buckets(_by_anchor(excerpts), search)
     else:
-        longer = search.window - (search.window - anchor_length) // 8
-        again = stored(distinct(F.isnotnull("variety")).select(F.col("digest").alias("key"), "content", "n_rows"))
-        found = _sort_buckets(distinct(F.isnull("variety")), search).unionByName(
-            _covered_spans(again, search.in_excerpts(), longer).withColumnRenamed("key", "digest")
-        )
-    placed = balanced_join(excerpts.select("key", "offset", "digest"), checkpoint(found), ["digest"])
+        marked, longer = crowded.attach(excerpts, ["anchor"]), search.window - (search.window - anchor_length) // 8
+        again = marked.where("variety IS NOT NULL").groupBy(F.col("digest").alias("key"), "content")
+        again = _covered_spans(stored(again.agg(F.sum("copies").alias("n_rows"))), search.in_excerpts(), longer)
+        found = _sort_buckets(_by_anchor(marked.where("variety IS NULL")), search).union(again)
+    places = excerpts.select("key", "offset", "digest")
+    placed = balanced_join(places, checkpoint(found), ["digest"], pairs_per_tile=HOT_KEY_ROWS)
     shifted = F.struct(*((F.col(end) + F.col("offset")).alias(end) for end in ("first", "stop")))
     spans = placed.select("key", "offset", F.inline("spans"))
     return _merged(spans.groupBy("key").agg(F.collect_set(shifted).alias("spans")))
 
 
+def _crowded_anchors(excerpts: DataFrame, max_excerpts: int) -> Lookup | None:
+    """The anchors whose ``variety`` of excerpts is too great for one task, if there are any."""
+    variety = excerpts.groupBy("anchor").agg(F.count_distinct("digest").alias("variety"))
+    crowded = Lookup.of(variety.where(F.col("variety") > max_excerpts))
+    return None if crowded.table.isEmpty() else crowded
+
+
 def _merged(covered: DataFrame) -> DataFrame:
     """Unite each key's ``spans``. With both ends sorted apart, a gap lies where a first exceeds the stop before it."""
     ends = covered.select("key", F.sort_array("spans.first").alias("firsts"), F.sort_array("spans.stop").alias("stops"))
@@ -183,13 +182,20 @@ def _shared_excerpts(texts: DataFrame, search: _Search, anchor_length: int) -> D
     return excerpts.withColumn("digest", _digest("content"))
 
 
+def _by_anchor(excerpts: DataFrame) -> DataFrame:
+    """The distinct excerpts of uncrowded anchors, one anchor after another, and whether each ``has_copies``.
+
+    Copies are counted by their digests alone, so that the content is shuffled only once.
+    """
+    copied = excerpts.groupBy("anchor", "digest").agg(F.sum("copies").alias("n_rows")).where("n_rows > 1")
+    copied = copied.groupBy("anchor").agg(F.collect_list("digest").alias("copied"))
+    listed = excerpts.groupBy("anchor").agg(F.collect_set(F.struct("digest", "content")).alias("excerpts"))
+    unfolded = listed.join(copied, "anchor", "left").select("anchor", "copied", F.inline("excerpts"))
+    return unfolded.selectExpr("anchor", "digest", "content", "array_contains(copied, digest) IS TRUE AS has_copies")
+
+
 def _sort_buckets(excerpts: DataFrame, search: _Search) -> DataFrame:
-    by_anchor = excerpts.repartition("anchor").sortWithinPartitions("anchor")
-    return map_records(
-        by_anchor.select("anchor", "digest", "content", "n_rows"),
-        partial(_find_repeats, search=search),
-        f"digest binary, spans {SPANS}",
-    )
+    return map_records(excerpts, partial(_find_repeats, search=search), f"digest binary, spans {SPANS}")
 
 
 def _byte_symbols(content: bytes) -> np.ndarray:
@@ -201,19 +207,21 @@ def _word_symbols(content: bytes) -> np.ndarray:
 
 
 def _locate_excerpts(content: bytes, search: _Search, anchor_length: int) -> list[tuple]:
-    """Position, size and anchor of a text's excerpts, and whether the anchor ``recurs`` within the excerpt itself."""
+    """Position, size and anchor of a text's excerpts, and whether the anchor ``recurs`` in the same stretch of text."""
     symbols, choices, found = search.transcribe(content), search.window - anchor_length + 1, []
     for base in range(0, len(symbols) - search.window + 1, HASHED_WINDOWS):
         piece = symbols[base : base + HASHED_WINDOWS + search.window - 1]
         hashes = prefix_free.rolling_hashes(piece, anchor_length).view(np.int64)
         anchors = _sliding_minimum(hashes, choices)
-        heads = np.flatnonzero(run_heads(anchors)).tolist()
-        for head, end in zip(heads, [*heads[1:], len(anchors)]):
-            anchor = anchors[head]
-            recurs = np.count_nonzero(hashes[head : end + choices - 1] == anchor) > 1
-            for first in range(head, end, MAX_EXCERPT_WINDOWS):
-                size = min(end - first, MAX_EXCERPT_WINDOWS) + search.window - 1
-                found.append((base + first, size, int(anchor), bool(recurs)))
+        heads = np.flatnonzero(run_heads(anchors))
+        anchors, ends = anchors[heads], [*heads[1:].tolist(), len(anchors)]
+        hashes = np.sort(hashes)
+        recurring = hashes.searchsorted(anchors, "right") - hashes.searchsorted(anchors) > 1
+        found += [
+            (base + first, min(end - first, MAX_EXCERPT_WINDOWS) + search.window - 1, anchor, recurs)
+            for head, end, anchor, recurs in zip(heads.tolist(), ends, anchors.tolist(), recurring.tolist())
+            for first in range(head, end, MAX_EXCERPT_WINDOWS)
+        ]
     return found
 
 
@@ -236,12 +244,12 @@ def _find_repeats(excerpts: Iterator[tuple], search: _Search) -> Iterator[tuple]
     """Fill buckets with whole anchors and give the covered spans of each excerpt that has any."""
     anchors = (list(group) for _, group in groupby(excerpts, itemgetter(0)))
     for bucket in gather(anchors, lambda group: sum(len(content) for _, _, content, _ in group), BUCKET_BYTES):
-        _, digests, contents, copies = zip(*chain.from_iterable(bucket))
-        for number, spans in groupby(_bucket_spans(contents, np.array(copies), search), itemgetter(0)):
+        _, digests, contents, has_copies = zip(*chain.from_iterable(bucket))
+        for number, spans in groupby(_bucket_spans(contents, np.array(has_copies), search), itemgetter(0)):
             yield digests[number], [span[1:] for span in spans]
 
 
-def _bucket_spans(contents: tuple[bytes, ...], copies: np.ndarray, search: _Search) -> Iterator[tuple]:
+def _bucket_spans(contents: tuple[bytes, ...], has_copies: np.ndarray, search: _Search) -> Iterator[tuple]:
     """The number of the excerpt, the first symbol and the stop of each covered span in a bucket."""
     # A symbol between the excerpts, which no window includes, keeps their spans from touching.
     gap = search.symbol_type(0).tobytes()
@@ -252,7 +260,7 @@ def _bucket_spans(contents: tuple[bytes, ...], copies: np.ndarray, search: _Sear
 
     parsed = prefix_free.parse(joined, search.trigger_length, search.trigger_modulus)
     matched = prefix_free.repeated_suffixes(joined, prefix_free.corpus_order(parsed, windows), search.window)
-    repeated = np.concatenate([matched, windows[np.repeat(copies > 1, counts)]])
+    repeated = np.concatenate([matched, windows[np.repeat(has_copies, counts)]])
 
     firsts, stops = merge_spans(repeated, repeated + search.window)
     owners = np.searchsorted(offsets, firsts, side="right") - 1
