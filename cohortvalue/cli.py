@@ -7,7 +7,7 @@ from dataclasses import replace
 from datetime import date
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from cohortvalue.errors import InputError
 from cohortvalue.functions.dates import as_date, days_before
@@ -115,10 +115,14 @@ def _backfill_report(inputs: Inputs, output: Warehouse, options: Options) -> Out
     return backfill.run_backfill_report(inputs.signups(), inputs.products(), output, *dates, _settings(options))
 
 
+def _publish_latest(inputs: Inputs, output: Warehouse, options: Options) -> Outcome:
+    """Publish the newest run of each date from the stored predictions, and report how reruns moved the forecasts."""
+    return publishing.publish_latest_runs(_stored_predictions(inputs, output, options), output)
+
+
 def _rollup(inputs: Inputs, output: Warehouse, options: Options) -> Outcome:
     """Rebuild the ad-group reporting table from the stored predictions."""
-    stored = output.table(options.from_table).read() if options.from_table else inputs.predictions()
-    return publishing.refresh_rollup(stored, output)
+    return publishing.refresh_rollup(_stored_predictions(inputs, output, options), output)
 
 
 def _evaluate(inputs: Inputs, output: Warehouse, options: Options) -> Outcome:
@@ -181,6 +185,7 @@ JOBS: dict[str, tuple[Job, Sequence[str]]] = {
     "backtest": (_backtest, ("--date", *_MODEL_OPTIONS)),
     "backfill": (_backfill, (*_DATE_OPTIONS, *_MODEL_OPTIONS)),
     "backfill-report": (_backfill_report, (*_DATE_OPTIONS, "--step-days", *_MODEL_OPTIONS)),
+    "publish-latest": (_publish_latest, ("--from-table",)),
     "rollup": (_rollup, ("--from-table",)),
     "evaluate": (_evaluate, ("--report", "--from-table")),
     "evaluate-backfill": (_evaluate_backfill, (*_DATE_OPTIONS, *_MODEL_OPTIONS)),
@@ -231,6 +236,10 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _stored_predictions(inputs: Inputs, output: Warehouse, options: Options) -> DataFrame:
+    return output.table(options.from_table).read() if options.from_table else inputs.predictions()
+
+
 def _settings(options: Options) -> ModelSettings:
     return ModelSettings(
         options.window_days,

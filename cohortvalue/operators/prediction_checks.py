@@ -81,3 +81,16 @@ def run_summary(predictions: DataFrame) -> DataFrame:
     }
     run_number = F.dense_rank().over(Window.partitionBy("inference_date").orderBy("predicted_at"))
     return predictions.groupBy(*keys).agg(*named(statistics)).select(*keys, run_number.alias("run_number"), *statistics)
+
+
+def revisions(changes: DataFrame) -> DataFrame:
+    """What each ``publication`` did to each date that it brought in, from the changes of a table with one run per date.
+
+    Beside the run's rows and summed forecasts stand the run that it replaced and the differences from that, which are
+    null when a date first appears.
+    """
+    amounts = {"n_rows": F.count("*"), **{expected(horizon): total(expected(horizon)) for horizon in HORIZONS}}
+    runs = changes.groupBy("publication", "inference_date", "predicted_at").agg(*named(amounts))
+    by_date = Window.partitionBy("inference_date").orderBy("publication")
+    differences = {f"{name}_change": F.col(name) - F.lag(name).over(by_date) for name in amounts}
+    return runs.withColumns({"replaced_run_at": F.lag("predicted_at").over(by_date), **differences})

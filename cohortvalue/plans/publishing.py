@@ -11,16 +11,18 @@ from cohortvalue.columns import ADGROUP_DAY, FORECASTS, HORIZONS, MEASURES, SPEN
 from cohortvalue.functions.frames import named
 from cohortvalue.functions.numeric import total
 from cohortvalue.operators import rollup
-from cohortvalue.operators.prediction_checks import calibration
+from cohortvalue.operators.prediction_checks import calibration, revisions
 from cohortvalue.operators.profiling import null_audit
 from cohortvalue.reporting import Outcome, publish_reports
 from cohortvalue.runtime import checkpoint
 from cohortvalue.sources.csv_files import CsvFiles, to_day
+from cohortvalue.sources.prediction_tables import LatestPredictions
 from cohortvalue.sources.warehouse import Warehouse, time_column, utc_now
 
 logger = logging.getLogger(__name__)
 
 ROLLUP_TABLE = "adgroup_rollup"
+LATEST_TABLE = "latest_predictions"
 QUARANTINE_TABLE = "quarantined_records"
 
 # The columns to read from prediction files for ingest_files and for calibrate_files.
@@ -42,6 +44,17 @@ def refresh_rollup(predictions: DataFrame, warehouse: Warehouse) -> Outcome:
     return Outcome(table.read(totals.schema), publish_reports({"Missing ratios": audit}, warehouse))
 
 
+def publish_latest_runs(predictions: DataFrame, warehouse: Warehouse) -> Outcome:
+    """Merge runs, a quarter at a time, into the table in which a rerun replaces its date.
+
+    The result is that table's audit trail: each date that a publication added or replaced, and how its forecasts moved.
+    """
+    latest = LatestPredictions.within(warehouse, LATEST_TABLE)
+    for _, runs in quarterly_deliveries(predictions):
+        latest.merge(runs)
+    return Outcome(revisions(latest.table.read_changes(predictions.schema)))
+
+
 def export_by_date(predictions: DataFrame, warehouse: Warehouse) -> Outcome:
     """Write one CSV export per inference date, replacing that date's earlier export.
 

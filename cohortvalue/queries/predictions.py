@@ -89,13 +89,18 @@ def predictions_append_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def predictions_replace_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all runs into a table in which a rerun replaces its day, and read that table."""
     predictions = Inputs(spark, data_dir).predictions()
-    latest = LatestPredictions.within(Warehouse.scratch(spark), "latest_predictions")
+    latest = LatestPredictions.within(Warehouse.scratch(spark), publishing.LATEST_TABLE)
     for _, runs in publishing.quarterly_deliveries(predictions):
         latest.merge(runs)
     identity = ("inference_date", "predicted_at", "user_id", "user_type", "adgroup_id")
     return latest.read(predictions.schema).select(*identity, "eur_proceeds_d8", *FORECASTS)
 
 
+def forecast_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish all runs quarter by quarter, and show from the table's versions how reruns moved published forecasts."""
+    return publishing.publish_latest_runs(Inputs(spark, data_dir).predictions(), Warehouse.scratch(spark)).result
+
+
 def csv_folder_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exported prediction files of any header layout as one typed table, less records with unreadable dates."""
     files = Inputs(spark, data_dir).prediction_files(publishing.INGESTED_COLUMNS)

@@ -54,7 +54,11 @@ class PredictionHistory:
 
 @dataclass(frozen=True)
 class LatestPredictions:
-    """A table that holds one run per date: the one with the greatest ``predicted_at``."""
+    """A table that holds one run per date: the one with the greatest ``predicted_at``.
+
+    Each merge is one publication, so a reader sees all of its dates or none, and never a date without rows. There must
+    be one writer at a time. ``table.restore`` takes a bad run back.
+    """
 
     table: Table
 
@@ -75,8 +79,10 @@ class LatestPredictions:
             .where(F.col("stored_at").isNull() | (F.col("newest_at") > F.col("stored_at")))
             .select("inference_date", F.col("newest_at").alias("predicted_at"))
         )
-        newer = winners.attach(predictions, ["inference_date", "predicted_at"], how="inner")
-        self.table.replace_partitions(newer)
+        if not winners.table.isEmpty():
+            self.table.update(lambda: winners.attach(predictions, ["inference_date", "predicted_at"], how="inner"))
+        else:
+            self.table.sync_catalog()
 
     def read(self, schema: StructType | None = None) -> DataFrame:
         """The newest run of every date."""

@@ -1,19 +1,23 @@
 """Tables that are replaced atomically, as a whole or some partitions at a time, in files and in the catalog.
 
 Each change is a version in the sense of ``versions``. It holds the partitions that it wrote, and a snapshot that says
-which version holds each of the table's others. A reader resolves one marker and so sees one whole state.
+which version holds each of the table's others. A reader resolves one marker and so sees one whole state. Earlier states
+stay readable, so they can be compared, and one can be brought back without copying a row.
 """
 
 import json
 import zlib
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
+from itertools import chain, pairwise
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortvalue.functions.frames import constant_table, partitioned_writer, sql_text
+from cohortvalue.operators.joins import Lookup
 from cohortvalue.sources import folders
 from cohortvalue.sources.versions import VERSION_COLUMN, VersionedFolder, version_in
 
@@ -38,7 +42,12 @@ class Snapshot:
     def current(cls, table: VersionedFolder) -> "Snapshot | None":
         """The published state; None if there is none."""
         folder = table.current_folder()
-        return folder and cls(**json.loads(folders.first_line(table.spark, f"{folder}/{SNAPSHOT_FILE}")))
+        return folder and cls.of(table, version_in(folder))
+
+    @classmethod
+    def of(cls, table: VersionedFolder, version: str) -> "Snapshot":
+        """The state that a version published."""
+        return cls(**json.loads(folders.first_line(table.spark, f"{table.folder_of(version)}/{SNAPSHOT_FILE}")))
 
     @classmethod
     def publish(
@@ -57,7 +66,14 @@ class Snapshot:
                 inner = ((name, entry) for name in names for entry in folders.list_names(table.spark, folder + name))
                 names = [f"{name}/{entry}" for name, entry in inner if entry.startswith(f"{key}=")]
             snapshot = cls(version, rows.schema.toNullable().toDDL(), {**kept, **dict.fromkeys(names, version)}, label)
-            folders.write_text(table.spark, f"{folder}/{SNAPSHOT_FILE}", json.dumps(asdict(snapshot)))
+            snapshot._save(table)
+        return snapshot
+
+    def publish_again(self, table: VersionedFolder) -> "Snapshot":
+        """Make this state the current one again, by a version that has no rows of its own."""
+        with table.publishing() as folder:
+            snapshot = replace(self, version=version_in(folder))
+            snapshot._save(table)
         return snapshot
 
     def read(
@@ -70,9 +86,7 @@ class Snapshot:
             for name, version in self.partitions.items()
             if wanted is None or _values_in(name)[0] in wanted
         ]
-        if not paths:
-            return constant_table(table.spark, [], schema)
-        return table.spark.read.schema(schema).option("basePath", table.path).parquet(*paths).select(*schema.names)
+        return _scan(table, paths, schema)
 
     def register(self, table: VersionedFolder, name: str, partition_by: Sequence[str]) -> None:
         """Make the catalog's ``name`` show this state.
@@ -90,20 +104,54 @@ class Snapshot:
         if added := " ".join(partition_spec(dict(zip(keys, values))) for values in held):
             spark.sql(f"ALTER TABLE {files} ADD IF NOT EXISTS {added}")
 
-        place = ", ".join(f"coalesce(string({key}), '')" for key in keys)
-        places = ("/".join(value or "" for value in values) for values in held)
+        places = (_place(version, partition) for partition, version in self.partitions.items())
         columns = ", ".join(f"`{column}`" for column in StructType.fromDDL(self.columns).names)
         spark.sql(
             f"{'ALTER' if spark.catalog.tableExists(name) else 'CREATE'} VIEW {name} AS SELECT {columns} FROM {files} "
-            f"WHERE concat_ws('/', {place}) IN ({', '.join(map(sql_text, places)) or 'NULL'})"
+            f"WHERE {_place_of_row(partition_by)} IN ({', '.join(map(sql_text, places)) or 'NULL'})"
         )
 
+    def _save(self, table: VersionedFolder) -> None:
+        folders.write_text(table.spark, f"{table.folder_of(self.version)}/{SNAPSHOT_FILE}", json.dumps(asdict(self)))
+
+
+def read_changes(table: VersionedFolder, partition_by: Sequence[str], schema: StructType, since: int = 0) -> DataFrame:
+    """The partitions that each ``publication`` after the first ``since`` brought in, all from one scan."""
+    states = (Snapshot.of(table, version).partitions for version in table.published()[max(since - 1, 0) :])
+    changes = [
+        (number, version, partition)
+        for number, (before, after) in enumerate(pairwise(states if since else chain([{}], states)), since + 1)
+        for partition, version in after.items() - before.items()
+    ]
+    paths = sorted({table.folder_of(version) + partition for _, version, partition in changes})
+    rows = _scan(table, paths, StructType(list(schema)).add(VERSION_COLUMN, "string"))
+    places = [(_place(version, partition), number) for number, version, partition in changes]
+    numbers = Lookup.of(constant_table(table.spark, places, "_place string, publication int"))
+    placed = rows.withColumn("_place", F.expr(_place_of_row(partition_by)))
+    return numbers.attach(placed, ["_place"], "inner").select("publication", *schema.names)
+
 
 def partition_spec(values: Mapping[str, str | None]) -> str:
     """The SQL clause that names a partition."""
     return f"PARTITION ({', '.join(f'{key} = {sql_text(value)}' for key, value in values.items())})"
 
 
+def _scan(table: VersionedFolder, paths: Sequence[str], schema: StructType) -> DataFrame:
+    if not paths:
+        return constant_table(table.spark, [], schema)
+    return table.spark.read.schema(schema).option("basePath", table.path).parquet(*paths).select(*schema.names)
+
+
+def _place(version: str, partition: str) -> str:
+    return "/".join(value or "" for value in (version, *_values_in(partition)))
+
+
+def _place_of_row(partition_by: Sequence[str]) -> str:
+    """SQL for the ``_place`` that a row was read from."""
+    levels = ", ".join(f"coalesce(string({key}), '')" for key in (VERSION_COLUMN, *partition_by))
+    return f"concat_ws('/', {levels})"
+
+
 def _values_in(partition: str) -> list[str | None]:
     texts = (unquote(level.partition("=")[2]) for level in partition.split("/")[1:])
     return [None if text == NULL_PARTITION else text for text in texts]

@@ -36,6 +36,12 @@ class VersionedFolder:
         _, version = self._newest_commit()
         return version and self.folder_of(version)
 
+    def published(self) -> list[str]:
+        """The versions that were published, oldest first."""
+        commits = f"{self.path}/_commits"
+        shelves = (f"{commits}/{shelf}" for shelf in folders.list_names(self.spark, commits))
+        return [marker.split("-")[1] for shelf in shelves for marker in folders.list_names(self.spark, shelf)]
+
     def folder_of(self, version: str) -> str:
         """Where a version lies. It is named like a partition, so that one scan can combine parts of several."""
         return f"{self.path}/{VERSION_COLUMN}={version}"

@@ -12,8 +12,8 @@ from cohortvalue.errors import InputError
 from cohortvalue.functions.frames import constant_table, partitioned_writer
 from cohortvalue.runtime import new_folder
 from cohortvalue.sources import folders
-from cohortvalue.sources.snapshots import Snapshot, partition_spec
-from cohortvalue.sources.versions import VersionedFolder
+from cohortvalue.sources.snapshots import Snapshot, partition_spec, read_changes
+from cohortvalue.sources.versions import VERSION_COLUMN, VersionedFolder
 
 # Standard CSV: inner quotes are doubled, backslashes and outer spaces are ordinary text, times keep microseconds.
 CSV_DIALECT = {
@@ -46,7 +46,8 @@ class Table:
     """A Parquet table in a folder, also registered in the catalog when it has a ``catalog_name``.
 
     A table either grows in place, by ``append`` and ``replace_partitions``, and is then a plain Parquet folder. Or it
-    is published in versions, by ``replace`` and ``update``, and must be read through this class or the catalog.
+    is published in versions, by ``replace`` and ``update``, and must be read through this class or the catalog. Its
+    publications are numbered from 1, and each stays readable until its files are expired.
     """
 
     spark: SparkSession
@@ -58,12 +59,16 @@ class Table:
         """Read the table. Given a ``schema``, a table that is absent or has no files yet reads as empty."""
         if snapshot := self.snapshot():
             return snapshot.read(self._versions, schema)
+        # Rows that were written in place remain the table until a first publication is complete.
+        paths = self._plain_paths() if self._versions.is_started() else [self.path]
+        reader = self.spark.read.option("basePath", self.path)
         if schema is None:
-            self._require_plain("Nothing has been published yet as")
-            return self.spark.read.parquet(self.path)
-        if self._versions.is_started() or not folders.path_exists(self.spark, self.path):
+            if not paths:
+                raise InputError(f"Nothing has been published yet as {self.path}.")
+            return reader.parquet(*paths)
+        if not paths or not folders.path_exists(self.spark, self.path):
             return constant_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(self.path).select(*schema.names)
+        return reader.schema(schema).parquet(*paths).select(*schema.names)
 
     def read_partitions(self, values: Iterable[date], schema: StructType) -> DataFrame:
         """Read the given values of the first partition column, without listing the rest of the table."""
@@ -79,6 +84,25 @@ class Table:
         """The state that was last published, if any was."""
         return Snapshot.current(self._versions)
 
+    def count_publications(self) -> int:
+        """How often the table was published, which is the number of its current state."""
+        return len(self._versions.published())
+
+    def read_as_of(self, publication: int, schema: StructType | None = None) -> DataFrame:
+        """The table as one publication left it."""
+        return self._snapshot_of(publication).read(self._versions, schema)
+
+    def read_changes(self, schema: StructType, since: int = 0) -> DataFrame:
+        """The rows of the partitions that each ``publication`` after number ``since`` added, replaced or brought back.
+
+        Partitions that a publication left alone are not read for it, and those that it dropped have no rows to show.
+        """
+        return read_changes(self._versions, self.partition_by, schema, since)
+
+    def restore(self, publication: int) -> None:
+        """Undo everything after one publication. No row is copied, and the undone states stay readable."""
+        self._show(self._snapshot_of(publication).publish_again(self._versions))
+
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table, creating it if absent.
 
@@ -86,17 +110,24 @@ class Table:
         """
         self._show(Snapshot.publish(self._versions, rows, self.partition_by, kept={}))
 
-    def update(self, partitions: Callable[[], DataFrame], label: str) -> None:
+    def update(self, partitions: Callable[[], DataFrame], label: str | None = None) -> None:
         """Replace the partitions that occur in the rows from ``partitions``, all at one stroke, and keep the others.
 
         If the last change had the same ``label``, it is not made again, so a stopped update can simply be repeated.
         """
         snapshot = self.snapshot()
-        if not snapshot or snapshot.label != label:
+        if not snapshot and self._plain_paths():
+            raise InputError(f"{self.path} was written in place. Publish it whole with replace before updating it.")
+        if not snapshot or label is None or snapshot.label != label:
             kept = snapshot.partitions if snapshot else {}
             snapshot = Snapshot.publish(self._versions, partitions(), self.partition_by, kept, label)
         self._show(snapshot)
 
+    def sync_catalog(self) -> None:
+        """Make the catalog show the last publication, in case its writer stopped just before doing so."""
+        if snapshot := self.snapshot():
+            self._show(snapshot)
+
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``, creating the table if absent."""
         self._require_plain("Rows cannot be added in place to the published table")
@@ -118,6 +149,17 @@ class Table:
     def _versions(self) -> VersionedFolder:
         return VersionedFolder(self.spark, self.path)
 
+    def _snapshot_of(self, publication: int) -> Snapshot:
+        versions = self._versions.published()
+        if not 1 <= publication <= len(versions):
+            raise InputError(f"{self.path} has no publication {publication}; there are {len(versions)}.")
+        return Snapshot.of(self._versions, versions[publication - 1])
+
+    def _plain_paths(self) -> list[str]:
+        """The files and partitions that were written in place."""
+        names = folders.list_names(self.spark, self.path)
+        return [f"{self.path}/{name}" for name in names if not name.startswith(("_", ".", f"{VERSION_COLUMN}="))]
+
     def _require_plain(self, complaint: str) -> None:
         if self._versions.is_started():
             raise InputError(f"{complaint} {self.path}.")

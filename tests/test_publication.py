@@ -1,5 +1,7 @@
 """A published table is whole, old or new, wherever its writer stops. The stops are staged for the test."""
 
+from contextlib import contextmanager
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -7,9 +9,10 @@ import pytest
 from cohortvalue.errors import InputError
 from cohortvalue.functions.frames import constant_table
 from cohortvalue.sources import folders, snapshots, versions
+from cohortvalue.sources.prediction_tables import LatestPredictions
 from cohortvalue.sources.versions import VersionedFolder
 from cohortvalue.sources.warehouse import Warehouse
-from tests.support import assert_rows
+from tests.support import DAY, assert_rows, days_ago
 
 COLUMNS = "part string, amount int"
 OLD, NEW = [("a", 1), ("b/c=%", 2), (None, 3)], [("a", 10), ("d", 40)]
@@ -35,12 +38,10 @@ def files_in(table):
     return {(path, path.stat().st_mtime_ns) for path in Path(table.path).rglob("*") if path.is_file()}
 
 
-@pytest.mark.parametrize("step", STEPS)
-@pytest.mark.parametrize("is_update", [False, True], ids=["replace", "update"])
-def test_a_stop_at_any_step_leaves_a_whole_table(spark, catalogued, monkeypatch, step, is_update):
-    table, (owner, name, fatal_call, *are_new) = catalogued.table("totals", ["part"]), STEPS[step]
-    table.replace(constant_table(spark, OLD, COLUMNS))
-    earlier_reader, before, calls, real = table.read(), files_in(table), [], getattr(owner, name)
+@contextmanager
+def stopped_after(step):
+    owner, name, fatal_call, *_ = STEPS[step]
+    calls, real = [], getattr(owner, name)
 
     def stop(*arguments):
         calls.append(arguments)
@@ -48,12 +49,23 @@ def test_a_stop_at_any_step_leaves_a_whole_table(spark, catalogued, monkeypatch,
             raise OSError("stopped")
         return real(*arguments)
 
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(owner, name, stop)
+        yield
+
+
+@pytest.mark.parametrize("step", STEPS)
+@pytest.mark.parametrize("is_update", [False, True], ids=["replace", "update"])
+def test_a_stop_at_any_step_leaves_a_whole_table(spark, catalogued, step, is_update):
+    table, are_new = catalogued.table("totals", ["part"]), STEPS[step][-2:]
+    table.replace(constant_table(spark, OLD, COLUMNS))
+    earlier_reader, before = table.read(), files_in(table)
+
     def publish():
         rows = constant_table(spark, NEW, COLUMNS)
         return table.update(lambda: rows, "second") if is_update else table.replace(rows)
 
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
-        patch.setattr(owner, name, stop)
+    with stopped_after(step):
         publish()
     wanted = NEW + OLD[1:] * is_update
     for reader, is_new in zip((table.read(), spark.table(table.catalog_name)), are_new):
@@ -66,6 +78,65 @@ def test_a_stop_at_any_step_leaves_a_whole_table(spark, catalogued, monkeypatch,
     assert before < files_in(table)
 
 
+@pytest.mark.parametrize("step", STEPS)
+def test_a_stopped_merge_of_reruns_shows_all_its_dates_or_none(spark, catalogued, step):
+    columns, latest = "inference_date date, predicted_at timestamp_ntz", LatestPredictions.within(catalogued, "latest")
+    first, rerun = ([(day, datetime(2025, 1, 2, hour)) for day in (days_ago(1), DAY)] for hour in (1, 2))
+    latest.merge(constant_table(spark, first, columns))
+    before = files_in(latest.table)
+    with stopped_after(step):
+        latest.merge(constant_table(spark, rerun, columns))
+    for reader, is_new in zip((latest.read(), spark.table(latest.table.catalog_name)), STEPS[step][-2:]):
+        assert_rows(reader, rerun if is_new else first)
+
+    latest.merge(constant_table(spark, rerun, columns))
+    assert_rows(spark.table(latest.table.catalog_name), rerun)
+    assert latest.table.count_publications() == 2 and before < files_in(latest.table)
+
+
+@pytest.mark.parametrize("partition_by", [[], ["part"]])
+def test_an_earlier_state_can_be_read_and_restored_without_copying(spark, catalogued, partition_by):
+    table = catalogued.table("totals", partition_by)
+    for rows in (OLD, NEW):
+        table.replace(constant_table(spark, rows, COLUMNS))
+    table.restore(1)
+    assert_rows(spark.table(table.catalog_name), OLD)
+    assert set(table.read().inputFiles()) == set(table.read_as_of(1).inputFiles())
+    for publication, rows in enumerate((OLD, NEW, OLD), 1):
+        assert_rows(table.read_as_of(publication), rows)
+    for absent in (0, 4):
+        with pytest.raises(InputError, match=f"no publication {absent}"):
+            table.restore(absent)
+
+
+def test_changes_hold_just_the_partitions_that_each_publication_brought_in(spark, warehouse):
+    table, old = warehouse.table("totals", ["part"]), constant_table(spark, OLD, COLUMNS)
+    assert table.read_changes(old.schema).isEmpty()
+    table.replace(old)
+    with stopped_after("snapshot written"):
+        table.update(lambda: old)
+    table.update(lambda: constant_table(spark, NEW, COLUMNS))
+    table.restore(1)
+    changes = [(publication, *row) for publication, rows in enumerate((OLD, NEW, OLD[:1]), 1) for row in rows]
+    for since in range(5):
+        assert_rows(table.read_changes(old.schema, since), [row for row in changes if row[0] > since])
+    assert len(table.read_changes(old.schema, since=2).inputFiles()) == 1
+
+
+@pytest.mark.parametrize("partition_by", [[], ["part"]])
+def test_a_plain_table_keeps_its_rows_until_its_first_publication_is_complete(spark, warehouse, partition_by):
+    table, new = warehouse.table("totals", partition_by), constant_table(spark, NEW, COLUMNS)
+    table.append(constant_table(spark, OLD, COLUMNS))
+    with pytest.raises(InputError, match="written in place"):
+        table.update(lambda: new)
+    with stopped_after("snapshot written"):
+        table.replace(new)
+    for reader in (table.read().select(*new.columns), table.read(new.schema)):
+        assert_rows(reader, OLD)
+    table.replace(table.read(new.schema))
+    assert_rows(table.read_as_of(1), OLD)
+
+
 def test_an_unfinished_first_version_is_not_read(spark, warehouse):
     table, rows = warehouse.table("totals"), constant_table(spark, OLD, COLUMNS)
     with pytest.raises(OSError), VersionedFolder(spark, table.path).publishing() as folder:
