@@ -89,7 +89,9 @@ def spanning_links(distinct: DataFrame, max_distance: int, cell_size: int = CELL
 
     sparse = signed.join(hot_keys(crowded, "signature"), "signature", "left_anti")
     sparse = sparse.join(crowded, "signature", "left_anti")
-    matches = sparse.join(sparse.withColumnRenamed("fingerprint", "linked"), "signature").where("fingerprint < linked")
+    # Both sides are renamed, since only sides with the very same plan share one shuffle.
+    ours, theirs = (sparse.withColumnRenamed("fingerprint", side) for side in ("ours", "theirs"))
+    matches = ours.join(theirs, "signature").where("ours < theirs").toDF("signature", "fingerprint", "linked")
     differing = F.expr("fingerprint ^ linked")
     is_reporter = F.pmod("signature", F.lit(BITS)) == _reporting_wildcard(differing, segments)
     pairs = matches.where((F.bit_count(differing) <= max_distance) & is_reporter).drop("signature")

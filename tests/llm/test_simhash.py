@@ -1,6 +1,7 @@
 """SimHash groups against comparing all pairs."""
 
 import random
+import re
 from itertools import combinations, pairwise
 
 import pytest
@@ -10,6 +11,7 @@ from cohortvalue.functions.frames import constant_table
 from cohortvalue.llm.components import connected_components
 from cohortvalue.llm.queries import near_duplicate_groups
 from cohortvalue.llm.simhash import group_near_duplicates, spanning_links, with_fingerprints
+from cohortvalue.runtime import checkpoint
 from tests.llm import brute_force
 from tests.llm.support import assert_clutter_survives, cluttered, corpus, prose, read_rows
 from tests.support import assert_rows
@@ -59,6 +61,17 @@ def test_a_crowd_and_a_chain_are_grouped_without_listing_their_pairs(spark):
     assert spanning_links(rows.select("fingerprint").distinct(), 4).count() < n_pairs / 5
 
 
+def test_both_sides_of_the_join_share_one_shuffle_of_signatures(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        links = spanning_links(checkpoint(spark.range(500).selectExpr("nullif(xxhash64(id), 0) AS fingerprint")), 4)
+        links.collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    plan = links._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert re.search(r"ReusedExchange \[signature#\w+, (ours|theirs)#\d+L\]", plan)
+
+
 def test_components_of_a_path_a_star_and_broken_links(spark):
     path = random.Random(2).sample(range(100, 130), 30)
     links = [*pairwise(path), *((5000, leaf) for leaf in range(1000, 2000)), (7, 8), (8, 7)]
