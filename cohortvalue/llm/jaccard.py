@@ -15,7 +15,7 @@ Hosts and cells only decide where sets meet, and cannot change the result. Shing
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
+from functools import cached_property, partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from cohortvalue.errors import InputError
 from cohortvalue.functions.frames import named
-from cohortvalue.functions.numeric import clip, hashed_choice
+from cohortvalue.functions.numeric import clip, hashed_choice, or_zero
 from cohortvalue.llm.components import connected_components
 from cohortvalue.llm.frames import boxed, having_keys, join_summary, stored, unboxed, utf8
 from cohortvalue.llm.kernels.count_tree import CountTree
@@ -62,7 +62,7 @@ class JoinSettings:
 
 @dataclass(frozen=True)
 class JaccardJoin:
-    """Documents made ready for the join. Ask for their ``groups``, or for every one of their ``links``.
+    """Documents made ready for the join. Ask for their ``groups``, their ``link_counts`` or all their ``links``.
 
     Words lie between ASCII white space, with A-Z in lower case. A text with fewer words than a shingle is one shingle.
     A null or wordless text has the empty set and links with nothing, not even another. Repeated rows are copies of each
@@ -113,9 +113,7 @@ class JaccardJoin:
         ``members`` says which rows each class stands for. The links among many near copies grow with the square of
         their number; ``groups`` does without them.
         """
-        alone = self.guests.withColumn("root", F.col("node"))
-        trees = self._trees().withColumns({"main_root": F.lit(None).cast("long"), "n_main": F.lit(0)})
-        found = checkpoint(self._search(self._tiles(alone, trees), every_link=True).distinct())
+        found = self._class_links
         for end in ("node", "other"):
             degrees = found.groupBy(end).agg(F.count("*").alias("n_rows"))
             ids = degrees.join(self.classes.select(F.col("node").alias(end), F.col("id").alias(f"{end}_id")), end)
@@ -123,6 +121,20 @@ class JaccardJoin:
         ends = F.array_sort(F.array("node_id", "other_id"))
         return found.select(ends[0].alias("class_id"), ends[1].alias("linked_id"), "similarity")
 
+    def link_counts(self) -> DataFrame:
+        """Each row with ``n_shingles``, its ``class_id``, and ``n_links``: how many other rows it links with.
+
+        Copies are counted by their classes and never paired, so their number costs nothing.
+        """
+        links = self._class_links
+        both_ways = links.select("node", "other").union(links.select("other", "node"))
+        degrees = both_ways.groupBy("other").agg(F.count("*").alias("n_rows"))
+        sizes = checkpoint(degrees.join(self.classes.selectExpr("node AS other", "n_rows AS n_copies"), "other"))
+        reached = join_summary(both_ways, sizes, "other").groupBy("node").agg(F.sum("n_copies").alias("n_similar"))
+        counts = {"class_id": F.col("id"), "n_links": F.col("n_rows") - 1 + or_zero("n_similar")}
+        summary = checkpoint(self.classes.join(reached, "node", "left").select("digest", "n_rows", *named(counts)))
+        return unboxed(join_summary(self.rows, summary, "digest"), "n_shingles", *counts)
+
     def groups(self) -> DataFrame:
         """Each row with ``n_shingles`` and ``component_id``, the smallest id that it reaches by links, or its own.
 
@@ -135,6 +147,12 @@ class JaccardJoin:
         summary = checkpoint(led.select("digest", "component_id", F.col("n_copies").alias("n_rows")))
         return unboxed(join_summary(self.rows, summary, "digest"), "n_shingles", "component_id")
 
+    @cached_property
+    def _class_links(self) -> DataFrame:
+        alone = self.guests.withColumn("root", F.col("node"))
+        trees = self._trees().withColumns({"main_root": F.lit(None).cast("long"), "n_main": F.lit(0)})
+        return checkpoint(self._search(self._tiles(alone, trees), every_link=True).distinct())
+
     def _trees(self) -> DataFrame:
         return checkpoint(self.guests.groupBy("host").agg(*named(_tree_size())))
 

@@ -1,6 +1,7 @@
 """The Jaccard join against comparing all pairs of sets."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 
 import numpy as np
@@ -80,6 +81,16 @@ def test_crowds_chains_and_strays_in_tiny_cells_lose_no_link(spark):
     assert_rows(join.members().select("doc_id", "class_id", "n_copies"), classes)
 
 
+def test_link_counts_take_in_copies_and_near_copies(spark):
+    texts = [edited(prose(100, 8), seed % 4, seed) for seed in range(12) for _ in range(1 + seed % 3)]
+    texts += [prose(100, 8)] * 300 + [prose(100, 9), None, None, ""]
+    links = brute_force.jaccard_links([brute_force.shingles(text, 5) for text in texts], 80)
+    degrees = Counter(number for pair in links for number in pair)
+    counted = JaccardJoin.of(cluttered(corpus(spark, texts), "n_links", "other")).link_counts()
+    assert_rows(counted.select("doc_id", "n_links"), [(number, degrees[number]) for number in range(len(texts))])
+    assert_clutter_survives(counted)
+
+
 def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
     placed, search = [], JaccardJoin._search
 
@@ -98,6 +109,7 @@ def test_ids_may_be_null_and_rows_may_repeat(spark, texts):
     join = JaccardJoin.of(corpus(spark, texts).withColumn("doc_id", F.lit(None).cast("long")))
     assert_rows(join.groups().select("n_shingles", "component_id"), [(int(bool(text)), None) for text in texts])
     assert join.links().isEmpty()
+    assert_rows(join.link_counts().select("n_links"), [(int(bool(text)),) for text in texts])
 
 
 def test_a_similarity_of_zero_is_refused():
