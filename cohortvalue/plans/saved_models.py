@@ -11,7 +11,7 @@ from cohortvalue.errors import InputError
 from cohortvalue.functions.dates import DateLike, as_date, days_before
 from cohortvalue.functions.frames import constant_table, named, one_row_each
 from cohortvalue.functions.numeric import total, without_nan
-from cohortvalue.models.proceeds import ModelSettings, ProceedsModel
+from cohortvalue.models.proceeds import ModelSettings, ProceedsModel, no_predictions
 from cohortvalue.models.stages import SegmentForecastModel, as_pipeline
 from cohortvalue.operators import cohorts
 from cohortvalue.operators.accuracy import r_squared, rmse
@@ -104,8 +104,10 @@ def track_ageing(signups: DataFrame, warehouse: Warehouse, name: str = MODEL_NAM
 
 def _forecast(signups: DataFrame, model: PipelineModel) -> DataFrame:
     forecasters = (stage for stage in model.stages if isinstance(stage, SegmentForecastModel))
-    is_covered = F.col("user_type").isin([stage.getOrDefault(stage.segment) for stage in forecasters])
-    return model.transform(cohorts.with_segment(signups).where(is_covered))
+    segments = [stage.getOrDefault(stage.segment) for stage in forecasters]
+    if not segments:
+        return no_predictions(signups)
+    return model.transform(cohorts.with_segment(signups).where(F.col("user_type").isin(segments)))
 
 
 def _drift(weeks: DataFrame) -> DataFrame:
