@@ -10,6 +10,7 @@ from cohortvalue.sources.folders import list_names, qualified
 WORD = r"[^\x20\x09-\x0D]+"
 HOT_KEY_ROWS = 256
 MAX_HOT_KEYS = 10_000
+MAX_SUMMARY_BYTES = 8 * 2**20
 SHIPPED_GROUP_BYTES = 8 * 2**20
 GROUPS_PER_FILE = 16
 
@@ -94,4 +95,21 @@ def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inne
     of their keys can hold a noticeable share of the rows. Both inputs are read twice, so they should be cheap to read.
     """
     hot = hot_keys(summary, key)
-    return rows.join(hot, key).unionByName(rows.join(hot, key, "left_anti").join(summary, key, how))
+    return rows.join(hot, key).unionByName(shuffled_join(rows.join(hot, key, "left_anti"), summary, key, how))
+
+
+def split_by_summary(rows: DataFrame, summary: Lookup, key: str) -> tuple[DataFrame, DataFrame]:
+    """``join_summary`` with a summary of only some keys, and the rows of all other keys. A small one moves no rows."""
+    if summary.is_small:
+        listed = F.broadcast(summary.table)
+        return rows.join(listed, key), rows.join(listed, key, "left_anti")
+    cool = rows.join(hot_keys(summary.table, key), key, "left_anti")
+    return join_summary(rows, summary.table, key), shuffled_join(cool, summary.table, key, "left_anti")
+
+
+def shuffled_join(left: DataFrame, right: DataFrame, keys: str | list[str], how: str = "inner") -> DataFrame:
+    """A join that broadcasts neither side, for tables that grow with the corpus.
+
+    Spark takes exploded rows to be as few as those they came from, and so would broadcast many times what it allows.
+    """
+    return left.join(right.hint("merge"), keys, how)

@@ -18,9 +18,19 @@ from pyspark.sql import functions as F
 from cohortvalue.errors import InputError
 from cohortvalue.functions.numeric import hashed_choice
 from cohortvalue.llm.components import connected_components
-from cohortvalue.llm.frames import boxed, hot_keys, join_summary, stored, unboxed, utf8
+from cohortvalue.llm.frames import (
+    MAX_SUMMARY_BYTES,
+    boxed,
+    join_summary,
+    shuffled_join,
+    split_by_summary,
+    stored,
+    unboxed,
+    utf8,
+)
 from cohortvalue.llm.kernels.arrays import bounded_slices, expand_ranges
 from cohortvalue.llm.tasks import row_function, small_batches
+from cohortvalue.operators.joins import Lookup
 from cohortvalue.runtime import checkpoint, task_count
 
 BITS = 64
@@ -62,7 +72,7 @@ def group_near_duplicates(
     distinct = checkpoint(rows.groupBy("fingerprint").agg(F.min("member").alias("first"), F.count("*").alias("n_rows")))
 
     roots = connected_components(spanning_links(distinct, max_distance, cell_size))
-    rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    rooted = shuffled_join(distinct, roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     rooted = checkpoint(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
     groups = checkpoint(rooted.groupBy("root").agg(F.min("first").alias("leader"), F.count("*").alias("n_rows")))
     leaders = join_summary(rooted.withColumnRenamed("n_rows", "copies"), groups, "root")
@@ -85,19 +95,18 @@ def spanning_links(distinct: DataFrame, max_distance: int, cell_size: int = CELL
     spread = distinct.select("fingerprint").repartition(task_count(distinct.sparkSession), "fingerprint")
     signed = spread.withColumn("signature", F.explode(_signatures(segments)))
     sizes = signed.groupBy("signature").agg(F.count("*").alias("n_rows"))
-    crowded = checkpoint(sizes.where(F.col("n_rows") > MAX_JOINED_FINGERPRINTS))
+    crowds = Lookup.of(sizes.where(F.col("n_rows") > MAX_JOINED_FINGERPRINTS), MAX_SUMMARY_BYTES)
+    crowded, sparse = split_by_summary(signed, crowds, "signature")
 
-    sparse = signed.join(hot_keys(crowded, "signature"), "signature", "left_anti")
-    sparse = sparse.join(crowded, "signature", "left_anti")
     # Both sides are renamed, since only sides with the very same plan share one shuffle.
     ours, theirs = (sparse.withColumnRenamed("fingerprint", side) for side in ("ours", "theirs"))
-    matches = ours.join(theirs, "signature").where("ours < theirs").toDF("signature", "fingerprint", "linked")
+    matches = shuffled_join(ours, theirs, "signature").where("ours < theirs").toDF("signature", "fingerprint", "linked")
     differing = F.expr("fingerprint ^ linked")
     is_reporter = F.pmod("signature", F.lit(BITS)) == _reporting_wildcard(differing, segments)
     pairs = matches.where((F.bit_count(differing) <= max_distance) & is_reporter).drop("signature")
 
     verify = partial(_verify, segments=segments, max_distance=max_distance)
-    return pairs.union(_tiles(join_summary(signed, crowded, "signature"), cell_size).mapInArrow(verify, LINKS))
+    return pairs.union(_tiles(crowded, cell_size).mapInArrow(verify, LINKS))
 
 
 def _tiles(signed: DataFrame, cell_size: int) -> DataFrame:
@@ -110,7 +119,7 @@ def _tiles(signed: DataFrame, cell_size: int) -> DataFrame:
     left = cells.selectExpr("signature", "cell AS low", "explode(sequence(cell, last)) AS high", "members AS ours")
     right = cells.selectExpr("signature", "explode(sequence(0L, cell)) AS low", "cell AS high", "members AS theirs")
     tasks, tile = task_count(signed.sparkSession), ["signature", "low", "high"]
-    return left.repartition(tasks, *tile).join(right.repartition(tasks, *tile), tile).drop("low", "high")
+    return shuffled_join(left.repartition(tasks, *tile), right.repartition(tasks, *tile), tile).drop("low", "high")
 
 
 def _fingerprint(content: bytes, shingle_words: int, seed: int) -> int:

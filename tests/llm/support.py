@@ -49,6 +49,17 @@ def assert_clutter_survives(result: DataFrame) -> None:
     assert rows and {value for row in rows for value in row} == {"mine"}
 
 
+def broadcast_sides(plan: str) -> list[str]:
+    """The parts of a physical plan that lie below a broadcast."""
+    lines, sides = plan.splitlines(), []
+    depths = [len(line) - len(line.lstrip(" :+-")) for line in lines]
+    for first, line in enumerate(lines):
+        if "BroadcastExchange" in line:
+            stop = next((at for at in range(first + 1, len(lines)) if depths[at] <= depths[first]), len(lines))
+            sides.append("\n".join(lines[first:stop]))
+    return sides
+
+
 def read_rows(folder: str, name: str) -> list[dict]:
     """A sample table as plain rows."""
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()

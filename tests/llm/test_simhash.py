@@ -8,12 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortvalue.functions.frames import constant_table
+from cohortvalue.llm import simhash
 from cohortvalue.llm.components import connected_components
 from cohortvalue.llm.queries import near_duplicate_groups
 from cohortvalue.llm.simhash import group_near_duplicates, spanning_links, with_fingerprints
 from cohortvalue.runtime import checkpoint
 from tests.llm import brute_force
-from tests.llm.support import assert_clutter_survives, cluttered, corpus, prose, read_rows
+from tests.llm.support import assert_clutter_survives, broadcast_sides, cluttered, corpus, prose, read_rows
 from tests.support import assert_rows
 
 
@@ -72,6 +73,19 @@ def test_both_sides_of_the_join_share_one_shuffle_of_signatures(spark):
     assert re.search(r"ReusedExchange \[signature#\w+, (ours|theirs)#\d+L\]", plan)
 
 
+@pytest.mark.parametrize("summary_bytes", [2**20, 0], ids=["few crowds", "too many crowds to broadcast"])
+def test_signatures_are_never_broadcast_however_small_their_source_looks(spark, monkeypatch, summary_bytes):
+    monkeypatch.setattr(simhash, "MAX_SUMMARY_BYTES", summary_bytes)
+    draw = random.Random(3)
+    values = {flipped(5, draw, 2, range(20)) for _ in range(60)} | {draw.getrandbits(64) for _ in range(60)}
+    values |= {flipped(value, draw, 4) for value in values}
+    found = spanning_links(constant_table(spark, [(signed(value),) for value in values], "fingerprint long"), 4)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not [side for side in broadcast_sides(plan) if "Generate" in side]
+    links = [(left % 2**64, right % 2**64) for left, right in found.collect()]
+    assert brute_force.components(values, links) == brute_force.simhash_groups(dict(zip(values, values)), 4)
+
+
 def test_components_of_a_path_a_star_and_broken_links(spark):
     path = random.Random(2).sample(range(100, 130), 30)
     links = [*pairwise(path), *((5000, leaf) for leaf in range(1000, 2000)), (7, 8), (8, 7)]
