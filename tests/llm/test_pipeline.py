@@ -7,8 +7,8 @@ import pytest
 
 import corpus_pipeline
 from cohortvalue.llm.frames import stored
-from tests.llm.support import assert_clutter_survives, benchmark, cluttered, corpus, prose
-from tests.support import assert_rows
+from tests.llm.support import assert_clutter_survives, benchmark, broadcast_sides, cluttered, corpus, prose
+from tests.support import assert_rows, recorded_plans
 
 QUESTION, OTHER_QUESTION = prose(30, 100), prose(12, 101)
 LONG = prose(5000, 102)
@@ -117,3 +117,11 @@ def test_stages_take_rows_of_nulls_and_empty_tables(spark, documents, folder, st
     blank = documents.limit(2).selectExpr(*(f"cast(NULL AS {kind}) AS {name}" for name, kind in documents.dtypes))
     assert len(stage(spark, blank, folder).collect()) == n_left
     assert stage(spark, documents.limit(0), folder).isEmpty()
+
+
+def test_dropping_near_duplicates_broadcasts_neither_documents_nor_signatures(spark, folder):
+    with recorded_plans(spark) as plans:
+        kept = corpus_pipeline.drop_near_duplicates(spark, corpus(spark, CLEAN * 2), folder).collect()
+    assert sorted(row.doc_id for row in kept) == list(range(len(CLEAN)))
+    sides = [side for plan in plans for side in broadcast_sides(plan)]
+    assert sides and not [side for side in sides if "Generate" in side or "FileScan" in side]
