@@ -1,5 +1,7 @@
 """DataFrame helpers shared by the corpus operators."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,10 +49,10 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     return unboxed(rows.select("row", "record.*"), *rows.schema["record"].dataType.names)
 
 
-def stored(rows: DataFrame) -> DataFrame:
+def stored(rows: DataFrame, options: Mapping[str, str | int] | None = None) -> DataFrame:
     """Write ``rows`` into the shared folder and read them back. Unlike a checkpoint, this lets readers skip columns."""
     path = new_folder(rows.sparkSession, "corpus")
-    rows.write.parquet(path, compression="zstd")
+    rows.write.options(**options or {}).parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -32,10 +32,16 @@ SHARD_BYTES = 8 * 2**20
 MAX_SHARD_DOCUMENTS = 8192
 BLOCK_QUERIES = 1024
 
+# A shard is a row of megabytes. Spark holds a Parquet row group of such rows whole, so each shard gets its own.
+SHARD_FILE_OPTIONS = {"parquet.block.row.count.limit": 1, "parquet.column.statistics.enabled": "false"}
+
 
 @dataclass(frozen=True)
 class LexicalIndex:
-    """An inverted index with one row per shard. Write ``shards`` as a table to keep it, and open that with ``of``."""
+    """An inverted index with one row per shard.
+
+    To keep it, write ``shards`` as Parquet with ``SHARD_FILE_OPTIONS``, and open that table with ``of``.
+    """
 
     shards: DataFrame
     n_documents: int
@@ -58,7 +64,7 @@ class LexicalIndex:
             "documents binary, frequencies binary"
         )
         index = partial(_index_shards, layout=to_arrow_schema(layout), shard_bytes=shard_bytes)
-        return cls.of(stored(rows.mapInArrow(index, layout)))
+        return cls.of(stored(rows.mapInArrow(index, layout), SHARD_FILE_OPTIONS))
 
     @classmethod
     def of(cls, shards: DataFrame) -> "LexicalIndex":

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -34,6 +35,13 @@ def test_indexes_can_be_kept_and_combined_and_searched_with_other_settings(spark
     assert_rows(found, brute_force.ranking(list(enumerate(texts)), items, 3, k1=12, b=40))
 
 
+def test_the_shards_of_one_file_can_be_read_one_at_a_time(spark):
+    documents = corpus(spark, [prose(30, seed) for seed in range(40)]).coalesce(1)
+    (file,) = LexicalIndex.build(documents, shard_bytes=700).shards.inputFiles()
+    layout = pq.read_metadata(file)
+    assert layout.num_row_groups == layout.num_rows >= 10
+
+
 def test_most_masks_are_never_evaluated(monkeypatch):
     texts = [f"common {prose(30, seed)} {'rare words here' * (seed % 100 == 7)}".encode() for seed in range(3000)]
     shard, scored, scores = index_texts(texts), [], MaskSearch._scores
