@@ -27,8 +27,18 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortvalue.functions.frames import stack
 from cohortvalue.functions.numeric import or_zero
-from cohortvalue.llm.frames import HOT_KEY_ROWS, boxed, having_keys, join_summary, stored, unboxed, utf8
+from cohortvalue.llm.frames import (
+    HOT_KEY_ROWS,
+    boxed,
+    having_keys,
+    join_summary,
+    split_by_summary,
+    stored,
+    unboxed,
+    utf8,
+)
 from cohortvalue.llm.kernels import prefix_free
 from cohortvalue.llm.kernels.arrays import expand_ranges, merge_spans, offsets_of, run_heads, without_spans
 from cohortvalue.llm.kernels.words import word_hashes
@@ -139,10 +149,11 @@ def _covered_spans(texts: DataFrame, search: _Search, anchor_length: int) -> Dat
     if anchor_length == search.window or not (crowded := _crowded_anchors(excerpts, search.max_excerpts)):
         found = _sort_buckets(_by_anchor(excerpts), search)
     else:
-        marked, longer = crowded.attach(excerpts, ["anchor"]), search.window - (search.window - anchor_length) // 8
-        again = marked.where("variety IS NOT NULL").groupBy(F.col("digest").alias("key"), "content")
+        in_crowds, others = split_by_summary(excerpts, crowded, "anchor")
+        longer = search.window - (search.window - anchor_length) // 8
+        again = in_crowds.groupBy(F.col("digest").alias("key"), "content")
         again = _covered_spans(stored(again.agg(F.sum("copies").alias("n_rows"))), search.in_excerpts(), longer)
-        found = _sort_buckets(_by_anchor(marked.where("variety IS NULL")), search).union(again)
+        found = _sort_buckets(_by_anchor(others), search).union(again)
     places = excerpts.select("key", "offset", "digest")
     placed = balanced_join(places, checkpoint(found), ["digest"], pairs_per_tile=HOT_KEY_ROWS)
     shifted = F.struct(*((F.col(end) + F.col("offset")).alias(end) for end in ("first", "stop")))
@@ -151,8 +162,8 @@ def _covered_spans(texts: DataFrame, search: _Search, anchor_length: int) -> Dat
 
 
 def _crowded_anchors(excerpts: DataFrame, max_excerpts: int) -> Lookup | None:
-    """The anchors whose ``variety`` of excerpts is too great for one task, if there are any."""
-    variety = excerpts.groupBy("anchor").agg(F.count_distinct("digest").alias("variety"))
+    """The anchors whose ``variety`` of excerpts is too great for one task, with their ``n_rows``, if there are any."""
+    variety = excerpts.groupBy("anchor").agg(F.count_distinct("digest").alias("variety"), F.count("*").alias("n_rows"))
     crowded = Lookup.of(variety.where(F.col("variety") > max_excerpts))
     return None if crowded.table.isEmpty() else crowded
 
@@ -185,12 +196,13 @@ def _shared_excerpts(texts: DataFrame, search: _Search, anchor_length: int) -> D
 def _by_anchor(excerpts: DataFrame) -> DataFrame:
     """The distinct excerpts of uncrowded anchors, one anchor after another, and whether each ``has_copies``.
 
-    Copies are counted by their digests alone, so that the content is shuffled only once.
+    Copies are counted by their digests alone, so that the content is shuffled only once and never joined.
     """
     copied = excerpts.groupBy("anchor", "digest").agg(F.sum("copies").alias("n_rows")).where("n_rows > 1")
-    copied = copied.groupBy("anchor").agg(F.collect_list("digest").alias("copied"))
-    listed = excerpts.groupBy("anchor").agg(F.collect_set(F.struct("digest", "content")).alias("excerpts"))
-    unfolded = listed.join(copied, "anchor", "left").select("anchor", "copied", F.inline("excerpts"))
+    contents = excerpts.select("anchor", F.struct("digest", "content").alias("excerpt"))
+    both = stack([contents, copied.select("anchor", F.col("digest").alias("copied"))]).groupBy("anchor")
+    listed = both.agg(F.collect_set("excerpt").alias("excerpts"), F.collect_list("copied").alias("copied"))
+    unfolded = listed.select("anchor", "copied", F.inline("excerpts"))
     return unfolded.selectExpr("anchor", "digest", "content", "array_contains(copied, digest) IS TRUE AS has_copies")
 
 

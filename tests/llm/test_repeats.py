@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from cohortvalue.llm.queries import repeat_removal
 from cohortvalue.llm.repeats import RepeatSettings, remove_repeats
 from tests.llm import brute_force
 from tests.llm.support import assert_clutter_survives, cluttered, corpus, prose, read_rows
-from tests.support import assert_rows
+from tests.support import assert_rows, recorded_plans
 
 
 def assert_exact(result, texts, length):
@@ -69,6 +70,14 @@ def test_crowded_anchors_are_split_down_to_whole_windows(spark, monkeypatch):
     assert len(largest) == 3 and max(largest) <= 3
 
 
+def test_one_crowded_anchor_does_not_send_all_excerpts_through_an_outer_join(spark):
+    texts = [f"{prose(2, seed)} refrain {prose(2, -seed - 50)}" for seed in range(30)] + [prose(9, 99)] * 2
+    with recorded_plans(spark) as plans:
+        result = remove_repeats(corpus(spark, texts), RepeatSettings(8, 3, trigger_modulus=4, max_excerpts=3))
+    assert_exact(result.select("doc_id", "spans", "kept_bytes"), texts, 8)
+    assert not [plan for plan in plans if re.search(r"Join \[anchor#\w+\], \[anchor#\w+\], LeftOuter", plan)]
+
+
 @pytest.mark.parametrize("texts", [[], [prose(90, 1), prose(90, 1), prose(90, 2)]], ids=["empty", "repeated rows"])
 def test_ids_may_be_null_and_rows_may_repeat(spark, texts):
     result = remove_repeats(corpus(spark, texts).withColumn("doc_id", F.lit(None).cast("long")))
