@@ -203,9 +203,18 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job in the session that the launcher has configured, and deliver its reports and result."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("cohortvalue").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"cohortvalue {options.job}").config(map=JOB_SETTINGS).getOrCreate()
+    library = logging.getLogger("cohortvalue")
+    level = library.level
+    library.setLevel(logging.INFO)
+    try:
+        _run_job(options)
+    finally:
+        # At INFO every report is read again for a preview, which the caller's later jobs should not pay for.
+        library.setLevel(level)
 
+
+def _run_job(options: argparse.Namespace) -> None:
+    spark = SparkSession.builder.appName(f"cohortvalue {options.job}").config(map=JOB_SETTINGS).getOrCreate()
     inputs = Inputs(spark, options.input, options.in_catalog)
     try:
         output = Warehouse(spark, options.output, options.database)

@@ -1,5 +1,6 @@
 """The command line."""
 
+import logging
 from pathlib import Path
 
 import pytest
@@ -33,6 +34,13 @@ def test_unusable_arguments_end_with_a_plain_message(inputs, warehouse):
         cli.main(["backfill", inputs.location, warehouse.root, "--first", "2025-01-01"])
 
 
+def test_a_job_leaves_the_log_level_as_it_was(inputs, warehouse, caplog):
+    caplog.set_level(logging.ERROR, "cohortvalue")
+    with pytest.raises(SystemExit):
+        cli.main(["backfill", inputs.location, warehouse.root, "--first", "2025-01-01"])
+    assert logging.getLogger("cohortvalue").level == logging.ERROR
+
+
 def test_a_rollup_of_ones_own_can_be_evaluated_and_the_result_is_stored(spark, inputs, warehouse):
     cli.main(["rollup", inputs.location, warehouse.root])
     cli.main(["evaluate", inputs.location, warehouse.root, "--from-table", publishing.ROLLUP_TABLE])
