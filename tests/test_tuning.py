@@ -190,3 +190,12 @@ def test_family_comparison(inputs):
     assert set(scores[scores.is_best].family) == {scores.groupby("family").f1.mean().idxmax()}
     trained_on = outcome.reports["Training labels before and after outlier removal"].where("stage = 'before'")
     assert_rows(trained_on.select("test_start", "n_rows"), [(fold.test_start, fold.n_train) for fold in layout])
+
+
+def test_deep_forests_keep_each_row_in_its_node_and_stay_the_same(labelled, monkeypatch):
+    (rows, sizes), learner = labelled, RandomForest(3)
+    estimator = learner.estimator()
+    assert estimator.getCacheNodeIds()
+    remembering = chances(Ensemble.fit(rows, sizes, learner), rows)
+    monkeypatch.setattr(RandomForest, "estimator", lambda _: estimator.setCacheNodeIds(False))
+    assert sorted(remembering) == sorted(chances(Ensemble.fit(rows, sizes, learner), rows))
