@@ -6,7 +6,7 @@ import pytest
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 
-from cohortvalue.models import binned_trees, ensemble, histograms
+from cohortvalue.models import binned_trees, ensemble, histograms, splits
 from cohortvalue.models.ensemble import Ensemble
 from cohortvalue.models.learners import BoostedTrees, RandomForest
 
@@ -94,3 +94,23 @@ def test_each_tree_draws_its_share_of_the_rows_anew():
 def test_a_bootstrap_draws_poisson_counts():
     shares = np.bincount(histograms.bootstrap([1], 1_000_001, 0.8)) / 1_000_001
     assert shares[:4] == pytest.approx(np.exp(-0.8) * 0.8 ** np.arange(4) / [1, 1, 2, 6], abs=0.002)
+
+
+@pytest.mark.parametrize("learner", [RandomForest(5, 4, subsample=0.8), BoostedTrees(2, 4, subsample=0.8)])
+def test_counting_only_the_smaller_siblings_gives_the_trees_of_counting_all(spark, monkeypatch, learner):
+    treat_as_large(monkeypatch)
+    (rows, sizes), derived, with_siblings = labelled(spark, 2), [], splits.with_siblings
+    monkeypatch.setattr(splits, "with_siblings", lambda *totals: derived.append(totals) or with_siblings(*totals))
+    subtracted = chances(Ensemble.fit(rows, sizes, learner, assemble), rows)
+    assert len(derived) == learner.n_estimators * 3
+    counts = slice(None) if isinstance(learner, RandomForest) else slice(1)
+    for counted, parents, _ in derived:
+        assert (2 * counted[counts, :, -1].sum(axis=0) <= parents[counts, :, -1].sum(axis=0)).all()
+    for most_cells in (0, 1000):
+        monkeypatch.setattr(binned_trees, "MAX_KEPT_CELLS", most_cells)
+        assert (chances(Ensemble.fit(rows, sizes, learner, assemble), rows) == subtracted).all()
+
+
+def test_totals_are_narrowed_only_without_loss():
+    assert histograms.narrowed(np.array([3.0, 2**24])).dtype == np.float32
+    assert histograms.narrowed(np.array([3.0, 2**24 + 1])).tolist() == [3, 2**24 + 1]
