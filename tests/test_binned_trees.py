@@ -114,3 +114,18 @@ def test_counting_only_the_smaller_siblings_gives_the_trees_of_counting_all(spar
 def test_totals_are_narrowed_only_without_loss():
     assert histograms.narrowed(np.array([3.0, 2**24])).dtype == np.float32
     assert histograms.narrowed(np.array([3.0, 2**24 + 1])).tolist() == [3, 2**24 + 1]
+
+
+def test_boosting_passes_carry_neither_the_plan_of_the_rows_nor_earlier_deep_trees(spark, monkeypatch):
+    treat_as_large(monkeypatch)
+    (rows, sizes), grow, passes = labelled(spark, 2), binned_trees.BinnedTrainer._grow, []
+
+    def watched(trainer, blocks, numbers, count, rule):
+        passes.append((b"SQLExecutionRDD" in blocks.toDebugString(), len(count.keywords["added"])))
+        return grow(trainer, blocks, numbers, count, rule)
+
+    monkeypatch.setattr(binned_trees.BinnedTrainer, "_grow", watched)
+    cached_each_time = chances(Ensemble.fit(rows, sizes, BoostedTrees(3, 4), assemble), rows)
+    assert passes == [(True, 0), (False, 0), (False, 0)]
+    monkeypatch.setattr(binned_trees, "MAX_READDED_DEPTH", 4)
+    assert (chances(Ensemble.fit(rows, sizes, BoostedTrees(3, 4), assemble), rows) == cached_each_time).all()
