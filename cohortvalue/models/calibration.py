@@ -82,7 +82,7 @@ class Calibrator:
 
         def score_fold(fold: int) -> DataFrame:
             is_held, sizes = F.col("fold") == fold, [whole - part for whole, part in zip(class_sizes, held[fold])]
-            trees = Ensemble.fit(training.where(~is_held).drop("fold"), sizes, learner, vectorize)
+            trees = Ensemble.fit(training.where(~is_held).drop("fold"), sizes, learner, vectorize).in_batches()
             return checkpoint(_band_totals(trees.predict(training.where(is_held), vectorize=vectorize), base_class))
 
         bands = stack(map_concurrently(training.sparkSession, score_fold, sorted(held)))

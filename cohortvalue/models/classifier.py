@@ -1,7 +1,7 @@
 """A classifier of raw signups: an encoder, the trees that were trained on its vectors, and perhaps a calibrator."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -48,6 +48,10 @@ class Classifier:
         scored = self.ensemble.predict(rows, output, self.encoder.with_vector)
         return self.calibrator.apply(scored, output) if self.calibrator else scored
 
+    def in_batches(self) -> "Classifier":
+        """The same classifier for whole tables, which may leave the JVM; see ``Ensemble.in_batches``."""
+        return replace(self, ensemble=self.ensemble.in_batches())
+
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the classifier into a new folder."""
         self.ensemble.save(spark, f"{folder}/ensemble")

@@ -1,6 +1,7 @@
 """The late payer model: per horizon, the chance of buying each product times what that product brings."""
 
 from collections.abc import Mapping, Sequence
+from copy import copy
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -67,6 +68,12 @@ class LagPayerModel:
         """The fitted trees of one horizon."""
         return self._fitted()[horizon].classifier.ensemble
 
+    def in_batches(self) -> "LagPayerModel":
+        """The same fitted model for scoring whole tables; see ``Ensemble.in_batches``."""
+        model, fitted = copy(self), self._fitted().items()
+        model._horizons = {horizon: _HorizonModel(own.classes, own.classifier.in_batches()) for horizon, own in fitted}
+        return model
+
     def class_probabilities(self, signups: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
         """One row per signup, ``horizon`` and ``class_name``, with its ``probability``."""
         classes = (_named_chances(self._fitted()[horizon].classes) for horizon in horizons)

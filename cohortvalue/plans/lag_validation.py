@@ -37,7 +37,7 @@ def validate_lag_model(
     rows both losses are null.
     """
     training, test = _late_payers(signups, day, window_days)
-    model = LagPayerModel(learner=learner).fit(*training.values())
+    model = LagPayerModel(learner=learner).fit(*training.values()).in_batches()
     return stack(_class_losses(model, horizon, training[horizon], test[horizon]) for horizon in HORIZONS)
 
 
@@ -51,7 +51,7 @@ def check_calibration(
     """
     training, test = _late_payers(signups, day, settings.window_days, settings.tier_rules)
     model = LagPayerModel(learner=settings.lag_learner, calibration_folds=settings.calibration_folds)
-    model.fit(*training.values())
+    model = model.fit(*training.values()).in_batches()
 
     def score(horizon: int) -> DataFrame:
         outcome = {"horizon": horizon, "bought": labels.purchase_class(horizon) != labels.NO_PURCHASE}
