@@ -1,6 +1,7 @@
 """Backfills: score past days, each with models trained only on what had matured by that day."""
 
 import logging
+from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -141,6 +142,7 @@ class _Runs:
     settings: ModelSettings
     sizes: DataFrame
     segments: dict[date, list[str]]
+    n_scored: Counter[date]
     statistics: Callable[[date], RunStatistics]
 
     @classmethod
@@ -156,16 +158,17 @@ class _Runs:
         sizes = counts.sizes
         if need_both_windows:
             sizes = sizes.withColumn("is_runnable", F.expr("is_runnable AND n_train_d8 > 0 AND n_train_d100 > 0"))
-        segments = {}
+        segments, n_scored = {}, Counter()
         for run in sorted(sizes.where("is_runnable").collect()):
             segments.setdefault(run.inference_date, []).append(run.user_type)
+            n_scored[run.inference_date] += run.n_inference
         statistics = counts.statistics({segment for own in segments.values() for segment in own})
-        return cls(signups, products, settings, sizes, segments, statistics)
+        return cls(signups, products, settings, sizes, segments, n_scored, statistics)
 
     def score(self, day: date) -> DataFrame:
         known = (self.settings, self.segments[day], self.statistics(day))
         model = ProceedsModel.fit(self.signups, self.products, day, *known)
-        return stamp(model.predict(cohorts.cohort(self.signups, day)), day)
+        return stamp(model.predict(cohorts.spread_cohort(self.signups, day, self.n_scored[day])), day)
 
     def nothing(self) -> DataFrame:
         return stamp(no_predictions(self.signups), F.col("report_date"))
