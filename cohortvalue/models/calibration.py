@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cohortvalue.errors import InputError
 from cohortvalue.functions.frames import constant_array, named, stack
 from cohortvalue.functions.numeric import hashed_choice
-from cohortvalue.models.ensemble import Ensemble, Vectorizer, from_feature_array
+from cohortvalue.models.ensemble import Ensemble, Vectorizer, from_column, from_feature_array
 from cohortvalue.models.learners import Learner
 from cohortvalue.models.storage import load_settings, save_settings
 from cohortvalue.runtime import checkpoint, map_concurrently
@@ -68,6 +68,7 @@ class Calibrator:
         learner: Learner,
         base_class: int,
         vectorize: Vectorizer = from_feature_array,
+        unwrapped: Column | None = None,
     ) -> "Calibrator | None":
         """Learn from all training rows, each scored by trees that were trained without its ``fold``.
 
@@ -82,8 +83,10 @@ class Calibrator:
 
         def score_fold(fold: int) -> DataFrame:
             is_held, sizes = F.col("fold") == fold, [whole - part for whole, part in zip(class_sizes, held[fold])]
-            trees = Ensemble.fit(training.where(~is_held).drop("fold"), sizes, learner, vectorize).in_batches()
-            return checkpoint(_band_totals(trees.predict(training.where(is_held), vectorize=vectorize), base_class))
+            others = training.where(~is_held).drop("fold")
+            trees = Ensemble.fit(others, sizes, learner, vectorize, unwrapped).in_batches()
+            build = from_column(unwrapped) if trees.scorer and unwrapped is not None else vectorize
+            return checkpoint(_band_totals(trees.predict(training.where(is_held), vectorize=build), base_class))
 
         bands = stack(map_concurrently(training.sparkSession, score_fold, sorted(held)))
         return cls._from_bands(bands, base_class, class_sizes)

@@ -32,20 +32,22 @@ class Classifier:
         calibration: CrossFit | None = None,
     ) -> "Classifier":
         """Learn to predict ``label``, a class number from 0; ``class_sizes`` has the training rows of each class."""
+        vectors = (encoder.assemble, encoder.unwrapped())
         if calibration is None:
             compact = encoder.compact(training, label.alias("label"))
-            return cls(encoder, Ensemble.fit(compact, class_sizes, learner, encoder.assemble))
+            return cls(encoder, Ensemble.fit(compact, class_sizes, learner, *vectors))
         compact = checkpoint(encoder.compact(training, label.alias("label"), calibration.fold))
         ensemble, calibrator = concurrently(
             training.sparkSession,
-            lambda: Ensemble.fit(compact.drop("fold"), class_sizes, learner, encoder.assemble),
-            lambda: Calibrator.cross_fit(compact, class_sizes, learner, calibration.base_class, encoder.assemble),
+            lambda: Ensemble.fit(compact.drop("fold"), class_sizes, learner, *vectors),
+            lambda: Calibrator.cross_fit(compact, class_sizes, learner, calibration.base_class, *vectors),
         )
         return cls(encoder, ensemble, calibrator)
 
     def predict(self, rows: DataFrame, output: str) -> DataFrame:
         """Add the array of class probabilities as ``output``."""
-        scored = self.ensemble.predict(rows, output, self.encoder.with_vector)
+        vectorize = self.encoder.with_unwrapped if self.ensemble.scorer else self.encoder.with_vector
+        scored = self.ensemble.predict(rows, output, vectorize)
         return self.calibrator.apply(scored, output) if self.calibrator else scored
 
     def in_batches(self) -> "Classifier":

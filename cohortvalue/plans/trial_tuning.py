@@ -212,7 +212,7 @@ class _EncodedDay:
         return cls(encoder, compact, [sizes["unconverted"], sizes["converted"]], held_out)
 
     def fit(self, learner: Learner) -> Scorer:
-        trees = Ensemble.fit(self.training, self.class_sizes, learner, self.encoder.assemble)
+        trees = Ensemble.fit(self.training, self.class_sizes, learner, self.encoder.assemble, self.encoder.unwrapped())
 
         def score(n_trees: int) -> DataFrame:
             scored = trees.first_trees(n_trees).predict(self.held_out, vectorize=from_feature_vector)
