@@ -8,6 +8,7 @@ from cohortvalue.models.ensemble import Ensemble
 from cohortvalue.models.histograms import feature_columns
 from cohortvalue.models.learners import RandomForest
 from cohortvalue.operators.features import FeatureEncoder, FeatureSpec
+from cohortvalue.operators.oversampling import interpolated, interpolated_fields
 from tests.test_binned_trees import treat_as_large
 
 COLUMNS = "id int, x double, kind string, size string"
@@ -43,3 +44,11 @@ def test_trees_are_the_same_when_binned_from_unwrapped_vectors(spark, monkeypatc
         return sorted(trees.predict(rows, vectorize=encoder.with_vector).collect())
 
     assert chances(encoder.unwrapped()) == chances(None)
+
+
+def test_synthetic_and_real_rows_are_encoded_alike(spark):
+    rows, encoder = encoded(spark)
+    ends = (encoder.compact(rows).select(F.struct("*").alias(name)) for name in ("source", "neighbour"))
+    pairs = next(ends).crossJoin(next(ends)).selectExpr("*", "explode(array(0.3D, NULL)) AS gap")
+    pairs = pairs.withColumn("neighbour", F.expr("if(gap IS NULL, NULL, neighbour)"))
+    assert_same_values(pairs, interpolated_fields(encoder), interpolated(encoder))
