@@ -1,7 +1,7 @@
 """The whole forecast as of one day: revenue tiers plus one model per user segment."""
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,6 +106,11 @@ class ProceedsModel:
         scored = (model.predict(cohorts.in_segment(labelled, segment)) for segment, model in self.segments.items())
         return stack([nothing, *scored]).select(*nothing.columns)
 
+    def in_batches(self) -> "ProceedsModel":
+        """The same model for scoring whole tables. Only the late payers' trees are many enough to gain by it."""
+        batched = {name: model.in_batches() if name == LAG_PAYER else model for name, model in self.segments.items()}
+        return replace(self, segments=batched)
+
     def save(self, folder: str) -> None:
         """Write the model into a new folder."""
         spark = self.groups.tiers.table.sparkSession

@@ -36,7 +36,7 @@ def score_signups(
     signups: DataFrame, train: Callable[[], ProceedsModel], since: DateLike, target: StreamTarget
 ) -> LiveTable:
     """Append a forecast for every streamed signup dated ``since`` or later to a predictions table."""
-    model, history = pinned_model(target, train), PredictionHistory.within(target.warehouse, target.name)
+    model, history = pinned_model(target, train).in_batches(), PredictionHistory.within(target.warehouse, target.name)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
