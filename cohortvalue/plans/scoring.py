@@ -43,12 +43,14 @@ def forecast_day(
     day = as_date(day)
     # For one date there is no window to slide, and each model fits its encoder on the rows that it caches anyway.
     counts = DailyCounts.scan(signups, [day], settings.window_days, settings.tier_rules, models=())
-    segments = _segments_to_score(counts.sizes.collect(), day)
+    sizes = counts.sizes.collect()
+    segments = _segments_to_score(sizes, day)
     output = warehouse if segments else None
 
     def score() -> Outcome:
         model = ProceedsModel.fit(signups, products, day, settings, segments, counts.statistics(segments)(day))
-        scored = _observe_forecasts(stamp(model.predict(cohorts.cohort(signups, day), with_details=True), day))
+        cohort = cohorts.spread_cohort(signups, day, sum(row.n_inference for row in sizes))
+        scored = _observe_forecasts(stamp(model.predict(cohort, with_details=True), day))
         return Outcome(scored.result, publish_reports(scored.reports, output))
 
     def describe_input() -> dict[str, DataFrame]:

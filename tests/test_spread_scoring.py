@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from cohortvalue.columns import FORECASTS
 from cohortvalue.operators import cohorts
-from cohortvalue.plans import backfill
+from cohortvalue.plans import backfill, scoring
 from tests.support import DAY, assert_rows
 
 
@@ -23,3 +23,9 @@ def assert_spread_only_if_large(monkeypatch, score):
 def test_a_backfill_spreads_a_large_day(monkeypatch, inputs):
     runs = backfill._Runs.plan(inputs.signups("day0_payer"), None, [DAY], backfill.ModelSettings())
     assert_spread_only_if_large(monkeypatch, lambda: runs.score(DAY))
+
+
+def test_the_daily_job_spreads_a_large_day(monkeypatch, inputs, few_trees):
+    is_payer = F.expr("is_trial_subscription = 0 AND eur_proceeds_d0 > 0")
+    signups = inputs.signups().where(is_payer | (F.col("report_date") != DAY))
+    assert_spread_only_if_large(monkeypatch, lambda: scoring.forecast_day(signups, None, DAY, few_trees).result)
