@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from cohortvalue.columns import HORIZONS, actual, expected
 from cohortvalue.errors import InputError
 from cohortvalue.functions.dates import DateLike, as_date, days_before
-from cohortvalue.functions.frames import constant_table, named, one_row_each
+from cohortvalue.functions.frames import constant_table, named, one_row_each, stack
 from cohortvalue.functions.numeric import total, without_nan
+from cohortvalue.models.lag_payer import LagPayerModel
 from cohortvalue.models.proceeds import ModelSettings, ProceedsModel, no_predictions
 from cohortvalue.models.stages import SegmentForecastModel, as_pipeline
 from cohortvalue.operators import cohorts
@@ -74,6 +75,9 @@ def track_ageing(signups: DataFrame, warehouse: Warehouse, name: str = MODEL_NAM
     Errors that climb with the weeks, or expected proceeds that drift from the actual ones, say that retraining is due.
     """
     model = load_saved(warehouse, name)
+    for stage in model.stages:
+        if isinstance(stage.fitted, LagPayerModel):
+            stage.fitted = stage.fitted.in_batches()
     trained_on = model.stages[0].day
     latest = cohorts.latest_date(signups) or trained_on
     horizons = one_row_each(
@@ -103,11 +107,13 @@ def track_ageing(signups: DataFrame, warehouse: Warehouse, name: str = MODEL_NAM
 
 
 def _forecast(signups: DataFrame, model: PipelineModel) -> DataFrame:
-    forecasters = (stage for stage in model.stages if isinstance(stage, SegmentForecastModel))
-    segments = [stage.getOrDefault(stage.segment) for stage in forecasters]
-    if not segments:
+    """Each segment passes through its own stage alone, because a stage scores all the rows that it is given."""
+    forecasters = [stage for stage in model.stages if isinstance(stage, SegmentForecastModel)]
+    if not forecasters:
         return no_predictions(signups)
-    return model.transform(cohorts.with_segment(signups).where(F.col("user_type").isin(segments)))
+    shared = PipelineModel([stage for stage in model.stages if stage not in forecasters])
+    grouped, segment = shared.transform(cohorts.with_segment(signups)), F.col("user_type")
+    return stack(stage.transform(grouped.where(segment == stage.getOrDefault(stage.segment))) for stage in forecasters)
 
 
 def _drift(weeks: DataFrame) -> DataFrame:

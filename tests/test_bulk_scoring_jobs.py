@@ -5,7 +5,9 @@ import pytest
 from cohortvalue.columns import FORECASTS
 from cohortvalue.models import batch_scoring, ensemble
 from cohortvalue.models.proceeds import ProceedsModel
+from cohortvalue.models.stages import as_pipeline
 from cohortvalue.operators.cohorts import cohort
+from cohortvalue.plans import saved_models
 from cohortvalue.sources import schemas
 from cohortvalue.sources.readers import read_stream
 from cohortvalue.streaming.live_tables import StreamTarget
@@ -32,3 +34,15 @@ def test_a_stream_scores_in_batches(spark, monkeypatch, inputs, model, warehouse
         scored = score_signups(stream, lambda: model, DAY, target).when_finished()
     assert any("ArrowEvalPython" in plan for plan in plans)
     assert_rows(scored.select("user_id", *FORECASTS), model.predict(signups).select("user_id", *FORECASTS).collect())
+
+
+def test_ageing_scores_each_segment_apart_and_in_batches(spark, monkeypatch, inputs, model, warehouse):
+    monkeypatch.setattr(saved_models, "load_saved", lambda *_: as_pipeline(model, DAY))
+    with monkeypatch.context() as plain:
+        plain.setattr(saved_models, "_forecast", lambda rows, stages: stages.transform(rows).dropna(subset="user_type"))
+        expected = saved_models.track_ageing(inputs.signups(), warehouse).result.collect()
+    treat_as_large(monkeypatch)
+    with recorded_plans(spark) as plans:
+        weeks = saved_models.track_ageing(inputs.signups(), warehouse).result
+    assert expected and any("ArrowEvalPython" in plan and "Union" in plan for plan in plans)
+    assert_rows(weeks, expected)
