@@ -48,8 +48,11 @@ def forecast_day(
     output = warehouse if segments else None
 
     def score() -> Outcome:
-        model = ProceedsModel.fit(signups, products, day, settings, segments, counts.statistics(segments)(day))
-        cohort = cohorts.spread_cohort(signups, day, sum(row.n_inference for row in sizes))
+        model, cohort = concurrently(
+            signups.sparkSession,
+            lambda: ProceedsModel.fit(signups, products, day, settings, segments, counts.statistics(segments)(day)),
+            lambda: cohorts.spread_cohort(signups, day, sum(row.n_inference for row in sizes)),
+        )
         scored = _observe_forecasts(stamp(model.predict(cohort, with_details=True), day))
         return Outcome(scored.result, publish_reports(scored.reports, output))
 

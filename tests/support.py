@@ -42,6 +42,18 @@ def signup_table(spark: SparkSession, rows: Iterable[Mapping], **shared) -> Data
     return table(spark, schemas.SIGNUPS, rows, **{"user_id": "u", "report_date": DAY, **shared})
 
 
+def stored_signups(spark: SparkSession, folder: Path) -> DataFrame:
+    """A Parquet table with four signups of each segment on ``DAY`` and 150 days before. All earn 10 and then 20 EUR."""
+    rows = [
+        {"report_date": day, "is_trial_subscription": is_trial, "eur_proceeds_d0": paid}
+        for day in (DAY, days_ago(150))
+        for is_trial, paid in ((1, 0.0), (0, 5.0), (0, 0.0))
+    ]
+    shared = {"signup_country": "DE", "product_name": "yearly", "eur_proceeds_d8": 10.0, "eur_proceeds_d100": 20.0}
+    signup_table(spark, rows * 4, **shared).coalesce(1).write.parquet(f"{folder}/signups.parquet")
+    return spark.read.parquet(f"{folder}/signups.parquet")
+
+
 def days_ago(days: int) -> date:
     """The date of a signup that is ``days`` old on ``DAY``."""
     return DAY - timedelta(days)

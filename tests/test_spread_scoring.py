@@ -1,11 +1,18 @@
 """A large day is scored by many tasks, even if its signups are stored side by side."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from cohortvalue.columns import FORECASTS
 from cohortvalue.operators import cohorts
 from cohortvalue.plans import backfill, scoring
-from tests.support import DAY, assert_rows
+from tests.support import DAY, assert_rows, recorded_plans, stored_signups
+
+
+def scans_of_the_day(plans):
+    """File scans that ask for nothing older than ``DAY``."""
+    return sum(bool(re.search(rf"FileScan.*report_date#\d+ >?= {DAY}", line)) for line in "".join(plans).splitlines())
 
 
 def assert_spread_only_if_large(monkeypatch, score):
@@ -29,3 +36,13 @@ def test_the_daily_job_spreads_a_large_day(monkeypatch, inputs, few_trees):
     is_payer = F.expr("is_trial_subscription = 0 AND eur_proceeds_d0 > 0")
     signups = inputs.signups().where(is_payer | (F.col("report_date") != DAY))
     assert_spread_only_if_large(monkeypatch, lambda: scoring.forecast_day(signups, None, DAY, few_trees).result)
+
+
+def test_a_large_day_is_read_once_for_all_segments(spark, monkeypatch, tmp_path, few_trees):
+    signups = stored_signups(spark, tmp_path)
+    monkeypatch.setattr(cohorts, "MIN_SCORED_ROWS", 6)
+    with recorded_plans(spark) as plans:
+        scored = scoring.forecast_day(signups, None, DAY, few_trees).result
+    assert scans_of_the_day(plans) == 1
+    expected = [("trial", 10.0, 10.0), ("day0_payer", 10.0, 20.0), ("lag_payer", 10.0, 20.0)]
+    assert_rows(scored.select("user_type", *FORECASTS), expected * 4)
