@@ -1,5 +1,8 @@
 """Large training sets are binned and counted in blocks, and give the trees that MLlib would grow."""
 
+import pickle
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -129,3 +132,27 @@ def test_boosting_passes_carry_neither_the_plan_of_the_rows_nor_earlier_deep_tre
     assert passes == [(True, 0), (False, 0), (False, 0)]
     monkeypatch.setattr(binned_trees, "MAX_READDED_DEPTH", 4)
     assert (chances(Ensemble.fit(rows, sizes, BoostedTrees(3, 4), assemble), rows) == cached_each_time).all()
+
+
+def test_a_block_is_binned_batch_by_batch_in_less_memory_than_its_vectors():
+    numbers = np.random.default_rng(2).normal(size=(120_000, 16))
+    thresholds = [np.linspace(-1, 1, count) for count in (0, 1, 3, 31) * 4]
+
+    def batch(rows):
+        nulls = {"size": pa.nulls(len(rows), pa.int32()), "indices": pa.nulls(len(rows), pa.list_(pa.int32()))}
+        values = pa.ListArray.from_arrays(np.arange(len(rows) + 1) * rows.shape[1], rows.ravel())
+        vectors = pa.record_batch({"type": np.ones(len(rows), np.int8), **nulls, "values": values})
+        return pa.record_batch({"vector": vectors.to_struct_array(), "label": (rows[:, 0] > 0).astype(float)})
+
+    batches = list(map(batch, np.array_split(numbers, 13)))
+    tracemalloc.start()
+    try:
+        (packed,) = histograms.pack(batches, thresholds)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    block = pickle.loads(packed["block"][0].as_py())
+    expected = [values <= limit for values, limits in zip(numbers.T, thresholds) for limit in limits]
+    found = [sides[block.codes[bundle]] for sides, bundle in zip(block.goes_left[:-1], block.bundles)]
+    assert np.array_equal(found, expected) and np.array_equal(block.labels, numbers[:, 0] > 0)
+    assert peak < numbers.nbytes

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from cohortvalue.columns import FORECASTS
 from cohortvalue.operators import cohorts
 from cohortvalue.plans import backfill, scoring
+from cohortvalue.queries import forecasts
 from tests.support import DAY, assert_rows, recorded_plans, stored_signups
 
 
@@ -46,3 +47,11 @@ def test_a_large_day_is_read_once_for_all_segments(spark, monkeypatch, tmp_path,
     assert scans_of_the_day(plans) == 1
     expected = [("trial", 10.0, 10.0), ("day0_payer", 10.0, 20.0), ("lag_payer", 10.0, 20.0)]
     assert_rows(scored.select("user_type", *FORECASTS), expected * 4)
+
+
+def test_the_product_chances_of_a_large_day_are_spread(spark, monkeypatch, tmp_path):
+    stored_signups(spark, tmp_path)
+    monkeypatch.setattr(cohorts, "MIN_SCORED_ROWS", 2)
+    rows = forecasts.lag_product_probabilities(spark, str(tmp_path)).select(F.spark_partition_id(), "*").collect()
+    assert len({row[0] for row in rows}) == 2
+    assert_rows([row[1:] for row in rows], [("u", 8, "yearly", 1.0), ("u", 100, "yearly", 1.0)] * 4)
