@@ -170,11 +170,16 @@ def _count_values(signups: DataFrame, rules: TierRules, models: Sequence[ModelIn
             else:
                 entries[name] |= {"category": F.col(name).cast("string")}
 
-    listed = one_row_each(entries[name] for name in sorted(entries))
+    rows, keys = cohorts.with_segment(signups), ("report_date", "user_type")
     proceeds = geo.tier_proceeds(rules).alias("proceeds")
-    values = cohorts.with_segment(signups).select("report_date", "user_type", proceeds, listed).dropna(subset="feature")
     sums = {"n": F.count("*"), "n_rows": F.count("proceeds"), "sum_d8": F.sum("proceeds")}
-    return values.groupBy("report_date", "user_type", *blank).agg(*named(sums))
+    if not models:
+        # Places alone need no generator, and their constant fields are added to the totals instead of to every key.
+        totals = rows.select(*keys, proceeds, *named(place)).groupBy(*keys, *place).agg(*named(sums))
+        fields = entries[COUNTRY_GROUP] | {"category": F.col("geo"), "has_user": F.col("has_user")}
+        return totals.select(*keys, *named(fields), *sums)
+    listed = one_row_each(entries[name] for name in sorted(entries))
+    return rows.select(*keys, proceeds, listed).dropna(subset="feature").groupBy(*keys, *blank).agg(*named(sums))
 
 
 def _places(table: DataFrame) -> DataFrame:
