@@ -4,7 +4,7 @@ They depend only on sums over each run date's windows, so a year of run dates is
 """
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -122,9 +122,15 @@ def score_with_base_rates(
     dates: Iterable[DateLike],
     settings: ModelSettings = ModelSettings(),
     warehouse: Warehouse | None = None,
+    to_score: DataFrame | None = None,
 ) -> Outcome:
-    """Forecast all three segments on each of ``dates``, with historical rates in place of predicted probabilities."""
+    """Forecast all three segments on each of ``dates``, with historical rates in place of predicted probabilities.
+
+    ``to_score`` are the signups of those dates, if they have been read already.
+    """
     walk = WalkForward.over(signups, dates, settings)
+    if to_score is not None:
+        walk = replace(walk, signups=to_score)
     segments = concurrently(signups.sparkSession, walk.trials, walk.day0_payers, lambda: walk.late_payers(products))
     reports = {"Skipped dates and segments": skipped_runs(walk.sizes.table)}
     return Outcome(stack(segments), publish_reports(reports, warehouse))
@@ -148,10 +154,11 @@ def compare_with_base_rates(
     signups: DataFrame, products: DataFrame | None, day: DateLike, settings: ModelSettings = ModelSettings()
 ) -> DataFrame:
     """Per segment and horizon of a matured ``day``: the errors of the trained models and of the base rates."""
+    cohort = checkpoint(cohorts.cohort(signups, day))
     trained, base_rate = concurrently(
         signups.sparkSession,
-        lambda: forecast_day(signups, products, day, settings).result,
-        lambda: score_with_base_rates(signups, products, [day], settings).result,
+        lambda: forecast_day(signups, products, day, settings, to_score=cohort).result,
+        lambda: score_with_base_rates(signups, products, [day], settings, to_score=cohort).result,
     )
     horizons = one_row_each(
         {"horizon": days, "actual": F.col(actual(days)), "forecast": F.col(expected(days))} for days in HORIZONS

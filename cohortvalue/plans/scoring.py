@@ -34,13 +34,14 @@ def forecast_day(
     day: DateLike,
     settings: ModelSettings = ModelSettings(),
     warehouse: Warehouse | None = None,
+    to_score: DataFrame | None = None,
 ) -> Outcome:
     """Train as of ``day`` and forecast its signups, stamped with the day and the time; only the reports are stored.
 
     A day with nobody to score gives no rows and leaves the ``warehouse`` untouched. Otherwise an empty training set is
-    an error, since it points to a gap in the input.
+    an error, since it points to a gap in the input. ``to_score`` are the day's signups, if they have been read already.
     """
-    day = as_date(day)
+    day, to_score = as_date(day), signups if to_score is None else to_score
     # For one date there is no window to slide, and each model fits its encoder on the rows that it caches anyway.
     counts = DailyCounts.scan(signups, [day], settings.window_days, settings.tier_rules, models=())
     sizes = counts.sizes.collect()
@@ -51,7 +52,7 @@ def forecast_day(
         model, cohort = concurrently(
             signups.sparkSession,
             lambda: ProceedsModel.fit(signups, products, day, settings, segments, counts.statistics(segments)(day)),
-            lambda: cohorts.spread_cohort(signups, day, sum(row.n_inference for row in sizes)),
+            lambda: cohorts.spread_cohort(to_score, day, sum(row.n_inference for row in sizes)),
         )
         scored = _observe_forecasts(stamp(model.predict(cohort, with_details=True), day))
         return Outcome(scored.result, publish_reports(scored.reports, output))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from cohortvalue.columns import FORECASTS
 from cohortvalue.operators import cohorts
-from cohortvalue.plans import backfill, scoring
+from cohortvalue.plans import backfill, benchmarks, scoring
 from cohortvalue.queries import forecasts
 from tests.support import DAY, assert_rows, recorded_plans, stored_signups
 
@@ -55,3 +55,13 @@ def test_the_product_chances_of_a_large_day_are_spread(spark, monkeypatch, tmp_p
     rows = forecasts.lag_product_probabilities(spark, str(tmp_path)).select(F.spark_partition_id(), "*").collect()
     assert len({row[0] for row in rows}) == 2
     assert_rows([row[1:] for row in rows], [("u", 8, "yearly", 1.0), ("u", 100, "yearly", 1.0)] * 4)
+
+
+def test_models_and_base_rates_share_one_read_of_the_day(spark, tmp_path, few_trees):
+    signups = stored_signups(spark, tmp_path)
+    with recorded_plans(spark) as plans:
+        errors = benchmarks.compare_with_base_rates(signups, None, DAY, few_trees)
+    assert scans_of_the_day(plans) == 1
+    trained, base_rate = (errors.where(F.col("method") == name).drop("method") for name in ("trained", "base_rate"))
+    assert trained.count() == 6
+    assert_rows(trained, base_rate.collect())
