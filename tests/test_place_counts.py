@@ -15,7 +15,7 @@ def test_places_alone_are_counted_by_four_keys_with_the_same_totals(spark):
         for user in ("u", None)
         for is_trial in (1, None)
     ]
-    signups = signup_table(spark, rows * 2, eur_proceeds_d8=3.0)
+    signups = signup_table(spark, rows * 2, us_state="CA", eur_proceeds_d8=3.0)
     with recorded_plans(spark) as plans:
         places = DailyCounts.scan(signups, [DAY], models=()).table
     assert "Generate" not in plans[0]
