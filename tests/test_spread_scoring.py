@@ -12,8 +12,8 @@ from tests.support import DAY, assert_rows, recorded_plans, stored_signups
 
 
 def scans_of_the_day(plans):
-    """File scans that ask for nothing older than ``DAY``."""
-    return sum(bool(re.search(rf"FileScan.*report_date#\d+ >?= {DAY}", line)) for line in "".join(plans).splitlines())
+    """File scans below a filter for nothing older than ``DAY``. A scan's own list of filters is printed cut short."""
+    return len(re.findall(rf"Filter .*report_date#\d+ >?= {DAY}.*\n(?:.*ColumnarToRow\n)?.*FileScan", "".join(plans)))
 
 
 def assert_spread_only_if_large(monkeypatch, score):
