@@ -17,11 +17,12 @@ from cohortvalue.columns import AD_DIMENSIONS
 from cohortvalue.errors import NothingToCompareError
 from cohortvalue.functions.dates import is_any_of
 from cohortvalue.functions.frames import keep_columns, named, require_columns, stack
-from cohortvalue.functions.numeric import or_zero, total, without_nan
+from cohortvalue.functions.numeric import total, without_nan
 from cohortvalue.functions.weights import WEIGHT
 from cohortvalue.operators.accuracy import with_errors
+from cohortvalue.operators.gaps import absolute_gaps, value_counts
 from cohortvalue.operators.joins import balanced_join, colocated_join, key_sizes, weighted_join
-from cohortvalue.operators.ordering import running_totals, value_bucket
+from cohortvalue.runtime import checkpoint
 
 logger = logging.getLogger(__name__)
 
@@ -209,45 +210,33 @@ class ForecastSides:
         """MAE and RMSE over all matches on coarse ``keys``, per ``by``, for sides that are ``cleaned``.
 
         A coarse key matches each of its challenger rows with each of its incumbent rows, so the sums are taken in
-        closed form. With a key's actuals and incumbent forecasts in one sorted order, a value adds to the absolute
-        gaps once for each value of the other side below it and subtracts once for each above it. The squared gaps
-        follow from the two sides' means and spreads.
+        closed form. The challenger's errors follow from each key's totals, and the incumbent's squared errors from the
+        two sides' means and spreads. Only the incumbent's absolute errors need the values in order.
         """
         own_error = F.abs(F.col("forecast_new") - F.col("actual_new"))
-        actuals = {"value": F.col("actual_new"), "new": 1, "abs_new": own_error, "square_new": own_error * own_error}
+        actuals = {"value": F.col("actual_new"), "new": 1, "own_error": own_error}
         forecasts = {"value": F.col("forecast_prod"), "prod": 1}
-        values = (
-            stack([self.new.select(*keys, *named(actuals)), self.prod.select(*keys, *named(forecasts))])
-            .groupBy(*keys, "value")
-            .agg(*named({name: or_zero(F.sum(name)) for name in ("new", "prod", "abs_new", "square_new")}))
-            .selectExpr("*", "new * value AS new_mass", "prod * value AS prod_mass")
-        )
-        amounts = ["new", "prod", "new_mass", "prod_mass"]
-        ranked = (
-            running_totals(values, keys, value_bucket("value"), ["value"], amounts)
-            .where("new_total > 0 AND prod_total > 0")
-            .selectExpr(
-                "*",
-                "new_mass_total / new_total AS new_mean",
-                "prod_mass_total / prod_total AS prod_mean",
-                "new_total - new_before - new AS new_after",
-                "prod_total - prod_before - prod AS prod_after",
-            )
-        )
-        n_pairs = "sum(new * prod_total)"
-        gaps = "value * (new * (prod_before - prod_after) + prod * (new_before - new_after))"
-        squared_gaps = (
-            "new * prod_total * (pow(value - new_mean, 2) + pow(prod_mean - new_mean, 2))"
-            " + prod * new_total * pow(value - prod_mean, 2)"
-        )
-        metrics = {
+        values = stack([self.new.select(*keys, *named(actuals)), self.prod.select(*keys, *named(forecasts))])
+
+        actual, forecast = (F.col(side) * F.col("value") for side in ("new", "prod"))
+        mean_square = F.var_pop(actual) + F.var_pop(forecast) + (F.avg(actual) - F.avg(forecast)) ** 2
+        n_pairs = F.count("new") * F.count("prod")
+        sums = {
             "n_pairs": n_pairs,
-            "mae_new": f"sum(abs_new * prod_total) / {n_pairs}",
-            "mae_prod": f"sum({gaps}) / {n_pairs}",
-            "rmse_new": f"sqrt(sum(square_new * prod_total) / {n_pairs})",
-            "rmse_prod": f"sqrt(sum({squared_gaps}) / {n_pairs})",
+            "abs_new": F.sum("own_error") * F.count("prod"),
+            "square_new": F.sum(F.col("own_error") ** 2) * F.count("prod"),
+            "square_prod": mean_square * n_pairs,
+        }
+        per_key = checkpoint(values.groupBy(*keys).agg(*named(sums | value_counts())))
+        terms = stack([per_key.where("n_pairs > 0"), absolute_gaps(values.drop("own_error"), per_key, keys)])
+        metrics = {
+            "n_pairs": "sum(n_pairs)",
+            "mae_new": "sum(abs_new) / sum(n_pairs)",
+            "mae_prod": "sum(gaps) / sum(n_pairs)",
+            "rmse_new": "sqrt(sum(square_new) / sum(n_pairs))",
+            "rmse_prod": "sqrt(sum(square_prod) / sum(n_pairs))",
         }
-        return ranked.groupBy(*by).agg(*named({name: F.expr(metric) for name, metric in metrics.items()}))
+        return terms.groupBy(*by).agg(*named({name: F.expr(metric) for name, metric in metrics.items()}))
 
     def _with_errors(self, matched: DataFrame) -> DataFrame:
         dimensions = [name for name in self.new.columns if name not in CHALLENGER_MEASURES]
