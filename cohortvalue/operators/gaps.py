Finish an ordinary key's errors in the task that sorts it

Symptom: comparison_fallback_errors wrote and read 7.63 MB of shuffle for 13 MB of tables, and 2.26 MB for tables a tenth of that size.
Evidence: Each key's negative, zero and positive values were totalled apart and brought together again by four more shuffles and a sort-merge join. These took 1.49 MB and the largest task, although only crowded keys need them.
Fix: A key that is not crowded goes to one task, with its zeros as one row, and the gaps between signs are added up there. Only crowded keys go on to the running totals.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 269 -> 197 s, shuffle 0.63 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 5 -> 2 s, peak JVM execution memory of a task 227 -> 102 MB; at 6 GB of input CPU 534 -> 405 s, shuffle 2.66 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.85 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 587 -> 110 MB; with hot keys, at 1 GB of input CPU 239 -> 225 s, shuffle 0.63 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 4 -> 2 s, peak JVM execution memory of a task 227 -> 102 MB.

@@ -1,14 +1,16 @@
 """The absolute gaps between two sides' values, summed over all pairs that share a key, without making the pairs.
 
 A value adds to the gaps once for each value of the other side below it and subtracts once for each above it; the
-difference of those two counts is its ``lead`` over that side. A key's values are cut into slices by size. Each slice is
-sorted and summed on its own, and the gaps between slices follow from their totals, so nothing is joined onto the rows.
+difference of those two counts is its ``lead`` over that side. A key's values are one slice, unless the key is crowded
+and they are cut into many by size. Each slice is sorted and summed on its own, and the gaps between slices follow from
+their totals, so nothing is joined onto the rows.
 
 Rows hold a ``value`` that is neither null nor NaN, and a 1 in the column of their side, ``new`` or ``prod``. The other
 side's column is null.
 """
 
 from collections.abc import Sequence
+from itertools import permutations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,39 +38,50 @@ def value_counts() -> dict[str, Column]:
 def absolute_gaps(values: DataFrame, counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A row per slice of each key that has both sides. A key's ``gaps`` add up to the sum over all its pairs.
 
-    ``counts`` are the ``value_counts`` per key, and should be stored, as they are read several times. Zeros are a slice
-    of their own that needs no sorting, so they are taken from there and never shuffled.
+    ``counts`` are the ``value_counts`` per key, and should be stored, as they are read several times. Only the slices
+    of crowded keys are shuffled again to meet each other; any other slice is a whole key.
     """
-    zeros = counts.select(*keys, *named({"bucket": 0} | {side: F.col(f"{side}_zeros") for side in _SIDES}))
-    others = checkpoint(_slice_totals(_sliced(values.where("value != 0"), counts, keys), keys))
-    ranked = running_totals(stack([zeros, others]), keys, F.expr("bucket div 256"), ["bucket"], _SIDES)
+    is_crowded = _is_crowded(counts, keys)
+    slices = checkpoint(_slice_totals(_sliced(values, counts, keys, is_crowded), keys))
+    whole = slices.where(~is_crowded).withColumns({f"{side}_total": F.col(side) for side in _SIDES})
+    ranked = running_totals(slices.where(is_crowded), keys, F.expr("bucket div 256"), ["bucket"], _SIDES)
     # A lead of 0 is left out, since an infinite value times 0 would be NaN.
     leads = {f"{side}_lead": F.expr(f"nullif(2 * {side}_before + {side} - {side}_total, 0)") for side in _SIDES}
-    matched = ranked.where("new_total > 0 AND prod_total > 0").withColumns(leads)
+    matched = stack([whole, ranked.withColumns(leads)]).where("new_total > 0 AND prod_total > 0")
     return matched.select(*keys, (or_zero("gaps_within") + _gaps()).alias("gaps"))
 
 
-def _sliced(values: DataFrame, counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Give each value the ``bucket`` of its slice: its sign, or its ``value_bucket`` if the key is crowded.
+def _is_crowded(counts: DataFrame, keys: Sequence[str]) -> Column:
+    """Whether a row's key is crowded.
 
-    Folding equal values into one row takes a shuffle of its own. That is spent on crowded keys, where a common value
-    would overfill its slice, and on all keys if it would halve the rows. Only the ``MAX_CROWDED_KEYS`` largest keys
-    count as crowded, which bounds the list of them; any other key has a negligible share of the rows.
+    Only the ``MAX_CROWDED_KEYS`` largest keys count as crowded, which bounds the list of them; any other key has a
+    negligible share of the rows.
     """
     key_hash = F.xxhash64(*keys)
     largest = counts.where(F.col("n_values") > CROWDED_VALUES).orderBy(F.desc("n_values")).select(key_hash)
-    is_crowded = key_hash.isin([row[0] for row in largest.take(MAX_CROWDED_KEYS)])
+    return key_hash.isin([row[0] for row in largest.take(MAX_CROWDED_KEYS)])
+
+
+def _sliced(values: DataFrame, counts: DataFrame, keys: Sequence[str], is_crowded: Column) -> DataFrame:
+    """Give each value the ``bucket`` of its slice: its ``value_bucket`` if the key is crowded, and else 0.
+
+    A key's zeros are one row, taken from ``counts``. Folding other equal values into one row takes a shuffle of its
+    own. That is spent on crowded keys, where a common value would overfill its slice, and on all keys if it would halve
+    the rows.
+    """
     n_values, n_distinct = counts.agg(total("n_values"), total("n_distinct")).first()
     is_folded = is_crowded | F.lit(n_values >= 2 * n_distinct)
 
-    folded = values.where(is_folded).groupBy(*keys, "value").agg(*named({side: F.sum(side) for side in _SIDES}))
-    bucket = F.when(is_crowded, value_bucket("value")).otherwise(F.signum("value").cast("int"))
-    return stack([values.where(~is_folded), folded]).withColumn("bucket", bucket)
+    zero = {"value": 0.0} | {side: F.col(f"{side}_zeros") for side in _SIDES}
+    zeros, others = counts.where("new_zeros + prod_zeros > 0").select(*keys, *named(zero)), values.where("value != 0")
+    folded = others.where(is_folded).groupBy(*keys, "value").agg(*named({side: F.sum(side) for side in _SIDES}))
+    bucket = F.when(is_crowded, value_bucket("value")).otherwise(0)
+    return stack([others.where(~is_folded), folded, zeros]).withColumn("bucket", bucket)
 
 
 def _slice_totals(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per slice: each side's count and sum, and the gaps between the slice's own values."""
-    ordered = Window.partitionBy(*keys, "bucket").orderBy("value")
+    ordered = Window.partitionBy(*keys, "bucket", "sign").orderBy("value")
 
     def lead(side: str) -> Column:
         up_to = or_zero(F.sum(side).over(ordered.rangeBetween(Window.unboundedPreceding, Window.currentRow)))
@@ -78,10 +91,22 @@ def _slice_totals(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     masses = {f"{side}_mass": F.col(side) * F.col("value") for side in _SIDES}
     leads = {f"{side}_lead": lead(side) for side in _SIDES}
-    sums = {name: total(name) for name in (*_SIDES, *masses)} | {"gaps_within": F.sum(_gaps())}
+    sums = {name: total(name) for name in (*_SIDES, *masses)} | {"gaps_within": F.sum(_gaps()) + _gaps_across_signs()}
     # These rows compress so well that adaptive execution, which goes by shuffled bytes, would give a task too many.
     spread = sliced.repartition(task_count(sliced.sparkSession), *keys, "bucket")
-    return spread.withColumns(masses | leads).groupBy(*keys, "bucket").agg(*named(sums))
+    ranked = spread.withColumn("sign", F.signum("value")).withColumns(leads)
+    return ranked.withColumns(masses).groupBy(*keys, "bucket").agg(*named(sums))
+
+
+def _gaps_across_signs() -> Column:
+    """Aggregate: the gaps between values that differ in sign. Each is the sum of the two sizes, in whatever order."""
+
+    def added(side: str, other: str, has_sign: Column) -> Column:
+        n_others = F.sum(F.when(~has_sign & (F.col(other) > 0), F.col(other)))
+        return or_zero(F.sum(F.when(has_sign, F.abs(f"{side}_mass"))) * n_others)
+
+    signs = (F.col("value") < 0, F.col("value") > 0)
+    return sum(added(side, other, has_sign) for side, other in permutations(_SIDES) for has_sign in signs)
 
 
 def _gaps() -> Column:
