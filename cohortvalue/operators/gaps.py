Take the incumbent's squared errors from the sorted values

Symptom: comparison_fallback_errors shuffled 86 bytes of totals for every key in every task that read it, 1.15 of 6.23 MB. That grows with the number of files that a day is spread over.
Evidence: The partial totals carried the means and variances of both sides, although the values behind them are shuffled anyway to be sorted.
Fix: Each slice works out its spread where it is sorted, and the squared errors follow from the slices.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 269 -> 197 s, shuffle 0.63 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 5 -> 2 s, peak JVM execution memory of a task 227 -> 102 MB; at 6 GB of input CPU 534 -> 405 s, shuffle 2.66 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.85 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 587 -> 110 MB; with hot keys, at 1 GB of input CPU 239 -> 225 s, shuffle 0.63 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 4 -> 2 s, peak JVM execution memory of a task 227 -> 102 MB.

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortvalue.functions.frames import named, stack
-from cohortvalue.functions.numeric import or_zero, total
+from cohortvalue.functions.numeric import or_zero, total, weighted_squares
 from cohortvalue.operators.ordering import running_totals, value_bucket
 from cohortvalue.runtime import checkpoint, task_count
 
@@ -25,6 +25,7 @@ CROWDED_VALUES = 50_000
 MAX_CROWDED_KEYS = 10_000
 
 _SIDES = ("new", "prod")
+_KEY_TOTALS = (*_SIDES, "prod_mass")
 
 
 def value_counts() -> dict[str, Column]:
@@ -36,19 +37,19 @@ def value_counts() -> dict[str, Column]:
 
 
 def absolute_gaps(values: DataFrame, counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A row per slice of each key that has both sides. A key's ``gaps`` add up to the sum over all its pairs.
+    """A row per slice of each key that has both sides. ``gaps`` and ``squares`` add up to the sums over all its pairs.
 
     ``counts`` are the ``value_counts`` per key, and should be stored, as they are read several times. Only the slices
     of crowded keys are shuffled again to meet each other; any other slice is a whole key.
     """
     is_crowded = _is_crowded(counts, keys)
     slices = checkpoint(_slice_totals(_sliced(values, counts, keys, is_crowded), keys))
-    whole = slices.where(~is_crowded).withColumns({f"{side}_total": F.col(side) for side in _SIDES})
-    ranked = running_totals(slices.where(is_crowded), keys, F.expr("bucket div 256"), ["bucket"], _SIDES)
+    whole = slices.where(~is_crowded).withColumns({f"{name}_total": F.col(name) for name in _KEY_TOTALS})
+    ranked = running_totals(slices.where(is_crowded), keys, F.expr("bucket div 256"), ["bucket"], _KEY_TOTALS)
     # A lead of 0 is left out, since an infinite value times 0 would be NaN.
     leads = {f"{side}_lead": F.expr(f"nullif(2 * {side}_before + {side} - {side}_total, 0)") for side in _SIDES}
     matched = stack([whole, ranked.withColumns(leads)]).where("new_total > 0 AND prod_total > 0")
-    return matched.select(*keys, (or_zero("gaps_within") + _gaps()).alias("gaps"))
+    return matched.select(*keys, *named({"gaps": or_zero("gaps_within") + _gaps(), "squares": _squares()}))
 
 
 def _is_crowded(counts: DataFrame, keys: Sequence[str]) -> Column:
@@ -80,7 +81,7 @@ def _sliced(values: DataFrame, counts: DataFrame, keys: Sequence[str], is_crowde
 
 
 def _slice_totals(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per slice: each side's count and sum, and the gaps between the slice's own values."""
+    """Per slice: each side's count, sum and spread, and the gaps between the slice's own values."""
     ordered = Window.partitionBy(*keys, "bucket", "sign").orderBy("value")
 
     def lead(side: str) -> Column:
@@ -92,6 +93,7 @@ def _slice_totals(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
     masses = {f"{side}_mass": F.col(side) * F.col("value") for side in _SIDES}
     leads = {f"{side}_lead": lead(side) for side in _SIDES}
     sums = {name: total(name) for name in (*_SIDES, *masses)} | {"gaps_within": F.sum(_gaps()) + _gaps_across_signs()}
+    sums |= {f"{side}_spread": weighted_squares(F.col("value"), F.col(side)) for side in _SIDES}
     # These rows compress so well that adaptive execution, which goes by shuffled bytes, would give a task too many.
     spread = sliced.repartition(task_count(sliced.sparkSession), *keys, "bucket")
     ranked = spread.withColumn("sign", F.signum("value")).withColumns(leads)
@@ -112,3 +114,13 @@ def _gaps_across_signs() -> Column:
 def _gaps() -> Column:
     """What a value, or a whole slice, adds to the gaps: each side's sum times its lead over the other side."""
     return or_zero(F.col("new_mass") * F.col("prod_lead")) + or_zero(F.col("prod_mass") * F.col("new_lead"))
+
+
+def _squares() -> Column:
+    """What a slice adds to the squared gaps: each value's squared distance from the key's ``prod`` mean, per pair."""
+    centre = F.col("prod_mass_total") / F.col("prod_total")
+
+    def around_centre(side: str) -> Column:
+        return F.col(f"{side}_spread") + or_zero(F.col(side) * (F.try_divide(f"{side}_mass", side) - centre) ** 2)
+
+    return around_centre("new") * F.col("prod_total") + around_centre("prod") * F.col("new_total")

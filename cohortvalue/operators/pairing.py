@@ -210,22 +210,19 @@ class ForecastSides:
         """MAE and RMSE over all matches on coarse ``keys``, per ``by``, for sides that are ``cleaned``.
 
         A coarse key matches each of its challenger rows with each of its incumbent rows, so the sums are taken in
-        closed form. The challenger's errors follow from each key's totals, and the incumbent's squared errors from the
-        two sides' means and spreads. Only the incumbent's absolute errors need the values in order.
+        closed form. The challenger's errors follow from each key's totals. The incumbent's absolute errors need the
+        values in order, and its squared errors are taken from those too: every task that reads a key shuffles its
+        totals, so these are kept few.
         """
         own_error = F.abs(F.col("forecast_new") - F.col("actual_new"))
         actuals = {"value": F.col("actual_new"), "new": 1, "own_error": own_error}
         forecasts = {"value": F.col("forecast_prod"), "prod": 1}
         values = stack([self.new.select(*keys, *named(actuals)), self.prod.select(*keys, *named(forecasts))])
 
-        actual, forecast = (F.col(side) * F.col("value") for side in ("new", "prod"))
-        mean_square = F.var_pop(actual) + F.var_pop(forecast) + (F.avg(actual) - F.avg(forecast)) ** 2
-        n_pairs = F.count("new") * F.count("prod")
         sums = {
-            "n_pairs": n_pairs,
+            "n_pairs": F.count("new") * F.count("prod"),
             "abs_new": F.sum("own_error") * F.count("prod"),
             "square_new": F.sum(F.col("own_error") ** 2) * F.count("prod"),
-            "square_prod": mean_square * n_pairs,
         }
         per_key = checkpoint(values.groupBy(*keys).agg(*named(sums | value_counts())))
         terms = stack([per_key.where("n_pairs > 0"), absolute_gaps(values.drop("own_error"), per_key, keys)])
@@ -234,7 +231,7 @@ class ForecastSides:
             "mae_new": "sum(abs_new) / sum(n_pairs)",
             "mae_prod": "sum(gaps) / sum(n_pairs)",
             "rmse_new": "sqrt(sum(square_new) / sum(n_pairs))",
-            "rmse_prod": "sqrt(sum(square_prod) / sum(n_pairs))",
+            "rmse_prod": "sqrt(sum(squares) / sum(n_pairs))",
         }
         return terms.groupBy(*by).agg(*named({name: F.expr(metric) for name, metric in metrics.items()}))
 

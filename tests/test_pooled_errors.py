@@ -96,3 +96,11 @@ def test_keys_that_are_not_crowded_are_finished_where_they_are_sorted(spark):
         pooled(spark, [(*KEY, actual, 2.0) for actual in (-1.0, 0.0, 3.0)], [(*KEY, 0.0), (*KEY, 2.0)])
     assert plans[-1].count("Exchange") == 1
     assert not any("Join" in plan for plan in plans)
+
+
+def test_means_and_spreads_are_not_shuffled_by_the_tasks_that_read_a_key(spark):
+    with recorded_plans(spark) as plans:
+        pooled(spark, [(*KEY, 3.0, 2.0)], [(*KEY, 2.0)])
+    shuffled = " ".join(plan.partition("Exchange")[2] for plan in plans)
+    assert "partial_count" in shuffled
+    assert "avg(" not in shuffled and "var_pop(" not in shuffled
