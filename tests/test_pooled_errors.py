@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import defaultdict
 from itertools import product
 
@@ -104,3 +105,10 @@ def test_means_and_spreads_are_not_shuffled_by_the_tasks_that_read_a_key(spark):
     shuffled = " ".join(plan.partition("Exchange")[2] for plan in plans)
     assert "partial_count" in shuffled
     assert "avg(" not in shuffled and "var_pop(" not in shuffled
+
+
+def test_values_are_shuffled_ahead_of_their_key(spark):
+    with recorded_plans(spark) as plans:
+        pooled(spark, [(*KEY, 3.0, 2.0)], [(*KEY, 2.0)])
+    shuffled = next(plan for plan in plans if "Window" in plan).partition("Union")[2]
+    assert set(re.findall(r"(?:Project|LocalTableScan) \[[^#]*?(\w+)#", shuffled)) == {"value"}
