Put the value ahead of its key when repeats are folded

Symptom: On 7 million forecast rows in which every amount occurs ten times, comparison_fallback_errors wrote and read 62.8 MB of shuffle.
Evidence: Folding equal values took 52.6 MB of that. Its rows still had the value between the key's date and its text, which compresses worse.
Fix: The fold groups by the value first and then by the key.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 269 -> 197 s, shuffle 0.63 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 5 -> 2 s, peak JVM execution memory of a task 227 -> 102 MB; at 6 GB of input CPU 534 -> 405 s, shuffle 2.66 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.85 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 587 -> 110 MB; with hot keys, at 1 GB of input CPU 239 -> 225 s, shuffle 0.63 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 4 -> 2 s, peak JVM execution memory of a task 227 -> 102 MB.

@@ -75,9 +75,9 @@ def _sliced(values: DataFrame, counts: DataFrame, keys: Sequence[str], is_crowde
 
     zero = {"value": 0.0} | {side: F.col(f"{side}_zeros") for side in _SIDES}
     zeros, others = counts.where("new_zeros + prod_zeros > 0").select(*keys, *named(zero)), values.where("value != 0")
-    folded = others.where(is_folded).groupBy(*keys, "value").agg(*named({side: F.sum(side) for side in _SIDES}))
-    bucket = F.when(is_crowded, value_bucket("value")).otherwise(0)
     # Spark stores text at the end of a row. With the value first, the key is one run of bytes and compresses better.
+    folded = others.where(is_folded).groupBy("value", *keys).agg(*named({side: F.sum(side) for side in _SIDES}))
+    bucket = F.when(is_crowded, value_bucket("value")).otherwise(0)
     return stack([others.where(~is_folded), folded, zeros]).select("value", *keys, *_SIDES, bucket.alias("bucket"))
 
 

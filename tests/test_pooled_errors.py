@@ -112,3 +112,9 @@ def test_values_are_shuffled_ahead_of_their_key(spark):
         pooled(spark, [(*KEY, 3.0, 2.0)], [(*KEY, 2.0)])
     shuffled = next(plan for plan in plans if "Window" in plan).partition("Union")[2]
     assert set(re.findall(r"(?:Project|LocalTableScan) \[[^#]*?(\w+)#", shuffled)) == {"value"}
+
+
+def test_repeated_values_are_folded_ahead_of_their_key(spark):
+    with recorded_plans(spark) as plans:
+        pooled(spark, [(*KEY, 3.0, 2.0)] * 4, [(*KEY, 2.0)] * 4)
+    assert any(re.search(r"HashAggregate\(keys=\[value#\d+, report_date#", plan) for plan in plans)
